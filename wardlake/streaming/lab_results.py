@@ -1,0 +1,151 @@
+"""Streams that put lab results into context: with their visit, and with whom to call."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from wardlake.functions.temporal import epoch_micros, floor_div, micros_in
+from wardlake.hospital import APPOINTMENTS, COMPLETED, LAB_RESULTS, PATIENTS
+from wardlake.operators.changes import decoded
+from wardlake.operators.envelopes import CREATE
+from wardlake.operators.joins import Dimension, lookup
+from wardlake.operators.layers import after_images
+from wardlake.sources.lake import Lake
+from wardlake.sources.logs import no_messages
+from wardlake.sources.store import Batch
+from wardlake.spec import TableSpec
+from wardlake.streaming.runner import Streams
+
+GOLD = "gold"
+
+# The ids of a batch with at most this many alerts, 8 MB per column, are broadcast.
+MAX_BROADCAST_IDS = 1_000_000
+
+
+@dataclass(frozen=True)
+class LabVisitPairs:
+    """Pairs each new lab result with every message, at most ``within`` away, that shows its visit completed.
+
+    This is a stream-stream join whose state covers only that span. A message that arrives more than
+    ``lateness`` behind the newest one finds no partner.
+    """
+
+    within: timedelta = timedelta(hours=48)
+    lateness: timedelta = timedelta(hours=1)
+
+    PLACE = (GOLD, "lab_visit_pairs")
+
+    def start(self, streams: Streams) -> StreamingQuery:
+        pairs = self.pair(streams.log.stream([LAB_RESULTS.topic]), streams.log.stream([APPOINTMENTS.topic]))
+        return streams.start_appending(pairs, *self.PLACE, stateful=True)
+
+    def read(self, lake: Lake) -> DataFrame:
+        table = lake.table(*self.PLACE)
+        return table.read() if table.exists() else self.pair(no_messages(lake.spark), no_messages(lake.spark))
+
+    def pair(self, lab_messages: DataFrame, visit_messages: DataFrame) -> DataFrame:
+        """The pairs among two streams or batches of messages.
+
+        Time is cut into periods twice as long as ``within``, and the period is part of the join key, so a
+        busy appointment is spread over many tasks. A result's partners lie in exactly two periods.
+        """
+        reach = micros_in(self.within)
+        created = after_images(lab_messages, LAB_RESULTS, ["appointment_id", "result_id", "test_name"])
+        labs = self._side(created.where(F.col("op") == CREATE), "lab", "result_id", "test_name")
+        completed = after_images(visit_messages, APPOINTMENTS, ["appointment_id", "status", "department"])
+        visits = self._side(completed.where(F.col("image.status") == COMPLETED), "visit", "department")
+
+        lab_at, visit_at = F.unix_micros("lab_at"), F.unix_micros("visit_at")
+        first_period = floor_div(lab_at - reach, 2 * reach)
+        labs = labs.withColumn("lab_period", F.explode(F.array(first_period, first_period + 1)))
+        visits = visits.withColumn("visit_period", floor_div(visit_at, 2 * reach))
+
+        # Spark expires state by this condition. It counts in local days, so it is widened for clock changes.
+        loosely = _interval(self.within + timedelta(hours=2))
+        matches = [
+            F.col("lab_appointment") == F.col("visit_appointment"),
+            F.col("lab_period") == F.col("visit_period"),
+            F.col("lab_at").between(F.col("visit_at") - loosely, F.col("visit_at") + loosely),
+            F.abs(F.col("lab_time") - F.col("visit_time")) <= _interval(self.within),
+        ]
+        return labs.join(visits, matches).select(
+            "lab_partition",
+            "lab_offset",
+            "visit_partition",
+            "visit_offset",
+            F.col("lab_appointment").alias("appointment_id"),
+            "result_id",
+            "test_name",
+            "department",
+            "lab_time",
+            "visit_time",
+        )
+
+    def _side(self, images: DataFrame, side: str, *fields: str) -> DataFrame:
+        return images.select(
+            F.col("partition_no").alias(f"{side}_partition"),
+            F.col("offset_no").alias(f"{side}_offset"),
+            F.col("msg_time").alias(f"{side}_time"),
+            F.timestamp_micros(epoch_micros(F.col("msg_time"))).alias(f"{side}_at"),
+            F.col("image.appointment_id").alias(f"{side}_appointment"),
+            *(f"image.{name}" for name in fields),
+        ).withWatermark(f"{side}_at", f"{micros_in(self.lateness)} microseconds")
+
+
+def _interval(duration: timedelta) -> Column:
+    return F.expr(f"INTERVAL '{duration.total_seconds():.6f}' SECOND")
+
+
+@dataclass(frozen=True)
+class AbnormalAlerts:
+    """Raises an alert for each abnormal result message, with the patient's contact and the treating doctor.
+
+    ``read_source`` is called for every batch, so alerts use the source tables as they are then.
+    """
+
+    read_source: Callable[[TableSpec], DataFrame]
+
+    PLACE = (GOLD, "abnormal_alerts")
+    RESULT_COLUMNS = ("result_id", "patient_id", "appointment_id", "test_name", "result_value")
+    DETAILS = ((PATIENTS, ("last_name", "phone")), (APPOINTMENTS, ("doctor_name", "department")))
+
+    def start(self, streams: Streams) -> StreamingQuery:
+        target = streams.lake.table(*self.PLACE)
+
+        def write(findings: DataFrame, batch: Batch) -> None:
+            findings.persist()
+            try:
+                target.append(self._with_details(findings), batch)
+            finally:
+                findings.unpersist()
+
+        rows = self._findings(streams.log.stream([LAB_RESULTS.topic]))
+        return streams.start(rows, "_".join(self.PLACE), streams.lake.checkpoint(*self.PLACE), write)
+
+    def read(self, lake: Lake) -> DataFrame:
+        table = lake.table(*self.PLACE)
+        return table.read() if table.exists() else self._with_details(self._findings(no_messages(lake.spark)))
+
+    def _findings(self, messages: DataFrame) -> DataFrame:
+        images = after_images(messages, LAB_RESULTS, [*self.RESULT_COLUMNS, "is_abnormal"])
+        abnormal = images.where("image.is_abnormal")
+        return abnormal.select("partition_no", "offset_no", *decoded(LAB_RESULTS, self.RESULT_COLUMNS))
+
+    def _with_details(self, findings: DataFrame) -> DataFrame:
+        """A usual batch is tiny next to the source tables, which are then filtered instead of shuffled."""
+        is_small = findings.count() <= MAX_BROADCAST_IDS
+
+        def details(table: TableSpec, columns: tuple[str, ...]) -> Dimension:
+            rows = self.read_source(table).select(table.key, *columns)
+            if is_small:
+                rows = rows.join(F.broadcast(findings.select(table.key)), table.key, "left_semi")
+            return Dimension(rows, [table.key])
+
+        joined = lookup(findings, *(details(*source) for source in self.DETAILS), spread_by=["offset_no"])
+        return joined.select(*findings.columns, *(name for _, columns in self.DETAILS for name in columns))
