@@ -1,0 +1,298 @@
+"""The command line: ``python -m wardlake <command>``, or ``spark-submit wardlake/__main__.py <command>``."""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+import json
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import date
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wardlake.hospital import TABLES, TABLES_BY_NAME, TOPIC_PREFIX
+from wardlake.operators import loading, maintenance, topics
+from wardlake.operators.capture import publish_snapshot
+from wardlake.operators.layers import ARRIVAL_DAY, ARRIVAL_MONTH
+from wardlake.operators.validation import GROUPS, Deployment, checks_frame, verdicts_frame
+from wardlake.plans.catalog import all_jobs
+from wardlake.plans.end_to_end import deploy
+from wardlake.session import lake_settings, open_session
+from wardlake.sources.database import Database
+from wardlake.sources.deliveries import CsvFolder
+from wardlake.sources.lake import LAYERS, Lake
+from wardlake.sources.logs import FileLog, KafkaLog, MessageLog
+from wardlake.sources.store import TableStore
+from wardlake.spec import TableSpec
+from wardlake.streaming.layers import start_both_layers, start_layer
+from wardlake.streaming.progress import ProgressRecorder
+from wardlake.streaming.runner import TRIGGER_SECONDS, Streams, await_streams
+
+Arguments = argparse.Namespace
+SHOWN_ROWS = 50
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command. The exit status is 0 unless it fails or finds a fault."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    settings = lake_settings(getattr(args, "format", "parquet"), args.s3_endpoint)
+    return 0 if args.command(open_session("wardlake", settings), args) else 1
+
+
+def _load(spark: SparkSession, args: Arguments) -> bool:
+    """Load CSV deliveries into the source tables, and from there into a database if one is named."""
+    folder, store = CsvFolder(spark, args.csv), TableStore(spark, args.store)
+    if args.strict:
+        findings = loading.load_strictly(store, {table: folder.read(table) for table in TABLES})
+        for table, finding in findings.items():
+            print(f"{table.name}: {finding.faulty_rows} of {finding.rows_delivered} rows are faulty")
+        if any(finding.faulty_rows for finding in findings.values()):
+            return False
+    else:
+        loading.load_folder(folder, store, TABLES)
+        _show(loading.load_report(store, TABLES).orderBy("table_name", "outcome"))
+    if args.jdbc_url:
+        _database(spark, args).replace({table: store.read(table.name) for table in TABLES})
+    return True
+
+
+def _export(spark: SparkSession, args: Arguments) -> bool:
+    """Export the source tables as CSV files that the loader can read."""
+    folder, read = CsvFolder(spark, args.csv), _source_reader(spark, args)
+    folder.export({table: read(table) for table in TABLES})
+    for table in TABLES:
+        print(f"{table.name}: {folder.path_of(table)}")
+    return True
+
+
+def _snapshot(spark: SparkSession, args: Arguments) -> bool:
+    """Publish every row of the source tables as a read event."""
+    read = _source_reader(spark, args)
+    publish_snapshot(_log(spark, args), {table: read(table) for table in _tables(args)})
+    return True
+
+
+def _stream(spark: SparkSession, args: Arguments) -> bool:
+    """Keep the bronze and silver tables up to date from the topics."""
+    streams = Streams(_log(spark, args), _lake(spark, args), None if args.drain else args.trigger_seconds)
+    tables, options = _tables(args), (args.run_date, args.partition_by)
+    if args.separate_layers:
+        queries = (start_layer(streams, table, layer, *options) for table in tables for layer in LAYERS)
+    else:
+        queries = (start_both_layers(streams, table, *options) for table in tables)
+    await_streams(queries, ProgressRecorder(streams.lake, args.trigger_seconds))
+    return True
+
+
+def _deploy(spark: SparkSession, args: Arguments) -> bool:
+    """Load CSV deliveries, publish a snapshot and stream it into the lake, in one run."""
+    streams = Streams(_log(spark, args), _lake(spark, args))
+    _show(deploy(CsvFolder(spark, args.csv), streams, _tables(args), args.run_date))
+    return True
+
+
+def _topics(spark: SparkSession, args: Arguments) -> bool:
+    """Show some messages in readable form, and count those of every topic."""
+    messages = _log(spark, args).read()
+    _show(topics.summarize_messages(messages, _tables(args)))
+    _show(topics.message_counts(messages, _tables(args)).orderBy("topic"))
+    return True
+
+
+def _validate(spark: SparkSession, args: Arguments) -> bool:
+    """Check the source tables, the topics and the silver tables."""
+    checks = _deployment(spark, args, args.only).validate(args.only)
+    _show(checks_frame(spark, checks))
+    print(f"{sum(check.passed for check in checks)} of {len(checks)} checks passed")
+    return all(check.passed for check in checks)
+
+
+def _health(spark: SparkSession, args: Arguments) -> bool:
+    """Give one verdict on the deployment."""
+    verdicts = _deployment(spark, args, GROUPS).health()
+    _show(verdicts_frame(spark, verdicts))
+    return verdicts[-1].passed
+
+
+def _audit(spark: SparkSession, args: Arguments) -> bool:
+    """Check every bronze and silver table for committed data files."""
+    findings = maintenance.audit_lake(_lake(spark, args), TABLES)
+    _show(findings)
+    return findings.where("NOT passed").isEmpty()
+
+
+def _backfill(spark: SparkSession, args: Arguments) -> bool:
+    """Rebuild a range of days of tables that are stored by arrival day."""
+    lake, messages = _lake(spark, args), _log(spark, args).read()
+    for table in _tables(args):
+        maintenance.backfill_days(lake, args.layer, table, messages, args.first_day, args.last_day, args.run_date)
+    return True
+
+
+def _compact(spark: SparkSession, args: Arguments) -> bool:
+    """Merge the small files of a lake table, and list the folders that it no longer uses."""
+    if args.format == "delta":
+        raise SystemExit("Delta tables are compacted with Delta's own OPTIMIZE command")
+    table = _lake(spark, args).table(args.layer, args.table)
+    maintenance.compact(table, args.target_mb << 20)
+    for folder in table.store.unused_folders():
+        print(folder)
+    return True
+
+
+def _run(spark: SparkSession, args: Arguments) -> bool:
+    """Run one of the jobs in wardlake.plans on a folder of Parquet inputs."""
+    job = all_jobs()[args.job]
+    if args.output and "output" not in inspect.signature(job).parameters:
+        raise SystemExit(f"{args.job} stores no tables; use --save to keep its result")
+    result = job(spark, args.data, **({"output": args.output} if args.output else {}))
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        _show(result)
+    return True
+
+
+def _show(rows: DataFrame) -> None:
+    rows.show(SHOWN_ROWS, truncate=60)
+
+
+def _tables(args: Arguments) -> list[TableSpec]:
+    return [replace(TABLES_BY_NAME[name], topic_prefix=args.topic_prefix) for name in args.tables]
+
+
+def _lake(spark: SparkSession, args: Arguments) -> Lake:
+    if not args.lake:
+        raise SystemExit("Name the lake with --lake")
+    return Lake(spark, args.lake, args.format)
+
+
+def _log(spark: SparkSession, args: Arguments) -> MessageLog:
+    if args.kafka:
+        return KafkaLog(spark, args.kafka, args.batch_size, args.kafka_options)
+    if args.log:
+        return FileLog(spark, args.log, args.batch_size)
+    raise SystemExit("Name the message log with --kafka or --log")
+
+
+def _database(spark: SparkSession, args: Arguments) -> Database:
+    return Database(spark, args.jdbc_url, args.jdbc_options)
+
+
+def _source_reader(spark: SparkSession, args: Arguments) -> Callable[[TableSpec], DataFrame]:
+    if args.jdbc_url:
+        return _database(spark, args).read
+    if args.store:
+        store = TableStore(spark, args.store)
+        return lambda table: store.read(table.name)
+    raise SystemExit("Name the source tables with --store or --jdbc-url")
+
+
+def _deployment(spark: SparkSession, args: Arguments, groups: Sequence[str]) -> Deployment:
+    return Deployment(
+        spark,
+        _tables(args),
+        read_source=_source_reader(spark, args) if "tables" in groups else None,
+        expected_rows=dict(args.expect),
+        log=_log(spark, args) if "topics" in groups else None,
+        lake=_lake(spark, args) if "lake" in groups else None,
+    )
+
+
+def _json_file(path: str) -> dict[str, str]:
+    return json.loads(Path(path).read_text(encoding="utf-8"))
+
+
+def _row_count(text: str) -> tuple[str, int]:
+    name, _, count = text.partition("=")
+    if name not in TABLES_BY_NAME or not count.isdigit():
+        raise argparse.ArgumentTypeError(f"expected TABLE=ROWS with one of {', '.join(TABLES_BY_NAME)}")
+    return name, int(count)
+
+
+def _add_source(parser: argparse.ArgumentParser, store_required: bool = False) -> None:
+    parser.add_argument("--store", required=store_required, help="folder of the source tables")
+    parser.add_argument("--jdbc-url", help="database with the source tables")
+    parser.add_argument("--jdbc-options", type=_json_file, default={}, help="JSON file with user, password and so on")
+
+
+def _add_log(parser: argparse.ArgumentParser) -> None:
+    where = parser.add_mutually_exclusive_group()
+    where.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
+    where.add_argument("--log", help="Parquet file or folder of messages")
+    parser.add_argument("--kafka-options", type=_json_file, default={}, help="JSON file with further Kafka options")
+    parser.add_argument("--batch-size", type=int, help="most Kafka messages, or files, per micro-batch")
+    parser.add_argument("--topic-prefix", default=TOPIC_PREFIX)
+    parser.add_argument("--tables", nargs="+", choices=TABLES_BY_NAME, default=list(TABLES_BY_NAME))
+
+
+def _add_lake(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--lake", help="root folder of the lake")
+    parser.add_argument("--format", choices=["parquet", "orc", "delta"], default="parquet")
+
+
+def _add_csv(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--csv", required=True, help="folder with <table>.csv files or <table> folders")
+
+
+def _add_run_date(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--run-date", type=date.fromisoformat, help="the day to take ages on; today by default")
+
+
+def _add_expectations(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--expect", nargs="+", type=_row_count, default=[], metavar="TABLE=ROWS")
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="wardlake", description="Change data on Spark.")
+    parser.add_argument("--s3-endpoint", help="address of an S3-compatible object store")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(name: str, run: Callable[[SparkSession, Arguments], bool], *option_sets) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(command=run)
+        for add_options in option_sets:
+            add_options(added)
+        return added
+
+    load = command("load", _load, _add_csv)
+    _add_source(load, store_required=True)
+    load.add_argument("--strict", action="store_true", help="load nothing if any row is faulty")
+
+    command("export", _export, _add_source, _add_csv)
+    command("snapshot", _snapshot, _add_source, _add_log)
+
+    stream = command("stream", _stream, _add_log, _add_lake, _add_run_date)
+    stream.add_argument("--trigger-seconds", type=float, default=TRIGGER_SECONDS)
+    stream.add_argument("--drain", action="store_true", help="work off what is there, then stop")
+    stream.add_argument("--partition-by", choices=[ARRIVAL_DAY, ARRIVAL_MONTH])
+    stream.add_argument("--separate-layers", action="store_true", help="give each layer a stream of its own")
+
+    command("deploy", _deploy, _add_csv, _add_log, _add_lake, _add_run_date)
+    command("topics", _topics, _add_log)
+
+    validate = command("validate", _validate, _add_source, _add_log, _add_lake, _add_expectations)
+    validate.add_argument("--only", nargs="+", choices=GROUPS, default=GROUPS)
+    command("health", _health, _add_source, _add_log, _add_lake, _add_expectations)
+    command("audit", _audit, _add_lake)
+
+    backfill = command("backfill", _backfill, _add_log, _add_lake, _add_run_date)
+    backfill.add_argument("--layer", choices=LAYERS, required=True)
+    backfill.add_argument("--first-day", type=date.fromisoformat, required=True)
+    backfill.add_argument("--last-day", type=date.fromisoformat, required=True)
+
+    compact = command("compact", _compact, _add_lake)
+    compact.add_argument("--layer", required=True)
+    compact.add_argument("--table", required=True)
+    compact.add_argument("--target-mb", type=int, default=maintenance.TARGET_FILE_BYTES >> 20)
+
+    run = command("run", _run)
+    run.add_argument("job", choices=all_jobs(), metavar="job", help="one of: %(choices)s")
+    run.add_argument("--data", required=True, help="folder with one <table>.parquet per input")
+    run.add_argument("--output", help="folder for the tables that the job stores")
+    run.add_argument("--save", help="write the job's result to this new folder instead of showing it")
+    return parser

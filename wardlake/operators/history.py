@@ -108,7 +108,7 @@ def changes_with_parent(
         messages.sparkSession, lambda side: _row_states(messages, *side, typed=True), wanted
     )
     joined = as_of_join(
-        children.select("row_id", "lsn", f"state.{foreign_key}"),
+        children.where("state IS NOT NULL").select("row_id", "lsn", f"state.{foreign_key}"),
         parents.select(F.col("row_id").alias(foreign_key), "lsn", "state"),
         key=foreign_key,
         position="lsn",
