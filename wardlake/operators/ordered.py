@@ -20,7 +20,7 @@ MIN_SLICE_ROWS = 20_000
 MAX_SLICES = 4096
 SAMPLES_PER_SLICE = 32
 
-_SLICE = "_slice"
+_SLICE, _IS_CUT = "_slice", "_is_cut"
 
 
 @dataclass(frozen=True, eq=False)
@@ -88,27 +88,27 @@ class OrderedGroups:
     order: Sequence[str]
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int | None = None
-    ) -> OrderedGroups:
-        """Cut groups into slices of about ``slice_rows``, by default a fraction of one task's share.
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+        """Cut the groups that exceed a fraction of one task's share of the rows.
 
-        ``rows`` is read several times, so it should come straight from files.
+        That gives about ``MAX_SLICES`` cuts at most, whatever the size of the table. ``rows`` is read
+        several times, so it should come straight from files.
         """
-        if slice_rows is None:
-            total = rows.count()
-            if total <= MIN_SLICE_ROWS:
-                return cls(rows, keys, order)
-            slice_rows = max(MIN_SLICE_ROWS, total // _slice_count(rows))
-        cuts = _cut_points(rows, keys, order, slice_rows)
-        if cuts is None:
+        total = rows.count()
+        if total <= MIN_SLICE_ROWS:
             return cls(rows, keys, order)
-        slice_no = F.when(F.col("_cuts").isNotNull(), _count_at_most(F.col("_cuts"), F.struct(*order)))
-        return cls(_attach(rows, cuts, keys).withColumn(_SLICE, slice_no).drop("_cuts"), keys, order)
+        cuts = _cut_points(rows, keys, order, slice_rows=max(MIN_SLICE_ROWS, total // _slice_count(rows)))
+        # Fixing the sampled cuts makes a recomputed task cut at the same places as the others did.
+        fixed = cuts.toArrow()
+        if not fixed.num_rows:
+            return cls(rows, keys, order)
+        with_cuts = _attach(rows, rows.sparkSession.createDataFrame(fixed, cuts.schema), keys)
+        sliced = _with_slice(with_cuts, F.col("_cuts"), max(map(len, fixed["_cuts"])), _position(order))
+        return cls(sliced.withColumn(_IS_CUT, F.col("_cuts").isNotNull()).drop("_cuts"), keys, order)
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop(_SLICE)
+        return self._rows.drop(_SLICE, _IS_CUT)
 
     def where(self, condition: Column) -> OrderedGroups:
         """Keep some rows. Further scans reuse the slices and need no new shuffle."""
@@ -127,9 +127,9 @@ class OrderedGroups:
     def _carried(self, scans: Mapping[str, Scan]) -> DataFrame:
         """For each slice, the results of the scans over the other slices of its group."""
         summaries = (
-            self._rows.where(F.col(_SLICE).isNotNull())
+            self._rows.where(_IS_CUT)
             .groupBy(*self.keys, _SLICE)
-            .agg(*(scan.summarise(scan.value, F.struct(*self.order)).alias(name) for name, scan in scans.items()))
+            .agg(*(scan.summarise(scan.value, _position(self.order)).alias(name) for name, scan in scans.items()))
         )
         carried = [scan.over(F.col(name), self.keys, [_SLICE]).alias(name) for name, scan in scans.items()]
         return summaries.select(*self.keys, _SLICE, F.struct(*carried).alias("_carried"))
@@ -143,50 +143,54 @@ def number_rows(rows: DataFrame, order: str, name: str, first: int = 1) -> DataF
     """
     slices = _slice_count(rows)
     cuts = rows.approxQuantile(order, [number / slices for number in range(1, slices)], 0.25 / slices)
-    sliced = rows.withColumn(_SLICE, _count_at_most(_array_of(cuts, "double"), F.col(order).cast("double")))
+    sliced = _with_slice(rows, _array_of(cuts, "double"), len(cuts), F.col(order).cast("double"))
     sizes = dict(sliced.groupBy(_SLICE).count().collect())
     starts = itertools.accumulate((sizes.get(number, 0) for number in range(len(cuts))), initial=first)
     within_slice = F.row_number().over(Window.partitionBy(_SLICE).orderBy(order)) - 1
     return sliced.withColumn(name, F.get(_array_of(list(starts), "bigint"), _SLICE) + within_slice).drop(_SLICE)
 
 
-def _array_of(numbers: list, data_type: str) -> Column:
+def _array_of(numbers: Sequence[float], data_type: str) -> Column:
     """An array literal built in one call to the JVM instead of one per element."""
-    return F.from_json(F.lit(str(numbers)), f"array<{data_type}>")
+    return F.expr(f"array({', '.join(repr(str(number)) for number in numbers)})").cast(f"array<{data_type}>")
+
+
+def _position(order: Sequence[str]) -> Column:
+    return F.col(order[0]) if len(order) == 1 else F.struct(*order)
 
 
 def _slice_count(rows: DataFrame) -> int:
     return min(4 * task_slots(rows.sparkSession), MAX_SLICES)
 
 
-def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int) -> DataFrame | None:
-    """The sorted positions ``_cuts`` at which each large group is cut; None if no group is large.
+def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int) -> DataFrame:
+    """The keys of each large group, and the sorted positions ``_cuts`` at which to cut it.
 
-    They are picked from a sample and then fixed, so a recomputed task cuts at the same places. Any
-    choice of cuts gives the same results; it only decides how even the slices are.
+    They are picked from a sample of ``SAMPLES_PER_SLICE`` positions per slice. Any choice of cuts gives
+    the same results; it only decides how even the slices are.
     """
     step = min(SAMPLES_PER_SLICE, slice_rows)
-    cuts = (
-        rows.select(*keys, F.struct(*order).alias("_position"))
+    return (
+        rows.select(*keys, _position(order).alias("_position"))
         .sample(fraction=step / slice_rows, seed=0)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_position")).alias("_sampled"))
         .where(F.size("_sampled") > step)
         .select(*keys, F.filter("_sampled", lambda _, number: (number + 1) % step == 0).alias("_cuts"))
-        .limit(MAX_SLICES)
     )
-    fixed = cuts.toArrow()
-    return rows.sparkSession.createDataFrame(fixed, cuts.schema) if fixed.num_rows else None
 
 
-def _count_at_most(ascending: Column, value: Column) -> Column:
-    """How many elements of a sorted array are at most ``value``, by binary search."""
-    strides = _array_of([1 << power for power in range(MAX_SLICES.bit_length(), -1, -1)], "int")
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda found, stride: F.when(F.get(ascending, found + stride - 1) <= value, found + stride).otherwise(found),
-    )
+def _with_slice(rows: DataFrame, cuts: Column, most_cuts: int, position: Column) -> DataFrame:
+    """Add the number of sorted cuts at or below each position.
+
+    The binary search is unrolled, because a higher-order function would fall out of generated code.
+    """
+    found = F.col(_SLICE)
+    rows = rows.withColumn(_SLICE, F.lit(0))
+    for stride in (1 << power for power in reversed(range(most_cuts.bit_length()))):
+        is_beyond = F.get(cuts, found + (stride - 1)) <= position
+        rows = rows.withColumn(_SLICE, found + F.when(is_beyond, stride).otherwise(0))
+    return rows
 
 
 def _attach(rows: DataFrame, per_slice: DataFrame, keys: Sequence[str]) -> DataFrame:
