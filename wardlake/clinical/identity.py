@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.values import is_true
+from wardlake.functions.values import any_of, is_true
 from wardlake.hospital import FILLER_PHONE
 from wardlake.operators.components import connected_components, link_by_shared_key
 from wardlake.operators.joins import Dimension, lookup
-from wardlake.runtime import stage
+from wardlake.runtime import stage, use_all_cores
 
 # What agreement in each detail adds to a match score. Together with the name they add up to 1.
 NAME_WEIGHT = 0.45
@@ -57,16 +57,15 @@ def likely_duplicates(patients: DataFrame, min_score: float = LIKELY_MATCH) -> D
     that evidence, so someone registered n times yields about n pairs, not n squared.
     """
 
-    def letters(*columns: str) -> Column:
-        return F.regexp_replace(F.lower(F.concat_ws("", *columns)), r"[^\p{L}\p{N}]", "")
+    def letters(column: str) -> Column:
+        return F.regexp_replace(F.lower(F.coalesce(column, F.lit(""))), r"[^\p{L}\p{N}]", "").alias(column)
 
     records = _contact_details(patients).select(
-        F.col("patient_id").alias("id"),
-        letters("first_name", "last_name").alias("name"),
-        letters("last_name", "first_name").alias("exchanged_name"),
-        *DETAIL_WEIGHTS,
+        F.col("patient_id").alias("id"), letters("first_name"), letters("last_name"), *DETAIL_WEIGHTS
+    )
+    records = stage(use_all_cores(records, "id"), "identities").withColumns(
+        {"name": F.concat("first_name", "last_name"), "exchanged_name": F.concat("last_name", "first_name")}
     )
-    records = stage(records, "identities")
 
     def side(id_column: str, name: str) -> Dimension:
         return Dimension(records.select(F.col("id").alias(id_column), F.struct("*").alias(name)), [id_column])
@@ -92,24 +91,30 @@ def _match_keys(records: DataFrame) -> DataFrame:
     """Hashed keys that two candidates share.
 
     Names one slip apart become equal once at most one letter is dropped from each, so a name is keyed
-    as it is and without each of its letters.
+    as it is and without each of its letters. That multiplies the rows, so it is done only where it can
+    lead somewhere: a slip leaves the first or the last name intact, and some other record must share
+    that part along with the detail.
     """
-    name = F.col("name")
-    shortened = F.transform(
-        F.sequence(F.lit(1), F.length(name) + 1), lambda place: F.xxhash64(F.overlay(name, F.lit(""), place, 1))
-    )
-    spellings = F.when(name != "", F.array_union(shortened, F.array(F.xxhash64("exchanged_name"))))
 
     def key(*columns: str) -> Column:
-        first, second = map(F.col, columns)
-        return F.when(first.isNotNull() & second.isNotNull(), F.xxhash64(F.lit(" ".join(columns)), first, second))
+        """A hash of the columns' names and values; null unless all are filled."""
+        return F.when(~any_of(F.col(name).isNull() for name in columns), F.xxhash64(F.lit(str(columns)), *columns))
 
-    def keyed(rows: DataFrame, *keys: Column) -> DataFrame:
-        return rows.select("id", F.explode(F.array(*keys)).alias("key")).dropna()
+    hints = (
+        records.withColumn("detail", F.explode(F.array_compact(F.array(*map(key, DETAIL_WEIGHTS)))))
+        .withColumn("part", F.explode(F.array_distinct(F.array("first_name", "last_name"))))
+        .select("id", "name", "exchanged_name", "detail", F.xxhash64("detail", "part").alias("hint"))
+    )
+    shared = Dimension(hints.groupBy("hint").count().where("count > 1"), ["hint"], "left_semi")
+    promising = stage(lookup(hints, shared, spread_by=["id"]).drop("hint").where("name != ''").distinct(), "names")
 
-    spelled = records.withColumn("spelling", F.explode(spellings))
-    by_name = keyed(spelled, *(key("spelling", detail) for detail in DETAIL_WEIGHTS))
-    return by_name.unionByName(keyed(records, key("date_of_birth", "email"), key("date_of_birth", "phone")))
+    name = F.col("name")
+    places = F.sequence(F.lit(1), F.length(name) + 1)
+    shortened = F.transform(places, lambda place: F.xxhash64("detail", F.overlay(name, F.lit(""), place, 1)))
+    spellings = F.array_union(shortened, F.array(F.xxhash64("detail", "exchanged_name")))
+    two_details = F.array_compact(F.array(key("date_of_birth", "email"), key("date_of_birth", "phone")))
+    by_name = promising.select("id", F.explode(spellings).alias("key"))
+    return by_name.unionByName(records.select("id", F.explode(two_details).alias("key")))
 
 
 def _similarity(left: Column, right: Column) -> Column:

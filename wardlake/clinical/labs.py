@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.temporal import MICROS_PER_HOUR, epoch_micros
-from wardlake.functions.values import is_finite, is_true, outside_range
+from wardlake.functions.values import any_of, is_finite, is_true, outside_range
 from wardlake.hospital import COMPLETED
-from wardlake.operators.constraints import any_of
 from wardlake.operators.joins import Dimension, lookup
 from wardlake.runtime import small_frame, stage
 

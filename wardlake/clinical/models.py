@@ -53,7 +53,9 @@ def train_no_show_model(features: DataFrame) -> PipelineModel:
         FeatureHasher(inputCols=_FEATURES, categoricalCols=_FEATURES, outputCol="features", numFeatures=1 << 12),
         LogisticRegression(weightCol="count", regParam=0.001, tol=1e-4),
     ]
-    return Pipeline(stages=stages).fit(counts.unionByName(prior, allowMissingColumns=True))
+    # Sorting makes the sums, and so the model, independent of how the table is laid out.
+    examples = counts.unionByName(prior, allowMissingColumns=True).orderBy(*_FEATURES, "label", "count")
+    return Pipeline(stages=stages).fit(examples)
 
 
 def score_no_show(model: PipelineModel, features: DataFrame) -> DataFrame:

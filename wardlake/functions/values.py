@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+import operator
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -28,6 +30,10 @@ def is_true(flag: Column) -> Column:
     return flag.eqNullSafe(True)
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    return functools.reduce(operator.or_, conditions, F.lit(False))
+
+
 def differing_columns(left: Column, right: Column, columns: Iterable[str]) -> Column:
     """Names of the fields in which two structs differ, joined by commas. Null equals null."""
     return F.concat_ws(",", *(F.when(~left[name].eqNullSafe(right[name]), name) for name in columns))

@@ -104,7 +104,7 @@ def transactions(messages: DataFrame, tables: Sequence[TableSpec]) -> DataFrame:
 
 def capture_lag(messages: DataFrame, tables: Sequence[TableSpec]) -> DataFrame:
     """Per table and day, quantiles of the milliseconds from commit to broker. Snapshots are left out."""
-    lag = floor_div(epoch_micros(F.col("msg_time")), 1000) - F.col("commit_ms")
+    lag = F.try_subtract(floor_div(epoch_micros(F.col("msg_time")), 1000), "commit_ms")
     return (
         events(messages, tables)
         .where(F.col("op") != READ)

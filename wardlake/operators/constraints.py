@@ -2,24 +2,19 @@
 
 from __future__ import annotations
 
-import functools
-import operator
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from wardlake.functions.cells import is_missing, parse_cell
+from wardlake.functions.values import any_of
 from wardlake.operators.joins import Dimension, lookup
 from wardlake.runtime import union_all
 from wardlake.spec import TableSpec
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    return functools.reduce(operator.or_, conditions, F.lit(False))
-
-
 def with_parent_flags(
     rows: DataFrame, table: TableSpec, parent_rows: Callable[[TableSpec], DataFrame], spread_by: Sequence[str]
 ) -> DataFrame:

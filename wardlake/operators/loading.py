@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructType
 
 from wardlake.functions.cells import is_missing, parse_cell
-from wardlake.operators.constraints import any_of, has_orphan_key, with_parent_flags
+from wardlake.functions.values import any_of
+from wardlake.operators.constraints import has_orphan_key, with_parent_flags
 from wardlake.operators.joins import Dimension, lookup
 from wardlake.runtime import concurrently, small_frame, stage, union_all
 from wardlake.sources.deliveries import RAGGED_RECORD, CsvFolder

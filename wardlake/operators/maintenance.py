@@ -92,24 +92,26 @@ def backfill_days(
     days = [str(first_day + timedelta(days=number)) for number in range((end - first_day).days)]
     arrived = messages.where((F.col("msg_time") >= wall_clock(first_day)) & (F.col("msg_time") < wall_clock(end)))
     rows = layer_rows(arrived, table, layer, run_date, [ARRIVAL_DAY])
-    lake.table(layer, table.name).replace_partitions(rows.hint("rebalance", ARRIVAL_DAY), ARRIVAL_DAY, days)
+    lake.table(layer, table.name).replace_partitions(rows, ARRIVAL_DAY, days)
 
 
 def compact(table: FileTable, target_bytes: int = TARGET_FILE_BYTES) -> None:
     """Merge each partition's small files into files of about the target size.
 
-    Files are concatenated without a shuffle, in one task per new file, and folders whose files are
-    already large are left alone. Old and new files are swapped in one release, which also keeps what a
-    stream has appended in the meantime.
+    Files are concatenated without a shuffle, in one task per new file, and folders whose files average
+    over half the target are left alone. Old and new files are swapped in one release, which also keeps
+    what a stream has appended in the meantime.
     """
     store, files = table.store, table.files()
 
     def merge(partition: str) -> tuple[dict[str, str], dict[str, str]]:
         folders = files.only([partition])
         sizes = dict(zip(folders.folders, store.sizes(folders)))
-        small = {folder: size for folder, size in sizes.items() if size.n_bytes < size.n_files * target_bytes}
+        fits_one_file = sum(size.n_bytes for size in sizes.values()) <= target_bytes
+        small_bytes = target_bytes if fits_one_file else target_bytes / 2
+        small = {folder: size for folder, size in sizes.items() if size.n_bytes <= size.n_files * small_bytes}
         needed = math.ceil(sum(size.n_bytes for size in small.values()) / target_bytes)
-        if sum(size.n_files for size in small.values()) <= 1.5 * needed:
+        if sum(size.n_files for size in small.values()) <= needed:
             return {}, {}
         retired = dict.fromkeys(small, partition)
         merged = store.write(table.DATA, store.scan(TableFiles(files.schema, retired)).coalesce(needed))

@@ -13,11 +13,14 @@ from wardlake.operators.envelopes import CREATE, DELETE, UPDATE
 from wardlake.operators.joins import Dimension, lookup
 from wardlake.operators.ordered import number_rows
 from wardlake.operators.profiling import key_range
-from wardlake.runtime import stage
+from wardlake.runtime import concurrently, file_count, stage
 from wardlake.sources.logs import MessageLog
-from wardlake.sources.store import TableStore
+from wardlake.sources.store import FILE_NAME, TableFiles, TableStore
 from wardlake.spec import TableSpec, parents_first
 
+# A table is rewritten whole rather than have more than this many of its files, or half, superseded.
+MAX_SUPERSEDED_FILES = 10_000
+
 
 class Transaction:
     """One change to the tables of a store: they are read as of its start, and it commits once.
@@ -57,10 +60,21 @@ class Transaction:
     def commit(self, changes: Mapping[TableSpec, DataFrame]) -> None:
         """Apply row changes, at most one per key. Those that leave their row as it was send no event."""
         real = {table: rows.where(~F.col("before").eqNullSafe(F.col("after"))) for table, rows in changes.items()}
-        versions = {table.name: apply_changes(self.read(table), rows, table) for table, rows in real.items()}
-        files = self.store.write_all(versions)
+        versions = concurrently(self.store.spark, lambda table: (table.name, self._rewrite(table, real[table])), real)
         publish_changes(self.log, real)
-        self.store.commit(replace=files, based_on=self._start)
+        self.store.commit(replace=dict(versions), based_on=self._start)
+
+    def _rewrite(self, table: TableSpec, changes: DataFrame) -> TableFiles:
+        """Write the table's next version, copying only the files that hold a changed row if those are few."""
+        files, rows = self._start.tables[table.name], self.read(table)
+        room = min(file_count(rows) // 2, MAX_SUPERSEDED_FILES) - len(files.superseded)
+        if room > 0:
+            located = rows.select(table.key, FILE_NAME).join(changes.select(changed_key(table)), table.key, "left_semi")
+            touched = [name for (name,) in located.drop(table.key).distinct().take(room + 1)]
+            if len(touched) <= room:
+                patched = apply_changes(rows.where(F.col(FILE_NAME).isin(touched)), changes, table)
+                return files.without_files(touched).plus(self.store.write_unless_empty(table.name, patched))
+        return self.store.write(table.name, apply_changes(rows, changes, table))
 
 
 def update_changes(rows: DataFrame, table: TableSpec, assignments: Mapping[str, Column], *extra: str) -> DataFrame:

@@ -141,15 +141,26 @@ def number_rows(rows: DataFrame, order: str, name: str, first: int = 1) -> DataF
     Quantiles cut the rows into slices, and each slice starts where the ones before it end.
     ``rows`` is read three times, so it should come straight from files.
     """
-    slices = _slice_count(rows)
-    cuts = rows.approxQuantile(order, [number / slices for number in range(1, slices)], 0.25 / slices)
-    sliced = _with_slice(rows, _array_of(cuts, "double"), len(cuts), F.col(order).cast("double"))
+    cuts = even_cuts(rows, F.col(order), _slice_count(rows))
+    sliced = with_range_number(rows, _SLICE, F.col(order), cuts)
     sizes = dict(sliced.groupBy(_SLICE).count().collect())
     starts = itertools.accumulate((sizes.get(number, 0) for number in range(len(cuts))), initial=first)
     within_slice = F.row_number().over(Window.partitionBy(_SLICE).orderBy(order)) - 1
     return sliced.withColumn(name, F.get(_array_of(list(starts), "bigint"), _SLICE) + within_slice).drop(_SLICE)
 
 
+def even_cuts(rows: DataFrame, value: Column, ranges: int) -> list[float]:
+    """Ascending numbers that cut the rows into at most ``ranges`` ranges of about equal size."""
+    levels = [number / ranges for number in range(1, ranges)]
+    return sorted(set(rows.select(value.alias("value")).approxQuantile("value", levels, 0.1 / ranges)))
+
+
+def with_range_number(rows: DataFrame, name: str, value: Column, cuts: Sequence[float]) -> DataFrame:
+    """Add the column ``name``: how many of the ascending cuts are at or below ``value``."""
+    numbered = _with_slice(rows, _array_of(cuts, "double"), len(cuts), value.cast("double"))
+    return numbered.withColumnRenamed(_SLICE, name)
+
+
 def _array_of(numbers: Sequence[float], data_type: str) -> Column:
     """An array literal built in one call to the JVM instead of one per element."""
     return F.expr(f"array({', '.join(repr(str(number)) for number in numbers)})").cast(f"array<{data_type}>")

@@ -7,6 +7,12 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.operators.ordered import number_rows
+from wardlake.runtime import stage
+
+# A larger sample is numbered in slices instead of being ranked by one task.
+MAX_ROWS_RANKED_AT_ONCE = 10_000
+
 
 def sample_exact(rows: DataFrame, key: str, size: int, seed: int | str) -> DataFrame:
     """Draw ``size`` different rows, or all if there are fewer, adding ``draw`` and ``n_eligible``.
@@ -17,17 +23,21 @@ def sample_exact(rows: DataFrame, key: str, size: int, seed: int | str) -> DataF
     sample itself to be ranked.
     """
     eligible = rows.count()
-    ticket = F.xxhash64(F.lit(str(seed)), key)
-    candidates = rows.select(F.struct(ticket.alias("_ticket"), *rows.columns).alias("drawn"))
+    candidates = rows.withColumn("_ticket", F.xxhash64(F.lit(str(seed)), key))
 
     # Fewer than ``size`` rows pass this margin with a probability below 1e-20.
     share = (size + 10 * math.sqrt(size) + 100) / max(eligible, 1)
     if share < 1:
-        candidates = candidates.where(F.col("drawn._ticket") < int((share - 0.5) * 2**64))
-
-    winners = candidates.orderBy("drawn").limit(size).agg(F.sort_array(F.collect_list("drawn")).alias("winners"))
-    return winners.select(F.posexplode("winners").alias("place", "drawn")).select(
-        (F.col("place") + 1).alias("draw"),
-        *(F.col("drawn")[name].alias(name) for name in rows.columns),
-        F.lit(eligible).cast("bigint").alias("n_eligible"),
-    )
+        candidates = candidates.where(F.col("_ticket") < int((share - 0.5) * 2**64))
+
+    if size <= MAX_ROWS_RANKED_AT_ONCE:
+        drawn = _lowest_tickets(candidates, size)
+    else:
+        drawn = number_rows(stage(candidates, "candidates"), "_ticket", "draw").where(F.col("draw") <= size)
+    return drawn.select(F.col("draw").cast("int"), *rows.columns, F.lit(eligible).cast("bigint").alias("n_eligible"))
+
+
+def _lowest_tickets(candidates: DataFrame, size: int) -> DataFrame:
+    ranking = F.sort_array(F.collect_list(F.struct("_ticket", F.struct("*").alias("row"))))
+    ranked = candidates.orderBy("_ticket").limit(size).select(F.posexplode(ranking).alias("place", "drawn"))
+    return ranked.select((F.col("place") + 1).alias("draw"), "drawn.row.*")

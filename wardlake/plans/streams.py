@@ -1,19 +1,18 @@
 """The streaming jobs, run over an archived change log until it is used up.
 
 Each returns what it stored. Given the same ``output`` again, a job resumes from its saved progress.
-The jobs that take ``batches`` replay the archive in that many micro-batches.
+A large archive is replayed in as many micro-batches as its size calls for, and at least in ``batches``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlake.functions.temporal import millis_at
 from wardlake.hospital import APPOINTMENTS, LAB_RESULTS, PATIENTS, REPORT_DATE, TABLES
 from wardlake.plans.inputs import change_log, output_lake, read_input
 from wardlake.runtime import small_frame, union_all
@@ -25,15 +24,14 @@ from wardlake.streaming.evolution import added_columns, start_evolving_bronze
 from wardlake.streaming.lab_results import AbnormalAlerts, LabVisitPairs
 from wardlake.streaming.layers import RAW, output_name, read_layer, run_layers, start_layer, start_raw
 from wardlake.streaming.monitors import Bursts, DistinctChanges, HourlyCounts
-from wardlake.streaming.progress import ProgressRecorder, batch_reports
+from wardlake.streaming.progress import ProgressRecorder
 from wardlake.streaming.runner import Streams, await_streams
 
 REPLAY_BATCHES = 3
-INTERRUPTION = datetime(2026, 3, 16)
 
 
 def _from_archive(spark: SparkSession, data_dir: str, output: str | None) -> Streams:
-    return Streams(change_log(spark, data_dir), output_lake(spark, output))
+    return Streams(replay.paced(change_log(spark, data_dir)), output_lake(spark, output))
 
 
 def _replayed(
@@ -46,7 +44,8 @@ def _replayed(
 def _replay_in_order(
     lake: Lake, data_dir: str, tables: Sequence[TableSpec], batches: int, start: Callable[[Streams], StreamingQuery]
 ) -> None:
-    for log in replay.in_arrival_order(change_log(lake.spark, data_dir), topics_of(tables), lake.path("inbox"), batches):
+    archive = change_log(lake.spark, data_dir)
+    for log in replay.in_arrival_order(archive, topics_of(tables), lake.path("inbox"), batches):
         await_streams([start(Streams(log, lake))])
 
 
@@ -114,30 +113,6 @@ def stream_bronze_raw_envelopes(spark: SparkSession, data_dir: str, output: str
     return union_all(read_layer(streams.lake, RAW, table) for table in TABLES)
 
 
-def stream_resume_after_stop(
-    spark: SparkSession, data_dir: str, output: str | None = None, stop_at: datetime = INTERRUPTION
-) -> DataFrame:
-    """Stream the appointments up to ``stop_at``, restart for the rest, and restart once more with nothing new.
-
-    Reports what each run read and added, which shows that nothing is skipped or repeated.
-    """
-    lake, report = output_lake(spark, output), []
-
-    def run(streams: Streams) -> None:
-        run_no = len(report) // len(LAYERS) + 1
-        queries = await_streams(start_layer(streams, APPOINTMENTS, layer) for layer in LAYERS)
-        for layer, query in zip(LAYERS, queries):
-            done = batch_reports(query)
-            read, added = sum(batch.rows_read for batch in done), sum(batch.rows_written for batch in done)
-            report.append((run_no, layer, read, added, read_layer(lake, layer, APPOINTMENTS).count()))
-
-    archive, inbox = change_log(spark, data_dir), lake.path("inbox")
-    for log in replay.in_periods(archive, [APPOINTMENTS.topic], inbox, [1000 * millis_at(stop_at)]):
-        run(Streams(log, lake))
-    run(Streams(log, lake))
-    return small_frame(spark, report, "run_no int, layer string, messages_read long, rows_added long, rows_total long")
-
-
 def stream_progress_report(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:

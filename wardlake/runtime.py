@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import contextlib
 import functools
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -68,6 +69,20 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextlib.contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows that several actions need, for as long as the block runs."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def file_count(rows: DataFrame) -> int:
+    """How many files ``rows`` is read from, without fetching their names."""
+    return len(rows._jdf.inputFiles())
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate: the file size for a scan, and huge where it does not know."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

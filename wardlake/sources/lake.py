@@ -46,25 +46,31 @@ class FileTable:
         """
         if batch and self.contains(batch):
             return rows
-        files = self.store.write_unless_empty(self.DATA, rows, partition_by)
+        files = self.store.write_unless_empty(self.DATA, _clustered(rows, partition_by), partition_by)
         if files.folders:
             self.store.commit(append={self.DATA: files}, batch=batch)
         return self.store.scan(files)
 
     def replace(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace all rows and return the stored table."""
-        self.store.commit(replace={self.DATA: self.store.write(self.DATA, rows, partition_by)})
+        files = self.store.write(self.DATA, _clustered(rows, partition_by), partition_by)
+        self.store.commit(replace={self.DATA: files})
         return self.read()
 
     def replace_partitions(self, rows: DataFrame, partition_by: str, values: Sequence[str]) -> None:
         """Replace the listed partitions, emptying those that ``rows`` has nothing for."""
         retired = {self.DATA: self.files().only(values)} if self.exists() else {}
-        files = self.store.write(self.DATA, rows, partition_by)
+        files = self.store.write(self.DATA, _clustered(rows, partition_by), partition_by)
         if strays := set(files.folders.values()) - set(values):
             raise ValueError(f"Rows lie outside the replaced partitions: {sorted(strays)}")
         self.store.commit(retire=retired, append={self.DATA: files})
 
 
+def _clustered(rows: DataFrame, partition_by: str | None) -> DataFrame:
+    """Gather each partition's rows, or every task would write a small file to each. Large ones are split."""
+    return rows.hint("rebalance", partition_by) if partition_by else rows
+
+
 class DeltaTable:
     """A lake table in Delta format. The cluster must provide the Delta Lake package."""
 

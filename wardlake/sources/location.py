@@ -48,6 +48,10 @@ class Location:
         """Remove a uniquely named folder that the caller has just made."""
         self._files.delete(self._path, True)
 
+    def move_to(self, target: Location) -> None:
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"Could not move {self.path} to {target.path}")
+
     def size(self) -> FolderSize:
         """The files that Spark wrote into this folder, without its success marker."""
         summary = self._files.getContentSummary(self._path)

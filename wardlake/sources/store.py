@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 from wardlake.runtime import concurrently, small_frame
 from wardlake.sources.location import FolderSize, Location
 
+FILE_NAME = "_metadata.file_name"
 RELEASES = "_releases"
 UNPARTITIONED = ""
 _PARTITION_FOLDER = "part"
@@ -46,11 +47,15 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class TableFiles:
-    """Folders of data files, each mapped to the value of ``partition_by`` that its rows have."""
+    """Folders of data files, each mapped to the value of ``partition_by`` that its rows have.
+
+    ``superseded`` names single files in them that have been rewritten elsewhere and no longer count.
+    """
 
     schema: StructType
     folders: Mapping[str, str] = field(default_factory=dict)
     partition_by: str | None = None
+    superseded: Sequence[str] = ()
 
     def only(self, partitions: Iterable[str]) -> TableFiles:
         wanted = set(partitions)
@@ -68,7 +73,7 @@ class TableFiles:
         for column in added.schema:
             if fields.setdefault(column.name, column).simpleString() != column.simpleString():
                 raise ValueError(f"Cannot append {column.simpleString()} to {fields[column.name].simpleString()}")
-        return TableFiles(StructType(list(fields.values())), {**self.folders, **added.folders}, self.partition_by)
+        return replace(self, schema=StructType(list(fields.values())), folders={**self.folders, **added.folders})
 
     def minus(self, retired: TableFiles) -> TableFiles:
         if not retired.folders.keys() <= self.folders.keys():
@@ -76,6 +81,9 @@ class TableFiles:
         kept = {path: value for path, value in self.folders.items() if path not in retired.folders}
         return replace(self, folders=kept)
 
+    def without_files(self, names: Iterable[str]) -> TableFiles:
+        return replace(self, superseded=[*self.superseded, *names])
+
 
 @dataclass(frozen=True)
 class Release:
@@ -99,7 +107,7 @@ class Release:
     def from_json(cls, text: str) -> Release:
         saved = json.loads(text)
         tables = {
-            name: TableFiles(StructType.fromJson(files["schema"]), files["folders"], files["partition_by"])
+            name: TableFiles(**{**files, "schema": StructType.fromJson(files["schema"])})
             for name, files in saved["tables"].items()
         }
         return cls(saved["number"], tables, saved["batch"] and Batch(*saved["batch"]))
@@ -143,7 +151,8 @@ class TableStore:
         """Read written files, whether or not they have been published."""
         if not files.folders:
             return small_frame(self.spark, [], files.schema)
-        return self.spark.read.load(self.paths(files), self.file_format, files.schema, **self.options)
+        rows = self.spark.read.load(self.paths(files), self.file_format, files.schema, **self.options)
+        return rows.where(~F.col(FILE_NAME).isin(*files.superseded)) if files.superseded else rows
 
     def paths(self, files: TableFiles) -> list[str]:
         return [folder if ":/" in folder else f"{self.root.path}/{folder}" for folder in files.folders]
@@ -216,7 +225,7 @@ class TableStore:
         self.commit(replace=self.write_all(tables), batch=batch)
 
     def unused_folders(self) -> list[str]:
-        """Written folders that the newest release does not use, for the storage's retention policy."""
+        """Folders that the newest release does not use. Once no job reads or writes them, they can go."""
         used = {
             "/".join(folder.split("/")[:2]) for files in self.latest().tables.values() for folder in files.folders
         }

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlake.operators.envelopes import UNTYPED_IMAGE, value_text
 from wardlake.operators.layers import after_images, bronze_columns, bronze_schema
+from wardlake.runtime import persisted
 from wardlake.sources.lake import BRONZE, LakeTable
 from wardlake.sources.store import Batch
 from wardlake.spec import TableSpec, record
@@ -47,18 +48,15 @@ def start_evolving_bronze(streams: Streams, table: TableSpec) -> StreamingQuery:
 
 
 def _append_widened(target: LakeTable, rows: DataFrame, batch: Batch) -> None:
-    def stored(name: str):
+    def stored(name: str) -> Column:
         values = F.filter("_unknown", lambda entry: entry["key"] == name)["value"]
         return F.try_element_at(values, F.lit(-1)).alias(column_for(name), metadata={_FIELD_NAME: name})
 
-    rows.persist()
-    try:
+    with persisted(rows):
         found = rows.select(F.explode("_unknown.key")).distinct().limit(MAX_NEW_FIELDS + 1).collect()
         if len(found) > MAX_NEW_FIELDS:
             raise ValueError(f"A batch for {target.location.path} has more than {MAX_NEW_FIELDS} unknown fields")
         target.append(rows.select("*", *(stored(name) for (name,) in sorted(found))).drop("_unknown"), batch)
-    finally:
-        rows.unpersist()
 
 
 def added_columns(bronze: LakeTable, table: TableSpec) -> DataFrame:

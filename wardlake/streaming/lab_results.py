@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlake.functions.temporal import epoch_micros, floor_div, micros_in
+from wardlake.functions.temporal import as_instant, floor_div, micros_in
 from wardlake.hospital import APPOINTMENTS, COMPLETED, LAB_RESULTS, PATIENTS
 from wardlake.operators.changes import decoded
 from wardlake.operators.envelopes import CREATE
 from wardlake.operators.joins import Dimension, lookup
 from wardlake.operators.layers import after_images
+from wardlake.runtime import persisted
 from wardlake.sources.lake import Lake
 from wardlake.sources.logs import no_messages
 from wardlake.sources.store import Batch
@@ -43,7 +44,7 @@ class LabVisitPairs:
 
     def start(self, streams: Streams) -> StreamingQuery:
         pairs = self.pair(streams.log.stream([LAB_RESULTS.topic]), streams.log.stream([APPOINTMENTS.topic]))
-        return streams.start_appending(pairs, *self.PLACE, stateful=True)
+        return streams.start_appending(pairs, *self.PLACE)
 
     def read(self, lake: Lake) -> DataFrame:
         table = lake.table(*self.PLACE)
@@ -92,7 +93,7 @@ class LabVisitPairs:
             F.col("partition_no").alias(f"{side}_partition"),
             F.col("offset_no").alias(f"{side}_offset"),
             F.col("msg_time").alias(f"{side}_time"),
-            F.timestamp_micros(epoch_micros(F.col("msg_time"))).alias(f"{side}_at"),
+            as_instant(F.col("msg_time")).alias(f"{side}_at"),
             F.col("image.appointment_id").alias(f"{side}_appointment"),
             *(f"image.{name}" for name in fields),
         ).withWatermark(f"{side}_at", f"{micros_in(self.lateness)} microseconds")
@@ -119,11 +120,8 @@ class AbnormalAlerts:
         target = streams.lake.table(*self.PLACE)
 
         def write(findings: DataFrame, batch: Batch) -> None:
-            findings.persist()
-            try:
+            with persisted(findings):
                 target.append(self._with_details(findings), batch)
-            finally:
-                findings.unpersist()
 
         rows = self._findings(streams.log.stream([LAB_RESULTS.topic]))
         return streams.start(rows, "_".join(self.PLACE), streams.lake.checkpoint(*self.PLACE), write)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 from collections.abc import Sequence
 from datetime import date
 
@@ -9,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlake.operators.layers import apply_rule, bronze_rows, layer_rows, raw_rows
-from wardlake.sources.lake import BRONZE, SILVER, Lake
+from wardlake.runtime import persisted
+from wardlake.sources.lake import BRONZE, SILVER, DeltaTable, Lake
 from wardlake.sources.logs import no_messages
 from wardlake.sources.store import Batch
 from wardlake.spec import TableSpec
@@ -58,8 +60,10 @@ def start_both_layers(
     bronze, silver = streams.lake.table(BRONZE, table.name), streams.lake.table(SILVER, table.name)
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        stored = bronze.append(rows, batch, partition_by)
-        silver.append(apply_rule(stored, table, run_date, extra), batch, partition_by)
+        # Delta does not say which files it wrote, so there the batch is cached instead.
+        with persisted(rows) if isinstance(bronze, DeltaTable) else contextlib.nullcontext():
+            stored = bronze.append(rows, batch, partition_by)
+            silver.append(apply_rule(stored, table, run_date, extra), batch, partition_by)
 
     rows = bronze_rows(streams.log.stream([table.topic]), table, extra)
     checkpoint = streams.lake.checkpoint(BOTH_LAYERS, table.name)

@@ -13,6 +13,7 @@ from pyspark.sql.types import BinaryType, LongType, StringType, TimestampNTZType
 
 from wardlake.functions.temporal import (
     MILLIS_PER_HOUR,
+    as_instant,
     epoch_micros,
     floor_div,
     from_epoch_micros,
@@ -47,20 +48,37 @@ class DistinctChanges:
 
     def start(self, streams: Streams) -> StreamingQuery:
         copies = events(streams.log.stream(topics_of(self.tables)), self.tables)
-        copies = copies.select(*ROW, "lsn", "op", committed_at(), "msg_time")
-        if self.horizon is None:
-            firsts = copies.dropDuplicates([*ROW, "lsn"])
-        else:
-            firsts = (
-                copies.withColumn("arrived", F.timestamp_micros(epoch_micros(F.col("msg_time"))))
-                .withWatermark("arrived", f"{micros_in(self.horizon)} microseconds")
-                .dropDuplicatesWithinWatermark([*ROW, "lsn"])
-            )
-        return streams.start_appending(firsts.select(self.SCHEMA.fieldNames()), *self.PLACE, stateful=True)
+        firsts = self._first_ever(copies) if self.horizon is None else self._first_within_horizon(copies)
+        return streams.start_appending(firsts.select(*ROW, "lsn", "op", committed_at()), *self.PLACE, mode="update")
 
     def read(self, lake: Lake) -> DataFrame:
         return lake.table(*self.PLACE).read(self.SCHEMA)
 
+    def _first_ever(self, copies: DataFrame) -> DataFrame:
+        """The changes whose copies so far all came in the current batch.
+
+        ``dropDuplicates`` would send every copy of an endlessly redelivered message to one task, whereas
+        an aggregate folds them before the shuffle. In a stream, ``current_timestamp`` is the time of the
+        batch, and stays the same when the batch is replayed.
+        """
+        seen = (
+            copies.withColumn("batch_time", F.current_timestamp())
+            .groupBy(*ROW, "lsn")
+            .agg(
+                F.first("op").alias("op"),
+                F.first("commit_ms").alias("commit_ms"),
+                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+            )
+        )
+        return seen.where("is_new")
+
+    def _first_within_horizon(self, copies: DataFrame) -> DataFrame:
+        return (
+            copies.select(*ROW, "lsn", "op", "commit_ms", as_instant(F.col("msg_time")).alias("arrived"))
+            .withWatermark("arrived", f"{micros_in(self.horizon)} microseconds")
+            .dropDuplicatesWithinWatermark([*ROW, "lsn"])
+        )
+
 
 @dataclass(frozen=True)
 class HourlyCounts:

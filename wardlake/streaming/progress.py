@@ -53,7 +53,7 @@ def batch_reports(query: StreamingQuery, budget_seconds: float = TRIGGER_SECONDS
 def report_of(update: dict, budget_seconds: float) -> BatchReport:
     duration_ms = update["durationMs"]["triggerExecution"]
     return BatchReport(
-        stream_name=update["name"],
+        stream_name=update["name"].partition("@")[0],
         batch_no=update["batchId"],
         started_at=datetime.fromisoformat(update["timestamp"]).replace(tzinfo=None),
         rows_read=sum(source["numInputRows"] for source in update["sources"]),

@@ -1,8 +1,7 @@
-"""Feeding an archived log to a stream in several micro-batches instead of one huge one."""
+"""Feeding an archived log to a stream in micro-batches of bounded size instead of one huge one."""
 
 from __future__ import annotations
 
-import itertools
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
@@ -10,52 +9,72 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.temporal import epoch_micros, from_epoch_micros
-from wardlake.runtime import MIN_TASK_BYTES, estimated_bytes, use_all_cores
+from wardlake.functions.temporal import epoch_micros
+from wardlake.operators.ordered import even_cuts, with_range_number
+from wardlake.runtime import MIN_TASK_BYTES, estimated_bytes, file_count, task_slots, use_all_cores
 from wardlake.sources.location import Location
 from wardlake.sources.logs import MESSAGE_ID, FileLog
 
+# A batch gives each task slot about this much of the archive, which bounds its state and the cost of a retry.
+BATCH_BYTES_PER_SLOT = 128 << 20
 
-def in_batches(archive: FileLog, topics: Sequence[str], inbox: str, batches: int) -> FileLog:
-    """A log that yields the topics' messages in about ``batches`` batches, in no particular order.
+# Up to this many periods, every task may write a file for each; beyond it the messages are clustered first.
+_FEW_PERIODS = 8
 
-    An archive with enough files is read where it lies. A smaller one is split into ``inbox``, once.
+
+def paced(archive: FileLog, min_batches: int = 1) -> FileLog:
+    """The archive, read where it lies, a share of its files at a time."""
+    messages = archive.read()
+    return replace(archive, files_per_batch=max(1, file_count(messages) // _batch_count(messages, min_batches)))
+
+
+def in_batches(archive: FileLog, topics: Sequence[str], inbox: str, min_batches: int) -> FileLog:
+    """A log that yields the topics' messages in ``min_batches`` batches or more, in no particular order.
+
+    Only an archive with fewer files than that is copied: it is split into ``inbox``, once.
     """
     spark, messages = archive.spark, archive.read(topics)
-    n_files = len(messages.inputFiles())
-    if n_files >= batches:
-        return replace(archive, files_per_batch=math.ceil(n_files / batches))
-    worthwhile = estimated_bytes(messages) // (batches * MIN_TASK_BYTES)
+    if file_count(messages) >= min_batches:
+        return paced(archive, min_batches)
+    worthwhile = estimated_bytes(messages) // (min_batches * MIN_TASK_BYTES)
     files_per_batch = max(1, min(worthwhile, spark.sparkContext.defaultParallelism))
-    _deliver(messages.repartition(batches * files_per_batch, *MESSAGE_ID), Location(spark, inbox))
+    if not _is_written(Location(spark, inbox)):
+        messages.repartition(min_batches * files_per_batch, *MESSAGE_ID).write.parquet(inbox)
     return FileLog(spark, inbox, files_per_batch)
 
 
-def in_arrival_order(archive: FileLog, topics: Sequence[str], inbox: str, batches: int) -> Iterator[FileLog]:
-    """Deliver the topics' messages in about ``batches`` periods of equal volume, oldest first."""
-    arrivals = archive.read(topics).select(epoch_micros(F.col("msg_time")).alias("micros"))
-    cuts = arrivals.approxQuantile("micros", [number / batches for number in range(1, batches)], 0.01)
-    return in_periods(archive, topics, inbox, sorted({int(cut) for cut in cuts}))
+def in_arrival_order(archive: FileLog, topics: Sequence[str], inbox: str, min_batches: int) -> Iterator[FileLog]:
+    """Deliver the topics' messages in periods of equal volume, oldest first."""
+    messages = archive.read(topics)
+    cuts = even_cuts(messages, epoch_micros(F.col("msg_time")), _batch_count(messages, min_batches))
+    return in_periods(archive, topics, inbox, cuts)
 
 
-def in_periods(archive: FileLog, topics: Sequence[str], inbox: str, cut_micros: Sequence[int]) -> Iterator[FileLog]:
+def in_periods(archive: FileLog, topics: Sequence[str], inbox: str, cut_micros: Sequence[float]) -> Iterator[FileLog]:
     """Add one period of messages to ``inbox`` at a time, and yield the grown log for a stream to work off.
 
     Spark takes files in the order of their modification times, which says nothing about the messages
-    in them, so this is how a stream with a watermark gets an archive in order.
+    in them, so this is how a stream with a watermark gets an archive in order. The archive is read once,
+    into a folder that streams ignore. A later call continues with the periods still waiting there.
     """
-    spark, time = archive.spark, F.col("msg_time")
-    for number, (start, end) in enumerate(itertools.pairwise([None, *cut_micros, None])):
-        period = archive.read(topics)
-        if start is not None:
-            period = period.where(time >= from_epoch_micros(F.lit(start)))
-        if end is not None:
-            period = period.where(time < from_epoch_micros(F.lit(end)))
-        _deliver(use_all_cores(period, *MESSAGE_ID), Location(spark, inbox) / f"period-{number}")
-        yield FileLog(spark, inbox)
-
-
-def _deliver(messages: DataFrame, folder: Location) -> None:
-    """Write the messages unless an earlier run has, so that its streams can resume."""
-    if not (folder / "_SUCCESS").exists():
-        messages.write.parquet(folder.path)
+    folder = Location(archive.spark, inbox)
+    waiting = folder / "_waiting"
+    if not _is_written(waiting):
+        messages = use_all_cores(archive.read(topics), *MESSAGE_ID)
+        messages = with_range_number(messages, "period", epoch_micros(F.col("msg_time")), cut_micros)
+        clustered = messages if len(cut_micros) < _FEW_PERIODS else messages.hint("rebalance", "period")
+        clustered.write.parquet(waiting.path, partitionBy="period")
+    for number in range(len(cut_micros) + 1):
+        period = waiting / f"period={number}"
+        if period.exists():
+            period.move_to(folder / f"period-{number}")
+        yield FileLog(archive.spark, inbox)
+
+
+def _batch_count(messages: DataFrame, min_batches: int) -> int:
+    batch_bytes = BATCH_BYTES_PER_SLOT * task_slots(messages.sparkSession)
+    return max(min_batches, math.ceil(estimated_bytes(messages) / batch_bytes))
+
+
+def _is_written(folder: Location) -> bool:
+    return (folder / "_SUCCESS").exists()

@@ -16,15 +16,18 @@ from wardlake.sources.logs import MessageLog
 from wardlake.sources.store import Batch
 
 TRIGGER_SECONDS = 15
-_POLL_SECONDS = 0.02
+
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
 # State lives on the executors' disks and is checkpointed as a change log, so it may exceed their memory.
+# A join keeps one store per partition instead of four. No stream here emits rows when state expires,
+# so expiry waits for the next batch with data.
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 BatchWriter = Callable[[DataFrame, Batch], object]
@@ -42,27 +45,29 @@ class Streams:
     trigger_seconds: float | None = None
 
     def start(
-        self, rows: DataFrame, name: str, checkpoint: str, write: BatchWriter, stateful: bool = False
+        self, rows: DataFrame, name: str, checkpoint: str, write: BatchWriter, mode: str = "append"
     ) -> StreamingQuery:
-        """Hand each micro-batch of ``rows`` to ``write``, which must tolerate getting one twice."""
+        """Hand each micro-batch of ``rows`` to ``write``, which must tolerate getting one twice.
+
+        The query is called ``<name>@<lake root>``, so one session can run the same job for several lakes.
+        """
         spark = self.lake.spark
 
         def write_batch(batch_rows: DataFrame, number: int) -> None:
             write(batch_rows, Batch(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
-        writer = rows.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+        writer = rows.writeStream.queryName(f"{name}@{self.lake.root}").outputMode(mode).foreachBatch(write_batch)
         if self.trigger_seconds is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.trigger_seconds} seconds")
-        with _session_defaults(spark, _state_settings(spark) if stateful else {}):
-            return writer.start()
+        return writer.start(checkpointLocation=checkpoint)
 
-    def start_appending(self, rows: DataFrame, layer: str, name: str, stateful: bool = False) -> StreamingQuery:
-        """Append ``rows`` to a lake table, exactly once."""
-        table = self.lake.table(layer, name)
-        checkpoint = self.lake.checkpoint(layer, name)
-        return self.start(rows, f"{layer}_{name}", checkpoint, lambda *batch: _append(table, *batch), stateful)
+    def start_appending(self, rows: DataFrame, layer: str, name: str, mode: str = "append") -> StreamingQuery:
+        """Append ``rows`` to a lake table, exactly once. They may come from stateful operators."""
+        table, checkpoint = self.lake.table(layer, name), self.lake.checkpoint(layer, name)
+        with _session_defaults(self.lake.spark, _state_settings(self.lake.spark)):
+            return self.start(rows, f"{layer}_{name}", checkpoint, lambda *batch: _append(table, *batch), mode)
 
 
 def _append(table: LakeTable, rows: DataFrame, batch: Batch) -> None:
@@ -81,9 +86,10 @@ def await_streams(
     try:
         for query in queries:
             started.append(query)
-        running = started
+        running, since = started, time.monotonic()
         while running:
-            time.sleep(_POLL_SECONDS)
+            # Short runs are noticed at once; a job that runs for days is polled once a second.
+            time.sleep(min(1, 0.005 + (time.monotonic() - since) / 100))
             running = [query for query in running if not query.awaitTermination(0.001)]
             if on_poll:
                 on_poll(started)
@@ -94,9 +100,12 @@ def await_streams(
 
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """On one machine, Spark's default of 200 state partitions would only add overhead."""
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    return _STATE_SETTINGS | partitions if is_local(spark) else _STATE_SETTINGS
+    """``_STATE_SETTINGS``, unless the caller has chosen a state store."""
+    settings = {} if spark.conf.get(_STATE_PROVIDER, None) else dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # On one machine, Spark's default of 200 state partitions would only add overhead.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
 
 
 @contextlib.contextmanager
