@@ -1,8 +1,28 @@
 import pytest
 
-from tests.support import start_session
+from tests.awkward import awkward_tables
+from tests.support import session_settings, start_session, write_inputs
+from wardlake.operators import ordered
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     return start_session(tmp_path_factory.mktemp("spark"))
+
+
+@pytest.fixture(scope="session")
+def awkward():
+    return awkward_tables(seed=1)
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory, awkward):
+    return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward)
+
+
+@pytest.fixture
+def large_table_plans(spark, monkeypatch):
+    """Run tiny tables the way large ones run: joins are salted and ordered groups are sliced."""
+    monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", 4)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

@@ -56,11 +56,6 @@ def session_settings(spark: SparkSession, settings: dict[str, str]):
                 spark.conf.set(name, value)
 
 
-def without_broadcasts(spark: SparkSession):
-    """Have joins run as they would on tables too large to broadcast."""
-    return session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
-
-
 def sample_data(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 

@@ -6,17 +6,18 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from wardlake.hospital import TABLES, TABLES_BY_NAME, TOPIC_PREFIX
 from wardlake.operators import loading, maintenance, topics
 from wardlake.operators.capture import publish_snapshot
-from wardlake.operators.layers import ARRIVAL_DAY, ARRIVAL_MONTH
+from wardlake.operators.layers import ARRIVAL_DAY, ARRIVAL_MONTH, raw_as_messages
 from wardlake.operators.validation import GROUPS, Deployment, checks_frame, verdicts_frame
 from wardlake.plans.catalog import all_jobs
 from wardlake.plans.end_to_end import deploy
@@ -27,7 +28,7 @@ from wardlake.sources.lake import LAYERS, Lake
 from wardlake.sources.logs import FileLog, KafkaLog, MessageLog
 from wardlake.sources.store import TableStore
 from wardlake.spec import TableSpec
-from wardlake.streaming.layers import start_both_layers, start_layer
+from wardlake.streaming.layers import RAW, start_both_layers, start_layer, start_raw
 from wardlake.streaming.progress import ProgressRecorder
 from wardlake.streaming.runner import TRIGGER_SECONDS, Streams, await_streams
 
@@ -65,7 +66,7 @@ def _export(spark: SparkSession, args: Arguments) -> bool:
     folder, read = CsvFolder(spark, args.csv), _source_reader(spark, args)
     folder.export({table: read(table) for table in TABLES})
     for table in TABLES:
-        print(f"{table.name}: {folder.path_of(table)}")
+        print(f"{table.name}: {folder.path_of(table.name)}")
     return True
 
 
@@ -79,12 +80,17 @@ def _snapshot(spark: SparkSession, args: Arguments) -> bool:
 def _stream(spark: SparkSession, args: Arguments) -> bool:
     """Keep the bronze and silver tables up to date from the topics."""
     streams = Streams(_log(spark, args), _lake(spark, args), None if args.drain else args.trigger_seconds)
-    tables, options = _tables(args), (args.run_date, args.partition_by)
-    if args.separate_layers:
-        queries = (start_layer(streams, table, layer, *options) for table in tables for layer in LAYERS)
-    else:
-        queries = (start_both_layers(streams, table, *options) for table in tables)
-    await_streams(queries, ProgressRecorder(streams.lake, args.trigger_seconds))
+
+    def start_all() -> Iterator[StreamingQuery]:
+        for table in _tables(args):
+            if args.raw:
+                yield start_raw(streams, table)
+            if args.separate_layers:
+                yield from (start_layer(streams, table, layer, args.run_date, args.partition_by) for layer in LAYERS)
+            else:
+                yield start_both_layers(streams, table, args.run_date, args.partition_by)
+
+    await_streams(start_all(), ProgressRecorder(streams.lake, args.trigger_seconds))
     return True
 
 
@@ -127,8 +133,12 @@ def _audit(spark: SparkSession, args: Arguments) -> bool:
 
 def _backfill(spark: SparkSession, args: Arguments) -> bool:
     """Rebuild a range of days of tables that are stored by arrival day."""
-    lake, messages = _lake(spark, args), _log(spark, args).read()
+    lake = _lake(spark, args)
     for table in _tables(args):
+        if args.from_raw:
+            messages = raw_as_messages(lake.table(RAW, table.name).read())
+        else:
+            messages = _log(spark, args).read([table.topic])
         maintenance.backfill_days(lake, args.layer, table, messages, args.first_day, args.last_day, args.run_date)
     return True
 
@@ -270,6 +280,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--trigger-seconds", type=float, default=TRIGGER_SECONDS)
     stream.add_argument("--drain", action="store_true", help="work off what is there, then stop")
     stream.add_argument("--partition-by", choices=[ARRIVAL_DAY, ARRIVAL_MONTH])
+    stream.add_argument("--raw", action="store_true", help="also keep every message unparsed")
     stream.add_argument("--separate-layers", action="store_true", help="give each layer a stream of its own")
 
     command("deploy", _deploy, _add_csv, _add_log, _add_lake, _add_run_date)
@@ -282,6 +293,7 @@ def _parser() -> argparse.ArgumentParser:
 
     backfill = command("backfill", _backfill, _add_log, _add_lake, _add_run_date)
     backfill.add_argument("--layer", choices=LAYERS, required=True)
+    backfill.add_argument("--from-raw", action="store_true", help="read the lake's raw layer instead of the log")
     backfill.add_argument("--first-day", type=date.fromisoformat, required=True)
     backfill.add_argument("--last-day", type=date.fromisoformat, required=True)
 

@@ -14,7 +14,7 @@ from wardlake.runtime import stage, use_all_cores
 # What agreement in each detail adds to a match score. Together with the name they add up to 1.
 NAME_WEIGHT = 0.45
 DETAIL_WEIGHTS = {"date_of_birth": 0.25, "email": 0.2, "phone": 0.1}
-LIKELY_MATCH = 0.6
+LIKELY_MATCH = 0.5
 
 
 def _contact_details(patients: DataFrame) -> DataFrame:

@@ -51,11 +51,10 @@ def apply_changes(rows: DataFrame, changes: DataFrame, table: TableSpec) -> Data
     return untouched.select(table.columns).unionByName(changes.where("after IS NOT NULL").select("after.*"))
 
 
-def encode_changes(changes: DataFrame, table: TableSpec, commit_micros: int) -> DataFrame:
+def encode_changes(changes: DataFrame, table: TableSpec, position: int, commit_ms: int) -> DataFrame:
     """Row changes as ``msg_key`` and ``msg_value``: UTF-8 JSON with the images in wire form.
 
-    They form one transaction. Its commit time, in epoch microseconds, also serves as its id and its
-    log position, so that later transactions sort after earlier ones.
+    They form one transaction, whose log ``position`` also serves as its id.
     """
 
     def image(name: str) -> Column:
@@ -67,16 +66,16 @@ def encode_changes(changes: DataFrame, table: TableSpec, commit_micros: int) ->
         "schema": table.namespace,
         "table": table.name,
         "snapshot": (F.col("op") == READ).cast("string"),
-        "txId": commit_micros,
-        "lsn": commit_micros,
-        "ts_ms": commit_micros // 1000,
+        "txId": position,
+        "lsn": position,
+        "ts_ms": commit_ms,
     }
     envelope = F.struct(
         image("before"),
         image("after"),
         F.struct(*(F.lit(value).alias(name) for name, value in source.items())).alias("source"),
         "op",
-        F.lit(source["ts_ms"]).alias("ts_ms"),
+        F.lit(commit_ms).alias("ts_ms"),
     )
     return changes.select(
         F.to_json(F.struct(changed_key(table)), _WITH_NULLS).cast("binary").alias("msg_key"),
@@ -84,10 +83,18 @@ def encode_changes(changes: DataFrame, table: TableSpec, commit_micros: int) ->
     )
 
 
-def publish_changes(log: MessageLog, changes: Mapping[TableSpec, DataFrame]) -> None:
-    """Send each table's row changes to its topic, as one transaction committed now."""
-    now = time.time_ns() // 1000
-    concurrently(log.spark, lambda table: log.publish(table.topic, encode_changes(changes[table], table, now)), changes)
+def publish_changes(log: MessageLog, changes: Mapping[TableSpec, DataFrame], position: int | None = None) -> None:
+    """Send each table's row changes to its topic, as one transaction committed now.
+
+    Its log position is by default the time in epoch microseconds, so it sorts after earlier ones.
+    """
+    now_micros = time.time_ns() // 1000
+
+    def send(table: TableSpec) -> None:
+        lsn = now_micros if position is None else position
+        log.publish(table.topic, encode_changes(changes[table], table, lsn, now_micros // 1000))
+
+    concurrently(log.spark, send, changes)
 
 
 def publish_snapshot(log: MessageLog, tables: Mapping[TableSpec, DataFrame]) -> None:

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from wardlake.functions.temporal import from_epoch_millis, millis_at
 from wardlake.functions.values import differing_columns
 from wardlake.functions.wire import from_wire
+from wardlake.operators.capture import diff_versions
 from wardlake.operators.envelopes import DELETE, events, followed
+from wardlake.runtime import stage
 from wardlake.sources.logs import MESSAGE_ID
 from wardlake.spec import TableSpec
 
@@ -59,6 +61,11 @@ def last_changes(event_rows: DataFrame, *columns: str) -> DataFrame:
     return lowest_per_group(event_rows, ROW, newest_first(), ["lsn", "op", *columns])
 
 
+def _changes_where(event_rows: DataFrame, condition: Column) -> DataFrame:
+    """Filter on the commit time of each change's first copy, so that a redelivery cannot stand in for it."""
+    return changes(event_rows, "commit_ms", "image", *ARRIVAL).where(condition)
+
+
 def change_feed(messages: DataFrame, table: TableSpec) -> DataFrame:
     """Every change with typed columns. Unlike bronze it has deletes and no redeliveries."""
     found = changes(events(messages, [table], table.columns), "commit_ms", "image")
@@ -69,13 +76,13 @@ def table_state(messages: DataFrame, table: TableSpec, as_of: datetime | None =
     """The table as its log has it, now or at a past commit time, with each row's ``lsn`` and ``committed_at``."""
     known = events(messages, [table], table.columns)
     if as_of is not None:
-        known = known.where(F.col("commit_ms") <= millis_at(as_of))
+        known = _changes_where(known, F.col("commit_ms") <= millis_at(as_of))
     return last_changes(known, "commit_ms", "image").where(is_live()).select(*decoded(table), "lsn", committed_at())
 
 
 def roll_forward(backup: DataFrame, messages: DataFrame, table: TableSpec, since: datetime) -> DataFrame:
     """Apply the changes committed from ``since`` on. ``action`` is kept, updated or inserted."""
-    later = events(messages, [table], table.columns).where(F.col("commit_ms") >= millis_at(since))
+    later = _changes_where(events(messages, [table], table.columns), F.col("commit_ms") >= millis_at(since))
     untouched = F.col("op").isNull()
     action = F.when(untouched, "kept").when(F.col("stored").isNull(), "inserted").otherwise("updated")
     return (
@@ -104,6 +111,13 @@ def reconcile(rows: DataFrame, messages: DataFrame, table: TableSpec) -> DataFra
     )
 
 
+def repairs(rows: DataFrame, messages: DataFrame, table: TableSpec) -> tuple[DataFrame, int]:
+    """The row changes that turn the log's state into the source table, and the log's highest position."""
+    last = stage(last_changes(events(messages, [table], table.columns), "image"), "last-changes")
+    needed = stage(diff_versions(last.where(is_live()).select(decoded(table)), rows, table), "repairs")
+    return needed, last.select(F.max("lsn")).first()[0] or 0
+
+
 def _beside_last_changes(rows: DataFrame, event_rows: DataFrame, table: TableSpec) -> DataFrame:
     """Per id, its ``stored`` row and its last change, whose ``logged`` row is null after a delete."""
     logged = F.when(is_live(), F.struct(*decoded(table))).alias("logged")

@@ -51,6 +51,18 @@ def missing_parents(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
     )
 
 
+def primary_key_report(rows: DataFrame, table: TableSpec) -> DataFrame:
+    """One row that says how many of a typed table's rows have no key, and how many keys have several rows."""
+    key, count = F.col(table.key), F.col("count")
+    per_key = rows.groupBy(key).count()
+    return per_key.select(
+        F.lit(table.name).alias("table_name"),
+        F.zeroifnull(F.sum(count)).alias("n_rows"),
+        F.zeroifnull(F.sum(F.when(key.isNull(), count))).alias("null_keys"),
+        F.count_if(key.isNotNull() & (count > 1)).alias("repeated_keys"),
+    ).withColumn("passed", F.expr("null_keys + repeated_keys = 0"))
+
+
 def key_violations(cells: DataFrame, table: TableSpec) -> DataFrame:
     """Missing, unreadable and repeated primary keys of a delivery.
 

@@ -111,3 +111,13 @@ def dead_letters(messages: DataFrame, tables: Sequence[TableSpec]) -> DataFrame:
             value_text().alias("raw_value"),
         )
     )
+
+
+def unwrap_payloads(messages: DataFrame) -> DataFrame:
+    """The messages whose envelope is wrapped in a ``payload`` field, with the bare envelope as their value.
+
+    A producer does this when it is set to send the schema along with each message.
+    """
+    parsed = with_envelope(messages, payload=StringType())
+    wrapped = parsed.where("envelope.op IS NULL AND envelope.payload IS NOT NULL")
+    return wrapped.withColumn("msg_value", F.col("envelope.payload").cast("binary")).drop("envelope")

@@ -12,7 +12,7 @@ from pyspark.sql.types import BooleanType, DateType, DoubleType, IntegerType, Lo
 from wardlake.functions.cells import parse_cell
 from wardlake.runtime import use_all_cores
 from wardlake.sources.store import TableFiles, TableStore
-from wardlake.spec import record
+from wardlake.spec import TableSpec, record
 
 # SQL type names and the Spark types that they are stored as.
 SQL_TYPES = {
@@ -55,6 +55,18 @@ def resolve_types(cells: DataFrame, overrides: Mapping[str, str]) -> list[Resolv
     return resolved
 
 
+def with_resolved_types(cells: DataFrame, columns: Sequence[ResolvedColumn]) -> DataFrame:
+    """The cells as their resolved types. Only a cell that does not fit an override is lost, as null."""
+    typed = {column.column_name: SQL_TYPES[column.resolved_type] for column in columns}
+    return cells.select([parse_cell(cells[name], data_type).alias(name) for name, data_type in typed.items()])
+
+
+def declared_overrides(table: TableSpec) -> dict[str, str]:
+    """The table's dates, times and flags. These types are never inferred from content."""
+    declared = {data_type: name for name, data_type in SQL_TYPES.items() if name not in _INFERRED}
+    return {field.name: declared[field.dataType] for field in table.schema if field.dataType in declared}
+
+
 def create_absent_tables(store: TableStore, tables: Mapping[str, Sequence[ResolvedColumn]]) -> None:
     """Create each table that the store lacks, empty. Existing tables stay as they are."""
     start = store.latest()

@@ -35,6 +35,12 @@ def raw_rows(messages: DataFrame, tables: Sequence[TableSpec]) -> DataFrame:
     )
 
 
+def raw_as_messages(raw: DataFrame) -> DataFrame:
+    """A raw table as the log that it was made from, to rebuild other tables after the broker has forgotten."""
+    contents = [F.col(f"raw_{part}").cast("binary").alias(f"msg_{part}") for part in ("key", "value")]
+    return raw.select(*contents, *MESSAGE_ID, "msg_time")
+
+
 def after_images(messages: DataFrame, table: TableSpec, columns: Collection[str]) -> DataFrame:
     """The table's messages that have an after image, with ``op``, ``image`` and the day and month of arrival."""
     parsed = with_envelope(followed(messages, [table]), after=image_schema([table], columns))

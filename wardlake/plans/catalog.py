@@ -7,9 +7,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from wardlake.plans import capture, changes, end_to_end, loading, mutations, quality, reports, streams, topics
+from wardlake.plans import capture, changes, end_to_end, layers, loading, mutations, quality, reports, streams, topics
 
-_MODULES = (loading, capture, mutations, end_to_end, streams, topics, changes, quality, reports)
+_MODULES = (loading, capture, mutations, end_to_end, streams, layers, topics, changes, quality, reports)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -1,7 +1,8 @@
 """Independent definitions of the jobs' results in DuckDB SQL, which the tests compare them with.
 
 ``sql/<job>.sql`` reads the input tables as views. A first line ``-- uses: a, b`` brings the common
-table expressions of ``sql/shared/a.sql`` and ``b.sql`` into scope.
+table expressions of ``sql/shared/a.sql`` and ``b.sql`` into scope. A job with the same result as another
+says ``-- same as: <job>``.
 """
 
 from __future__ import annotations
@@ -14,10 +15,13 @@ SQL_FOLDER = Path(__file__).with_name("sql")
 
 def sql_definitions(folder: Path = SQL_FOLDER) -> dict[str, str]:
     """The complete statement of each job that has one in ``folder``."""
-    return {path.stem: _with_shared(path.read_text(encoding="utf-8")) for path in sorted(folder.glob("*.sql"))}
+    return {path.stem: _complete_statement(path) for path in sorted(folder.glob("*.sql"))}
 
 
-def _with_shared(statement: str) -> str:
+def _complete_statement(file: Path) -> str:
+    statement = file.read_text(encoding="utf-8")
+    if twin := re.match(r"-- same as: (.+)", statement):
+        return _complete_statement(file.with_stem(twin[1]))
     header = re.match(r"-- uses: (.+)\n", statement)
     if not header:
         return statement

@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.hospital import APPOINTMENTS, DATE, FLAG, LAB_RESULTS, PATIENTS, TABLES, TIME
-from wardlake.operators.inference import create_absent_tables, resolve_types
+from wardlake.hospital import APPOINTMENTS, LAB_RESULTS, PATIENTS, TABLES
+from wardlake.operators.inference import create_absent_tables, declared_overrides, resolve_types, with_resolved_types
 from wardlake.operators.joins import Dimension, lookup
 from wardlake.operators.loading import load_folder, load_report, load_strictly, merge_delivery
 from wardlake.plans.inputs import deliver_csv, delivered_cells, output_lake, source_store, source_tables
@@ -18,8 +18,7 @@ from wardlake.sources.database import Database, embedded_database
 from wardlake.sources.deliveries import CsvFolder
 from wardlake.spec import TableSpec
 
-# Dates, times and flags are never inferred from content; the table specifications declare them.
-_DECLARED_TYPES = {DATE: "DATE", TIME: "TIMESTAMP", FLAG: "BOOLEAN"}
+JDBC_URL_SETTING = "spark.wardlake.jdbc.url"
 
 
 def load_source_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -77,12 +76,8 @@ def load_all_or_nothing(spark: SparkSession, data_dir: str, output: str | None =
 def csv_schema_resolve(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Work out each delivered column's type, and create the tables that do not exist yet."""
     deliveries = delivered_cells(spark, data_dir)
-
-    def resolve(table: TableSpec):
-        declared = [field for field in table.schema if field.dataType in _DECLARED_TYPES]
-        return table.name, resolve_types(deliveries[table], {f.name: _DECLARED_TYPES[f.dataType] for f in declared})
-
-    resolved = dict(concurrently(spark, resolve, TABLES))
+    types = concurrently(spark, lambda table: resolve_types(deliveries[table], declared_overrides(table)), TABLES)
+    resolved = {table.name: columns for table, columns in zip(TABLES, types)}
     create_absent_tables(output_lake(spark, output).store("source"), resolved)
     return small_frame(
         spark,
@@ -92,6 +87,12 @@ def csv_schema_resolve(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
+def csv_scan(spark: SparkSession, data_dir: str, table: TableSpec = LAB_RESULTS) -> DataFrame:
+    """Every record of a delivery, read by its header and typed by its content instead of a fixed schema."""
+    cells = deliver_csv(output_lake(spark, None), data_dir, [table]).read_by_header(table.name)
+    return with_resolved_types(cells, resolve_types(cells, declared_overrides(table)))
+
+
 def upsert_patients_from_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the patients delivery into the existing table by key, saying what happened to each row."""
     store = source_store(output_lake(spark, output), data_dir)
@@ -115,8 +116,11 @@ def export_tables_csv(spark: SparkSession, data_dir: str, output: str | None = N
 def database_load_and_read_back(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Load the source tables into a database twice, then read the appointments back with their links.
 
-    Without a ``database`` an embedded one stands in, which only a local-mode session can use.
+    The database is ``database``, or the one that the session setting ``spark.wardlake.jdbc.url`` names.
+    Failing both, an embedded one stands in, which only a local-mode session can use.
     """
+    if database is None and (url := spark.conf.get(JDBC_URL_SETTING, None)):
+        database = Database(spark, url)
     tables = source_tables(spark, data_dir)
     with contextlib.nullcontext(database) if database else embedded_database(spark) as target:
         target.replace(tables)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.clinical.reports import profile
 from wardlake.hospital import APPOINTMENTS, LAB_RESULTS, PATIENTS, REPORT_DATE, TABLES
-from wardlake.operators.constraints import key_violations, missing_parents
+from wardlake.operators.constraints import key_violations, missing_parents, primary_key_report
 from wardlake.operators.layers import silver_rows
 from wardlake.operators.loading import type_cells
 from wardlake.operators.profiling import key_range, value_counts
@@ -60,6 +60,16 @@ def csv_foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_parents({table: type_cells(cells, table) for table, cells in deliveries.items()})
 
 
+def check_pk_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each source table's primary key is filled and unique, which files do not enforce."""
+    return union_all(primary_key_report(rows, table) for table, rows in source_tables(spark, data_dir).items())
+
+
+def fk_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parent ids that rows of the source tables refer to but that do not exist."""
+    return missing_parents(source_tables(spark, data_dir))
+
+
 def dataset_profile(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
     """The source tables in one row: totals, adults and minors, and the share of abnormal results."""
     return profile(*source_tables(spark, data_dir).values(), run_date)

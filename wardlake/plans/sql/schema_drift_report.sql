@@ -1,4 +1,4 @@
--- uses: tables, messages, fields
+-- uses: tables, messages, columns, fields
 WITH findings AS (
     SELECT table_name, field_name, msg_time, 'unknown_field' AS problem FROM unknown_fields
     UNION ALL

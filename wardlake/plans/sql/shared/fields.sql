@@ -1,13 +1,3 @@
-columns AS (
-    SELECT 'patients' AS table_name, unnest(['patient_id', 'first_name', 'last_name', 'date_of_birth', 'gender',
-        'email', 'phone', 'registered_at', 'is_active']) AS field_name
-    UNION ALL
-    SELECT 'appointments', unnest(['appointment_id', 'patient_id', 'doctor_name', 'department', 'scheduled_at',
-        'status', 'notes'])
-    UNION ALL
-    SELECT 'lab_results', unnest(['result_id', 'patient_id', 'appointment_id', 'test_name', 'result_value', 'unit',
-        'reference_min', 'reference_max', 'is_abnormal', 'recorded_at'])
-),
 unknown_fields AS (
     SELECT *
     FROM (SELECT table_name, msg_time, image, unnest(json_keys(image)) AS field_name FROM bronze)

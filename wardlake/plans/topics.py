@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlake.hospital import TABLES
 from wardlake.operators import topics
-from wardlake.operators.envelopes import dead_letters
-from wardlake.plans.inputs import messages, output_lake
+from wardlake.operators.envelopes import dead_letters, events, unwrap_payloads
+from wardlake.plans.inputs import change_log, messages, output_lake, published_topics
+from wardlake.runtime import concurrently, stage
+from wardlake.spec import topics_of
 
 
 def topic_message_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +52,12 @@ def dead_letter_messages(spark: SparkSession, data_dir: str, output: str | None
     """Quarantine, with a reason, every message that cannot be applied as a change."""
     quarantine = output_lake(spark, output).table("quarantine", "dead_letters")
     return quarantine.replace(dead_letters(messages(spark, data_dir), TABLES).hint("rebalance"))
+
+
+def recover_wrapped_envelopes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish again, unwrapped, the events that were unusable only because of a ``payload`` wrapper."""
+    unwrapped = unwrap_payloads(change_log(spark, data_dir).read(topics_of(TABLES)))
+    recovered = events(stage(unwrapped, "unwrapped"), TABLES)
+    log = published_topics(output_lake(spark, output))
+    concurrently(spark, lambda topic: log.publish(topic, recovered.where(F.col("topic") == topic)), topics_of(TABLES))
+    return recovered.select("table_name", "partition_no", "offset_no", "row_id", "lsn", "op")

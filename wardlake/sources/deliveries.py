@@ -39,17 +39,21 @@ class CsvFolder:
         self.spark = spark
         self._store = TableStore(spark, path, "csv", CSV_OPTIONS)
 
-    def path_of(self, table: TableSpec) -> str:
-        """The file or folder with the table's newest delivery."""
-        if self._store.has(table.name):
-            return self._store.paths(self._store.files(table.name))[0]
-        single_file = self._store.root / f"{table.name}.csv"
-        return single_file.path if single_file.exists() else f"{self._store.root.path}/{table.name}"
+    def path_of(self, name: str) -> str:
+        """The file or folder with a table's newest delivery."""
+        if self._store.has(name):
+            return self._store.paths(self._store.files(name))[0]
+        single_file = self._store.root / f"{name}.csv"
+        return single_file.path if single_file.exists() else f"{self._store.root.path}/{name}"
+
+    def read_by_header(self, name: str) -> DataFrame:
+        """The cells as text, in whatever columns the header names, for a table without a specification."""
+        return self.spark.read.options(**CSV_OPTIONS).csv(self.path_of(name), enforceSchema=False)
 
     def read(self, table: TableSpec) -> DataFrame:
         """The cells as text, and ``RAGGED_RECORD``. A header that names other columns is an error."""
         return self.spark.read.options(**CSV_OPTIONS).csv(
-            self.path_of(table),
+            self.path_of(table.name),
             schema=table.text_schema.add(RAGGED_RECORD, StringType()),
             enforceSchema=False,
             columnNameOfCorruptRecord=RAGGED_RECORD,
