@@ -11,13 +11,8 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def awkward():
-    return awkward_tables(seed=1)
-
-
-@pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory, awkward):
-    return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward)
+def awkward_dir(tmp_path_factory):
+    return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
 @pytest.fixture

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StringType, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
 from wardlake.spec import record
 
@@ -14,10 +16,8 @@ _OPTIONS = {
     "columnNameOfCorruptRecord": "_error",
 }
 
-
-def computed_once(value: Column) -> Column:
-    """``value`` behind a one-row generator, so the optimizer cannot copy it into later filters."""
-    return F.explode(F.array(value))
+# Random, so that no text can imitate it.
+_END_MARKER = secrets.randbits(59)
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column, fields: StructType) -> DataFrame:
@@ -26,20 +26,25 @@ def with_json_object(rows: DataFrame, name: str, text: Column, fields: StructTyp
     A field of the wrong type is null and its neighbours survive.
 
     Spark's parsers stop at the end of the first value and so accept anything after it. The text is
-    therefore parsed inside a frame whose last field is only reached if nothing else follows. A clean
-    text is parsed once. One that raised an error is scanned again, without types, to tell bad syntax
-    from a wrongly typed field.
+    therefore parsed as the first item of an array whose second must be an end marker. A clean text is
+    parsed once. One that raised an error is scanned again, without types, to tell bad syntax from a
+    wrongly typed field.
     """
-    framed = F.concat(F.lit('{"_values":['), text, F.lit('],"_complete":true}'))
-    frame = {"_complete": BooleanType(), "_error": StringType()}
-    typed = F.from_json(framed, record(_values=ArrayType(fields), **frame), _OPTIONS)
-    untyped = F.from_json(framed, record(**frame), _OPTIONS)
-
-    parsed = F.col("_parsed")
-    single = parsed["_complete"] & (F.array_size(parsed["_values"]) == 1)
-    well_formed = single & (parsed["_error"].isNull() | untyped["_error"].isNull())
+    framed = F.concat(F.lit('{"_values":['), text, F.lit(f',{{"_end":{_END_MARKER}}}]}}'))
+    item = StructType([*fields, *record(_end=LongType())])
+    typed = F.from_json(framed, record(_values=ArrayType(item), _error=StringType()), _OPTIONS)
+    untyped = F.from_json(framed, record(_error=StringType()), _OPTIONS)
+
+    values = F.col("_parsed._values")
+    single = F.get(values, 1)["_end"] == _END_MARKER
+    well_formed = single & (F.col("_parsed._error").isNull() | untyped["_error"].isNull())
     return (
-        rows.withColumn("_parsed", computed_once(typed))
-        .withColumn(name, computed_once(F.when(well_formed, parsed["_values"][0])))
+        rows.withColumn("_parsed", _computed_once(typed))
+        .withColumn(name, _computed_once(F.when(well_formed, values[0].dropFields("_end"))))
         .drop("_parsed")
     )
+
+
+def _computed_once(value: Column) -> Column:
+    """``value`` behind a one-row generator, so the optimizer cannot copy it into later filters."""
+    return F.explode(F.array(value))

@@ -18,6 +18,16 @@ from wardlake.plans.inputs import output_lake, read_input
 SCORING_START = date(2026, 3, 1)
 FORECAST_START = date(2026, 5, 4)
 
+# What ``build_star_schema`` returns apart from its generated ``doctor_key``, in DuckDB SQL, for the tests.
+STAR_VISITS_SQL = """
+SELECT appointment_id, a.patient_id, status, doctor_name, department, scheduled_at::DATE AS visit_date,
+    isodow(scheduled_at)::INTEGER AS weekday_no, gender,
+    floor((scheduled_at::DATE - date_of_birth) / 365)::BIGINT AS age_at_visit,
+    count(result_id) AS n_results, count(*) FILTER (is_abnormal) AS n_abnormal
+FROM appointments a LEFT JOIN patients USING (patient_id) LEFT JOIN lab_results USING (appointment_id)
+GROUP BY ALL
+"""
+
 _ALL_THREE = ("patients", "appointments", "lab_results")
 
 

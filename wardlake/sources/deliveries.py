@@ -21,6 +21,7 @@ CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": "true",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",

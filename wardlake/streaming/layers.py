@@ -28,7 +28,8 @@ def output_name(layer: str, table: TableSpec) -> str:
 
 def start_raw(streams: Streams, table: TableSpec) -> StreamingQuery:
     """Keep every message of the table's topic, unparsed, so that the other layers can be rebuilt."""
-    return streams.start_appending(raw_rows(streams.log.stream([table.topic]), [table]), RAW, table.name)
+    rows = counted(streams.log.stream([table.topic]), lambda messages: raw_rows(messages, [table]))
+    return streams.start_appending(rows, RAW, table.name)
 
 
 def start_layer(
@@ -38,10 +39,9 @@ def start_layer(
 
     ``partition_by`` may be ``arrival_day`` or ``arrival_month``, which the table then has as a column.
     """
-    rows = layer_rows(streams.log.stream([table.topic]), table, layer, run_date, _as_list(partition_by))
-    target = streams.lake.table(layer, table.name)
+    target, extra = streams.lake.table(layer, table.name), _as_list(partition_by)
     return streams.start(
-        counted(rows),
+        counted(streams.log.stream([table.topic]), lambda messages: layer_rows(messages, table, layer, run_date, extra)),
         output_name(layer, table),
         streams.lake.checkpoint(layer, table.name),
         lambda batch_rows, batch: target.append(batch_rows, batch, partition_by),
@@ -65,9 +65,9 @@ def start_both_layers(
             stored = bronze.append(rows, batch, partition_by)
             silver.append(apply_rule(stored, table, run_date, extra), batch, partition_by)
 
-    rows = bronze_rows(streams.log.stream([table.topic]), table, extra)
+    rows = counted(streams.log.stream([table.topic]), lambda messages: bronze_rows(messages, table, extra))
     checkpoint = streams.lake.checkpoint(BOTH_LAYERS, table.name)
-    return streams.start(counted(rows), output_name(BOTH_LAYERS, table), checkpoint, write)
+    return streams.start(rows, output_name(BOTH_LAYERS, table), checkpoint, write)
 
 
 def run_layers(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -19,7 +19,7 @@ from wardlake.streaming.runner import TRIGGER_SECONDS
 
 logger = logging.getLogger(__name__)
 
-_OUTPUT_METRIC = "output"
+_READ, _WRITTEN = "read", "written"
 _SCHEMA = (
     "stream_name string, batch_no bigint, started_at timestamp_ntz, rows_read bigint, rows_written bigint,"
     " duration_ms bigint, backlog bigint, overran boolean"
@@ -39,9 +39,12 @@ class BatchReport(NamedTuple):
     overran: bool
 
 
-def counted(rows: DataFrame) -> DataFrame:
-    """Have a stream count its output rows as they pass, without a job of its own."""
-    return rows.observe(_OUTPUT_METRIC, F.count("*").alias("n_rows"))
+def counted(messages: DataFrame, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``transform(messages)``, counting the rows that go in and come out as they pass.
+
+    Spark's own input count would include other topics' messages in the same files.
+    """
+    return transform(messages.observe(_READ, F.count("*").alias("n"))).observe(_WRITTEN, F.count("*").alias("n"))
 
 
 def batch_reports(query: StreamingQuery, budget_seconds: float = TRIGGER_SECONDS) -> list[BatchReport]:
@@ -52,12 +55,13 @@ def batch_reports(query: StreamingQuery, budget_seconds: float = TRIGGER_SECONDS
 
 def report_of(update: dict, budget_seconds: float) -> BatchReport:
     duration_ms = update["durationMs"]["triggerExecution"]
+    counts = {name: metric["n"] for name, metric in update.get("observedMetrics", {}).items()}
     return BatchReport(
         stream_name=update["name"].partition("@")[0],
         batch_no=update["batchId"],
         started_at=datetime.fromisoformat(update["timestamp"]).replace(tzinfo=None),
-        rows_read=sum(source["numInputRows"] for source in update["sources"]),
-        rows_written=update.get("observedMetrics", {}).get(_OUTPUT_METRIC, {}).get("n_rows"),
+        rows_read=counts.get(_READ, sum(source["numInputRows"] for source in update["sources"])),
+        rows_written=counts.get(_WRITTEN),
         duration_ms=duration_ms,
         backlog=_offsets_behind(update["sources"]),
         overran=duration_ms > 1000 * budget_seconds,
