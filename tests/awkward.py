@@ -42,7 +42,10 @@ DELAYS = [
     timedelta(minutes=60, microseconds=1),
     timedelta(hours=48, microseconds=1),
 ]
-TEXTS = ["", " ", "null", "NaN", " Ünal ", "ÅSA", 'a "b", c\\', "x|y", "one\ntwo", "cr\r\nlf\r", "#1\t🚕", '"', "x" * 40_000]
+TEXTS = [
+    *("", " ", "null", "NaN", " Ünal ", "ÅSA", "x" * 40_000),
+    *('a "b", c\\', "x|y", "one\ntwo", "cr\r\nlf\r", "#1\t🚕", '"'),
+]
 VALUES = {
     "date_of_birth": [date(1900, 1, 1), date(2008, 4, 5), date(2008, 4, 6), date(2008, 6, 5), date(2008, 6, 6)],
     "gender": ["F", "M", "f", ""],
@@ -62,7 +65,10 @@ CATALOG = [
     {"test_name": "glucose", "unit": "mg/dL", "reference_min": 70.0, "reference_max": 100.0},
     {"test_name": "TSH", "unit": "mIU/L", "reference_min": 0.7, "reference_max": 4.0},
 ]
-ODD_CELLS = ["", "007", "7 ", "7\n", "+7", "12.0", "5,4", "1e3", "٧", "9" * 19, "1991-02-29", "2026-03-08 24:00:00", "yes"]
+ODD_CELLS = [
+    *("", "007", "7 ", "7\n", "+7", "12.0", "5,4", "1e3", "٧", "9" * 19),
+    *("1991-02-29", "2026-03-08 24:00:00", "yes"),
+]
 MISTYPED_FIELDS = ["12", "true", 1.5, True, {"a": [1]}, [], ""]
 BROKEN_VALUES = [None, "", "{oops", "[]", "42", "null", "{}", '{"op":"c"} {}', '{"op":null}', '{"op":"c","after":5}']
 
@@ -73,9 +79,10 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     for table in TABLES:
         tables[table.name] = [_row(draw, table.columns) | {table.key: key} for key in draw.sample(IDS, 34)]
         tables[f"{table.name}_csv"] = _delivery(draw, table)
-    tables["appointments_backup"] = [
-        row | _row(draw, draw.sample(APPOINTMENTS.value_columns, draw.randrange(3))) for row in tables["appointments"][4:]
-    ] + [{"appointment_id": 99}]
+    tables["appointments_backup"] = [{"appointment_id": 99}]
+    for row in tables["appointments"][4:]:
+        edited = draw.sample(APPOINTMENTS.value_columns, draw.randrange(3))
+        tables["appointments_backup"].append(row | _row(draw, edited))
     inserts = [_row(draw, INPUT_SCHEMAS["insert_requests"].names) | {"request_id": 7 * n - 20} for n in range(120)]
     tables["insert_requests"] = inserts + draw.sample(inserts, 20)
     tables["update_requests"] = [

@@ -91,7 +91,8 @@ def test_outliers_are_trimmed_until_none_is_left(spark, tmp_path, values):
         kept, passes = inside, passes + 1
     (found,) = tuples(reports.lab_ranges_from_data(spark, write_inputs(tmp_path, lab_results=rows, lab_tests=CATALOG)))
     assert found[:4] == ("glucose", len(values), len(kept), passes)
-    assert found[4:] == pytest.approx((mean, deviation, mean - 1.96 * deviation, mean + 1.96 * deviation, 70, 100), 1e-9)
+    usual = (mean - 1.96 * deviation, mean + 1.96 * deviation)
+    assert found[4:] == pytest.approx((mean, deviation, *usual, 70, 100), rel=1e-9)
 
 
 @pytest.mark.usefixtures("large_table_plans")
@@ -159,9 +160,11 @@ def test_the_no_show_model_learns_from_the_past_and_ignores_later_outcomes(spark
         time = datetime(2026, 1, 1) + timedelta(hours=draw.randrange(2400))
         visits.append({"appointment_id": key, "department": department, "scheduled_at": time, "status": status})
     is_later = [visit["scheduled_at"] >= datetime(2026, 3, 1) for visit in visits]
-    rewritten = [visit | {"status": None, "notes": "edited"} if later else visit for visit, later in zip(visits, is_later)]
+    edit = {"status": None, "notes": "edited"}
+    rewritten = [visit | edit if later else visit for visit, later in zip(visits, is_later)]
+    undated = {"appointment_id": -1}
 
-    scored = reports.no_show_risk_model(spark, write_inputs(tmp_path / "a", appointments=[*visits, {"appointment_id": -1}]))
+    scored = reports.no_show_risk_model(spark, write_inputs(tmp_path / "a", appointments=[*visits, undated]))
     again = reports.no_show_risk_model(spark, write_inputs(tmp_path / "b", appointments=rewritten[::-1]))
     assert scored.where("risk BETWEEN 0 AND 1").count() == scored.count() == sum(is_later)
     assert area_under_curve(tuples(scored, "missed", "risk")) > 0.75

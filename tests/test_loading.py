@@ -29,15 +29,16 @@ def test_specifications_are_checked_and_ordered():
 
 
 def test_hand_written_files_load_with_every_rejection_quarantined(spark, tmp_path):
-    wards = ["ward_id,name", '1,"East, ""A"""', '001,"East, ""A"""', "2,West", "2,west", ",Nameless", "tbd,New", "3,a,b"]
-    (tmp_path / "wards.csv").write_bytes("\r\n".join(wards).encode("utf-8-sig"))
+    wards = ['1,"East, ""A"""', '001,"East, ""A"""', "2,West", "2,west", ",Nameless", "tbd,New", "3,a,b"]
+    (tmp_path / "wards.csv").write_bytes("\r\n".join(["ward_id,name", *wards]).encode("utf-8-sig"))
     (tmp_path / "beds.csv").write_text("bed_id,in_ward\n10,1\n11,2\n11,2\n12,\n")
     store = TableStore(spark, str(tmp_path / "store"))
     loading.load_folder(CsvFolder(spark, str(tmp_path)), store, [BEDS, WARDS])
 
     assert tuples(store.read("wards")) == [(1, 'East, "A"')]
     assert tuples(store.read("beds")) == [(10, 1), (12, None)]
-    assert tuples(store.read("beds_quarantine"), "outcome", "bed_id", "n_rows") == [("orphan", 11, 1), ("repeat", 11, 1)]
+    rejected_beds = tuples(store.read("beds_quarantine"), "outcome", "bed_id", "n_rows")
+    assert rejected_beds == [("orphan", 11, 1), ("repeat", 11, 1)]
     rejected = tuples(store.read("wards_quarantine"), "outcome", "name", "raw_record")
     assert [row[:2] for row in rejected] == [
         ("bad_cell", "New"),
@@ -58,12 +59,12 @@ def test_a_file_with_other_columns_is_refused(spark, tmp_path):
     assert not store.has("wards")
 
 
-cell_texts = st.text(st.sampled_from(' \t\r\n",\\#\x00﻿ a🚕'), min_size=1, max_size=6)
+cell_texts = st.text(st.sampled_from(' \t\r\n",\\#\x00\ufeff a🚕'), min_size=1, max_size=6)
 
 
 @settings(max_examples=12, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.tuples(cell_texts, cell_texts), min_size=30, max_size=100))
-@example([("\r\n", '""'), ("null", "NaN"), ("﻿x", "\\"), ("\x00", "x\x00"), ("#", " "), ("ward_id", "name")])
+@example([("\r\n", '""'), ("null", "NaN"), ("\ufeffx", "\\"), ("\x00", "x\x00"), ("#", " "), ("ward_id", "name")])
 def test_any_text_survives_a_trip_through_csv(spark, tmp_path_factory, cells):
     folder = CsvFolder(spark, str(tmp_path_factory.mktemp("csv")))
     folder.write({WARDS: frame(spark, WARDS.text_schema, [dict(zip(WARDS.columns, pair)) for pair in cells])})

@@ -47,7 +47,8 @@ def test_a_snapshot_and_one_event_per_changed_row_give_the_stored_tables(spark,
 def test_new_keys_follow_the_highest(spark, tmp_path, existing, assigned):
     requests = [{"request_id": number, "target": "patients"} for number in (30, 4, 30)]
     data_dir = write_inputs(tmp_path, patients=[{"patient_id": key} for key in existing], insert_requests=requests)
-    assert tuples(mutations.insert_patients(spark, data_dir), "request_id", "patient_id") == list(zip((4, 30), assigned))
+    inserted = mutations.insert_patients(spark, data_dir)
+    assert tuples(inserted, "request_id", "patient_id") == list(zip((4, 30), assigned))
 
 
 def test_refused_lab_results_are_reported_with_the_reason(spark, tmp_path):

@@ -79,21 +79,26 @@ def test_a_lookup_spreads_hot_and_null_keys(spark):
 
 def test_an_as_of_join_finds_the_latest_version_not_after_the_row(spark):
     draw = random.Random(3)
-    rows = [{"key": draw.choice([1, 1, 2, 9, None]), "at": draw.choice([5, draw.randrange(60)]), "id": n} for n in range(400)]
+    rows = [
+        {"key": draw.choice([1, 1, 2, 9, None]), "at": draw.choice([5, draw.randrange(60)]), "id": number}
+        for number in range(400)
+    ]
     versions = [{"key": key, "at": at} for key in (1, 2, 3) for at in draw.sample(range(5, 60), 20)]
     sides = frame(spark, record(key=ID, at=ID, id=ID), rows), frame(spark, record(key=ID, at=ID), versions)
 
     def latest(row):
         return max((v["at"] for v in versions if v["key"] == row["key"] and v["at"] <= row["at"]), default=None)
 
-    assert tuples(as_of_join(*sides, "key", "at", "id"), "id", "version.at") == [(row["id"], latest(row)) for row in rows]
+    joined = as_of_join(*sides, "key", "at", "id")
+    assert tuples(joined, "id", "version.at") == [(row["id"], latest(row)) for row in rows]
 
 
 def test_components_follow_long_chains_and_large_stars(spark):
     draw = random.Random(4)
     ids = draw.sample(range(-500, 500), 500)
     groups = [ids[n : n + 2] for n in range(150)] + [ids[200:370]] + [draw.sample(ids[370:], 2) for _ in range(70)]
-    keys = frame(spark, record(id=ID, key=ID), [{"id": n, "key": key} for key, group in enumerate(groups) for n in group])
+    held = [{"id": n, "key": key} for key, group in enumerate(groups) for n in group]
+    keys = frame(spark, record(id=ID, key=ID), held)
 
     component = {n: {n} for n in ids}
     for group in groups:

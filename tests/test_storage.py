@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, envelope, frame, log_rows, tuples
+from tests.support import envelope, frame, log_rows, tuples
 from wardlake import runtime
 from wardlake.hospital import APPOINTMENTS, TABLES
 from wardlake.operators import maintenance
@@ -21,8 +21,9 @@ from wardlake.sources.store import Batch, TableStore, WriteConflict
 def test_a_write_that_fails_midway_changes_no_table(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     store.replace({"a": spark.range(1), "b": spark.range(2)})
+    failing = spark.range(20).where("assert_true(id < 19, 'out of order') IS NULL")
     with pytest.raises(Exception, match="out of order"):
-        store.replace({"a": spark.range(10), "b": spark.range(20).where("assert_true(id < 19, 'out of order') IS NULL")})
+        store.replace({"a": spark.range(10), "b": failing})
     reopened = TableStore(spark, str(tmp_path))
     assert (reopened.read("a").count(), reopened.read("b").count()) == (1, 2)
 
@@ -103,8 +104,9 @@ def test_a_backfill_replaces_its_days_and_no_others(spark, tmp_path):
     lake = Lake(spark, str(tmp_path))
     table = lake.table("silver", "appointments")
     files = table.replace(silver_rows(log(1, 2, 2, 4, 5), APPOINTMENTS, extra=[ARRIVAL_DAY]), ARRIVAL_DAY).inputFiles()
+    messages = log(1, 1, 2, 3, 5, 5)
     for _ in range(2):
-        maintenance.backfill_days(lake, "silver", APPOINTMENTS, log(1, 1, 2, 3, 5, 5), date(2026, 3, 2), date(2026, 3, 4))
+        maintenance.backfill_days(lake, "silver", APPOINTMENTS, messages, date(2026, 3, 2), date(2026, 3, 4))
     assert [day.day for (day,) in tuples(table.read(), ARRIVAL_DAY)] == [1, 2, 3, 5]
     kept = set(files) & set(table.read().inputFiles())
     assert {Path(file).parent.name for file in kept} == {"part=2026-03-01", "part=2026-03-05"}

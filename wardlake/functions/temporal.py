@@ -63,7 +63,7 @@ def as_instant(moment: Column) -> Column:
 
 
 def floor_div(number: Column, divisor: int) -> Column:
-    """Integer division that rounds down, also below zero, and is exact beyond 53 bits."""
+    """Integer division towards minus infinity, exact even beyond 53 bits."""
     return F.call_function("div", number, F.lit(divisor)) - (number % divisor < 0).cast("int")
 
 

@@ -109,12 +109,12 @@ def _screen(
     repeats = F.when(rejection.isNull(), F.col("copies") - 1).otherwise(0)
     verdict = F.coalesce(rejection, F.when(has_orphan_key(table), ORPHAN).otherwise(LOADED))
     shares = F.array(share(verdict, F.col("copies") - repeats), share(F.lit(REPEAT), repeats))
-    judged = (
+    screened = (
         flagged.select(*table.columns, "raw_record", F.inline(shares))
         .where("n_rows > 0")
         .withColumn("pile", F.when(F.col("outcome") == LOADED, "accepted").otherwise("rejected"))
     )
-    files = store.write(table.name, judged, partition_by="pile")
+    files = store.write(table.name, screened, partition_by="pile")
     return files.only(["accepted"]).as_table(table.schema), files.only(["rejected"]).as_table(quarantine_schema(table))
 
 

@@ -210,11 +210,11 @@ def _shape_problems(shape: Column, table: TableSpec) -> Column:
     def finding(name: Column, problem: Column) -> Column:
         return F.struct(name.alias("field_name"), problem.alias("problem"))
 
-    def judge(field: Column) -> Column:
+    def examine(field: Column) -> Column:
         pattern = switch(field["key"], patterns)
         mistyped = ~F.rlike(field["value"], pattern)
         return finding(field["key"], F.when(pattern.isNull(), "unknown_field").when(mistyped, "wrong_type"))
 
     absent = F.array_except(F.lit(table.columns), shape["key"])
     missing = F.transform(absent, lambda name: finding(name, F.lit("missing_field")))
-    return F.array_union(F.transform(shape, judge), missing)
+    return F.array_union(F.transform(shape, examine), missing)

@@ -4,7 +4,8 @@ links AS (
     SELECT table_name, row_id, lsn, 'patient_id' AS fk_column, patient_id AS parent_id, msg_time AS arrived_at
     FROM live WHERE table_name <> 'patients'
     UNION ALL
-    SELECT table_name, row_id, lsn, 'appointment_id', appointment_id, msg_time FROM live WHERE table_name = 'lab_results'
+    SELECT table_name, row_id, lsn, 'appointment_id', appointment_id, msg_time
+    FROM live WHERE table_name = 'lab_results'
 ),
 parents AS (
     SELECT key_column AS fk_column, row_id AS parent_id, min(msg_time) AS parent_arrived_at

@@ -1,8 +1,8 @@
 -- uses: tables, messages
 WITH marked AS (
     SELECT topic, msg_key, msg_time,
-        coalesce(msg_time > lag(msg_time) OVER (PARTITION BY topic, msg_key ORDER BY msg_time) + INTERVAL 30 MINUTE, true)
-            AS is_start
+        lag(msg_time) OVER (PARTITION BY topic, msg_key ORDER BY msg_time) AS time_before,
+        coalesce(msg_time > time_before + INTERVAL 30 MINUTE, true) AS is_start
     FROM messages WHERE msg_key IS NOT NULL
 ),
 numbered AS (

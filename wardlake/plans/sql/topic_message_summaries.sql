@@ -6,8 +6,7 @@ SELECT table_name, partition_no, offset_no,
     shown ->> names[3] AS value_3, shown ->> names[4] AS value_4
 FROM (
     SELECT *,
-        if(len(json_keys(envelope, '$.after')) > 0, json_extract(envelope, '$.after'), json_extract(envelope, '$.before'))
-            AS shown,
+        json_extract(envelope, if(len(json_keys(envelope, '$.after')) > 0, '$.after', '$.before')) AS shown,
         CASE table_name WHEN 'patients' THEN ['patient_id', 'first_name', 'last_name', 'is_active']
             WHEN 'appointments' THEN ['appointment_id', 'patient_id', 'department', 'status']
             ELSE ['result_id', 'patient_id', 'test_name', 'is_abnormal'] END AS names

@@ -40,8 +40,9 @@ def start_layer(
     ``partition_by`` may be ``arrival_day`` or ``arrival_month``, which the table then has as a column.
     """
     target, extra = streams.lake.table(layer, table.name), _as_list(partition_by)
+    source = streams.log.stream([table.topic])
     return streams.start(
-        counted(streams.log.stream([table.topic]), lambda messages: layer_rows(messages, table, layer, run_date, extra)),
+        counted(source, lambda messages: layer_rows(messages, table, layer, run_date, extra)),
         output_name(layer, table),
         streams.lake.checkpoint(layer, table.name),
         lambda batch_rows, batch: target.append(batch_rows, batch, partition_by),
