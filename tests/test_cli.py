@@ -82,6 +82,20 @@ def test_an_export_can_be_loaded_published_streamed_and_maintained(spark, site,
     assert "READ (snapshot)" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("command", "message"),
+    [
+        ("stream --log {site}/log --drain --separate-layers", "is fed by a stream whose checkpoint is not"),
+        ("backfill --log {site}/log --layer silver --first-day 2026-03-01 --last-day 2026-03-02", "not partitioned"),
+        ("compact --layer bronze --table patient", "There is no table at"),
+        ("health", "Name the source tables"),
+    ],
+)
+def test_a_mistaken_command_is_explained_in_one_line(site, capsys, command, message):
+    assert run(f"{command.format(site=site)} --lake {site}/lake") == 1
+    assert message in capsys.readouterr().err
+
+
 def test_any_job_can_be_run_by_name(spark, awkward_dir, tmp_path):
     assert run(f"run dataset_profile --data {awkward_dir} --save {tmp_path}/profile") == 0
     assert spark.read.parquet(f"{tmp_path}/profile").first().n_patients == 34

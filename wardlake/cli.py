@@ -6,11 +6,13 @@ import argparse
 import inspect
 import json
 import logging
+import sys
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,7 +28,7 @@ from wardlake.sources.database import Database
 from wardlake.sources.deliveries import CsvFolder
 from wardlake.sources.lake import LAYERS, Lake
 from wardlake.sources.logs import FileLog, KafkaLog, MessageLog
-from wardlake.sources.store import TableStore
+from wardlake.sources.store import TableStore, WriteConflict
 from wardlake.spec import TableSpec
 from wardlake.streaming.layers import RAW, start_both_layers, start_layer, start_raw
 from wardlake.streaming.progress import ProgressRecorder
@@ -41,7 +43,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     settings = lake_settings(getattr(args, "format", "parquet"), args.s3_endpoint)
-    return 0 if args.command(open_session("wardlake", settings), args) else 1
+    try:
+        return 0 if args.command(open_session("wardlake", settings), args) else 1
+    except (AnalysisException, FileNotFoundError, ValueError, WriteConflict) as error:
+        print(f"wardlake: {error}", file=sys.stderr)
+        return 1
 
 
 def _load(spark: SparkSession, args: Arguments) -> bool:
@@ -146,7 +152,7 @@ def _backfill(spark: SparkSession, args: Arguments) -> bool:
 def _compact(spark: SparkSession, args: Arguments) -> bool:
     """Merge the small files of a lake table, and list the folders that it no longer uses."""
     if args.format == "delta":
-        raise SystemExit("Delta tables are compacted with Delta's own OPTIMIZE command")
+        raise ValueError("Delta tables are compacted with Delta's own OPTIMIZE command")
     table = _lake(spark, args).table(args.layer, args.table)
     maintenance.compact(table, args.target_mb << 20)
     for folder in table.store.unused_folders():
@@ -158,7 +164,7 @@ def _run(spark: SparkSession, args: Arguments) -> bool:
     """Run one of the jobs in wardlake.plans on a folder of Parquet inputs."""
     job = all_jobs()[args.job]
     if args.output and "output" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{args.job} stores no tables; use --save to keep its result")
+        raise ValueError(f"{args.job} stores no tables; use --save to keep its result")
     result = job(spark, args.data, **({"output": args.output} if args.output else {}))
     if args.save:
         result.write.parquet(args.save)
@@ -177,7 +183,7 @@ def _tables(args: Arguments) -> list[TableSpec]:
 
 def _lake(spark: SparkSession, args: Arguments) -> Lake:
     if not args.lake:
-        raise SystemExit("Name the lake with --lake")
+        raise ValueError("Name the lake with --lake")
     return Lake(spark, args.lake, args.format)
 
 
@@ -186,7 +192,7 @@ def _log(spark: SparkSession, args: Arguments) -> MessageLog:
         return KafkaLog(spark, args.kafka, args.batch_size, args.kafka_options)
     if args.log:
         return FileLog(spark, args.log, args.batch_size)
-    raise SystemExit("Name the message log with --kafka or --log")
+    raise ValueError("Name the message log with --kafka or --log")
 
 
 def _database(spark: SparkSession, args: Arguments) -> Database:
@@ -199,7 +205,7 @@ def _source_reader(spark: SparkSession, args: Arguments) -> Callable[[TableSpec]
     if args.store:
         store = TableStore(spark, args.store)
         return lambda table: store.read(table.name)
-    raise SystemExit("Name the source tables with --store or --jdbc-url")
+    raise ValueError("Name the source tables with --store or --jdbc-url")
 
 
 def _deployment(spark: SparkSession, args: Arguments, groups: Sequence[str]) -> Deployment:

@@ -29,6 +29,8 @@ class FileTable:
         return self.store.has(self.DATA)
 
     def files(self) -> TableFiles:
+        if not self.exists():
+            raise FileNotFoundError(f"There is no table at {self.location.path}")
         return self.store.files(self.DATA)
 
     def read(self, schema: StructType | None = None) -> DataFrame:
@@ -59,6 +61,8 @@ class FileTable:
 
     def replace_partitions(self, rows: DataFrame, partition_by: str, values: Sequence[str]) -> None:
         """Replace the listed partitions, emptying those that ``rows`` has nothing for."""
+        if self.exists() and self.files().partition_by != partition_by:
+            raise ValueError(f"{self.location.path} is not partitioned by {partition_by}")
         retired = {self.DATA: self.files().only(values)} if self.exists() else {}
         files = self.store.write(self.DATA, _clustered(rows, partition_by), partition_by)
         if strays := set(files.folders.values()) - set(values):

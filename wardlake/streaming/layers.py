@@ -11,9 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardlake.operators.layers import apply_rule, bronze_rows, layer_rows, raw_rows
 from wardlake.runtime import persisted
-from wardlake.sources.lake import BRONZE, SILVER, DeltaTable, Lake
+from wardlake.sources.lake import BRONZE, SILVER, DeltaTable, FileTable, Lake, LakeTable
+from wardlake.sources.location import Location
 from wardlake.sources.logs import no_messages
-from wardlake.sources.store import Batch
+from wardlake.sources.store import Batch, WriteConflict
 from wardlake.spec import TableSpec
 from wardlake.streaming.progress import counted
 from wardlake.streaming.runner import Streams, await_streams
@@ -44,7 +45,7 @@ def start_layer(
     return streams.start(
         counted(source, lambda messages: layer_rows(messages, table, layer, run_date, extra)),
         output_name(layer, table),
-        streams.lake.checkpoint(layer, table.name),
+        _checkpoint_for(streams.lake, layer, table, target),
         lambda batch_rows, batch: target.append(batch_rows, batch, partition_by),
     )
 
@@ -67,7 +68,7 @@ def start_both_layers(
             silver.append(apply_rule(stored, table, run_date, extra), batch, partition_by)
 
     rows = counted(streams.log.stream([table.topic]), lambda messages: bronze_rows(messages, table, extra))
-    checkpoint = streams.lake.checkpoint(BOTH_LAYERS, table.name)
+    checkpoint = _checkpoint_for(streams.lake, BOTH_LAYERS, table, bronze, silver)
     return streams.start(rows, output_name(BOTH_LAYERS, table), checkpoint, write)
 
 
@@ -87,5 +88,15 @@ def read_layer(lake: Lake, layer: str, table: TableSpec) -> DataFrame:
     return raw_rows(nothing, [table]) if layer == RAW else layer_rows(nothing, table, layer)
 
 
+def _checkpoint_for(lake: Lake, layer: str, table: TableSpec, *targets: LakeTable) -> str:
+    """The stream's checkpoint. A new one would read the log again, so it may not take over a fed table."""
+    checkpoint = lake.checkpoint(layer, table.name)
+    for target in targets:
+        is_fed = isinstance(target, FileTable) and target.store.latest().batch
+        if is_fed and not Location(lake.spark, checkpoint).exists():
+            raise WriteConflict(f"{target.location.path} is fed by a stream whose checkpoint is not {checkpoint}")
+    return checkpoint
+
+
 def _as_list(column: str | None) -> list[str]:
     return [column] if column else []
