@@ -35,16 +35,10 @@ def with_json_object(rows: DataFrame, name: str, text: Column, fields: StructTyp
     typed = F.from_json(framed, record(_values=ArrayType(item), _error=StringType()), _OPTIONS)
     untyped = F.from_json(framed, record(_error=StringType()), _OPTIONS)
 
-    values = F.col("_parsed._values")
-    single = F.get(values, 1)["_end"] == _END_MARKER
-    well_formed = single & (F.col("_parsed._error").isNull() | untyped["_error"].isNull())
-    return (
-        rows.withColumn("_parsed", _computed_once(typed))
-        .withColumn(name, _computed_once(F.when(well_formed, values[0].dropFields("_end"))))
-        .drop("_parsed")
-    )
-
-
-def _computed_once(value: Column) -> Column:
-    """``value`` behind a one-row generator, so the optimizer cannot copy it into later filters."""
-    return F.explode(F.array(value))
+    def sole_object(parsed: Column) -> Column:
+        is_alone = F.get(parsed["_values"], 1)["_end"] == _END_MARKER
+        is_well_formed = parsed["_error"].isNull() | untyped["_error"].isNull()
+        return F.when(is_alone & is_well_formed, parsed["_values"][0].dropFields("_end"))
+
+    # Exploding a one-element array keeps the optimizer from copying the parse into later filters.
+    return rows.withColumn(name, F.transform(F.array(typed), sole_object)).withColumn(name, F.explode_outer(name))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.temporal import date_or_today, epoch_micros, floor_div, from_epoch_millis
 from wardlake.functions.values import is_true, switch
-from wardlake.operators.changes import ROW, changes, committed_at, is_live, newest_first
+from wardlake.operators.changes import ROW, ROW_KEY, changes, committed_at, is_live, newest_first
 from wardlake.operators.envelopes import CREATE, DELETE, READ, UPDATE, classify, events, key_of
 from wardlake.operators.joins import Dimension, lookup
 from wardlake.operators.ordered import OrderedGroups, lowest_after, preceding
@@ -23,7 +23,7 @@ def out_of_order(messages: DataFrame, tables: Sequence[TableSpec]) -> DataFrame:
     """Changes that arrived after a newer change of the same row, and when the first of those arrived."""
     arrivals = stage(changes(events(messages, tables), "msg_time"), "arrivals")
     return (
-        OrderedGroups.of(arrivals, ROW, ["lsn"])
+        OrderedGroups.of(arrivals, ROW_KEY, ["lsn"])
         .scan(overtaken_at=lowest_after(F.col("msg_time")))
         .rows.where(F.col("overtaken_at") < F.col("msg_time"))
         .select(*ROW, "lsn", "op", F.col("msg_time").alias("arrived_at"), "overtaken_at")
@@ -39,7 +39,7 @@ def lifecycle_violations(messages: DataFrame, tables: Sequence[TableSpec]) -> Da
         .when((op == CREATE) & was_live, "create_on_live_row")
     )
     return (
-        OrderedGroups.of(stage(changes(events(messages, tables)), "operations"), ROW, ["lsn"])
+        OrderedGroups.of(stage(changes(events(messages, tables)), "operations"), ROW_KEY, ["lsn"])
         .scan(previous=preceding(F.struct("op", "lsn")))
         .rows.select(
             *ROW,
@@ -140,7 +140,7 @@ def stale_silver(messages: DataFrame, tables: Sequence[TableSpec], run_date: dat
         classify(messages, tables, {name for table in tables for name in table.rule.reads})
         .select("table_name", verdict.alias("verdict"), F.inline(roles))
         .where(F.col("row_id").isNotNull())
-        .groupBy(*ROW)
+        .groupBy(*ROW_KEY)
         .agg(
             F.count_if("in_silver").alias("n_silver_rows"),
             F.min(F.when(~F.col("in_silver"), F.col("verdict"))).alias("last"),

@@ -24,6 +24,8 @@ from wardlake.sources.logs import MESSAGE_ID
 from wardlake.spec import TableSpec
 
 ROW = ["table_name", "row_id"]
+# The same for grouping: Spark sorts fastest when the first key tells rows apart.
+ROW_KEY = ["row_id", "table_name"]
 ARRIVAL = ["msg_time", "partition_no", "offset_no"]
 
 
@@ -53,12 +55,12 @@ def lowest_per_group(rows: DataFrame, keys: Sequence[str], rank: Column, columns
 
 def changes(event_rows: DataFrame, *columns: str) -> DataFrame:
     """One row per change: ``ROW``, ``lsn``, ``op`` and the named columns of its first copy."""
-    return lowest_per_group(event_rows, [*ROW, "lsn"], F.struct(*ARRIVAL), ["op", *columns])
+    return lowest_per_group(event_rows, [*ROW_KEY, "lsn"], F.struct(*ARRIVAL), ["op", *columns])
 
 
 def last_changes(event_rows: DataFrame, *columns: str) -> DataFrame:
     """Like ``changes``, but only each row's last one, which may be a delete."""
-    return lowest_per_group(event_rows, ROW, newest_first(), ["lsn", "op", *columns])
+    return lowest_per_group(event_rows, ROW_KEY, newest_first(), ["lsn", "op", *columns])
 
 
 def _changes_where(event_rows: DataFrame, condition: Column) -> DataFrame:
@@ -135,6 +137,6 @@ def trim_log(messages: DataFrame, tables: Sequence[TableSpec], cutoff: datetime)
     found = changes(events(messages, tables), "commit_ms", *MESSAGE_ID)
     # A recent change forms a group of its own; all older changes of a row compete in one.
     grouped = found.withColumn("recent_lsn", F.when(is_recent, F.col("lsn")))
-    winners = lowest_per_group(grouped, [*ROW, "recent_lsn"], F.bitwise_not("lsn"), ["op", *MESSAGE_ID])
+    winners = lowest_per_group(grouped, [*ROW_KEY, "recent_lsn"], F.bitwise_not("lsn"), ["op", *MESSAGE_ID])
     kept = winners.where(F.col("recent_lsn").isNotNull() | is_live())
     return followed(messages, tables).join(kept, MESSAGE_ID, "left_semi").select(messages.columns)

@@ -20,7 +20,7 @@ from wardlake.functions.temporal import (
     from_epoch_millis,
     micros_in,
 )
-from wardlake.operators.changes import ROW, committed_at
+from wardlake.operators.changes import ROW, ROW_KEY, committed_at
 from wardlake.operators.envelopes import events
 from wardlake.sources.lake import Lake
 from wardlake.sources.store import Batch, TableStore
@@ -63,7 +63,7 @@ class DistinctChanges:
         """
         seen = (
             copies.withColumn("batch_time", F.current_timestamp())
-            .groupBy(*ROW, "lsn")
+            .groupBy(*ROW_KEY, "lsn")
             .agg(
                 F.first("op").alias("op"),
                 F.first("commit_ms").alias("commit_ms"),
