@@ -8,7 +8,7 @@ repeated message within each task before anything is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from wardlake.functions.temporal import from_epoch_millis, millis_at
 from wardlake.functions.values import differing_columns
 from wardlake.functions.wire import from_wire
-from wardlake.operators.capture import diff_versions
+from wardlake.operators.capture import diff_versions, publish_changes
 from wardlake.operators.envelopes import DELETE, events, followed
-from wardlake.runtime import stage
-from wardlake.sources.logs import MESSAGE_ID
+from wardlake.runtime import concurrently, stage
+from wardlake.sources.logs import MESSAGE_ID, MessageLog
 from wardlake.spec import TableSpec
 
 ROW = ["table_name", "row_id"]
@@ -113,11 +113,24 @@ def reconcile(rows: DataFrame, messages: DataFrame, table: TableSpec) -> DataFra
     )
 
 
-def repairs(rows: DataFrame, messages: DataFrame, table: TableSpec) -> tuple[DataFrame, int]:
-    """The row changes that turn the log's state into the source table, and the log's highest position."""
-    last = stage(last_changes(events(messages, [table], table.columns), "image"), "last-changes")
-    needed = stage(diff_versions(last.where(is_live()).select(decoded(table)), rows, table), "repairs")
-    return needed, last.select(F.max("lsn")).first()[0] or 0
+def repair_log(
+    sources: Mapping[TableSpec, DataFrame], messages: DataFrame, log: MessageLog
+) -> dict[TableSpec, DataFrame]:
+    """Publish to ``log``, and return, the row changes that turn the state in ``messages`` into the sources.
+
+    They take the position just after the last one in ``messages``, so that they override what is there
+    and yield to whatever the database does next.
+    """
+
+    def compare(table: TableSpec) -> tuple[DataFrame, int]:
+        last = stage(last_changes(events(messages, [table], table.columns), "image"), "last-changes")
+        needed = diff_versions(last.where(is_live()).select(decoded(table)), sources[table], table)
+        return stage(needed, "repairs"), last.select(F.max("lsn")).first()[0] or 0
+
+    differences, last_positions = zip(*concurrently(log.spark, compare, sources))
+    repairs = dict(zip(sources, differences))
+    publish_changes(log, repairs, position=max(last_positions) + 1)
+    return repairs
 
 
 def _beside_last_changes(rows: DataFrame, event_rows: DataFrame, table: TableSpec) -> DataFrame:

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from wardlake.clinical.reports import came_of_age
 from wardlake.hospital import APPOINTMENTS, LAB_RESULTS, PATIENTS, REPORT_DATE, TABLES
 from wardlake.operators import change_audits, changes, history
-from wardlake.operators.capture import changed_key, publish_changes
+from wardlake.operators.capture import changed_key
 from wardlake.operators.envelopes import events, value_text
 from wardlake.plans.inputs import messages, output_lake, published_topics, read_input, source_tables
-from wardlake.runtime import concurrently, union_all
+from wardlake.runtime import union_all
 
 BACKUP_TIME = datetime(2026, 5, 1)
 QUARTER_START = datetime(2026, 4, 1)
@@ -88,14 +88,10 @@ def reconcile_source_with_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_log_from_source(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the events that bring the log's picture of each table in line with the source, and list them.
 
-    This heals lost messages without a full new snapshot. The repairs take the position just after the
-    log's last, so that they override what is there and yield to whatever the database does next.
+    This heals lost messages without a full new snapshot.
     """
-    log, sources = messages(spark, data_dir), source_tables(spark, data_dir)
-    found = dict(zip(TABLES, concurrently(spark, lambda table: changes.repairs(sources[table], log, table), TABLES)))
-    position = 1 + max(last_lsn for _, last_lsn in found.values())
-    repairs = {table: rows for table, (rows, _) in found.items()}
-    publish_changes(published_topics(output_lake(spark, output)), repairs, position)
+    log = published_topics(output_lake(spark, output))
+    repairs = changes.repair_log(source_tables(spark, data_dir), messages(spark, data_dir), log)
     return union_all(
         rows.select(F.lit(table.name).alias("table_name"), changed_key(table).alias("row_id"), "op")
         for table, rows in repairs.items()

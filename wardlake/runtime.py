@@ -99,14 +99,17 @@ def task_slots(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def use_all_cores(rows: DataFrame, *spread_by: str) -> DataFrame:
-    """Spread an input that has too few splits to occupy the cores. Larger inputs are not shuffled."""
-    if rows.isStreaming:
-        return rows
+def tasks_to_spread_over(rows: DataFrame) -> int | None:
+    """How many tasks an input deserves if it has too few splits to occupy the cores; else None."""
     size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // MIN_TASK_BYTES)
-    splits = size // MIN_SPLIT_BYTES + 1
-    return rows.repartition(tasks, *spread_by) if tasks >= 2 * splits else rows
+    tasks, splits = min(cores, size // MIN_TASK_BYTES), size // MIN_SPLIT_BYTES + 1
+    return tasks if tasks >= 2 * splits else None
+
+
+def use_all_cores(rows: DataFrame, *spread_by: str) -> DataFrame:
+    """Spread a small batch input over the cores. Larger inputs are not shuffled."""
+    tasks = None if rows.isStreaming else tasks_to_spread_over(rows)
+    return rows.repartition(tasks, *spread_by) if tasks else rows
 
 
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:

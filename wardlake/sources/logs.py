@@ -30,11 +30,16 @@ _ROW_NUMBER_MASK = (1 << 33) - 1
 
 @dataclass(frozen=True)
 class FileLog:
-    """Messages in a Parquet file, or in any files below a folder. New files are new messages."""
+    """Messages in a Parquet file, or in any files below a folder. New files are new messages.
+
+    A stream takes at most ``files_per_batch`` files at a time, and spreads them over ``tasks_per_batch``
+    tasks if that is given.
+    """
 
     spark: SparkSession
     path: str
     files_per_batch: int | None = None
+    tasks_per_batch: int | None = None
 
     def read(self, topics: Sequence[str] | None = None) -> DataFrame:
         """All messages so far, of the given topics or of every topic."""
@@ -43,7 +48,8 @@ class FileLog:
     def stream(self, topics: Sequence[str]) -> DataFrame:
         """The topics' messages from the start of the log, and those still to come."""
         pace = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
-        return self._load(self.spark.readStream.options(**pace), topics)
+        messages = self._load(self.spark.readStream.options(**pace), topics)
+        return messages.repartition(self.tasks_per_batch, *MESSAGE_ID) if self.tasks_per_batch else messages
 
     def _load(self, reader, topics: Sequence[str] | None) -> DataFrame:
         messages = reader.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True).parquet(self.path)
@@ -66,9 +72,10 @@ class FileLog:
         )
         if folder.exists():
             published = FileLog(self.spark, folder.path).read()
+            # One row per task of the widest write so far, however many messages there are.
             ends = published.groupBy("partition_no").agg((F.max("offset_no") + 1).alias("end"))
             continued = F.col("offset_no") + F.coalesce("end", F.lit(0))
-            numbered = numbered.join(ends, "partition_no", "left").withColumn("offset_no", continued)
+            numbered = numbered.join(F.broadcast(ends), "partition_no", "left").withColumn("offset_no", continued)
         numbered.select(MESSAGE_SCHEMA.fieldNames()).write.parquet(folder.path, mode="append")
 
 

@@ -125,18 +125,17 @@ class CurrentCounts(CurrentTable):
 
     def _next_counts(self, fresh: TableFiles) -> TableFiles:
         store, arrived = self.store, self.store.scan(fresh)
-
-        def weighted(entries: DataFrame, weight: int) -> DataFrame:
-            return entries.where(F.col("row").isNotNull()).select("row", F.lit(weight).alias("n_rows"))
-
-        if store.has(_COUNTS):
-            stored = store.scan(store.files(_MERGED).plus(store.files(_PENDING)))
-            before = stored.join(arrived, "row_id", "left_semi")
-            parts = [store.read(_COUNTS), weighted(_newest(before), -1), weighted(_newest(before, arrived), 1)]
-        else:
-            parts = [weighted(arrived, 1)]
-        counts = union_all(parts).groupBy("row").agg(F.sum("n_rows").alias("n_rows"))
-        return store.write(_COUNTS, counts.where("n_rows > 0"))
+        stored = store.scan(store.files(_MERGED, fresh.schema).plus(store.files(_PENDING, fresh.schema)))
+        touched = stored.join(arrived, "row_id", "left_semi").withColumn("stored_rank", newest_first())
+        moves = (
+            touched.unionByName(arrived, allowMissingColumns=True)
+            .groupBy("row_id")
+            .agg(F.min_by("row", "stored_rank").alias("old"), F.min_by("row", newest_first()).alias("new"))
+            .selectExpr("stack(2, old, -1L, new, 1L) AS (row, n_rows)")
+            .where(F.col("row").isNotNull())
+        )
+        groups = moves.unionByName(store.read(_COUNTS, moves.schema)).groupBy("row")
+        return store.write(_COUNTS, groups.agg(F.sum("n_rows").alias("n_rows")).where("n_rows > 0"))
 
 
 def _newest(*entries: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from wardlake.functions.temporal import (
 )
 from wardlake.operators.changes import ROW, ROW_KEY, committed_at
 from wardlake.operators.envelopes import events
+from wardlake.runtime import concurrently
 from wardlake.sources.lake import Lake
 from wardlake.sources.store import Batch, TableStore
 from wardlake.spec import TableSpec, record, topics_of
@@ -161,13 +162,10 @@ class Bursts:
             .agg(F.min("time").alias("first"), F.max("time").alias("last"), F.count("*").alias("n_messages"))
             .select(self.SCHEMA.fieldNames())
         )
-        files = store.write_all(
-            {
-                "recent": self._join_up(slots.unionByName(recent.where(is_open))),
-                "closed": recent.where(~is_open & (F.col("n_messages") >= self.min_messages)),
-            }
-        )
-        store.commit(replace={"recent": files["recent"]}, append={"closed": files["closed"]}, batch=batch)
+        closing = recent.where(~is_open & (F.col("n_messages") >= self.min_messages))
+        tables = {"recent": self._join_up(slots.unionByName(recent.where(is_open))), "closed": closing}
+        grown, closed = concurrently(store.spark, lambda name: store.write_unless_empty(name, tables[name]), tables)
+        store.commit(replace={"recent": grown}, append={"closed": closed}, batch=batch)
 
     def _join_up(self, spans: DataFrame) -> DataFrame:
         """Merge each key's spans of time that overlap or lie within the gap of each other."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.temporal import epoch_micros
 from wardlake.operators.ordered import even_cuts, with_range_number
-from wardlake.runtime import MIN_TASK_BYTES, estimated_bytes, file_count, task_slots, use_all_cores
+from wardlake.runtime import MIN_TASK_BYTES, estimated_bytes, file_count, task_slots, tasks_to_spread_over, use_all_cores
 from wardlake.sources.location import Location
 from wardlake.sources.logs import MESSAGE_ID, FileLog
 
@@ -25,7 +25,8 @@ _FEW_PERIODS = 8
 def paced(archive: FileLog, min_batches: int = 1) -> FileLog:
     """The archive, read where it lies, a share of its files at a time."""
     messages = archive.read()
-    return replace(archive, files_per_batch=max(1, file_count(messages) // _batch_count(messages, min_batches)))
+    files_per_batch = max(1, file_count(messages) // _batch_count(messages, min_batches))
+    return replace(archive, files_per_batch=files_per_batch, tasks_per_batch=tasks_to_spread_over(messages))
 
 
 def in_batches(archive: FileLog, topics: Sequence[str], inbox: str, min_batches: int) -> FileLog:
