@@ -7,7 +7,7 @@ import functools
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -29,7 +29,7 @@ MAX_CONCURRENT_ACTIONS = 8
 MIN_SPLIT_BYTES = 4 << 20
 MIN_TASK_BYTES = 256 << 10
 
-_scratch_lock = threading.Lock()
+_scratch_lock, _settings_lock = threading.Lock(), threading.RLock()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -78,6 +78,20 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextlib.contextmanager
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fill in settings that the caller has not made, for as long as the block runs."""
+    with _settings_lock:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
+
 def file_count(rows: DataFrame) -> int:
     """How many files ``rows`` is read from, without fetching their names."""
     return len(rows._jdf.inputFiles())

@@ -11,15 +11,25 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.temporal import epoch_micros
 from wardlake.operators.ordered import even_cuts, with_range_number
-from wardlake.runtime import MIN_TASK_BYTES, estimated_bytes, file_count, task_slots, tasks_to_spread_over, use_all_cores
+from wardlake.runtime import (
+    MIN_TASK_BYTES,
+    estimated_bytes,
+    file_count,
+    session_defaults,
+    task_slots,
+    tasks_to_spread_over,
+    use_all_cores,
+)
 from wardlake.sources.location import Location
 from wardlake.sources.logs import MESSAGE_ID, FileLog
 
 # A batch gives each task slot about this much of the archive, which bounds its state and the cost of a retry.
 BATCH_BYTES_PER_SLOT = 128 << 20
 
-# Up to this many periods, every task may write a file for each; beyond it the messages are clustered first.
+# Up to this many periods, each task keeps a file open for every one instead of sorting its messages, and
+# buffers one small row group per file. With more periods, the messages are clustered first.
 _FEW_PERIODS = 8
+_ROW_GROUP_BYTES = 16 << 20
 
 
 def paced(archive: FileLog, min_batches: int = 1) -> FileLog:
@@ -64,7 +74,8 @@ def in_periods(archive: FileLog, topics: Sequence[str], inbox: str, cut_micros:
         messages = use_all_cores(archive.read(topics), *MESSAGE_ID)
         messages = with_range_number(messages, "period", epoch_micros(F.col("msg_time")), cut_micros)
         clustered = messages if len(cut_micros) < _FEW_PERIODS else messages.hint("rebalance", "period")
-        clustered.write.parquet(waiting.path, partitionBy="period")
+        with session_defaults(archive.spark, {"spark.sql.maxConcurrentOutputFileWriters": str(_FEW_PERIODS + 1)}):
+            clustered.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(waiting.path, partitionBy="period")
     for number in range(len(cut_micros) + 1):
         period = waiting / f"period={number}"
         if period.exists():

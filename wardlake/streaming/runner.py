@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import contextlib
 import time
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlake.runtime import is_local
+from wardlake.runtime import is_local, session_defaults
 from wardlake.sources.lake import Lake, LakeTable
 from wardlake.sources.logs import MessageLog
 from wardlake.sources.store import Batch
@@ -66,7 +65,8 @@ class Streams:
     def start_appending(self, rows: DataFrame, layer: str, name: str, mode: str = "append") -> StreamingQuery:
         """Append ``rows`` to a lake table, exactly once. They may come from stateful operators."""
         table, checkpoint = self.lake.table(layer, name), self.lake.checkpoint(layer, name)
-        with _session_defaults(self.lake.spark, _state_settings(self.lake.spark)):
+        # A stream copies the session's settings when it starts.
+        with session_defaults(self.lake.spark, _state_settings(self.lake.spark)):
             return self.start(rows, f"{layer}_{name}", checkpoint, lambda *batch: _append(table, *batch), mode)
 
 
@@ -106,16 +106,3 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
         # On one machine, Spark's default of 200 state partitions would only add overhead.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     return settings
-
-
-@contextlib.contextmanager
-def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Fill in settings that the caller has not made. A stream copies the session's when it starts."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
