@@ -13,7 +13,7 @@ from wardlake.hospital import APPOINTMENTS, ID, LAB_RESULTS, PATIENTS, TABLES, T
 from wardlake.operators import loading
 from wardlake.plans.inputs import source_tables
 from wardlake.plans.loading import csv_scan, csv_schema_resolve, load_all_or_nothing, upsert_patients_from_csv
-from wardlake.sources.database import Database, embedded_database
+from wardlake.sources.database import LOAD_ATTEMPTS, Database, embedded_database
 from wardlake.sources.deliveries import CsvFolder
 from wardlake.sources.store import TableStore
 from wardlake.spec import TableSpec, parents_first, record
@@ -129,8 +129,16 @@ def test_a_database_holds_exactly_the_last_load(spark, awkward_dir):
         assert database.read(LAB_RESULTS).rdd.getNumPartitions() == database.connections
 
 
-def test_a_load_that_doubled_rows_does_not_pass_silently(spark, monkeypatch):
-    insert = Database._insert
-    monkeypatch.setattr(Database, "_insert", lambda self, table, rows: insert(self, table, rows.union(rows)))
-    with embedded_database(spark) as database, pytest.raises(RuntimeError, match="holds 2 rows"):
-        database.replace({WARDS: frame(spark, WARDS.schema, [{"ward_id": 1}])})
+def test_a_load_that_doubled_rows_starts_over_and_never_passes_silently(spark, monkeypatch):
+    insert, doubling = Database._insert, iter([True, False, *[True] * LOAD_ATTEMPTS])
+
+    def insert_with_a_repeated_task(database, table, rows):
+        insert(database, table, rows.union(rows) if next(doubling) else rows)
+
+    monkeypatch.setattr(Database, "_insert", insert_with_a_repeated_task)
+    wards = {WARDS: frame(spark, WARDS.schema, [{"ward_id": 1}])}
+    with embedded_database(spark) as database:
+        database.replace(wards)
+        assert database.read(WARDS).count() == 1
+        with pytest.raises(RuntimeError, match="holds {'wards': 2} rows"):
+            database.replace(wards)
