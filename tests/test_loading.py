@@ -140,5 +140,5 @@ def test_a_load_that_doubled_rows_starts_over_and_never_passes_silently(spark, m
     with embedded_database(spark) as database:
         database.replace(wards)
         assert database.read(WARDS).count() == 1
-        with pytest.raises(RuntimeError, match="holds {'wards': 2} rows"):
+        with pytest.raises(RuntimeError, match="wards holds 2 rows"):
             database.replace(wards)

@@ -14,7 +14,7 @@ from wardlake.operators.envelopes import classify, image_schema
 from wardlake.operators.layers import bronze_rows, raw_as_messages, raw_rows, silver_rows
 from wardlake.plans.capture import snapshot_diff_events, snapshot_to_topics
 from wardlake.plans.changes import repair_log_from_source
-from wardlake.plans.inputs import change_log, messages, read_input
+from wardlake.plans.inputs import change_log, messages, read_input, source_tables
 from wardlake.sources.logs import MESSAGE_SCHEMA, FileLog, KafkaLog, from_kafka
 from wardlake.spec import TableSpec, record, topics_of
 
@@ -128,8 +128,10 @@ def test_published_differences_turn_the_old_table_into_the_new(spark, awkward_di
 def test_a_repaired_log_agrees_with_the_source(spark, awkward_dir, tmp_path):
     repair_log_from_source(spark, awkward_dir, str(tmp_path))
     repaired = messages(spark, awkward_dir).unionByName(FileLog(spark, str(tmp_path / "topics")).read())
-    for table in (PATIENTS, APPOINTMENTS):
-        assert changes.reconcile(read_input(spark, awkward_dir, table.name), repaired, table).isEmpty()
+    sources = source_tables(spark, awkward_dir)
+    assert all(changes.reconcile(sources[table], repaired, table).isEmpty() for table in (PATIENTS, APPOINTMENTS))
+    further = changes.repair_log(sources, repaired, FileLog(spark, str(tmp_path / "further")))
+    assert all(rows.isEmpty() for rows in further.values())
 
 
 def test_trimming_keeps_the_current_state_and_is_idempotent(spark):

@@ -7,11 +7,13 @@ from tests.support import assert_same_rows, sample_data, tuples, write_inputs
 from wardlake.hospital import ID, TABLES
 from wardlake.operators.capture import diff_versions, publish_snapshot, row_changes
 from wardlake.operators.changes import table_state
+from wardlake.operators.envelopes import events
 from wardlake.operators.mutations import Transaction, update_changes
 from wardlake.plans import mutations
 from wardlake.plans.inputs import published_topics, source_tables
 from wardlake.sources.lake import Lake
 from wardlake.sources.logs import FileLog
+from wardlake.sources.store import WriteConflict
 from wardlake.spec import TableSpec, record
 
 COUNTERS = TableSpec("counters", record(id=ID, n=ID), key="id", topic_prefix="test")
@@ -100,11 +102,25 @@ def test_a_small_change_rewrites_only_the_files_that_it_touches(spark, tmp_path)
         assert len(store.files("counters").superseded) == superseded
 
 
-def test_a_change_whose_events_cannot_be_sent_is_not_committed(spark, awkward_dir, tmp_path, monkeypatch):
+def test_events_that_could_not_be_sent_go_out_before_the_next_change(spark, awkward_dir, tmp_path, monkeypatch):
     def unreachable(*_):
         raise ConnectionError("the broker is down")
 
-    monkeypatch.setattr(FileLog, "publish", unreachable)
-    with pytest.raises(ConnectionError):
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(FileLog, "publish", unreachable)
         mutations.delete_patients_cascade(spark, awkward_dir, str(tmp_path))
-    assert Lake(spark, str(tmp_path)).store("source").read("patients").count() == 34
+    assert mutations.delete_patients_cascade(spark, awkward_dir, str(tmp_path)).isEmpty()
+    sent = events(published_topics(Lake(spark, str(tmp_path))).read(), TABLES)
+    deleted = mutations.delete_patients_cascade(spark, awkward_dir)
+    assert tuples(sent, "table_name", "row_id") == tuples(deleted, "table_name", "row_id")
+
+
+def test_a_transaction_that_lost_a_race_changes_and_sends_nothing(spark, tmp_path):
+    lake, rows = Lake(spark, str(tmp_path)), spark.range(3).selectExpr("id", "0L AS n")
+    lake.store("source").replace({"counters": rows.where("id = 0")})
+    winner, loser = (Transaction(lake.store("source"), published_topics(lake)) for _ in range(2))
+    winner.commit_inserts(COUNTERS, rows.where("id = 1"))
+    with pytest.raises(WriteConflict):
+        loser.commit_inserts(COUNTERS, rows.where("id = 2"))
+    assert tuples(lake.store("source").read("counters"), "id") == [(0,), (1,)]
+    assert tuples(events(published_topics(lake).read(), [COUNTERS]), "row_id") == [(1,)]

@@ -53,6 +53,12 @@ def test_a_batch_is_appended_once_and_only_by_its_own_stream(spark, tmp_path, fi
         table.append(spark.range(2), Batch("stream with a new checkpoint", 2))
 
 
+def test_a_table_keeps_its_file_format(spark, tmp_path):
+    FileTable(spark, str(tmp_path), "orc").append(spark.range(2))
+    with pytest.raises(ValueError, match="holds orc files"):
+        FileTable(spark, str(tmp_path)).append(spark.range(2))
+
+
 def test_an_empty_batch_leaves_no_trace(spark, tmp_path):
     FileTable(spark, str(tmp_path)).append(spark.range(5).where("id < 0"), Batch("stream", 0))
     assert not [path for path in tmp_path.rglob("*") if path.is_file()]
@@ -107,6 +113,8 @@ def test_a_backfill_replaces_its_days_and_no_others(spark, tmp_path):
     messages = log(1, 1, 2, 3, 5, 5)
     for _ in range(2):
         maintenance.backfill_days(lake, "silver", APPOINTMENTS, messages, date(2026, 3, 2), date(2026, 3, 4))
+    with pytest.raises(ValueError, match="does not reach back to 2026-03-01"):
+        maintenance.backfill_days(lake, "silver", APPOINTMENTS, log(3, 5), date(2026, 2, 1), date(2026, 3, 4))
     assert [day.day for (day,) in tuples(table.read(), ARRIVAL_DAY)] == [1, 2, 3, 5]
     kept = set(files) & set(table.read().inputFiles())
     assert {Path(file).parent.name for file in kept} == {"part=2026-03-01", "part=2026-03-05"}

@@ -191,6 +191,29 @@ def test_a_large_archive_is_replayed_in_more_batches_and_in_order(spark, awkward
     assert seen[-1] == in_order
 
 
+def test_a_resumed_replay_delivers_every_period_that_is_still_waiting(spark, awkward_dir, tmp_path):
+    archive = FileLog(spark, f"{awkward_dir}/change_log.parquet")
+    next(replay.in_arrival_order(archive, [PATIENTS.topic], str(tmp_path), min_batches=6))
+    *_, log = replay.in_arrival_order(archive, [PATIENTS.topic], str(tmp_path), min_batches=1)
+    assert_same_rows(log.read(), archive.read([PATIENTS.topic]))
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_a_replay_resumes_on_the_same_files_or_not_at_all(spark, streams, send, tmp_path, files):
+    def start(min_batches):
+        return replay.in_batches(streams.log, [PATIENTS.topic], str(tmp_path / "inbox"), min_batches)
+
+    for _ in range(files):
+        send(PATIENTS, None)
+    assert start(3).path == start(9).path
+    send(PATIENTS, None)
+    if files == 3:
+        assert start(9).read().count() == 4
+    else:
+        with pytest.raises(ValueError, match="has changed"):
+            start(3)
+
+
 def test_progress_adds_up_to_what_was_read_and_stored(spark, awkward_dir):
     report = jobs.stream_progress_report(spark, awkward_dir)
     stored = run_sql(sql_definitions()["stream_all_layers"], awkward_dir).select(["stream_name", "n_rows"])

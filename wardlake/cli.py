@@ -78,8 +78,10 @@ def _export(spark: SparkSession, args: Arguments) -> bool:
 
 def _snapshot(spark: SparkSession, args: Arguments) -> bool:
     """Publish every row of the source tables as a read event."""
+    if args.jdbc_url and args.position is None:
+        raise ValueError("Give the database's current log position with --position, so that its later changes win")
     read = _source_reader(spark, args)
-    publish_snapshot(_log(spark, args), {table: read(table) for table in _tables(args)})
+    publish_snapshot(_log(spark, args), {table: read(table) for table in _tables(args)}, args.position)
     return True
 
 
@@ -280,7 +282,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--strict", action="store_true", help="load nothing if any row is faulty")
 
     command("export", _export, _add_source, _add_csv)
-    command("snapshot", _snapshot, _add_source, _add_log)
+    snapshot = command("snapshot", _snapshot, _add_source, _add_log)
+    snapshot.add_argument("--position", type=int, help="the log position (lsn) that the snapshot stands for")
 
     stream = command("stream", _stream, _add_log, _add_lake, _add_run_date)
     stream.add_argument("--trigger-seconds", type=float, default=TRIGGER_SECONDS)

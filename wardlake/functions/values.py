@@ -6,7 +6,7 @@ import functools
 import operator
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -19,6 +19,11 @@ def finite_or_null(number: Column) -> Column:
     return F.when(is_finite(number), number)
 
 
+def with_finite_numbers(rows: DataFrame) -> DataFrame:
+    """The rows with null for every NaN and infinity, for destinations that cannot hold them."""
+    return rows.withColumns({name: finite_or_null(F.col(name)) for name, kind in rows.dtypes if kind == "double"})
+
+
 def outside_range(value: Column, low: Column, high: Column) -> Column:
     """Whether a value lies outside an inclusive range; null if any of the three is null or NaN."""
     known = [number.isNotNull() & ~F.isnan(number) for number in (value, low, high)]

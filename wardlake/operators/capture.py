@@ -83,21 +83,26 @@ def encode_changes(changes: DataFrame, table: TableSpec, position: int, commit_m
     )
 
 
-def publish_changes(log: MessageLog, changes: Mapping[TableSpec, DataFrame], position: int | None = None) -> None:
-    """Send each table's row changes to its topic, as one transaction committed now.
+def encode_transaction(changes: Mapping[TableSpec, DataFrame], position: int | None = None) -> dict[str, DataFrame]:
+    """Each topic's messages for one transaction that commits now.
 
     Its log position is by default the time in epoch microseconds, so it sorts after earlier ones.
     """
     now_micros = time.time_ns() // 1000
+    position = now_micros if position is None else position
+    return {table.topic: encode_changes(rows, table, position, now_micros // 1000) for table, rows in changes.items()}
+
 
-    def send(table: TableSpec) -> None:
-        lsn = now_micros if position is None else position
-        log.publish(table.topic, encode_changes(changes[table], table, lsn, now_micros // 1000))
+def publish_changes(log: MessageLog, changes: Mapping[TableSpec, DataFrame], position: int | None = None) -> None:
+    """Send each table's row changes to its topic, as one transaction."""
+    concurrently(log.spark, lambda encoded: log.publish(*encoded), encode_transaction(changes, position).items())
 
-    concurrently(log.spark, send, changes)
 
+def publish_snapshot(log: MessageLog, tables: Mapping[TableSpec, DataFrame], position: int | None = None) -> None:
+    """Send every row of the tables as a read event.
 
-def publish_snapshot(log: MessageLog, tables: Mapping[TableSpec, DataFrame]) -> None:
-    """Send every row of the tables as a read event."""
+    If a database connector feeds the same topics, ``position`` must be the database's own log position
+    from just before the tables were read, or the snapshot would outrank the connector's later changes.
+    """
     reads = {table: row_changes(use_all_cores(rows, table.key), table, READ) for table, rows in tables.items()}
-    publish_changes(log, reads)
+    publish_changes(log, reads, position)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.temporal import from_epoch_millis, millis_at
-from wardlake.functions.values import differing_columns
+from wardlake.functions.values import differing_columns, with_finite_numbers
 from wardlake.functions.wire import from_wire
 from wardlake.operators.capture import diff_versions, publish_changes
 from wardlake.operators.envelopes import DELETE, events, followed
@@ -119,12 +119,12 @@ def repair_log(
     """Publish to ``log``, and return, the row changes that turn the state in ``messages`` into the sources.
 
     They take the position just after the last one in ``messages``, so that they override what is there
-    and yield to whatever the database does next.
+    and yield to whatever the database does next. JSON cannot carry NaN or infinity, so null stands for them.
     """
 
     def compare(table: TableSpec) -> tuple[DataFrame, int]:
         last = stage(last_changes(events(messages, [table], table.columns), "image"), "last-changes")
-        needed = diff_versions(last.where(is_live()).select(decoded(table)), sources[table], table)
+        needed = diff_versions(last.where(is_live()).select(decoded(table)), with_finite_numbers(sources[table]), table)
         return stage(needed, "repairs"), last.select(F.max("lsn")).first()[0] or 0
 
     differences, last_positions = zip(*concurrently(log.spark, compare, sources))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.temporal import wall_clock
+from wardlake.operators.envelopes import followed
 from wardlake.operators.layers import ARRIVAL_DAY, layer_rows
 from wardlake.runtime import concurrently, small_frame
 from wardlake.sources.lake import LAYERS, FileTable, Lake, LakeTable
@@ -85,14 +86,24 @@ def backfill_days(
     last_day: date,
     run_date: date | None = None,
 ) -> None:
-    """Rebuild a range of days of a table that is stored by arrival day. Other days keep their files."""
+    """Rebuild a range of days of a table that is stored by arrival day. Other days keep their files.
+
+    A stream that feeds the table must be past those days, or it would add their messages again. A log
+    that no longer reaches back to the stored rows is refused instead of erasing them.
+    """
     if last_day < first_day:
         raise ValueError(f"The range from {first_day} to {last_day} has no days")
-    end = last_day + timedelta(days=1)
-    days = [str(first_day + timedelta(days=number)) for number in range((end - first_day).days)]
-    arrived = messages.where((F.col("msg_time") >= wall_clock(first_day)) & (F.col("msg_time") < wall_clock(end)))
-    rows = layer_rows(arrived, table, layer, run_date, [ARRIVAL_DAY])
-    lake.table(layer, table.name).replace_partitions(rows, ARRIVAL_DAY, days)
+    target = lake.table(layer, table.name)
+
+    def until_end_of(day: date) -> DataFrame:
+        return followed(messages, [table]).where(F.col("msg_time") < wall_clock(day + timedelta(days=1)))
+
+    days = [str(first_day + timedelta(days=number)) for number in range((last_day - first_day).days + 1)]
+    stored = target.stored_partitions(ARRIVAL_DAY, days)
+    if stored and until_end_of(date.fromisoformat(min(stored))).isEmpty():
+        raise ValueError(f"The log of {table.topic} does not reach back to {min(stored)}")
+    arrived = until_end_of(last_day).where(F.col("msg_time") >= wall_clock(first_day))
+    target.replace_partitions(layer_rows(arrived, table, layer, run_date, [ARRIVAL_DAY]), ARRIVAL_DAY, days)
 
 
 def compact(table: FileTable, target_bytes: int = TARGET_FILE_BYTES) -> None:

@@ -7,17 +7,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.capture import apply_changes, changed_key, publish_changes, row_changes
+from wardlake.operators.capture import apply_changes, changed_key, encode_transaction, row_changes
 from wardlake.operators.constraints import has_orphan_key, with_parent_flags
 from wardlake.operators.envelopes import CREATE, DELETE, UPDATE
 from wardlake.operators.joins import Dimension, lookup
 from wardlake.operators.ordered import number_rows
 from wardlake.operators.profiling import key_range
-from wardlake.runtime import concurrently, file_count, stage
+from wardlake.runtime import concurrently, file_count, stage, union_all
 from wardlake.sources.logs import MessageLog
 from wardlake.sources.store import FILE_NAME, TableFiles, TableStore
 from wardlake.spec import TableSpec, parents_first
 
+OUTBOX = "outbox"
+
 # A table is rewritten whole rather than have more than this many of its files, or half, superseded.
 MAX_SUPERSEDED_FILES = 10_000
 
@@ -25,13 +27,14 @@ MAX_SUPERSEDED_FILES = 10_000
 class Transaction:
     """One change to the tables of a store: they are read as of its start, and it commits once.
 
-    New table files are written first, then the events are sent, then the tables are published
-    together. A crash in between can repeat events on the next attempt but cannot lose them.
+    Its events are committed together with the tables, into the store's outbox, and sent from there. So
+    a change that fails sends nothing, and events that a crash left unsent go out before the next change.
     """
 
     def __init__(self, store: TableStore, log: MessageLog):
         self.store = store
         self.log = log
+        send_outbox(store, log)
         self._start = store.latest()
 
     def read(self, table: TableSpec) -> DataFrame:
@@ -53,16 +56,22 @@ class Transaction:
         """
         files = self.store.write(table.name, rows)
         stored = self.store.scan(files)
-        publish_changes(self.log, {table: row_changes(stored, table, CREATE)})
-        self.store.commit(append={table.name: files.as_table(table.schema)}, based_on=self._start)
+        grown = self._start.tables[table.name].plus(files.as_table(table.schema))
+        self._publish({table.name: grown}, {table: row_changes(stored, table, CREATE)})
         return stored
 
     def commit(self, changes: Mapping[TableSpec, DataFrame]) -> None:
         """Apply row changes, at most one per key. Those that leave their row as it was send no event."""
         real = {table: rows.where(~F.col("before").eqNullSafe(F.col("after"))) for table, rows in changes.items()}
         versions = concurrently(self.store.spark, lambda table: (table.name, self._rewrite(table, real[table])), real)
-        publish_changes(self.log, real)
-        self.store.commit(replace=dict(versions), based_on=self._start)
+        self._publish(dict(versions), real)
+
+    def _publish(self, versions: Mapping[str, TableFiles], changes: Mapping[TableSpec, DataFrame]) -> None:
+        encoded = encode_transaction(changes)
+        messages = union_all(rows.withColumn("topic", F.lit(topic)) for topic, rows in encoded.items())
+        outbox = self.store.write(OUTBOX, messages, partition_by="topic")
+        self.store.commit(replace=versions, append={OUTBOX: outbox}, based_on=self._start)
+        send_outbox(self.store, self.log)
 
     def _rewrite(self, table: TableSpec, changes: DataFrame) -> TableFiles:
         """Write the table's next version, copying only the files that hold a changed row if those are few."""
@@ -77,6 +86,14 @@ class Transaction:
         return self.store.write(table.name, apply_changes(rows, changes, table))
 
 
+def send_outbox(store: TableStore, log: MessageLog) -> None:
+    """Send the committed events that are still waiting. After a crash, some may be sent twice."""
+    if store.has(OUTBOX) and (waiting := store.files(OUTBOX)).folders:
+        topics = set(waiting.folders.values())
+        concurrently(store.spark, lambda topic: log.publish(topic, store.scan(waiting.only([topic]))), topics)
+        store.commit(retire={OUTBOX: waiting})
+
+
 def update_changes(rows: DataFrame, table: TableSpec, assignments: Mapping[str, Column], *extra: str) -> DataFrame:
     """The row changes of assigning new values to ``rows``, with the ``extra`` columns alongside."""
     if unknown := set(assignments) - set(table.value_columns):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlake.runtime import small_frame
@@ -59,11 +60,17 @@ class FileTable:
         self.store.commit(replace={self.DATA: files})
         return self.read()
 
+    def stored_partitions(self, partition_by: str, values: Sequence[str]) -> set[str]:
+        """Those of the listed partitions that have rows."""
+        if not self.exists():
+            return set()
+        if self.files().partition_by != partition_by:
+            raise ValueError(f"{self.location.path} is not partitioned by {partition_by}")
+        return set(self.files().only(values).folders.values())
+
     def replace_partitions(self, rows: DataFrame, partition_by: str, values: Sequence[str]) -> None:
         """Replace the listed partitions, emptying those that ``rows`` has nothing for."""
-        if self.exists() and self.files().partition_by != partition_by:
-            raise ValueError(f"{self.location.path} is not partitioned by {partition_by}")
-        retired = {self.DATA: self.files().only(values)} if self.exists() else {}
+        retired = {self.DATA: self.files().only(values)} if self.stored_partitions(partition_by, values) else {}
         files = self.store.write(self.DATA, _clustered(rows, partition_by), partition_by)
         if strays := set(files.folders.values()) - set(values):
             raise ValueError(f"Rows lie outside the replaced partitions: {sorted(strays)}")
@@ -106,6 +113,12 @@ class DeltaTable:
         rows.write.save(self.location.path, "delta", "overwrite", partition_by, overwriteSchema=True)
         return self.read()
 
+    def stored_partitions(self, partition_by: str, values: Sequence[str]) -> set[str]:
+        if not self.exists():
+            return set()
+        listed = self.read().where(F.col(partition_by).isin(*values)).select(F.col(partition_by).cast("string"))
+        return {value for (value,) in listed.distinct().collect()}
+
     def replace_partitions(self, rows: DataFrame, partition_by: str, values: Sequence[str]) -> None:
         listed = f"`{partition_by}` IN ({', '.join(map(repr, values))})"
         rows.write.save(self.location.path, "delta", "overwrite", partition_by, replaceWhere=listed)

@@ -92,6 +92,7 @@ class Release:
     number: int = 0
     tables: Mapping[str, TableFiles] = field(default_factory=dict)
     batch: Batch | None = None
+    file_format: str | None = None
 
     def contains(self, batch: Batch) -> bool:
         """Whether the batch is already stored. A stream with another checkpoint would repeat rows."""
@@ -110,7 +111,7 @@ class Release:
             name: TableFiles(**{**files, "schema": StructType.fromJson(files["schema"])})
             for name, files in saved["tables"].items()
         }
-        return cls(saved["number"], tables, saved["batch"] and Batch(*saved["batch"]))
+        return cls(saved["number"], tables, saved["batch"] and Batch(*saved["batch"]), saved["file_format"])
 
 
 class TableStore:
@@ -131,6 +132,8 @@ class TableStore:
         if self._seen is None or (self._releases / _release_name(self._seen.number + 1)).exists():
             name = self._releases.last_name("[0-9]*.json")
             self._seen = Release.from_json((self._releases / name).read_text()) if name else Release()
+        if self._seen.file_format not in (None, self.file_format):
+            raise ValueError(f"{self.root.path} holds {self._seen.file_format} files, not {self.file_format}")
         return self._seen
 
     def has(self, name: str) -> bool:
@@ -213,7 +216,7 @@ class TableStore:
                     tables[name] = tables[name].minus(files)
                 for name, files in (append or {}).items():
                     tables[name] = tables[name].plus(files) if name in tables else files
-                release = Release(current.number + 1, tables, batch or current.batch)
+                release = Release(current.number + 1, tables, batch or current.batch, self.file_format)
                 if self._releases.publish_text(_release_name(release.number), release.to_json()):
                     self._seen = release
                     return

@@ -92,7 +92,7 @@ def _checkpoint_for(lake: Lake, layer: str, table: TableSpec, *targets: LakeTabl
     """The stream's checkpoint. A new one would read the log again, so it may not take over a fed table."""
     checkpoint = lake.checkpoint(layer, table.name)
     for target in targets:
-        is_fed = isinstance(target, FileTable) and target.store.latest().batch
+        is_fed = target.store.latest().batch if isinstance(target, FileTable) else target.exists()
         if is_fed and not Location(lake.spark, checkpoint).exists():
             raise WriteConflict(f"{target.location.path} is fed by a stream whose checkpoint is not {checkpoint}")
     return checkpoint

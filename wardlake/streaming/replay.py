@@ -22,6 +22,7 @@ from wardlake.runtime import (
 )
 from wardlake.sources.location import Location
 from wardlake.sources.logs import MESSAGE_ID, FileLog
+from wardlake.sources.store import TableFiles, TableStore
 
 # A batch gives each task slot about this much of the archive, which bounds its state and the cost of a retry.
 BATCH_BYTES_PER_SLOT = 128 << 20
@@ -31,6 +32,8 @@ BATCH_BYTES_PER_SLOT = 128 << 20
 _FEW_PERIODS = 8
 _ROW_GROUP_BYTES = 16 << 20
 
+_IN_PLACE = "archive"
+
 
 def paced(archive: FileLog, min_batches: int = 1) -> FileLog:
     """The archive, read where it lies, a share of its files at a time."""
@@ -42,16 +45,18 @@ def paced(archive: FileLog, min_batches: int = 1) -> FileLog:
 def in_batches(archive: FileLog, topics: Sequence[str], inbox: str, min_batches: int) -> FileLog:
     """A log that yields the topics' messages in ``min_batches`` batches or more, in no particular order.
 
-    Only an archive with fewer files than that is copied: it is split into ``inbox``, once.
+    Only an archive with fewer files than that is copied: it is split into ``inbox``. The choice is
+    recorded there, because a stream that resumes must meet the same files again.
     """
-    spark, messages = archive.spark, archive.read(topics)
-    if file_count(messages) >= min_batches:
+    messages, store = archive.read(topics), TableStore(archive.spark, inbox)
+    if not store.latest().tables and file_count(messages) >= min_batches:
+        store.commit(replace={_IN_PLACE: store.existing_files(archive.path, messages.schema)})
+    if store.has(_IN_PLACE):
         return paced(archive, min_batches)
     worthwhile = estimated_bytes(messages) // (min_batches * MIN_TASK_BYTES)
-    files_per_batch = max(1, min(worthwhile, spark.sparkContext.defaultParallelism))
-    if not _is_written(Location(spark, inbox)):
-        messages.repartition(min_batches * files_per_batch, *MESSAGE_ID).write.parquet(inbox)
-    return FileLog(spark, inbox, files_per_batch)
+    files_per_batch = max(1, min(worthwhile, archive.spark.sparkContext.defaultParallelism))
+    files = _copy_once(store, archive, messages.repartition(min_batches * files_per_batch, *MESSAGE_ID))
+    return FileLog(archive.spark, store.paths(files)[0], files_per_batch)
 
 
 def in_arrival_order(archive: FileLog, topics: Sequence[str], inbox: str, min_batches: int) -> Iterator[FileLog]:
@@ -68,19 +73,20 @@ def in_periods(archive: FileLog, topics: Sequence[str], inbox: str, cut_micros:
     in them, so this is how a stream with a watermark gets an archive in order. The archive is read once,
     into a folder that streams ignore. A later call continues with the periods still waiting there.
     """
-    folder = Location(archive.spark, inbox)
-    waiting = folder / "_waiting"
-    if not _is_written(waiting):
-        messages = use_all_cores(archive.read(topics), *MESSAGE_ID)
-        messages = with_range_number(messages, "period", epoch_micros(F.col("msg_time")), cut_micros)
-        clustered = messages if len(cut_micros) < _FEW_PERIODS else messages.hint("rebalance", "period")
-        with session_defaults(archive.spark, {"spark.sql.maxConcurrentOutputFileWriters": str(_FEW_PERIODS + 1)}):
-            clustered.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(waiting.path, partitionBy="period")
-    for number in range(len(cut_micros) + 1):
-        period = waiting / f"period={number}"
-        if period.exists():
-            period.move_to(folder / f"period-{number}")
-        yield FileLog(archive.spark, inbox)
+    spark, folder = archive.spark, Location(archive.spark, inbox)
+    messages = use_all_cores(archive.read(topics), *MESSAGE_ID)
+    messages = with_range_number(messages, "period", epoch_micros(F.col("msg_time")), cut_micros)
+    if len(cut_micros) >= _FEW_PERIODS:
+        messages = messages.hint("rebalance", "period")
+    store = TableStore(spark, f"{inbox}/_waiting", options={"parquet.block.size": str(_ROW_GROUP_BYTES)})
+    with session_defaults(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(_FEW_PERIODS + 1)}):
+        files = _copy_once(store, archive, messages, partition_by="period")
+
+    waiting = {int(period): store.root / path for path, period in files.folders.items()}
+    for number in range(max([len(cut_micros), *waiting]) + 1):
+        if number in waiting and waiting[number].exists():
+            waiting[number].move_to(folder / f"period-{number}")
+        yield FileLog(spark, inbox)
 
 
 def _batch_count(messages: DataFrame, min_batches: int) -> int:
@@ -88,5 +94,11 @@ def _batch_count(messages: DataFrame, min_batches: int) -> int:
     return max(min_batches, math.ceil(estimated_bytes(messages) / batch_bytes))
 
 
-def _is_written(folder: Location) -> bool:
-    return (folder / "_SUCCESS").exists()
+def _copy_once(store: TableStore, archive: FileLog, messages: DataFrame, partition_by: str | None = None) -> TableFiles:
+    """Write the messages, unless an earlier run has copied the same archive."""
+    name = f"copy-of-{estimated_bytes(archive.read())}-bytes"
+    if not store.latest().tables:
+        store.commit(replace={name: store.write(name, messages, partition_by)})
+    if not store.has(name):
+        raise ValueError(f"{archive.path} has changed since its replay began; replay it into a new output")
+    return store.files(name)
