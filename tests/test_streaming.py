@@ -4,6 +4,7 @@ import itertools
 import time
 from dataclasses import replace
 from datetime import timedelta
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -69,9 +70,11 @@ def test_a_crash_and_a_restart_give_the_result_of_an_undisturbed_run(
     commit = TableStore.commit
 
     def crash(store, **changes):
-        if crash_after_commit:
+        is_micro_batch = "batch" in changes
+        if crash_after_commit or not is_micro_batch:
             commit(store, **changes)
-        raise RuntimeError("power cut")
+        if is_micro_batch:
+            raise RuntimeError("power cut")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
         patch.setattr(TableStore, "commit", crash)
@@ -191,6 +194,15 @@ def test_a_large_archive_is_replayed_in_more_batches_and_in_order(spark, awkward
     assert seen[-1] == in_order
 
 
+def test_a_split_that_was_interrupted_is_made_again(spark, awkward_dir, tmp_path, monkeypatch):
+    archive = FileLog(spark, f"{awkward_dir}/change_log.parquet")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(TableStore, "commit", Mock(side_effect=OSError("power cut")))
+        replay.in_batches(archive, [PATIENTS.topic], str(tmp_path), min_batches=3)
+    log = replay.in_batches(archive, [PATIENTS.topic], str(tmp_path), min_batches=3)
+    assert_same_rows(log.read(), archive.read([PATIENTS.topic]))
+
+
 def test_a_resumed_replay_delivers_every_period_that_is_still_waiting(spark, awkward_dir, tmp_path):
     archive = FileLog(spark, f"{awkward_dir}/change_log.parquet")
     next(replay.in_arrival_order(archive, [PATIENTS.topic], str(tmp_path), min_batches=6))

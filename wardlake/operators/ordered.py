@@ -151,6 +151,8 @@ def number_rows(rows: DataFrame, order: str, name: str, first: int = 1) -> DataF
 
 def even_cuts(rows: DataFrame, value: Column, ranges: int) -> list[float]:
     """Ascending numbers that cut the rows into at most ``ranges`` ranges of about equal size."""
+    if ranges == 1:
+        return []
     levels = [number / ranges for number in range(1, ranges)]
     return sorted(set(rows.select(value.alias("value")).approxQuantile("value", levels, 0.1 / ranges)))
 
