@@ -82,6 +82,15 @@ def test_an_export_can_be_loaded_published_streamed_and_maintained(spark, site,
     assert "READ (snapshot)" in capsys.readouterr().out
 
 
+def test_a_stream_can_compact_its_own_tables(spark, site, tmp_path):
+    log = f"--log {tmp_path}/log --tables patients"
+    for position in (1, 2, 3):
+        assert run(f"snapshot --store {site}/lake/source {log} --position {position}") == 0
+    assert run(f"stream {log} --lake {tmp_path} --drain --batch-size 1 --compact-minutes 0.001") == 0
+    bronze = Lake(spark, str(tmp_path)).table("bronze", "patients").read()
+    assert (bronze.count(), len(bronze.inputFiles())) == (6, 1)
+
+
 @pytest.mark.parametrize(
     ("command", "message"),
     [

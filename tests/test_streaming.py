@@ -23,7 +23,7 @@ from wardlake.streaming.lab_results import LabVisitPairs
 from wardlake.streaming.layers import read_layer, run_layers, start_both_layers, start_layer
 from wardlake.streaming.monitors import Bursts, DistinctChanges
 from wardlake.streaming.progress import ProgressRecorder, report_of
-from wardlake.streaming.runner import Streams, await_streams
+from wardlake.streaming.runner import Streams, await_streams, every
 
 
 @pytest.fixture
@@ -137,7 +137,7 @@ def test_late_changes_never_undo_newer_ones(streams, send, rewrite_share, max_pe
         send(APPOINTMENTS, *values)
         await_streams([current.start(streams, "visits")])
         assert tuples(current.counts()) == tuples(current.read().groupBy("status").count()) == counts
-    assert len(current.store.files("pending").folders) == (1 if rewrite_share else 0)
+    assert len(current.store.files("pending").folders) == (max_pending_batches if rewrite_share else 0)
 
 
 @pytest.mark.parametrize("horizon", [None, timedelta(days=14)])
@@ -237,7 +237,7 @@ def test_progress_adds_up_to_what_was_read_and_stored(spark, awkward_dir):
 def test_a_batch_that_overruns_its_trigger_is_recorded_and_logged(streams, send, caplog):
     send(APPOINTMENTS, visit("c", 1, 1), visit("c", 2, 2, "scheduled"), None)
     recorder = ProgressRecorder(streams.lake, budget_seconds=0.001)
-    await_streams([start_layer(streams, APPOINTMENTS, "silver")], recorder)
+    await_streams([start_layer(streams, APPOINTMENTS, "silver")], every(60, recorder.record))
     recorded = tuples(recorder.read(), "stream_name", "rows_read", "rows_written", "overran")
     assert recorded == [("appointments_completed", 3, 1, True)]
     assert "Batch 0 of appointments_completed took" in caplog.text

@@ -31,8 +31,8 @@ from wardlake.sources.logs import FileLog, KafkaLog, MessageLog
 from wardlake.sources.store import TableStore, WriteConflict
 from wardlake.spec import TableSpec
 from wardlake.streaming.layers import RAW, start_both_layers, start_layer, start_raw
-from wardlake.streaming.progress import ProgressRecorder
-from wardlake.streaming.runner import TRIGGER_SECONDS, Streams, await_streams
+from wardlake.streaming.progress import RECORD_EVERY_SECONDS, ProgressRecorder
+from wardlake.streaming.runner import TRIGGER_SECONDS, Streams, await_streams, every
 
 Arguments = argparse.Namespace
 SHOWN_ROWS = 50
@@ -98,7 +98,19 @@ def _stream(spark: SparkSession, args: Arguments) -> bool:
             else:
                 yield start_both_layers(streams, table, args.run_date, args.partition_by)
 
-    await_streams(start_all(), ProgressRecorder(streams.lake, args.trigger_seconds))
+    recorder = ProgressRecorder(streams.lake, args.trigger_seconds)
+
+    def compact_all(_: Sequence[StreamingQuery]) -> None:
+        fed = [streams.lake.table(layer, name) for layer in (RAW, *LAYERS) for name in args.tables]
+        for table in (*fed, recorder.table):
+            if table.exists():
+                maintenance.compact(table)
+
+    chores = [every(RECORD_EVERY_SECONDS, recorder.record)]
+    if args.compact_minutes:
+        _refuse_delta(args)
+        chores.append(every(60 * args.compact_minutes, compact_all))
+    await_streams(start_all(), *chores)
     return True
 
 
@@ -153,8 +165,7 @@ def _backfill(spark: SparkSession, args: Arguments) -> bool:
 
 def _compact(spark: SparkSession, args: Arguments) -> bool:
     """Merge the small files of a lake table, and list the folders that it no longer uses."""
-    if args.format == "delta":
-        raise ValueError("Delta tables are compacted with Delta's own OPTIMIZE command")
+    _refuse_delta(args)
     table = _lake(spark, args).table(args.layer, args.table)
     maintenance.compact(table, args.target_mb << 20)
     for folder in table.store.unused_folders():
@@ -175,6 +186,11 @@ def _run(spark: SparkSession, args: Arguments) -> bool:
     return True
 
 
+def _refuse_delta(args: Arguments) -> None:
+    if args.format == "delta":
+        raise ValueError("Delta tables are compacted with Delta's own OPTIMIZE command")
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=60)
 
@@ -289,6 +305,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--trigger-seconds", type=float, default=TRIGGER_SECONDS)
     stream.add_argument("--drain", action="store_true", help="work off what is there, then stop")
     stream.add_argument("--partition-by", choices=[ARRIVAL_DAY, ARRIVAL_MONTH])
+    stream.add_argument("--compact-minutes", type=float, help="merge the small files of the batches this often")
     stream.add_argument("--raw", action="store_true", help="also keep every message unparsed")
     stream.add_argument("--separate-layers", action="store_true", help="give each layer a stream of its own")
 

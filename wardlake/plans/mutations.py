@@ -33,6 +33,7 @@ class SampledUpdate(NamedTuple):
     limit: int
 
 
+# The routine updates, in the order in which they run, each with the number of rows it changes.
 SAMPLED_UPDATES = (
     SampledUpdate("complete", APPOINTMENTS, f"status = '{SCHEDULED}'", "status", f"'{COMPLETED}'", 20),
     SampledUpdate("cancel", APPOINTMENTS, f"status = '{SCHEDULED}'", "status", f"'{CANCELLED}'", 5),

@@ -24,8 +24,8 @@ from wardlake.streaming.evolution import added_columns, start_evolving_bronze
 from wardlake.streaming.lab_results import AbnormalAlerts, LabVisitPairs
 from wardlake.streaming.layers import RAW, output_name, read_layer, run_layers, start_layer, start_raw
 from wardlake.streaming.monitors import Bursts, DistinctChanges, HourlyCounts
-from wardlake.streaming.progress import ProgressRecorder
-from wardlake.streaming.runner import Streams, await_streams
+from wardlake.streaming.progress import RECORD_EVERY_SECONDS, ProgressRecorder
+from wardlake.streaming.runner import Streams, await_streams, every
 
 REPLAY_BATCHES = 3
 
@@ -123,7 +123,8 @@ def stream_progress_report(
     streams = _replayed(spark, data_dir, output, TABLES, batches)
     recorder = ProgressRecorder(streams.lake)
     outputs = [(layer, table) for layer in LAYERS for table in TABLES]
-    await_streams((start_layer(streams, table, layer, REPORT_DATE) for layer, table in outputs), recorder)
+    queries = (start_layer(streams, table, layer, REPORT_DATE) for layer, table in outputs)
+    await_streams(queries, every(RECORD_EVERY_SECONDS, recorder.record))
 
     feeds = [(output_name(layer, table), table.topic) for layer, table in outputs]
     sizes = small_frame(spark, feeds, "stream_name string, topic string").join(

@@ -55,7 +55,7 @@ class CurrentTable:
 
     Rewriting a large table for every small batch would cost far more than the batch. Batches are
     therefore set aside as *pending* until they amount to ``rewrite_share`` of the table, and readers
-    lay them over the merged rows. The bytes written stay proportional to the changes received.
+    lay them over the merged rows. What is written then grows with the changes, not with the table.
     """
 
     def __init__(self, store: TableStore, view: View, rewrite_share: float = 0.1, max_pending_batches: int = 64):
@@ -100,9 +100,13 @@ class CurrentTable:
         merged_rows, pending_rows = store.read(_MERGED), store.scan(pending)
         if estimated_bytes(pending_rows) >= self.rewrite_share * estimated_bytes(merged_rows):
             return {_MERGED: store.write(_MERGED, _newest(merged_rows, pending_rows)), _PENDING: nothing}
-        if len(pending.folders) > self.max_pending_batches:
-            return {_PENDING: store.write(_PENDING, _newest(pending_rows))}
-        return {_PENDING: pending}
+        return {_PENDING: self._fold(pending) if len(pending.folders) > self.max_pending_batches else pending}
+
+    def _fold(self, pending: TableFiles) -> TableFiles:
+        """Merge the smaller half of the pending batches into one, so that readers open few folders."""
+        by_size = sorted(zip((size.n_bytes for size in self.store.sizes(pending)), pending.folders.items()))
+        small = TableFiles(pending.schema, dict(folder for _, folder in by_size[: len(by_size) // 2 + 1]))
+        return pending.minus(small).plus(self.store.write(_PENDING, _newest(self.store.scan(small))))
 
 
 class CurrentCounts(CurrentTable):

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import logging
-import time
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from typing import NamedTuple
@@ -12,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from wardlake.runtime import small_frame
 from wardlake.sources.lake import Lake
@@ -19,6 +19,8 @@ from wardlake.streaming.runner import TRIGGER_SECONDS
 
 logger = logging.getLogger(__name__)
 
+RECORD_EVERY_SECONDS = 60
+
 _READ, _WRITTEN = "read", "written"
 _SCHEMA = (
     "stream_name string, batch_no bigint, started_at timestamp_ntz, rows_read bigint, rows_written bigint,"
@@ -80,25 +82,17 @@ def _offsets_behind(sources: Sequence[dict]) -> int | None:
 
 
 class ProgressRecorder:
-    """Appends batch reports to the lake table ``monitoring/progress``. Pass it to ``await_streams``."""
+    """Keeps batch reports in the lake table ``monitoring/progress``."""
 
-    def __init__(self, lake: Lake, budget_seconds: float = TRIGGER_SECONDS, save_every_seconds: float = 60):
+    def __init__(self, lake: Lake, budget_seconds: float = TRIGGER_SECONDS):
+        self.table = lake.table("monitoring", "progress")
         self._spark = lake.spark
-        self._table = lake.table("monitoring", "progress")
         self._budget_seconds = budget_seconds
-        self._save_every_seconds = save_every_seconds
-        self._saved_at = time.monotonic()
         self._last_batch: dict[str, int] = {}
 
-    def __call__(self, queries: Sequence[StreamingQuery]) -> None:
-        is_due = time.monotonic() - self._saved_at >= self._save_every_seconds
-        if is_due or not any(query.isActive for query in queries):
-            self._save([report for query in queries for report in batch_reports(query, self._budget_seconds)])
-
-    def read(self) -> DataFrame:
-        return self._table.read(small_frame(self._spark, [], _SCHEMA).schema)
-
-    def _save(self, reports: Sequence[BatchReport]) -> None:
+    def record(self, queries: Sequence[StreamingQuery]) -> None:
+        """Store the batches finished since the last call. Spark remembers only a query's last hundred."""
+        reports = [report for query in queries for report in batch_reports(query, self._budget_seconds)]
         new = [report for report in reports if report.batch_no > self._last_batch.get(report.stream_name, -1)]
         for report in new:
             self._last_batch[report.stream_name] = report.batch_no
@@ -106,5 +100,7 @@ class ProgressRecorder:
                 message = "Batch %d of %s took %d ms, longer than its %s-second trigger"
                 logger.warning(message, report.batch_no, report.stream_name, report.duration_ms, self._budget_seconds)
         if new:
-            self._table.append(small_frame(self._spark, new, _SCHEMA).hint("rebalance"))
-        self._saved_at = time.monotonic()
+            self.table.append(small_frame(self._spark, new, _SCHEMA).hint("rebalance"))
+
+    def read(self) -> DataFrame:
+        return self.table.read(StructType.fromDDL(_SCHEMA))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +30,7 @@ _STATE_SETTINGS = {
 }
 
 BatchWriter = Callable[[DataFrame, Batch], object]
+Chore = Callable[[Sequence[StreamingQuery]], object]
 
 
 @dataclass(frozen=True)
@@ -78,10 +79,24 @@ def _append(table: LakeTable, rows: DataFrame, batch: Batch) -> None:
         table.append(rows, batch)
 
 
-def await_streams(
-    queries: Iterable[StreamingQuery], on_poll: Callable[[list[StreamingQuery]], object] | None = None
-) -> list[StreamingQuery]:
-    """Return the queries once all have ended. If one fails, or fails to start, stop the others and raise."""
+def every(seconds: float, chore: Chore) -> Chore:
+    """A chore that is done at most this often, and once more when the streams have ended."""
+    done_at = time.monotonic()
+
+    def when_due(queries: Sequence[StreamingQuery]) -> None:
+        nonlocal done_at
+        if time.monotonic() - done_at >= seconds or not any(query.isActive for query in queries):
+            chore(queries)
+            done_at = time.monotonic()
+
+    return when_due
+
+
+def await_streams(queries: Iterable[StreamingQuery], *chores: Chore) -> list[StreamingQuery]:
+    """Return the queries once all have ended, doing the chores meanwhile.
+
+    If one fails, or fails to start, the others are stopped and its error is raised.
+    """
     started: list[StreamingQuery] = []
     try:
         for query in queries:
@@ -91,8 +106,8 @@ def await_streams(
             # Short runs are noticed at once; a job that runs for days is polled once a second.
             time.sleep(min(1, 0.005 + (time.monotonic() - since) / 100))
             running = [query for query in running if not query.awaitTermination(0.001)]
-            if on_poll:
-                on_poll(started)
+            for chore in chores:
+                chore(started)
         return started
     finally:
         for query in started:
