@@ -19,9 +19,9 @@ from wardlake.sources.store import TableStore
 from wardlake.streaming import replay
 from wardlake.streaming.current import CurrentCounts, View
 from wardlake.streaming.evolution import added_columns, start_evolving_bronze
-from wardlake.streaming.lab_results import LabVisitPairs
 from wardlake.streaming.layers import read_layer, run_layers, start_both_layers, start_layer
 from wardlake.streaming.monitors import Bursts, DistinctChanges
+from wardlake.streaming.pairs import LabVisitPairs
 from wardlake.streaming.progress import ProgressRecorder, report_of
 from wardlake.streaming.runner import Streams, await_streams, every
 
@@ -173,6 +173,18 @@ def test_the_join_forgets_messages_that_can_no_longer_pair(streams, send):
     assert removed == 3
 
 
+@pytest.mark.usefixtures("large_table_plans")
+def test_a_busy_appointment_is_salted_the_same_way_after_a_restart(streams, send):
+    result = envelope("c", {"result_id": 5, "appointment_id": 1}, 2)
+    send(APPOINTMENTS, *[visit("u", 1, 1)] * 10)
+    await_streams([LabVisitPairs(history=streams.log).start(streams)])
+    send(LAB_RESULTS, result, result)
+    await_streams([LabVisitPairs().start(streams)])
+    pairs = LabVisitPairs().read(streams.lake)
+    assert tuples(pairs, "visit_offset", "lab_offset") == list(itertools.product(range(10), (10, 11)))
+    assert len(pairs.inputFiles()) > 2
+
+
 def test_added_columns_survive_a_restart_and_may_have_any_name(streams, send):
     for fields in [{}, {"room": 4, "a.b`": {"x": 1}}, {"Room": "B", "": None}]:
         send(APPOINTMENTS, visit("c", len(fields), 1, **fields))

@@ -26,11 +26,11 @@ from wardlake.plans.end_to_end import deploy
 from wardlake.session import lake_settings, open_session
 from wardlake.sources.database import Database
 from wardlake.sources.deliveries import CsvFolder
-from wardlake.sources.lake import LAYERS, Lake
+from wardlake.sources.lake import LAYERS, RAW, Lake
 from wardlake.sources.logs import FileLog, KafkaLog, MessageLog
 from wardlake.sources.store import TableStore, WriteConflict
 from wardlake.spec import TableSpec
-from wardlake.streaming.layers import RAW, start_both_layers, start_layer, start_raw
+from wardlake.streaming.layers import start_both_layers, start_layer, start_raw
 from wardlake.streaming.progress import RECORD_EVERY_SECONDS, ProgressRecorder
 from wardlake.streaming.runner import TRIGGER_SECONDS, Streams, await_streams, every
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.ordered import OrderedGroups, preceding
@@ -24,6 +24,24 @@ class Dimension(NamedTuple):
     how: str = "left"
 
 
+class Salting(NamedTuple):
+    """Spreads the keys whose ``xxhash64`` is among ``hot_hashes`` over ``salts`` join keys each."""
+
+    hot_hashes: list[int]
+    salts: int
+
+    def one(self, key: Sequence[str], spread_by: Sequence[str]) -> Column:
+        """The salt of a row on the side where the keys are hot."""
+        return F.when(self._is_hot(key), F.pmod(F.hash(*spread_by), F.lit(self.salts))).otherwise(0)
+
+    def every(self, key: Sequence[str]) -> Column:
+        """Copies a row of the other side to each salt of its key."""
+        return F.explode(F.sequence(F.lit(0), F.when(self._is_hot(key), self.salts - 1).otherwise(0)))
+
+    def _is_hot(self, key: Sequence[str]) -> Column:
+        return F.xxhash64(*key).isin(self.hot_hashes)
+
+
 def lookup(rows: DataFrame, *dimensions: Dimension, spread_by: Sequence[str]) -> DataFrame:
     """Join ``rows`` to each dimension in turn, however unevenly they refer to it.
 
@@ -50,12 +68,10 @@ def _hot_hashes(rows: DataFrame, keys: Sequence[tuple[str, ...]]) -> dict[tuple[
 
 
 def _salted_join(rows: DataFrame, dimension: Dimension, hot: list[int], spread_by: Sequence[str]) -> DataFrame:
-    salts = min(4 * task_slots(rows.sparkSession), MAX_SALTS)
-    is_hot = F.xxhash64(*dimension.on).isin(hot)
-    own_salt = F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    copies = dimension.rows.withColumn("_salt", every_salt)
-    return rows.withColumn("_salt", own_salt).join(copies, [*dimension.on, "_salt"], dimension.how).drop("_salt")
+    salting = Salting(hot, min(4 * task_slots(rows.sparkSession), MAX_SALTS))
+    salted = rows.withColumn("_salt", salting.one(dimension.on, spread_by))
+    copies = dimension.rows.withColumn("_salt", salting.every(dimension.on))
+    return salted.join(copies, [*dimension.on, "_salt"], dimension.how).drop("_salt")
 
 
 def as_of_join(rows: DataFrame, versions: DataFrame, key: str, position: str, row_id: str) -> DataFrame:

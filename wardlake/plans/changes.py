@@ -14,6 +14,7 @@ from wardlake.operators.capture import changed_key
 from wardlake.operators.envelopes import events, value_text
 from wardlake.plans.inputs import messages, output_lake, published_topics, read_input, source_tables
 from wardlake.runtime import union_all
+from wardlake.sources.lake import RAW
 
 BACKUP_TIME = datetime(2026, 5, 1)
 QUARTER_START = datetime(2026, 4, 1)
@@ -50,7 +51,7 @@ def trim_raw_history(
 ) -> DataFrame:
     """Store a log with all recent changes and only the surviving version of older rows, and list them."""
     trimmed = changes.trim_log(messages(spark, data_dir), TABLES, cutoff)
-    stored = output_lake(spark, output).table("raw", "trimmed_log").replace(trimmed)
+    stored = output_lake(spark, output).table(RAW, "trimmed_log").replace(trimmed)
     return events(stored, TABLES).select(
         *changes.ROW, "lsn", "op", "partition_no", "offset_no", value_text().alias("raw_value")
     )

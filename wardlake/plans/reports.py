@@ -14,6 +14,7 @@ from wardlake.functions.temporal import wall_clock
 from wardlake.hospital import REPORT_DATE
 from wardlake.operators.profiling import distribution
 from wardlake.plans.inputs import output_lake, read_input
+from wardlake.sources.lake import GOLD
 
 SCORING_START = date(2026, 3, 1)
 FORECAST_START = date(2026, 5, 4)
@@ -82,7 +83,7 @@ def patient_summary(spark: SparkSession, data_dir: str, run_date: date = REPORT_
 
 def build_star_schema(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the star schema, and return every appointment as read through it."""
-    store = output_lake(spark, output).store("gold", "star")
+    store = output_lake(spark, output).store(GOLD, "star")
     star_schema.build_star(store, *_read(spark, data_dir, *_ALL_THREE))
     return star_schema.read_visits(store)
 
@@ -90,7 +91,7 @@ def build_star_schema(spark: SparkSession, data_dir: str, output: str | None = N
 def distinct_patients_estimate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a sketch of the patients seen per department and month, and roll the stored sketches up."""
     sketches = reports.patient_sketches(read_input(spark, data_dir, "appointments"))
-    return reports.roll_up_sketches(output_lake(spark, output).table("gold", "patient_sketches").replace(sketches))
+    return reports.roll_up_sketches(output_lake(spark, output).table(GOLD, "patient_sketches").replace(sketches))
 
 
 def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

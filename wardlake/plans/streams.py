@@ -16,14 +16,15 @@ from pyspark.sql.streaming import StreamingQuery
 from wardlake.hospital import APPOINTMENTS, LAB_RESULTS, PATIENTS, REPORT_DATE, TABLES
 from wardlake.plans.inputs import change_log, output_lake, read_input
 from wardlake.runtime import small_frame, union_all
-from wardlake.sources.lake import BRONZE, LAYERS, SILVER, Lake
+from wardlake.sources.lake import BRONZE, LAYERS, RAW, SILVER, Lake
 from wardlake.spec import TableSpec, topics_of
 from wardlake.streaming import replay
+from wardlake.streaming.alerts import AbnormalAlerts
 from wardlake.streaming.current import CURRENT, CurrentCounts, CurrentTable, View
 from wardlake.streaming.evolution import added_columns, start_evolving_bronze
-from wardlake.streaming.lab_results import AbnormalAlerts, LabVisitPairs
-from wardlake.streaming.layers import RAW, output_name, read_layer, run_layers, start_layer, start_raw
+from wardlake.streaming.layers import output_name, read_layer, run_layers, start_layer, start_raw
 from wardlake.streaming.monitors import Bursts, DistinctChanges, HourlyCounts
+from wardlake.streaming.pairs import LabVisitPairs
 from wardlake.streaming.progress import RECORD_EVERY_SECONDS, ProgressRecorder
 from wardlake.streaming.runner import Streams, await_streams, every
 
@@ -208,7 +209,7 @@ def stream_join_labs_to_completions(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Pair each new lab result with the messages, at most 48 hours away, that complete its visit."""
-    lake, job = output_lake(spark, output), LabVisitPairs()
+    lake, job = output_lake(spark, output), LabVisitPairs(history=change_log(spark, data_dir))
     _replay_in_order(lake, data_dir, [LAB_RESULTS, APPOINTMENTS], batches, job.start)
     return job.read(lake)
 

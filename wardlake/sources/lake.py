@@ -12,7 +12,9 @@ from wardlake.runtime import small_frame
 from wardlake.sources.location import Location
 from wardlake.sources.store import Batch, TableFiles, TableStore
 
-BRONZE, SILVER = "bronze", "silver"
+RAW, BRONZE, SILVER, GOLD = "raw", "bronze", "silver", "gold"
+
+# The layers that every followed table has.
 LAYERS = (BRONZE, SILVER)
 
 

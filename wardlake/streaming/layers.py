@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardlake.operators.layers import apply_rule, bronze_rows, layer_rows, raw_rows
 from wardlake.runtime import persisted
-from wardlake.sources.lake import BRONZE, SILVER, DeltaTable, FileTable, Lake, LakeTable
+from wardlake.sources.lake import BRONZE, RAW, SILVER, DeltaTable, FileTable, Lake, LakeTable
 from wardlake.sources.location import Location
 from wardlake.sources.logs import no_messages
 from wardlake.sources.store import Batch, WriteConflict
@@ -19,7 +19,6 @@ from wardlake.spec import TableSpec
 from wardlake.streaming.progress import counted
 from wardlake.streaming.runner import Streams, await_streams
 
-RAW = "raw"
 BOTH_LAYERS = f"{BRONZE}_{SILVER}"
 
 
