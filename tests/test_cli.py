@@ -5,7 +5,9 @@ import pytest
 from tests.support import tuples
 from wardlake.cli import main
 from wardlake.hospital import TABLES
+from wardlake.operators.envelopes import events
 from wardlake.operators.validation import Check, Deployment
+from wardlake.sources.database import embedded_database
 from wardlake.sources.lake import Lake
 from wardlake.sources.logs import FileLog
 
@@ -82,6 +84,16 @@ def test_an_export_can_be_loaded_published_streamed_and_maintained(spark, site,
     assert "READ (snapshot)" in capsys.readouterr().out
 
 
+def test_files_go_through_a_database_into_a_snapshot_at_its_log_position(spark, site, tmp_path):
+    with embedded_database(spark) as database:
+        assert run(f"load --csv {site} --store {tmp_path}/source --jdbc-url {database.url}") == 0
+        assert run(f"validate --only tables --jdbc-url {database.url} --expect patients=2") == 0
+        snapshot = f"snapshot --jdbc-url {database.url} --log {tmp_path}/log"
+        assert (run(snapshot), run(f"{snapshot} --position 77")) == (1, 0)
+    published = events(FileLog(spark, f"{tmp_path}/log").read(), TABLES)
+    assert tuples(published, "row_id", "op", "lsn") == [(key, "r", 77) for key in (1, 2, 10, 20)]
+
+
 def test_a_stream_can_compact_its_own_tables(spark, site, tmp_path):
     log = f"--log {tmp_path}/log --tables patients"
     for position in (1, 2, 3):
