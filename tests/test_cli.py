@@ -2,11 +2,12 @@
 
 import pytest
 
-from tests.support import tuples
+from tests.support import tuples, write_parquet
 from wardlake.cli import main
 from wardlake.hospital import TABLES
 from wardlake.operators.envelopes import events
 from wardlake.operators.validation import Check, Deployment
+from wardlake.plans.quality import health_check_verdict
 from wardlake.sources.database import embedded_database
 from wardlake.sources.lake import Lake
 from wardlake.sources.logs import FileLog
@@ -62,6 +63,13 @@ def test_a_check_that_cannot_run_fails_alone(spark, site):
     ]
 
 
+def test_the_health_job_survives_a_missing_log(spark, tmp_path):
+    write_parquet(tmp_path / "patients.parquet", TABLES[0].schema, [{"patient_id": 1}])
+    verdicts = health_check_verdict(spark, str(tmp_path), expected_rows={"patients": 1})
+    passed = dict(tuples(verdicts, "check_name", "n_passed"))
+    assert passed == {"row_counts": 1, "topics_present": 0, "silver_layer": 0, "overall": 0}
+
+
 def test_an_export_can_be_loaded_published_streamed_and_maintained(spark, site, tmp_path, capsys):
     source, places = f"--store {tmp_path}/source", f"--log {tmp_path}/log --lake {tmp_path} --tables patients"
     assert run(f"export --store {site}/lake/source --csv {tmp_path}/csv") == 0
@@ -106,7 +114,7 @@ def test_a_stream_can_compact_its_own_tables(spark, site, tmp_path):
 @pytest.mark.parametrize(
     ("command", "message"),
     [
-        ("stream --log {site}/log --drain --separate-layers", "is fed by a stream whose checkpoint is not"),
+        ("stream --log {site}/log --drain --separate-layers", "already has rows, but there is no checkpoint"),
         ("backfill --log {site}/log --layer silver --first-day 2026-03-01 --last-day 2026-03-02", "not partitioned"),
         ("compact --layer bronze --table patient", "There is no table at"),
         ("health", "Name the source tables"),

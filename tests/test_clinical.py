@@ -75,6 +75,7 @@ def test_sketches_estimate_distinct_patients_at_every_grain(spark, tmp_path):
     [
         [round(random.Random(number).lognormvariate(4, 0.6), 1) for number in range(3000)] + [-900.0, 1e9],
         [0.1] * 30 + [1e6],
+        [5.0, 5.1] * 500 + [1e8, 2e8, 3e8, 1e200],
         [0.0] * 9 + [10.0],
         [1e9 + number / 8 for number in range(50)],
     ],

@@ -3,7 +3,7 @@
 import itertools
 import time
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 from unittest.mock import Mock
 
 import pytest
@@ -138,6 +138,9 @@ def test_late_changes_never_undo_newer_ones(streams, send, rewrite_share, max_pe
         await_streams([current.start(streams, "visits")])
         assert tuples(current.counts()) == tuples(current.read().groupBy("status").count()) == counts
     assert len(current.store.files("pending").folders) == (max_pending_batches if rewrite_share else 0)
+    current.merge_pending()
+    assert not current.store.files("pending").folders
+    assert tuples(current.read()) == [("completed", 11), ("completed", 12)]
 
 
 @pytest.mark.parametrize("horizon", [None, timedelta(days=14)])
@@ -185,6 +188,14 @@ def test_a_busy_appointment_is_salted_the_same_way_after_a_restart(streams, send
     assert len(pairs.inputFiles()) > 2
 
 
+def test_messages_without_a_real_broker_time_still_pair(streams, send):
+    unset = datetime(1969, 12, 31, 23, 59, 59, 999000)
+    send(APPOINTMENTS, visit("u", 1, 1), msg_time=unset)
+    send(LAB_RESULTS, envelope("c", {"result_id": 5, "appointment_id": 1}, 2), msg_time=unset)
+    await_streams([LabVisitPairs().start(streams)])
+    assert tuples(LabVisitPairs().read(streams.lake), "result_id", "lab_time") == [(5, unset)]
+
+
 def test_added_columns_survive_a_restart_and_may_have_any_name(streams, send):
     for fields in [{}, {"room": 4, "a.b`": {"x": 1}}, {"Room": "B", "": None}]:
         send(APPOINTMENTS, visit("c", len(fields), 1, **fields))
@@ -223,19 +234,24 @@ def test_a_resumed_replay_delivers_every_period_that_is_still_waiting(spark, awk
 
 
 @pytest.mark.parametrize("files", [1, 3])
-def test_a_replay_resumes_on_the_same_files_or_not_at_all(spark, streams, send, tmp_path, files):
-    def start(min_batches):
-        return replay.in_batches(streams.log, [PATIENTS.topic], str(tmp_path / "inbox"), min_batches)
-
-    for _ in range(files):
-        send(PATIENTS, None)
-    assert start(3).path == start(9).path
-    send(PATIENTS, None)
-    if files == 3:
-        assert start(9).read().count() == 4
-    else:
-        with pytest.raises(ValueError, match="has changed"):
-            start(3)
+def test_replayed_jobs_take_in_exactly_what_was_added_to_the_archive(spark, tmp_path, files):
+    def add_file(number):
+        rows = log_rows(APPOINTMENTS, [visit("u", 1, 1)] * 3, first_offset=3 * number)
+        path = tmp_path / "change_log.parquet" / f"part {number}.parquet"
+        write_parquet(path, MESSAGE_SCHEMA, [row | {"msg_key": b"k"} for row in rows])
+
+    for added, batches in [(range(files), 3), (range(files, files + 3), 2)]:
+        for number in added:
+            add_file(number)
+        hourly = jobs.stream_hourly_operation_counts(spark, str(tmp_path), f"{tmp_path}/hourly", batches)
+        bursts = jobs.stream_message_bursts(spark, str(tmp_path), f"{tmp_path}/bursts", batches)
+        assert tuples(hourly, "n_events") == tuples(bursts, "n_messages") == [(3 * added.stop,)]
+
+
+def test_replayed_jobs_can_share_one_lake(spark, awkward_dir, tmp_path):
+    for name in ("stream_current_abnormal_results", "stream_upsert_appointments"):
+        result = getattr(jobs, name)(spark, awkward_dir, str(tmp_path))
+        assert_same_rows(result, run_sql(sql_definitions()[name], awkward_dir))
 
 
 def test_progress_adds_up_to_what_was_read_and_stored(spark, awkward_dir):

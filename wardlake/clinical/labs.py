@@ -80,18 +80,19 @@ def complete_from_catalog(results: DataFrame, catalog: DataFrame) -> DataFrame:
 class _Trimming:
     """The state of one test: its values from ``low`` to ``high`` remain."""
 
+    n_values: int
     low: float = -math.inf
     high: float = math.inf
-    n_kept: int | None = None
+    n_kept: int = 0
     drops: int = 0
     mean: float = math.nan
     deviation: float = math.nan
     settled: bool = False
 
-    def advance(self, n_kept: int, mean: float, variance: float, lowest: float, highest: float) -> None:
+    def advance(self, n_kept: int, mean: float, deviation: float, lowest: float, highest: float) -> None:
         """Take in the statistics of the remaining values, and narrow the range if it holds outliers."""
         self.n_kept = n_kept
-        self.mean, self.deviation = (lowest, 0.0) if lowest == highest else (mean, math.sqrt(max(variance, 0)))
+        self.mean, self.deviation = (lowest, 0.0) if lowest == highest else (mean, deviation)
         reach = OUTLIER_DEVIATIONS * self.deviation * _TIE_MARGIN
         if lowest < self.mean - reach or highest > self.mean + reach:
             self.low, self.high = max(lowest, self.mean - reach), min(highest, self.mean + reach)
@@ -104,25 +105,23 @@ def usual_ranges(results: DataFrame, catalog: DataFrame) -> DataFrame:
     """Estimate each listed test's usual range by dropping outliers until none is left.
 
     The results are read once, into a count per test and value. What remains of a test is always an
-    interval, so each further pass is one aggregate over those counts, for all unsettled tests at once.
+    interval, so each further pass only aggregates those counts, for all unsettled tests at once.
     """
     finite = results.where(is_finite(F.col("result_value")))
     counts = finite.groupBy("test_name", "unit", F.col("result_value").alias("value")).count()
     counts = lookup(counts, Dimension(catalog, ["test_name", "unit"], "left_semi"), spread_by=["value"])
     counts = stage(counts, "value-counts")
 
-    # Squares are summed around the median, which keeps the variance accurate for large values.
-    start = counts.groupBy("test_name").agg(F.sum("count"), F.percentile_approx("value", 0.5))
-    tests = {name: (n_values, centre) for name, n_values, centre in start.limit(MAX_CATALOG_TESTS + 1).collect()}
-    if len(tests) > MAX_CATALOG_TESTS:
+    sizes = counts.groupBy("test_name").sum("count").take(MAX_CATALOG_TESTS + 1)
+    if len(sizes) > MAX_CATALOG_TESTS:
         raise ValueError(f"More than {MAX_CATALOG_TESTS} tests; pass the catalog in parts")
 
-    states = {name: _Trimming() for name in tests}
-    while limits := [(name, tests[name][1], s.low, s.high) for name, s in states.items() if not s.settled]:
+    states = {name: _Trimming(n_values) for name, n_values in sizes}
+    while limits := [(name, state.low, state.high) for name, state in states.items() if not state.settled]:
         for name, *statistics in _remaining_statistics(counts, limits).collect():
             states[name].advance(*statistics)
 
-    rows = [(name, tests[name][0], s.n_kept, s.drops, s.mean, s.deviation) for name, s in states.items()]
+    rows = [(name, s.n_values, s.n_kept, s.drops, s.mean, s.deviation) for name, s in states.items()]
     schema = "test_name string, n_values bigint, n_kept bigint, n_rounds int, mean_value double, sd_value double"
     mean, reach = F.col("mean_value"), USUAL_DEVIATIONS * F.col("sd_value")
     return (
@@ -133,18 +132,25 @@ def usual_ranges(results: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def _remaining_statistics(counts: DataFrame, limits: list[tuple]) -> DataFrame:
-    """Per test, the count, mean, variance and extremes of the values within its limits."""
-    bounds = small_frame(counts.sparkSession, limits, "test_name string, centre double, low double, high double")
+    """Per test, the count, mean, standard deviation and extremes of the values within its limits.
+
+    Distances are taken from the mean and in units of the range, so that a wild outlier can neither drown
+    the other values in floating-point error nor overflow when it is squared.
+    """
+    bounds = small_frame(counts.sparkSession, limits, "test_name string, low double, high double")
+    remaining = counts.join(F.broadcast(bounds), "test_name").where("value BETWEEN low AND high")
+    count, value = F.col("count"), F.col("value")
+    totals = remaining.groupBy("test_name").agg(
+        F.sum(count).alias("n"),
+        (F.sum(count * value) / F.sum(count)).alias("mean"),
+        F.min(value).alias("lowest"),
+        F.max(value).alias("highest"),
+    )
+    span = F.col("highest") - F.col("lowest")
+    squares = F.sum(count * F.try_divide(value - F.col("mean"), span) ** 2)
     return (
-        counts.join(F.broadcast(bounds), "test_name")
-        .where("value BETWEEN low AND high")
-        .groupBy("test_name", "centre")
-        .agg(
-            F.expr("sum(count) AS n"),
-            F.expr("sum(count * (value - centre)) / sum(count) AS shift"),
-            F.expr("sum(count * pow(value - centre, 2)) / sum(count) AS square"),
-            F.expr("min(value) AS lowest"),
-            F.expr("max(value) AS highest"),
-        )
-        .selectExpr("test_name", "n", "centre + shift", "square - shift * shift", "lowest", "highest")
+        remaining.join(F.broadcast(totals), "test_name")
+        .groupBy(totals.columns)
+        .agg((span * F.sqrt(squares / F.col("n"))).alias("deviation"))
+        .select("test_name", "n", "mean", "deviation", "lowest", "highest")
     )

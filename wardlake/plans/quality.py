@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from datetime import date
 
@@ -19,19 +20,24 @@ from wardlake.runtime import concurrently, union_all
 from wardlake.sources.lake import SILVER
 from wardlake.spec import TableSpec
 
+logger = logging.getLogger(__name__)
+
 # The size of each table after the hospital's initial load.
 INITIAL_ROWS = {PATIENTS.name: 100, APPOINTMENTS.name: 500, LAB_RESULTS.name: 200}
 
 
 def _deployment(spark: SparkSession, data_dir: str, output: str | None, expected_rows: Mapping[str, int]) -> Deployment:
-    """The inputs and the lake at ``output``. Without one, a silver layer is first built from the log."""
+    """The inputs and the lake at ``output``, into which the silver tables that it lacks are first built."""
     log, lake = change_log(spark, data_dir), output_lake(spark, output)
 
     def build_silver(table: TableSpec) -> None:
-        lake.table(SILVER, table.name).append(silver_rows(log.read(), table, REPORT_DATE))
+        try:
+            if not (silver := lake.table(SILVER, table.name)).exists():
+                silver.append(silver_rows(log.read(), table, REPORT_DATE))
+        except Exception as error:
+            logger.error("Could not build silver %s, so its check will fail: %s", table.name, error)
 
-    if output is None:
-        concurrently(spark, build_silver, TABLES)
+    concurrently(spark, build_silver, TABLES)
     return Deployment(spark, TABLES, lambda table: read_input(spark, data_dir, table.name), expected_rows, log, lake)
 
 

@@ -6,12 +6,11 @@ A large archive is replayed in as many micro-batches as its size calls for, and
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from wardlake.hospital import APPOINTMENTS, LAB_RESULTS, PATIENTS, REPORT_DATE, TABLES
 from wardlake.plans.inputs import change_log, output_lake, read_input
@@ -38,16 +37,24 @@ def _from_archive(spark: SparkSession, data_dir: str, output: str | None) -> Str
 def _replayed(
     spark: SparkSession, data_dir: str, output: str | None, tables: Sequence[TableSpec], batches: int
 ) -> Streams:
+    """Jobs that follow the same tables into one lake share an inbox, each with its own progress."""
     lake = output_lake(spark, output)
-    return Streams(replay.in_batches(change_log(spark, data_dir), topics_of(tables), lake.path("inbox"), batches), lake)
+    inbox = lake.path("inbox", "-".join(table.name for table in tables))
+    return Streams(replay.in_batches(change_log(spark, data_dir), topics_of(tables), inbox, batches), lake)
 
 
-def _replay_in_order(
-    lake: Lake, data_dir: str, tables: Sequence[TableSpec], batches: int, start: Callable[[Streams], StreamingQuery]
-) -> None:
-    archive = change_log(lake.spark, data_dir)
-    for log in replay.in_arrival_order(archive, topics_of(tables), lake.path("inbox"), batches):
-        await_streams([start(Streams(log, lake))])
+def _run_in_order(
+    job: Bursts | LabVisitPairs, lake: Lake, data_dir: str, tables: Sequence[TableSpec], batches: int
+) -> DataFrame:
+    archive, inbox = change_log(lake.spark, data_dir), lake.path("inbox", *job.PLACE)
+    for log in replay.in_arrival_order(archive, topics_of(tables), inbox, batches):
+        await_streams([job.start(Streams(log, lake))])
+    return job.read(lake)
+
+
+def _run(job: AbnormalAlerts | DistinctChanges | HourlyCounts, streams: Streams) -> DataFrame:
+    await_streams([job.start(streams)])
+    return job.read(streams.lake)
 
 
 def _run_layer(streams: Streams, table: TableSpec, layer: str, run_date: date | None = None) -> DataFrame:
@@ -139,6 +146,7 @@ def stream_progress_report(
 def _keep_current(kind: type[CurrentTable], view: View, name: str, streams: Streams) -> CurrentTable:
     current = kind(streams.lake.store(CURRENT, name), view)
     await_streams([current.start(streams, name)])
+    current.merge_pending()
     return current
 
 
@@ -172,28 +180,22 @@ def stream_drop_redeliveries(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Store every change of the three topics exactly once, however late its copies come."""
-    streams, job = _replayed(spark, data_dir, output, TABLES, batches), DistinctChanges(TABLES)
-    await_streams([job.start(streams)])
-    return job.read(streams.lake)
+    return _run(DistinctChanges(TABLES), _replayed(spark, data_dir, output, TABLES, batches))
 
 
 def stream_hourly_operation_counts(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Count events per table, operation and hour of commit, late ones included."""
-    streams, job = _replayed(spark, data_dir, output, TABLES, batches), HourlyCounts(TABLES)
-    await_streams([job.start(streams)])
-    return job.read(streams.lake)
+    return _run(HourlyCounts(TABLES), _replayed(spark, data_dir, output, TABLES, batches))
 
 
 def stream_abnormal_result_alerts(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Store an alert for each abnormal result message, with whom to call and who treated them."""
-    streams = _replayed(spark, data_dir, output, [LAB_RESULTS], batches)
     job = AbnormalAlerts(lambda table: read_input(spark, data_dir, table.name))
-    await_streams([job.start(streams)])
-    return job.read(streams.lake)
+    return _run(job, _replayed(spark, data_dir, output, [LAB_RESULTS], batches))
 
 
 def stream_bronze_schema_evolution(
@@ -209,15 +211,12 @@ def stream_join_labs_to_completions(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Pair each new lab result with the messages, at most 48 hours away, that complete its visit."""
-    lake, job = output_lake(spark, output), LabVisitPairs(history=change_log(spark, data_dir))
-    _replay_in_order(lake, data_dir, [LAB_RESULTS, APPOINTMENTS], batches, job.start)
-    return job.read(lake)
+    job = LabVisitPairs(history=change_log(spark, data_dir))
+    return _run_in_order(job, output_lake(spark, output), data_dir, [LAB_RESULTS, APPOINTMENTS], batches)
 
 
 def stream_message_bursts(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Find bursts of three or more messages for one key with at most 30 minutes between them."""
-    lake, job = output_lake(spark, output), Bursts(TABLES)
-    _replay_in_order(lake, data_dir, TABLES, batches, job.start)
-    return job.read(lake)
+    return _run_in_order(Bursts(TABLES), output_lake(spark, output), data_dir, TABLES, batches)

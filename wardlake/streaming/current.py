@@ -92,14 +92,23 @@ class CurrentTable:
         if fresh.folders:
             self.store.commit(replace=self._next_tables(fresh), batch=batch, based_on=start)
 
+    def merge_pending(self) -> None:
+        """Merge what has been set aside, however little. Call it while the stream is stopped."""
+        start = self.store.latest()
+        if _PENDING in start.tables and start.tables[_PENDING].folders:
+            self.store.commit(replace=self._merged_with(start.tables[_PENDING]), based_on=start)
+
+    def _merged_with(self, pending: TableFiles) -> dict[str, TableFiles]:
+        rows = _newest(self.store.read(_MERGED), self.store.scan(pending))
+        return {_MERGED: self.store.write(_MERGED, rows), _PENDING: TableFiles(pending.schema)}
+
     def _next_tables(self, fresh: TableFiles) -> dict[str, TableFiles]:
-        store, nothing = self.store, TableFiles(fresh.schema)
+        store = self.store
         if not store.has(_MERGED):
-            return {_MERGED: fresh, _PENDING: nothing}
+            return {_MERGED: fresh, _PENDING: TableFiles(fresh.schema)}
         pending = store.files(_PENDING).plus(fresh)
-        merged_rows, pending_rows = store.read(_MERGED), store.scan(pending)
-        if estimated_bytes(pending_rows) >= self.rewrite_share * estimated_bytes(merged_rows):
-            return {_MERGED: store.write(_MERGED, _newest(merged_rows, pending_rows)), _PENDING: nothing}
+        if estimated_bytes(store.scan(pending)) >= self.rewrite_share * estimated_bytes(store.read(_MERGED)):
+            return self._merged_with(pending)
         return {_PENDING: self._fold(pending) if len(pending.folders) > self.max_pending_batches else pending}
 
     def _fold(self, pending: TableFiles) -> TableFiles:

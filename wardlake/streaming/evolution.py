@@ -18,7 +18,7 @@ from wardlake.streaming.layers import output_name
 from wardlake.streaming.runner import Streams
 
 # More new fields than this in one batch means that a source uses data as field names; the stream fails.
-MAX_NEW_FIELDS = 2000
+MAX_NEW_FIELDS = 10_000
 
 _FIELD_NAME = "field_name"
 _ESCAPED = "field_hex_"

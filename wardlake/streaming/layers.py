@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardlake.operators.layers import apply_rule, bronze_rows, layer_rows, raw_rows
 from wardlake.runtime import persisted
-from wardlake.sources.lake import BRONZE, RAW, SILVER, DeltaTable, FileTable, Lake, LakeTable
+from wardlake.sources.lake import BRONZE, RAW, SILVER, DeltaTable, Lake, LakeTable
 from wardlake.sources.location import Location
 from wardlake.sources.logs import no_messages
 from wardlake.sources.store import Batch, WriteConflict
@@ -88,12 +88,11 @@ def read_layer(lake: Lake, layer: str, table: TableSpec) -> DataFrame:
 
 
 def _checkpoint_for(lake: Lake, layer: str, table: TableSpec, *targets: LakeTable) -> str:
-    """The stream's checkpoint. A new one would read the log again, so it may not take over a fed table."""
+    """The stream's checkpoint. A new one reads the log from its start, so its tables must be new too."""
     checkpoint = lake.checkpoint(layer, table.name)
     for target in targets:
-        is_fed = target.store.latest().batch if isinstance(target, FileTable) else target.exists()
-        if is_fed and not Location(lake.spark, checkpoint).exists():
-            raise WriteConflict(f"{target.location.path} is fed by a stream whose checkpoint is not {checkpoint}")
+        if target.exists() and not Location(lake.spark, checkpoint).exists():
+            raise WriteConflict(f"{target.location.path} already has rows, but there is no checkpoint at {checkpoint}")
     return checkpoint
 
 

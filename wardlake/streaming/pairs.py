@@ -123,11 +123,13 @@ class LabVisitPairs:
         return pairs.select(PAIR_SCHEMA.fieldNames())
 
     def _side(self, images: DataFrame, side: str, *fields: str) -> DataFrame:
+        # A watermark starts at 1970, so earlier times, which an unset clock gives, would count as late.
+        arrived = F.greatest(as_instant(F.col("msg_time")), F.timestamp_seconds(F.lit(1)))
         return images.select(
             F.col("partition_no").alias(f"{side}_partition"),
             F.col("offset_no").alias(f"{side}_offset"),
             F.col("msg_time").alias(f"{side}_time"),
-            as_instant(F.col("msg_time")).alias(f"{side}_at"),
+            arrived.alias(f"{side}_at"),
             F.col("image.appointment_id").alias(f"{side}_appointment"),
             *(f"image.{name}" for name in fields),
         ).withWatermark(f"{side}_at", f"{micros_in(self.lateness)} microseconds")

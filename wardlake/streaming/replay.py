@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from wardlake.runtime import (
     use_all_cores,
 )
 from wardlake.sources.location import Location
-from wardlake.sources.logs import MESSAGE_ID, FileLog
+from wardlake.sources.logs import MESSAGE_ID, MESSAGE_SCHEMA, FileLog
 from wardlake.sources.store import TableFiles, TableStore
 
 # A batch gives each task slot about this much of the archive, which bounds its state and the cost of a retry.
@@ -30,9 +31,10 @@ BATCH_BYTES_PER_SLOT = 128 << 20
 # Up to this many periods, each task keeps a file open for every one instead of sorting its messages, and
 # buffers one small row group per file. With more periods, the messages are clustered first.
 _FEW_PERIODS = 8
-_ROW_GROUP_BYTES = 16 << 20
+_OPEN_FILE_PER_PERIOD = {"spark.sql.maxConcurrentOutputFileWriters": str(_FEW_PERIODS + 1)}
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(16 << 20)}
 
-_IN_PLACE = "archive"
+_DELIVERY = "delivery"
 
 
 def paced(archive: FileLog, min_batches: int = 1) -> FileLog:
@@ -48,15 +50,18 @@ def in_batches(archive: FileLog, topics: Sequence[str], inbox: str, min_batches:
     Only an archive with fewer files than that is copied: it is split into ``inbox``. The choice is
     recorded there, because a stream that resumes must meet the same files again.
     """
-    messages, store = archive.read(topics), TableStore(archive.spark, inbox)
-    if not store.latest().tables and file_count(messages) >= min_batches:
-        store.commit(replace={_IN_PLACE: store.existing_files(archive.path, messages.schema)})
-    if store.has(_IN_PLACE):
+    messages, target = archive.read(topics), _Inbox(archive, inbox)
+    if target.is_bypassed(by_default=file_count(messages) >= min_batches):
         return paced(archive, min_batches)
     worthwhile = estimated_bytes(messages) // (min_batches * MIN_TASK_BYTES)
     files_per_batch = max(1, min(worthwhile, archive.spark.sparkContext.defaultParallelism))
-    files = _copy_once(store, archive, messages.repartition(min_batches * files_per_batch, *MESSAGE_ID))
-    return FileLog(archive.spark, store.paths(files)[0], files_per_batch)
+
+    def split(new: DataFrame) -> DataFrame:
+        return new.repartition(min_batches * files_per_batch, *MESSAGE_ID).withColumn(_DELIVERY, F.lit(0))
+
+    for number in target.copy_new_files(topics, split):
+        target.deliver(number)
+    return FileLog(archive.spark, inbox, files_per_batch)
 
 
 def in_arrival_order(archive: FileLog, topics: Sequence[str], inbox: str, min_batches: int) -> Iterator[FileLog]:
@@ -70,23 +75,18 @@ def in_periods(archive: FileLog, topics: Sequence[str], inbox: str, cut_micros:
     """Add one period of messages to ``inbox`` at a time, and yield the grown log for a stream to work off.
 
     Spark takes files in the order of their modification times, which says nothing about the messages
-    in them, so this is how a stream with a watermark gets an archive in order. The archive is read once,
-    into a folder that streams ignore. A later call continues with the periods still waiting there.
+    in them, so this is how a stream with a watermark gets an archive in order.
     """
-    spark, folder = archive.spark, Location(archive.spark, inbox)
-    messages = use_all_cores(archive.read(topics), *MESSAGE_ID)
-    messages = with_range_number(messages, "period", epoch_micros(F.col("msg_time")), cut_micros)
-    if len(cut_micros) >= _FEW_PERIODS:
-        messages = messages.hint("rebalance", "period")
-    store = TableStore(spark, f"{inbox}/_waiting", options={"parquet.block.size": str(_ROW_GROUP_BYTES)})
-    with session_defaults(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(_FEW_PERIODS + 1)}):
-        files = _copy_once(store, archive, messages, partition_by="period")
-
-    waiting = {int(period): store.root / path for path, period in files.folders.items()}
-    for number in range(max([len(cut_micros), *waiting]) + 1):
-        if number in waiting and waiting[number].exists():
-            waiting[number].move_to(folder / f"period-{number}")
-        yield FileLog(spark, inbox)
+
+    def split(new: DataFrame) -> DataFrame:
+        time = epoch_micros(F.col("msg_time"))
+        periods = with_range_number(use_all_cores(new, *MESSAGE_ID), _DELIVERY, time, cut_micros)
+        return periods if len(cut_micros) < _FEW_PERIODS else periods.hint("rebalance", _DELIVERY)
+
+    target = _Inbox(archive, inbox)
+    for number in target.copy_new_files(topics, split):
+        target.deliver(number)
+        yield FileLog(archive.spark, inbox)
 
 
 def _batch_count(messages: DataFrame, min_batches: int) -> int:
@@ -94,11 +94,42 @@ def _batch_count(messages: DataFrame, min_batches: int) -> int:
     return max(min_batches, math.ceil(estimated_bytes(messages) / batch_bytes))
 
 
-def _copy_once(store: TableStore, archive: FileLog, messages: DataFrame, partition_by: str | None = None) -> TableFiles:
-    """Write the messages, unless an earlier run has copied the same archive."""
-    name = f"copy-of-{estimated_bytes(archive.read())}-bytes"
-    if not store.latest().tables:
-        store.commit(replace={name: store.write(name, messages, partition_by)})
-    if not store.has(name):
-        raise ValueError(f"{archive.path} has changed since its replay began; replay it into a new output")
-    return store.files(name)
+class _Inbox:
+    """A folder that streams follow, and numbered deliveries for it that wait where streams do not look.
+
+    It remembers which archive files it has copied, so a later run continues with what is waiting or new.
+    """
+
+    def __init__(self, archive: FileLog, path: str):
+        self._archive = archive
+        self._folder = Location(archive.spark, path)
+        self._store = TableStore(archive.spark, f"{path}/_waiting", options=_SMALL_ROW_GROUPS)
+
+    def is_bypassed(self, by_default: bool) -> bool:
+        """Whether streams read the archive itself. The first call decides that for good."""
+        if by_default and not self._store.latest().tables:
+            self._store.commit(replace={"in_place": self._store.existing_files(self._archive.path, MESSAGE_SCHEMA)})
+        return self._store.has("in_place")
+
+    def copy_new_files(self, topics: Sequence[str], split: Callable[[DataFrame], DataFrame]) -> range:
+        """Copy messages into the deliveries that ``split`` numbers from 0. Returns the numbers of all so far."""
+        store = self._store
+        copied = store.files("copied", MESSAGE_SCHEMA).folders
+        new = {path: "" for path in map(unquote, self._archive.read().inputFiles()) if path not in copied}
+        if new:
+            files = TableFiles(MESSAGE_SCHEMA, new)
+            messages = split(store.scan(files).where(F.col("topic").isin(*topics)))
+            messages = messages.withColumn(_DELIVERY, F.col(_DELIVERY) + self._count())
+            with session_defaults(store.spark, _OPEN_FILE_PER_PERIOD):
+                store.commit(append={"copied": files, "deliveries": store.write("deliveries", messages, _DELIVERY)})
+        self._folder.make_folder()
+        return range(self._count())
+
+    def deliver(self, number: int) -> None:
+        """Let streams see a delivery, unless it is empty or they already do."""
+        for path in self._store.files("deliveries").only([str(number)]).folders:
+            if (waiting := self._store.root / path).exists():
+                waiting.move_to(self._folder / f"delivery-{number}")
+
+    def _count(self) -> int:
+        return 1 + max(map(int, self._store.files("deliveries", MESSAGE_SCHEMA).folders.values()), default=-1)
