@@ -2,7 +2,7 @@ import pytest
 
 from tests.awkward import awkward_tables
 from tests.support import session_settings, start_session, write_inputs
-from wardlake.operators import ordered
+from wardlake.operators import joins, ordered
 from wardlake.streaming import pairs
 
 
@@ -20,6 +20,7 @@ def awkward_dir(tmp_path_factory):
 def large_table_plans(spark, monkeypatch):
     """Run tiny tables the way large ones run: joins are salted and ordered groups are sliced."""
     monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", 4)
+    monkeypatch.setattr(joins, "HOT_SAMPLE", 1.0)
     monkeypatch.setattr(pairs, "HISTORY_SAMPLE", 1.0)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

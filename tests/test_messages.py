@@ -7,10 +7,11 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from tests.support import START, START_MS, assert_same_rows, envelope, frame, log_frame, tuples
-from wardlake.hospital import APPOINTMENTS, ID, NUMBER, PATIENTS, REPORT_DATE, TABLES, TEXT
+from wardlake.hospital import APPOINTMENTS, ID, LAB_RESULTS, NUMBER, PATIENTS, REPORT_DATE, TABLES, TEXT
 from wardlake.operators import capture, changes, topics
-from wardlake.operators.envelopes import classify, image_schema
+from wardlake.operators.envelopes import classify, image_schema, mentioning
 from wardlake.operators.layers import bronze_rows, raw_as_messages, raw_rows, silver_rows
+from wardlake.operators.offsets import missing_offsets
 from wardlake.plans.capture import snapshot_diff_events, snapshot_to_topics
 from wardlake.plans.changes import repair_log_from_source
 from wardlake.plans.inputs import change_log, messages, read_input, source_tables
@@ -153,4 +154,14 @@ def test_a_file_log_continues_its_offsets_without_gaps(spark, tmp_path):
     for tasks in (2, 3):
         log.publish("t", spark.range(0, 10, 1, tasks).selectExpr("binary(NULL) msg_key", "binary('{}') msg_value"))
     assert log.read().select("partition_no", "offset_no").distinct().count() == 20
-    assert topics.missing_offsets(log.read()).isEmpty()
+    assert missing_offsets(log.read()).isEmpty()
+
+
+def test_skipping_unparsed_messages_loses_no_spelling_of_a_qualifying_value(spark):
+    statuses = ['"completed"', '"\\u0063ompleted"', '"comp\\u006Ceted"', '"scheduled","notes":"completed"', '"no_show"']
+    flags = ["true", " \n\ttrue ", '"true"', 'false,"checked":true', "false"]
+    cases = [(APPOINTMENTS, "status", statuses, 3), (LAB_RESULTS, "is_abnormal", flags, 2)]
+    for table, field, values, qualifying in cases:
+        log = log_frame(spark, table, [f'{{"after":{{"{field}":{value}}}}}' for value in values])
+        assert tuples(silver_rows(log, table, extra=["offset_no"]), "offset_no") == [(n,) for n in range(qualifying)]
+        assert mentioning(log, table.rule.marker).count() == qualifying + 1

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import secrets
 
 from pyspark.sql import Column, DataFrame
@@ -42,3 +43,15 @@ def with_json_object(rows: DataFrame, name: str, text: Column, fields: StructTyp
 
     # Exploding a one-element array keeps the optimizer from copying the parse into later filters.
     return rows.withColumn(name, F.transform(F.array(typed), sole_object)).withColumn(name, F.explode_outer(name))
+
+
+def may_hold(text: Column, value: str | bool) -> Column:
+    """False only where no field of the JSON text can have the word or flag ``value``.
+
+    Searching costs a small fraction of parsing, so selective jobs do it first (Palkar et al., "Filter
+    Before You Parse", 2018). Text with a Unicode escape could spell any word, and so always passes.
+    """
+    if isinstance(value, bool):
+        literal = json.dumps(value)
+        return text.contains(literal) & text.rlike(f'{literal}[^"]')
+    return text.contains(value) | text.contains("\\u") if value.isidentifier() else F.lit(True)

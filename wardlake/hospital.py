@@ -69,10 +69,10 @@ APPOINTMENTS = TableSpec(
     topic_prefix=TOPIC_PREFIX,
     parents={"patient_id": PATIENTS},
     summary_columns=("appointment_id", "patient_id", "department", "status"),
-    rule=SilverRule(
+    rule=SilverRule.matching(
         name="appointments_completed",
-        reads=("status",),
-        keep=lambda row, _: row["status"] == COMPLETED,
+        column="status",
+        value=COMPLETED,
         columns=("appointment_id", "patient_id", "department", "doctor_name", "status"),
     ),
 )
@@ -95,10 +95,10 @@ LAB_RESULTS = TableSpec(
     topic_prefix=TOPIC_PREFIX,
     parents={"patient_id": PATIENTS, "appointment_id": APPOINTMENTS},
     summary_columns=("result_id", "patient_id", "test_name", "is_abnormal"),
-    rule=SilverRule(
+    rule=SilverRule.matching(
         name="lab_results_abnormal",
-        reads=("is_abnormal",),
-        keep=lambda row, _: row["is_abnormal"],
+        column="is_abnormal",
+        value=True,
         columns=(
             "result_id",
             "patient_id",

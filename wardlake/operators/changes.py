@@ -18,7 +18,8 @@ from wardlake.functions.temporal import from_epoch_millis, millis_at
 from wardlake.functions.values import differing_columns, with_finite_numbers
 from wardlake.functions.wire import from_wire
 from wardlake.operators.capture import diff_versions, publish_changes
-from wardlake.operators.envelopes import DELETE, events, followed
+from wardlake.operators.envelopes import DELETE, events, followed, table_events
+from wardlake.operators.offsets import pick_messages
 from wardlake.runtime import concurrently, stage
 from wardlake.sources.logs import MESSAGE_ID, MessageLog
 from wardlake.spec import TableSpec
@@ -55,28 +56,37 @@ def lowest_per_group(rows: DataFrame, keys: Sequence[str], rank: Column, columns
 
 def changes(event_rows: DataFrame, *columns: str) -> DataFrame:
     """One row per change: ``ROW``, ``lsn``, ``op`` and the named columns of its first copy."""
-    return lowest_per_group(event_rows, [*ROW_KEY, "lsn"], F.struct(*ARRIVAL), ["op", *columns])
+    return lowest_per_group(event_rows, [*_row_key(event_rows), "lsn"], F.struct(*ARRIVAL), ["op", *columns])
 
 
 def last_changes(event_rows: DataFrame, *columns: str) -> DataFrame:
     """Like ``changes``, but only each row's last one, which may be a delete."""
-    return lowest_per_group(event_rows, ROW_KEY, newest_first(), ["lsn", "op", *columns])
+    return lowest_per_group(event_rows, _row_key(event_rows), newest_first(), ["lsn", "op", *columns])
+
+
+def _row_key(event_rows: DataFrame) -> list[str]:
+    """One table's events are grouped by ``row_id`` alone, so joining them on it takes no further shuffle."""
+    return [name for name in ROW_KEY if name in event_rows.columns]
 
 
 def _changes_where(event_rows: DataFrame, condition: Column) -> DataFrame:
-    """Filter on the commit time of each change's first copy, so that a redelivery cannot stand in for it."""
-    return changes(event_rows, "commit_ms", "image", *ARRIVAL).where(condition)
+    """Filter on the commit time of each change's first copy, so that a redelivery cannot stand in for it.
+
+    A copy that fails the condition can only rule others out, so it is shuffled without its image.
+    """
+    slim = event_rows.withColumn("image", F.when(condition, F.col("image")))
+    return changes(slim, "commit_ms", "image", *ARRIVAL).where(condition)
 
 
 def change_feed(messages: DataFrame, table: TableSpec) -> DataFrame:
     """Every change with typed columns. Unlike bronze it has deletes and no redeliveries."""
-    found = changes(events(messages, [table], table.columns), "commit_ms", "image")
+    found = changes(table_events(messages, table), "commit_ms", "image")
     return found.select("op", "lsn", committed_at(), *decoded(table))
 
 
 def table_state(messages: DataFrame, table: TableSpec, as_of: datetime | None = None) -> DataFrame:
     """The table as its log has it, now or at a past commit time, with each row's ``lsn`` and ``committed_at``."""
-    known = events(messages, [table], table.columns)
+    known = table_events(messages, table)
     if as_of is not None:
         known = _changes_where(known, F.col("commit_ms") <= millis_at(as_of))
     return last_changes(known, "commit_ms", "image").where(is_live()).select(*decoded(table), "lsn", committed_at())
@@ -84,7 +94,7 @@ def table_state(messages: DataFrame, table: TableSpec, as_of: datetime | None =
 
 def roll_forward(backup: DataFrame, messages: DataFrame, table: TableSpec, since: datetime) -> DataFrame:
     """Apply the changes committed from ``since`` on. ``action`` is kept, updated or inserted."""
-    later = _changes_where(events(messages, [table], table.columns), F.col("commit_ms") >= millis_at(since))
+    later = _changes_where(table_events(messages, table), F.col("commit_ms") >= millis_at(since))
     untouched = F.col("op").isNull()
     action = F.when(untouched, "kept").when(F.col("stored").isNull(), "inserted").otherwise("updated")
     return (
@@ -101,7 +111,7 @@ def reconcile(rows: DataFrame, messages: DataFrame, table: TableSpec) -> DataFra
     in_both = stored.isNotNull() & logged.isNotNull()
     kind = F.when(in_both, "different").when(logged.isNull(), "missing_in_log").otherwise("extra_in_log")
     return (
-        _beside_last_changes(rows, events(messages, [table], table.columns), table)
+        _beside_last_changes(rows, table_events(messages, table), table)
         .where(~stored.eqNullSafe(logged))
         .select(
             F.lit(table.name).alias("table_name"),
@@ -123,7 +133,7 @@ def repair_log(
     """
 
     def compare(table: TableSpec) -> tuple[DataFrame, int]:
-        last = stage(last_changes(events(messages, [table], table.columns), "image"), "last-changes")
+        last = stage(last_changes(table_events(messages, table), "image"), "last-changes")
         needed = diff_versions(last.where(is_live()).select(decoded(table)), with_finite_numbers(sources[table]), table)
         return stage(needed, "repairs"), last.select(F.max("lsn")).first()[0] or 0
 
@@ -144,7 +154,7 @@ def _beside_last_changes(rows: DataFrame, event_rows: DataFrame, table: TableSpe
 def trim_log(messages: DataFrame, tables: Sequence[TableSpec], cutoff: datetime) -> DataFrame:
     """The messages worth keeping: all changes from ``cutoff`` on, and each row's live version before it.
 
-    The choice is made on narrow rows, so the message bodies are shuffled at most once.
+    The choice is made on narrow rows, without the message bodies.
     """
     is_recent = F.col("commit_ms") >= millis_at(cutoff)
     found = changes(events(messages, tables), "commit_ms", *MESSAGE_ID)
@@ -152,4 +162,4 @@ def trim_log(messages: DataFrame, tables: Sequence[TableSpec], cutoff: datetime)
     grouped = found.withColumn("recent_lsn", F.when(is_recent, F.col("lsn")))
     winners = lowest_per_group(grouped, [*ROW_KEY, "recent_lsn"], F.bitwise_not("lsn"), ["op", *MESSAGE_ID])
     kept = winners.where(F.col("recent_lsn").isNotNull() | is_live())
-    return followed(messages, tables).join(kept, MESSAGE_ID, "left_semi").select(messages.columns)
+    return pick_messages(followed(messages, tables), kept).select(messages.columns)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.joins import Dimension, lookup
-from wardlake.runtime import stage
+from wardlake.runtime import measured, stage
 
 _EDGE = ["high", "low"]
 
@@ -23,7 +23,7 @@ def link_by_shared_key(keys: DataFrame) -> DataFrame:
         .where(F.col("low") < F.col("highest"))
         .drop("highest")
     )
-    linked = lookup(keys, Dimension(shared, ["key"], "inner"), spread_by=["id"])
+    linked = lookup(keys, Dimension(measured(shared, "shared-keys"), ["key"], "inner"), spread_by=["id"])
     return _edges(linked.select("id", "low"))
 
 

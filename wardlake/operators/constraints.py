@@ -4,48 +4,51 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from wardlake.functions.cells import is_missing, parse_cell
 from wardlake.functions.values import any_of
 from wardlake.operators.joins import Dimension, lookup
-from wardlake.runtime import union_all
+from wardlake.runtime import fits_broadcast, measured, union_all
 from wardlake.spec import TableSpec
 
 
-def with_parent_flags(
+def with_orphan_flag(
     rows: DataFrame, table: TableSpec, parent_rows: Callable[[TableSpec], DataFrame], spread_by: Sequence[str]
 ) -> DataFrame:
-    """Look up each foreign key in its parent, whose keys must be unique, for ``has_orphan_key``."""
-    parents = [
-        Dimension(
-            parent_rows(parent).select(F.col(parent.key).alias(column), F.lit(True).alias(f"_found_{column}")), [column]
-        )
-        for column, parent in table.parents.items()
-    ]
-    return lookup(rows, *parents, spread_by=spread_by)
+    """Add ``is_orphan``: some foreign key is filled but names no parent, whose keys must be unique.
 
+    A large parent is compared with the foreign-key column alone. Whole rows then meet only the ids that
+    are missing, so they are not shuffled unless those are many.
+    """
+    dimensions, orphaned = [], []
+    for column, parent in table.parents.items():
+        ids, mark = parent_rows(parent).select(F.col(parent.key).alias(column)), f"_listed_{column}"
+        if fits_broadcast(ids):
+            orphaned.append(F.col(column).isNotNull() & F.col(mark).isNull())
+        else:
+            ids = measured(_unknown_ids(rows, ids, column).select(column), "unknown-ids")
+            orphaned.append(F.col(mark).isNotNull())
+        dimensions.append(Dimension(ids.withColumn(mark, F.lit(True)), [column]))
+    return lookup(rows, *dimensions, spread_by=spread_by).select(*rows.columns, any_of(orphaned).alias("is_orphan"))
 
-def has_orphan_key(table: TableSpec, allow_null: bool = True) -> Column:
-    """Whether some foreign key names no parent, on the result of ``with_parent_flags``."""
-    return any_of(
-        F.col(f"_found_{column}").isNull() & ~(F.col(column).isNull() & allow_null) for column in table.parents
-    )
 
+def _unknown_ids(rows: DataFrame, known: DataFrame, column: str) -> DataFrame:
+    """The ids in ``column`` that are not known, with their ``count``. A much used id is one row in the join."""
+    return rows.where(F.col(column).isNotNull()).groupBy(column).count().join(known, column, "left_anti")
 
-def missing_parents(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
-    """Per foreign key, the ids that name no parent and how many rows use each.
 
-    Children are counted per id first, so a much used id is one row in the join.
-    """
+def missing_parents(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
+    """Per foreign key, the ids that name no parent and how many rows use each."""
     return union_all(
-        rows.where(F.col(column).isNotNull())
-        .groupBy(F.col(column).alias("missing_id"))
-        .agg(F.count("*").alias("n_rows"))
-        .join(tables[parent].select(F.col(parent.key).alias("missing_id")).distinct(), "missing_id", "left_anti")
-        .select(F.lit(table.name).alias("child_table"), F.lit(column).alias("fk_column"), "missing_id", "n_rows")
+        _unknown_ids(rows, tables[parent].select(F.col(parent.key).alias(column)).distinct(), column).select(
+            F.lit(table.name).alias("child_table"),
+            F.lit(column).alias("fk_column"),
+            F.col(column).alias("missing_id"),
+            F.col("count").alias("n_rows"),
+        )
         for table, rows in tables.items()
         for column, parent in table.parents.items()
     )
@@ -81,6 +84,7 @@ def key_violations(cells: DataFrame, table: TableSpec) -> DataFrame:
         .agg(F.count("*").alias("n_rows"))
         .where((F.col("problem") != "repeated_key") | (F.col("n_rows") > 1))
     )
+    offenders = measured(offenders, "offending-keys")
     # Identical copies cannot be told apart by their content, so they are spread by the task that read them.
     located = keyed.withColumn("task", F.spark_partition_id())
     return (

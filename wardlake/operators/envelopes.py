@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, MapType, StringType, StructType
 
-from wardlake.functions.strict_json import with_json_object
+from wardlake.functions.strict_json import may_hold, with_json_object
 from wardlake.functions.values import switch
 from wardlake.functions.wire import wire_type
 from wardlake.runtime import use_all_cores
@@ -28,10 +28,19 @@ UNTYPED_IMAGE = MapType(StringType(), StringType())
 _SOURCE = record(lsn=LongType(), ts_ms=LongType(), txId=LongType())
 
 
+def key_text() -> Column:
+    return F.col("msg_key").cast("string")
+
+
 def value_text() -> Column:
     return F.col("msg_value").cast("string")
 
 
+def mentioning(messages: DataFrame, marker: str | bool | None) -> DataFrame:
+    """Drop, without parsing them, messages that cannot hold the word or flag ``marker``."""
+    return messages if marker is None else messages.where(may_hold(value_text(), marker))
+
+
 def with_envelope(messages: DataFrame, **fields: DataType) -> DataFrame:
     """Add ``envelope``, holding ``op`` and the given fields; null for tombstones and malformed values."""
     spread = use_all_cores(messages, "partition_no", "offset_no")
@@ -97,6 +106,11 @@ def events(messages: DataFrame, tables: Sequence[TableSpec], columns: Collection
     return classify(messages, tables, columns).where(F.col("fault").isNull()).drop("fault", "envelope")
 
 
+def table_events(messages: DataFrame, table: TableSpec, columns: Collection[str] | None = None) -> DataFrame:
+    """The events of one table, by default with all its columns. ``row_id`` alone identifies their row."""
+    return events(messages, [table], columns or table.columns).drop("table_name")
+
+
 def dead_letters(messages: DataFrame, tables: Sequence[TableSpec]) -> DataFrame:
     """The followed messages that are neither events nor tombstones, with the reason and their text."""
     return (
@@ -118,6 +132,6 @@ def unwrap_payloads(messages: DataFrame) -> DataFrame:
 
     A producer does this when it is set to send the schema along with each message.
     """
-    parsed = with_envelope(messages, payload=StringType())
+    parsed = with_envelope(mentioning(messages, "payload"), payload=StringType())
     wrapped = parsed.where("envelope.op IS NULL AND envelope.payload IS NOT NULL")
     return wrapped.withColumn("msg_value", F.col("envelope.payload").cast("binary")).drop("envelope")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.temporal import MILLIS_PER_HOUR, from_epoch_millis
 from wardlake.operators.changes import changes, committed_at, decoded, is_live
-from wardlake.operators.envelopes import events
+from wardlake.operators.envelopes import table_events
 from wardlake.operators.joins import as_of_join
 from wardlake.operators.ordered import OrderedGroups, count_before, following, preceding
 from wardlake.runtime import concurrently, stage
@@ -19,7 +19,7 @@ from wardlake.spec import TableSpec
 def _row_states(messages: DataFrame, table: TableSpec, columns: Sequence[str], typed: bool) -> DataFrame:
     """Per change, the ``state`` that it leaves its row in: a struct of ``columns``, or null after a delete."""
     values = decoded(table, columns) if typed else [f"image.{name}" for name in columns]
-    found = changes(events(messages, [table], columns), "commit_ms", "image")
+    found = changes(table_events(messages, table, columns), "commit_ms", "image")
     state = F.when(is_live(), F.struct(*values)).alias("state")
     return stage(found.select("row_id", "lsn", "commit_ms", state), "states")
 

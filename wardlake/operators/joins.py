@@ -15,6 +15,9 @@ from wardlake.runtime import fits_broadcast, task_slots
 HOT_SHARE = 0.01
 MAX_SALTS = 4096
 
+# Hot keys are looked for in this share of the rows. That decides the balance, never the result.
+HOT_SAMPLE = 0.01
+
 
 class Dimension(NamedTuple):
     """The side of a join that has at most one row per key."""
@@ -45,8 +48,8 @@ class Salting(NamedTuple):
 def lookup(rows: DataFrame, *dimensions: Dimension, spread_by: Sequence[str]) -> DataFrame:
     """Join ``rows`` to each dimension in turn, however unevenly they refer to it.
 
-    A dimension within the session's broadcast limit is broadcast. For the others, one pass with a
-    frequent-items sketch finds the hot keys. Their rows are salted by a hash of ``spread_by``, which
+    A dimension within the session's broadcast limit is broadcast. For the others, a frequent-items
+    sketch of a sample finds the hot keys. Their rows are salted by a hash of ``spread_by``, which
     should tell rows apart, and only their dimension rows are copied to every salt.
     """
     is_small = [fits_broadcast(dimension.rows) for dimension in dimensions]
@@ -60,11 +63,11 @@ def lookup(rows: DataFrame, *dimensions: Dimension, spread_by: Sequence[str]) ->
 
 
 def _hot_hashes(rows: DataFrame, keys: Sequence[tuple[str, ...]]) -> dict[tuple[str, ...], list[int]]:
-    """For each key, at most ``1 / HOT_SHARE`` hashes that include those of all its hot values."""
+    """For each key, at most ``1 / HOT_SHARE`` hashes that include those of its hot values."""
     if not keys:
         return {}
     hashes = rows.select([F.xxhash64(*key).alias(f"key_{number}") for number, key in enumerate(keys)])
-    return dict(zip(keys, hashes.freqItems(hashes.columns, HOT_SHARE).first()))
+    return dict(zip(keys, hashes.sample(fraction=HOT_SAMPLE, seed=0).freqItems(hashes.columns, HOT_SHARE).first()))
 
 
 def _salted_join(rows: DataFrame, dimension: Dimension, hot: list[int], spread_by: Sequence[str]) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.types import DoubleType, FloatType, StringType, StructType
 from wardlake.functions.temporal import date_or_today, month_start
 from wardlake.functions.values import finite_or_null
 from wardlake.functions.wire import wire_type
-from wardlake.operators.envelopes import followed, image_schema, value_text, with_envelope
+from wardlake.operators.envelopes import followed, image_schema, key_text, mentioning, value_text, with_envelope
 from wardlake.sources.lake import BRONZE
 from wardlake.sources.logs import MESSAGE_ID
 from wardlake.spec import TableSpec, record
@@ -30,7 +30,7 @@ def raw_rows(messages: DataFrame, tables: Sequence[TableSpec]) -> DataFrame:
         *MESSAGE_ID,
         "msg_time",
         "envelope.op",
-        F.col("msg_key").cast("string").alias("raw_key"),
+        key_text().alias("raw_key"),
         value_text().alias("raw_value"),
     )
 
@@ -96,8 +96,9 @@ def apply_rule(
 def silver_rows(
     messages: DataFrame, table: TableSpec, run_date: date | None = None, extra: Sequence[str] = ()
 ) -> DataFrame:
-    """Silver rows straight from messages, parsing only the fields that the rule needs."""
-    return apply_rule(bronze_rows(messages, table, extra, table.rule.inputs), table, run_date, extra)
+    """Silver rows straight from messages, parsing only the messages and fields that the rule needs."""
+    candidates = mentioning(followed(messages, [table]), table.rule.marker)
+    return apply_rule(bronze_rows(candidates, table, extra, table.rule.inputs), table, run_date, extra)
 
 
 def layer_rows(

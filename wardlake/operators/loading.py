@@ -15,9 +15,9 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructType
 
 from wardlake.functions.cells import is_missing, parse_cell
 from wardlake.functions.values import any_of
-from wardlake.operators.constraints import has_orphan_key, with_parent_flags
+from wardlake.operators.constraints import with_orphan_flag
 from wardlake.operators.joins import Dimension, lookup
-from wardlake.runtime import concurrently, small_frame, stage, union_all
+from wardlake.runtime import concurrently, measured, small_frame, stage, union_all, unsorted_partitions
 from wardlake.sources.deliveries import RAGGED_RECORD, CsvFolder
 from wardlake.sources.store import TableFiles, TableStore
 from wardlake.spec import TableSpec, parents_first, record
@@ -77,44 +77,59 @@ def load_tables(store: TableStore, deliveries: Mapping[TableSpec, DataFrame]) ->
     is not part of the delivery is read from the store.
     """
     tables = parents_first(deliveries)
-    records = concurrently(store.spark, lambda table: _distinct_records(deliveries[table], table), tables)
+    records = concurrently(store.spark, lambda table: _typed_records(deliveries[table], table), tables)
     written: dict[str, TableFiles] = {}
 
     def parent_rows(parent: TableSpec) -> DataFrame:
         return store.scan(written.get(parent.name) or store.files(parent.name))
 
-    for table, distinct in zip(tables, records):
-        written[table.name], written[quarantine_name(table)] = _screen(store, distinct, table, parent_rows)
+    for table, typed in zip(tables, records):
+        written[table.name], written[quarantine_name(table)] = _screen(store, typed, table, parent_rows)
     store.commit(replace=written)
 
 
-def _distinct_records(cells: DataFrame, table: TableSpec) -> DataFrame:
-    """Rows that are equal after typing, once each with their number of ``copies``."""
-    typed = type_cells(cells, table)
-    return stage(typed.groupBy(typed.columns).agg(F.count("*").alias("copies")), "records")
+def _typed_records(cells: DataFrame, table: TableSpec) -> DataFrame:
+    """The typed rows with their number of ``copies``; ``fault`` is also set where a key has differing rows.
+
+    Repeated keys are found from the key column alone, and only their rows are compared.
+    """
+    typed = stage(type_cells(cells, table), "records")
+    is_sound, key_rows = F.col("fault").isNull(), F.col("_key_rows")
+    counts = typed.where(is_sound).groupBy(table.key).agg(F.count("*").alias("_key_rows"))
+    repeated = Dimension(measured(counts.where(key_rows > 1), "repeated-keys"), [table.key])
+    # Identical copies cannot be told apart by their content, so they are spread by their place in the file.
+    marked = lookup(typed.withColumn("_place", F.col("_metadata.row_index")), repeated, spread_by=["_place"])
+
+    shares_key = is_sound & key_rows.isNotNull()
+    variants = (
+        marked.where(shares_key)
+        .groupBy(*table.columns, key_rows)
+        .agg(F.count("*").alias("copies"))
+        .select(*table.columns, "copies", F.when(F.col("copies") < key_rows, KEY_CONFLICT).alias("fault"))
+    )
+    others = marked.where(~shares_key).select(*typed.columns, "_place", F.lit(1).alias("copies"))
+    return others.unionByName(variants, allowMissingColumns=True)
 
 
 def _screen(
-    store: TableStore, records: DataFrame, table: TableSpec, parent_rows: Callable[[TableSpec], DataFrame]
+    store: TableStore, typed: DataFrame, table: TableSpec, parent_rows: Callable[[TableSpec], DataFrame]
 ) -> tuple[TableFiles, TableFiles]:
-    """Check the keys, and write the accepted and the rejected rows in one pass."""
-    contested = records.where(F.col("fault").isNull()).groupBy(table.key).count().where("count > 1")
-    flagged = with_parent_flags(records, table, parent_rows, spread_by=records.columns)
-    flagged = lookup(flagged, Dimension(contested, [table.key]), spread_by=records.columns)
+    """Check the foreign keys, and write the accepted and the rejected rows in one pass."""
 
     def share(outcome: Column, n_rows: Column) -> Column:
         return F.struct(outcome.alias("outcome"), n_rows.alias("n_rows"))
 
-    rejection = F.coalesce("fault", F.when(F.col("count").isNotNull(), KEY_CONFLICT))
-    repeats = F.when(rejection.isNull(), F.col("copies") - 1).otherwise(0)
-    verdict = F.coalesce(rejection, F.when(has_orphan_key(table), ORPHAN).otherwise(LOADED))
+    repeats = F.when(F.col("fault").isNull(), F.col("copies") - 1).otherwise(0)
+    verdict = F.coalesce("fault", F.when(F.col("is_orphan"), ORPHAN).otherwise(LOADED))
     shares = F.array(share(verdict, F.col("copies") - repeats), share(F.lit(REPEAT), repeats))
     screened = (
-        flagged.select(*table.columns, "raw_record", F.inline(shares))
+        with_orphan_flag(typed, table, parent_rows, spread_by=[*table.columns, "_place"])
+        .select(*table.columns, "raw_record", F.inline(shares))
         .where("n_rows > 0")
         .withColumn("pile", F.when(F.col("outcome") == LOADED, "accepted").otherwise("rejected"))
     )
-    files = store.write(table.name, screened, partition_by="pile")
+    with unsorted_partitions(store.spark):
+        files = store.write(table.name, screened, partition_by="pile")
     return files.only(["accepted"]).as_table(table.schema), files.only(["rejected"]).as_table(quarantine_schema(table))
 
 
@@ -158,8 +173,8 @@ def load_strictly(store: TableStore, deliveries: Mapping[TableSpec, DataFrame])
                 *(F.min(column).alias(column) for column in table.parents),
             )
         )
-        faulty = (F.col("n_rows") > 1) | (F.col("n_unusable") > 0) | has_orphan_key(table)
-        flagged = with_parent_flags(per_key, table, parent_keys, spread_by=[table.key])
+        faulty = (F.col("n_rows") > 1) | (F.col("n_unusable") > 0) | F.col("is_orphan")
+        flagged = with_orphan_flag(per_key, table, parent_keys, spread_by=[table.key])
         totals = flagged.select(F.sum("n_rows"), F.sum(F.when(faulty, F.col("n_rows")))).first()
         return StrictLoad(*(total or 0 for total in totals))
 
@@ -175,7 +190,7 @@ def merge_delivery(store: TableStore, table: TableSpec, cells: DataFrame) -> Dat
     Returns the merged table with each row's ``action``: inserted, updated, unchanged or kept.
     """
     start = store.latest()
-    accepted, rejected = _screen(store, _distinct_records(cells, table), table, lambda parent: store.read(parent.name))
+    accepted, rejected = _screen(store, _typed_records(cells, table), table, lambda parent: store.read(parent.name))
     old, new = F.col("old"), F.col("new")
     action = (
         F.when(new.isNull(), "kept").when(old.isNull(), "inserted").when(old == new, "unchanged").otherwise("updated")

@@ -7,8 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.functions.values import any_of
 from wardlake.operators.capture import apply_changes, changed_key, encode_transaction, row_changes
-from wardlake.operators.constraints import has_orphan_key, with_parent_flags
+from wardlake.operators.constraints import with_orphan_flag
 from wardlake.operators.envelopes import CREATE, DELETE, UPDATE
 from wardlake.operators.joins import Dimension, lookup
 from wardlake.operators.ordered import number_rows
@@ -42,8 +43,9 @@ class Transaction:
 
     def check_parents(self, table: TableSpec, rows: DataFrame, row_id: str) -> DataFrame:
         """Add ``accepted``: every foreign key of the row is filled and names a stored row."""
-        flagged = with_parent_flags(rows, table, self.read, spread_by=[row_id])
-        return flagged.select(*rows.columns, (~has_orphan_key(table, allow_null=False)).alias("accepted"))
+        refused = F.col("is_orphan") | any_of(F.col(column).isNull() for column in table.parents)
+        flagged = with_orphan_flag(rows, table, self.read, spread_by=[row_id])
+        return flagged.select(*rows.columns, (~refused).alias("accepted"))
 
     def assign_keys(self, table: TableSpec, rows: DataFrame, order: str) -> DataFrame:
         """Give new rows the keys after the table's highest, without gaps, by the unique column ``order``."""

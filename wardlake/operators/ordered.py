@@ -117,11 +117,12 @@ class OrderedGroups:
     def scan(self, **scans: Scan) -> OrderedGroups:
         """Add one column per scan."""
         is_sliced = _SLICE in self._rows.columns
-        keys = [*self.keys, _SLICE] if is_sliced else self.keys
+        # With ``_IS_CUT`` among the keys, the summaries of a later scan recompute this one for cut groups only.
+        keys = [*self.keys, _SLICE, _IS_CUT] if is_sliced else self.keys
         rows = self._rows.withColumns({name: scan.over(scan.value, keys, self.order) for name, scan in scans.items()})
         if is_sliced:
             whole = {name: scan.combine(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()}
-            rows = _attach(rows, self._carried(scans), keys).withColumns(whole).drop("_carried")
+            rows = _attach(rows, self._carried(scans), [*self.keys, _SLICE]).withColumns(whole).drop("_carried")
         return replace(self, _rows=rows)
 
     def _carried(self, scans: Mapping[str, Scan]) -> DataFrame:

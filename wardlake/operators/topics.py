@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, MapType, StringType, VariantType
 
@@ -18,10 +18,10 @@ from wardlake.operators.envelopes import (
     UPDATE,
     followed,
     has_op_key,
+    key_text,
     value_text,
     with_envelope,
 )
-from wardlake.operators.ordered import OrderedGroups, preceding
 from wardlake.runtime import small_frame, stage, union_all
 from wardlake.sources.logs import MESSAGE_ID
 from wardlake.spec import TableSpec, topics_of
@@ -29,6 +29,8 @@ from wardlake.spec import TableSpec, topics_of
 # How each operation is shown to people.
 OPERATION_LABELS = {READ: "READ (snapshot)", CREATE: "CREATE", UPDATE: "UPDATE", DELETE: "DELETE"}
 
+KEY_BUCKETS = 4096
+
 _OPERATION_COUNTS = {READ: "n_read", CREATE: "n_create", UPDATE: "n_update", DELETE: "n_delete"}
 
 # The JSON types that suit each wire type, as patterns over the names ``schema_of_variant`` gives them.
@@ -137,47 +139,51 @@ def summarize_messages(messages: DataFrame, tables: Sequence[TableSpec]) -> Data
     )
 
 
-def missing_offsets(messages: DataFrame) -> DataFrame:
-    """Stretches of absent offsets inside each partition, with the times of the messages around them."""
-    offset, before = F.col("offset_no"), F.col("previous.offset_no")
-    return (
-        OrderedGroups.of(messages.select(*MESSAGE_ID, "msg_time"), ["topic", "partition_no"], ["offset_no"])
-        .scan(previous=preceding(F.struct("offset_no", "msg_time")))
-        .rows.where(offset > before + 1)
-        .select(
-            "topic",
-            "partition_no",
-            (before + 1).alias("first_missing"),
-            (offset - 1).alias("last_missing"),
-            (offset - before - 1).alias("n_missing"),
-            F.col("previous.msg_time").alias("time_before"),
-            F.col("msg_time").alias("time_after"),
-        )
-    )
+def _keyed(messages: DataFrame, tables: Sequence[TableSpec]) -> DataFrame:
+    return followed(messages, tables).where(F.col("msg_key").isNotNull()).withColumn("key_text", key_text())
 
 
 def hot_keys(messages: DataFrame, tables: Sequence[TableSpec], share: float = 0.01) -> DataFrame:
     """Keys with more than ``share`` of their topic's keyed messages, with exact counts.
 
-    A frequent-items sketch per topic names at most ``2 / share`` candidates, which include every such
-    key. A second pass counts the candidates and lumps all other keys together, so neither pass
-    shuffles more than a few hundred rows per task.
+    The first pass counts a fixed number of hash buckets. Such a key lies in a bucket with more than that
+    share, of which a topic has at most ``1 / share``, and only the keys in those are counted one by one.
     """
-    keyed = followed(messages, tables).where(F.col("msg_key").isNotNull())
-    keyed = keyed.select("topic", F.col("msg_key").cast("string").alias("key_text"))
-    candidates = union_all(
-        keyed.where(F.col("topic") == topic)
-        .freqItems(["key_text"], share / 2)
-        .select(F.lit(topic).alias("topic"), F.explode("key_text_freqItems").alias("key_text"))
-        for topic in topics_of(tables)
+    keyed = _keyed(messages, tables).withColumn("bucket", F.pmod(F.xxhash64("msg_key"), KEY_BUCKETS))
+    is_heavy = F.col("count") > share * F.col("topic_messages")
+    heavy_buckets = (
+        keyed.groupBy("topic", "bucket")
+        .count()
+        .withColumn("topic_messages", F.sum("count").over(Window.partitionBy("topic")))
+        .where(is_heavy)
+        .drop("count")
     )
-    counts = (
-        keyed.join(F.broadcast(candidates.withColumn("candidate", F.col("key_text"))), ["topic", "key_text"], "left")
-        .groupBy("topic", F.col("candidate").alias("key_text"))
-        .agg(F.count("*").alias("count_estimate"))
-        .withColumn("topic_messages", F.expr("sum(count_estimate) OVER (PARTITION BY topic)"))
+    return (
+        keyed.join(F.broadcast(heavy_buckets), ["topic", "bucket"])
+        .groupBy("topic", "key_text", "topic_messages")
+        .count()
+        .where(is_heavy)
+        .select("topic", "key_text", F.col("count").alias("count_estimate"), "topic_messages")
+    )
+
+
+def moved_keys(messages: DataFrame, tables: Sequence[TableSpec]) -> DataFrame:
+    """Keys that occur in several partitions of their topic, whose messages the broker therefore does not order.
+
+    ``last_moved_at`` is when the key last turned up in a partition that it had not used before.
+    """
+    return (
+        _keyed(messages, tables)
+        .groupBy("topic", "key_text", "partition_no")
+        .agg(F.count("*").alias("n_messages"), F.min("msg_time").alias("entered_at"))
+        .groupBy("topic", "key_text")
+        .agg(
+            F.count("*").alias("n_partitions"),
+            F.sum("n_messages").alias("n_messages"),
+            F.max("entered_at").alias("last_moved_at"),
+        )
+        .where(F.col("n_partitions") > 1)
     )
-    return counts.where(F.col("key_text").isNotNull() & (F.col("count_estimate") > share * F.col("topic_messages")))
 
 
 def schema_drift(messages: DataFrame, tables: Sequence[TableSpec]) -> DataFrame:

@@ -47,7 +47,7 @@ def _run_in_order(
     job: Bursts | LabVisitPairs, lake: Lake, data_dir: str, tables: Sequence[TableSpec], batches: int
 ) -> DataFrame:
     archive, inbox = change_log(lake.spark, data_dir), lake.path("inbox", *job.PLACE)
-    for log in replay.in_arrival_order(archive, topics_of(tables), inbox, batches):
+    for log in replay.in_arrival_order(archive, topics_of(tables), inbox, batches, job.needed):
         await_streams([job.start(Streams(log, lake))])
     return job.read(lake)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardlake.hospital import TABLES
 from wardlake.operators import topics
 from wardlake.operators.envelopes import dead_letters, events, unwrap_payloads
+from wardlake.operators.offsets import missing_offsets
 from wardlake.plans.inputs import change_log, messages, output_lake, published_topics
 from wardlake.runtime import concurrently, stage
 from wardlake.spec import topics_of
@@ -35,7 +36,7 @@ def envelope_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of offsets that are missing from the stored log."""
-    return topics.missing_offsets(messages(spark, data_dir))
+    return missing_offsets(messages(spark, data_dir))
 
 
 def hot_message_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
@@ -43,6 +44,11 @@ def hot_message_keys(spark: SparkSession, data_dir: str, share: float = 0.01) ->
     return topics.hot_keys(messages(spark, data_dir), TABLES, share)
 
 
+def keys_across_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that moved between partitions, for which a consumer may not rely on the order of offsets."""
+    return topics.moved_keys(messages(spark, data_dir), TABLES)
+
+
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that the fixed schemas silently drop or turn to null."""
     return topics.schema_drift(messages(spark, data_dir), TABLES)

@@ -7,6 +7,7 @@ import functools
 import tempfile
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -24,12 +25,14 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
+FEW_PARTITIONS = 8
 
 # Spark cuts files into splits of at least 4 MB, but parsing is worth a task from about 256 KB.
 MIN_SPLIT_BYTES = 4 << 20
 MIN_TASK_BYTES = 256 << 10
 
-_scratch_lock, _settings_lock = threading.Lock(), threading.RLock()
+_scratch_lock, _settings_lock = threading.Lock(), threading.Lock()
+_setting_users: Counter[tuple[SparkSession, str]] = Counter()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -80,16 +83,25 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextlib.contextmanager
 def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Fill in settings that the caller has not made, for as long as the block runs."""
+    """Fill in settings that the caller has not made, for as long as a block in any thread needs them."""
     with _settings_lock:
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
-        for name in unset:
+        filled = [name for name in defaults if _setting_users[spark, name] or spark.conf.get(name, None) is None]
+        for name in filled:
             spark.conf.set(name, defaults[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
+            _setting_users[spark, name] += 1
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            for name in filled:
+                _setting_users[spark, name] -= 1
+                if not _setting_users[spark, name]:
+                    spark.conf.unset(name)
+
+
+def unsorted_partitions(spark: SparkSession) -> contextlib.AbstractContextManager[None]:
+    """Let a write into ``FEW_PARTITIONS`` or fewer keep a file open for each, instead of sorting its rows."""
+    return session_defaults(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(FEW_PARTITIONS + 1)})
 
 
 def file_count(rows: DataFrame) -> int:
@@ -108,6 +120,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def measured(rows: DataFrame, label: str) -> DataFrame:
+    """Rows that are usually few but come from a large table, staged so that a join can see their true size.
+
+    If they turn out to fit the broadcast limit, the other side of the join is not shuffled.
+    """
+    return rows if fits_broadcast(rows) else stage(rows, label)
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the session is set up to run in a wide stage."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -22,7 +22,8 @@ class SilverRule:
     """The business rule that selects a table's silver rows.
 
     ``keep`` decides on a row from the columns in ``reads``. ``columns`` are those of the silver
-    table; each is a column of the source table or a name in ``derived``.
+    table; each is a column of the source table or a name in ``derived``. If every kept row holds the
+    word or flag ``marker``, messages without it are skipped unparsed.
     """
 
     name: str
@@ -30,6 +31,12 @@ class SilverRule:
     keep: RowExpression
     columns: tuple[str, ...]
     derived: Mapping[str, RowExpression] = field(default_factory=dict)
+    marker: str | bool | None = None
+
+    @classmethod
+    def matching(cls, name: str, column: str, value: str | bool, columns: tuple[str, ...]) -> SilverRule:
+        """The rule that keeps the rows whose ``column`` is exactly ``value``."""
+        return cls(name, (column,), lambda row, _: row[column] == value, columns, marker=value)
 
     @property
     def inputs(self) -> list[str]:

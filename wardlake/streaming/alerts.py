@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardlake.hospital import APPOINTMENTS, LAB_RESULTS, PATIENTS
 from wardlake.operators.changes import decoded
+from wardlake.operators.envelopes import mentioning
 from wardlake.operators.joins import Dimension, lookup
 from wardlake.operators.layers import after_images
 from wardlake.runtime import persisted
@@ -52,7 +53,7 @@ class AbnormalAlerts:
         return table.read() if table.exists() else self._with_details(self._findings(no_messages(lake.spark)))
 
     def _findings(self, messages: DataFrame) -> DataFrame:
-        images = after_images(messages, LAB_RESULTS, [*self.RESULT_COLUMNS, "is_abnormal"])
+        images = after_images(mentioning(messages, True), LAB_RESULTS, [*self.RESULT_COLUMNS, "is_abnormal"])
         abnormal = images.where("image.is_abnormal")
         return abnormal.select("partition_no", "offset_no", *decoded(LAB_RESULTS, self.RESULT_COLUMNS))
 

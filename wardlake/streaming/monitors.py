@@ -21,7 +21,7 @@ from wardlake.functions.temporal import (
     micros_in,
 )
 from wardlake.operators.changes import ROW, ROW_KEY, committed_at
-from wardlake.operators.envelopes import events
+from wardlake.operators.envelopes import events, key_text
 from wardlake.runtime import concurrently
 from wardlake.sources.lake import Lake
 from wardlake.sources.store import Batch, TableStore
@@ -60,13 +60,14 @@ class DistinctChanges:
 
         ``dropDuplicates`` would send every copy of an endlessly redelivered message to one task, whereas
         an aggregate folds them before the shuffle. In a stream, ``current_timestamp`` is the time of the
-        batch, and stays the same when the batch is replayed.
+        batch, and stays the same when the batch is replayed. ``op`` is held as a number, because text in
+        the state would make Spark sort every batch.
         """
         seen = (
             copies.withColumn("batch_time", F.current_timestamp())
             .groupBy(*ROW_KEY, "lsn")
             .agg(
-                F.first("op").alias("op"),
+                F.char(F.first(F.ascii("op"))).alias("op"),
                 F.first("commit_ms").alias("commit_ms"),
                 (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
             )
@@ -134,8 +135,12 @@ class Bursts:
     PLACE = (MONITORING, "bursts")
     SCHEMA = record(topic=_TEXT, msg_key=BinaryType(), first=_COUNT, last=_COUNT, n_messages=_COUNT)
 
+    def needed(self, messages: DataFrame) -> DataFrame:
+        """All that this stream uses of a log."""
+        return messages.where(F.col("msg_key").isNotNull()).drop("msg_value")
+
     def start(self, streams: Streams) -> StreamingQuery:
-        keyed = streams.log.stream(topics_of(self.tables)).where(F.col("msg_key").isNotNull())
+        keyed = self.needed(streams.log.stream(topics_of(self.tables)))
         times = keyed.select("topic", "msg_key", epoch_micros(F.col("msg_time")).alias("time"))
         store = streams.lake.store(*self.PLACE)
         checkpoint = streams.lake.checkpoint(*self.PLACE)
@@ -146,7 +151,7 @@ class Bursts:
         bursts = store.scan(store.files("closed", self.SCHEMA).plus(store.files("recent", self.SCHEMA)))
         return bursts.where(F.col("n_messages") >= self.min_messages).select(
             "topic",
-            F.col("msg_key").cast("string").alias("key_text"),
+            key_text().alias("key_text"),
             from_epoch_micros(F.col("first")).alias("first_time"),
             from_epoch_micros(F.col("last")).alias("last_time"),
             "n_messages",

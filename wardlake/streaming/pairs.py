@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType
 
+from wardlake.functions.strict_json import may_hold
 from wardlake.functions.temporal import as_instant, floor_div, micros_in
 from wardlake.hospital import APPOINTMENTS, COMPLETED, ID, LAB_RESULTS, TEXT, TIME
-from wardlake.operators.envelopes import CREATE
+from wardlake.operators.envelopes import CREATE, value_text
 from wardlake.operators.joins import HOT_SHARE, Salting
 from wardlake.operators.layers import after_images
 from wardlake.runtime import concurrently
@@ -61,6 +62,10 @@ class LabVisitPairs:
 
     PLACE = (GOLD, "lab_visit_pairs")
 
+    def needed(self, messages: DataFrame) -> DataFrame:
+        """All that this stream uses of a log."""
+        return messages.where((F.col("topic") == LAB_RESULTS.topic) | may_hold(value_text(), COMPLETED)).drop("msg_key")
+
     def start(self, streams: Streams) -> StreamingQuery:
         sides = self._labs(streams.log.stream), self._visits(streams.log.stream)
         return streams.start_appending(self._pair(*sides, *self._saltings(streams.lake)), *self.PLACE)
@@ -73,7 +78,8 @@ class LabVisitPairs:
         return self._side(images.where(F.col("op") == CREATE), "lab", "result_id", "test_name")
 
     def _visits(self, read: TopicReader) -> DataFrame:
-        images = after_images(read([APPOINTMENTS.topic]), APPOINTMENTS, ["appointment_id", "status", "department"])
+        messages = self.needed(read([APPOINTMENTS.topic]))
+        images = after_images(messages, APPOINTMENTS, ["appointment_id", "status", "department"])
         return self._side(images.where(F.col("image.status") == COMPLETED), "visit", "department")
 
     def _saltings(self, lake: Lake) -> list[Salting]:

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from wardlake.functions.temporal import epoch_micros
 from wardlake.operators.ordered import even_cuts, with_range_number
 from wardlake.runtime import (
+    FEW_PARTITIONS,
     MIN_TASK_BYTES,
     estimated_bytes,
     file_count,
-    session_defaults,
     task_slots,
     tasks_to_spread_over,
+    unsorted_partitions,
     use_all_cores,
 )
 from wardlake.sources.location import Location
@@ -28,14 +29,13 @@ from wardlake.sources.store import TableFiles, TableStore
 # A batch gives each task slot about this much of the archive, which bounds its state and the cost of a retry.
 BATCH_BYTES_PER_SLOT = 128 << 20
 
-# Up to this many periods, each task keeps a file open for every one instead of sorting its messages, and
-# buffers one small row group per file. With more periods, the messages are clustered first.
-_FEW_PERIODS = 8
-_OPEN_FILE_PER_PERIOD = {"spark.sql.maxConcurrentOutputFileWriters": str(_FEW_PERIODS + 1)}
+# A task that splits an archive buffers one row group for each period.
 _SMALL_ROW_GROUPS = {"parquet.block.size": str(16 << 20)}
 
 _DELIVERY = "delivery"
 
+Selection = Callable[[DataFrame], DataFrame]
+
 
 def paced(archive: FileLog, min_batches: int = 1) -> FileLog:
     """The archive, read where it lies, a share of its files at a time."""
@@ -64,24 +64,29 @@ def in_batches(archive: FileLog, topics: Sequence[str], inbox: str, min_batches:
     return FileLog(archive.spark, inbox, files_per_batch)
 
 
-def in_arrival_order(archive: FileLog, topics: Sequence[str], inbox: str, min_batches: int) -> Iterator[FileLog]:
+def in_arrival_order(
+    archive: FileLog, topics: Sequence[str], inbox: str, min_batches: int, needed: Selection | None = None
+) -> Iterator[FileLog]:
     """Deliver the topics' messages in periods of equal volume, oldest first."""
     messages = archive.read(topics)
     cuts = even_cuts(messages, epoch_micros(F.col("msg_time")), _batch_count(messages, min_batches))
-    return in_periods(archive, topics, inbox, cuts)
+    return in_periods(archive, topics, inbox, cuts, needed)
 
 
-def in_periods(archive: FileLog, topics: Sequence[str], inbox: str, cut_micros: Sequence[float]) -> Iterator[FileLog]:
+def in_periods(
+    archive: FileLog, topics: Sequence[str], inbox: str, cut_micros: Sequence[float], needed: Selection | None = None
+) -> Iterator[FileLog]:
     """Add one period of messages to ``inbox`` at a time, and yield the grown log for a stream to work off.
 
     Spark takes files in the order of their modification times, which says nothing about the messages
-    in them, so this is how a stream with a watermark gets an archive in order.
+    in them, so this is how a stream with a watermark gets an archive in order. Only the messages and
+    columns that ``needed`` selects are copied.
     """
 
     def split(new: DataFrame) -> DataFrame:
-        time = epoch_micros(F.col("msg_time"))
-        periods = with_range_number(use_all_cores(new, *MESSAGE_ID), _DELIVERY, time, cut_micros)
-        return periods if len(cut_micros) < _FEW_PERIODS else periods.hint("rebalance", _DELIVERY)
+        messages = use_all_cores(needed(new) if needed else new, *MESSAGE_ID)
+        periods = with_range_number(messages, _DELIVERY, epoch_micros(F.col("msg_time")), cut_micros)
+        return periods if len(cut_micros) < FEW_PARTITIONS else periods.hint("rebalance", _DELIVERY)
 
     target = _Inbox(archive, inbox)
     for number in target.copy_new_files(topics, split):
@@ -120,7 +125,7 @@ class _Inbox:
             files = TableFiles(MESSAGE_SCHEMA, new)
             messages = split(store.scan(files).where(F.col("topic").isin(*topics)))
             messages = messages.withColumn(_DELIVERY, F.col(_DELIVERY) + self._count())
-            with session_defaults(store.spark, _OPEN_FILE_PER_PERIOD):
+            with unsorted_partitions(store.spark):
                 store.commit(append={"copied": files, "deliveries": store.write("deliveries", messages, _DELIVERY)})
         self._folder.make_folder()
         return range(self._count())
