@@ -1,9 +1,12 @@
 """A deployment run from the command line. The patients are made up for the test."""
 
+import shlex
+
 import pytest
 
 from tests.support import tuples, write_parquet
 from wardlake.cli import main
+from wardlake.cli.lake import SIDE_STREAMS
 from wardlake.hospital import TABLES
 from wardlake.operators.envelopes import events
 from wardlake.operators.validation import Check, Deployment
@@ -33,7 +36,7 @@ def site(spark, tmp_path_factory):
 
 
 def run(command: str) -> int:
-    return main(command.split())
+    return main(shlex.split(command))
 
 
 def test_checks_exit_with_zero_only_if_all_pass(site, capsys):
@@ -102,6 +105,55 @@ def test_files_go_through_a_database_into_a_snapshot_at_its_log_position(spark,
     assert tuples(published, "row_id", "op", "lsn") == [(key, "r", 77) for key in (1, 2, 10, 20)]
 
 
+def test_edits_by_hand_reach_the_topics_and_every_lake_table(spark, site, tmp_path, capsys):
+    source = f"--store {tmp_path}/source --log {tmp_path}/log --topic-prefix clinic"
+    (tmp_path / "appointments.csv").write_text(
+        "request_id,patient_id,doctor_name,department,scheduled_at,status,notes\n"
+        "7,2,,,,scheduled,second\n5,2,,,,scheduled,first\n6,99,,,,scheduled,nobody's\n"
+    )
+    sides, visits = " ".join(SIDE_STREAMS), f"{source} --table appointments"
+    steps = [
+        (f"load --csv {site} --store {tmp_path}/source", 0, "loaded"),
+        (f"snapshot {source}", 0, ""),
+        (f"insert {visits} --csv {tmp_path}", 1, "2 of 3 rows inserted"),
+        (f"update {visits} --set patient_id=99 --where true", 1, "does not exist"),
+        (f"update {visits} --set status=\"'no_show'\" --where patient_id=2 --limit 1", 0, "1 rows"),
+        (f"delete {source} --table patients --where patient_id=1", 0, "lab_results: 1 rows deleted"),
+        (f"stream {source} --lake {tmp_path} --drain --current --compact-minutes 9 --also {sides}", 0, ""),
+        (f"follow --log {tmp_path}/log --topic-prefix clinic --drain", 0, "DELETE"),
+    ]
+    for command, status, message in steps:
+        assert run(command) == status
+        assert message in "".join(capsys.readouterr())
+
+    views = ["appointments", "current_appointments", "silver_appointments", "messages", *SIDE_STREAMS]
+    counts = ", ".join(f"(SELECT count(*) FROM {view}) AS {view}" for view in views)
+    notes = "(SELECT notes FROM current_appointments WHERE appointment_id = 11) AS notes"
+    assert run(f"sql 'SELECT {counts}, {notes}' {source} --lake {tmp_path} --save {tmp_path}/answer") == 0
+    answer = spark.read.parquet(f"{tmp_path}/answer").first().asDict()
+    assert answer.pop("hourly_counts") >= 8
+    assert answer == {
+        "appointments": 2,
+        "current_appointments": 2,
+        "silver_appointments": 1,
+        "messages": 10,
+        "dead_letters": 0,
+        "distinct_changes": 10,
+        "bursts": 0,
+        "abnormal_alerts": 1,
+        "lab_visit_pairs": 0,
+        "notes": "first",
+    }
+
+
+def test_an_insert_with_a_faulty_cell_changes_nothing(site, tmp_path, capsys):
+    header = ",".join(["request_id", *TABLES[0].value_columns])
+    (tmp_path / "patients.csv").write_text(f"{header}\n1,Lee,Example,1991-02-29,,,,,True\n")
+    assert run(f"insert --store {site}/lake/source --log {tmp_path}/log --table patients --csv {tmp_path}") == 1
+    assert "bad_cell" in capsys.readouterr().err
+    assert not (tmp_path / "log").exists()
+
+
 def test_a_stream_can_compact_its_own_tables(spark, site, tmp_path):
     log = f"--log {tmp_path}/log --tables patients"
     for position in (1, 2, 3):

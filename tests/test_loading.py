@@ -13,7 +13,7 @@ from wardlake.hospital import APPOINTMENTS, ID, LAB_RESULTS, PATIENTS, TABLES, T
 from wardlake.operators import loading
 from wardlake.plans.inputs import source_tables
 from wardlake.plans.loading import csv_scan, csv_schema_resolve, load_all_or_nothing, upsert_patients_from_csv
-from wardlake.sources.database import LOAD_ATTEMPTS, Database, embedded_database
+from wardlake.sources.database import LOAD_ATTEMPTS, Database, StatementRefused, embedded_database
 from wardlake.sources.deliveries import CsvFolder
 from wardlake.sources.store import TableStore
 from wardlake.spec import TableSpec, parents_first, record
@@ -129,7 +129,8 @@ def test_a_database_holds_exactly_the_last_load(spark, awkward_dir):
         assert database.read(LAB_RESULTS).rdd.getNumPartitions() == database.connections
 
 
-def test_a_load_that_doubled_rows_starts_over_and_never_passes_silently(spark, monkeypatch):
+@pytest.mark.parametrize(("has_key", "complaint"), [(False, "wards holds 2 rows"), (True, "duplicate key")])
+def test_a_load_that_doubled_rows_starts_over_and_never_passes_silently(spark, monkeypatch, has_key, complaint):
     insert, doubling = Database._insert, iter([True, False, *[True] * LOAD_ATTEMPTS])
 
     def insert_with_a_repeated_task(database, table, rows):
@@ -138,7 +139,32 @@ def test_a_load_that_doubled_rows_starts_over_and_never_passes_silently(spark, m
     monkeypatch.setattr(Database, "_insert", insert_with_a_repeated_task)
     wards = {WARDS: frame(spark, WARDS.schema, [{"ward_id": 1}])}
     with embedded_database(spark) as database:
+        if not has_key:
+            wards[WARDS].write.jdbc(database.url, "wards")
         database.replace(wards)
         assert database.read(WARDS).count() == 1
-        with pytest.raises(RuntimeError, match="wards holds 2 rows"):
+        with pytest.raises(Exception, match=complaint):
             database.replace(wards)
+
+
+def test_an_atomic_load_enforces_foreign_keys_and_leaves_nothing_half_done(spark):
+    def tables(ward_id, in_ward):
+        return {
+            BEDS: frame(spark, BEDS.schema, [{"bed_id": 10, "in_ward": in_ward}]),
+            WARDS: frame(spark, WARDS.schema, [{"ward_id": ward_id}]),
+        }
+
+    def stored():
+        return tuples(database.read(WARDS), "ward_id") + tuples(database.read(BEDS))
+
+    with embedded_database(spark) as database:
+        for ward_id in (1, 2):
+            database.replace_atomically(tables(ward_id, ward_id))
+        with pytest.raises(StatementRefused, match="foreign key"):
+            database.replace_atomically(tables(3, 4))
+        assert stored() == [(2,), (10, 2)]
+        names = spark.read.jdbc(database.url, "sys.systables").where("TABLETYPE = 'T'")
+        assert tuples(names, "TABLENAME") == [("BEDS",), ("WARDS",)]
+
+        database.replace(tables(5, 5))
+        assert stored() == [(5,), (10, 5)]

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlake.functions.temporal import date_or_today, epoch_micros, floor_div, from_epoch_millis
+from wardlake.functions.temporal import MICROS_PER_HOUR, date_or_today, epoch_micros, floor_div, from_epoch_millis
 from wardlake.functions.values import is_true, switch
 from wardlake.operators.changes import ROW, ROW_KEY, changes, committed_at, is_live, newest_first
 from wardlake.operators.envelopes import CREATE, DELETE, READ, UPDATE, classify, events, key_of
@@ -30,18 +30,24 @@ def out_of_order(messages: DataFrame, tables: Sequence[TableSpec]) -> DataFrame:
     )
 
 
+def _with_previous_operation(change_rows: DataFrame) -> DataFrame:
+    """Add ``previous``, the ``op`` and ``lsn`` of the row's change before this one, and ``was_live``."""
+    groups = OrderedGroups.of(stage(change_rows, "operations"), ROW_KEY, ["lsn"])
+    scanned = groups.scan(previous=preceding(F.struct("op", "lsn")))
+    return scanned.rows.withColumn("was_live", is_true(F.col("previous.op") != DELETE))
+
+
 def lifecycle_violations(messages: DataFrame, tables: Sequence[TableSpec]) -> DataFrame:
     """Changes that cannot follow the one before them, which shows that a change in between was lost."""
-    op, was_live = F.col("op"), is_true(F.col("previous.op") != DELETE)
+    op, was_live = F.col("op"), F.col("was_live")
     violation = (
         F.when((op == UPDATE) & ~was_live, "update_without_row")
         .when((op == DELETE) & ~was_live, "delete_without_row")
         .when((op == CREATE) & was_live, "create_on_live_row")
     )
     return (
-        OrderedGroups.of(stage(changes(events(messages, tables)), "operations"), ROW_KEY, ["lsn"])
-        .scan(previous=preceding(F.struct("op", "lsn")))
-        .rows.select(
+        _with_previous_operation(changes(events(messages, tables)))
+        .select(
             *ROW,
             "lsn",
             violation.alias("violation"),
@@ -52,6 +58,42 @@ def lifecycle_violations(messages: DataFrame, tables: Sequence[TableSpec]) -> Da
     )
 
 
+def daily_sizes(messages: DataFrame, tables: Sequence[TableSpec]) -> DataFrame:
+    """Per table and day of commit, the rows that came and went, and how many there were by its end.
+
+    A row comes with whichever change finds it absent, so a lost create or a repeated snapshot does not
+    distort the counts.
+    """
+    so_far = Window.partitionBy("table_name").orderBy("commit_day")
+    return (
+        _with_previous_operation(changes(events(messages, tables), "commit_ms"))
+        .groupBy("table_name", committed_at().cast("date").alias("commit_day"))
+        .agg(
+            F.count_if(is_live() & ~F.col("was_live")).alias("n_added"),
+            F.count_if(F.col("was_live") & ~is_live()).alias("n_removed"),
+        )
+        .withColumn("n_rows", F.sum(F.col("n_added") - F.col("n_removed")).over(so_far))
+    )
+
+
+def redeliveries(messages: DataFrame, tables: Sequence[TableSpec]) -> DataFrame:
+    """Per table and day of first arrival, how many changes came again, how often and up to how much later."""
+    first, last, extra_copies = F.col("first"), F.col("last"), F.col("copies") - 1
+    delay_hours = (epoch_micros(last) - epoch_micros(first)) / MICROS_PER_HOUR
+    return (
+        events(messages, tables)
+        .groupBy(*ROW_KEY, "lsn")
+        .agg(F.count("*").alias("copies"), F.min("msg_time").alias("first"), F.max("msg_time").alias("last"))
+        .groupBy("table_name", first.cast("date").alias("arrival_day"))
+        .agg(
+            F.count("*").alias("n_changes"),
+            F.count_if(extra_copies > 0).alias("n_redelivered"),
+            F.sum(extra_copies).alias("n_extra_copies"),
+            F.max(F.when(extra_copies > 0, delay_hours)).alias("max_delay_hours"),
+        )
+    )
+
+
 def early_children(messages: DataFrame, tables: Sequence[TableSpec]) -> DataFrame:
     """Changes that arrived before any live change of the parent they refer to, or whose parent never did."""
     foreign_keys = {column for table in tables for column in table.parents}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.temporal import MILLIS_PER_HOUR, from_epoch_millis
 from wardlake.operators.changes import changes, committed_at, decoded, is_live
-from wardlake.operators.envelopes import table_events
+from wardlake.operators.envelopes import UPDATE, table_events
 from wardlake.operators.joins import as_of_join
 from wardlake.operators.ordered import OrderedGroups, count_before, following, preceding
 from wardlake.runtime import concurrently, stage
@@ -21,7 +21,7 @@ def _row_states(messages: DataFrame, table: TableSpec, columns: Sequence[str], t
     values = decoded(table, columns) if typed else [f"image.{name}" for name in columns]
     found = changes(table_events(messages, table, columns), "commit_ms", "image")
     state = F.when(is_live(), F.struct(*values)).alias("state")
-    return stage(found.select("row_id", "lsn", "commit_ms", state), "states")
+    return stage(found.select("row_id", "lsn", "op", "commit_ms", state), "states")
 
 
 def _with_previous(states: DataFrame) -> OrderedGroups:
@@ -96,6 +96,22 @@ def transitions(messages: DataFrame, table: TableSpec, column: str) -> DataFrame
     )
 
 
+def idle_updates(messages: DataFrame, table: TableSpec) -> DataFrame:
+    """The rows with updates that left every column as it was: how many of their updates, and the latest."""
+    is_idle = F.col("state").eqNullSafe(F.col("previous.state"))
+    return (
+        _with_previous(_row_states(messages, table, table.columns, typed=True))
+        .rows.where(F.col("op") == UPDATE)
+        .groupBy(F.lit(table.name).alias("table_name"), "row_id")
+        .agg(
+            F.count("*").alias("n_updates"),
+            F.count_if(is_idle).alias("n_idle"),
+            from_epoch_millis(F.max(F.when(is_idle, F.col("commit_ms")))).alias("last_idle_at"),
+        )
+        .where(F.col("n_idle") > 0)
+    )
+
+
 def changes_with_parent(
     messages: DataFrame, table: TableSpec, foreign_key: str, parent_columns: Sequence[str]
 ) -> DataFrame:

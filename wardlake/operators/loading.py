@@ -65,6 +65,15 @@ def type_cells(cells: DataFrame, table: TableSpec) -> DataFrame:
     )
 
 
+def sound_rows(cells: DataFrame, table: TableSpec) -> DataFrame:
+    """The typed rows, with plain copies counted once. Any unusable row or contested key is an error."""
+    typed = _typed_records(cells, table)
+    if example := typed.where(F.col("fault").isNotNull()).first():
+        shown = example.raw_record or f"{table.key} {example[table.key]}"
+        raise ValueError(f"The rows for {table.name} have faults, such as {example.fault} in {shown}")
+    return typed.select(table.columns)
+
+
 def load_folder(folder: CsvFolder, store: TableStore, tables: Sequence[TableSpec]) -> None:
     """Load the tables' CSV files with ``load_tables``."""
     load_tables(store, {table: folder.read(table) for table in tables})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,6 +97,33 @@ def send_outbox(store: TableStore, log: MessageLog) -> None:
         store.commit(retire={OUTBOX: waiting})
 
 
+def insert_rows(transaction: Transaction, table: TableSpec, rows: DataFrame, order: str) -> DataFrame:
+    """Commit the rows whose parents exist, under consecutive keys in the order of the unique column ``order``.
+
+    Returns all the rows with ``accepted``. Refused ones have no key.
+    """
+    checked = stage(transaction.check_parents(table, rows, order), "requests")
+    stored = transaction.commit_inserts(table, transaction.assign_keys(table, checked.where("accepted"), order))
+    every_row = stored.unionByName(checked.where("NOT accepted"), allowMissingColumns=True)
+    return every_row.select(order, "accepted", *table.columns)
+
+
+def update_rows(
+    transaction: Transaction, table: TableSpec, rows: DataFrame, assignments: Mapping[str, Column]
+) -> DataFrame:
+    """Commit new values for ``rows`` of the table, and return the row changes.
+
+    Nothing is changed if an assigned foreign key would name no parent.
+    """
+    changes = stage(update_changes(rows, table, assignments), "updates")
+    if links := {column: parent for column, parent in table.parents.items() if column in assignments}:
+        updated, relinked = changes.select("after.*"), replace(table, parents=links)
+        if not with_orphan_flag(updated, relinked, transaction.read, [table.key]).where("is_orphan").isEmpty():
+            raise ValueError(f"The new {' or '.join(links)} of some row in {table.name} does not exist")
+    transaction.commit({table: changes})
+    return changes
+
+
 def update_changes(rows: DataFrame, table: TableSpec, assignments: Mapping[str, Column], *extra: str) -> DataFrame:
     """The row changes of assigning new values to ``rows``, with the ``extra`` columns alongside."""
     if unknown := set(assignments) - set(table.value_columns):

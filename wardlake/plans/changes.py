@@ -13,7 +13,7 @@ from wardlake.operators import change_audits, changes, history
 from wardlake.operators.capture import changed_key
 from wardlake.operators.envelopes import events, value_text
 from wardlake.plans.inputs import messages, output_lake, published_topics, read_input, source_tables
-from wardlake.runtime import union_all
+from wardlake.runtime import concurrently, union_all
 from wardlake.sources.lake import RAW
 
 BACKUP_TIME = datetime(2026, 5, 1)
@@ -132,3 +132,19 @@ def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def capture_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily median and tail delay between commit and arrival at the broker, per table."""
     return change_audits.capture_lag(messages(spark, data_dir), TABLES)
+
+
+def daily_table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each table grew day by day according to its log, to plan capacity and to spot mass deletes."""
+    return change_audits.daily_sizes(messages(spark, data_dir), TABLES)
+
+
+def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how late changes are delivered again, and so how long a stream must remember them."""
+    return change_audits.redeliveries(messages(spark, data_dir), TABLES)
+
+
+def idle_update_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that clients keep saving unchanged, which swells the topics and both layers for nothing."""
+    log = messages(spark, data_dir)
+    return union_all(concurrently(spark, lambda table: history.idle_updates(log, table), TABLES))

@@ -12,7 +12,7 @@ from wardlake.functions.values import outside_range, switch
 from wardlake.hospital import APPOINTMENTS, CANCELLED, COMPLETED, LAB_RESULTS, PATIENTS, SCHEDULED, TABLES
 from wardlake.operators.capture import apply_changes, changed_key
 from wardlake.operators.joins import Dimension, lookup
-from wardlake.operators.mutations import Transaction, cascade_deletes, update_changes
+from wardlake.operators.mutations import Transaction, cascade_deletes, insert_rows, update_changes
 from wardlake.operators.sampling import sample_exact
 from wardlake.plans.inputs import output_lake, published_topics, read_input, source_store
 from wardlake.runtime import concurrently, stage, union_all
@@ -79,13 +79,7 @@ def insert_appointments(spark: SparkSession, data_dir: str, output: str | None =
     """Book the requested appointments of existing patients. Refused requests are listed without a key."""
     transaction = begin(output_lake(spark, output), data_dir)
     requests = _requests(spark, data_dir, APPOINTMENTS, *APPOINTMENTS.value_columns)
-    checked = stage(transaction.check_parents(APPOINTMENTS, requests, "request_id"), "requests")
-    booked = transaction.assign_keys(APPOINTMENTS, checked.where("accepted"), "request_id")
-    return (
-        transaction.commit_inserts(APPOINTMENTS, booked)
-        .unionByName(checked.where("NOT accepted"), allowMissingColumns=True)
-        .select("request_id", "accepted", *APPOINTMENTS.columns)
-    )
+    return insert_rows(transaction, APPOINTMENTS, requests, "request_id")
 
 
 def insert_lab_results(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -22,10 +22,10 @@ from wardlake.streaming.alerts import AbnormalAlerts
 from wardlake.streaming.current import CURRENT, CurrentCounts, CurrentTable, View
 from wardlake.streaming.evolution import added_columns, start_evolving_bronze
 from wardlake.streaming.layers import output_name, read_layer, run_layers, start_layer, start_raw
-from wardlake.streaming.monitors import Bursts, DistinctChanges, HourlyCounts
+from wardlake.streaming.monitors import Bursts, DeadLetters, DistinctChanges, HourlyCounts
 from wardlake.streaming.pairs import LabVisitPairs
 from wardlake.streaming.progress import RECORD_EVERY_SECONDS, ProgressRecorder
-from wardlake.streaming.runner import Streams, await_streams, every
+from wardlake.streaming.runner import StreamJob, Streams, await_streams, every
 
 REPLAY_BATCHES = 3
 
@@ -52,7 +52,7 @@ def _run_in_order(
     return job.read(lake)
 
 
-def _run(job: AbnormalAlerts | DistinctChanges | HourlyCounts, streams: Streams) -> DataFrame:
+def _run(job: StreamJob, streams: Streams) -> DataFrame:
     await_streams([job.start(streams)])
     return job.read(streams.lake)
 
@@ -121,6 +121,11 @@ def stream_bronze_raw_envelopes(spark: SparkSession, data_dir: str, output: str
     return union_all(read_layer(streams.lake, RAW, table) for table in TABLES)
 
 
+def stream_dead_letters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Quarantine unusable messages as they arrive, so that the layers never drop one unnoticed."""
+    return _run(DeadLetters(TABLES), _from_archive(spark, data_dir, output))
+
+
 def stream_progress_report(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:

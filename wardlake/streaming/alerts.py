@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from wardlake.hospital import APPOINTMENTS, LAB_RESULTS, PATIENTS
 from wardlake.operators.changes import decoded
@@ -33,6 +34,7 @@ class AbnormalAlerts:
     """
 
     read_source: Callable[[TableSpec], DataFrame]
+    results: TableSpec = LAB_RESULTS
 
     PLACE = (GOLD, "abnormal_alerts")
     RESULT_COLUMNS = ("result_id", "patient_id", "appointment_id", "test_name", "result_value")
@@ -45,17 +47,18 @@ class AbnormalAlerts:
             with persisted(findings):
                 target.append(self._with_details(findings), batch)
 
-        rows = self._findings(streams.log.stream([LAB_RESULTS.topic]))
+        rows = self._findings(streams.log.stream([self.results.topic]))
         return streams.start(rows, "_".join(self.PLACE), streams.lake.checkpoint(*self.PLACE), write)
 
     def read(self, lake: Lake) -> DataFrame:
-        table = lake.table(*self.PLACE)
-        return table.read() if table.exists() else self._with_details(self._findings(no_messages(lake.spark)))
+        findings = self._findings(no_messages(lake.spark)).schema
+        details = [table.schema[name] for table, columns in self.DETAILS for name in columns]
+        return lake.table(*self.PLACE).read(StructType([*findings, *details]))
 
     def _findings(self, messages: DataFrame) -> DataFrame:
-        images = after_images(mentioning(messages, True), LAB_RESULTS, [*self.RESULT_COLUMNS, "is_abnormal"])
+        images = after_images(mentioning(messages, True), self.results, [*self.RESULT_COLUMNS, "is_abnormal"])
         abnormal = images.where("image.is_abnormal")
-        return abnormal.select("partition_no", "offset_no", *decoded(LAB_RESULTS, self.RESULT_COLUMNS))
+        return abnormal.select("partition_no", "offset_no", *decoded(self.results, self.RESULT_COLUMNS))
 
     def _with_details(self, findings: DataFrame) -> DataFrame:
         """A usual batch is tiny next to the source tables, which are then filtered instead of shuffled."""

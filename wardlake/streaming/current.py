@@ -15,6 +15,7 @@ from wardlake.operators.changes import ARRIVAL, decoded, is_live, lowest_per_gro
 from wardlake.operators.envelopes import events
 from wardlake.operators.layers import bronze_columns, rule_columns
 from wardlake.runtime import concurrently, estimated_bytes, union_all
+from wardlake.sources.lake import Lake
 from wardlake.sources.logs import no_messages
 from wardlake.sources.store import Batch, TableFiles, TableStore
 from wardlake.spec import TableSpec
@@ -64,6 +65,11 @@ class CurrentTable:
         self.rewrite_share = rewrite_share
         self.max_pending_batches = max_pending_batches
 
+    @classmethod
+    def of(cls, lake: Lake, table: TableSpec) -> CurrentTable:
+        """The lake's current copy of a whole table."""
+        return cls(lake.store(CURRENT, table.name), View.of_columns(table))
+
     def start(self, streams: Streams, name: str) -> StreamingQuery:
         entries = self.entries(streams.log.stream([self.view.table.topic]))
         return streams.start(entries, f"{CURRENT}_{name}", streams.lake.checkpoint(CURRENT, name), self.merge)

@@ -1,4 +1,4 @@
-"""Streams that watch the traffic itself: distinct changes, hourly volume and bursts."""
+"""Streams that watch the traffic itself: dead letters, distinct changes, hourly volume and bursts."""
 
 from __future__ import annotations
 
@@ -21,9 +21,10 @@ from wardlake.functions.temporal import (
     micros_in,
 )
 from wardlake.operators.changes import ROW, ROW_KEY, committed_at
-from wardlake.operators.envelopes import events, key_text
+from wardlake.operators.envelopes import dead_letters, events, key_text
 from wardlake.runtime import concurrently
 from wardlake.sources.lake import Lake
+from wardlake.sources.logs import no_messages
 from wardlake.sources.store import Batch, TableStore
 from wardlake.spec import TableSpec, record, topics_of
 from wardlake.streaming.runner import Streams
@@ -32,6 +33,22 @@ MONITORING = "monitoring"
 _TEXT, _COUNT, _TIME = StringType(), LongType(), TimestampNTZType()
 
 
+@dataclass(frozen=True)
+class DeadLetters:
+    """Quarantines, as they arrive, the messages that cannot be applied as changes."""
+
+    tables: Sequence[TableSpec]
+
+    PLACE = (MONITORING, "dead_letters")
+
+    def start(self, streams: Streams) -> StreamingQuery:
+        letters = dead_letters(streams.log.stream(topics_of(self.tables)), self.tables)
+        return streams.start_appending(letters, *self.PLACE)
+
+    def read(self, lake: Lake) -> DataFrame:
+        return lake.table(*self.PLACE).read(dead_letters(no_messages(lake.spark), self.tables).schema)
+
+
 @dataclass(frozen=True)
 class DistinctChanges:
     """Appends the first copy of every change, turning at-least-once topics into an exactly-once feed.

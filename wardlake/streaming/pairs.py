@@ -22,7 +22,7 @@ from wardlake.runtime import concurrently
 from wardlake.sources.lake import GOLD, Lake
 from wardlake.sources.location import Location
 from wardlake.sources.logs import MessageLog
-from wardlake.spec import record
+from wardlake.spec import TableSpec, record
 from wardlake.streaming.runner import Streams
 
 PAIR_SCHEMA = record(
@@ -59,12 +59,15 @@ class LabVisitPairs:
     within: timedelta = timedelta(hours=48)
     lateness: timedelta = timedelta(hours=1)
     history: MessageLog | None = None
+    results: TableSpec = LAB_RESULTS
+    appointments: TableSpec = APPOINTMENTS
 
     PLACE = (GOLD, "lab_visit_pairs")
 
     def needed(self, messages: DataFrame) -> DataFrame:
         """All that this stream uses of a log."""
-        return messages.where((F.col("topic") == LAB_RESULTS.topic) | may_hold(value_text(), COMPLETED)).drop("msg_key")
+        is_result = F.col("topic") == self.results.topic
+        return messages.where(is_result | may_hold(value_text(), COMPLETED)).drop("msg_key")
 
     def start(self, streams: Streams) -> StreamingQuery:
         sides = self._labs(streams.log.stream), self._visits(streams.log.stream)
@@ -74,12 +77,12 @@ class LabVisitPairs:
         return lake.table(*self.PLACE).read(PAIR_SCHEMA)
 
     def _labs(self, read: TopicReader) -> DataFrame:
-        images = after_images(read([LAB_RESULTS.topic]), LAB_RESULTS, ["appointment_id", "result_id", "test_name"])
+        images = after_images(read([self.results.topic]), self.results, ["appointment_id", "result_id", "test_name"])
         return self._side(images.where(F.col("op") == CREATE), "lab", "result_id", "test_name")
 
     def _visits(self, read: TopicReader) -> DataFrame:
-        messages = self.needed(read([APPOINTMENTS.topic]))
-        images = after_images(messages, APPOINTMENTS, ["appointment_id", "status", "department"])
+        messages = self.needed(read([self.appointments.topic]))
+        images = after_images(messages, self.appointments, ["appointment_id", "status", "department"])
         return self._side(images.where(F.col("image.status") == COMPLETED), "visit", "department")
 
     def _saltings(self, lake: Lake) -> list[Salting]:

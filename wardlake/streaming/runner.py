@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -71,6 +72,16 @@ class Streams:
             return self.start(rows, f"{layer}_{name}", checkpoint, lambda *batch: _append(table, *batch), mode)
 
 
+class StreamJob(Protocol):
+    """A stream that keeps its result at a fixed place in the lake: a layer and a table name."""
+
+    PLACE: tuple[str, str]
+
+    def start(self, streams: Streams) -> StreamingQuery: ...
+
+    def read(self, lake: Lake) -> DataFrame: ...
+
+
 def _append(table: LakeTable, rows: DataFrame, batch: Batch) -> None:
     if table.contains(batch):
         # The rows are stored, but operators upstream still have to rebuild their state from the batch.
