@@ -17,8 +17,9 @@ _OPTIONS = {
     "columnNameOfCorruptRecord": "_error",
 }
 
-# Random, so that no text can imitate it.
-_END_MARKER = secrets.randbits(59)
+# Random, so that no text can imitate the end of the frame or open a second one.
+_END_MARKER = secrets.randbits(48)
+_VALUES = f"_values{_END_MARKER:x}"
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column, fields: StructType) -> DataFrame:
@@ -31,15 +32,15 @@ def with_json_object(rows: DataFrame, name: str, text: Column, fields: StructTyp
     parsed once. One that raised an error is scanned again, without types, to tell bad syntax from a
     wrongly typed field.
     """
-    framed = F.concat(F.lit('{"_values":['), text, F.lit(f',{{"_end":{_END_MARKER}}}]}}'))
+    framed = F.concat(F.lit(f'{{"{_VALUES}":['), text, F.lit(f',{{"_end":{_END_MARKER}}}]}}'))
     item = StructType([*fields, *record(_end=LongType())])
-    typed = F.from_json(framed, record(_values=ArrayType(item), _error=StringType()), _OPTIONS)
+    typed = F.from_json(framed, record(**{_VALUES: ArrayType(item)}, _error=StringType()), _OPTIONS)
     untyped = F.from_json(framed, record(_error=StringType()), _OPTIONS)
 
     def sole_object(parsed: Column) -> Column:
-        is_alone = F.get(parsed["_values"], 1)["_end"] == _END_MARKER
+        is_alone = F.get(parsed[_VALUES], 1)["_end"] == _END_MARKER
         is_well_formed = parsed["_error"].isNull() | untyped["_error"].isNull()
-        return F.when(is_alone & is_well_formed, parsed["_values"][0].dropFields("_end"))
+        return F.when(is_alone & is_well_formed, parsed[_VALUES][0].dropFields("_end"))
 
     # Exploding a one-element array keeps the optimizer from copying the parse into later filters.
     return rows.withColumn(name, F.transform(F.array(typed), sole_object)).withColumn(name, F.explode_outer(name))
