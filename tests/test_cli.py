@@ -10,7 +10,8 @@ from wardlake.cli.lake import SIDE_STREAMS
 from wardlake.hospital import TABLES
 from wardlake.operators.envelopes import events
 from wardlake.operators.validation import Check, Deployment
-from wardlake.plans.quality import health_check_verdict
+from wardlake.plans.catalog import all_jobs, parse_parameters
+from wardlake.plans.quality import dataset_profile, health_check_verdict
 from wardlake.sources.database import embedded_database
 from wardlake.sources.lake import Lake
 from wardlake.sources.logs import FileLog
@@ -180,3 +181,12 @@ def test_a_mistaken_command_is_explained_in_one_line(site, capsys, command, mess
 def test_any_job_can_be_run_by_name(spark, awkward_dir, tmp_path):
     assert run(f"run dataset_profile --data {awkward_dir} --save {tmp_path}/profile") == 0
     assert spark.read.parquet(f"{tmp_path}/profile").first().n_patients == 34
+
+
+def test_a_job_takes_its_parameters_from_the_command_line(spark, awkward_dir, tmp_path, capsys):
+    assert run(f"run dataset_profile --data {awkward_dir} --set run_date=9999-12-31 --save {tmp_path}/late") == 0
+    late, usual = spark.read.parquet(f"{tmp_path}/late"), dataset_profile(spark, awkward_dir)
+    assert late.first().n_adults > usual.first().n_adults
+    assert run(f"run dataset_profile --data {awkward_dir} --output {tmp_path}") == 1
+    assert "takes no output; its parameters are: run_date" in capsys.readouterr().err
+    assert all(parse_parameters(job, {}) == {} for job in all_jobs().values())

@@ -1,5 +1,6 @@
 """Stored tables, their upkeep, and scratch space."""
 
+import contextlib
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -137,6 +138,24 @@ def test_an_audit_names_each_fault_and_changes_nothing(spark, tmp_path):
     assert sorted(tmp_path.rglob("*")) == before
 
 
+def test_an_audit_accepts_tables_that_other_spark_jobs_committed(spark, tmp_path):
+    spark.range(0, 6, 1, 2).write.parquet(f"{tmp_path}/bronze/patients")
+    stream = spark.readStream.schema("id bigint").parquet(f"{tmp_path}/bronze/patients").writeStream
+    query = stream.trigger(availableNow=True).start(f"{tmp_path}/silver/patients", checkpointLocation=f"{tmp_path}/at")
+    query.awaitTermination()
+    sound = maintenance.audit_lake(Lake(spark, str(tmp_path)), TABLES).where("passed")
+    assert tuples(sound, "layer", "table_name", "n_rows") == [("bronze", "patients", 6), ("silver", "patients", 6)]
+
+
+def test_a_default_setting_lasts_until_its_last_user_is_done(spark):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    with contextlib.ExitStack() as longer:
+        with runtime.unsorted_partitions(spark):
+            longer.enter_context(runtime.unsorted_partitions(spark))
+        assert spark.conf.get(name, None) is not None
+    assert spark.conf.get(name, None) is None
+
+
 def test_scratch_space_is_under_the_configured_checkpoint_folder(spark):
     assert runtime.scratch_folder(spark, "rows").startswith(spark.conf.get("spark.checkpoint.dir"))
 

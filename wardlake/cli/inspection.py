@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import argparse
-import inspect
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,6 +11,7 @@ from wardlake.cli.lake import SIDE_STREAMS
 from wardlake.cli.options import (
     Arguments,
     Site,
+    assignment,
     command,
     database_options,
     lake_options,
@@ -28,7 +28,7 @@ from wardlake.hospital import TABLES, TABLES_BY_NAME
 from wardlake.operators.maintenance import audit_lake
 from wardlake.operators.topics import message_counts, summarize_messages
 from wardlake.operators.validation import GROUPS, Deployment, checks_frame, verdicts_frame
-from wardlake.plans.catalog import all_jobs
+from wardlake.plans.catalog import all_jobs, parse_parameters
 from wardlake.runtime import scratch_folder
 from wardlake.sources.lake import LAYERS, RAW, Lake
 from wardlake.spec import topics_of
@@ -138,14 +138,13 @@ def audit(site: Site, args: Arguments) -> bool:
     option("job", choices=all_jobs(), metavar="job", help="one of: %(choices)s"),
     option("--data", required=True, help="folder with one <table>.parquet per input"),
     option("--output", help="folder for the tables that the job stores"),
+    option("--set", nargs="+", type=assignment, default=[], metavar="PARAMETER=VALUE", help="e.g. run_date=2026-07-01"),
     save_option,
 )
 def run(site: Site, args: Arguments) -> bool:
     """Run one of the jobs in wardlake.plans on a folder of Parquet inputs."""
-    job = all_jobs()[args.job]
-    if args.output and "output" not in inspect.signature(job).parameters:
-        raise ValueError(f"{args.job} stores no tables; use --save to keep its result")
-    show_or_save(job(site.spark, args.data, **({"output": args.output} if args.output else {})), args)
+    job, texts = all_jobs()[args.job], dict(args.set) | ({"output": args.output} if args.output else {})
+    show_or_save(job(site.spark, args.data, **parse_parameters(job, texts)), args)
     return True
 
 

@@ -106,6 +106,13 @@ def show_or_save(rows: DataFrame, args: Arguments) -> None:
         show(rows)
 
 
+def assignment(text: str) -> tuple[str, str]:
+    name, _, value = text.partition("=")
+    if not value:
+        raise argparse.ArgumentTypeError("expected NAME=VALUE")
+    return name.strip(), value
+
+
 def _json_file(path: str) -> dict[str, str]:
     return json.loads(Path(path).read_text(encoding="utf-8"))
 

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import argparse
-
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlake.cli.options import (
     Arguments,
     Site,
+    assignment,
     command,
     csv_option,
     database_options,
@@ -33,13 +32,6 @@ _table_option = option("--table", required=True, choices=TABLES_BY_NAME)
 _where_option = option("--where", required=True, help="SQL condition that selects the rows")
 
 
-def _assignment(text: str) -> tuple[str, str]:
-    column, _, value = text.partition("=")
-    if not value:
-        raise argparse.ArgumentTypeError("expected COLUMN=SQL")
-    return column.strip(), value
-
-
 @command(
     csv_option,
     store_option,
@@ -111,7 +103,7 @@ def insert(site: Site, args: Arguments) -> bool:
     store_option,
     log_options,
     _table_option,
-    option("--set", required=True, nargs="+", type=_assignment, metavar="COLUMN=SQL"),
+    option("--set", required=True, nargs="+", type=assignment, metavar="COLUMN=SQL"),
     _where_option,
     option("--limit", type=int, help="update only this many of the rows, chosen at random"),
     option("--seed", type=int, default=DEFAULT_SEED),

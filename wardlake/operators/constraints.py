@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -15,10 +16,15 @@ from wardlake.runtime import fits_broadcast, measured, union_all
 from wardlake.spec import TableSpec
 
 
-def with_orphan_flag(
-    rows: DataFrame, table: TableSpec, parent_rows: Callable[[TableSpec], DataFrame], spread_by: Sequence[str]
-) -> DataFrame:
-    """Add ``is_orphan``: some foreign key is filled but names no parent, whose keys must be unique.
+class ParentCheck(NamedTuple):
+    """Once rows are joined to ``dimensions``, ``is_orphan`` says that a filled foreign key names no parent."""
+
+    dimensions: list[Dimension]
+    is_orphan: Column
+
+
+def parent_check(rows: DataFrame, table: TableSpec, parent_rows: Callable[[TableSpec], DataFrame]) -> ParentCheck:
+    """How to find the orphans among ``rows``. The keys of each parent must be unique.
 
     A large parent is compared with the foreign-key column alone. Whole rows then meet only the ids that
     are missing, so they are not shuffled unless those are many.
@@ -32,7 +38,16 @@ def with_orphan_flag(
             ids = measured(_unknown_ids(rows, ids, column).select(column), "unknown-ids")
             orphaned.append(F.col(mark).isNotNull())
         dimensions.append(Dimension(ids.withColumn(mark, F.lit(True)), [column]))
-    return lookup(rows, *dimensions, spread_by=spread_by).select(*rows.columns, any_of(orphaned).alias("is_orphan"))
+    return ParentCheck(dimensions, any_of(orphaned))
+
+
+def with_orphan_flag(
+    rows: DataFrame, table: TableSpec, parent_rows: Callable[[TableSpec], DataFrame], spread_by: Sequence[str]
+) -> DataFrame:
+    """Add ``is_orphan`` as ``parent_check`` finds it."""
+    check = parent_check(rows, table, parent_rows)
+    joined = lookup(rows, *check.dimensions, spread_by=spread_by)
+    return joined.select(*rows.columns, check.is_orphan.alias("is_orphan"))
 
 
 def _unknown_ids(rows: DataFrame, known: DataFrame, column: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructType
 
 from wardlake.functions.cells import is_missing, parse_cell
 from wardlake.functions.values import any_of
-from wardlake.operators.constraints import with_orphan_flag
+from wardlake.operators.constraints import parent_check, primary_key_report, with_orphan_flag
 from wardlake.operators.joins import Dimension, lookup
 from wardlake.runtime import concurrently, measured, small_frame, stage, union_all, unsorted_partitions
 from wardlake.sources.deliveries import RAGGED_RECORD, CsvFolder
@@ -31,6 +31,10 @@ ORPHAN = "orphan"
 LOADED = "loaded"
 OUTCOMES = (NULL_KEY, BAD_CELL, KEY_CONFLICT, REPEAT, ORPHAN, LOADED)
 
+# Tells even identical rows apart, so that a join can spread them over its tasks.
+_RECORD_NO = "_record_no"
+_ACCEPTED, _REJECTED, _SET_ASIDE = "accepted", "rejected", "set_aside"
+
 
 def quarantine_name(table: TableSpec) -> str:
     return f"{table.name}_quarantine"
@@ -66,12 +70,13 @@ def type_cells(cells: DataFrame, table: TableSpec) -> DataFrame:
 
 
 def sound_rows(cells: DataFrame, table: TableSpec) -> DataFrame:
-    """The typed rows, with plain copies counted once. Any unusable row or contested key is an error."""
-    typed = _typed_records(cells, table)
-    if example := typed.where(F.col("fault").isNotNull()).first():
-        shown = example.raw_record or f"{table.key} {example[table.key]}"
-        raise ValueError(f"The rows for {table.name} have faults, such as {example.fault} in {shown}")
-    return typed.select(table.columns)
+    """The typed rows. Any unusable row or repeated key is an error."""
+    records = _typed_records(cells, table)
+    if example := records.where(F.col("fault").isNotNull()).first():
+        raise ValueError(f"The rows for {table.name} have faults, such as {example.fault} in {example.raw_record}")
+    if not primary_key_report(records, table).first().passed:
+        raise ValueError(f"The rows for {table.name} repeat some {table.key}")
+    return records.select(table.columns)
 
 
 def load_folder(folder: CsvFolder, store: TableStore, tables: Sequence[TableSpec]) -> None:
@@ -98,48 +103,51 @@ def load_tables(store: TableStore, deliveries: Mapping[TableSpec, DataFrame]) ->
 
 
 def _typed_records(cells: DataFrame, table: TableSpec) -> DataFrame:
-    """The typed rows with their number of ``copies``; ``fault`` is also set where a key has differing rows.
+    """The typed rows, staged, so that the files are parsed once and keys are checked on their columns alone."""
+    return stage(type_cells(cells, table).withColumn(_RECORD_NO, F.monotonically_increasing_id()), "records")
+
+
+def _screen(
+    store: TableStore, records: DataFrame, table: TableSpec, parent_rows: Callable[[TableSpec], DataFrame]
+) -> tuple[TableFiles, TableFiles]:
+    """Check the keys, and write the accepted and the rejected rows.
 
-    Repeated keys are found from the key column alone, and only their rows are compared.
+    One pass decides on every row whose key occurs once. The few others are set aside and then compared.
     """
-    typed = stage(type_cells(cells, table), "records")
-    is_sound, key_rows = F.col("fault").isNull(), F.col("_key_rows")
-    counts = typed.where(is_sound).groupBy(table.key).agg(F.count("*").alias("_key_rows"))
-    repeated = Dimension(measured(counts.where(key_rows > 1), "repeated-keys"), [table.key])
-    # Identical copies cannot be told apart by their content, so they are spread by their place in the file.
-    marked = lookup(typed.withColumn("_place", F.col("_metadata.row_index")), repeated, spread_by=["_place"])
-
-    shares_key = is_sound & key_rows.isNotNull()
-    variants = (
-        marked.where(shares_key)
-        .groupBy(*table.columns, key_rows)
-        .agg(F.count("*").alias("copies"))
-        .select(*table.columns, "copies", F.when(F.col("copies") < key_rows, KEY_CONFLICT).alias("fault"))
+    fault, key_rows = F.col("fault"), F.col("key_rows")
+    repeated = records.where(fault.isNull()).groupBy(table.key).agg(F.count("*").alias("key_rows")).where(key_rows > 1)
+    parents = parent_check(records, table, parent_rows)
+    dimensions = [Dimension(measured(repeated, "repeated-keys"), [table.key]), *parents.dimensions]
+
+    outcome = F.coalesce(fault, F.when(parents.is_orphan, ORPHAN).otherwise(LOADED))
+    judged = lookup(records, *dimensions, spread_by=[_RECORD_NO]).select(
+        *table.columns, "raw_record", outcome.alias("outcome"), F.lit(1).cast("bigint").alias("n_rows"), key_rows
     )
-    others = marked.where(~shares_key).select(*typed.columns, "_place", F.lit(1).alias("copies"))
-    return others.unionByName(variants, allowMissingColumns=True)
+    pile = F.when(F.col("outcome") == LOADED, _ACCEPTED).otherwise(_REJECTED)
+    shares_key = key_rows.isNotNull() & F.col("outcome").isin(LOADED, ORPHAN)
 
+    def write(rows: DataFrame, pile: Column) -> TableFiles:
+        with unsorted_partitions(store.spark):
+            return store.write(table.name, rows.withColumn("pile", pile), partition_by="pile")
 
-def _screen(
-    store: TableStore, typed: DataFrame, table: TableSpec, parent_rows: Callable[[TableSpec], DataFrame]
-) -> tuple[TableFiles, TableFiles]:
-    """Check the foreign keys, and write the accepted and the rejected rows in one pass."""
+    files = write(judged, F.when(shares_key, _SET_ASIDE).otherwise(pile))
+    if (set_aside := files.only([_SET_ASIDE])).folders:
+        files = files.plus(write(_settle_repeats(store.scan(set_aside), table), pile))
+    return files.only([_ACCEPTED]).as_table(table.schema), files.only([_REJECTED]).as_table(quarantine_schema(table))
+
+
+def _settle_repeats(rows: DataFrame, table: TableSpec) -> DataFrame:
+    """If all ``key_rows`` rows of a key are equal, one keeps its outcome and the rest are repeats."""
+    copies = F.col("copies")
+    all_equal = copies == F.col("key_rows")
 
     def share(outcome: Column, n_rows: Column) -> Column:
-        return F.struct(outcome.alias("outcome"), n_rows.alias("n_rows"))
-
-    repeats = F.when(F.col("fault").isNull(), F.col("copies") - 1).otherwise(0)
-    verdict = F.coalesce("fault", F.when(F.col("is_orphan"), ORPHAN).otherwise(LOADED))
-    shares = F.array(share(verdict, F.col("copies") - repeats), share(F.lit(REPEAT), repeats))
-    screened = (
-        with_orphan_flag(typed, table, parent_rows, spread_by=[*table.columns, "_place"])
-        .select(*table.columns, "raw_record", F.inline(shares))
-        .where("n_rows > 0")
-        .withColumn("pile", F.when(F.col("outcome") == LOADED, "accepted").otherwise("rejected"))
-    )
-    with unsorted_partitions(store.spark):
-        files = store.write(table.name, screened, partition_by="pile")
-    return files.only(["accepted"]).as_table(table.schema), files.only(["rejected"]).as_table(quarantine_schema(table))
+        return F.struct(outcome.alias("outcome"), n_rows.cast("bigint").alias("n_rows"))
+
+    agreed = F.array(share(F.col("outcome"), F.lit(1)), share(F.lit(REPEAT), copies - 1))
+    shares = F.when(all_equal, agreed).otherwise(F.array(share(F.lit(KEY_CONFLICT), copies)))
+    variants = rows.groupBy(*table.columns, "outcome", "key_rows").agg(F.count("*").alias("copies"))
+    return variants.select(*table.columns, F.inline(shares))
 
 
 def load_report(store: TableStore, tables: Sequence[TableSpec]) -> DataFrame:

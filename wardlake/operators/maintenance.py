@@ -24,6 +24,9 @@ logger = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 << 20
 
+# What Spark's batch writer and its streaming file sink leave in a folder that they have committed.
+_SPARK_COMMIT_MARKERS = ("_SUCCESS", "_spark_metadata")
+
 
 class TableHealth(NamedTuple):
     """``problem`` is no_data_files, no_commit_marker or unreadable, and None for a sound table."""
@@ -36,10 +39,10 @@ class TableHealth(NamedTuple):
 def inspect_table(table: LakeTable) -> TableHealth:
     """Count a table through its reader, so that files which were never committed do not count."""
     try:
-        if not table.exists():
+        if (rows := _committed_rows(table)) is None:
             n_files = _count_data_files(table)
             return TableHealth("no_commit_marker" if n_files else "no_data_files", None, n_files)
-        per_file = table.read().select(F.input_file_name().alias("file")).groupBy("file").count()
+        per_file = rows.select(F.input_file_name().alias("file")).groupBy("file").count()
         n_rows, n_files = per_file.select(F.sum("count"), F.count("*")).first()
         return TableHealth(None if n_files else "no_data_files", n_rows, n_files)
     except Exception:
@@ -47,6 +50,16 @@ def inspect_table(table: LakeTable) -> TableHealth:
         return TableHealth("unreadable", None, None)
 
 
+def _committed_rows(table: LakeTable) -> DataFrame | None:
+    """The table's rows, whether this library or one of Spark's own file writers committed them."""
+    if table.exists():
+        return table.read()
+    folder = table.location
+    if any((folder / marker).exists() for marker in _SPARK_COMMIT_MARKERS) and _count_data_files(table):
+        return folder.spark.read.load(folder.path, table.file_format)
+    return None
+
+
 def _count_data_files(table: LakeTable) -> int:
     if not table.location.exists():
         return 0

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+import typing
+from collections.abc import Callable, Mapping
+from datetime import date, datetime
+from types import UnionType
 
 from pyspark.sql import DataFrame
 
 from wardlake.plans import capture, changes, end_to_end, layers, loading, mutations, quality, reports, streams, topics
 
 _MODULES = (loading, capture, mutations, end_to_end, streams, layers, topics, changes, quality, reports)
+_PARSERS = {str: str, int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -22,3 +26,16 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
+
+
+def parse_parameters(job: Callable[..., DataFrame], texts: Mapping[str, str]) -> dict[str, object]:
+    """A job's keyword arguments from their textual form; dates and times are written as in ISO 8601."""
+    parsers = {
+        name: _PARSERS[kind]
+        for name, hint in typing.get_type_hints(job).items()
+        for kind in (typing.get_args(hint) if isinstance(hint, UnionType) else [hint])
+        if kind in _PARSERS and name != "data_dir"
+    }
+    if unknown := texts.keys() - parsers.keys():
+        raise ValueError(f"{job.__name__} takes no {min(unknown)}; its parameters are: {', '.join(parsers) or 'none'}")
+    return {name: parsers[name](text) for name, text in texts.items()}
