@@ -8,11 +8,12 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from tests.support import assert_same_rows, frame, tuples, write_inputs
+from tests.support import assert_same_rows, frame, session_settings, tuples, write_inputs
 from wardlake.hospital import APPOINTMENTS, ID, LAB_RESULTS, PATIENTS, TABLES, TEXT
 from wardlake.operators import loading
 from wardlake.plans.inputs import source_tables
 from wardlake.plans.loading import csv_scan, csv_schema_resolve, load_all_or_nothing, upsert_patients_from_csv
+from wardlake.sources import deliveries
 from wardlake.sources.database import LOAD_ATTEMPTS, Database, StatementRefused, embedded_database
 from wardlake.sources.deliveries import CsvFolder
 from wardlake.sources.store import TableStore
@@ -59,6 +60,18 @@ def test_a_file_with_other_columns_is_refused(spark, tmp_path):
     assert not store.has("wards")
 
 
+@pytest.mark.parametrize(("last_name", "is_split"), [("last", True), ("two\nlines", False), ("two\rlines", False)])
+def test_a_large_file_is_split_unless_a_cell_spans_lines(spark, tmp_path, monkeypatch, last_name, is_split):
+    records = [(str(key), f' "{key}", east ') for key in range(2000)] + [("2000", last_name)]
+    with (tmp_path / "wards.csv").open("w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file).writerows([WARDS.columns, *records])
+    monkeypatch.setattr(deliveries, "LARGE_FILE_BYTES", 10_000)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        cells = CsvFolder(spark, str(tmp_path)).read(WARDS)
+        assert (cells.rdd.getNumPartitions() > 1) == is_split
+        assert tuples(cells) == sorted((*pair, None) for pair in records)
+
+
 cell_texts = st.text(st.sampled_from(' \t\r\n",\\#\x00\ufeff a🚕'), min_size=1, max_size=6)
 
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 
 from wardlake.cli import inspection, lake, source
-from wardlake.cli.options import Site
+from wardlake.cli.options import Site, json_file
 from wardlake.session import lake_settings, open_session
 from wardlake.sources.database import StatementRefused
 from wardlake.sources.store import WriteConflict
@@ -22,7 +22,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 0 unless it fails or finds a fault."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    spark = open_session("wardlake", lake_settings(getattr(args, "format", "parquet"), args.s3_endpoint))
+    credentials = args.s3_credentials and (args.s3_credentials["access_key"], args.s3_credentials["secret_key"])
+    spark = open_session("wardlake", lake_settings(getattr(args, "format", "parquet"), args.s3_endpoint, credentials))
     try:
         return 0 if args.run(Site(spark, args), args) else 1
     except (AnalysisException, FileNotFoundError, StatementRefused, ValueError, WriteConflict) as error:
@@ -33,6 +34,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wardlake", description="Change data on Spark.")
     parser.add_argument("--s3-endpoint", help="address of an S3-compatible object store")
+    parser.add_argument("--s3-credentials", type=json_file, help="JSON file with its access_key and secret_key")
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for run, options in COMMANDS:
         subparser = subparsers.add_parser(run.__name__, help=run.__doc__.partition("\n")[0], description=run.__doc__)

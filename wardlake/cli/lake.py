@@ -40,9 +40,9 @@ SIDE_STREAMS: dict[str, Callable[[Site], StreamJob]] = {
     "distinct_changes": lambda site: DistinctChanges(site.tables()),
     "hourly_counts": lambda site: HourlyCounts(site.tables()),
     "bursts": lambda site: Bursts(site.tables()),
-    "abnormal_alerts": lambda site: AbnormalAlerts(site.read_source, site.all_tables()["lab_results"]),
+    "abnormal_alerts": lambda site: AbnormalAlerts(site.read_source, site.tables_by_name["lab_results"]),
     "lab_visit_pairs": lambda site: LabVisitPairs(
-        results=site.all_tables()["lab_results"], appointments=site.all_tables()["appointments"]
+        results=site.tables_by_name["lab_results"], appointments=site.tables_by_name["appointments"]
     ),
 }
 

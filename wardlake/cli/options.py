@@ -3,22 +3,23 @@
 from __future__ import annotations
 
 import argparse
+import functools
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
 from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.hospital import TABLES_BY_NAME, TOPIC_PREFIX
+from wardlake.hospital import TABLES, TABLES_BY_NAME, TOPIC_PREFIX
 from wardlake.sources.database import Database
 from wardlake.sources.deliveries import CsvFolder
 from wardlake.sources.lake import Lake
 from wardlake.sources.logs import FileLog, KafkaLog, MessageLog
 from wardlake.sources.store import TableStore
-from wardlake.spec import TableSpec, parents_first
+from wardlake.spec import TableSpec, with_topic_prefix
 from wardlake.streaming.runner import TRIGGER_SECONDS
 
 SHOWN_ROWS = 50
@@ -34,17 +35,13 @@ class Site:
     spark: SparkSession
     args: Arguments
 
-    def all_tables(self) -> dict[str, TableSpec]:
-        """The source tables by name, with the chosen topic prefix."""
-        tables: dict[str, TableSpec] = {}
-        for table in parents_first(TABLES_BY_NAME.values()):
-            parents = {column: tables[parent.name] for column, parent in table.parents.items()}
-            tables[table.name] = replace(table, topic_prefix=self.args.topic_prefix, parents=parents)
-        return tables
+    @functools.cached_property
+    def tables_by_name(self) -> dict[str, TableSpec]:
+        return with_topic_prefix(TABLES, self.args.topic_prefix)
 
     def tables(self) -> list[TableSpec]:
         """The tables chosen with ``--tables``."""
-        return [table for name, table in self.all_tables().items() if name in self.args.tables]
+        return [table for name, table in self.tables_by_name.items() if name in self.args.tables]
 
     def csv_folder(self) -> CsvFolder:
         return CsvFolder(self.spark, self.args.csv)
@@ -113,20 +110,20 @@ def assignment(text: str) -> tuple[str, str]:
     return name.strip(), value
 
 
-def _json_file(path: str) -> dict[str, str]:
+def json_file(path: str) -> dict[str, str]:
     return json.loads(Path(path).read_text(encoding="utf-8"))
 
 
 def database_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--jdbc-url", help="database with the source tables")
-    parser.add_argument("--jdbc-options", type=_json_file, default={}, help="JSON file with user, password and so on")
+    parser.add_argument("--jdbc-options", type=json_file, default={}, help="JSON file with user, password and so on")
 
 
 def log_options(parser: argparse.ArgumentParser) -> None:
     where = parser.add_mutually_exclusive_group()
     where.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
     where.add_argument("--log", help="Parquet file or folder of messages")
-    parser.add_argument("--kafka-options", type=_json_file, default={}, help="JSON file with further Kafka options")
+    parser.add_argument("--kafka-options", type=json_file, default={}, help="JSON file with further Kafka options")
     parser.add_argument("--topic-prefix", default=TOPIC_PREFIX)
     parser.set_defaults(batch_size=None)
 

@@ -87,7 +87,7 @@ def insert(site: Site, args: Arguments) -> bool:
     The CSV files have a unique request_id, which orders the rows, in place of the table's key.
     Rows whose parent does not exist are refused and shown.
     """
-    table = site.all_tables()[args.table]
+    table = site.tables_by_name[args.table]
     columns = StructType([*record(**{REQUEST_ID: ID}), *(table.schema[name] for name in table.value_columns)])
     form = TableSpec(table.name, columns, REQUEST_ID, table.topic_prefix)
     requests = loading.sound_rows(site.csv_folder().read(form), form)
@@ -110,7 +110,7 @@ def insert(site: Site, args: Arguments) -> bool:
 )
 def update(site: Site, args: Arguments) -> bool:
     """Update rows of a source table, and publish an event for each that changes."""
-    table, transaction = site.all_tables()[args.table], Transaction(site.store(), site.log())
+    table, transaction = site.tables_by_name[args.table], Transaction(site.store(), site.log())
     rows = transaction.read(table).where(args.where)
     if args.limit is not None:
         rows = sample_exact(rows, table.key, args.limit, args.seed)
@@ -122,7 +122,7 @@ def update(site: Site, args: Arguments) -> bool:
 @command(store_option, log_options, _table_option, _where_option)
 def delete(site: Site, args: Arguments) -> bool:
     """Delete rows of a source table with all that depend on them, and publish an event for each."""
-    tables, transaction = site.all_tables(), Transaction(site.store(), site.log())
+    tables, transaction = site.tables_by_name, Transaction(site.store(), site.log())
     deletes = cascade_deletes(transaction, list(tables.values()), tables[args.table], F.expr(args.where))
     transaction.commit(deletes)
     for table, rows in deletes.items():

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from wardlake.operators.capture import changed_key, diff_versions, publish_chang
 from wardlake.operators.envelopes import UNTYPED_IMAGE, UPDATE, followed, key_of, with_envelope
 from wardlake.plans.inputs import output_lake, published_topics, read_input
 from wardlake.runtime import stage
+from wardlake.spec import with_topic_prefix
 
 
 def snapshot_to_topics(
@@ -26,7 +26,7 @@ def snapshot_to_topics(
     include: Collection[str] = tuple(TABLES_BY_NAME),
 ) -> DataFrame:
     """Publish every row of the included tables as a read event, and return the messages as stored."""
-    tables = [replace(TABLES_BY_NAME[name], topic_prefix=topic_prefix) for name in include]
+    tables = [with_topic_prefix(TABLES, topic_prefix)[name] for name in include]
     log = published_topics(output_lake(spark, output))
     publish_snapshot(log, {table: read_input(spark, data_dir, table.name) for table in tables})
 

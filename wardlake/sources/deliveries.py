@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from wardlake.functions.cells import format_cell
-from wardlake.runtime import use_all_cores
+from wardlake.runtime import estimated_bytes, file_count, use_all_cores
 from wardlake.sources.store import TableStore
 from wardlake.spec import TableSpec
 
 # Holds the text of a record that has too few or too many cells, and is null otherwise.
 RAGGED_RECORD = "ragged_record"
 
-# Cells may span lines, so a file is read by one task: large deliveries should come as many files.
+# Files that average more than this are worth splitting over several tasks.
+LARGE_FILE_BYTES = 256 << 20
+
 CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
@@ -49,16 +51,12 @@ class CsvFolder:
 
     def read_by_header(self, name: str) -> DataFrame:
         """The cells as text, in whatever columns the header names, for a table without a specification."""
-        return self.spark.read.options(**CSV_OPTIONS).csv(self.path_of(name), enforceSchema=False)
+        return self._reader(name).load()
 
     def read(self, table: TableSpec) -> DataFrame:
         """The cells as text, and ``RAGGED_RECORD``. A header that names other columns is an error."""
-        return self.spark.read.options(**CSV_OPTIONS).csv(
-            self.path_of(table.name),
-            schema=table.text_schema.add(RAGGED_RECORD, StringType()),
-            enforceSchema=False,
-            columnNameOfCorruptRecord=RAGGED_RECORD,
-        )
+        schema = table.text_schema.add(RAGGED_RECORD, StringType())
+        return self._reader(table.name).load(schema=schema, columnNameOfCorruptRecord=RAGGED_RECORD)
 
     def write(self, deliveries: Mapping[TableSpec, DataFrame]) -> None:
         """Write cells as one folder of CSV files per table. Together they supersede earlier ones."""
@@ -70,6 +68,15 @@ class CsvFolder:
         """Write typed rows in the form that the loader reads."""
         self.write({table: _as_cells(rows, table) for table, rows in tables.items()})
 
+    def _reader(self, name: str) -> DataFrameReader:
+        """Spark can split a file only if no cell spans lines, so large files are first searched for one."""
+        path = self.path_of(name)
+        lines = self.spark.read.text(path)
+        ends_inside_cell = F.regexp_count("value", F.lit('"')) % 2 == 1
+        is_large = estimated_bytes(lines) > file_count(lines) * LARGE_FILE_BYTES
+        splitting = {"multiLine": "false"} if is_large and lines.where(ends_inside_cell).isEmpty() else {}
+        return self.spark.read.format("csv").options(**(CSV_OPTIONS | splitting), path=path, enforceSchema=False)
+
 
 def _as_cells(rows: DataFrame, table: TableSpec) -> DataFrame:
     return rows.select([format_cell(F.col(field.name), field.dataType).alias(field.name) for field in table.schema])

@@ -132,16 +132,20 @@ class TableStore:
         if self._seen is None or (self._releases / _release_name(self._seen.number + 1)).exists():
             name = self._releases.last_name("[0-9]*.json")
             self._seen = Release.from_json((self._releases / name).read_text()) if name else Release()
-        if self._seen.file_format not in (None, self.file_format):
-            raise ValueError(f"{self.root.path} holds {self._seen.file_format} files, not {self.file_format}")
         return self._seen
 
+    def _latest_in_own_format(self) -> Release:
+        release = self.latest()
+        if release.file_format not in (None, self.file_format):
+            raise ValueError(f"{self.root.path} holds {release.file_format} files, not {self.file_format}")
+        return release
+
     def has(self, name: str) -> bool:
         return name in self.latest().tables
 
     def files(self, name: str, schema: StructType | None = None) -> TableFiles:
         """The files of a table. With ``schema``, a table that does not exist counts as empty."""
-        if files := self.latest().tables.get(name):
+        if files := self._latest_in_own_format().tables.get(name):
             return files
         if schema is None:
             raise FileNotFoundError(f"No table {name} has been published in {self.root.path}")
@@ -208,7 +212,7 @@ class TableStore:
         """
         with _commit_lock:
             while True:
-                current = self.latest()
+                current = self._latest_in_own_format()
                 if based_on is not None and based_on.number != current.number:
                     raise WriteConflict(f"The tables in {self.root.path} changed while this job ran")
                 tables = {**current.tables, **(replace or {})}
@@ -229,10 +233,9 @@ class TableStore:
 
     def unused_folders(self) -> list[str]:
         """Folders that the newest release does not use. Once no job reads or writes them, they can go."""
-        used = {
-            "/".join(folder.split("/")[:2]) for files in self.latest().tables.values() for folder in files.folders
-        }
-        written = [f"{name}/{child}" for name in self.latest().tables for child in (self.root / name).names("*")]
+        tables = self.latest().tables
+        used = {"/".join(folder.split("/")[:2]) for files in tables.values() for folder in files.folders}
+        written = [f"{name}/{child}" for name in tables for child in (self.root / name).names("*")]
         return [f"{self.root.path}/{folder}" for folder in written if folder not in used]
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import DataType, StringType, StructField, StructType
@@ -97,3 +97,12 @@ def parents_first(tables: Iterable[TableSpec]) -> list[TableSpec]:
         return 1 + max(map(depth, table.parents.values()), default=0)
 
     return sorted(tables, key=depth)
+
+
+def with_topic_prefix(tables: Iterable[TableSpec], topic_prefix: str) -> dict[str, TableSpec]:
+    """The same tables by name, on the topics of another source. Their parents must be among them."""
+    moved: dict[str, TableSpec] = {}
+    for table in parents_first(tables):
+        parents = {column: moved[parent.name] for column, parent in table.parents.items()}
+        moved[table.name] = replace(table, topic_prefix=topic_prefix, parents=parents)
+    return moved
