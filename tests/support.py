@@ -32,6 +32,7 @@ def start_session(folder: Path) -> SparkSession:
         "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
+        "spark.stage.maxConsecutiveAttempts": "50",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
     }

@@ -8,9 +8,10 @@ from tests.support import tuples, write_parquet
 from wardlake.cli import main
 from wardlake.cli.lake import SIDE_STREAMS
 from wardlake.hospital import TABLES
+from wardlake.operators.changes import reconcile
 from wardlake.operators.envelopes import events
 from wardlake.operators.validation import Check, Deployment
-from wardlake.plans.catalog import all_jobs, parse_parameters
+from wardlake.plans.catalog import all_jobs
 from wardlake.plans.quality import dataset_profile, health_check_verdict
 from wardlake.sources.database import embedded_database
 from wardlake.sources.lake import Lake
@@ -147,6 +148,29 @@ def test_edits_by_hand_reach_the_topics_and_every_lake_table(spark, site, tmp_pa
     }
 
 
+def test_edits_in_a_database_are_captured_by_comparison(spark, site, tmp_path):
+    header = ",".join(["request_id", *TABLES[1].value_columns])
+    (tmp_path / "appointments.csv").write_text(f"{header}\n1,2,,,,scheduled,\n")
+    with embedded_database(spark) as database:
+        source = f"--jdbc-url {database.url}"
+        capture = f"capture {source} --store {tmp_path}/copy --log {tmp_path}/log"
+        for command in [
+            f"load --csv {site} --store {tmp_path}/source {source}",
+            capture,
+            f"insert {source} --table appointments --csv {tmp_path}",
+            f"update {source} --table patients --set is_active=false email=last_name --where \"first_name = 'Kim'\"",
+            f"delete {source} --table patients --where patient_id=1",
+            capture,
+            capture,
+        ]:
+            assert run(command) == 0
+        log = FileLog(spark, f"{tmp_path}/log").read()
+        assert tuples(database.read(TABLES[0]), "first_name", "email", "is_active") == [("Kim", "Example", False)]
+        assert all(reconcile(database.read(table), log, table).isEmpty() for table in TABLES)
+    operations = {1: "cd", 2: "cu", 10: "cd", 11: "c", 20: "cd"}
+    assert tuples(events(log, TABLES), "row_id", "op") == [(key, op) for key, ops in operations.items() for op in ops]
+
+
 def test_an_insert_with_a_faulty_cell_changes_nothing(site, tmp_path, capsys):
     header = ",".join(["request_id", *TABLES[0].value_columns])
     (tmp_path / "patients.csv").write_text(f"{header}\n1,Lee,Example,1991-02-29,,,,,True\n")
@@ -189,4 +213,10 @@ def test_a_job_takes_its_parameters_from_the_command_line(spark, awkward_dir, tm
     assert late.first().n_adults > usual.first().n_adults
     assert run(f"run dataset_profile --data {awkward_dir} --output {tmp_path}") == 1
     assert "takes no output; its parameters are: run_date" in capsys.readouterr().err
-    assert all(parse_parameters(job, {}) == {} for job in all_jobs().values())
+
+
+def test_every_job_is_listed_with_its_parameters_and_purpose(capsys):
+    assert run("--list-jobs") == 0
+    listing = capsys.readouterr().out
+    assert "appointments_as_of(moment)\n    The appointments table" in listing
+    assert [line.partition("(")[0] for line in listing.splitlines() if line[:1].isalpha()] == list(all_jobs())

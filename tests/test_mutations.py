@@ -8,7 +8,8 @@ from wardlake.hospital import ID, TABLES
 from wardlake.operators.capture import diff_versions, publish_snapshot, row_changes
 from wardlake.operators.changes import table_state
 from wardlake.operators.envelopes import events
-from wardlake.operators.mutations import Transaction, update_changes
+from wardlake.operators.mutations import update_changes
+from wardlake.operators.transactions import StoreTransaction
 from wardlake.plans import mutations
 from wardlake.plans.inputs import published_topics, source_tables
 from wardlake.sources.lake import Lake
@@ -93,7 +94,7 @@ def test_a_small_change_rewrites_only_the_files_that_it_touches(spark, tmp_path)
     store.replace({"counters": spark.range(0, 100, 1, 10).selectExpr("id", "0L AS n")})
 
     for updated, deleted, superseded in [([3], [95], 2), ([4], [], 3), (list(range(0, 90, 10)), [99], 0)]:
-        transaction = Transaction(store, published_topics(lake))
+        transaction = StoreTransaction(store, published_topics(lake))
         rows = transaction.read(COUNTERS)
         updates = update_changes(rows.where(F.col("id").isin(updated)), COUNTERS, {"n": F.col("n") + 1})
         transaction.commit({COUNTERS: updates.union(row_changes(rows.where(F.col("id").isin(deleted)), COUNTERS, "d"))})
@@ -118,7 +119,7 @@ def test_events_that_could_not_be_sent_go_out_before_the_next_change(spark, awkw
 def test_a_transaction_that_lost_a_race_changes_and_sends_nothing(spark, tmp_path):
     lake, rows = Lake(spark, str(tmp_path)), spark.range(3).selectExpr("id", "0L AS n")
     lake.store("source").replace({"counters": rows.where("id = 0")})
-    winner, loser = (Transaction(lake.store("source"), published_topics(lake)) for _ in range(2))
+    winner, loser = (StoreTransaction(lake.store("source"), published_topics(lake)) for _ in range(2))
     winner.commit_inserts(COUNTERS, rows.where("id = 1"))
     with pytest.raises(WriteConflict):
         loser.commit_inserts(COUNTERS, rows.where("id = 2"))

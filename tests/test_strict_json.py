@@ -1,4 +1,4 @@
-"""The JSON reader against Python's own, on envelopes that the test corrupts at random."""
+"""The JSON reader against Python's own, on made-up envelopes that the test corrupts at random."""
 
 import json
 import random

@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 
 from wardlake.cli import inspection, lake, source
 from wardlake.cli.options import Site, json_file
+from wardlake.plans.catalog import describe_jobs
 from wardlake.session import lake_settings, open_session
 from wardlake.sources.database import StatementRefused
 from wardlake.sources.store import WriteConflict
@@ -20,7 +21,13 @@ COMMANDS = (*source.COMMANDS, *lake.COMMANDS, *inspection.COMMANDS)
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 0 unless it fails or finds a fault."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.list_jobs:
+        print(describe_jobs())
+        return 0
+    if "run" not in args:
+        parser.error("name a command")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     credentials = args.s3_credentials and (args.s3_credentials["access_key"], args.s3_credentials["secret_key"])
     spark = open_session("wardlake", lake_settings(getattr(args, "format", "parquet"), args.s3_endpoint, credentials))
@@ -33,9 +40,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wardlake", description="Change data on Spark.")
+    parser.add_argument("--list-jobs", action="store_true", help="say what each job of the run command does")
     parser.add_argument("--s3-endpoint", help="address of an S3-compatible object store")
     parser.add_argument("--s3-credentials", type=json_file, help="JSON file with its access_key and secret_key")
-    subparsers = parser.add_subparsers(required=True, metavar="command")
+    subparsers = parser.add_subparsers(metavar="command")
     for run, options in COMMANDS:
         subparser = subparsers.add_parser(run.__name__, help=run.__doc__.partition("\n")[0], description=run.__doc__)
         subparser.set_defaults(run=run)

@@ -135,7 +135,7 @@ def audit(site: Site, args: Arguments) -> bool:
 
 
 @command(
-    option("job", choices=all_jobs(), metavar="job", help="one of: %(choices)s"),
+    option("job", choices=all_jobs(), metavar="job", help="see wardlake --list-jobs"),
     option("--data", required=True, help="folder with one <table>.parquet per input"),
     option("--output", help="folder for the tables that the job stores"),
     option("--set", nargs="+", type=assignment, default=[], metavar="PARAMETER=VALUE", help="e.g. run_date=2026-07-01"),

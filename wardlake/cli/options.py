@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.hospital import TABLES, TABLES_BY_NAME, TOPIC_PREFIX
+from wardlake.operators.transactions import DatabaseTransaction, StoreTransaction, Transaction
 from wardlake.sources.database import Database
 from wardlake.sources.deliveries import CsvFolder
 from wardlake.sources.lake import Lake
@@ -52,12 +53,19 @@ class Site:
         return TableStore(self.spark, self.args.store)
 
     def database(self) -> Database:
+        if not self.args.jdbc_url:
+            raise ValueError("Name the database with --jdbc-url")
         return Database(self.spark, self.args.jdbc_url, self.args.jdbc_options)
 
     def read_source(self, table: TableSpec) -> DataFrame:
         """A source table from the database if one is named, and otherwise from the store."""
         return self.database().read(table) if self.args.jdbc_url else self.store().read(table.name)
 
+    def transaction(self) -> Transaction:
+        if self.args.jdbc_url:
+            return DatabaseTransaction(self.database())
+        return StoreTransaction(self.store(), self.log())
+
     def has_source(self) -> bool:
         return bool(self.args.store or self.args.jdbc_url)
 

@@ -1,4 +1,7 @@
-"""Commands that fill, change and publish the source tables."""
+"""Commands that fill, change and publish the source tables.
+
+An edit goes to the database if one is named. Otherwise it goes to the store, and its events to the log.
+"""
 
 from __future__ import annotations
 
@@ -21,14 +24,14 @@ from wardlake.cli.options import (
 from wardlake.hospital import ID, TABLES, TABLES_BY_NAME
 from wardlake.operators import loading
 from wardlake.operators.capture import publish_snapshot
-from wardlake.operators.mutations import Transaction, cascade_deletes, insert_rows, update_rows
+from wardlake.operators.mutations import cascade_deletes, insert_rows, mirror_tables, update_rows
 from wardlake.operators.sampling import sample_exact
 from wardlake.plans.mutations import DEFAULT_SEED
 from wardlake.spec import TableSpec, record
 
 REQUEST_ID = "request_id"
 
-_table_option = option("--table", required=True, choices=TABLES_BY_NAME)
+_edit_options = (store_option, database_options, log_options, option("--table", required=True, choices=TABLES_BY_NAME))
 _where_option = option("--where", required=True, help="SQL condition that selects the rows")
 
 
@@ -80,9 +83,19 @@ def snapshot(site: Site, args: Arguments) -> bool:
     return True
 
 
-@command(store_option, log_options, _table_option, csv_option)
+@command(database_options, store_option, log_options, tables_option)
+def capture(site: Site, args: Arguments) -> bool:
+    """Publish what has changed in a database since the last run, by comparing it with a copy in the store."""
+    database = site.database()
+    changes = mirror_tables(site.store(), site.log(), {table: database.read(table) for table in site.tables()})
+    for table, rows in changes.items():
+        print(f"{table.name}: {rows.count()} changes published")
+    return True
+
+
+@command(*_edit_options, csv_option)
 def insert(site: Site, args: Arguments) -> bool:
-    """Append rows to a source table under the next free keys, and publish a create event for each.
+    """Append rows to a source table under the next free keys.
 
     The CSV files have a unique request_id, which orders the rows, in place of the table's key.
     Rows whose parent does not exist are refused and shown.
@@ -91,7 +104,7 @@ def insert(site: Site, args: Arguments) -> bool:
     columns = StructType([*record(**{REQUEST_ID: ID}), *(table.schema[name] for name in table.value_columns)])
     form = TableSpec(table.name, columns, REQUEST_ID, table.topic_prefix)
     requests = loading.sound_rows(site.csv_folder().read(form), form)
-    rows = insert_rows(Transaction(site.store(), site.log()), table, requests, REQUEST_ID)
+    rows = insert_rows(site.transaction(), table, requests, REQUEST_ID)
     n_accepted, n_rows = rows.select(F.count_if("accepted"), F.count("*")).first()
     if n_accepted < n_rows:
         show(rows.where("NOT accepted"))
@@ -100,17 +113,15 @@ def insert(site: Site, args: Arguments) -> bool:
 
 
 @command(
-    store_option,
-    log_options,
-    _table_option,
+    *_edit_options,
     option("--set", required=True, nargs="+", type=assignment, metavar="COLUMN=SQL"),
     _where_option,
     option("--limit", type=int, help="update only this many of the rows, chosen at random"),
     option("--seed", type=int, default=DEFAULT_SEED),
 )
 def update(site: Site, args: Arguments) -> bool:
-    """Update rows of a source table, and publish an event for each that changes."""
-    table, transaction = site.tables_by_name[args.table], Transaction(site.store(), site.log())
+    """Update rows of a source table."""
+    table, transaction = site.tables_by_name[args.table], site.transaction()
     rows = transaction.read(table).where(args.where)
     if args.limit is not None:
         rows = sample_exact(rows, table.key, args.limit, args.seed)
@@ -119,10 +130,10 @@ def update(site: Site, args: Arguments) -> bool:
     return True
 
 
-@command(store_option, log_options, _table_option, _where_option)
+@command(*_edit_options, _where_option)
 def delete(site: Site, args: Arguments) -> bool:
-    """Delete rows of a source table with all that depend on them, and publish an event for each."""
-    tables, transaction = site.tables_by_name, Transaction(site.store(), site.log())
+    """Delete rows of a source table with all that depend on them."""
+    tables, transaction = site.tables_by_name, site.transaction()
     deletes = cascade_deletes(transaction, list(tables.values()), tables[args.table], F.expr(args.where))
     transaction.commit(deletes)
     for table, rows in deletes.items():
@@ -130,4 +141,4 @@ def delete(site: Site, args: Arguments) -> bool:
     return True
 
 
-COMMANDS = (load, export, snapshot, insert, update, delete)
+COMMANDS = (load, export, snapshot, capture, insert, update, delete)

@@ -7,11 +7,19 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, DoubleType, IntegerType, LongType, StringType, TimestampNTZType
+from pyspark.sql.types import (
+    BooleanType,
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructType,
+    TimestampNTZType,
+)
 
 from wardlake.functions.cells import parse_cell
 from wardlake.runtime import use_all_cores
-from wardlake.sources.store import TableFiles, TableStore
 from wardlake.spec import TableSpec, record
 
 # SQL type names and the Spark types that they are stored as.
@@ -57,8 +65,8 @@ def resolve_types(cells: DataFrame, overrides: Mapping[str, str]) -> list[Resolv
 
 def with_resolved_types(cells: DataFrame, columns: Sequence[ResolvedColumn]) -> DataFrame:
     """The cells as their resolved types. Only a cell that does not fit an override is lost, as null."""
-    typed = {column.column_name: SQL_TYPES[column.resolved_type] for column in columns}
-    return cells.select([parse_cell(cells[name], data_type).alias(name) for name, data_type in typed.items()])
+    schema = resolved_schema(columns)
+    return cells.select([parse_cell(cells[field.name], field.dataType).alias(field.name) for field in schema])
 
 
 def declared_overrides(table: TableSpec) -> dict[str, str]:
@@ -67,13 +75,5 @@ def declared_overrides(table: TableSpec) -> dict[str, str]:
     return {field.name: declared[field.dataType] for field in table.schema if field.dataType in declared}
 
 
-def create_absent_tables(store: TableStore, tables: Mapping[str, Sequence[ResolvedColumn]]) -> None:
-    """Create each table that the store lacks, empty. Existing tables stay as they are."""
-    start = store.latest()
-    absent = {
-        name: TableFiles(record(**{column.column_name: SQL_TYPES[column.resolved_type] for column in columns}))
-        for name, columns in tables.items()
-        if name not in start.tables
-    }
-    if absent:
-        store.commit(replace=absent, based_on=start)
+def resolved_schema(columns: Sequence[ResolvedColumn]) -> StructType:
+    return record(**{column.column_name: SQL_TYPES[column.resolved_type] for column in columns})

@@ -1,4 +1,4 @@
-"""Bulk inserts, updates and deletes on stored source tables, with a change event for every row."""
+"""Bulk inserts, updates and deletes on the source tables, wherever their transaction keeps them."""
 
 from __future__ import annotations
 
@@ -9,92 +9,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.values import any_of
-from wardlake.operators.capture import apply_changes, changed_key, encode_transaction, row_changes
+from wardlake.operators.capture import changed_key, diff_versions, row_changes
 from wardlake.operators.constraints import with_orphan_flag
-from wardlake.operators.envelopes import CREATE, DELETE, UPDATE
+from wardlake.operators.envelopes import DELETE, UPDATE
 from wardlake.operators.joins import Dimension, lookup
 from wardlake.operators.ordered import number_rows
 from wardlake.operators.profiling import key_range
-from wardlake.runtime import concurrently, file_count, stage, union_all
+from wardlake.operators.transactions import StoreTransaction, Transaction
+from wardlake.runtime import concurrently, stage
 from wardlake.sources.logs import MessageLog
-from wardlake.sources.store import FILE_NAME, TableFiles, TableStore
+from wardlake.sources.store import TableStore
 from wardlake.spec import TableSpec, parents_first
 
-OUTBOX = "outbox"
 
-# A table is rewritten whole rather than have more than this many of its files, or half, superseded.
-MAX_SUPERSEDED_FILES = 10_000
-
-
-class Transaction:
-    """One change to the tables of a store: they are read as of its start, and it commits once.
-
-    Its events are committed together with the tables, into the store's outbox, and sent from there. So
-    a change that fails sends nothing, and events that a crash left unsent go out before the next change.
-    """
-
-    def __init__(self, store: TableStore, log: MessageLog):
-        self.store = store
-        self.log = log
-        send_outbox(store, log)
-        self._start = store.latest()
-
-    def read(self, table: TableSpec) -> DataFrame:
-        return self.store.scan(self._start.tables[table.name])
-
-    def check_parents(self, table: TableSpec, rows: DataFrame, row_id: str) -> DataFrame:
-        """Add ``accepted``: every foreign key of the row is filled and names a stored row."""
-        refused = F.col("is_orphan") | any_of(F.col(column).isNull() for column in table.parents)
-        flagged = with_orphan_flag(rows, table, self.read, spread_by=[row_id])
-        return flagged.select(*rows.columns, (~refused).alias("accepted"))
-
-    def assign_keys(self, table: TableSpec, rows: DataFrame, order: str) -> DataFrame:
-        """Give new rows the keys after the table's highest, without gaps, by the unique column ``order``."""
-        return number_rows(rows, order, table.key, first=key_range(self.read(table), table).first().next_key)
-
-    def commit_inserts(self, table: TableSpec, rows: DataFrame) -> DataFrame:
-        """Append rows that have new keys, leaving the existing files alone. Returns them as stored.
-
-        Columns beyond the table's are written too, as a record of where the rows came from.
-        """
-        files = self.store.write(table.name, rows)
-        stored = self.store.scan(files)
-        grown = self._start.tables[table.name].plus(files.as_table(table.schema))
-        self._publish({table.name: grown}, {table: row_changes(stored, table, CREATE)})
-        return stored
-
-    def commit(self, changes: Mapping[TableSpec, DataFrame]) -> None:
-        """Apply row changes, at most one per key. Those that leave their row as it was send no event."""
-        real = {table: rows.where(~F.col("before").eqNullSafe(F.col("after"))) for table, rows in changes.items()}
-        versions = concurrently(self.store.spark, lambda table: (table.name, self._rewrite(table, real[table])), real)
-        self._publish(dict(versions), real)
-
-    def _publish(self, versions: Mapping[str, TableFiles], changes: Mapping[TableSpec, DataFrame]) -> None:
-        encoded = encode_transaction(changes)
-        messages = union_all(rows.withColumn("topic", F.lit(topic)) for topic, rows in encoded.items())
-        outbox = self.store.write(OUTBOX, messages, partition_by="topic")
-        self.store.commit(replace=versions, append={OUTBOX: outbox}, based_on=self._start)
-        send_outbox(self.store, self.log)
-
-    def _rewrite(self, table: TableSpec, changes: DataFrame) -> TableFiles:
-        """Write the table's next version, copying only the files that hold a changed row if those are few."""
-        files, rows = self._start.tables[table.name], self.read(table)
-        room = min(file_count(rows) // 2, MAX_SUPERSEDED_FILES) - len(files.superseded)
-        if room > 0:
-            located = rows.select(table.key, FILE_NAME).join(changes.select(changed_key(table)), table.key, "left_semi")
-            touched = [name for (name,) in located.drop(table.key).distinct().take(room + 1)]
-            if len(touched) <= room:
-                patched = apply_changes(rows.where(F.col(FILE_NAME).isin(touched)), changes, table)
-                return files.without_files(touched).plus(self.store.write_unless_empty(table.name, patched))
-        return self.store.write(table.name, apply_changes(rows, changes, table))
-
-
-def send_outbox(store: TableStore, log: MessageLog) -> None:
-    """Send the committed events that are still waiting. After a crash, some may be sent twice."""
-    if store.has(OUTBOX) and (waiting := store.files(OUTBOX)).folders:
-        topics = set(waiting.folders.values())
-        concurrently(store.spark, lambda topic: log.publish(topic, store.scan(waiting.only([topic]))), topics)
-        store.commit(retire={OUTBOX: waiting})
+def assign_keys(transaction: Transaction, table: TableSpec, rows: DataFrame, order: str) -> DataFrame:
+    """Give new rows the keys after the table's highest, without gaps, by the unique column ``order``."""
+    return number_rows(rows, order, table.key, first=key_range(transaction.read(table), table).first().next_key)
 
 
 def insert_rows(transaction: Transaction, table: TableSpec, rows: DataFrame, order: str) -> DataFrame:
@@ -102,8 +32,10 @@ def insert_rows(transaction: Transaction, table: TableSpec, rows: DataFrame, ord
 
     Returns all the rows with ``accepted``. Refused ones have no key.
     """
-    checked = stage(transaction.check_parents(table, rows, order), "requests")
-    stored = transaction.commit_inserts(table, transaction.assign_keys(table, checked.where("accepted"), order))
+    refused = F.col("is_orphan") | any_of(F.col(column).isNull() for column in table.parents)
+    flagged = with_orphan_flag(rows, table, transaction.read, spread_by=[order])
+    checked = stage(flagged.select(*rows.columns, (~refused).alias("accepted")), "requests")
+    stored = transaction.commit_inserts(table, assign_keys(transaction, table, checked.where("accepted"), order))
     every_row = stored.unionByName(checked.where("NOT accepted"), allowMissingColumns=True)
     return every_row.select(order, "accepted", *table.columns)
 
@@ -164,3 +96,22 @@ def cascade_deletes(
         marked = marked.withColumn("via", F.coalesce(*(f"via_{column}" for column in links)))
         deleted[table] = deletes(marked.where(F.col("via").isNotNull()), table)
     return deleted
+
+
+def mirror_tables(
+    store: TableStore, log: MessageLog, sources: Mapping[TableSpec, DataFrame]
+) -> dict[TableSpec, DataFrame]:
+    """Bring the store's copies in line with ``sources``, and send and return the row changes that takes.
+
+    Run regularly, this captures a database's changes without access to its log. A row that changes twice
+    between two runs gives one event.
+    """
+    store.create_absent({table.name: table.schema for table in sources})
+    transaction = StoreTransaction(store, log)
+
+    def differences(table: TableSpec) -> DataFrame:
+        return stage(diff_versions(transaction.read(table), sources[table], table), "differences")
+
+    changes = dict(zip(sources, concurrently(store.spark, differences, sources)))
+    transaction.commit(changes)
+    return changes

@@ -25,7 +25,11 @@ def snapshot_to_topics(
     topic_prefix: str = TOPIC_PREFIX,
     include: Collection[str] = tuple(TABLES_BY_NAME),
 ) -> DataFrame:
-    """Publish every row of the included tables as a read event, and return the messages as stored."""
+    """Publish every row of the included tables as a read event, and return the messages as stored.
+
+    This gives a new consumer the rows that existed before their changes were captured. ``n_fields``,
+    ``wire_date`` and ``wire_time`` are read back from each message, as a check of its encoding.
+    """
     tables = [with_topic_prefix(TABLES, topic_prefix)[name] for name in include]
     log = published_topics(output_lake(spark, output))
     publish_snapshot(log, {table: read_input(spark, data_dir, table.name) for table in tables})
@@ -49,7 +53,11 @@ def snapshot_to_topics(
 
 
 def snapshot_diff_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the events that turn the appointments backup into today's table, and list them."""
+    """Publish the events that turn the appointments backup into today's table, and list them.
+
+    This captures changes where no database log is at hand. Updates name their changed columns, and values
+    are shown in wire form.
+    """
     old, new = (read_input(spark, data_dir, name) for name in ("appointments_backup", "appointments"))
     changes = stage(diff_versions(old, new, APPOINTMENTS), "differences")
     publish_changes(published_topics(output_lake(spark, output)), {APPOINTMENTS: changes})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import textwrap
 import typing
 from collections.abc import Callable, Mapping
 from datetime import date, datetime
@@ -28,14 +29,26 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def describe_jobs() -> str:
+    """Each job's name, the parameters that can be given as text, and its documentation."""
+    return "\n\n".join(
+        f"{name}({', '.join(_parsers(job))})\n{textwrap.indent(inspect.getdoc(job), '    ')}"
+        for name, job in all_jobs().items()
+    )
+
+
 def parse_parameters(job: Callable[..., DataFrame], texts: Mapping[str, str]) -> dict[str, object]:
     """A job's keyword arguments from their textual form; dates and times are written as in ISO 8601."""
-    parsers = {
+    parsers = _parsers(job)
+    if unknown := texts.keys() - parsers.keys():
+        raise ValueError(f"{job.__name__} takes no {min(unknown)}; its parameters are: {', '.join(parsers) or 'none'}")
+    return {name: parsers[name](text) for name, text in texts.items()}
+
+
+def _parsers(job: Callable[..., DataFrame]) -> dict[str, Callable[[str], object]]:
+    return {
         name: _PARSERS[kind]
         for name, hint in typing.get_type_hints(job).items()
         for kind in (typing.get_args(hint) if isinstance(hint, UnionType) else [hint])
         if kind in _PARSERS and name != "data_dir"
     }
-    if unknown := texts.keys() - parsers.keys():
-        raise ValueError(f"{job.__name__} takes no {min(unknown)}; its parameters are: {', '.join(parsers) or 'none'}")
-    return {name: parsers[name](text) for name, text in texts.items()}

@@ -22,25 +22,37 @@ RETENTION_CUTOFF = datetime(2026, 5, 1)
 
 
 def current_patients(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Rebuild the patients table from the log, with deletes applied, and store it."""
+    """Rebuild the patients table from the log, with deletes applied, and store it.
+
+    Each patient is the image of its last change, with real dates and timestamps.
+    """
     patients = changes.table_state(messages(spark, data_dir), PATIENTS).select(PATIENTS.columns)
     return output_lake(spark, output).table("rebuilt", PATIENTS.name).replace(patients)
 
 
 def appointments_as_of(spark: SparkSession, data_dir: str, moment: datetime = QUARTER_START) -> DataFrame:
-    """The appointments table as it stood at a past moment."""
+    """The appointments table as it stood at a past moment.
+
+    Changes count by their commit time, however late they arrived. Each row names the change it comes from.
+    """
     return changes.table_state(messages(spark, data_dir), APPOINTMENTS, moment)
 
 
 def decoded_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A typed feed of lab result changes that includes deletes."""
+    """A typed feed of lab result changes that includes deletes.
+
+    For consumers that keep a copy of their own: bronze loses deletes and repeats redeliveries.
+    """
     return changes.change_feed(messages(spark, data_dir), LAB_RESULTS)
 
 
 def merge_changes_into_backup(
     spark: SparkSession, data_dir: str, output: str | None = None, backup_time: datetime = BACKUP_TIME
 ) -> DataFrame:
-    """Roll the appointments backup forward with the changes committed since it was taken, and store it."""
+    """Roll the appointments backup forward with the changes committed since it was taken, and store it.
+
+    ``action`` says whether a row was kept, updated or inserted. Deleted rows are gone.
+    """
     backup = read_input(spark, data_dir, "appointments_backup")
     merged = changes.roll_forward(backup, messages(spark, data_dir), APPOINTMENTS, backup_time)
     return output_lake(spark, output).table("rebuilt", APPOINTMENTS.name).replace(merged)
@@ -49,7 +61,10 @@ def merge_changes_into_backup(
 def trim_raw_history(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = RETENTION_CUTOFF
 ) -> DataFrame:
-    """Store a log with all recent changes and only the surviving version of older rows, and list them."""
+    """Store a log with all recent changes and only the surviving version of older rows, and list them.
+
+    This bounds the raw layer by the size of the tables, while the current state can still be rebuilt from it.
+    """
     trimmed = changes.trim_log(messages(spark, data_dir), TABLES, cutoff)
     stored = output_lake(spark, output).table(RAW, "trimmed_log").replace(trimmed)
     return events(stored, TABLES).select(
@@ -58,30 +73,45 @@ def trim_raw_history(
 
 
 def patient_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store every version of each patient with its period of validity."""
+    """Store every version of each patient with its period of validity.
+
+    A version lasts until the next real change or a delete. Updates that change nothing open none.
+    """
     versions = history.versions(messages(spark, data_dir), PATIENTS)
     return output_lake(spark, output).table("history", PATIENTS.name).replace(versions)
 
 
 def lab_changes_with_patient_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each lab result change with the patient's record as it was then, not as it is now."""
+    """Each lab result change with the patient's record as it was then, not as it is now.
+
+    The details are null if the patient was unknown or deleted at that position in the log.
+    """
     details = ["last_name", "date_of_birth", "gender", "is_active"]
     joined = history.changes_with_parent(messages(spark, data_dir), LAB_RESULTS, "patient_id", details)
     return joined.withColumnRenamed("parent_lsn", "patient_lsn")
 
 
 def appointment_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A field-level audit trail of appointments, with old and new values."""
+    """A field-level audit trail of appointments, with old and new values.
+
+    Updates carry no before image, so each is compared with the change before it.
+    """
     return history.column_changes(messages(spark, data_dir), APPOINTMENTS)
 
 
 def appointment_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How appointments move between statuses, and how long they wait before each move."""
+    """How appointments move between statuses, and how long they wait before each move.
+
+    The wait runs from the change that set the old status to the one that set the new.
+    """
     return history.transitions(messages(spark, data_dir), APPOINTMENTS, "status")
 
 
 def reconcile_source_with_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that are missing from, extra in or different in the log's picture of each source table."""
+    """The rows that are missing from, extra in or different in the log's picture of each source table.
+
+    They are changes that were lost or are still on their way. ``repair_log_from_source`` sends them.
+    """
     log = messages(spark, data_dir)
     return union_all(changes.reconcile(rows, log, table) for table, rows in source_tables(spark, data_dir).items())
 
@@ -100,7 +130,10 @@ def repair_log_from_source(spark: SparkSession, data_dir: str, output: str | Non
 
 
 def stale_silver_rows(spark: SparkSession, data_dir: str, run_date: date = REPORT_DATE) -> DataFrame:
-    """Ids that silver still shows although the row was deleted or no longer meets the rule."""
+    """Ids that silver still shows although the row was deleted or no longer meets the rule.
+
+    Silver only grows, so reports that read it count these ids too.
+    """
     return change_audits.stale_silver(messages(spark, data_dir), TABLES, run_date)
 
 
@@ -110,27 +143,42 @@ def newly_adult_patients(spark: SparkSession, data_dir: str, run_date: date = RE
 
 
 def out_of_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Changes that would corrupt a table if they were applied in the order of arrival."""
+    """Changes that would corrupt a table if they were applied in the order of arrival.
+
+    Each arrived after a newer change of its row; ``overtaken_at`` is when the first of those came.
+    """
     return change_audits.out_of_order(messages(spark, data_dir), TABLES)
 
 
 def row_lifecycle_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Impossible sequences of operations, naming the rows that need a fresh snapshot."""
+    """Impossible sequences of operations, naming the rows that need a fresh snapshot.
+
+    An update or delete of an absent row, or a create of a present one, shows that a change was lost.
+    """
     return change_audits.lifecycle_violations(messages(spark, data_dir), TABLES)
 
 
 def children_before_parents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Changes that reached the lake before the row they refer to, or whose parent never came."""
+    """Changes that reached the lake before the row they refer to, or whose parent never came.
+
+    Topics are not ordered against each other, so a join made on arrival would have missed these.
+    """
     return change_audits.early_children(messages(spark, data_dir), TABLES)
 
 
 def transaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The changes of all topics regrouped into their database transactions."""
+    """The changes of all topics regrouped into their database transactions.
+
+    Between a transaction's first and last arrival, the lake shows only a part of it.
+    """
     return change_audits.transactions(messages(spark, data_dir), TABLES)
 
 
 def capture_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily median and tail delay between commit and arrival at the broker, per table."""
+    """The daily median and tail delay between commit and arrival at the broker, per table.
+
+    The quantiles are estimated from sketches; counts and maxima are exact. Snapshot reads are left out.
+    """
     return change_audits.capture_lag(messages(spark, data_dir), TABLES)
 
 

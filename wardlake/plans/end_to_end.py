@@ -46,7 +46,11 @@ def deploy(
 def files_to_silver_end_to_end(
     spark: SparkSession, data_dir: str, output: str | None = None, run_date: date = REPORT_DATE
 ) -> DataFrame:
-    """Deploy from the next delivery of CSV files."""
+    """Deploy from the next delivery of CSV files.
+
+    The files are loaded, published as a snapshot and streamed into both layers. Unless something was lost
+    on the way, each table has as many messages and bronze rows as loaded rows.
+    """
     lake = output_lake(spark, output)
     return deploy(deliver_csv(lake, data_dir), Streams(published_topics(lake), lake), TABLES, run_date)
 
@@ -54,7 +58,10 @@ def files_to_silver_end_to_end(
 def updates_to_silver_end_to_end(
     spark: SparkSession, data_dir: str, output: str | None = None, run_date: date = REPORT_DATE
 ) -> DataFrame:
-    """Snapshot the source tables into the lake, apply the requested updates and let the streams resume."""
+    """Snapshot the source tables into the lake, apply the requested updates and let the streams resume.
+
+    The resumed streams read only the update events, so bronze ends with one row per message of either kind.
+    """
     lake = output_lake(spark, output)
     store, log = source_store(lake, data_dir), published_topics(lake)
     publish_snapshot(log, {table: store.read(table.name) for table in TABLES})

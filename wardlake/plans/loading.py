@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.hospital import APPOINTMENTS, LAB_RESULTS, PATIENTS, TABLES
-from wardlake.operators.inference import create_absent_tables, declared_overrides, resolve_types, with_resolved_types
+from wardlake.operators.inference import declared_overrides, resolve_types, resolved_schema, with_resolved_types
 from wardlake.operators.joins import Dimension, lookup
 from wardlake.operators.loading import load_folder, load_report, load_strictly, merge_delivery
 from wardlake.plans.inputs import deliver_csv, delivered_cells, output_lake, source_store, source_tables
@@ -24,7 +24,9 @@ JDBC_URL_SETTING = "spark.wardlake.jdbc.url"
 def load_source_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load all three deliveries and account for every delivered row.
 
-    The load runs twice, so the counts also show that repeating it adds nothing.
+    Each row gets one outcome: null_key, bad_cell, key_conflict, repeat, orphan or loaded. Rejected rows
+    go to a quarantine beside their table. The load runs twice, so the counts also show that repeating it
+    adds nothing; the ``load`` command runs it once.
     """
     lake = output_lake(spark, output)
     folder, store = deliver_csv(lake, data_dir), lake.store("source")
@@ -34,17 +36,26 @@ def load_source_tables(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def load_patients(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the patients delivery into a typed table with a unique key."""
+    """Load the patients delivery into a typed table with a unique key.
+
+    Equal rows count once. Rows with an unreadable cell, and differing rows under one key, are quarantined.
+    """
     return _load_last_of(spark, data_dir, output, [PATIENTS])
 
 
 def load_appointments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the appointments that belong to loaded patients, with their notes intact."""
+    """Load the appointments that belong to loaded patients, with their notes intact.
+
+    The patients are loaded first. An appointment without any patient id is kept.
+    """
     return _load_last_of(spark, data_dir, output, [PATIENTS, APPOINTMENTS])
 
 
 def load_lab_results(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the lab results whose patient and appointment were both loaded."""
+    """Load the lab results whose patient and appointment were both loaded.
+
+    The parents are loaded first, so a rejected patient takes its appointments and results along.
+    """
     return _load_last_of(spark, data_dir, output, TABLES)
 
 
@@ -56,7 +67,11 @@ def _load_last_of(spark: SparkSession, data_dir: str, output: str | None, tables
 
 
 def load_all_or_nothing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replace all three tables if their deliveries are flawless, and otherwise none of them."""
+    """Replace all three tables if their deliveries are flawless, and otherwise none of them.
+
+    For deliveries that must not be used in part. Reports, per table, the rows before and after and how
+    many delivered ones have a bad cell, a missing or repeated key, or no parent.
+    """
     store = source_store(output_lake(spark, output), data_dir)
     before = store.latest()
     findings = load_strictly(store, delivered_cells(spark, data_dir))
@@ -74,11 +89,16 @@ def load_all_or_nothing(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def csv_schema_resolve(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Work out each delivered column's type, and create the tables that do not exist yet."""
+    """Work out each delivered column's type, and create the tables that do not exist yet.
+
+    Dates, times and flags are declared; every other column gets the narrowest type that all its cells
+    fit. The counts of missing and misfit cells show what a load would turn into null.
+    """
     deliveries = delivered_cells(spark, data_dir)
     types = concurrently(spark, lambda table: resolve_types(deliveries[table], declared_overrides(table)), TABLES)
     resolved = {table.name: columns for table, columns in zip(TABLES, types)}
-    create_absent_tables(output_lake(spark, output).store("source"), resolved)
+    store = output_lake(spark, output).store("source")
+    store.create_absent({name: resolved_schema(columns) for name, columns in resolved.items()})
     return small_frame(
         spark,
         [(name, *column) for name, columns in resolved.items() for column in columns],
@@ -94,13 +114,19 @@ def csv_scan(spark: SparkSession, data_dir: str, table: TableSpec = LAB_RESULTS)
 
 
 def upsert_patients_from_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the patients delivery into the existing table by key, saying what happened to each row."""
+    """Merge the patients delivery into the existing table by key, saying what happened to each row.
+
+    For partial deliveries: patients that it does not mention are kept, and unusable rows are quarantined.
+    """
     store = source_store(output_lake(spark, output), data_dir)
     return merge_delivery(store, PATIENTS, delivered_cells(spark, data_dir, [PATIENTS])[PATIENTS])
 
 
 def export_tables_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the source tables in the loader's format, and return each record as read back from the files."""
+    """Export the source tables in the loader's format, and return each record as read back from the files.
+
+    ``cells`` joins a record's cells with vertical bars, to show exactly what a recipient will get.
+    """
     folder = CsvFolder(spark, output_lake(spark, output).path("export"))
     folder.export(source_tables(spark, data_dir))
     return union_all(

@@ -12,8 +12,9 @@ from wardlake.functions.values import outside_range, switch
 from wardlake.hospital import APPOINTMENTS, CANCELLED, COMPLETED, LAB_RESULTS, PATIENTS, SCHEDULED, TABLES
 from wardlake.operators.capture import apply_changes, changed_key
 from wardlake.operators.joins import Dimension, lookup
-from wardlake.operators.mutations import Transaction, cascade_deletes, insert_rows, update_changes
+from wardlake.operators.mutations import assign_keys, cascade_deletes, insert_rows, update_changes
 from wardlake.operators.sampling import sample_exact
+from wardlake.operators.transactions import StoreTransaction
 from wardlake.plans.inputs import output_lake, published_topics, read_input, source_store
 from wardlake.runtime import concurrently, stage, union_all
 from wardlake.sources.lake import Lake
@@ -51,8 +52,8 @@ LISTED_UPDATES = {
 _VALUE_NAMES = {"before": "old_value", "after": "new_value"}
 
 
-def begin(lake: Lake, data_dir: str) -> Transaction:
-    return Transaction(source_store(lake, data_dir), published_topics(lake))
+def begin(lake: Lake, data_dir: str) -> StoreTransaction:
+    return StoreTransaction(source_store(lake, data_dir), published_topics(lake))
 
 
 def _requests(spark: SparkSession, data_dir: str, table: TableSpec, *columns: str) -> DataFrame:
@@ -62,7 +63,10 @@ def _requests(spark: SparkSession, data_dir: str, table: TableSpec, *columns: st
 
 
 def insert_patients(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Register the requested patients under consecutive new keys, each with an email made from name and key."""
+    """Register the requested patients under consecutive new keys, each with an email made from name and key.
+
+    Keys continue after the highest stored one in the order of ``request_id``. New patients are active.
+    """
     transaction = begin(output_lake(spark, output), data_dir)
     given = ["first_name", "last_name", "date_of_birth", "gender", "phone", "mail_domain", "requested_at"]
     requests = stage(_requests(spark, data_dir, PATIENTS, *given), "requests")
@@ -71,7 +75,7 @@ def insert_patients(spark: SparkSession, data_dir: str, output: str | None = Non
         "registered_at": F.col("requested_at"),
         "is_active": F.lit(True),
     }
-    patients = transaction.assign_keys(PATIENTS, requests, "request_id").withColumns(filled_in)
+    patients = assign_keys(transaction, PATIENTS, requests, "request_id").withColumns(filled_in)
     return transaction.commit_inserts(PATIENTS, patients.select("request_id", *PATIENTS.columns))
 
 
@@ -106,7 +110,7 @@ def insert_lab_results(spark: SparkSession, data_dir: str, output: str | None =
         "is_abnormal": outside_range(value, F.col("reference_min"), F.col("reference_max")),
         "recorded_at": F.col("requested_at"),
     }
-    results = transaction.assign_keys(LAB_RESULTS, checked.where("refusal IS NULL"), "request_id")
+    results = assign_keys(transaction, LAB_RESULTS, checked.where("refusal IS NULL"), "request_id")
     results = results.withColumns(filled_in).select("request_id", *LAB_RESULTS.columns)
     return transaction.commit_inserts(LAB_RESULTS, results)
 
@@ -184,14 +188,20 @@ def update_sampled_rows(
 def sample_completed_appointments(
     spark: SparkSession, data_dir: str, size: int = 200, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """A repeatable random sample of completed appointments, without replacement."""
+    """A repeatable random sample of completed appointments, without replacement.
+
+    For spot checks: the same seed draws the same ``size`` rows however the table is ordered or split.
+    """
     completed = read_input(spark, data_dir, "appointments").where(F.col("status") == COMPLETED)
     visits = completed.select("appointment_id", "patient_id", "scheduled_at", "status")
     return sample_exact(visits, APPOINTMENTS.key, size, seed)
 
 
 def delete_patients_cascade(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Delete inactive patients with their appointments and results, and list each row with its cause."""
+    """Delete inactive patients with their appointments and results, and list each row with its cause.
+
+    A result also goes if only its appointment does, so no remaining row refers to a deleted one.
+    """
     transaction = begin(output_lake(spark, output), data_dir)
     deletes = cascade_deletes(transaction, TABLES, PATIENTS, ~F.col("is_active"))
     transaction.commit(deletes)

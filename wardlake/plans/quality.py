@@ -44,7 +44,11 @@ def _deployment(spark: SparkSession, data_dir: str, output: str | None, expected
 def validate_consistency(
     spark: SparkSession, data_dir: str, output: str | None = None, expected_rows: Mapping[str, int] = INITIAL_ROWS
 ) -> DataFrame:
-    """Test the source tables, the topics and the silver tables, reporting every check as passed or failed."""
+    """Test the source tables, the topics and the silver tables, reporting every check as passed or failed.
+
+    A table must have its expected rows and no null key, a topic must start with an envelope, and a silver
+    table must have committed rows.
+    """
     return checks_frame(spark, _deployment(spark, data_dir, output, expected_rows).validate())
 
 
@@ -56,12 +60,18 @@ def health_check_verdict(
 
 
 def csv_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing, unreadable and repeated primary keys in the deliveries, before they are loaded."""
+    """Missing, unreadable and repeated primary keys in the deliveries, before they are loaded.
+
+    ``n_variants`` is 1 where a key's rows are plain copies, which load as one row, and higher where they conflict.
+    """
     return union_all(key_violations(cells, table) for table, cells in delivered_cells(spark, data_dir).items())
 
 
 def csv_foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parent ids that delivered rows refer to but that were not delivered."""
+    """Parent ids that delivered rows refer to but that were not delivered.
+
+    With the number of rows that name each, this tells the sender what to deliver again.
+    """
     deliveries = delivered_cells(spark, data_dir)
     return missing_parents({table: type_cells(cells, table) for table, cells in deliveries.items()})
 

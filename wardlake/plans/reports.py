@@ -37,17 +37,27 @@ def _read(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
 
 
 def lab_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute each result's abnormal flag and compare it with the stored one, which silver trusts."""
+    """Recompute each result's abnormal flag and compare it with the stored one, which silver trusts.
+
+    The verdict is agrees, missed or false_alarm; or undecidable without a range, or unflagged without a flag.
+    """
     return labs.audit_flags(read_input(spark, data_dir, "lab_results"))
 
 
 def labs_with_completed_appointment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each result with its completed appointment, checking the patient and the delay."""
+    """Each result with its completed appointment, checking the patient and the delay.
+
+    A result should belong to the visit's patient and follow it by 1 to 48 hours; others were probably misfiled.
+    """
     return labs.with_completed_visit(*_read(spark, data_dir, "lab_results", "appointments"))
 
 
 def lab_range_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Results completed with unit and bounds from the catalog, and placed within their range."""
+    """Results completed with unit and bounds from the catalog, and placed within their range.
+
+    A result's own values win. ``range_position`` is 0 at the lower bound and 1 at the upper, so that
+    different tests can be compared.
+    """
     return labs.complete_from_catalog(*_read(spark, data_dir, "lab_results", "lab_tests"))
 
 
@@ -57,7 +67,10 @@ def lab_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lab_ranges_from_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each test's usual range as its own results suggest it, next to the catalog's."""
+    """Each test's usual range as its own results suggest it, next to the catalog's.
+
+    Values beyond three standard deviations are dropped until none is left; the range is taken from the rest.
+    """
     return labs.usual_ranges(*_read(spark, data_dir, "lab_results", "lab_tests"))
 
 
@@ -72,7 +85,11 @@ def abnormal_findings_for_adults(spark: SparkSession, data_dir: str, run_date: d
 
 
 def department_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly report per department."""
+    """The monthly report per department.
+
+    It counts visits by status, distinct patients and results. The no-show rate is taken among the visits
+    that were either completed or missed.
+    """
     return reports.monthly_activity(*_read(spark, data_dir, "appointments", "lab_results"))
 
 
@@ -82,32 +99,47 @@ def patient_summary(spark: SparkSession, data_dir: str, run_date: date = REPORT_
 
 
 def build_star_schema(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the star schema, and return every appointment as read through it."""
+    """Store the star schema, and return every appointment as read through it.
+
+    The facts are appointments with their result counts; the dimensions are patient, doctor and date.
+    """
     store = output_lake(spark, output).store(GOLD, "star")
     star_schema.build_star(store, *_read(spark, data_dir, *_ALL_THREE))
     return star_schema.read_visits(store)
 
 
 def distinct_patients_estimate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store a sketch of the patients seen per department and month, and roll the stored sketches up."""
+    """Store a sketch of the patients seen per department and month, and roll the stored sketches up.
+
+    Distinct counts cannot be added up but sketches can, so totals need no second pass over the appointments.
+    """
     sketches = reports.patient_sketches(read_input(spark, data_dir, "appointments"))
     return reports.roll_up_sketches(output_lake(spark, output).table(GOLD, "patient_sketches").replace(sketches))
 
 
 def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A master id for each patient, shared by all registrations that contact details link together."""
+    """A master id for each patient, shared by all registrations that contact details link together.
+
+    Links are an equal email, or an equal phone and birth date, and they are followed through chains of any length.
+    """
     return identity.identity_clusters(read_input(spark, data_dir, "patients"))
 
 
 def fuzzy_patient_matching(spark: SparkSession, data_dir: str, min_score: float = identity.LIKELY_MATCH) -> DataFrame:
-    """Pairs of records that probably describe one person despite typing slips, for staff to confirm."""
+    """Pairs of records that probably describe one person despite typing slips, for staff to confirm.
+
+    Each pair has a score from 0 to 1 and its evidence: how alike the names are and which details agree.
+    """
     return identity.likely_duplicates(read_input(spark, data_dir, "patients"), min_score)
 
 
 def no_show_risk_model(
     spark: SparkSession, data_dir: str, output: str | None = None, start: date = SCORING_START
 ) -> DataFrame:
-    """Learn from the visits before ``start``, store the model, and score later appointments with it."""
+    """Learn from the visits before ``start``, store the model, and score later appointments with it.
+
+    ``risk`` is the probability of a no-show, from what is known at booking, so reminders can go where they help.
+    """
     appointments, patients = _read(spark, data_dir, "appointments", "patients")
     is_past = F.col("scheduled_at") < wall_clock(start)
     path = output_lake(spark, output).path("models", "no_show", f"{start}-{uuid.uuid4().hex}")
@@ -116,5 +148,8 @@ def no_show_risk_model(
 
 
 def department_demand_forecast(spark: SparkSession, data_dir: str, start: date = FORECAST_START) -> DataFrame:
-    """A four-week forecast of appointments per department and day, next to the actual counts."""
+    """A four-week forecast of appointments per department and day, next to the actual counts.
+
+    It uses only the days before ``start``. ``baseline`` is the plain recent mean that it should beat.
+    """
     return models.forecast_demand(read_input(spark, data_dir, "appointments"), start)

@@ -63,29 +63,44 @@ def _run_layer(streams: Streams, table: TableSpec, layer: str, run_date: date |
 
 
 def stream_bronze_patients(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Append every patient image to ``bronze/patients``."""
+    """Append every patient image to ``bronze/patients``.
+
+    Nothing is filtered or converted: birth dates stay epoch days and registration times epoch microseconds.
+    """
     return _run_layer(_from_archive(spark, data_dir, output), PATIENTS, BRONZE)
 
 
 def stream_bronze_appointments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Append every appointment image to ``bronze/appointments``."""
+    """Append every appointment image to ``bronze/appointments``.
+
+    Each update and each redelivery adds a row, so the table holds every version that was ever sent.
+    """
     return _run_layer(_from_archive(spark, data_dir, output), APPOINTMENTS, BRONZE)
 
 
 def stream_bronze_lab_results(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Append every lab result image to ``bronze/lab_results``."""
+    """Append every lab result image to ``bronze/lab_results``.
+
+    Values and bounds are stored in 32 bits. Use ``decoded_change_feed`` for full precision and for deletes.
+    """
     return _run_layer(_from_archive(spark, data_dir, output), LAB_RESULTS, BRONZE)
 
 
 def stream_silver_patients_adults(
     spark: SparkSession, data_dir: str, output: str | None = None, run_date: date | None = REPORT_DATE
 ) -> DataFrame:
-    """Append the images of patients who are adults on ``run_date``, or today if it is None, with their age."""
+    """Append the images of patients who are adults on ``run_date``, or today if it is None, with their age.
+
+    Inactive patients stay, and those without a birth date are left out.
+    """
     return _run_layer(_from_archive(spark, data_dir, output), PATIENTS, SILVER, run_date)
 
 
 def stream_silver_appointments_completed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Append the images of completed appointments to ``silver/appointments``."""
+    """Append the images of completed appointments to ``silver/appointments``.
+
+    A visit that is cancelled later keeps its row; ``stale_silver_rows`` finds such ids.
+    """
     return _run_layer(_from_archive(spark, data_dir, output), APPOINTMENTS, SILVER)
 
 
@@ -115,7 +130,10 @@ def stream_all_layers(
 
 
 def stream_bronze_raw_envelopes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep every message of the followed topics unparsed, deletes included, in one raw table per topic."""
+    """Keep every message of the followed topics unparsed, deletes included, in one raw table per topic.
+
+    The other layers can be rebuilt from it after the broker has discarded the messages.
+    """
     streams = _from_archive(spark, data_dir, output)
     await_streams(start_raw(streams, table) for table in TABLES)
     return union_all(read_layer(streams.lake, RAW, table) for table in TABLES)
@@ -158,7 +176,10 @@ def _keep_current(kind: type[CurrentTable], view: View, name: str, streams: Stre
 def stream_upsert_appointments(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """Keep the current appointments by merging in each batch, safe against late and repeated messages."""
+    """Keep the current appointments by merging in each batch, safe against late and repeated messages.
+
+    A change only replaces one with a lower ``lsn``, so a late update cannot bring back a deleted row.
+    """
     streams = _replayed(spark, data_dir, output, [APPOINTMENTS], batches)
     return _keep_current(CurrentTable, View.of_columns(APPOINTMENTS), "appointments", streams).read()
 
@@ -166,7 +187,10 @@ def stream_upsert_appointments(
 def stream_current_abnormal_results(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """Keep the results that are abnormal now, withdrawing those that are corrected or deleted."""
+    """Keep the results that are abnormal now, withdrawing those that are corrected or deleted.
+
+    Unlike in the silver table, only a result's last change counts.
+    """
     streams = _replayed(spark, data_dir, output, [LAB_RESULTS], batches)
     return _keep_current(CurrentTable, View.of_rule(LAB_RESULTS), "abnormal_results", streams).read()
 
@@ -174,7 +198,10 @@ def stream_current_abnormal_results(
 def stream_department_status_counts(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """Keep live counts of appointments by department and status."""
+    """Keep live counts of appointments by department and status.
+
+    Each appointment counts once, under its last change, and not at all once it is deleted.
+    """
     streams = _replayed(spark, data_dir, output, [APPOINTMENTS], batches)
     view = View.of_columns(APPOINTMENTS, ["department", "status"])
     counts = _keep_current(CurrentCounts, view, "department_status", streams).counts()
@@ -184,21 +211,30 @@ def stream_department_status_counts(
 def stream_drop_redeliveries(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """Store every change of the three topics exactly once, however late its copies come."""
+    """Store every change of the three topics exactly once, however late its copies come.
+
+    Copies are recognised by table, row and ``lsn``, because their offsets and their spelling differ.
+    """
     return _run(DistinctChanges(TABLES), _replayed(spark, data_dir, output, TABLES, batches))
 
 
 def stream_hourly_operation_counts(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """Count events per table, operation and hour of commit, late ones included."""
+    """Count events per table, operation and hour of commit, late ones included.
+
+    ``n_late`` counts those that reached the broker more than an hour after their commit.
+    """
     return _run(HourlyCounts(TABLES), _replayed(spark, data_dir, output, TABLES, batches))
 
 
 def stream_abnormal_result_alerts(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """Store an alert for each abnormal result message, with whom to call and who treated them."""
+    """Store an alert for each abnormal result message, with whom to call and who treated them.
+
+    An unknown patient or appointment leaves those details null, but never suppresses the alert.
+    """
     job = AbnormalAlerts(lambda table: read_input(spark, data_dir, table.name))
     return _run(job, _replayed(spark, data_dir, output, [LAB_RESULTS], batches))
 
@@ -206,7 +242,10 @@ def stream_abnormal_result_alerts(
 def stream_bronze_schema_evolution(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """Let the bronze tables gain a column for each new field, and report how well these are filled."""
+    """Let the bronze tables gain a column for each new field, and report how well these are filled.
+
+    The fixed schemas would drop such fields. New columns hold text, and earlier rows read null in them.
+    """
     streams = _replayed(spark, data_dir, output, TABLES, batches)
     await_streams(start_evolving_bronze(streams, table) for table in TABLES)
     return union_all(added_columns(streams.lake.table(BRONZE, table.name), table) for table in TABLES)
@@ -215,7 +254,10 @@ def stream_bronze_schema_evolution(
 def stream_join_labs_to_completions(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """Pair each new lab result with the messages, at most 48 hours away, that complete its visit."""
+    """Pair each new lab result with the messages, at most 48 hours away, that complete its visit.
+
+    Either message may arrive first. Redeliveries pair too, and a message without a partner gives nothing.
+    """
     job = LabVisitPairs(history=change_log(spark, data_dir))
     return _run_in_order(job, output_lake(spark, output), data_dir, [LAB_RESULTS, APPOINTMENTS], batches)
 
@@ -223,5 +265,8 @@ def stream_join_labs_to_completions(
 def stream_message_bursts(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """Find bursts of three or more messages for one key with at most 30 minutes between them."""
+    """Find bursts of three or more messages for one key with at most 30 minutes between them.
+
+    They point to a client that loops or a record that is overused. Bursts that are still open are included.
+    """
     return _run_in_order(Bursts(TABLES), output_lake(spark, output), data_dir, TABLES, batches)

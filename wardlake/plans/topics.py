@@ -15,7 +15,10 @@ from wardlake.spec import topics_of
 
 
 def topic_message_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One readable line per envelope: table, operation and four identifying fields."""
+    """One readable line per envelope: table, operation and four identifying fields.
+
+    A delete shows the row as it was before. Tombstones and malformed values are skipped.
+    """
     return topics.summarize_messages(messages(spark, data_dir), TABLES)
 
 
@@ -25,17 +28,26 @@ def topic_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_message_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first message of every topic, and whether it looks like a change envelope."""
+    """The first message of every topic, and whether it looks like a change envelope.
+
+    A quick test that a producer is set up right. First means the lowest offset of the lowest partition.
+    """
     return topics.first_messages(messages(spark, data_dir)).drop("n_messages")
 
 
 def envelope_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every message of the followed topics for valid JSON with an operation."""
+    """Check every message of the followed topics for valid JSON with an operation.
+
+    Each topic's messages are counted as tombstones, malformed, without an operation, or by their operation.
+    """
     return topics.audit_envelopes(messages(spark, data_dir), TABLES)
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of offsets that are missing from the stored log."""
+    """The stretches of offsets that are missing from the stored log.
+
+    Each is a run of skipped messages. The times on either side say which period to fetch again.
+    """
     return missing_offsets(messages(spark, data_dir))
 
 
@@ -50,12 +62,18 @@ def keys_across_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields that the fixed schemas silently drop or turn to null."""
+    """The fields that the fixed schemas silently drop or turn to null.
+
+    Each unknown, missing or wrongly typed field is listed with how often and since when it occurs.
+    """
     return topics.schema_drift(messages(spark, data_dir), TABLES)
 
 
 def dead_letter_messages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Quarantine, with a reason, every message that cannot be applied as a change."""
+    """Quarantine, with a reason, every message that cannot be applied as a change.
+
+    The reason is the first of malformed, no_op, unknown_op, no_row_id and no_position that applies.
+    """
     quarantine = output_lake(spark, output).table("quarantine", "dead_letters")
     return quarantine.replace(dead_letters(messages(spark, data_dir), TABLES).hint("rebalance"))
 

@@ -231,6 +231,12 @@ class TableStore:
         """Replace several tables together."""
         self.commit(replace=self.write_all(tables), batch=batch)
 
+    def create_absent(self, schemas: Mapping[str, StructType]) -> None:
+        """Create each table that the store lacks, empty. Existing tables stay as they are."""
+        start = self.latest()
+        if absent := {name: TableFiles(schema) for name, schema in schemas.items() if name not in start.tables}:
+            self.commit(replace=absent, based_on=start)
+
     def unused_folders(self) -> list[str]:
         """Folders that the newest release does not use. Once no job reads or writes them, they can go."""
         tables = self.latest().tables
