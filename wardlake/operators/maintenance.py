@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wardlake.functions.temporal import wall_clock
 from wardlake.operators.envelopes import followed
 from wardlake.operators.layers import ARRIVAL_DAY, layer_rows
-from wardlake.runtime import concurrently, small_frame
+from wardlake.runtime import concurrently, has_rows, small_frame
 from wardlake.sources.lake import LAYERS, FileTable, Lake, LakeTable
 from wardlake.sources.store import TableFiles
 from wardlake.spec import TableSpec
@@ -113,7 +113,7 @@ def backfill_days(
 
     days = [str(first_day + timedelta(days=number)) for number in range((last_day - first_day).days + 1)]
     stored = target.stored_partitions(ARRIVAL_DAY, days)
-    if stored and until_end_of(date.fromisoformat(min(stored))).isEmpty():
+    if stored and not has_rows(until_end_of(date.fromisoformat(min(stored)))):
         raise ValueError(f"The log of {table.topic} does not reach back to {min(stored)}")
     arrived = until_end_of(last_day).where(F.col("msg_time") >= wall_clock(first_day))
     target.replace_partitions(layer_rows(arrived, table, layer, run_date, [ARRIVAL_DAY]), ARRIVAL_DAY, days)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wardlake.functions.values import switch
 from wardlake.operators.capture import apply_changes, changed_key, encode_transaction, row_changes
 from wardlake.operators.envelopes import CREATE, DELETE, UPDATE
-from wardlake.runtime import concurrently, file_count, stage, union_all
+from wardlake.runtime import concurrently, file_count, has_rows, stage, union_all
 from wardlake.sources.database import EDIT, Database, Edit
 from wardlake.sources.logs import MessageLog
 from wardlake.sources.store import FILE_NAME, TableFiles, TableStore
@@ -103,7 +103,7 @@ class StoreTransaction:
     def _rewrite(self, table: TableSpec, changes: DataFrame) -> TableFiles:
         """Write the table's next version, copying only the files that hold a changed row if those are few."""
         files, rows = self._start.tables[table.name], self.read(table)
-        if changes.isEmpty():
+        if not has_rows(changes):
             return files
         room = min(file_count(rows) // 2, MAX_SUPERSEDED_FILES) - len(files.superseded)
         if room > 0:

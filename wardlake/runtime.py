@@ -15,6 +15,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -104,6 +105,11 @@ def unsorted_partitions(spark: SparkSession) -> contextlib.AbstractContextManage
     return session_defaults(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(FEW_PARTITIONS + 1)})
 
 
+def has_rows(rows: DataFrame) -> bool:
+    """Stops at the first partition that has one, whereas ``isEmpty`` can start a task for every partition."""
+    return rows.select(F.lit(True)).first() is not None
+
+
 def file_count(rows: DataFrame) -> int:
     """How many files ``rows`` is read from, without fetching their names."""
     return len(rows._jdf.inputFiles())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from wardlake.functions.cells import format_cell
-from wardlake.runtime import estimated_bytes, file_count, use_all_cores
+from wardlake.runtime import estimated_bytes, file_count, has_rows, use_all_cores
 from wardlake.sources.store import TableStore
 from wardlake.spec import TableSpec
 
@@ -74,7 +74,7 @@ class CsvFolder:
         lines = self.spark.read.text(path)
         ends_inside_cell = F.regexp_count("value", F.lit('"')) % 2 == 1
         is_large = estimated_bytes(lines) > file_count(lines) * LARGE_FILE_BYTES
-        splitting = {"multiLine": "false"} if is_large and lines.where(ends_inside_cell).isEmpty() else {}
+        splitting = {"multiLine": "false"} if is_large and not has_rows(lines.where(ends_inside_cell)) else {}
         return self.spark.read.format("csv").options(**(CSV_OPTIONS | splitting), path=path, enforceSchema=False)
 
 

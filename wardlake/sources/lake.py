@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlake.runtime import small_frame
+from wardlake.runtime import has_rows, small_frame
 from wardlake.sources.location import Location
 from wardlake.sources.store import Batch, TableFiles, TableStore
 
@@ -107,7 +107,7 @@ class DeltaTable:
 
     def append(self, rows: DataFrame, batch: Batch | None = None, partition_by: str | None = None) -> DataFrame:
         once = {"txnAppId": batch.stream_id, "txnVersion": batch.number} if batch else {}
-        if not rows.isEmpty():
+        if has_rows(rows):
             rows.write.save(self.location.path, "delta", "append", partition_by, mergeSchema=True, **once)
         return rows
 

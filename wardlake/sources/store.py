@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlake.runtime import concurrently, small_frame
+from wardlake.runtime import concurrently, has_rows, small_frame
 from wardlake.sources.location import FolderSize, Location
 
 FILE_NAME = "_metadata.file_name"
@@ -175,7 +175,7 @@ class TableStore:
         """Like ``write``, but leave no files behind if there are no rows. The rows are computed once."""
         folder = _new_folder(name)
         files = self._write(folder, rows, partition_by)
-        if not self.scan(files).isEmpty():
+        if has_rows(self.scan(files)):
             return files
         (self.root / folder).remove()
         return replace(files, folders={})
