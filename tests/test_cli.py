@@ -51,6 +51,17 @@ def test_checks_exit_with_zero_only_if_all_pass(site, capsys):
     assert [run(f"audit --lake {site}/{name}") for name in ("lake", "nowhere")] == [0, 1]
 
 
+def test_deploying_again_sends_only_what_the_delivery_changed(spark, tmp_path):
+    first, second = RECORDS["patients"]
+    for records in ([first, second], [first, second], [first.replace("Ada", "Ida")]):
+        (tmp_path / "patients.csv").write_text("\n".join([",".join(TABLES[0].columns), *records]))
+        assert run(f"deploy --csv {tmp_path} --log {tmp_path}/log --lake {tmp_path}/lake --tables patients") == 0
+    published = events(FileLog(spark, f"{tmp_path}/log").read(), TABLES)
+    assert tuples(published, "row_id", "op") == [(1, "r"), (1, "u"), (2, "d"), (2, "r")]
+    silver = Lake(spark, f"{tmp_path}/lake").table("silver", "patients")
+    assert tuples(silver.read(), "first_name") == [("Ada",), ("Ida",)]
+
+
 def test_a_check_that_cannot_run_fails_alone(spark, site):
     lake = Lake(spark, f"{site}/lake")
 

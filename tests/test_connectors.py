@@ -42,6 +42,8 @@ def test_kafka_topics_are_read_from_the_start_as_messages(spark, monkeypatch):
     load.assert_called_with(subscribePattern=".*", **common)
     assert log.stream(["a", "b"]).schema.simpleString() == MESSAGE_SCHEMA.simpleString()
     load.assert_called_with(subscribe="a,b", maxOffsetsPerTrigger=500, **common)
+    assert log.has_messages("a.b")
+    load.assert_called_with(subscribePattern=r"a\.b", **common)
 
 
 def test_messages_are_sent_to_kafka_as_key_and_value(spark, saves):

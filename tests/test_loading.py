@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, session_settings, tuples, write_inputs
 from wardlake.hospital import APPOINTMENTS, ID, LAB_RESULTS, PATIENTS, TABLES, TEXT
@@ -142,6 +143,14 @@ def test_a_database_holds_exactly_the_last_load(spark, awkward_dir):
         assert database.read(LAB_RESULTS).rdd.getNumPartitions() == database.connections
 
 
+def test_far_off_keys_do_not_unbalance_a_database_read(spark):
+    wards = frame(spark, WARDS.schema, [{"ward_id": key} for key in [-(2**63), *range(78), 2**63 - 1]])
+    with embedded_database(spark) as database:
+        database.replace({WARDS: wards})
+        sizes = tuples(database.read(WARDS).groupBy(F.spark_partition_id()).count(), "count")
+    assert sizes == [(10,)] * database.connections
+
+
 @pytest.mark.parametrize(("has_key", "complaint"), [(False, "wards holds 2 rows"), (True, "duplicate key")])
 def test_a_load_that_doubled_rows_starts_over_and_never_passes_silently(spark, monkeypatch, has_key, complaint):
     insert, doubling = Database._insert, iter([True, False, *[True] * LOAD_ATTEMPTS])

@@ -2,8 +2,11 @@
 
 import pytest
 
-from tests.support import physical_plan
+from tests.support import physical_plan, session_settings
+from wardlake.hospital import TABLES
+from wardlake.operators.loading import load_tables
 from wardlake.plans.catalog import all_jobs
+from wardlake.sources.store import TableStore
 
 JOBS = all_jobs()
 
@@ -41,3 +44,23 @@ def test_tables_over_the_broadcast_limit_are_not_broadcast(spark, awkward_dir, n
     plan = physical_plan(JOBS[name](spark, awkward_dir))
     assert "Broadcast" not in plan
     assert "CartesianProduct" not in plan
+
+
+def test_whole_rows_of_a_clean_delivery_are_not_shuffled_even_if_the_parent_is_large(spark, tmp_path, monkeypatch):
+    def delivery(table):
+        values = dict.fromkeys(table.columns, "NULL") | dict.fromkeys([table.key, *table.parents], "id")
+        return spark.range(50_000).selectExpr(*(f"string({value}) AS {name}" for name, value in values.items()))
+
+    plans, write = [], TableStore.write
+
+    def record_plan(store, name, rows, **options):
+        plans.append(physical_plan(rows))
+        return write(store, name, rows, **options)
+
+    monkeypatch.setattr(TableStore, "write", record_plan)
+    store = TableStore(spark, str(tmp_path))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2000"}):
+        load_tables(store, {table: delivery(table) for table in TABLES})
+    assert store.read("lab_results").count() == 50_000
+    assert len(plans) == len(TABLES)
+    assert not any("hashpartitioning" in plan for plan in plans)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.hospital import REPORT_DATE, TABLES
-from wardlake.operators.capture import publish_snapshot
+from wardlake.operators.capture import diff_versions, publish_changes, publish_snapshot
 from wardlake.operators.loading import load_folder
 from wardlake.plans.inputs import deliver_csv, output_lake, published_topics, source_store
 from wardlake.plans.mutations import update_by_key_lists
@@ -27,17 +27,23 @@ from wardlake.streaming.runner import Streams
 def deploy(
     folder: CsvFolder, streams: Streams, tables: Sequence[TableSpec] = TABLES, run_date: date | None = None
 ) -> DataFrame:
-    """A first deployment: load CSV files, publish a snapshot and stream it into bronze and silver."""
-    lake, store = streams.lake, streams.lake.store("source")
+    """Load CSV files, publish a snapshot and stream it into bronze and silver.
+
+    A topic that already has messages gets only what the load changed, so a deployment that failed in a
+    later stage can simply be run again.
+    """
+    log, lake, store = streams.log, streams.lake, streams.lake.store("source")
+    published = {table: store.read(table.name, table.schema) for table in tables if log.has_messages(table.topic)}
     load_folder(folder, store, tables)
-    publish_snapshot(streams.log, {table: store.read(table.name) for table in tables})
+    publish_snapshot(log, {table: store.read(table.name) for table in tables if table not in published})
+    publish_changes(log, {table: diff_versions(old, store.read(table.name), table) for table, old in published.items()})
     run_layers(streams, tables, run_date)
     return _count_stages(
         lake.spark,
         tables,
         csv_rows=folder.read,
         loaded_rows=lambda table: store.read(table.name),
-        messages=lambda table: streams.log.read([table.topic]),
+        messages=lambda table: log.read([table.topic]),
         bronze_rows=lambda table: read_layer(lake, BRONZE, table),
         silver_rows=lambda table: read_layer(lake, SILVER, table),
     )

@@ -150,6 +150,7 @@ def stream_progress_report(
     """Run the six layer streams separately and record every batch: rows, duration, backlog and overruns.
 
     Files do not report a backlog, so here it is the topic's size less what the stream has read.
+    A stream that has had no input is listed once, without a batch number.
     """
     streams = _replayed(spark, data_dir, output, TABLES, batches)
     recorder = ProgressRecorder(streams.lake)
@@ -162,7 +163,8 @@ def stream_progress_report(
         streams.log.read().groupBy("topic").count(), "topic", "left"
     )
     read_so_far = F.sum("rows_read").over(Window.partitionBy("stream_name").orderBy("batch_no"))
-    progress = recorder.read().join(sizes, "stream_name")
+    progress = recorder.read().join(sizes, "stream_name", "right")
+    progress = progress.fillna({"rows_read": 0, "rows_written": 0, "overran": False})
     return progress.withColumn("backlog", F.zeroifnull("count") - read_so_far).drop("topic", "count")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, TimestampNTZType
 
 from wardlake.functions.temporal import from_epoch_micros
-from wardlake.runtime import small_frame
+from wardlake.runtime import has_rows, small_frame
 from wardlake.sources.location import Location
 from wardlake.spec import record
 
@@ -51,6 +52,9 @@ class FileLog:
         messages = self._load(self.spark.readStream.options(**pace), topics)
         return messages.repartition(self.tasks_per_batch, *MESSAGE_ID) if self.tasks_per_batch else messages
 
+    def has_messages(self, topic: str) -> bool:
+        return Location(self.spark, self.path).exists() and has_rows(self.read([topic]))
+
     def _load(self, reader, topics: Sequence[str] | None) -> DataFrame:
         messages = reader.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True).parquet(self.path)
         return messages if topics is None else messages.where(F.col("topic").isin(*topics))
@@ -95,6 +99,11 @@ class KafkaLog:
         pace = {"maxOffsetsPerTrigger": self.offsets_per_batch} if self.offsets_per_batch else {}
         return from_kafka(self.spark.readStream.load(format="kafka", **self.read_options(topics), **pace))
 
+    def has_messages(self, topic: str) -> bool:
+        # Subscribing by name would fail for a topic that the broker has not created yet.
+        options = self.read_options(None) | {"subscribePattern": re.escape(topic)}
+        return has_rows(self.spark.read.load(format="kafka", **options))
+
     def publish(self, topic: str, messages: DataFrame) -> None:
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
         records.write.save(format="kafka", mode="append", topic=topic, **self._connection)
