@@ -6,6 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# No web UI, and no recording of the Python line behind every expression, which slows down building plans.
+JOB_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 # The settings that the Delta Lake documentation prescribes.
 DELTA_SETTINGS = {
     "spark.sql.extensions": "io.delta.sql.DeltaSparkSessionExtension",
@@ -33,6 +36,5 @@ def lake_settings(
 
 
 def open_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session without the web UI. The master and the resources come from ``spark-submit``."""
-    options = {"spark.ui.enabled": "false", **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=options).getOrCreate()
+    """A session for unattended jobs. The master and the resources come from ``spark-submit``."""
+    return SparkSession.builder.appName(name).config(map={**JOB_SETTINGS, **(settings or {})}).getOrCreate()

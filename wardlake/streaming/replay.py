@@ -14,7 +14,6 @@ from wardlake.functions.temporal import epoch_micros
 from wardlake.operators.ordered import even_cuts, with_range_number
 from wardlake.runtime import (
     FEW_PARTITIONS,
-    MIN_TASK_BYTES,
     estimated_bytes,
     file_count,
     task_slots,
@@ -50,18 +49,17 @@ def in_batches(archive: FileLog, topics: Sequence[str], inbox: str, min_batches:
     Only an archive with fewer files than that is copied: it is split into ``inbox``. The choice is
     recorded there, because a stream that resumes must meet the same files again.
     """
-    messages, target = archive.read(topics), _Inbox(archive, inbox)
-    if target.is_bypassed(by_default=file_count(messages) >= min_batches):
+    target = _Inbox(archive, inbox)
+    if target.is_bypassed(by_default=file_count(archive.read()) >= min_batches):
         return paced(archive, min_batches)
-    worthwhile = estimated_bytes(messages) // (min_batches * MIN_TASK_BYTES)
-    files_per_batch = max(1, min(worthwhile, archive.spark.sparkContext.defaultParallelism))
 
     def split(new: DataFrame) -> DataFrame:
-        return new.repartition(min_batches * files_per_batch, *MESSAGE_ID).withColumn(_DELIVERY, F.lit(0))
+        return use_all_cores(new, *MESSAGE_ID).withColumn(_DELIVERY, F.pmod(F.xxhash64(*MESSAGE_ID), min_batches))
 
     for number in target.copy_new_files(topics, split):
         target.deliver(number)
-    return FileLog(archive.spark, inbox, files_per_batch)
+    copy = FileLog(archive.spark, inbox)
+    return replace(copy, files_per_batch=max(1, file_count(copy.read()) // min_batches))
 
 
 def in_arrival_order(
