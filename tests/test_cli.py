@@ -51,7 +51,7 @@ def test_checks_exit_with_zero_only_if_all_pass(site, capsys):
     assert [run(f"audit --lake {site}/{name}") for name in ("lake", "nowhere")] == [0, 1]
 
 
-def test_deploying_again_sends_only_what_the_delivery_changed(spark, tmp_path):
+def test_deploying_again_sends_only_what_the_delivery_changed(spark, tmp_path, capsys):
     first, second = RECORDS["patients"]
     for records in ([first, second], [first, second], [first.replace("Ada", "Ida")]):
         (tmp_path / "patients.csv").write_text("\n".join([",".join(TABLES[0].columns), *records]))
@@ -61,6 +61,10 @@ def test_deploying_again_sends_only_what_the_delivery_changed(spark, tmp_path):
     silver = Lake(spark, f"{tmp_path}/lake").table("silver", "patients")
     assert tuples(silver.read(), "first_name") == [("Ada",), ("Ida",)]
 
+    capsys.readouterr()
+    assert run(f"unused --store {tmp_path}/lake/source") == 0
+    assert len(capsys.readouterr().out.split()) == 2
+
 
 def test_a_check_that_cannot_run_fails_alone(spark, site):
     lake = Lake(spark, f"{site}/lake")
@@ -133,6 +137,7 @@ def test_edits_by_hand_reach_the_topics_and_every_lake_table(spark, site, tmp_pa
         (f"update {visits} --set status=\"'no_show'\" --where patient_id=2 --limit 1", 0, "1 rows"),
         (f"delete {source} --table patients --where patient_id=1", 0, "lab_results: 1 rows deleted"),
         (f"stream {source} --lake {tmp_path} --drain --current --compact-minutes 9 --also {sides}", 0, ""),
+        (f"stream {source} --lake {tmp_path}/other --drain --also distinct_changes --redelivery-hours 48", 0, ""),
         (f"follow --log {tmp_path}/log --topic-prefix clinic --drain", 0, "DELETE"),
     ]
     for command, status, message in steps:

@@ -16,7 +16,7 @@ from wardlake.plans.definitions import sql_definitions
 from wardlake.sources.lake import FileTable, Lake
 from wardlake.sources.logs import MESSAGE_SCHEMA, FileLog
 from wardlake.sources.store import TableStore
-from wardlake.streaming import replay
+from wardlake.streaming import alerts, replay
 from wardlake.streaming.current import CurrentCounts, View
 from wardlake.streaming.evolution import added_columns, start_evolving_bronze
 from wardlake.streaming.layers import read_layer, run_layers, start_both_layers, start_layer
@@ -62,6 +62,7 @@ def visit(op, key, lsn, status="completed", **fields):
         ("stream_message_bursts", True),
         ("stream_join_labs_to_completions", True),
         ("stream_abnormal_result_alerts", True),
+        ("stream_dead_letters", True),
     ],
 )
 def test_a_crash_and_a_restart_give_the_result_of_an_undisturbed_run(
@@ -153,6 +154,15 @@ def test_copies_are_recognised_after_a_restart(streams, send, horizon):
     assert tuples(job.read(streams.lake), "row_id", "lsn") == [(1, 1), (2, 1), (2, 2)]
 
 
+@pytest.mark.usefixtures("large_table_plans")
+@pytest.mark.parametrize("max_broadcast_ids", [0, 1000])
+def test_large_batches_raise_the_same_alerts_as_small_ones(spark, awkward_dir, monkeypatch, max_broadcast_ids):
+    monkeypatch.setattr(alerts, "MAX_LISTED_IDS", 0)
+    monkeypatch.setattr(alerts, "MAX_BROADCAST_IDS", max_broadcast_ids)
+    raised = jobs.stream_abnormal_result_alerts(spark, awkward_dir)
+    assert_same_rows(raised, run_sql(sql_definitions()["stream_abnormal_result_alerts"], awkward_dir))
+
+
 def test_a_burst_continues_across_batches_until_the_gap_is_exceeded(streams, send):
     job = Bursts([PATIENTS], lateness=timedelta(0))
     for minutes, microseconds, count in [(0, 0, 2), (30, 0, 1), (60, 1, 2), (300, 0, 3)]:

@@ -37,7 +37,7 @@ from wardlake.streaming.runner import StreamJob, Streams, await_streams, every
 # The streams that can run beside the layers, by the name of the table that each keeps.
 SIDE_STREAMS: dict[str, Callable[[Site], StreamJob]] = {
     "dead_letters": lambda site: DeadLetters(site.tables()),
-    "distinct_changes": lambda site: DistinctChanges(site.tables()),
+    "distinct_changes": lambda site: DistinctChanges(site.tables(), site.redelivery_horizon()),
     "hourly_counts": lambda site: HourlyCounts(site.tables()),
     "bursts": lambda site: Bursts(site.tables()),
     "abnormal_alerts": lambda site: AbnormalAlerts(site.read_source, site.tables_by_name["lab_results"]),
@@ -66,6 +66,7 @@ def deploy(site: Site, args: Arguments) -> bool:
     option("--raw", action="store_true", help="also keep every message unparsed"),
     option("--current", action="store_true", help="also keep each table as it is now, with deletes applied"),
     option("--also", nargs="+", choices=SIDE_STREAMS, default=[], help="further streams; alerts need the source"),
+    option("--redelivery-hours", type=float, help="how long distinct_changes remembers a change; for good by default"),
     store_option,
     database_options,
 )
@@ -140,9 +141,17 @@ def compact(site: Site, args: Arguments) -> bool:
     return True
 
 
+@command(option("--store", required=True, help="folder of the source tables, or of one lake table"))
+def unused(site: Site, args: Arguments) -> bool:
+    """List the folders that stored tables no longer use, for a retention policy to remove."""
+    for folder in site.store().unused_folders():
+        print(folder)
+    return True
+
+
 def _refuse_delta(args: Arguments) -> None:
     if args.format == "delta":
         raise ValueError("Delta tables are compacted with Delta's own OPTIMIZE command")
 
 
-COMMANDS = (deploy, stream, backfill, compact)
+COMMANDS = (deploy, stream, backfill, compact, unused)

@@ -7,7 +7,7 @@ import functools
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 from typing import NamedTuple
 
@@ -84,6 +84,10 @@ class Site:
     def trigger_seconds(self) -> float | None:
         return None if self.args.drain else self.args.trigger_seconds
 
+    def redelivery_horizon(self) -> timedelta | None:
+        hours = getattr(self.args, "redelivery_hours", None)
+        return None if hours is None else timedelta(hours=hours)
+
 
 class Command(NamedTuple):
     """``run`` gives the command its name and help text, and returns whether all went well."""

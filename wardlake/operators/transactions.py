@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wardlake.functions.values import switch
 from wardlake.operators.capture import apply_changes, changed_key, encode_transaction, row_changes
 from wardlake.operators.envelopes import CREATE, DELETE, UPDATE
-from wardlake.runtime import concurrently, file_count, stage, union_all
+from wardlake.runtime import concurrently, file_count, stage, union_all, unsorted_partitions
 from wardlake.sources.database import EDIT, Database, Edit
 from wardlake.sources.logs import MessageLog
 from wardlake.sources.store import FILE_NAME, TableFiles, TableStore
@@ -96,7 +96,8 @@ class StoreTransaction:
     def _publish(self, versions: Mapping[str, TableFiles], changes: Mapping[TableSpec, DataFrame]) -> None:
         encoded = encode_transaction(changes)
         messages = union_all(rows.withColumn("topic", F.lit(topic)) for topic, rows in encoded.items())
-        outbox = self.store.write(OUTBOX, messages, partition_by="topic")
+        with unsorted_partitions(self.store.spark):
+            outbox = self.store.write(OUTBOX, messages, partition_by="topic")
         self.store.commit(replace=versions, append={OUTBOX: outbox}, based_on=self._start)
         send_outbox(self.store, self.log)
 

@@ -22,7 +22,10 @@ from wardlake.sources.store import Batch
 from wardlake.spec import TableSpec
 from wardlake.streaming.runner import Streams
 
-# The ids of a batch with at most this many alerts, 8 MB per column, are broadcast.
+# Up to this many alerts, a batch's ids go into a filter that a database's index or a file's statistics can use.
+MAX_LISTED_IDS = 1_000
+
+# Up to this many, which is 8 MB per column, they are broadcast.
 MAX_BROADCAST_IDS = 1_000_000
 
 
@@ -62,12 +65,14 @@ class AbnormalAlerts:
 
     def _with_details(self, findings: DataFrame) -> DataFrame:
         """A usual batch is tiny next to the source tables, which are then filtered instead of shuffled."""
-        is_small = findings.count() <= MAX_BROADCAST_IDS
+        n_alerts = findings.count()
 
         def details(table: TableSpec, columns: tuple[str, ...]) -> Dimension:
-            rows = self.read_source(table).select(table.key, *columns)
-            if is_small:
-                rows = rows.join(F.broadcast(findings.select(table.key)), table.key, "left_semi")
+            rows, ids = self.read_source(table).select(table.key, *columns), findings.select(table.key).dropna()
+            if n_alerts <= MAX_LISTED_IDS:
+                rows = rows.where(F.col(table.key).isin({key for (key,) in ids.collect()}))
+            elif n_alerts <= MAX_BROADCAST_IDS:
+                rows = rows.join(F.broadcast(ids), table.key, "left_semi")
             return Dimension(rows, [table.key])
 
         joined = lookup(findings, *(details(*source) for source in self.DETAILS), spread_by=["offset_no"])
