@@ -4,7 +4,7 @@ import shlex
 
 import pytest
 
-from tests.support import tuples, write_parquet
+from tests.support import START, envelope, log_rows, tuples, write_parquet
 from wardlake.cli import main
 from wardlake.cli.lake import SIDE_STREAMS
 from wardlake.hospital import TABLES
@@ -15,7 +15,8 @@ from wardlake.plans.catalog import all_jobs
 from wardlake.plans.quality import dataset_profile, health_check_verdict
 from wardlake.sources.database import embedded_database
 from wardlake.sources.lake import Lake
-from wardlake.sources.logs import FileLog
+from wardlake.sources.logs import MESSAGE_SCHEMA, FileLog
+from wardlake.streaming.evolution import added_columns
 
 RECORDS = {
     "patients": [
@@ -195,6 +196,17 @@ def test_an_insert_with_a_faulty_cell_changes_nothing(site, tmp_path, capsys):
     assert not (tmp_path / "log").exists()
 
 
+def test_a_partitioned_bronze_table_keeps_new_fields_whatever_they_are_called(spark, tmp_path):
+    image = {"patient_id": 1, "date_of_birth": 0, "language": "sv", "part": "a", "arrival_day": "b"}
+    write_parquet(tmp_path / "log/0.parquet", MESSAGE_SCHEMA, log_rows(TABLES[0], [envelope("c", image, 1)]))
+    places = f"--log {tmp_path}/log --lake {tmp_path} --tables patients"
+    assert run(f"stream {places} --drain --keep-new-fields --partition-by arrival_day") == 0
+    bronze, silver = (Lake(spark, str(tmp_path)).table(layer, "patients") for layer in ("bronze", "silver"))
+    filled = tuples(added_columns(bronze, TABLES[0]), "column_name", "n_filled")
+    assert filled == [("arrival_day", 1), ("language", 1), ("part", 1)]
+    assert tuples(bronze.read(), "arrival_day") == tuples(silver.read(), "arrival_day") == [(START.date(),)]
+
+
 def test_a_stream_can_compact_its_own_tables(spark, site, tmp_path):
     log = f"--log {tmp_path}/log --tables patients"
     for position in (1, 2, 3):

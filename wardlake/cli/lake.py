@@ -25,9 +25,10 @@ from wardlake.cli.options import (
 from wardlake.operators import maintenance
 from wardlake.operators.layers import ARRIVAL_DAY, ARRIVAL_MONTH, raw_as_messages
 from wardlake.plans import end_to_end
-from wardlake.sources.lake import LAYERS, RAW
+from wardlake.sources.lake import LAYERS, RAW, SILVER
 from wardlake.streaming.alerts import AbnormalAlerts
 from wardlake.streaming.current import CurrentTable
+from wardlake.streaming.evolution import start_evolving_bronze
 from wardlake.streaming.layers import start_both_layers, start_layer, start_raw
 from wardlake.streaming.monitors import Bursts, DeadLetters, DistinctChanges, HourlyCounts
 from wardlake.streaming.pairs import LabVisitPairs
@@ -63,6 +64,7 @@ def deploy(site: Site, args: Arguments) -> bool:
     option("--partition-by", choices=[ARRIVAL_DAY, ARRIVAL_MONTH]),
     option("--compact-minutes", type=float, help="merge the small files of the batches this often"),
     option("--separate-layers", action="store_true", help="give each layer a stream of its own"),
+    option("--keep-new-fields", action="store_true", help="like --separate-layers, but bronze gains unknown fields"),
     option("--raw", action="store_true", help="also keep every message unparsed"),
     option("--current", action="store_true", help="also keep each table as it is now, with deletes applied"),
     option("--also", nargs="+", choices=SIDE_STREAMS, default=[], help="further streams; alerts need the source"),
@@ -83,7 +85,10 @@ def stream(site: Site, args: Arguments) -> bool:
                 yield start_raw(streams, table)
             if args.current:
                 yield CurrentTable.of(lake, table).start(streams, table.name)
-            if args.separate_layers:
+            if args.keep_new_fields:
+                yield start_evolving_bronze(streams, table, args.partition_by)
+                yield start_layer(streams, table, SILVER, args.run_date, args.partition_by)
+            elif args.separate_layers:
                 yield from (start_layer(streams, table, layer, args.run_date, args.partition_by) for layer in LAYERS)
             else:
                 yield start_both_layers(streams, table, args.run_date, args.partition_by)

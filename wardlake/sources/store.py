@@ -29,7 +29,7 @@ from wardlake.sources.location import FolderSize, Location
 FILE_NAME = "_metadata.file_name"
 RELEASES = "_releases"
 UNPARTITIONED = ""
-_PARTITION_FOLDER = "part"
+PARTITION_FOLDER = "part"
 
 _commit_lock = threading.Lock()
 
@@ -185,9 +185,11 @@ class TableStore:
         if partition_by is None:
             rows.write.save(target.path, self.file_format, **self.options)
             return TableFiles(rows.schema, {folder: UNPARTITIONED})
-        labelled = rows.withColumn(_PARTITION_FOLDER, F.col(partition_by))
-        labelled.write.save(target.path, self.file_format, partitionBy=_PARTITION_FOLDER, **self.options)
-        children = target.names(f"{_PARTITION_FOLDER}=*")
+        if PARTITION_FOLDER in map(str.lower, rows.columns):
+            raise ValueError(f"A partitioned table cannot have a column called {PARTITION_FOLDER}")
+        labelled = rows.withColumn(PARTITION_FOLDER, F.col(partition_by))
+        labelled.write.save(target.path, self.file_format, partitionBy=PARTITION_FOLDER, **self.options)
+        children = target.names(f"{PARTITION_FOLDER}=*")
         folders = {f"{folder}/{child}": unquote(child.partition("=")[2]) for child in children}
         return TableFiles(rows.schema, folders, partition_by)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import re
 
 from pyspark.sql import Column, DataFrame
@@ -9,12 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlake.operators.envelopes import UNTYPED_IMAGE, value_text
-from wardlake.operators.layers import after_images, bronze_columns, bronze_schema
+from wardlake.operators.layers import ARRIVAL_DAY, ARRIVAL_MONTH, after_images, bronze_columns, bronze_schema
 from wardlake.runtime import persisted
 from wardlake.sources.lake import BRONZE, LakeTable
-from wardlake.sources.store import Batch
+from wardlake.sources.store import PARTITION_FOLDER, Batch
 from wardlake.spec import TableSpec, record
-from wardlake.streaming.layers import output_name
+from wardlake.streaming.layers import checkpoint_for, output_name
 from wardlake.streaming.runner import Streams
 
 # More new fields than this in one batch means that a source uses data as field names; the stream fails.
@@ -22,32 +23,35 @@ MAX_NEW_FIELDS = 10_000
 
 _FIELD_NAME = "field_name"
 _ESCAPED = "field_hex_"
+_RESERVED = ("op", PARTITION_FOLDER, ARRIVAL_DAY, ARRIVAL_MONTH)
 
 
 def column_for(field_name: str) -> str:
     """The column that stores a field.
 
-    Column names ignore case and may not repeat ``op``, so a name that is not plain lower case is stored
-    in hexadecimal. The field's own name is kept in the column's metadata.
+    Column names ignore case and may not repeat those that bronze adds itself, so such a name, or one that
+    is not plain lower case, is stored in hexadecimal. The field's own name is kept in the column's metadata.
     """
     is_plain = re.fullmatch("[a-z][a-z0-9_]*", field_name) and not field_name.startswith(_ESCAPED)
-    return field_name if is_plain and field_name != "op" else _ESCAPED + field_name.encode().hex()
+    return field_name if is_plain and field_name not in _RESERVED else _ESCAPED + field_name.encode().hex()
 
 
-def start_evolving_bronze(streams: Streams, table: TableSpec) -> StreamingQuery:
+def start_evolving_bronze(streams: Streams, table: TableSpec, partition_by: str | None = None) -> StreamingQuery:
     """Feed a bronze table that keeps unknown fields. Files written earlier read null in new columns."""
     every_field = F.from_json(value_text(), record(after=UNTYPED_IMAGE))["after"]
     rows = after_images(streams.log.stream([table.topic]), table, table.columns).select(
         "op",
         *bronze_columns(F.col("image"), table, table.columns),
+        *([partition_by] if partition_by else []),
         F.filter(F.map_entries(every_field), lambda entry: ~entry["key"].isin(table.columns)).alias("_unknown"),
     )
     target = streams.lake.table(BRONZE, table.name)
-    checkpoint = streams.lake.checkpoint(BRONZE, table.name)
-    return streams.start(rows, output_name(BRONZE, table), checkpoint, lambda *batch: _append_widened(target, *batch))
+    checkpoint = checkpoint_for(streams.lake, BRONZE, table, target)
+    write = functools.partial(_append_widened, target, partition_by)
+    return streams.start(rows, output_name(BRONZE, table), checkpoint, write)
 
 
-def _append_widened(target: LakeTable, rows: DataFrame, batch: Batch) -> None:
+def _append_widened(target: LakeTable, partition_by: str | None, rows: DataFrame, batch: Batch) -> None:
     def stored(name: str) -> Column:
         values = F.filter("_unknown", lambda entry: entry["key"] == name)["value"]
         return F.try_element_at(values, F.lit(-1)).alias(column_for(name), metadata={_FIELD_NAME: name})
@@ -56,7 +60,8 @@ def _append_widened(target: LakeTable, rows: DataFrame, batch: Batch) -> None:
         found = rows.select(F.explode("_unknown.key")).distinct().limit(MAX_NEW_FIELDS + 1).collect()
         if len(found) > MAX_NEW_FIELDS:
             raise ValueError(f"A batch for {target.location.path} has more than {MAX_NEW_FIELDS} unknown fields")
-        target.append(rows.select("*", *(stored(name) for (name,) in sorted(found))).drop("_unknown"), batch)
+        widened = rows.select("*", *(stored(name) for (name,) in sorted(found))).drop("_unknown")
+        target.append(widened, batch, partition_by)
 
 
 def added_columns(bronze: LakeTable, table: TableSpec) -> DataFrame:

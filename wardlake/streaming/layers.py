@@ -44,7 +44,7 @@ def start_layer(
     return streams.start(
         counted(source, lambda messages: layer_rows(messages, table, layer, run_date, extra)),
         output_name(layer, table),
-        _checkpoint_for(streams.lake, layer, table, target),
+        checkpoint_for(streams.lake, layer, table, target),
         lambda batch_rows, batch: target.append(batch_rows, batch, partition_by),
     )
 
@@ -67,7 +67,7 @@ def start_both_layers(
             silver.append(apply_rule(stored, table, run_date, extra), batch, partition_by)
 
     rows = counted(streams.log.stream([table.topic]), lambda messages: bronze_rows(messages, table, extra))
-    checkpoint = _checkpoint_for(streams.lake, BOTH_LAYERS, table, bronze, silver)
+    checkpoint = checkpoint_for(streams.lake, BOTH_LAYERS, table, bronze, silver)
     return streams.start(rows, output_name(BOTH_LAYERS, table), checkpoint, write)
 
 
@@ -87,7 +87,7 @@ def read_layer(lake: Lake, layer: str, table: TableSpec) -> DataFrame:
     return raw_rows(nothing, [table]) if layer == RAW else layer_rows(nothing, table, layer)
 
 
-def _checkpoint_for(lake: Lake, layer: str, table: TableSpec, *targets: LakeTable) -> str:
+def checkpoint_for(lake: Lake, layer: str, table: TableSpec, *targets: LakeTable) -> str:
     """The stream's checkpoint. A new one reads the log from its start, so its tables must be new too."""
     checkpoint = lake.checkpoint(layer, table.name)
     for target in targets:

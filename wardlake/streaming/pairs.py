@@ -52,8 +52,8 @@ class LabVisitPairs:
     """Pairs each new lab result with every message, at most ``within`` away, that shows its visit completed.
 
     This is a stream-stream join whose state covers only that span. A message that arrives more than
-    ``lateness`` behind the newest one finds no partner. ``history`` is a log of earlier traffic, from
-    which the stream learns at its first start which appointments are busy enough to be salted.
+    ``lateness`` behind the newest one finds no partner. At its first start, the stream learns which
+    appointments are busy enough to be salted from ``history``, by default from what its own log holds.
     """
 
     within: timedelta = timedelta(hours=48)
@@ -71,7 +71,7 @@ class LabVisitPairs:
 
     def start(self, streams: Streams) -> StreamingQuery:
         sides = self._labs(streams.log.stream), self._visits(streams.log.stream)
-        return streams.start_appending(self._pair(*sides, *self._saltings(streams.lake)), *self.PLACE)
+        return streams.start_appending(self._pair(*sides, *self._saltings(streams)), *self.PLACE)
 
     def read(self, lake: Lake) -> DataFrame:
         return lake.table(*self.PLACE).read(PAIR_SCHEMA)
@@ -85,18 +85,19 @@ class LabVisitPairs:
         images = after_images(messages, self.appointments, ["appointment_id", "status", "department"])
         return self._side(images.where(F.col("image.status") == COMPLETED), "visit", "department")
 
-    def _saltings(self, lake: Lake) -> list[Salting]:
+    def _saltings(self, streams: Streams) -> list[Salting]:
         """How each side is salted. The state depends on it, so it is kept with the checkpoint."""
+        lake, history = streams.lake, self.history or streams.log
         checkpoint = Location(lake.spark, lake.checkpoint(*self.PLACE))
         if not (checkpoint / _SALTING_FILE).exists():
             sides = [(self._labs, "lab_appointment"), (self._visits, "visit_appointment")]
-            busy = concurrently(lake.spark, lambda side: self._busy_hashes(*side), sides) if self.history else [[], []]
+            busy = concurrently(lake.spark, lambda side: self._busy_hashes(history, *side), sides)
             checkpoint.publish_text(_SALTING_FILE, json.dumps([Salting(hashes, PAIR_SALTS) for hashes in busy]))
         return [Salting(*saved) for saved in json.loads((checkpoint / _SALTING_FILE).read_text())]
 
-    def _busy_hashes(self, side: Callable[[TopicReader], DataFrame], key: str) -> list[int]:
+    def _busy_hashes(self, history: MessageLog, side: Callable[[TopicReader], DataFrame], key: str) -> list[int]:
         """The hashes of the appointments, at most ``1 / HOT_SHARE``, that dominate a sample of the history."""
-        sampled = side(lambda topics: self.history.read(topics).sample(fraction=HISTORY_SAMPLE, seed=0))
+        sampled = side(lambda topics: history.read(topics).sample(fraction=HISTORY_SAMPLE, seed=0))
         counts = sampled.groupBy(F.xxhash64(key)).count()
         threshold = F.greatest(HOT_SHARE * counts.select(F.sum("count")).scalar(), F.lit(MIN_BUSY_SAMPLES))
         return [key_hash for key_hash, _ in counts.where(F.col("count") >= threshold).collect()]
