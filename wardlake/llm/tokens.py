@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import functools
+import itertools
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -20,7 +21,11 @@ from wardlake.llm.workers import blocks, map_blocks, ship_library
 # A worker forgets its words at this many, which take about 60 MB.
 MAX_REMEMBERED_WORDS = 1_500_000
 _WORDS_PER_CALL = 256
-_SPACING_PROBE = " A  probe's\ttext,\n\nwith 12 3 - - spacings.\r\n"
+
+# A plain word is a run of these letters, then of these signs. The probe has each of them in every position.
+_LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isalpha())
+_SIGNS = '.,:;!?")*&%$#'
+_PROBE = " \t\r\n".join(f"{a}b{a}{sign}{sign} 12 it's" for a, sign in zip(_LETTERS, itertools.cycle(_SIGNS)))
 
 
 @dataclass(frozen=True)
@@ -40,47 +45,73 @@ class Vocabulary:
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
 
+class _Memory:
+    """The ids of the strings seen so far. ``encode`` gives those of new ones, and the bounds between them."""
+
+    def __init__(self, encode: Callable[[list[str]], tuple[Sequence[int], np.ndarray]]):
+        self._encode = encode
+        self._forget()
+
+    def ids_of(self, words: pa.Array) -> pa.ListArray:
+        if len(self._words) > MAX_REMEMBERED_WORDS:
+            self._forget()
+        known, lists = len(self._words), [self._ids]
+        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
+        for start in range(known, len(numbered.dictionary), _WORDS_PER_CALL):
+            ids, bounds = self._encode(numbered.dictionary.slice(start, _WORDS_PER_CALL).to_pylist())
+            lists.append(pa.ListArray.from_arrays(bounds, pa.array(ids, pa.uint32())))
+        self._words, self._ids = numbered.dictionary, pa.concat_arrays(lists)
+        return self._ids.take(numbered.indices[known:])
+
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+
+
 class _Encoder:
-    """Where a tokenizer drops white space, a word has the same ids everywhere, so each word is encoded once."""
+    """Encodes each word once, if a probe shows that the tokenizer ignores its case and its surroundings."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        by_word = [token for word in _SPACING_PROBE.split() for token in self._ids(word)]
-        self._drops_spaces = by_word == self._ids(_SPACING_PROBE)
-        self._forget()
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        ends = [number for token, number in self.tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]
+        self._ends_word = np.isin(np.arange(self.tokenizer.get_vocab_size()), ends)
+        self._stems, self._others = _Memory(self._encode_stems), _Memory(self._encode_others)
+        self._by_word = bool(suffix) and self._encode_by_word(pa.array([_PROBE]))[0].tolist() == self._ids(_PROBE)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if not self._drops_spaces:
-            per_text = pa.array([self._ids(text) for text in texts.to_pylist()], pa.list_(pa.uint32()))
-            return per_text.values.to_numpy(), per_text.offsets.to_numpy()
+        if self._by_word:
+            return self._encode_by_word(texts)
+        per_text = pa.array([self._ids(text) for text in texts.to_pylist()], pa.list_(pa.uint32()))
+        return per_text.values.to_numpy(), per_text.offsets.to_numpy()
+
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """A plain word is its stem in lower case and its signs. Any other word is looked up as it is."""
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        numbers = self._remember(words.values)
-        per_word = self._word_ids.take(numbers)
+        numbered = words.values.dictionary_encode()
+        distinct = numbered.dictionary
+        stems, signs = pc.ascii_rtrim(distinct, _SIGNS), pc.utf8_ltrim(distinct, _LETTERS)
+        is_plain = pc.equal(pc.add(pc.binary_length(stems), pc.binary_length(signs)), pc.binary_length(distinct))
+        heads = self._stems.ids_of(pc.utf8_lower(pc.if_else(is_plain, stems, "")))
+        tails = self._others.ids_of(pc.if_else(is_plain, signs, distinct))
+        halves = pa.concat_arrays([heads, tails]).take(np.arange(2 * len(distinct)).reshape(2, -1).T.ravel())
+        per_word = pa.ListArray.from_arrays(halves.offsets[::2], halves.values).take(numbered.indices)
         return per_word.values.to_numpy(), per_word.offsets.to_numpy()[words.offsets.to_numpy()]
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _forget(self) -> None:
-        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
-
-    def _remember(self, words: pa.Array) -> pa.Array:
-        """Encode the new words, and return where each word is in ``_word_ids``."""
-        if len(self._words) > MAX_REMEMBERED_WORDS:
-            self._forget()
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        starts = range(known, len(numbered.dictionary), _WORDS_PER_CALL)
-        new = [self._encode_words(numbered.dictionary.slice(start, _WORDS_PER_CALL).to_pylist()) for start in starts]
-        self._words, self._word_ids = numbered.dictionary, pa.concat_arrays([self._word_ids, *new])
-        return numbered.indices[known:]
+    def _encode_stems(self, stems: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """One text is encoded faster than many. Each stem that is not empty has exactly one word end in it."""
+        (encoding,) = self.tokenizer.encode_batch_fast([" ".join(stems)], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.uint32)
+        ends = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1)
+        return ids, ends.take(np.cumsum([0, *map(bool, stems)]), mode="clip")
 
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
+    def _encode_others(self, words: list[str]) -> tuple[list[int], np.ndarray]:
         encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return pa.ListArray.from_arrays(bounds, pa.array(encoding.ids, pa.uint32()))
+        return encoding.ids, np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
 
 
 @functools.lru_cache(maxsize=1)
