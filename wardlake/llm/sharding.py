@@ -2,7 +2,7 @@
 
 Documents with the same text form a group, which stays in one shard. Groups are placed largest first, each in the
 shard whose remaining capacity has the highest dot product with the group's demand (Panigrahy et al., "Heuristics
-for Vector Bin Packing", 2011). Only shards with room for its bytes compete, so bytes come out the most even.
+for Vector Bin Packing", 2011). Bytes weigh the most in that product, so they come out the most even.
 
 To run in parallel, groups are sorted into tiers of similar weight. A tier is dealt into lanes, and each lane places
 its groups in its own share of every shard's remaining capacity. Lighter tiers even out what heavier ones leave.
@@ -24,6 +24,7 @@ from wardlake.operators.joins import Dimension, lookup
 from wardlake.runtime import stage, union_all
 
 ROW_OVERHEAD_BYTES = 16
+BYTES_WEIGHT = 32
 LANE_GROUPS_PER_SHARD = 100
 TIER_RATIO = 16.0
 PARTS_PER_SHARD = 4
@@ -68,13 +69,13 @@ def write_shards(documents: DataFrame, manifest: DataFrame, folder: str) -> None
 def place_by_dot_product(demands: np.ndarray, room: np.ndarray) -> np.ndarray:
     """The shard of each demand, in turn. Rows are vectors in units of a shard's capacity, bytes first.
 
-    A demand whose bytes fit nowhere goes to the shard with the most bytes to spare.
+    A shard that one large group has filled with rows or tokens has no room for more of them, but still takes
+    its share of the bytes.
     """
     room, shards = room.copy(), np.empty(len(demands), np.int32)
-    spare_bytes = room[:, 0]
-    for number, demand in enumerate(demands):
-        fits = spare_bytes >= demand[0]
-        shard = np.where(fits, room @ demand, -np.inf).argmax() if fits.any() else spare_bytes.argmax()
+    least_room = np.array([-np.inf, 0, 0])
+    for number, (demand, weighted) in enumerate(zip(demands, demands * [BYTES_WEIGHT, 1, 1])):
+        shard = (np.maximum(room, least_room) @ weighted).argmax()
         room[shard] -= demand
         shards[number] = shard
     return shards
