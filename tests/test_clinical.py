@@ -139,6 +139,14 @@ def test_fuzzy_matching_finds_each_kind_of_slip_and_spares_relatives(spark, tmp_
     assert tuples(pairs, "patient_id", "match_id") == [(1000 + key, key) for key in range(35)]
 
 
+def test_a_stranger_with_the_same_details_hides_no_pair(spark, tmp_path):
+    names = [("Bob", "Wu"), ("Katherine", "Johansson"), ("Katharine", "Johanson")]
+    shared = {"date_of_birth": date(1980, 1, 1), "phone": "555 000 001"}
+    people = [shared | {"patient_id": key, "first_name": a, "last_name": b} for key, (a, b) in enumerate(names)]
+    pairs = reports.fuzzy_patient_matching(spark, write_inputs(tmp_path, patients=people))
+    assert tuples(pairs, "patient_id", "match_id") == [(2, 1)]
+
+
 def test_many_registrations_of_one_person_give_a_linear_number_of_pairs(spark, tmp_path):
     same = {"first_name": "Unknown", "last_name": "Walk-in", "date_of_birth": date(1900, 1, 1)}
     data_dir = write_inputs(tmp_path, patients=[same | {"patient_id": key} for key in range(500)])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,10 +53,11 @@ def identity_clusters(patients: DataFrame) -> DataFrame:
 def likely_duplicates(patients: DataFrame, min_score: float = LIKELY_MATCH) -> DataFrame:
     """Scored pairs of a record and an earlier one that probably describes the same person.
 
-    Records become candidates if they share a date of birth and a contact detail, or any one of these
-    details and a name with at most one slip: a letter missing, added, changed or swapped with its
-    neighbour, or first and last name exchanged. Each is compared with the earliest record that shares
-    that evidence, so someone registered n times yields about n pairs, not n squared.
+    Records become candidates if they share two details and two neighbouring letters of the name, or one detail
+    and a name with at most one slip: a letter missing, added, changed or swapped with its neighbour, or first
+    and last name exchanged. All evidence thus involves the name, and a stranger with the same details hides no
+    pair. Each record is compared with the earliest one that shares a piece of evidence, so someone registered
+    n times yields about n pairs, not n squared.
     """
 
     def letters(column: str) -> Column:
@@ -112,9 +115,18 @@ def _match_keys(records: DataFrame) -> DataFrame:
     places = F.sequence(F.lit(1), F.length(name) + 1)
     shortened = F.transform(places, lambda place: F.xxhash64("detail", F.overlay(name, F.lit(""), place, 1)))
     spellings = F.array_union(shortened, F.array(F.xxhash64("detail", "exchanged_name")))
-    two_details = F.array_compact(F.array(key("date_of_birth", "email"), key("date_of_birth", "phone")))
-    by_name = promising.select("id", F.explode(spellings).alias("key"))
-    return by_name.unionByName(records.select("id", F.explode(two_details).alias("key")))
+    by_spelling = promising.select("id", F.explode(spellings).alias("key"))
+
+    two_details = F.array_compact(F.array(*(key(*pair) for pair in itertools.combinations(DETAIL_WEIGHTS, 2))))
+    blocks = records.select("id", "name", F.explode(two_details).alias("block"))
+    crowded = Dimension(blocks.groupBy("block").count().where("count > 1"), ["block"], "left_semi")
+    letter_pairs = F.regexp_extract_all(F.concat(F.lit("^"), name, F.lit("$")), F.lit("(?=(..))."), 1)
+    by_letters = (
+        lookup(blocks, crowded, spread_by=["id"])
+        .select("id", "block", F.explode(F.array_union(letter_pairs, F.array(name))).alias("letters"))
+        .select("id", F.xxhash64("block", "letters").alias("key"))
+    )
+    return by_spelling.unionByName(by_letters)
 
 
 def _similarity(left: Column, right: Column) -> Column:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +11,10 @@ from wardlake.functions.temporal import MICROS_PER_HOUR, epoch_micros
 from wardlake.functions.values import any_of, is_finite, is_true, outside_range
 from wardlake.hospital import COMPLETED
 from wardlake.operators.joins import Dimension, lookup
-from wardlake.runtime import small_frame, stage
+from wardlake.runtime import has_rows, stage
 
 CATALOG_COLUMNS = ("unit", "reference_min", "reference_max")
 
-# ``usual_ranges`` keeps a few numbers per test in memory and refuses a catalog larger than this.
-MAX_CATALOG_TESTS = 100_000
 OUTLIER_DEVIATIONS = 3
 USUAL_DEVIATIONS = 1.96
 
@@ -76,31 +73,6 @@ def complete_from_catalog(results: DataFrame, catalog: DataFrame) -> DataFrame:
     return completed.withColumn("range_position", F.when(measurable, (value - low) / (high - low)))
 
 
-@dataclass
-class _Trimming:
-    """The state of one test: its values from ``low`` to ``high`` remain."""
-
-    n_values: int
-    low: float = -math.inf
-    high: float = math.inf
-    n_kept: int = 0
-    drops: int = 0
-    mean: float = math.nan
-    deviation: float = math.nan
-    settled: bool = False
-
-    def advance(self, n_kept: int, mean: float, deviation: float, lowest: float, highest: float) -> None:
-        """Take in the statistics of the remaining values, and narrow the range if it holds outliers."""
-        self.n_kept = n_kept
-        self.mean, self.deviation = (lowest, 0.0) if lowest == highest else (mean, deviation)
-        reach = OUTLIER_DEVIATIONS * self.deviation * _TIE_MARGIN
-        if lowest < self.mean - reach or highest > self.mean + reach:
-            self.low, self.high = max(lowest, self.mean - reach), min(highest, self.mean + reach)
-            self.drops += 1
-        else:
-            self.settled = True
-
-
 def usual_ranges(results: DataFrame, catalog: DataFrame) -> DataFrame:
     """Estimate each listed test's usual range by dropping outliers until none is left.
 
@@ -112,45 +84,47 @@ def usual_ranges(results: DataFrame, catalog: DataFrame) -> DataFrame:
     counts = lookup(counts, Dimension(catalog, ["test_name", "unit"], "left_semi"), spread_by=["value"])
     counts = stage(counts, "value-counts")
 
-    sizes = counts.groupBy("test_name").sum("count").take(MAX_CATALOG_TESTS + 1)
-    if len(sizes) > MAX_CATALOG_TESTS:
-        raise ValueError(f"More than {MAX_CATALOG_TESTS} tests; pass the catalog in parts")
-
-    states = {name: _Trimming(n_values) for name, n_values in sizes}
-    while limits := [(name, state.low, state.high) for name, state in states.items() if not state.settled]:
-        for name, *statistics in _remaining_statistics(counts, limits).collect():
-            states[name].advance(*statistics)
-
-    rows = [(name, s.n_values, s.n_kept, s.drops, s.mean, s.deviation) for name, s in states.items()]
-    schema = "test_name string, n_values bigint, n_kept bigint, n_rounds int, mean_value double, sd_value double"
-    mean, reach = F.col("mean_value"), USUAL_DEVIATIONS * F.col("sd_value")
+    unlimited = {"low": F.lit(-math.inf), "high": F.lit(math.inf)}
+    limits, settled = counts.groupBy("test_name").agg(F.sum("count").alias("n_values")).withColumns(unlimited), []
+    mean, deviation = F.col("mean_value"), F.col("sd_value")
+    low, high = (mean + side * OUTLIER_DEVIATIONS * deviation * _TIE_MARGIN for side in (-1, 1))
+    has_outliers = ~F.isnan(low) & ((F.col("lowest") < low) | (F.col("highest") > high))
+    while True:
+        statistics = stage(_remaining_statistics(counts, limits), "trimming")
+        settled.append(statistics.where(~has_outliers).withColumn("n_rounds", F.lit(len(settled))))
+        narrowed = F.greatest("lowest", low).alias("low"), F.least("highest", high).alias("high")
+        limits = statistics.where(has_outliers).select("test_name", "n_values", *narrowed)
+        if not has_rows(limits):
+            break
+
+    reach = USUAL_DEVIATIONS * deviation
     return (
-        small_frame(results.sparkSession, rows, schema)
+        union_all(settled)
+        .select("test_name", "n_values", "n_kept", "n_rounds", "mean_value", "sd_value")
         .withColumns({"usual_min": mean - reach, "usual_max": mean + reach})
         .join(catalog.select("test_name", "reference_min", "reference_max"), "test_name")
     )
 
 
-def _remaining_statistics(counts: DataFrame, limits: list[tuple]) -> DataFrame:
+def _remaining_statistics(counts: DataFrame, limits: DataFrame) -> DataFrame:
     """Per test, the count, mean, standard deviation and extremes of the values within its limits.
 
     Distances are taken from the mean and in units of the range, so that a wild outlier can neither drown
     the other values in floating-point error nor overflow when it is squared.
     """
-    bounds = small_frame(counts.sparkSession, limits, "test_name string, low double, high double")
-    remaining = counts.join(F.broadcast(bounds), "test_name").where("value BETWEEN low AND high")
-    count, value = F.col("count"), F.col("value")
+    remaining = counts.join(limits, "test_name").where("value BETWEEN low AND high")
+    count, value, lowest = F.col("count"), F.col("value"), F.col("lowest")
     totals = remaining.groupBy("test_name").agg(
-        F.sum(count).alias("n"),
-        (F.sum(count * value) / F.sum(count)).alias("mean"),
+        F.sum(count).alias("n_kept"),
+        (F.sum(count * value) / F.sum(count)).alias("mean_value"),
         F.min(value).alias("lowest"),
         F.max(value).alias("highest"),
     )
-    span = F.col("highest") - F.col("lowest")
-    squares = F.sum(count * F.try_divide(value - F.col("mean"), span) ** 2)
+    span = F.col("highest") - lowest
+    squares = F.sum(count * F.try_divide(value - F.col("mean_value"), span) ** 2)
     return (
-        remaining.join(F.broadcast(totals), "test_name")
-        .groupBy(totals.columns)
-        .agg((span * F.sqrt(squares / F.col("n"))).alias("deviation"))
-        .select("test_name", "n", "mean", "deviation", "lowest", "highest")
+        remaining.join(totals, "test_name")
+        .groupBy("n_values", *totals.columns)
+        .agg(F.zeroifnull(span * F.sqrt(squares / F.col("n_kept"))).alias("sd_value"))
+        .withColumn("mean_value", F.when(span == 0, lowest).otherwise(F.col("mean_value")))
     )
