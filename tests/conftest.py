@@ -3,7 +3,7 @@ import pytest
 from tests.awkward import awkward_tables
 from tests.support import session_settings, start_session, write_inputs
 from wardlake.operators import joins, ordered
-from wardlake.streaming import pairs
+from wardlake.sources import ranges
 
 
 @pytest.fixture(scope="session")
@@ -18,9 +18,9 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture
 def large_table_plans(spark, monkeypatch):
-    """Run tiny tables the way large ones run: joins are salted and ordered groups are sliced."""
+    """Run tiny tables the way large ones run: joins are salted, and groups and tables are cut into parts."""
     monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", 4)
     monkeypatch.setattr(joins, "HOT_SAMPLE", 1.0)
-    monkeypatch.setattr(pairs, "HISTORY_SAMPLE", 1.0)
+    monkeypatch.setattr(ranges, "RANGE_BITS", 4)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

@@ -1,6 +1,7 @@
 """A deployment run from the command line. The patients are made up for the test."""
 
 import shlex
+from unittest.mock import Mock
 
 import pytest
 
@@ -14,7 +15,8 @@ from wardlake.operators.validation import Check, Deployment
 from wardlake.plans.catalog import all_jobs
 from wardlake.plans.quality import dataset_profile, health_check_verdict
 from wardlake.sources.database import embedded_database
-from wardlake.sources.lake import Lake
+from wardlake.sources import store
+from wardlake.sources.lake import LAYERS, FileTable, Lake
 from wardlake.sources.logs import MESSAGE_SCHEMA, FileLog
 from wardlake.streaming.evolution import added_columns
 
@@ -52,7 +54,7 @@ def test_checks_exit_with_zero_only_if_all_pass(site, capsys):
     assert [run(f"audit --lake {site}/{name}") for name in ("lake", "nowhere")] == [0, 1]
 
 
-def test_deploying_again_sends_only_what_the_delivery_changed(spark, tmp_path, capsys):
+def test_deploying_again_sends_only_what_the_delivery_changed(spark, tmp_path, capsys, monkeypatch):
     first, second = RECORDS["patients"]
     for records in ([first, second], [first, second], [first.replace("Ada", "Ida")]):
         (tmp_path / "patients.csv").write_text("\n".join([",".join(TABLES[0].columns), *records]))
@@ -62,9 +64,29 @@ def test_deploying_again_sends_only_what_the_delivery_changed(spark, tmp_path, c
     silver = Lake(spark, f"{tmp_path}/lake").table("silver", "patients")
     assert tuples(silver.read(), "first_name") == [("Ada",), ("Ida",)]
 
+    write_parquet(tmp_path / "leaving.parquet", TABLES[0].schema, [{"patient_id": 1}])
+    monkeypatch.setattr(store, "RUN_ID", "later")
     capsys.readouterr()
-    assert run(f"unused --store {tmp_path}/lake/source") == 0
-    assert len(capsys.readouterr().out.split()) == 2
+    assert run(f"erase --lake {tmp_path}/lake --patients {tmp_path}/leaving.parquet") == 0
+    assert silver.read().isEmpty()
+    assert capsys.readouterr().out.split() == [f"{tmp_path}/lake/{layer}/_retired/patients" for layer in LAYERS]
+
+
+@pytest.mark.parametrize(
+    ("owner", "step"),
+    [(store.TableStore, "commit"), (FileLog, "publish"), (store.TableStore, "clear"), (FileTable, "append")],
+)
+def test_a_deployment_that_failed_at_any_stage_can_be_run_again(spark, tmp_path, monkeypatch, owner, step):
+    command = f"deploy --csv {tmp_path} --log {tmp_path}/log --lake {tmp_path}/lake --tables patients"
+    lake, log = Lake(spark, f"{tmp_path}/lake"), FileLog(spark, f"{tmp_path}/log")
+    for n_rows in (1, 2):
+        (tmp_path / "patients.csv").write_text("\n".join([",".join(TABLES[0].columns), *RECORDS["patients"][:n_rows]]))
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
+            patch.setattr(owner, step, Mock(side_effect=OSError("power cut")))
+            run(command)
+        assert run(command) == 0
+        assert reconcile(lake.store("source").read("patients"), log.read(), TABLES[0]).isEmpty()
+        assert log.read().count() == lake.table("bronze", "patients").read().count() == n_rows
 
 
 def test_a_check_that_cannot_run_fails_alone(spark, site):
@@ -131,14 +153,14 @@ def test_edits_by_hand_reach_the_topics_and_every_lake_table(spark, site, tmp_pa
     )
     sides, visits = " ".join(SIDE_STREAMS), f"{source} --table appointments"
     steps = [
-        (f"load --csv {site} --store {tmp_path}/source", 0, "loaded"),
+        (f"load --by-header --csv {site} --store {tmp_path}/source", 0, "loaded"),
         (f"snapshot {source}", 0, ""),
         (f"insert {visits} --csv {tmp_path}", 1, "2 of 3 rows inserted"),
         (f"update {visits} --set patient_id=99 --where true", 1, "does not exist"),
         (f"update {visits} --set status=\"'no_show'\" --where patient_id=2 --limit 1", 0, "1 rows"),
         (f"delete {source} --table patients --where patient_id=1", 0, "lab_results: 1 rows deleted"),
-        (f"stream {source} --lake {tmp_path} --drain --current --compact-minutes 9 --also {sides}", 0, ""),
-        (f"stream {source} --lake {tmp_path}/other --drain --also distinct_changes --redelivery-hours 48", 0, ""),
+        (f"stream {source} --lake {tmp_path} --drain --current --compact-every 1 --also {sides}", 0, ""),
+        (f"stream {source} --lake {tmp_path}/other --drain --also distinct_changes", 0, ""),
         (f"follow --log {tmp_path}/log --topic-prefix clinic --drain", 0, "DELETE"),
     ]
     for command, status, message in steps:
@@ -161,6 +183,7 @@ def test_edits_by_hand_reach_the_topics_and_every_lake_table(spark, site, tmp_pa
         "bursts": 0,
         "abnormal_alerts": 1,
         "lab_visit_pairs": 0,
+        "visits": 2,
         "notes": "first",
     }
 
@@ -173,17 +196,18 @@ def test_edits_in_a_database_are_captured_by_comparison(spark, site, tmp_path):
         capture = f"capture {source} --store {tmp_path}/copy --log {tmp_path}/log"
         for command in [
             f"load --csv {site} --store {tmp_path}/source {source}",
-            capture,
+            f"{capture} --position 5",
             f"insert {source} --table appointments --csv {tmp_path}",
             f"update {source} --table patients --set is_active=false email=last_name --where \"first_name = 'Kim'\"",
             f"delete {source} --table patients --where patient_id=1",
-            capture,
+            f"{capture} --position 6",
             capture,
         ]:
             assert run(command) == 0
         log = FileLog(spark, f"{tmp_path}/log").read()
         assert tuples(database.read(TABLES[0]), "first_name", "email", "is_active") == [("Kim", "Example", False)]
         assert all(reconcile(database.read(table), log, table).isEmpty() for table in TABLES)
+    assert set(tuples(events(log, TABLES), "lsn")) == {(5,), (6,)}
     operations = {1: "cd", 2: "cu", 10: "cd", 11: "c", 20: "cd"}
     assert tuples(events(log, TABLES), "row_id", "op") == [(key, op) for key, ops in operations.items() for op in ops]
 
@@ -211,7 +235,7 @@ def test_a_stream_can_compact_its_own_tables(spark, site, tmp_path):
     log = f"--log {tmp_path}/log --tables patients"
     for position in (1, 2, 3):
         assert run(f"snapshot --store {site}/lake/source {log} --position {position}") == 0
-    assert run(f"stream {log} --lake {tmp_path} --drain --batch-size 1 --compact-minutes 0.001") == 0
+    assert run(f"stream {log} --lake {tmp_path} --drain --batch-size 1 --compact-every 1") == 0
     bronze = Lake(spark, str(tmp_path)).table("bronze", "patients").read()
     assert (bronze.count(), len(bronze.inputFiles())) == (6, 1)
 
@@ -220,7 +244,7 @@ def test_a_stream_can_compact_its_own_tables(spark, site, tmp_path):
     ("command", "message"),
     [
         ("stream --log {site}/log --drain --separate-layers", "already has rows, but there is no checkpoint"),
-        ("backfill --log {site}/log --layer silver --first-day 2026-03-01 --last-day 2026-03-02", "not partitioned"),
+        ("backfill --log {site}/log --layer silver --first-day 2026-03-02 --last-day 2026-03-01", "has no days"),
         ("compact --layer bronze --table patient", "There is no table at"),
         ("health", "Name the source tables"),
     ],

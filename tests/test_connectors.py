@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
-from tests.support import START, START_MS, tuples
+from tests.support import START, START_MS, envelope, log_frame, tuples
 from wardlake.hospital import PATIENTS
 from wardlake.sources.lake import Lake
 from wardlake.sources.logs import MESSAGE_SCHEMA, FileLog, KafkaLog
 from wardlake.sources.store import Batch, WriteConflict
-from wardlake.streaming.layers import start_both_layers
+from wardlake.streaming.current import CurrentTable
+from wardlake.streaming.layers import start_layers
 from wardlake.streaming.runner import Streams
 
 # The broker's address is made up for the tests.
@@ -66,7 +67,15 @@ def test_delta_replaces_only_the_listed_partitions(spark, tmp_path, saves):
     assert [saved["replaceWhere"] for saved in saves] == ["`arrival_day` IN ('2026-03-01', '2026-03-02')"]
 
 
+def test_current_tables_are_kept_in_the_format_of_their_lake(spark, tmp_path, saves):
+    current = CurrentTable.of(Lake(spark, str(tmp_path), "delta"), PATIENTS)
+    messages = log_frame(spark, PATIENTS, [envelope("c", {"patient_id": 1}, 1)])
+    current.merge(current.entries(messages), Batch("stream", 3))
+    asked = [(saved["format"], saved["replaceWhere"], saved["txnVersion"]) for saved in saves]
+    assert asked == [("delta", "`key_range` IN ('0')", 3)] * 2
+
+
 def test_a_new_checkpoint_may_not_feed_an_existing_delta_table(spark, tmp_path):
     (tmp_path / "silver/patients/_delta_log").mkdir(parents=True)
     with pytest.raises(WriteConflict):
-        start_both_layers(Streams(FileLog(spark, str(tmp_path)), Lake(spark, str(tmp_path), "delta")), PATIENTS)
+        start_layers(Streams(FileLog(spark, str(tmp_path)), Lake(spark, str(tmp_path), "delta")), [PATIENTS])

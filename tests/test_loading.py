@@ -2,7 +2,7 @@
 
 import csv
 import json
-from pathlib import Path
+import random
 
 import pytest
 from hypothesis import example, given, settings
@@ -14,7 +14,6 @@ from wardlake.hospital import APPOINTMENTS, ID, LAB_RESULTS, PATIENTS, TABLES, T
 from wardlake.operators import loading
 from wardlake.plans.inputs import source_tables
 from wardlake.plans.loading import csv_scan, csv_schema_resolve, load_all_or_nothing, upsert_patients_from_csv
-from wardlake.sources import deliveries
 from wardlake.sources.database import LOAD_ATTEMPTS, Database, StatementRefused, embedded_database
 from wardlake.sources.deliveries import CsvFolder
 from wardlake.sources.store import TableStore
@@ -61,19 +60,44 @@ def test_a_file_with_other_columns_is_refused(spark, tmp_path):
     assert not store.has("wards")
 
 
-@pytest.mark.parametrize(("last_name", "is_split"), [("last", True), ("two\nlines", False), ("two\rlines", False)])
-def test_a_large_file_is_split_unless_a_cell_spans_lines(spark, tmp_path, monkeypatch, last_name, is_split):
-    records = [(str(key), f' "{key}", east ') for key in range(2000)] + [("2000", last_name)]
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_with_cells_of_many_lines_is_read_by_many_tasks(spark, tmp_path, line_end):
+    draw = random.Random(5)
+    records = [(str(key), "".join(draw.choices('ab ,"\n\r', k=draw.randint(1, 30)))) for key in range(600)]
+    records.insert(300, ("600", '7,"looks like a record"\n' * 200))
     with (tmp_path / "wards.csv").open("w", newline="", encoding="utf-8-sig") as file:
-        csv.writer(file).writerows([WARDS.columns, *records])
-    monkeypatch.setattr(deliveries, "LARGE_FILE_BYTES", 10_000)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        csv.writer(file, lineterminator=line_end).writerows([WARDS.columns, *records])
+    small_parts = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with session_settings(spark, small_parts):
         cells = CsvFolder(spark, str(tmp_path)).read(WARDS)
-        assert (cells.rdd.getNumPartitions() > 1) == is_split
+        assert cells.select(F.spark_partition_id()).distinct().count() > 15
         assert tuples(cells) == sorted((*pair, None) for pair in records)
 
 
-cell_texts = st.text(st.sampled_from(' \t\r\n",\\#\x00\ufeff a🚕'), min_size=1, max_size=6)
+@pytest.mark.parametrize("split_bytes", ["9", "128m"])
+def test_stray_quotes_and_blank_lines_read_the_same_at_every_size(spark, tmp_path, split_bytes):
+    (tmp_path / "notes.csv").write_text('id,who,a,b\n2,Dr O"Neil,"a\nb",cut 5" long\n   \n\n3,x,y,"never closed\nz')
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        assert tuples(CsvFolder(spark, str(tmp_path)).read_by_header("notes")) == [
+            ("   ", None, None, None, "   "),
+            ("2", 'Dr O"Neil', "a\nb", 'cut 5" long', None),
+            ("3", "x", "y", "never closed\nz", None),
+        ]
+
+
+def test_a_delivery_is_loaded_with_whatever_columns_its_header_names(spark, tmp_path):
+    (tmp_path / "wards.csv").write_text("opened,no. of beds,ward_id\n2020-01-31,4,1\nsoon,5,2\n")
+    (tmp_path / "beds.csv").write_text("bed_id,in_ward,price\n10,1,1.5\n10,01,1.50\n11,2,7\n12,1\n")
+    store = TableStore(spark, str(tmp_path / "store"))
+    declared = {"beds": "bed_id", "wards": "ward_id"}, {"beds": {"in_ward": "wards"}}, {"wards": {"opened": "DATE"}}
+    loading.load_by_header(CsvFolder(spark, str(tmp_path)), store, *declared)
+    assert store.read("wards").dtypes == [("opened", "date"), ("no. of beds", "int"), ("ward_id", "bigint")]
+    assert tuples(store.read("beds")) == [(10, 1, 1.5)]
+    rejected = tuples(store.read("beds_quarantine"), "bed_id", "outcome")
+    assert rejected == [(10, "repeat"), (11, "orphan"), (12, "bad_cell")]
+
+
+cell_texts = st.text(st.sampled_from(' \t\r\n",\\#\x00\ufeff \uffffa🚕'), min_size=1, max_size=6)
 
 
 @settings(max_examples=12, deadline=None, derandomize=True, database=None)
@@ -81,15 +105,18 @@ cell_texts = st.text(st.sampled_from(' \t\r\n",\\#\x00\ufeff a🚕'), min_size
 @example([("\r\n", '""'), ("null", "NaN"), ("\ufeffx", "\\"), ("\x00", "x\x00"), ("#", " "), ("ward_id", "name")])
 def test_any_text_survives_a_trip_through_csv(spark, tmp_path_factory, cells):
     folder = CsvFolder(spark, str(tmp_path_factory.mktemp("csv")))
-    folder.write({WARDS: frame(spark, WARDS.text_schema, [dict(zip(WARDS.columns, pair)) for pair in cells])})
+    folder.write({"wards": frame(spark, WARDS.text_schema, [dict(zip(WARDS.columns, pair)) for pair in cells])})
     assert tuples(folder.read(WARDS)) == sorted((*pair, None) for pair in cells)
 
 
-def test_an_export_is_standard_csv_and_supersedes_the_one_before(spark, tmp_path):
+def test_an_export_is_standard_csv_and_replaces_the_one_before(spark, tmp_path):
     folder = CsvFolder(spark, str(tmp_path))
+    (tmp_path / "wards").mkdir()
+    (tmp_path / "wards/README").touch()
     for name in ("old", ' "new",\nline '):
         folder.export({WARDS: frame(spark, WARDS.schema, [{"ward_id": 1, "name": name}])})
-    (file,) = Path(CsvFolder(spark, str(tmp_path)).path_of("wards")).glob("*.csv")
+    assert (tmp_path / "wards/README").exists()
+    (file,) = (tmp_path / "wards").rglob("*.csv")
     with file.open(newline="", encoding="utf-8") as text:
         assert list(csv.reader(text)) == [["ward_id", "name"], ["1", ' "new",\nline ']]
 

@@ -8,6 +8,7 @@ from wardlake.hospital import ID, TABLES
 from wardlake.operators.capture import diff_versions, publish_snapshot, row_changes
 from wardlake.operators.changes import table_state
 from wardlake.operators.envelopes import events
+from wardlake.operators.loading import store_tables
 from wardlake.operators.mutations import update_changes
 from wardlake.operators.transactions import StoreTransaction
 from wardlake.plans import mutations
@@ -88,23 +89,25 @@ def test_a_second_cascade_finds_nothing_to_delete(spark, awkward_dir, tmp_path):
     assert mutations.delete_patients_cascade(spark, awkward_dir, str(tmp_path)).isEmpty()
 
 
-def test_a_small_change_rewrites_only_the_files_that_it_touches(spark, tmp_path):
+@pytest.mark.usefixtures("large_table_plans")
+def test_a_change_rewrites_only_the_key_ranges_that_it_touches(spark, tmp_path):
     lake = Lake(spark, str(tmp_path))
     store, expected = lake.store("source"), dict.fromkeys(range(100), 0)
-    store.replace({"counters": spark.range(0, 100, 1, 10).selectExpr("id", "0L AS n")})
+    store_tables(store, {COUNTERS: spark.range(100).selectExpr("id", "0L AS n")})
 
-    for updated, deleted, superseded in [([3], [95], 2), ([4], [], 3), (list(range(0, 90, 10)), [99], 0)]:
+    for updated, deleted, rewritten in [([3], [95], 2), ([4], [], 1), ([], [96, 97, 98, 99], 1), ([], [], 0)]:
+        before = set(store.files("counters"))
         transaction = StoreTransaction(store, published_topics(lake))
         rows = transaction.read(COUNTERS)
         updates = update_changes(rows.where(F.col("id").isin(updated)), COUNTERS, {"n": F.col("n") + 1})
         transaction.commit({COUNTERS: updates.union(row_changes(rows.where(F.col("id").isin(deleted)), COUNTERS, "d"))})
         expected = {key: n + (key in updated) for key, n in expected.items() if key not in deleted}
         assert tuples(lake.store("source").read("counters")) == list(expected.items())
-        assert len(store.files("counters").superseded) == superseded
+        assert len(before - set(store.files("counters"))) == rewritten
 
 
 def test_events_that_could_not_be_sent_go_out_before_the_next_change(spark, awkward_dir, tmp_path, monkeypatch):
-    def unreachable(*_):
+    def unreachable(*_, **__):
         raise ConnectionError("the broker is down")
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
@@ -116,6 +119,20 @@ def test_events_that_could_not_be_sent_go_out_before_the_next_change(spark, awkw
     assert tuples(sent, "table_name", "row_id") == tuples(deleted, "table_name", "row_id")
 
 
+def test_a_key_keeps_its_partition_and_publishing_reads_no_earlier_message(spark, tmp_path):
+    log = FileLog(spark, str(tmp_path))
+    messages = spark.range(50).selectExpr("binary(string(id)) AS msg_key", "binary('{}') AS msg_value")
+    log.publish("t", messages.coalesce(1))
+    (first,) = tmp_path.glob("t/*.parquet")
+    content = first.read_bytes()
+    first.write_bytes(b"corrupted for the test")
+    for _ in range(2):
+        log.publish("t", messages.repartition(5), delivery_id="second")
+    first.write_bytes(content)
+    assert set(tuples(log.read().groupBy("msg_key", "partition_no").count(), "count")) == {(2,)}
+    assert log.read().select("offset_no").distinct().count() == 100
+
+
 def test_a_transaction_that_lost_a_race_changes_and_sends_nothing(spark, tmp_path):
     lake, rows = Lake(spark, str(tmp_path)), spark.range(3).selectExpr("id", "0L AS n")
     lake.store("source").replace({"counters": rows.where("id = 0")})

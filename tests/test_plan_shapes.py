@@ -46,16 +46,17 @@ def test_tables_over_the_broadcast_limit_are_not_broadcast(spark, awkward_dir, n
     assert "CartesianProduct" not in plan
 
 
-def test_whole_rows_of_a_clean_delivery_are_not_shuffled_even_if_the_parent_is_large(spark, tmp_path, monkeypatch):
+def test_a_clean_delivery_is_shuffled_only_into_its_key_ranges(spark, tmp_path, monkeypatch):
     def delivery(table):
         values = dict.fromkeys(table.columns, "NULL") | dict.fromkeys([table.key, *table.parents], "id")
         return spark.range(50_000).selectExpr(*(f"string({value}) AS {name}" for name, value in values.items()))
 
     plans, write = [], TableStore.write
 
-    def record_plan(store, name, rows, **options):
-        plans.append(physical_plan(rows))
-        return write(store, name, rows, **options)
+    def record_plan(store, rows, partition_by):
+        if partition_by:
+            plans.append(physical_plan(rows))
+        return write(store, rows, partition_by)
 
     monkeypatch.setattr(TableStore, "write", record_plan)
     store = TableStore(spark, str(tmp_path))
@@ -63,4 +64,6 @@ def test_whole_rows_of_a_clean_delivery_are_not_shuffled_even_if_the_parent_is_l
         load_tables(store, {table: delivery(table) for table in TABLES})
     assert store.read("lab_results").count() == 50_000
     assert len(plans) == len(TABLES)
-    assert not any("hashpartitioning" in plan for plan in plans)
+    for plan in plans:
+        above_the_records = plan.partition("/records-")[0]
+        assert above_the_records.count("hashpartitioning(") == above_the_records.count("hashpartitioning(key_range") == 1

@@ -1,22 +1,27 @@
 """Stored tables, their upkeep, and scratch space."""
 
 import contextlib
+import itertools
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import envelope, frame, log_rows, tuples
+from tests.support import envelope, frame, log_rows, physical_plan, tuples
 from wardlake import runtime
 from wardlake.hospital import APPOINTMENTS, TABLES
 from wardlake.operators import maintenance
 from wardlake.operators.layers import ARRIVAL_DAY, silver_rows
 from wardlake.session import lake_settings
+from wardlake.sources import store as store_module
 from wardlake.sources.lake import FileTable, Lake
+from wardlake.sources.location import Location
 from wardlake.sources.logs import MESSAGE_SCHEMA
-from wardlake.sources.store import Batch, TableStore, WriteConflict
+from wardlake.sources.ranges import near_keys
+from wardlake.sources.store import Batch, Swap, TableStore, WriteConflict
 
 
 def test_a_write_that_fails_midway_changes_no_table(spark, tmp_path):
@@ -29,11 +34,70 @@ def test_a_write_that_fails_midway_changes_no_table(spark, tmp_path):
     assert (reopened.read("a").count(), reopened.read("b").count()) == (1, 2)
 
 
-def test_a_reader_keeps_the_version_it_opened(spark, tmp_path):
-    table = FileTable(spark, str(tmp_path))
-    old = table.replace(spark.range(3))
-    assert (table.replace(spark.range(5)).count(), old.count()) == (5, 3)
-    assert len(table.store.unused_folders()) == 1
+def plain_read(folder) -> list[tuple]:
+    """Every row of every Parquet file below the folder, read without Spark or the library."""
+    return sorted(row for file in Path(folder).rglob("*.parquet") for row in tuples(pq.ParquetFile(file).read()))
+
+
+@contextlib.contextmanager
+def power_cut_after(monkeypatch, n_moves: int):
+    move, moves = Location.move_to, itertools.count()
+
+    def move_or_fail(*places):
+        if next(moves) >= n_moves:
+            raise OSError("power cut")
+        move(*places)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Location, "move_to", move_or_fail)
+        yield
+
+
+@pytest.mark.parametrize("n_moves", [0, 1, 3, 6])
+def test_a_commit_that_stopped_midway_is_finished_by_the_next_run(spark, tmp_path, monkeypatch, n_moves):
+    TableStore(spark, str(tmp_path)).replace(dict.fromkeys("ab", spark.range(0, 2, 1, 2)))
+    monkeypatch.setattr(store_module, "RUN_ID", "second")
+    with power_cut_after(monkeypatch, n_moves):
+        TableStore(spark, str(tmp_path)).replace(dict.fromkeys("ab", spark.range(5, 7, 1, 2)))
+    monkeypatch.setattr(store_module, "RUN_ID", "third")
+    assert tuples(TableStore(spark, str(tmp_path)).read("b")) == plain_read(tmp_path / "a") == [(5,), (6,)]
+
+
+def test_only_files_of_the_same_run_are_ever_deleted(spark, tmp_path, monkeypatch):
+    lake = Lake(spark, str(tmp_path))
+    lake.table("gold", "t").replace(spark.range(1))
+    monkeypatch.setattr(store_module, "RUN_ID", "later")
+    for first in (10, 20):
+        lake.table("gold", "t").replace(spark.range(first, first + 1))
+    (retired,) = lake.retired_folders()
+    assert (plain_read(tmp_path / "gold/t"), plain_read(retired), plain_read(tmp_path)) == ([(20,)], [(0,)], [(0,), (20,)])
+
+
+def test_any_reader_gets_the_rows_and_skips_other_days(spark, tmp_path):
+    table = FileTable(spark, f"{tmp_path}/t")
+    for number in (0, 1, 1, 2):
+        rows = spark.range(4).selectExpr("id", "date_add('2026-03-01', int(id % 2)) AS arrival_day")
+        table.append(rows, Batch("stream", number), ARRIVAL_DAY)
+    maintenance.compact(table)
+    outside = spark.read.parquet(f"{tmp_path}/t")
+    assert tuples(outside) == sorted(tuples(rows) * 3)
+    assert (len(plain_read(tmp_path / "t")), len(outside.inputFiles())) == (12, 2)
+    for reader in (outside, table.read()):
+        assert "PartitionFilters: [isnotnull(arrival_day" in physical_plan(reader.where("arrival_day = '2026-03-02'"))
+
+
+def test_what_a_commit_writes_does_not_grow_with_earlier_ones(spark, tmp_path):
+    table, sizes = FileTable(spark, f"{tmp_path}/t"), set()
+    for number in range(6):
+        table.append(spark.range(0, 2, 1, 2), Batch("stream", number))
+        sizes.add(sum(file.stat().st_size for file in (tmp_path / "_work").rglob("*") if file.is_file()))
+    assert len(sizes) == 1
+
+
+def test_rows_are_not_appended_to_a_table_of_another_program(spark, tmp_path):
+    spark.range(1).write.parquet(f"{tmp_path}/t")
+    with pytest.raises(WriteConflict, match="another program"):
+        FileTable(spark, f"{tmp_path}/t").append(spark.range(1))
 
 
 def test_a_change_based_on_an_outdated_release_is_refused(spark, tmp_path):
@@ -41,7 +105,7 @@ def test_a_change_based_on_an_outdated_release_is_refused(spark, tmp_path):
     start = store.latest()
     TableStore(spark, str(tmp_path)).replace({"a": spark.range(1)})
     with pytest.raises(WriteConflict):
-        store.commit(replace={"a": store.write("a", spark.range(2))}, based_on=start)
+        store.commit({"a": Swap(store.write(spark.range(2)))}, based_on=start)
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc"])
@@ -61,7 +125,7 @@ def test_a_table_keeps_its_file_format(spark, tmp_path):
 
 
 def test_an_empty_batch_leaves_no_trace(spark, tmp_path):
-    FileTable(spark, str(tmp_path)).append(spark.range(5).where("id < 0"), Batch("stream", 0))
+    FileTable(spark, f"{tmp_path}/t").append(spark.range(5).where("id < 0"), Batch("stream", 0))
     assert not [path for path in tmp_path.rglob("*") if path.is_file()]
 
 
@@ -80,9 +144,9 @@ def test_compaction_keeps_every_row_including_those_appended_meanwhile(spark, tm
         table.append(rows, Batch("stream", number), partition_by="half")
     commit = table.store.commit
 
-    def commit_after_the_stream(**changes):
+    def commit_after_the_stream(swaps):
         FileTable(spark, str(tmp_path)).append(rows, Batch("stream", 3), partition_by="half")
-        commit(**changes)
+        commit(swaps)
 
     monkeypatch.setattr(table.store, "commit", commit_after_the_stream)
     maintenance.compact(table)
@@ -118,16 +182,24 @@ def test_a_backfill_replaces_its_days_and_no_others(spark, tmp_path):
         maintenance.backfill_days(lake, "silver", APPOINTMENTS, log(3, 5), date(2026, 2, 1), date(2026, 3, 4))
     assert [day.day for (day,) in tuples(table.read(), ARRIVAL_DAY)] == [1, 2, 3, 5]
     kept = set(files) & set(table.read().inputFiles())
-    assert {Path(file).parent.name for file in kept} == {"part=2026-03-01", "part=2026-03-05"}
+    assert {Path(file).parent.name for file in kept} == {"arrival_day=2026-03-01", "arrival_day=2026-03-05"}
+
+
+def test_partitions_of_a_table_without_any_cannot_be_replaced(spark, tmp_path):
+    table = FileTable(spark, f"{tmp_path}/t")
+    table.append(spark.range(1))
+    with pytest.raises(ValueError, match="not partitioned"):
+        table.replace_partitions(spark.range(1), ARRIVAL_DAY, ["2026-03-01"])
 
 
 def test_an_audit_names_each_fault_and_changes_nothing(spark, tmp_path):
     lake, rows = Lake(spark, str(tmp_path)), spark.range(0, 6, 1, 2)
     lake.table("bronze", "patients").append(rows)
-    lake.table("bronze", "patients").store.write("data", rows)
-    lake.table("bronze", "appointments").store.write("data", rows)
+    lake.table("bronze", "patients").store.write(rows)
+    unmarked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unmarked.parquet(lake.path("bronze", "appointments"))
     lake.table("bronze", "lab_results").append(rows)
-    next(tmp_path.glob("bronze/lab_results/_releases/*.json")).write_text("{ corrupted for the test")
+    next(tmp_path.glob("bronze/lab_results/*.parquet")).write_text("corrupted for the test")
     before = sorted(tmp_path.rglob("*"))
     assert tuples(maintenance.audit_lake(lake, TABLES))[:4] == [
         ("bronze", "appointments", False, "no_commit_marker", None, 2),
@@ -147,11 +219,19 @@ def test_an_audit_accepts_tables_that_other_spark_jobs_committed(spark, tmp_path
     assert tuples(sound, "layer", "table_name", "n_rows") == [("bronze", "patients", 6), ("silver", "patients", 6)]
 
 
+def test_a_key_filter_keeps_every_listed_key_and_leaves_out_the_widest_gaps(spark):
+    listed = spark.range(500).selectExpr("id * id * 7 AS id").union(spark.sql(f"VALUES ({-(2**63)}L), (NULL)"))
+    condition = near_keys(listed, "id")
+    assert listed.where(condition).count() == 501
+    assert spark.range(1_750_000).where(condition).count() < 1_000_000
+    assert listed.where(near_keys(listed.where("false"), "id")).isEmpty()
+
+
 def test_a_default_setting_lasts_until_its_last_user_is_done(spark):
     name = "spark.sql.maxConcurrentOutputFileWriters"
     with contextlib.ExitStack() as longer:
-        with runtime.unsorted_partitions(spark):
-            longer.enter_context(runtime.unsorted_partitions(spark))
+        with runtime.session_defaults(spark, {name: "9"}):
+            longer.enter_context(runtime.session_defaults(spark, {name: "9"}))
         assert spark.conf.get(name, None) is not None
     assert spark.conf.get(name, None) is None
 

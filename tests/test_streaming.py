@@ -9,21 +9,34 @@ from unittest.mock import Mock
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import START, assert_same_rows, envelope, log_rows, run_sql, tuples, write_parquet
+from tests.support import (
+    START,
+    assert_same_rows,
+    envelope,
+    log_rows,
+    physical_plan,
+    run_sql,
+    session_settings,
+    tuples,
+    write_parquet,
+)
 from wardlake.hospital import APPOINTMENTS, LAB_RESULTS, PATIENTS, TABLES
 from wardlake.plans import streams as jobs
 from wardlake.plans.definitions import sql_definitions
+from wardlake.plans.inputs import read_input
 from wardlake.sources.lake import FileTable, Lake
 from wardlake.sources.logs import MESSAGE_SCHEMA, FileLog
 from wardlake.sources.store import TableStore
-from wardlake.streaming import alerts, replay
-from wardlake.streaming.current import CurrentCounts, View
+from wardlake.streaming import evolution, replay
+from wardlake.streaming.alerts import AbnormalAlerts
+from wardlake.streaming.current import CurrentCounts, CurrentTable, View
 from wardlake.streaming.evolution import added_columns, start_evolving_bronze
-from wardlake.streaming.layers import read_layer, run_layers, start_both_layers, start_layer
+from wardlake.streaming.layers import read_layer, run_layers, start_layer, start_layers
 from wardlake.streaming.monitors import Bursts, DistinctChanges
 from wardlake.streaming.pairs import LabVisitPairs
 from wardlake.streaming.progress import ProgressRecorder, report_of
 from wardlake.streaming.runner import Streams, await_streams, every
+from wardlake.streaming.visits import GoldVisits
 
 
 @pytest.fixture
@@ -63,6 +76,8 @@ def visit(op, key, lsn, status="completed", **fields):
         ("stream_join_labs_to_completions", True),
         ("stream_abnormal_result_alerts", True),
         ("stream_dead_letters", True),
+        ("stream_upsert_appointments", True),
+        ("stream_gold_visits", True),
     ],
 )
 def test_a_crash_and_a_restart_give_the_result_of_an_undisturbed_run(
@@ -70,11 +85,11 @@ def test_a_crash_and_a_restart_give_the_result_of_an_undisturbed_run(
 ):
     commit = TableStore.commit
 
-    def crash(store, **changes):
-        is_micro_batch = "batch" in changes
-        if crash_after_commit or not is_micro_batch:
-            commit(store, **changes)
-        if is_micro_batch:
+    def crash(store, swaps, batch=None):
+        is_result = "inbox" not in store.root.path
+        if crash_after_commit or not is_result:
+            commit(store, swaps, batch)
+        if is_result:
             raise RuntimeError("power cut")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
@@ -95,7 +110,7 @@ def test_a_restart_reads_only_new_messages_and_silver_only_grows(streams, send):
 
 
 def test_a_triggered_stream_keeps_following_its_topic(streams, send):
-    query = start_both_layers(replace(streams, trigger_seconds=0.2), APPOINTMENTS, partition_by="arrival_day")
+    query = start_layers(replace(streams, trigger_seconds=0.2), [APPOINTMENTS], partition_by="arrival_day")
     try:
         for key in (1, 2):
             send(APPOINTMENTS, visit("c", key, key))
@@ -124,10 +139,8 @@ def test_one_failing_output_ends_the_whole_job(spark, streams, send, monkeypatch
     assert not spark.streams.active
 
 
-@pytest.mark.parametrize(("rewrite_share", "max_pending_batches"), [(0, 64), (1000, 2)])
-def test_late_changes_never_undo_newer_ones(streams, send, rewrite_share, max_pending_batches):
-    view = View.of_columns(APPOINTMENTS, ["status"])
-    current = CurrentCounts(streams.lake.store("current", "visits"), view, rewrite_share, max_pending_batches)
+def test_late_changes_never_undo_newer_ones(spark, streams, send):
+    current = CurrentCounts(streams.lake, "visits", View.of_columns(APPOINTMENTS, ["status"]))
     steps = [
         ([visit("c", 1, 1, "scheduled"), visit("d", 2, 5), visit("c", 3, 9, None)], [(None, 1), ("scheduled", 1)]),
         ([visit("u", 2, 4), visit("d", 3, 8), visit("c", 1, 1, "scheduled")], [(None, 1), ("scheduled", 1)]),
@@ -136,17 +149,95 @@ def test_late_changes_never_undo_newer_ones(streams, send, rewrite_share, max_pe
     ]
     for values, counts in steps:
         send(APPOINTMENTS, *values)
-        await_streams([current.start(streams, "visits")])
-        assert tuples(current.counts()) == tuples(current.read().groupBy("status").count()) == counts
-    assert len(current.store.files("pending").folders) == (max_pending_batches if rewrite_share else 0)
-    current.merge_pending()
-    assert not current.store.files("pending").folders
-    assert tuples(current.read()) == [("completed", 11), ("completed", 12)]
+        await_streams([current.start(streams)])
+        stored = spark.read.parquet(streams.lake.path("current", "visits"))
+        assert tuples(current.counts()) == tuples(stored.groupBy("status").count()) == counts
+    assert tuples(current.read()) == [(1, "completed", 11), (2, "completed", 12)]
+
+
+@pytest.mark.parametrize("failing_table", ["appointments", "appointments_removed"])
+def test_a_crash_between_the_rows_and_the_removed_keys_is_harmless(streams, send, monkeypatch, failing_table):
+    current, commit = CurrentTable.of(streams.lake, APPOINTMENTS), TableStore.commit
+
+    def commit_the_other_table(store, swaps, batch):
+        if failing_table in swaps:
+            raise RuntimeError("power cut")
+        commit(store, swaps, batch)
+
+    send(APPOINTMENTS, visit("c", 1, 1), visit("d", 2, 1))
+    await_streams([current.start(streams)])
+    send(APPOINTMENTS, visit("d", 1, 5), visit("c", 2, 5))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(TableStore, "commit", commit_the_other_table)
+        await_streams([current.start(streams)])
+    await_streams([current.start(streams)])
+    assert tuples(current.read(), "appointment_id", "lsn") == [(2, 5)]
+    assert tuples(current.removed.read(), "appointment_id", "lsn") == [(1, 5)]
+
+
+@pytest.mark.parametrize(
+    "make_job",
+    [
+        lambda lake: CurrentTable.of(lake, APPOINTMENTS),
+        lambda _: DistinctChanges(TABLES),
+        lambda _: Bursts(TABLES),
+        lambda _: LabVisitPairs(),
+    ],
+)
+def test_a_batch_reads_and_replaces_only_the_history_that_it_concerns(streams, send, tmp_path, monkeypatch, make_job):
+    load, opened = TableStore._load, []
+
+    def arrive(era):
+        time_sent = START + timedelta(days=30 * era)
+        send(APPOINTMENTS, visit("u", era << 20, era << 40), msg_key=b"k", msg_time=time_sent)
+
+    def record_files(store, folder, layout, files):
+        opened.extend(folder.names("*/part-*") if files is None else files)
+        return load(store, folder, layout, files)
+
+    for era in range(6):
+        arrive(era)
+    await_streams([make_job(streams.lake).start(streams)])
+    history = set(tmp_path.glob("lake/*/*/*=*/*.parquet"))
+    monkeypatch.setattr(TableStore, "_load", record_files)
+    arrive(2)
+    await_streams([make_job(streams.lake).start(streams)])
+    assert (len(history), len(set(opened))) == (6, 1)
+    assert sum(file.exists() for file in history) >= 5
+
+
+@pytest.mark.usefixtures("large_table_plans")
+def test_gold_visits_follow_patients_and_results_that_change_on_their_own(spark, streams, send):
+    def result(op, lsn, appointment, is_abnormal=True):
+        return envelope(op, {"result_id": 7, "appointment_id": appointment, "is_abnormal": is_abnormal}, lsn)
+
+    def patient(op, lsn, name):
+        return envelope(op, {"patient_id": 50, "last_name": name}, lsn)
+
+    steps = [
+        (
+            {APPOINTMENTS: [visit("c", 1, 1, patient_id=50)], LAB_RESULTS: [result("c", 2, 100)]},
+            [(1, False, None, 0, 0)],
+        ),
+        (
+            {APPOINTMENTS: [visit("c", 100, 1, patient_id=50)], PATIENTS: [patient("u", 4, "New")]},
+            [(1, True, "New", 0, 0), (100, True, "New", 1, 1)],
+        ),
+        (
+            {LAB_RESULTS: [result("u", 5, 1, False)], PATIENTS: [patient("c", 3, "Old"), patient("d", 6, None)]},
+            [(1, False, None, 1, 0), (100, False, None, 0, 0)],
+        ),
+    ]
+    for messages, expected in steps:
+        for table, values in messages.items():
+            send(table, *values)
+        await_streams([GoldVisits().start(streams)])
+        stored = spark.read.parquet(streams.lake.path(*GoldVisits.PLACE))
+        assert tuples(stored, "appointment_id", "patient_found", "last_name", "n_results", "n_abnormal") == expected
 
 
-@pytest.mark.parametrize("horizon", [None, timedelta(days=14)])
-def test_copies_are_recognised_after_a_restart(streams, send, horizon):
-    job = DistinctChanges(TABLES, horizon)
+def test_copies_are_recognised_after_a_restart(streams, send):
+    job = DistinctChanges(TABLES)
     send(APPOINTMENTS, visit("r", 1, 1), visit("r", 2, 1), visit("r", 1, 1))
     await_streams([job.start(streams)])
     send(APPOINTMENTS, visit("r", 2, 1), visit("u", 2, 2), msg_time=START + timedelta(days=12))
@@ -154,45 +245,54 @@ def test_copies_are_recognised_after_a_restart(streams, send, horizon):
     assert tuples(job.read(streams.lake), "row_id", "lsn") == [(1, 1), (2, 1), (2, 2)]
 
 
-@pytest.mark.usefixtures("large_table_plans")
-@pytest.mark.parametrize("max_broadcast_ids", [0, 1000])
-def test_large_batches_raise_the_same_alerts_as_small_ones(spark, awkward_dir, monkeypatch, max_broadcast_ids):
-    monkeypatch.setattr(alerts, "MAX_LISTED_IDS", 0)
-    monkeypatch.setattr(alerts, "MAX_BROADCAST_IDS", max_broadcast_ids)
-    raised = jobs.stream_abnormal_result_alerts(spark, awkward_dir)
-    assert_same_rows(raised, run_sql(sql_definitions()["stream_abnormal_result_alerts"], awkward_dir))
+def test_alerts_ask_the_source_tables_for_their_own_keys_only(spark, awkward_dir, streams, send, monkeypatch):
+    plans = []
+    monkeypatch.setattr(FileTable, "append", lambda _, rows, batch: plans.append(physical_plan(rows)))
+    send(LAB_RESULTS, envelope("c", {"patient_id": 3, "appointment_id": 5, "is_abnormal": True}, 1))
+    await_streams([AbnormalAlerts(lambda table: read_input(spark, awkward_dir, table.name)).start(streams)])
+    assert "GreaterThanOrEqual(patient_id,3)" in plans[0]
+    assert "GreaterThanOrEqual(appointment_id,5)" in plans[0]
 
 
 def test_a_burst_continues_across_batches_until_the_gap_is_exceeded(streams, send):
-    job = Bursts([PATIENTS], lateness=timedelta(0))
+    job = Bursts([PATIENTS], period=timedelta(minutes=20))
     for minutes, microseconds, count in [(0, 0, 2), (30, 0, 1), (60, 1, 2), (300, 0, 3)]:
         time_sent = START + timedelta(minutes=minutes, microseconds=microseconds)
         send(PATIENTS, *[None] * count, msg_key=b"k", msg_time=time_sent)
         await_streams([job.start(streams)])
     assert tuples(job.read(streams.lake), "first_time", "n_messages") == [(START, 3), (time_sent, 3)]
-    assert streams.lake.store(*job.PLACE).read("closed").count() == 1
 
 
-def test_the_join_forgets_messages_that_can_no_longer_pair(streams, send):
-    job, removed = LabVisitPairs(), 0
-    result = envelope("c", {"result_id": 5, "appointment_id": 1}, 2)
-    # State expires once both topics have moved on, so both get a message in every batch.
-    for visit_hour, result_hour in [(0, 48), (200, 300), (201, 301)]:
+def test_a_message_that_is_days_late_still_completes_its_burst(streams, send):
+    job = Bursts([PATIENTS])
+    for minutes in (100, 150, 10_000, 125):
+        send(PATIENTS, None, msg_key=b"k", msg_time=START + timedelta(minutes=minutes))
+        await_streams([job.start(streams)])
+    assert tuples(job.read(streams.lake), "first_time", "n_messages") == [(START + timedelta(minutes=100), 3)]
+
+
+def test_messages_that_are_days_late_still_find_their_partners(streams, send):
+    job, result = LabVisitPairs(), envelope("c", {"result_id": 5, "appointment_id": 1}, 2)
+    for visit_hour, result_hour in [(0, 48), (200, 300), (900, 1000), (252, 152)]:
         send(APPOINTMENTS, visit("u", 1, 1), msg_time=START + timedelta(hours=visit_hour))
         send(LAB_RESULTS, result, msg_time=START + timedelta(hours=result_hour))
-        (query,) = await_streams([job.start(streams)])
-        removed += sum(state.numRowsRemoved for update in query.recentProgress for state in update.stateOperators)
-    assert tuples(job.read(streams.lake), "lab_time") == [(START + timedelta(hours=48),)]
-    assert removed == 3
+        await_streams([job.start(streams)])
+    pairs = tuples(job.read(streams.lake), "visit_time", "lab_time")
+    assert [[(moment - START) // timedelta(hours=1) for moment in pair] for pair in pairs] == [
+        [0, 48],
+        [200, 152],
+        [252, 300],
+    ]
 
 
 @pytest.mark.usefixtures("large_table_plans")
-def test_a_busy_appointment_is_salted_the_same_way_after_a_restart(streams, send):
+def test_an_appointment_that_turns_busy_is_spread_over_tasks(spark, streams, send):
     result = envelope("c", {"result_id": 5, "appointment_id": 1}, 2)
+    await_streams([LabVisitPairs().start(streams)])
     send(APPOINTMENTS, *[visit("u", 1, 1)] * 10)
-    await_streams([LabVisitPairs(history=streams.log).start(streams)])
     send(LAB_RESULTS, result, result)
-    await_streams([LabVisitPairs().start(streams)])
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        await_streams([LabVisitPairs().start(streams)])
     pairs = LabVisitPairs().read(streams.lake)
     assert tuples(pairs, "visit_offset", "lab_offset") == list(itertools.product(range(10), (10, 11)))
     assert len(pairs.inputFiles()) > 2
@@ -216,30 +316,32 @@ def test_added_columns_survive_a_restart_and_may_have_any_name(streams, send):
     assert filled == [("", 0, 3), ("Room", 1, 3), ("a.b`", 1, 3), ("room", 1, 3)]
 
 
-def test_a_large_archive_is_replayed_in_more_batches_and_in_order(spark, awkward_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(replay, "_batch_count", lambda *_: 12)
-    archive, seen = FileLog(spark, f"{awkward_dir}/change_log.parquet"), []
-    in_order = tuples(archive.read([PATIENTS.topic]), "msg_time")
-    for log in replay.in_arrival_order(archive, [PATIENTS.topic], str(tmp_path), min_batches=2):
-        seen.append(tuples(log.read(), "msg_time"))
-        assert seen[-1] == in_order[: len(seen[-1])]
-    assert len(seen) > 8
-    assert seen[-1] == in_order
+def test_a_column_keeps_its_fields_name_and_surplus_fields_are_not_lost(streams, send, monkeypatch):
+    monkeypatch.setattr(evolution, "MAX_ADDED_COLUMNS", 2)
+    for fields in [{"insuranceId": "x"}, {"Status": 1, "b": 2, "c": None}, {"b": 3}]:
+        send(APPOINTMENTS, visit("c", 1, 1, **fields))
+        await_streams([start_evolving_bronze(streams, APPOINTMENTS)])
+    bronze = streams.lake.table("bronze", "appointments")
+    assert bronze.read().columns[-3:] == ["insuranceId", "Status_2", evolution.SURPLUS]
+    filled = tuples(added_columns(bronze, APPOINTMENTS), "column_name", "n_filled")
+    assert filled == [("Status", 1), ("b", 2), ("c", 0), ("insuranceId", 1)]
 
 
-def test_a_split_that_was_interrupted_is_made_again(spark, awkward_dir, tmp_path, monkeypatch):
-    archive = FileLog(spark, f"{awkward_dir}/change_log.parquet")
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
-        patch.setattr(TableStore, "commit", Mock(side_effect=OSError("power cut")))
-        replay.in_batches(archive, [PATIENTS.topic], str(tmp_path), min_batches=3)
-    log = replay.in_batches(archive, [PATIENTS.topic], str(tmp_path), min_batches=3)
-    assert_same_rows(log.read(), archive.read([PATIENTS.topic]))
+def test_an_archive_is_replayed_in_order_by_one_run_of_a_stream(spark, awkward_dir, tmp_path):
+    archive, lake, seen = FileLog(spark, f"{awkward_dir}/change_log.parquet"), Lake(spark, str(tmp_path)), []
+    log = replay.in_batches(archive, [PATIENTS], lake, min_batches=6)
+    times = log.stream([PATIENTS.topic]).select("msg_time")
+    await_streams([Streams(log, lake).start(times, "order", f"{tmp_path}/at", lambda rows, _: seen.append(tuples(rows)))])
+    assert len(seen) == 6
+    assert sum(seen, []) == tuples(archive.read([PATIENTS.topic]), "msg_time")
 
 
-def test_a_resumed_replay_delivers_every_period_that_is_still_waiting(spark, awkward_dir, tmp_path):
-    archive = FileLog(spark, f"{awkward_dir}/change_log.parquet")
-    next(replay.in_arrival_order(archive, [PATIENTS.topic], str(tmp_path), min_batches=6))
-    *_, log = replay.in_arrival_order(archive, [PATIENTS.topic], str(tmp_path), min_batches=1)
+def test_a_split_that_was_interrupted_is_made_again(spark, awkward_dir, tmp_path, monkeypatch):
+    archive, lake = FileLog(spark, f"{awkward_dir}/change_log.parquet"), Lake(spark, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(TableStore, "commit", Mock(side_effect=OSError("power cut")))
+        replay.in_batches(archive, [PATIENTS], lake, min_batches=3)
+    log = replay.in_batches(archive, [PATIENTS], lake, min_batches=3)
     assert_same_rows(log.read(), archive.read([PATIENTS.topic]))
 
 

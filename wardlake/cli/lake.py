@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from datetime import date
 
 from pyspark.sql.streaming import StreamingQuery
@@ -17,41 +17,47 @@ from wardlake.cli.options import (
     log_options,
     option,
     pace_options,
+    partition_option,
+    position_option,
     run_date_option,
     show,
     store_option,
     tables_option,
 )
-from wardlake.operators import maintenance
-from wardlake.operators.layers import ARRIVAL_DAY, ARRIVAL_MONTH, raw_as_messages
+from wardlake.hospital import PATIENTS, TABLES
+from wardlake.operators import erasure, maintenance
+from wardlake.operators.layers import raw_as_messages
 from wardlake.plans import end_to_end
 from wardlake.sources.lake import LAYERS, RAW, SILVER
 from wardlake.streaming.alerts import AbnormalAlerts
 from wardlake.streaming.current import CurrentTable
 from wardlake.streaming.evolution import start_evolving_bronze
-from wardlake.streaming.layers import start_both_layers, start_layer, start_raw
+from wardlake.streaming.layers import start_layer, start_layers, start_raw
 from wardlake.streaming.monitors import Bursts, DeadLetters, DistinctChanges, HourlyCounts
 from wardlake.streaming.pairs import LabVisitPairs
 from wardlake.streaming.progress import RECORD_EVERY_SECONDS, ProgressRecorder
-from wardlake.streaming.runner import StreamJob, Streams, await_streams, every
+from wardlake.streaming.runner import COMPACT_EVERY_BATCHES, StreamJob, Streams, await_streams, every
+from wardlake.streaming.visits import GoldVisits
 
 # The streams that can run beside the layers, by the name of the table that each keeps.
 SIDE_STREAMS: dict[str, Callable[[Site], StreamJob]] = {
     "dead_letters": lambda site: DeadLetters(site.tables()),
-    "distinct_changes": lambda site: DistinctChanges(site.tables(), site.redelivery_horizon()),
+    "distinct_changes": lambda site: DistinctChanges(site.tables()),
     "hourly_counts": lambda site: HourlyCounts(site.tables()),
     "bursts": lambda site: Bursts(site.tables()),
     "abnormal_alerts": lambda site: AbnormalAlerts(site.read_source, site.tables_by_name["lab_results"]),
     "lab_visit_pairs": lambda site: LabVisitPairs(
         results=site.tables_by_name["lab_results"], appointments=site.tables_by_name["appointments"]
     ),
+    "visits": lambda site: GoldVisits(*site.tables_by_name.values()),
 }
 
 
-@command(csv_option, log_options, tables_option, lake_options, run_date_option)
+@command(csv_option, log_options, tables_option, lake_options, run_date_option, position_option, partition_option)
 def deploy(site: Site, args: Arguments) -> bool:
-    """Load CSV deliveries, publish a snapshot and stream it into the lake, in one run."""
-    show(end_to_end.deploy(site.csv_folder(), Streams(site.log(), site.lake()), site.tables(), args.run_date))
+    """Load CSV deliveries, publish what they change and stream it into the lake. It is safe to run again."""
+    streams = Streams(site.log(), site.lake())
+    show(end_to_end.deploy(site.csv_folder(), streams, site.tables(), args.run_date, args.position, args.partition_by))
     return True
 
 
@@ -61,21 +67,20 @@ def deploy(site: Site, args: Arguments) -> bool:
     lake_options,
     pace_options,
     run_date_option,
-    option("--partition-by", choices=[ARRIVAL_DAY, ARRIVAL_MONTH]),
-    option("--compact-minutes", type=float, help="merge the small files of the batches this often"),
+    partition_option,
+    option("--compact-every", type=int, default=COMPACT_EVERY_BATCHES, help="batches between compactions; 0 for none"),
     option("--separate-layers", action="store_true", help="give each layer a stream of its own"),
     option("--keep-new-fields", action="store_true", help="like --separate-layers, but bronze gains unknown fields"),
     option("--raw", action="store_true", help="also keep every message unparsed"),
     option("--current", action="store_true", help="also keep each table as it is now, with deletes applied"),
     option("--also", nargs="+", choices=SIDE_STREAMS, default=[], help="further streams; alerts need the source"),
-    option("--redelivery-hours", type=float, help="how long distinct_changes remembers a change; for good by default"),
     store_option,
     database_options,
 )
 def stream(site: Site, args: Arguments) -> bool:
     """Keep the bronze and silver tables up to date from the topics."""
     lake = site.lake()
-    streams = Streams(site.log(), lake, site.trigger_seconds())
+    streams = Streams(site.log(), lake, site.trigger_seconds(), args.compact_every)
     side_jobs = [SIDE_STREAMS[name](site) for name in args.also]
     recorder = ProgressRecorder(lake, args.trigger_seconds)
 
@@ -84,27 +89,17 @@ def stream(site: Site, args: Arguments) -> bool:
             if args.raw:
                 yield start_raw(streams, table)
             if args.current:
-                yield CurrentTable.of(lake, table).start(streams, table.name)
+                yield CurrentTable.of(lake, table).start(streams)
             if args.keep_new_fields:
                 yield start_evolving_bronze(streams, table, args.partition_by)
                 yield start_layer(streams, table, SILVER, args.run_date, args.partition_by)
             elif args.separate_layers:
                 yield from (start_layer(streams, table, layer, args.run_date, args.partition_by) for layer in LAYERS)
-            else:
-                yield start_both_layers(streams, table, args.run_date, args.partition_by)
+        if not (args.keep_new_fields or args.separate_layers):
+            yield start_layers(streams, site.tables(), args.run_date, args.partition_by)
         yield from (job.start(streams) for job in side_jobs)
 
-    def compact_all(_: Sequence[StreamingQuery]) -> None:
-        places = [(layer, name) for layer in (RAW, *LAYERS) for name in args.tables] + [job.PLACE for job in side_jobs]
-        for table in (*(lake.table(*place) for place in places), recorder.table):
-            if table.exists():
-                maintenance.compact(table)
-
-    chores = [every(RECORD_EVERY_SECONDS, recorder.record)]
-    if args.compact_minutes:
-        _refuse_delta(args)
-        chores.append(every(60 * args.compact_minutes, compact_all))
-    await_streams(start_all(), *chores)
+    await_streams(start_all(), every(RECORD_EVERY_SECONDS, recorder.record))
     return True
 
 
@@ -137,26 +132,30 @@ def backfill(site: Site, args: Arguments) -> bool:
     option("--target-mb", type=int, default=maintenance.TARGET_FILE_BYTES >> 20),
 )
 def compact(site: Site, args: Arguments) -> bool:
-    """Merge the small files of a lake table, and list the folders that it no longer uses."""
-    _refuse_delta(args)
-    table = site.lake().table(args.layer, args.table)
-    maintenance.compact(table, args.target_mb << 20)
-    for folder in table.store.unused_folders():
-        print(folder)
+    """Merge the small files of a lake table."""
+    if args.format == "delta":
+        raise ValueError("Delta tables are compacted with Delta's own OPTIMIZE command")
+    maintenance.compact(site.lake().table(args.layer, args.table), args.target_mb << 20)
     return True
 
 
-@command(option("--store", required=True, help="folder of the source tables, or of one lake table"))
+@command(lake_options, option("--patients", required=True, help="Parquet file or folder with the column patient_id"))
+def erase(site: Site, args: Arguments) -> bool:
+    """Erase the listed patients, with their appointments and results, from the raw, bronze and silver layers.
+
+    The old files are moved out of the tables but not deleted. The folders that then hold them are printed, and
+    the erasure is complete once you have deleted those.
+    """
+    erasure.erase(site.lake(), TABLES, PATIENTS, site.spark.read.parquet(args.patients))
+    return unused.run(site, args)
+
+
+@command(lake_options)
 def unused(site: Site, args: Arguments) -> bool:
-    """List the folders that stored tables no longer use, for a retention policy to remove."""
-    for folder in site.store().unused_folders():
+    """List the folders of files that tables under --lake no longer hold, for a retention policy to remove."""
+    for folder in site.lake().retired_folders():
         print(folder)
     return True
 
 
-def _refuse_delta(args: Arguments) -> None:
-    if args.format == "delta":
-        raise ValueError("Delta tables are compacted with Delta's own OPTIMIZE command")
-
-
-COMMANDS = (deploy, stream, backfill, compact, unused)
+COMMANDS = (deploy, stream, backfill, compact, erase, unused)

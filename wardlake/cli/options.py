@@ -7,13 +7,14 @@ import functools
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.hospital import TABLES, TABLES_BY_NAME, TOPIC_PREFIX
+from wardlake.operators.layers import ARRIVAL_DAY, ARRIVAL_MONTH
 from wardlake.operators.transactions import DatabaseTransaction, StoreTransaction, Transaction
 from wardlake.sources.database import Database
 from wardlake.sources.deliveries import CsvFolder
@@ -55,7 +56,7 @@ class Site:
     def database(self) -> Database:
         if not self.args.jdbc_url:
             raise ValueError("Name the database with --jdbc-url")
-        return Database(self.spark, self.args.jdbc_url, self.args.jdbc_options)
+        return Database(self.spark, self.args.jdbc_url, self.args.jdbc_options, self.args.connections)
 
     def read_source(self, table: TableSpec) -> DataFrame:
         """A source table from the database if one is named, and otherwise from the store."""
@@ -64,7 +65,7 @@ class Site:
     def transaction(self) -> Transaction:
         if self.args.jdbc_url:
             return DatabaseTransaction(self.database())
-        return StoreTransaction(self.store(), self.log())
+        return StoreTransaction(self.store(), self.log(), self.args.position)
 
     def has_source(self) -> bool:
         return bool(self.args.store or self.args.jdbc_url)
@@ -84,10 +85,6 @@ class Site:
     def trigger_seconds(self) -> float | None:
         return None if self.args.drain else self.args.trigger_seconds
 
-    def redelivery_horizon(self) -> timedelta | None:
-        hours = getattr(self.args, "redelivery_hours", None)
-        return None if hours is None else timedelta(hours=hours)
-
 
 class Command(NamedTuple):
     """``run`` gives the command its name and help text, and returns whether all went well."""
@@ -129,6 +126,7 @@ def json_file(path: str) -> dict[str, str]:
 def database_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--jdbc-url", help="database with the source tables")
     parser.add_argument("--jdbc-options", type=json_file, default={}, help="JSON file with user, password and so on")
+    parser.add_argument("--connections", type=int, default=Database.connections, help="parallel reads or writes")
 
 
 def log_options(parser: argparse.ArgumentParser) -> None:
@@ -155,4 +153,10 @@ csv_option = option("--csv", required=True, help="folder with <table>.csv files
 store_option = option("--store", help="folder of the source tables")
 tables_option = option("--tables", nargs="+", choices=TABLES_BY_NAME, default=list(TABLES_BY_NAME))
 run_date_option = option("--run-date", type=date.fromisoformat, help="the day to take ages on; today by default")
+position_option = option(
+    "--position",
+    type=int,
+    help="the log position (lsn) of the events; by default the time, which outranks a database connector's changes",
+)
+partition_option = option("--partition-by", choices=[ARRIVAL_DAY, ARRIVAL_MONTH], default=ARRIVAL_DAY)
 save_option = option("--save", help="write the whole result to this new folder instead of showing its first rows")

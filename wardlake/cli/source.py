@@ -17,6 +17,7 @@ from wardlake.cli.options import (
     database_options,
     log_options,
     option,
+    position_option,
     show,
     store_option,
     tables_option,
@@ -31,7 +32,8 @@ from wardlake.spec import TableSpec, record
 
 REQUEST_ID = "request_id"
 
-_edit_options = (store_option, database_options, log_options, option("--table", required=True, choices=TABLES_BY_NAME))
+_table_option = option("--table", required=True, choices=TABLES_BY_NAME)
+_edit_options = (store_option, database_options, log_options, position_option, _table_option)
 _where_option = option("--where", required=True, help="SQL condition that selects the rows")
 
 
@@ -40,21 +42,27 @@ _where_option = option("--where", required=True, help="SQL condition that select
     store_option,
     database_options,
     option("--strict", action="store_true", help="load nothing if any row is faulty"),
+    option("--by-header", action="store_true", help="take whatever columns the headers name, typed by their content"),
 )
 def load(site: Site, args: Arguments) -> bool:
     """Load CSV deliveries into the source tables, and from there into a database if one is named."""
-    folder, store = site.csv_folder(), site.store()
+    folder, store, tables = site.csv_folder(), site.store(), TABLES
     if args.strict:
-        findings = loading.load_strictly(store, {table: folder.read(table) for table in TABLES})
+        if args.by_header:
+            raise ValueError("A strict load takes only the declared columns; leave out --by-header")
+        findings = loading.load_strictly(store, loading.read_deliveries(folder, tables))
         for table, finding in findings.items():
             print(f"{table.name}: {finding.faulty_rows} of {finding.rows_delivered} rows are faulty")
         if any(finding.faulty_rows for finding in findings.values()):
             return False
     else:
-        loading.load_folder(folder, store, TABLES)
-        show(loading.load_report(store, TABLES).orderBy("table_name", "outcome"))
+        if args.by_header:
+            tables = loading.load_by_header(folder, store, *loading.declarations(tables))
+        else:
+            loading.load_folder(folder, store, tables)
+        show(loading.load_report(store, tables).orderBy("table_name", "outcome"))
     if args.jdbc_url:
-        site.database().replace_atomically({table: store.read(table.name) for table in TABLES})
+        site.database().replace_atomically({table: store.read(table.name) for table in tables})
     return True
 
 
@@ -68,13 +76,7 @@ def export(site: Site, args: Arguments) -> bool:
     return True
 
 
-@command(
-    store_option,
-    database_options,
-    log_options,
-    tables_option,
-    option("--position", type=int, help="the log position (lsn) that the snapshot stands for"),
-)
+@command(store_option, database_options, log_options, tables_option, position_option)
 def snapshot(site: Site, args: Arguments) -> bool:
     """Publish every row of the source tables as a read event."""
     if args.jdbc_url and args.position is None:
@@ -83,12 +85,12 @@ def snapshot(site: Site, args: Arguments) -> bool:
     return True
 
 
-@command(database_options, store_option, log_options, tables_option)
+@command(database_options, store_option, log_options, tables_option, position_option)
 def capture(site: Site, args: Arguments) -> bool:
     """Publish what has changed in a database since the last run, by comparing it with a copy in the store."""
     database = site.database()
-    changes = mirror_tables(site.store(), site.log(), {table: database.read(table) for table in site.tables()})
-    for table, rows in changes.items():
+    sources = {table: database.read(table) for table in site.tables()}
+    for table, rows in mirror_tables(site.store(), site.log(), sources, args.position).items():
         print(f"{table.name}: {rows.count()} changes published")
     return True
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardlake.clinical.reports import RESULT_COUNTS, with_result_counts
 from wardlake.functions.temporal import age_on, month_start
 from wardlake.operators.joins import Dimension, lookup
-from wardlake.sources.store import TableStore
+from wardlake.sources.store import Swap, TableStore
 
 FACTS, PATIENT, DOCTOR, DATE = "fact_appointment", "dim_patient", "dim_doctor", "dim_date"
 DIMENSION_KEYS = {PATIENT: "patient_id", DOCTOR: "doctor_key", DATE: "visit_date"}
@@ -30,7 +30,7 @@ def build_star(store: TableStore, patients: DataFrame, appointments: DataFrame,
         "year_no": F.year("visit_date"),
     }
     facts = with_result_counts(appointments, results)
-    files = store.write_all(
+    drafts = store.write_all(
         {
             FACTS: facts.select("appointment_id", "patient_id", _doctor_key(), visit_date, "status", *RESULT_COUNTS),
             PATIENT: patients.select("patient_id", "date_of_birth", "gender", "is_active"),
@@ -38,9 +38,9 @@ def build_star(store: TableStore, patients: DataFrame, appointments: DataFrame,
             DATE: appointments.select(visit_date).dropna().distinct().withColumns(calendar),
         }
     )
-    if not store.scan(files[DOCTOR]).groupBy("doctor_key").count().where("count > 1").isEmpty():
+    if not store.scan(drafts[DOCTOR]).groupBy("doctor_key").count().where("count > 1").isEmpty():
         raise RuntimeError("Two doctors have the same 64-bit key; the star schema was not published")
-    store.commit(replace=files)
+    store.commit({name: Swap(draft) for name, draft in drafts.items()})
 
 
 def read_visits(store: TableStore) -> DataFrame:

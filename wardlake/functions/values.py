@@ -10,6 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def named(name: str) -> Column:
+    """The column with exactly this name, whatever dots or other signs it has."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def is_finite(number: Column) -> Column:
     """False for the infinities and for NaN, which Spark orders above them; null for null."""
     return F.abs(number) < float("inf")

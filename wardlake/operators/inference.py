@@ -19,7 +19,8 @@ from pyspark.sql.types import (
 )
 
 from wardlake.functions.cells import parse_cell
-from wardlake.runtime import use_all_cores
+from wardlake.functions.values import named
+from wardlake.runtime import small_frame, use_all_cores
 from wardlake.spec import TableSpec, record
 
 # SQL type names and the Spark types that they are stored as.
@@ -51,7 +52,7 @@ def resolve_types(cells: DataFrame, overrides: Mapping[str, str]) -> list[Resolv
     def tally(name: str) -> Column:
         """How many cells fit each type in question. Every cell that is not missing fits TEXT."""
         types = dict.fromkeys((overrides[name], "TEXT") if name in overrides else _INFERRED)
-        return F.struct(*(F.count(parse_cell(cells[name], SQL_TYPES[sql_type])).alias(sql_type) for sql_type in types))
+        return F.struct(*(F.count(parse_cell(named(name), SQL_TYPES[sql_type])).alias(sql_type) for sql_type in types))
 
     n_rows, *tallies = use_all_cores(cells).select(F.count("*"), *map(tally, cells.columns)).first()
     resolved = []
@@ -66,7 +67,7 @@ def resolve_types(cells: DataFrame, overrides: Mapping[str, str]) -> list[Resolv
 def with_resolved_types(cells: DataFrame, columns: Sequence[ResolvedColumn]) -> DataFrame:
     """The cells as their resolved types. Only a cell that does not fit an override is lost, as null."""
     schema = resolved_schema(columns)
-    return cells.select([parse_cell(cells[field.name], field.dataType).alias(field.name) for field in schema])
+    return cells.select([parse_cell(named(field.name), field.dataType).alias(field.name) for field in schema])
 
 
 def declared_overrides(table: TableSpec) -> dict[str, str]:
@@ -77,3 +78,18 @@ def declared_overrides(table: TableSpec) -> dict[str, str]:
 
 def resolved_schema(columns: Sequence[ResolvedColumn]) -> StructType:
     return record(**{column.column_name: SQL_TYPES[column.resolved_type] for column in columns})
+
+
+def describe_columns(rows: DataFrame) -> DataFrame:
+    """Each column's name, position and SQL type, with the table's rows and the column's filled and distinct values."""
+    sql_names = {data_type: name for name, data_type in SQL_TYPES.items()}
+    described = [(column.name, number, sql_names[column.dataType]) for number, column in enumerate(rows.schema, 1)]
+    # Adding zero turns a negative zero into the same text as the positive one that it equals.
+    values = [(named(name) + 0 if kind == "double" else named(name)).cast("string") for name, kind in rows.dtypes]
+    counts = (
+        rows.select(F.posexplode(F.array(*values)))
+        .groupBy((F.col("pos") + 1).alias("ordinal"))
+        .agg(F.count("*").alias("n_rows"), F.count("col").alias("n_filled"), F.count_distinct("col").alias("n_distinct"))
+    )
+    columns = small_frame(rows.sparkSession, described, "column_name string, ordinal int, stored_type string")
+    return columns.join(counts, "ordinal", "left").fillna(0).select(*columns.columns, *counts.columns[1:])

@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.ordered import OrderedGroups, preceding
-from wardlake.runtime import fits_broadcast, task_slots
+from wardlake.runtime import concurrently, fits_broadcast, task_slots
 
 # Keys with at least this share of the rows are salted; adaptive execution evens out milder skew.
 HOT_SHARE = 0.01
 MAX_SALTS = 4096
+GRID_SALTS = 64
 
 # Hot keys are looked for in this share of the rows. That decides the balance, never the result.
 HOT_SAMPLE = 0.01
@@ -62,6 +63,19 @@ def lookup(rows: DataFrame, *dimensions: Dimension, spread_by: Sequence[str]) ->
     return rows
 
 
+def join_many(left: DataFrame, right: DataFrame, on: Sequence[str], left_id: str, right_id: str) -> DataFrame:
+    """An inner join in which a key may have many rows on either side. The id columns tell those rows apart.
+
+    Each side's hot keys are salted, so the pairs of a key that is hot on both are made by a grid of tasks.
+    """
+    key = tuple(on)
+    hot = concurrently(left.sparkSession, lambda side: _hot_hashes(side, [key])[key], [left, right])
+    by_left, by_right = (Salting(hashes, GRID_SALTS) for hashes in hot)
+    left = left.withColumn("_left", by_left.one(on, [left_id])).withColumn("_right", by_right.every(on))
+    right = right.withColumn("_right", by_right.one(on, [right_id])).withColumn("_left", by_left.every(on))
+    return left.join(right, [*on, "_left", "_right"]).drop("_left", "_right")
+
+
 def _hot_hashes(rows: DataFrame, keys: Sequence[tuple[str, ...]]) -> dict[tuple[str, ...], list[int]]:
     """For each key, at most ``1 / HOT_SHARE`` hashes that include those of its hot values."""
     if not keys:

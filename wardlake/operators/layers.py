@@ -24,14 +24,21 @@ from wardlake.spec import TableSpec, record
 ARRIVAL_DAY, ARRIVAL_MONTH = "arrival_day", "arrival_month"
 
 
-def raw_rows(messages: DataFrame, tables: Sequence[TableSpec]) -> DataFrame:
+def with_arrival(messages: DataFrame) -> DataFrame:
+    """Add the day and the month of arrival, by either of which a layer can be stored."""
+    time = F.col("msg_time")
+    return messages.withColumns({ARRIVAL_DAY: time.cast("date"), ARRIVAL_MONTH: month_start(time)})
+
+
+def raw_rows(messages: DataFrame, tables: Sequence[TableSpec], extra: Sequence[str] = ()) -> DataFrame:
     """Every followed message as text, with its operation if it has one."""
-    return with_envelope(followed(messages, tables)).select(
+    return with_envelope(followed(with_arrival(messages), tables)).select(
         *MESSAGE_ID,
         "msg_time",
         "envelope.op",
         key_text().alias("raw_key"),
         value_text().alias("raw_value"),
+        *extra,
     )
 
 
@@ -43,15 +50,14 @@ def raw_as_messages(raw: DataFrame) -> DataFrame:
 
 def after_images(messages: DataFrame, table: TableSpec, columns: Collection[str]) -> DataFrame:
     """The table's messages that have an after image, with ``op``, ``image`` and the day and month of arrival."""
-    parsed = with_envelope(followed(messages, [table]), after=image_schema([table], columns))
-    return parsed.where(F.col("envelope.after").isNotNull()).withColumns(
-        {
-            "op": F.col("envelope.op"),
-            "image": F.col("envelope.after"),
-            ARRIVAL_DAY: F.col("msg_time").cast("date"),
-            ARRIVAL_MONTH: month_start(F.col("msg_time")),
-        }
-    )
+    return all_after_images(messages, [table], columns)
+
+
+def all_after_images(messages: DataFrame, tables: Sequence[TableSpec], columns: Collection[str]) -> DataFrame:
+    """``after_images`` of several tables from one pass, told apart by ``table_name``."""
+    parsed = with_envelope(followed(messages, tables), after=image_schema(tables, columns))
+    images = parsed.where(F.col("envelope.after").isNotNull())
+    return with_arrival(images).withColumns({"op": F.col("envelope.op"), "image": F.col("envelope.after")})
 
 
 def bronze_schema(table: TableSpec) -> StructType:
@@ -61,7 +67,7 @@ def bronze_schema(table: TableSpec) -> StructType:
     return record(op=StringType(), **types)
 
 
-def bronze_columns(image: Column, table: TableSpec, columns: Sequence[str]) -> list[Column]:
+def bronze_columns(image: Column | DataFrame, table: TableSpec, columns: Sequence[str]) -> list[Column]:
     """Fields of an image with the types of ``bronze_schema``."""
 
     def narrowed(name: str) -> Column:

@@ -2,25 +2,32 @@
 
 There are three policies. ``load_tables`` loads what is sound and quarantines the rest,
 ``load_strictly`` loads everything or nothing, and ``merge_delivery`` updates a table by key.
+``load_and_publish`` and ``load_by_header`` follow the first.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from graphlib import TopologicalSorter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructType
+from pyspark.sql.types import BooleanType, StringType, StructType
 
 from wardlake.functions.cells import is_missing, parse_cell
-from wardlake.functions.values import any_of
+from wardlake.functions.values import any_of, named, with_finite_numbers
+from wardlake.operators.capture import diff_versions, row_changes
 from wardlake.operators.constraints import parent_check, primary_key_report, with_orphan_flag
+from wardlake.operators.envelopes import READ
+from wardlake.operators.inference import declared_overrides, resolve_types, resolved_schema
 from wardlake.operators.joins import Dimension, lookup
-from wardlake.runtime import concurrently, measured, small_frame, stage, union_all, unsorted_partitions
+from wardlake.operators.transactions import StoreTransaction
+from wardlake.runtime import concurrently, measured, small_frame, stage, union_all, use_all_cores
 from wardlake.sources.deliveries import RAGGED_RECORD, CsvFolder
-from wardlake.sources.store import TableFiles, TableStore
-from wardlake.spec import TableSpec, parents_first, record
+from wardlake.sources.ranges import KEY_RANGE, by_key_range, ranges_of
+from wardlake.sources.store import Draft, Swap, TableStore
+from wardlake.spec import TableSpec, parents_first
 
 # What can become of a delivered row. The first that applies counts.
 NULL_KEY = "null_key"
@@ -33,19 +40,12 @@ OUTCOMES = (NULL_KEY, BAD_CELL, KEY_CONFLICT, REPEAT, ORPHAN, LOADED)
 
 # Tells even identical rows apart, so that a join can spread them over its tasks.
 _RECORD_NO = "_record_no"
-_ACCEPTED, _REJECTED, _SET_ASIDE = "accepted", "rejected", "set_aside"
 
 
 def quarantine_name(table: TableSpec) -> str:
     return f"{table.name}_quarantine"
 
 
-def quarantine_schema(table: TableSpec) -> StructType:
-    """Rejected rows: what could be typed, the cells of those that could not, and the number of copies."""
-    reasons = record(raw_record=StringType(), outcome=StringType(), n_rows=LongType())
-    return StructType([*table.schema, *reasons])
-
-
 def type_cells(cells: DataFrame, table: TableSpec) -> DataFrame:
     """The typed columns, with ``fault`` and ``raw_record`` filled for rows that are unusable on their own.
 
@@ -54,11 +54,11 @@ def type_cells(cells: DataFrame, table: TableSpec) -> DataFrame:
     """
     raw = F.col("_cells")
     typed = cells.select(
-        *(parse_cell(F.col(field.name), field.dataType).alias(field.name) for field in table.schema),
-        F.struct(*cells.columns).alias("_cells"),
+        *(parse_cell(named(field.name), field.dataType).alias(field.name) for field in table.schema),
+        F.struct(*map(named, cells.columns)).alias("_cells"),
     )
     strict = [field.name for field in table.schema if field.dataType not in (StringType(), BooleanType())]
-    flaws = [F.col(name).isNull() & ~is_missing(raw[name]) for name in strict]
+    flaws = [named(name).isNull() & ~is_missing(raw[name]) for name in strict]
     if RAGGED_RECORD in cells.columns:
         flaws.append(raw[RAGGED_RECORD].isNotNull())
     fault = F.when(is_missing(raw[table.key]), NULL_KEY).when(any_of(flaws), BAD_CELL)
@@ -79,27 +79,101 @@ def sound_rows(cells: DataFrame, table: TableSpec) -> DataFrame:
     return records.select(table.columns)
 
 
+def store_tables(store: TableStore, tables: Mapping[TableSpec, DataFrame]) -> None:
+    """Replace the tables with typed rows, which are stored by key range so that later changes touch few files."""
+    arranged = {table.name: by_key_range(rows.select(table.columns), table.key) for table, rows in tables.items()}
+    store.replace(arranged, KEY_RANGE)
+
+
 def load_folder(folder: CsvFolder, store: TableStore, tables: Sequence[TableSpec]) -> None:
     """Load the tables' CSV files with ``load_tables``."""
-    load_tables(store, {table: folder.read(table) for table in tables})
+    load_tables(store, read_deliveries(folder, tables))
+
+
+def read_deliveries(folder: CsvFolder, tables: Sequence[TableSpec]) -> dict[TableSpec, DataFrame]:
+    return dict(zip(tables, concurrently(folder.spark, folder.read, tables)))
 
 
 def load_tables(store: TableStore, deliveries: Mapping[TableSpec, DataFrame]) -> None:
-    """Replace the tables and their quarantines, all in one release.
+    """Replace the tables and their quarantines, all in one commit."""
+    store.commit({name: Swap(draft) for name, draft in screen_deliveries(store, deliveries).items()})
+
+
+def load_and_publish(transaction: StoreTransaction, deliveries: Mapping[TableSpec, DataFrame]) -> None:
+    """Like ``load_tables``, but the same commit holds an event for every added, differing or removed row.
+
+    A table whose topic is still empty is sent as a snapshot instead. Because tables and events cannot part,
+    a rerun after any failure leaves the log's state equal to the tables.
+    """
+    store, drafts = transaction.store, screen_deliveries(transaction.store, deliveries)
+
+    def changes(table: TableSpec) -> DataFrame:
+        new = use_all_cores(store.scan(drafts[table.name]), table.key)
+        if not transaction.log.has_messages(table.topic):
+            return row_changes(new, table, READ)
+        return diff_versions(with_finite_numbers(store.read(table.name, table.schema)), with_finite_numbers(new), table)
+
+    swaps = {name: Swap(draft) for name, draft in drafts.items()}
+    transaction.commit_swaps(swaps, dict(zip(deliveries, concurrently(store.spark, changes, deliveries))))
+
+
+def load_by_header(
+    folder: CsvFolder,
+    store: TableStore,
+    keys: Mapping[str, str],
+    foreign_keys: Mapping[str, Mapping[str, str]],
+    overrides: Mapping[str, Mapping[str, str]],
+) -> list[TableSpec]:
+    """Load deliveries with whatever columns their headers name, and return the tables that this made.
+
+    Each mapping is by table name. ``keys`` has the primary key, ``foreign_keys`` the parent table of each such column,
+    and ``overrides`` the SQL type of each column that is not to be typed by its content. All keys are BIGINT.
+    """
+    cells = dict(zip(keys, concurrently(store.spark, lambda name: stage(folder.read_by_header(name), "cells"), keys)))
+
+    def schema_of(name: str) -> StructType:
+        declared = dict.fromkeys([keys[name], *foreign_keys.get(name, ())], "BIGINT") | dict(overrides.get(name, {}))
+        return resolved_schema(resolve_types(cells[name].drop(RAGGED_RECORD), declared))
+
+    schemas, tables = dict(zip(keys, concurrently(store.spark, schema_of, keys))), {}
+    for name in TopologicalSorter({name: foreign_keys.get(name, {}).values() for name in keys}).static_order():
+        links = foreign_keys.get(name, {})
+        parents = {column: tables[parent] for column, parent in links.items() if column in schemas[name].names}
+        tables[name] = TableSpec(name, schemas[name], keys[name], topic_prefix="", parents=parents)
+    load_tables(store, {table: cells[name] for name, table in tables.items()})
+    return list(tables.values())
+
+
+def declarations(tables: Sequence[TableSpec]) -> tuple[dict, dict, dict]:
+    """The ``keys``, ``foreign_keys`` and ``overrides`` of known tables, for ``load_by_header``."""
+    return (
+        {table.name: table.key for table in tables},
+        {table.name: {column: parent.name for column, parent in table.parents.items()} for table in tables},
+        {table.name: declared_overrides(table) for table in tables},
+    )
+
+
+def screen_deliveries(store: TableStore, deliveries: Mapping[TableSpec, DataFrame]) -> dict[str, Draft]:
+    """Write each table's accepted rows and its quarantine, without committing them.
 
     Parents are screened first, so a rejected row takes the rows that refer to it along. A parent that
-    is not part of the delivery is read from the store.
+    is not part of the delivery is read from the store. All else is done for the tables side by side.
     """
-    tables = parents_first(deliveries)
-    records = concurrently(store.spark, lambda table: _typed_records(deliveries[table], table), tables)
-    written: dict[str, TableFiles] = {}
+
+    def prepare(table: TableSpec) -> tuple[DataFrame, DataFrame]:
+        records = _typed_records(deliveries[table], table)
+        counts = records.where("fault IS NULL").groupBy(table.key).agg(F.count("*").alias("key_rows"))
+        return records, measured(counts.where("key_rows > 1"), "repeated-keys")
 
     def parent_rows(parent: TableSpec) -> DataFrame:
-        return store.scan(written.get(parent.name) or store.files(parent.name))
+        return accepted[parent] if parent in accepted else store.read(parent.name)
 
-    for table, typed in zip(tables, records):
-        written[table.name], written[quarantine_name(table)] = _screen(store, typed, table, parent_rows)
-    store.commit(replace=written)
+    tables, accepted, writes = parents_first(deliveries), {}, {}
+    for table, (records, repeated) in zip(tables, concurrently(store.spark, prepare, tables)):
+        accepted[table], rejected = _screen(records, repeated, table, parent_rows)
+        writes[table.name] = by_key_range(accepted[table], table.key), KEY_RANGE
+        writes[quarantine_name(table)] = rejected, None
+    return dict(zip(writes, concurrently(store.spark, lambda write: store.write(*write), writes.values())))
 
 
 def _typed_records(cells: DataFrame, table: TableSpec) -> DataFrame:
@@ -108,32 +182,30 @@ def _typed_records(cells: DataFrame, table: TableSpec) -> DataFrame:
 
 
 def _screen(
-    store: TableStore, records: DataFrame, table: TableSpec, parent_rows: Callable[[TableSpec], DataFrame]
-) -> tuple[TableFiles, TableFiles]:
-    """Check the keys, and write the accepted and the rejected rows.
+    records: DataFrame, repeated: DataFrame, table: TableSpec, parent_rows: Callable[[TableSpec], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """The accepted and the rejected rows.
 
-    One pass decides on every row whose key occurs once. The few others are set aside and then compared.
+    One pass sets aside the rows that are faulty, orphaned or share their key. Only those few are compared.
     """
-    fault, key_rows = F.col("fault"), F.col("key_rows")
-    repeated = records.where(fault.isNull()).groupBy(table.key).agg(F.count("*").alias("key_rows")).where(key_rows > 1)
     parents = parent_check(records, table, parent_rows)
-    dimensions = [Dimension(measured(repeated, "repeated-keys"), [table.key]), *parents.dimensions]
-
-    outcome = F.coalesce(fault, F.when(parents.is_orphan, ORPHAN).otherwise(LOADED))
-    judged = lookup(records, *dimensions, spread_by=[_RECORD_NO]).select(
-        *table.columns, "raw_record", outcome.alias("outcome"), F.lit(1).cast("bigint").alias("n_rows"), key_rows
+    outcome = F.coalesce("fault", F.when(parents.is_orphan, ORPHAN).otherwise(LOADED)).alias("outcome")
+    judged = lookup(records, Dimension(repeated, [table.key]), *parents.dimensions, spread_by=[_RECORD_NO])
+    judged = judged.select(*_columns(table), _RECORD_NO, "raw_record", outcome, "key_rows")
+    is_loaded, shares_key = F.col("outcome") == LOADED, F.col("key_rows").isNotNull() & F.col("raw_record").isNull()
+    set_aside = stage(judged.where(~is_loaded | shares_key), "set-aside")
+
+    settled = _settle_repeats(set_aside.where(shares_key), table)
+    sound = records.join(set_aside.select(_RECORD_NO), _RECORD_NO, "left_anti")
+    rejected = set_aside.where(~shares_key).withColumn("n_rows", F.lit(1).cast("bigint"))
+    return (
+        sound.select(_columns(table)).union(settled.where(is_loaded).select(_columns(table))),
+        rejected.unionByName(settled.where(~is_loaded), allowMissingColumns=True).drop(_RECORD_NO, "key_rows"),
     )
-    pile = F.when(F.col("outcome") == LOADED, _ACCEPTED).otherwise(_REJECTED)
-    shares_key = key_rows.isNotNull() & F.col("outcome").isin(LOADED, ORPHAN)
 
-    def write(rows: DataFrame, pile: Column) -> TableFiles:
-        with unsorted_partitions(store.spark):
-            return store.write(table.name, rows.withColumn("pile", pile), partition_by="pile")
 
-    files = write(judged, F.when(shares_key, _SET_ASIDE).otherwise(pile))
-    if (set_aside := files.only([_SET_ASIDE])).folders:
-        files = files.plus(write(_settle_repeats(store.scan(set_aside), table), pile))
-    return files.only([_ACCEPTED]).as_table(table.schema), files.only([_REJECTED]).as_table(quarantine_schema(table))
+def _columns(table: TableSpec) -> list[Column]:
+    return [named(name) for name in table.columns]
 
 
 def _settle_repeats(rows: DataFrame, table: TableSpec) -> DataFrame:
@@ -146,8 +218,8 @@ def _settle_repeats(rows: DataFrame, table: TableSpec) -> DataFrame:
 
     agreed = F.array(share(F.col("outcome"), F.lit(1)), share(F.lit(REPEAT), copies - 1))
     shares = F.when(all_equal, agreed).otherwise(F.array(share(F.lit(KEY_CONFLICT), copies)))
-    variants = rows.groupBy(*table.columns, "outcome", "key_rows").agg(F.count("*").alias("copies"))
-    return variants.select(*table.columns, F.inline(shares))
+    variants = rows.groupBy(*_columns(table), "outcome", "key_rows").agg(F.count("*").alias("copies"))
+    return variants.select(*_columns(table), F.inline(shares))
 
 
 def load_report(store: TableStore, tables: Sequence[TableSpec]) -> DataFrame:
@@ -171,18 +243,19 @@ class StrictLoad(NamedTuple):
 def load_strictly(store: TableStore, deliveries: Mapping[TableSpec, DataFrame]) -> dict[TableSpec, StrictLoad]:
     """Replace all the tables together, unless any delivered row is faulty.
 
-    The typed rows are written, audited where they lie, and published only if the audit is clean.
+    The typed rows are staged and audited, and the tables are written only if the audit is clean.
     Unlike in ``load_tables``, even a plain copy of a row is a fault.
     """
-    drafts = store.write_all({table.name: type_cells(cells, table) for table, cells in deliveries.items()})
+    typed = concurrently(store.spark, lambda table: _typed_records(deliveries[table], table), deliveries)
+    records = dict(zip(deliveries, typed))
 
     def parent_keys(parent: TableSpec) -> DataFrame:
-        return store.scan(drafts.get(parent.name) or store.files(parent.name)).select(parent.key).distinct()
+        return (records[parent] if parent in records else store.read(parent.name)).select(parent.key).distinct()
 
     def audit(table: TableSpec) -> StrictLoad:
         # All rows of a repeated key are faulty, so the other values only matter where there is one row.
         per_key = (
-            store.scan(drafts[table.name])
+            records[table]
             .groupBy(table.key)
             .agg(
                 F.count("*").alias("n_rows"),
@@ -197,7 +270,7 @@ def load_strictly(store: TableStore, deliveries: Mapping[TableSpec, DataFrame])
 
     findings = dict(zip(deliveries, concurrently(store.spark, audit, deliveries)))
     if not any(finding.faulty_rows for finding in findings.values()):
-        store.commit(replace={table.name: drafts[table.name].as_table(table.schema) for table in deliveries})
+        store_tables(store, records)
     return findings
 
 
@@ -206,19 +279,24 @@ def merge_delivery(store: TableStore, table: TableSpec, cells: DataFrame) -> Dat
 
     Returns the merged table with each row's ``action``: inserted, updated, unchanged or kept.
     """
-    start = store.latest()
-    accepted, rejected = _screen(store, _typed_records(cells, table), table, lambda parent: store.read(parent.name))
-    old, new = F.col("old"), F.col("new")
+    start, drafts = store.latest(), screen_deliveries(store, {table: cells})
+    delivered, old, new = store.scan(drafts[table.name]), F.col("old"), F.col("new")
     action = (
         F.when(new.isNull(), "kept").when(old.isNull(), "inserted").when(old == new, "unchanged").otherwise("updated")
     )
     merged = (
         store.read(table.name, table.schema)
         .select(table.key, F.struct(*table.columns).alias("old"))
-        .join(store.scan(accepted).select(table.key, F.struct(*table.columns).alias("new")), table.key, "full")
+        .join(delivered.select(table.key, F.struct(*table.columns).alias("new")), table.key, "full")
         .select(F.coalesce(new, old).alias("merged"), action.alias("action"))
         .select("merged.*", "action")
     )
-    files = store.write(table.name, merged)
-    store.commit(replace={table.name: files.as_table(table.schema), quarantine_name(table): rejected}, based_on=start)
-    return store.scan(files)
+    merged = stage(merged, "merged")
+    store.abandon(drafts[table.name])
+    rows, retired = by_key_range(merged.drop("action"), table.key), None
+    if store.has(table.name) and store.layout(table.name).partition_by == KEY_RANGE:
+        touched = ranges_of(merged.where("action IN ('inserted', 'updated')"), table.key)
+        rows, retired = rows.where(F.col(KEY_RANGE).isin(touched)), store.files(table.name, touched)
+    quarantine = {quarantine_name(table): Swap(drafts[quarantine_name(table)])}
+    store.commit({table.name: Swap(store.write(rows, KEY_RANGE), retired), **quarantine}, based_on=start)
+    return merged

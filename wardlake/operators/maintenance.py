@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
 import logging
-import math
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import date, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wardlake.functions.temporal import wall_clock
@@ -17,12 +16,13 @@ from wardlake.operators.envelopes import followed
 from wardlake.operators.layers import ARRIVAL_DAY, layer_rows
 from wardlake.runtime import concurrently, has_rows, small_frame
 from wardlake.sources.lake import LAYERS, FileTable, Lake, LakeTable
-from wardlake.sources.store import TableFiles
+from wardlake.sources.store import Swap
 from wardlake.spec import TableSpec
 
 logger = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 << 20
+FILES_PER_PASS = 100_000
 
 # What Spark's batch writer and its streaming file sink leave in a folder that they have committed.
 _SPARK_COMMIT_MARKERS = ("_SUCCESS", "_spark_metadata")
@@ -37,7 +37,7 @@ class TableHealth(NamedTuple):
 
 
 def inspect_table(table: LakeTable) -> TableHealth:
-    """Count a table through its reader, so that files which were never committed do not count."""
+    """Count a table's rows and files without changing anything."""
     try:
         if (rows := _committed_rows(table)) is None:
             n_files = _count_data_files(table)
@@ -51,20 +51,23 @@ def inspect_table(table: LakeTable) -> TableHealth:
 
 
 def _committed_rows(table: LakeTable) -> DataFrame | None:
-    """The table's rows, whether this library or one of Spark's own file writers committed them."""
-    if table.exists():
-        return table.read()
+    """The rows that any reader of the folder gets, if a writer has committed them and is not halfway through."""
+    if not isinstance(table, FileTable):
+        return table.read() if table.exists() else None
     folder = table.location
-    if any((folder / marker).exists() for marker in _SPARK_COMMIT_MARKERS) and _count_data_files(table):
-        return folder.spark.read.load(folder.path, table.file_format)
-    return None
+    has_marker = any((folder / marker).exists() for marker in _SPARK_COMMIT_MARKERS) and table.store.is_settled()
+    if has_marker and table.exists():
+        return table.read()
+    return folder.spark.read.load(folder.path, table.file_format) if has_marker and _count_data_files(table) else None
 
 
 def _count_data_files(table: LakeTable) -> int:
-    if not table.location.exists():
-        return 0
+    return _data_files(table).count() if table.location.exists() else 0
+
+
+def _data_files(table: LakeTable) -> DataFrame:
     listing = table.location.spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*.{table.file_format}")
-    return listing.load(table.location.path, "binaryFile").count()
+    return listing.load(table.location.path, "binaryFile")
 
 
 def audit_lake(lake: Lake, tables: Sequence[TableSpec]) -> DataFrame:
@@ -119,33 +122,55 @@ def backfill_days(
     target.replace_partitions(layer_rows(arrived, table, layer, run_date, [ARRIVAL_DAY]), ARRIVAL_DAY, days)
 
 
+def file_name(table: FileTable, path: Column) -> Column:
+    """The full path of one of the table's files, as the store names it."""
+    depth = 2 if table.store.layout(table.name).partition_by else 1
+    return F.substring_index(path, "/", -depth)
+
+
 def compact(table: FileTable, target_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Merge each partition's small files into files of about the target size.
+    """Merge each partition's small files into files of up to the target size.
 
-    Files are concatenated without a shuffle, in one task per new file, and folders whose files average
-    over half the target are left alone. Old and new files are swapped in one release, which also keeps
-    what a stream has appended in the meantime.
+    Only files that can share a new file are read, and they are swapped for it in one commit, which keeps what a
+    stream has appended in the meantime. Tasks list the files, and a pass plans at most ``FILES_PER_PASS``.
     """
-    store, files = table.store, table.files()
-
-    def merge(partition: str) -> tuple[dict[str, str], dict[str, str]]:
-        folders = files.only([partition])
-        sizes = dict(zip(folders.folders, store.sizes(folders)))
-        fits_one_file = sum(size.n_bytes for size in sizes.values()) <= target_bytes
-        small_bytes = target_bytes if fits_one_file else target_bytes / 2
-        small = {folder: size for folder, size in sizes.items() if size.n_bytes <= size.n_files * small_bytes}
-        needed = math.ceil(sum(size.n_bytes for size in small.values()) / target_bytes)
-        if sum(size.n_files for size in small.values()) <= needed:
-            return {}, {}
-        retired = dict.fromkeys(small, partition)
-        merged = store.write(table.DATA, store.scan(TableFiles(files.schema, retired)).coalesce(needed))
-        return retired, dict.fromkeys(merged.folders, partition)
-
-    retired, added = {}, {}
-    for old, new in concurrently(store.spark, merge, set(files.folders.values())):
-        retired |= old
-        added |= new
-    if retired:
-        store.commit(
-            retire={table.DATA: replace(files, folders=retired)}, append={table.DATA: replace(files, folders=added)}
+    store, partition_by = table.store, table.store.layout(table.name).partition_by
+    while groups := _mergeable_files(table, target_bytes):
+        numbered = [(file, number) for number, group in enumerate(groups) for file in group]
+        files = [file for file, _ in numbered]
+        merged = (
+            store.read(table.name, files=files)
+            .withColumn("_file", file_name(table, F.input_file_name()))
+            .join(F.broadcast(small_frame(store.spark, numbered, "_file string, _group int")), "_file", "left")
+            .repartitionById(len(groups), "_group")
+            .drop("_file", "_group")
         )
+        store.commit({table.name: Swap(store.write(merged, partition_by), files)})
+        if len(files) < FILES_PER_PASS:
+            return
+
+
+def _mergeable_files(table: FileTable, target_bytes: int) -> list[list[str]]:
+    """Groups of two or more files of one partition that together fit the target, smallest files first."""
+    listing = _data_files(table).select(file_name(table, F.col("path")).alias("file"), "length")
+    small = listing.where(F.col("length") < target_bytes).withColumn("folder", F.regexp_extract("file", "(.*)/", 1))
+    in_order = small.orderBy("folder", "length").toLocalIterator()
+    groups, n_files = [], 0
+    for _, files in itertools.groupby(in_order, lambda row: row.folder):
+        for group in _fill(files, target_bytes):
+            if len(group) > 1:
+                groups.append(group)
+                if (n_files := n_files + len(group)) >= FILES_PER_PASS:
+                    return groups
+    return groups
+
+
+def _fill(files: Iterable[Row], target_bytes: int) -> Iterator[list[str]]:
+    group, size = [], 0
+    for row in files:
+        if size + row.length > target_bytes:
+            yield group
+            group, size = [], 0
+        group.append(row.file)
+        size += row.length
+    yield group

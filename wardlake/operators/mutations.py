@@ -99,7 +99,7 @@ def cascade_deletes(
 
 
 def mirror_tables(
-    store: TableStore, log: MessageLog, sources: Mapping[TableSpec, DataFrame]
+    store: TableStore, log: MessageLog, sources: Mapping[TableSpec, DataFrame], position: int | None = None
 ) -> dict[TableSpec, DataFrame]:
     """Bring the store's copies in line with ``sources``, and send and return the row changes that takes.
 
@@ -107,7 +107,7 @@ def mirror_tables(
     between two runs gives one event.
     """
     store.create_absent({table.name: table.schema for table in sources})
-    transaction = StoreTransaction(store, log)
+    transaction = StoreTransaction(store, log, position)
 
     def differences(table: TableSpec) -> DataFrame:
         return stage(diff_versions(transaction.read(table), sources[table], table), "differences")

@@ -12,16 +12,15 @@ from pyspark.sql import functions as F
 from wardlake.functions.values import switch
 from wardlake.operators.capture import apply_changes, changed_key, encode_transaction, row_changes
 from wardlake.operators.envelopes import CREATE, DELETE, UPDATE
-from wardlake.runtime import concurrently, file_count, stage, union_all, unsorted_partitions
+from wardlake.runtime import concurrently, stage
 from wardlake.sources.database import EDIT, Database, Edit
 from wardlake.sources.logs import MessageLog
-from wardlake.sources.store import FILE_NAME, TableFiles, TableStore
+from wardlake.sources.ranges import KEY_RANGE, by_key_range, ranges_of
+from wardlake.sources.store import Swap, TableStore
 from wardlake.spec import TableSpec
 
-OUTBOX = "outbox"
-
-# A table is rewritten whole rather than have more than this many of its files, or half, superseded.
-MAX_SUPERSEDED_FILES = 10_000
+# Followed by a topic, this names the table in which that topic's events wait to be sent.
+OUTBOX = "outbox."
 
 _EDITS = {CREATE: Edit.INSERT, UPDATE: Edit.UPDATE, DELETE: Edit.DELETE}
 
@@ -64,59 +63,58 @@ class DatabaseTransaction:
 
 
 class StoreTransaction:
-    """Changes the tables of a store, which are read as of its start, and sends an event for every row.
+    """Changes the tables of a store and sends an event for every row. It fails if they change in the meantime.
 
-    The events are committed together with the tables, into the store's outbox, and sent from there. So
-    a change that fails sends nothing, and events that a crash left unsent go out before the next change.
+    The events are committed together with the tables, into an outbox, and sent from there. So a change that
+    fails sends nothing, and events that a crash left unsent go out before the next change. They take the log
+    ``position`` if one is given, which it must be where a database connector feeds the same topics.
     """
 
-    def __init__(self, store: TableStore, log: MessageLog):
+    def __init__(self, store: TableStore, log: MessageLog, position: int | None = None):
         self.store = store
         self.log = log
+        self.position = position
         send_outbox(store, log)
         self._start = store.latest()
 
     def read(self, table: TableSpec) -> DataFrame:
-        if table.name not in self._start.tables:
-            raise FileNotFoundError(f"No table {table.name} has been published in {self.store.root.path}")
-        return self.store.scan(self._start.tables[table.name])
+        return self.store.read(table.name)
 
     def commit_inserts(self, table: TableSpec, rows: DataFrame) -> DataFrame:
-        files = self.store.write(table.name, rows)
-        stored = self.store.scan(files)
-        grown = self._start.tables[table.name].plus(files.as_table(table.schema))
-        self._publish({table.name: grown}, {table: row_changes(stored, table, CREATE)})
-        return stored
+        staged = stage(rows, "inserts")
+        added, partition_by = staged.select(table.columns), self.store.layout(table.name).partition_by
+        draft = self.store.write(by_key_range(added, table.key) if partition_by else added, partition_by)
+        self.commit_swaps({table.name: Swap(draft, retired=())}, {table: row_changes(staged, table, CREATE)})
+        return staged
 
     def commit(self, changes: Mapping[TableSpec, DataFrame]) -> None:
         real = _effective(changes)
-        versions = concurrently(self.store.spark, lambda table: (table.name, self._rewrite(table, real[table])), real)
-        self._publish(dict(versions), real)
-
-    def _publish(self, versions: Mapping[str, TableFiles], changes: Mapping[TableSpec, DataFrame]) -> None:
-        encoded = encode_transaction(changes)
-        messages = union_all(rows.withColumn("topic", F.lit(topic)) for topic, rows in encoded.items())
-        with unsorted_partitions(self.store.spark):
-            outbox = self.store.write(OUTBOX, messages, partition_by="topic")
-        self.store.commit(replace=versions, append={OUTBOX: outbox}, based_on=self._start)
+        swaps = concurrently(self.store.spark, lambda table: (table.name, self._rewrite(table, real[table])), real)
+        self.commit_swaps(dict(swaps), real)
+
+    def commit_swaps(self, swaps: Mapping[str, Swap], changes: Mapping[TableSpec, DataFrame]) -> None:
+        """Commit written tables together with the row changes that announce them."""
+        messages = {OUTBOX + topic: rows for topic, rows in encode_transaction(changes, self.position).items()}
+        outbox = {name: Swap(draft) for name, draft in self.store.write_all(messages).items()}
+        self.store.commit({**swaps, **outbox}, based_on=self._start)
         send_outbox(self.store, self.log)
 
-    def _rewrite(self, table: TableSpec, changes: DataFrame) -> TableFiles:
-        """Write the table's next version, copying only the files that hold a changed row if those are few."""
-        files, rows = self._start.tables[table.name], self.read(table)
-        room = min(file_count(rows) // 2, MAX_SUPERSEDED_FILES) - len(files.superseded)
-        if room > 0:
-            located = rows.select(table.key, FILE_NAME).join(changes.select(changed_key(table)), table.key, "left_semi")
-            touched = [name for (name,) in located.drop(table.key).distinct().take(room + 1)]
-            if len(touched) <= room:
-                patched = apply_changes(rows.where(F.col(FILE_NAME).isin(touched)), changes, table)
-                return files.without_files(touched).plus(self.store.write_unless_empty(table.name, patched))
-        return self.store.write(table.name, apply_changes(rows, changes, table))
+    def _rewrite(self, table: TableSpec, changes: DataFrame) -> Swap:
+        """Write the key ranges that hold a changed row. A table that is not stored by them yet is converted."""
+        files = None
+        if self.store.layout(table.name).partition_by == KEY_RANGE:
+            files = self.store.files(table.name, ranges_of(changes.select(changed_key(table)), table.key))
+        patched = apply_changes(self.store.read(table.name, files=files), changes, table)
+        return Swap(self.store.write(by_key_range(patched, table.key), KEY_RANGE), files)
 
 
 def send_outbox(store: TableStore, log: MessageLog) -> None:
-    """Send the committed events that are still waiting. After a crash, some may be sent twice."""
-    if store.has(OUTBOX) and (waiting := store.files(OUTBOX)).folders:
-        topics = set(waiting.folders.values())
-        concurrently(store.spark, lambda topic: log.publish(topic, store.scan(waiting.only([topic]))), topics)
-        store.commit(retire={OUTBOX: waiting})
+    """Send the committed events that are still waiting. Their first file names the delivery, should it be repeated."""
+    boxes = {name: store.files(name) for name in store.latest().layouts if name.startswith(OUTBOX)}
+
+    def send(name: str) -> None:
+        log.publish(name.removeprefix(OUTBOX), store.read(name), delivery_id=boxes[name][0])
+
+    if waiting := [name for name, files in boxes.items() if files]:
+        concurrently(store.spark, send, waiting)
+        store.clear(waiting)

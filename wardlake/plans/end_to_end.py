@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.hospital import REPORT_DATE, TABLES
-from wardlake.operators.capture import diff_versions, publish_changes, publish_snapshot
-from wardlake.operators.loading import load_folder
+from wardlake.operators.capture import publish_snapshot
+from wardlake.operators.layers import ARRIVAL_DAY
+from wardlake.operators.loading import load_and_publish, load_report, read_deliveries
+from wardlake.operators.transactions import StoreTransaction
 from wardlake.plans.inputs import deliver_csv, output_lake, published_topics, source_store
 from wardlake.plans.mutations import update_by_key_lists
 from wardlake.runtime import small_frame, union_all
@@ -25,28 +27,31 @@ from wardlake.streaming.runner import Streams
 
 
 def deploy(
-    folder: CsvFolder, streams: Streams, tables: Sequence[TableSpec] = TABLES, run_date: date | None = None
+    folder: CsvFolder,
+    streams: Streams,
+    tables: Sequence[TableSpec] = TABLES,
+    run_date: date | None = None,
+    position: int | None = None,
+    partition_by: str | None = ARRIVAL_DAY,
 ) -> DataFrame:
-    """Load CSV files, publish a snapshot and stream it into bronze and silver.
+    """Load CSV files in place of the source tables, publish them and stream them into bronze and silver.
 
-    A topic that already has messages gets only what the load changed, so a deployment that failed in a
-    later stage can simply be run again.
+    The first delivery is published as a snapshot, and each later one as what it changed. The events are committed
+    with the tables, so a deployment that failed at any stage can simply be run again.
     """
     log, lake, store = streams.log, streams.lake, streams.lake.store("source")
-    published = {table: store.read(table.name, table.schema) for table in tables if log.has_messages(table.topic)}
-    load_folder(folder, store, tables)
-    publish_snapshot(log, {table: store.read(table.name) for table in tables if table not in published})
-    publish_changes(log, {table: diff_versions(old, store.read(table.name), table) for table, old in published.items()})
-    run_layers(streams, tables, run_date)
-    return _count_stages(
+    load_and_publish(StoreTransaction(store, log, position), read_deliveries(folder, tables))
+    run_layers(streams, tables, run_date, partition_by)
+    delivered = load_report(store, tables).groupBy("table_name").agg(F.sum("n_rows").alias("csv_rows"))
+    stored = count_stages(
         lake.spark,
         tables,
-        csv_rows=folder.read,
         loaded_rows=lambda table: store.read(table.name),
         messages=lambda table: log.read([table.topic]),
         bronze_rows=lambda table: read_layer(lake, BRONZE, table),
         silver_rows=lambda table: read_layer(lake, SILVER, table),
     )
+    return delivered.join(stored, "table_name")
 
 
 def files_to_silver_end_to_end(
@@ -70,16 +75,17 @@ def updates_to_silver_end_to_end(
     """
     lake = output_lake(spark, output)
     store, log = source_store(lake, data_dir), published_topics(lake)
+    streams = Streams(log, lake, compact_every=None)
     publish_snapshot(log, {table: store.read(table.name) for table in TABLES})
-    run_layers(Streams(log, lake), TABLES, run_date)
+    run_layers(streams, TABLES, run_date, ARRIVAL_DAY)
 
-    # A DataFrame keeps the files that it was opened on, so these stay as they are now.
+    # A DataFrame keeps the files that it was opened on, so these do not see what is appended later.
     snapshot = {table: log.read([table.topic]) for table in TABLES}
     first_silver = {table: read_layer(lake, SILVER, table) for table in TABLES}
 
     update_by_key_lists(spark, data_dir, lake.root)
-    run_layers(Streams(log, lake), TABLES, run_date)
-    counts = _count_stages(
+    run_layers(streams, TABLES, run_date, ARRIVAL_DAY)
+    counts = count_stages(
         spark,
         TABLES,
         snapshot_messages=snapshot.get,
@@ -92,7 +98,7 @@ def updates_to_silver_end_to_end(
     return counts.select("table_name", "snapshot_messages", updates, "bronze_rows", "silver_before", "silver_after")
 
 
-def _count_stages(
+def count_stages(
     spark: SparkSession, tables: Sequence[TableSpec], **stages: Callable[[TableSpec], DataFrame]
 ) -> DataFrame:
     """One row per table with a count per stage, all from one aggregate."""

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.hospital import APPOINTMENTS, DATE, ID, NUMBER, TABLES, TEXT, TIME
+from wardlake.operators.loading import store_tables
 from wardlake.runtime import scratch_folder
 from wardlake.sources.deliveries import CsvFolder
 from wardlake.sources.lake import Lake
@@ -82,18 +83,16 @@ def published_topics(lake: Lake) -> FileLog:
     return FileLog(lake.spark, lake.path("topics"))
 
 
-def source_store(lake: Lake, data_dir: str) -> TableStore:
-    """The lake's source tables. Those it lacks start as the input tables, without a copy being made."""
+def source_store(lake: Lake, data_dir: str, tables: Iterable[TableSpec] = TABLES) -> TableStore:
+    """The lake's source tables. Those of ``tables`` that it lacks start as copies of the input tables."""
     store = lake.store("source")
-    absent = [table for table in TABLES if not store.has(table.name)]
-    if absent:
-        files = {table.name: store.existing_files(input_path(data_dir, table.name), table.schema) for table in absent}
-        store.commit(replace=files)
+    if absent := [table for table in tables if not store.has(table.name)]:
+        store_tables(store, {table: read_input(lake.spark, data_dir, table.name) for table in absent})
     return store
 
 
 def deliver_csv(lake: Lake, data_dir: str, tables: Iterable[TableSpec] = TABLES) -> CsvFolder:
     """Put the next delivery into header CSV files, as the loader receives it."""
     folder = CsvFolder(lake.spark, lake.path("deliveries"))
-    folder.write(delivered_cells(lake.spark, data_dir, tables))
+    folder.write({table.name: cells for table, cells in delivered_cells(lake.spark, data_dir, tables).items()})
     return folder

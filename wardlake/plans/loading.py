@@ -15,7 +15,7 @@ from wardlake.operators.loading import load_folder, load_report, load_strictly,
 from wardlake.plans.inputs import deliver_csv, delivered_cells, output_lake, source_store, source_tables
 from wardlake.runtime import concurrently, small_frame, stage, union_all
 from wardlake.sources.database import Database, embedded_database
-from wardlake.sources.deliveries import CsvFolder
+from wardlake.sources.deliveries import RAGGED_RECORD, CsvFolder
 from wardlake.spec import TableSpec
 
 JDBC_URL_SETTING = "spark.wardlake.jdbc.url"
@@ -73,13 +73,13 @@ def load_all_or_nothing(spark: SparkSession, data_dir: str, output: str | None =
     many delivered ones have a bad cell, a missing or repeated key, or no parent.
     """
     store = source_store(output_lake(spark, output), data_dir)
-    before = store.latest()
+    before, sizes = store.latest(), {table: store.read(table.name).count() for table in TABLES}
     findings = load_strictly(store, delivered_cells(spark, data_dir))
     committed = store.latest().number > before.number
     return union_all(
         store.read(table.name).select(
             F.lit(table.name).alias("table_name"),
-            store.scan(before.tables[table.name]).select(F.count("*")).scalar().alias("rows_before"),
+            F.lit(sizes[table]).cast("bigint").alias("rows_before"),
             *(F.lit(count).cast("bigint").alias(name) for name, count in finding._asdict().items()),
             F.lit(committed).alias("committed"),
             F.count("*").alias("rows_after"),
@@ -109,7 +109,7 @@ def csv_schema_resolve(spark: SparkSession, data_dir: str, output: str | None =
 
 def csv_scan(spark: SparkSession, data_dir: str, table: TableSpec = LAB_RESULTS) -> DataFrame:
     """Every record of a delivery, read by its header and typed by its content instead of a fixed schema."""
-    cells = deliver_csv(output_lake(spark, None), data_dir, [table]).read_by_header(table.name)
+    cells = deliver_csv(output_lake(spark, None), data_dir, [table]).read_by_header(table.name).drop(RAGGED_RECORD)
     return with_resolved_types(cells, resolve_types(cells, declared_overrides(table)))
 
 
@@ -118,7 +118,7 @@ def upsert_patients_from_csv(spark: SparkSession, data_dir: str, output: str | N
 
     For partial deliveries: patients that it does not mention are kept, and unusable rows are quarantined.
     """
-    store = source_store(output_lake(spark, output), data_dir)
+    store = source_store(output_lake(spark, output), data_dir, [PATIENTS])
     return merge_delivery(store, PATIENTS, delivered_cells(spark, data_dir, [PATIENTS])[PATIENTS])
 
 

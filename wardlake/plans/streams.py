@@ -2,33 +2,39 @@
 
 Each returns what it stored. Given the same ``output`` again, a job resumes from its saved progress.
 A large archive is replayed in as many micro-batches as its size calls for, and at least in ``batches``.
+The raw, bronze and silver tables are stored by month of arrival.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlake.hospital import APPOINTMENTS, LAB_RESULTS, PATIENTS, REPORT_DATE, TABLES
+from wardlake.operators.layers import ARRIVAL_MONTH
 from wardlake.plans.inputs import change_log, output_lake, read_input
 from wardlake.runtime import small_frame, union_all
-from wardlake.sources.lake import BRONZE, LAYERS, RAW, SILVER, Lake
-from wardlake.spec import TableSpec, topics_of
+from wardlake.sources.lake import BRONZE, LAYERS, RAW, SILVER
+from wardlake.spec import TableSpec
 from wardlake.streaming import replay
 from wardlake.streaming.alerts import AbnormalAlerts
-from wardlake.streaming.current import CURRENT, CurrentCounts, CurrentTable, View
+from wardlake.streaming.current import CurrentCounts, CurrentTable, View
 from wardlake.streaming.evolution import added_columns, start_evolving_bronze
 from wardlake.streaming.layers import output_name, read_layer, run_layers, start_layer, start_raw
 from wardlake.streaming.monitors import Bursts, DeadLetters, DistinctChanges, HourlyCounts
 from wardlake.streaming.pairs import LabVisitPairs
 from wardlake.streaming.progress import RECORD_EVERY_SECONDS, ProgressRecorder
 from wardlake.streaming.runner import StreamJob, Streams, await_streams, every
+from wardlake.streaming.visits import GoldVisits
 
 REPLAY_BATCHES = 3
 
+# A batch of an archive spans weeks rather than seconds, so its results are stored in coarser partitions.
+ARCHIVE_PERIOD = timedelta(weeks=1)
+
 
 def _from_archive(spark: SparkSession, data_dir: str, output: str | None) -> Streams:
     return Streams(replay.paced(change_log(spark, data_dir)), output_lake(spark, output))
@@ -39,17 +45,7 @@ def _replayed(
 ) -> Streams:
     """Jobs that follow the same tables into one lake share an inbox, each with its own progress."""
     lake = output_lake(spark, output)
-    inbox = lake.path("inbox", "-".join(table.name for table in tables))
-    return Streams(replay.in_batches(change_log(spark, data_dir), topics_of(tables), inbox, batches), lake)
-
-
-def _run_in_order(
-    job: Bursts | LabVisitPairs, lake: Lake, data_dir: str, tables: Sequence[TableSpec], batches: int
-) -> DataFrame:
-    archive, inbox = change_log(lake.spark, data_dir), lake.path("inbox", *job.PLACE)
-    for log in replay.in_arrival_order(archive, topics_of(tables), inbox, batches, job.needed):
-        await_streams([job.start(Streams(log, lake))])
-    return job.read(lake)
+    return Streams(replay.in_batches(change_log(spark, data_dir), tables, lake, batches), lake)
 
 
 def _run(job: StreamJob, streams: Streams) -> DataFrame:
@@ -58,8 +54,8 @@ def _run(job: StreamJob, streams: Streams) -> DataFrame:
 
 
 def _run_layer(streams: Streams, table: TableSpec, layer: str, run_date: date | None = None) -> DataFrame:
-    await_streams([start_layer(streams, table, layer, run_date)])
-    return read_layer(streams.lake, layer, table)
+    await_streams([start_layer(streams, table, layer, run_date, ARRIVAL_MONTH)])
+    return read_layer(streams.lake, layer, table).drop(ARRIVAL_MONTH)
 
 
 def stream_bronze_patients(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -114,7 +110,7 @@ def stream_all_layers(
 ) -> DataFrame:
     """The main job: feed all six bronze and silver tables, then count their rows and ids."""
     streams = _from_archive(spark, data_dir, output)
-    run_layers(streams, TABLES, run_date)
+    run_layers(streams, TABLES, run_date, ARRIVAL_MONTH)
     return union_all(
         read_layer(streams.lake, layer, table).select(
             F.lit(layer).alias("layer"),
@@ -135,8 +131,8 @@ def stream_bronze_raw_envelopes(spark: SparkSession, data_dir: str, output: str
     The other layers can be rebuilt from it after the broker has discarded the messages.
     """
     streams = _from_archive(spark, data_dir, output)
-    await_streams(start_raw(streams, table) for table in TABLES)
-    return union_all(read_layer(streams.lake, RAW, table) for table in TABLES)
+    await_streams(start_raw(streams, table, ARRIVAL_MONTH) for table in TABLES)
+    return union_all(read_layer(streams.lake, RAW, table).drop(ARRIVAL_MONTH) for table in TABLES)
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -169,9 +165,8 @@ def stream_progress_report(
 
 
 def _keep_current(kind: type[CurrentTable], view: View, name: str, streams: Streams) -> CurrentTable:
-    current = kind(streams.lake.store(CURRENT, name), view)
-    await_streams([current.start(streams, name)])
-    current.merge_pending()
+    current = kind(streams.lake, name, view)
+    await_streams([current.start(streams)])
     return current
 
 
@@ -260,8 +255,17 @@ def stream_join_labs_to_completions(
 
     Either message may arrive first. Redeliveries pair too, and a message without a partner gives nothing.
     """
-    job = LabVisitPairs(history=change_log(spark, data_dir))
-    return _run_in_order(job, output_lake(spark, output), data_dir, [LAB_RESULTS, APPOINTMENTS], batches)
+    return _run(LabVisitPairs(), _replayed(spark, data_dir, output, [APPOINTMENTS, LAB_RESULTS], batches))
+
+
+def stream_gold_visits(
+    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = REPLAY_BATCHES
+) -> DataFrame:
+    """Keep ``gold/visits``: every current appointment with its patient and the counts of its lab results.
+
+    A patient or result that arrives late, changes, moves or is deleted corrects each appointment concerned.
+    """
+    return _run(GoldVisits(), _replayed(spark, data_dir, output, TABLES, batches))
 
 
 def stream_message_bursts(
@@ -271,4 +275,4 @@ def stream_message_bursts(
 
     They point to a client that loops or a record that is overused. Bursts that are still open are included.
     """
-    return _run_in_order(Bursts(TABLES), output_lake(spark, output), data_dir, TABLES, batches)
+    return _run(Bursts(TABLES, period=ARCHIVE_PERIOD), _replayed(spark, data_dir, output, TABLES, batches))

@@ -26,7 +26,6 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
-FEW_PARTITIONS = 8
 
 # Spark cuts files into splits of at least 4 MB, but parsing is worth a task from about 256 KB.
 MIN_SPLIT_BYTES = 4 << 20
@@ -100,11 +99,6 @@ def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
                     spark.conf.unset(name)
 
 
-def unsorted_partitions(spark: SparkSession) -> contextlib.AbstractContextManager[None]:
-    """Let a write into ``FEW_PARTITIONS`` or fewer keep a file open for each, instead of sorting its rows."""
-    return session_defaults(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(FEW_PARTITIONS + 1)})
-
-
 def has_rows(rows: DataFrame) -> bool:
     """Stops at the first partition that has one, whereas ``isEmpty`` can start a task for every partition."""
     return rows.select(F.lit(True)).first() is not None

@@ -2,29 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from wardlake.functions.cells import format_cell
-from wardlake.runtime import estimated_bytes, file_count, has_rows, use_all_cores
+from wardlake.runtime import use_all_cores
+from wardlake.sources.csv_records import read_records, split_cells
 from wardlake.sources.store import TableStore
 from wardlake.spec import TableSpec
 
 # Holds the text of a record that has too few or too many cells, and is null otherwise.
 RAGGED_RECORD = "ragged_record"
 
-# Files that average more than this are worth splitting over several tasks.
-LARGE_FILE_BYTES = 256 << 20
-
 CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
+    "multiLine": "true",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "multiLine": "true",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -32,50 +29,46 @@ CSV_OPTIONS = {
 
 
 class CsvFolder:
-    """A folder with one delivery per table.
-
-    It can be read if it holds ``<table>.csv`` files, ``<table>`` folders of files, or what ``write``
-    and ``export`` put there.
-    """
+    """A folder with one delivery per table: a file ``<table>.csv``, or a folder ``<table>`` of files."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._store = TableStore(spark, path, "csv", CSV_OPTIONS)
+        self._store = TableStore(spark, path, "csv", CSV_OPTIONS, group="exports")
 
     def path_of(self, name: str) -> str:
-        """The file or folder with a table's newest delivery."""
-        if self._store.has(name):
-            return self._store.paths(self._store.files(name))[0]
         single_file = self._store.root / f"{name}.csv"
-        return single_file.path if single_file.exists() else f"{self._store.root.path}/{name}"
+        is_single = not self._store.has(name) and single_file.exists()
+        return single_file.path if is_single else f"{self._store.root.path}/{name}"
+
+    def header(self, name: str) -> list[str]:
+        return self.spark.read.load(self.path_of(name), "csv", **CSV_OPTIONS).columns
 
     def read_by_header(self, name: str) -> DataFrame:
-        """The cells as text, in whatever columns the header names, for a table without a specification."""
-        return self._reader(name).load()
+        """Like ``read``, for whatever columns the header names."""
+        return self._read(name, self.header(name))
 
     def read(self, table: TableSpec) -> DataFrame:
         """The cells as text, and ``RAGGED_RECORD``. A header that names other columns is an error."""
-        schema = table.text_schema.add(RAGGED_RECORD, StringType())
-        return self._reader(table.name).load(schema=schema, columnNameOfCorruptRecord=RAGGED_RECORD)
+        return self._read(table.name, table.columns)
 
-    def write(self, deliveries: Mapping[TableSpec, DataFrame]) -> None:
-        """Write cells as one folder of CSV files per table. Together they supersede earlier ones."""
-        self._store.replace(
-            {table.name: use_all_cores(cells.select(table.columns)) for table, cells in deliveries.items()}
-        )
+    def write(self, deliveries: Mapping[str, DataFrame]) -> None:
+        """Write each table's cells into ``<folder>/<table>``, in place of what an earlier call wrote there."""
+        self._store.replace({name: use_all_cores(cells) for name, cells in deliveries.items()})
 
     def export(self, tables: Mapping[TableSpec, DataFrame]) -> None:
         """Write typed rows in the form that the loader reads."""
-        self.write({table: _as_cells(rows, table) for table, rows in tables.items()})
-
-    def _reader(self, name: str) -> DataFrameReader:
-        """Spark can split a file only if no cell spans lines, so large files are first searched for one."""
-        path = self.path_of(name)
-        lines = self.spark.read.text(path)
-        ends_inside_cell = F.regexp_count("value", F.lit('"')) % 2 == 1
-        is_large = estimated_bytes(lines) > file_count(lines) * LARGE_FILE_BYTES
-        splitting = {"multiLine": "false"} if is_large and not has_rows(lines.where(ends_inside_cell)) else {}
-        return self.spark.read.format("csv").options(**(CSV_OPTIONS | splitting), path=path, enforceSchema=False)
+        self.write({table.name: _as_cells(rows, table) for table, rows in tables.items()})
+
+    def _read(self, name: str, columns: Sequence[str]) -> DataFrame:
+        text, cells = F.col("record"), F.col("cells")
+        is_expected = F.transform(split_cells(text), lambda cell: F.lower(cell)) == F.lit([*map(str.lower, columns)])
+        complaint = F.concat(F.lit(f"Expected the header {','.join(columns)} for {name}, but found "), text)
+        is_data = F.when(~F.col("is_header"), True).when(is_expected, False).otherwise(F.raise_error(complaint))
+        records = read_records(self.spark, self.path_of(name)).where(is_data)
+        return records.select(text, split_cells(text).alias("cells")).select(
+            *(F.nullif(F.get(cells, number), F.lit("")).alias(column) for number, column in enumerate(columns)),
+            F.when(F.size(cells) != len(columns), text).alias(RAGGED_RECORD),
+        )
 
 
 def _as_cells(rows: DataFrame, table: TableSpec) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,8 @@ from pyspark.sql.types import StructType
 
 from wardlake.runtime import has_rows, small_frame
 from wardlake.sources.location import Location
-from wardlake.sources.store import Batch, TableFiles, TableStore
+from wardlake.sources.ranges import KEY_RANGE
+from wardlake.sources.store import RETIRED, Batch, Draft, Swap, TableStore
 
 RAW, BRONZE, SILVER, GOLD = "raw", "bronze", "silver", "gold"
 
@@ -19,69 +21,72 @@ LAYERS = (BRONZE, SILVER)
 
 
 class FileTable:
-    """A lake table of Parquet or ORC files, published through releases."""
-
-    DATA = "data"
+    """A lake table of plain Parquet or ORC files."""
 
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
-        self.store = TableStore(spark, path, file_format)
-        self.location = self.store.root
+        parent, self.name = posixpath.split(path.rstrip("/"))
+        self.store = TableStore(spark, parent or ".", file_format, group=self.name)
+        self.location = self.store.root / self.name
         self.file_format = file_format
 
     def exists(self) -> bool:
-        return self.store.has(self.DATA)
-
-    def files(self) -> TableFiles:
-        if not self.exists():
-            raise FileNotFoundError(f"There is no table at {self.location.path}")
-        return self.store.files(self.DATA)
+        return self.store.has(self.name)
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The table's rows. With ``schema``, a table that was never written counts as empty."""
-        return self.store.read(self.DATA, schema)
+        return self.store.read(self.name, schema)
+
+    def read_partitions(self, partition_by: str, values: Sequence[str], schema: StructType) -> DataFrame:
+        """The rows of some partitions. The others are not even listed."""
+        return self.store.read(self.name, schema, self._files(partition_by, values))
 
     def contains(self, batch: Batch) -> bool:
         return self.store.latest().contains(batch)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None, partition_by: str | None = None) -> DataFrame:
-        """Add rows, committing nothing if there are none or if their batch is already stored.
-
-        Returns the same rows, read from the new files where there are any, so that a caller can derive
-        more from them without computing them again.
-        """
+    def append(self, rows: DataFrame, batch: Batch | None = None, partition_by: str | None = None) -> None:
+        """Add rows, committing nothing if there are none or if their batch is already stored."""
         if batch and self.contains(batch):
-            return rows
-        files = self.store.write_unless_empty(self.DATA, _clustered(rows, partition_by), partition_by)
-        if files.folders:
-            self.store.commit(append={self.DATA: files}, batch=batch)
-        return self.store.scan(files)
-
-    def replace(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Replace all rows and return the stored table."""
-        files = self.store.write(self.DATA, _clustered(rows, partition_by), partition_by)
-        self.store.commit(replace={self.DATA: files})
+            return
+        draft = self._write(rows, partition_by)
+        if self.store.is_empty(draft):
+            self.store.abandon(draft)
+        else:
+            self.store.commit({self.name: Swap(draft, retired=())}, batch=batch)
+
+    def replace(self, rows: DataFrame, partition_by: str | None = None, batch: Batch | None = None) -> DataFrame:
+        """Replace all rows, unless their batch is already stored, and return the stored table."""
+        if not (batch and self.contains(batch)):
+            self.store.commit({self.name: Swap(self._write(rows, partition_by))}, batch=batch)
         return self.read()
 
     def stored_partitions(self, partition_by: str, values: Sequence[str]) -> set[str]:
         """Those of the listed partitions that have rows."""
-        if not self.exists():
-            return set()
-        if self.files().partition_by != partition_by:
+        return set(map(_partition_of, self._files(partition_by, values)))
+
+    def replace_partitions(
+        self, rows: DataFrame, partition_by: str, values: Sequence[str], batch: Batch | None = None
+    ) -> None:
+        """Replace the listed partitions, emptying those that ``rows`` has nothing for. The others keep their files."""
+        if not values or (batch and self.contains(batch)):
+            return
+        retired, draft = self._files(partition_by, values), self._write(rows, partition_by)
+        if strays := {_partition_of(file.path) for file in self.store.draft_files(draft)} - set(values):
+            raise ValueError(f"Rows lie outside the replaced partitions: {sorted(strays)}")
+        self.store.commit({self.name: Swap(draft, retired)}, batch=batch)
+
+    def _files(self, partition_by: str, values: Sequence[str]) -> list[str]:
+        if self.exists() and self.store.layout(self.name).partition_by != partition_by:
             raise ValueError(f"{self.location.path} is not partitioned by {partition_by}")
-        return set(self.files().only(values).folders.values())
+        return self.store.files(self.name, values)
 
-    def replace_partitions(self, rows: DataFrame, partition_by: str, values: Sequence[str]) -> None:
-        """Replace the listed partitions, emptying those that ``rows`` has nothing for."""
-        retired = {self.DATA: self.files().only(values)} if self.stored_partitions(partition_by, values) else {}
-        files = self.store.write(self.DATA, _clustered(rows, partition_by), partition_by)
-        if strays := set(files.folders.values()) - set(values):
-            raise ValueError(f"Rows lie outside the replaced partitions: {sorted(strays)}")
-        self.store.commit(retire=retired, append={self.DATA: files})
+    def _write(self, rows: DataFrame, partition_by: str | None) -> Draft:
+        """Gather each partition's rows, or every task would write a small file to each. Large ones are split."""
+        is_arranged = partition_by in (None, KEY_RANGE)
+        return self.store.write(rows if is_arranged else rows.hint("rebalance", partition_by), partition_by)
 
 
-def _clustered(rows: DataFrame, partition_by: str | None) -> DataFrame:
-    """Gather each partition's rows, or every task would write a small file to each. Large ones are split."""
-    return rows.hint("rebalance", partition_by) if partition_by else rows
+def _partition_of(file: str) -> str:
+    return file.split("/")[-2].partition("=")[2]
 
 
 class DeltaTable:
@@ -99,20 +104,24 @@ class DeltaTable:
     def read(self, schema: StructType | None = None) -> DataFrame:
         if schema is not None and not self.exists():
             return small_frame(self.spark, [], schema)
-        return self.spark.read.load(self.location.path, "delta")
+        return self.spark.read.load(self.location.path, "delta").drop(KEY_RANGE)
+
+    def read_partitions(self, partition_by: str, values: Sequence[str], schema: StructType) -> DataFrame:
+        if not self.exists():
+            return small_frame(self.spark, [], schema)
+        rows = self.spark.read.load(self.location.path, "delta")
+        return rows.where(F.col(partition_by).isin(*values)).drop(KEY_RANGE)
 
     def contains(self, batch: Batch) -> bool:
         """Delta itself recognises a replayed batch when it is written."""
         return False
 
-    def append(self, rows: DataFrame, batch: Batch | None = None, partition_by: str | None = None) -> DataFrame:
-        once = {"txnAppId": batch.stream_id, "txnVersion": batch.number} if batch else {}
+    def append(self, rows: DataFrame, batch: Batch | None = None, partition_by: str | None = None) -> None:
         if has_rows(rows):
-            rows.write.save(self.location.path, "delta", "append", partition_by, mergeSchema=True, **once)
-        return rows
+            rows.write.save(self.location.path, "delta", "append", partition_by, mergeSchema=True, **_once(batch))
 
-    def replace(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        rows.write.save(self.location.path, "delta", "overwrite", partition_by, overwriteSchema=True)
+    def replace(self, rows: DataFrame, partition_by: str | None = None, batch: Batch | None = None) -> DataFrame:
+        rows.write.save(self.location.path, "delta", "overwrite", partition_by, overwriteSchema=True, **_once(batch))
         return self.read()
 
     def stored_partitions(self, partition_by: str, values: Sequence[str]) -> set[str]:
@@ -121,9 +130,16 @@ class DeltaTable:
         listed = self.read().where(F.col(partition_by).isin(*values)).select(F.col(partition_by).cast("string"))
         return {value for (value,) in listed.distinct().collect()}
 
-    def replace_partitions(self, rows: DataFrame, partition_by: str, values: Sequence[str]) -> None:
-        listed = f"`{partition_by}` IN ({', '.join(map(repr, values))})"
-        rows.write.save(self.location.path, "delta", "overwrite", partition_by, replaceWhere=listed)
+    def replace_partitions(
+        self, rows: DataFrame, partition_by: str, values: Sequence[str], batch: Batch | None = None
+    ) -> None:
+        if values:
+            listed = f"`{partition_by}` IN ({', '.join(map(repr, values))})"
+            rows.write.save(self.location.path, "delta", "overwrite", partition_by, replaceWhere=listed, **_once(batch))
+
+
+def _once(batch: Batch | None) -> dict[str, object]:
+    return {"txnAppId": batch.stream_id, "txnVersion": batch.number} if batch else {}
 
 
 LakeTable = FileTable | DeltaTable
@@ -146,8 +162,13 @@ class Lake:
         return FileTable(self.spark, self.path(layer, name), self.table_format)
 
     def store(self, *parts: str) -> TableStore:
-        """A group of Parquet tables that must change together."""
+        """Tables that must change together. They are Parquet in any lake, as Delta commits one table at a time."""
         return TableStore(self.spark, self.path(*parts))
 
     def checkpoint(self, layer: str, name: str) -> str:
         return self.path("checkpoints", layer, name)
+
+    def retired_folders(self) -> list[str]:
+        """Where files are kept that earlier runs wrote and that their tables no longer hold. Nothing reads them."""
+        root = Location(self.spark, self.root)
+        return [self.path(name) for depth in range(3) for name in root.names("*/" * depth + f"{RETIRED}/*")]

@@ -3,16 +3,10 @@
 from __future__ import annotations
 
 import uuid
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
-class FolderSize(NamedTuple):
-    n_files: int
-    n_bytes: int
-
-
 class Location:
     """A file or folder, accessed through Hadoop with the session's settings."""
 
@@ -20,7 +14,7 @@ class Location:
         self.spark = spark
         self.path = path.rstrip("/")
         self._to_path = parent._to_path if parent else getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._to_path(self.path)
+        self._path = self._to_path(self.path or "/")
         self._files = parent._files if parent else self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
@@ -45,29 +39,20 @@ class Location:
         return child
 
     def remove(self) -> None:
-        """Remove a uniquely named folder that the caller has just made."""
+        """Remove a uniquely named file or folder that this run has made."""
         self._files.delete(self._path, True)
 
     def move_to(self, target: Location) -> None:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"Could not move {self.path} to {target.path}")
 
-    def size(self) -> FolderSize:
-        """The files that Spark wrote into this folder, without its success marker."""
-        summary = self._files.getContentSummary(self._path)
-        return FolderSize(summary.getFileCount() - (self / "_SUCCESS").exists(), summary.getLength())
+    def set_modified(self, epoch_millis: int) -> None:
+        self._files.setTimes(self._path, epoch_millis, -1)
 
     def names(self, pattern: str) -> list[str]:
-        """The names in this folder that match a glob pattern, sorted."""
-        return [status.getPath().getName() for status in self._matches(pattern)]
-
-    def last_name(self, pattern: str) -> str | None:
-        """The last of ``names(pattern)``, without fetching the others."""
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if len(matches) else None
-
-    def _matches(self, pattern: str):
-        return self._files.globStatus(self._to_path(self._path, pattern)) or []
+        """The paths below this folder that match a glob pattern, sorted."""
+        matches, depth = self._files.globStatus(self._to_path(self._path, pattern)) or [], pattern.count("/") + 1
+        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in matches)
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)
@@ -76,12 +61,16 @@ class Location:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> bool:
-        """Make a new file appear in this folder, whole or not at all. False if the name is taken."""
-        draft, target = self / f".draft-{uuid.uuid4().hex}", self / name
-        stream = self._files.create(draft._path, False)
+    def write_bytes(self, content: bytes) -> None:
+        """Create this file, which must not exist."""
+        stream = self._files.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def publish_text(self, name: str, text: str) -> bool:
+        """Make a new file appear in this folder, whole or not at all. False if the name is taken."""
+        draft, target = self / f".draft-{uuid.uuid4().hex}", self / name
+        draft.write_bytes(text.encode())
         return not target.exists() and self._files.rename(draft._path, target._path)

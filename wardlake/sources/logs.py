@@ -13,6 +13,7 @@ from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, Tim
 from wardlake.functions.temporal import from_epoch_micros
 from wardlake.runtime import has_rows, small_frame
 from wardlake.sources.location import Location
+from wardlake.sources.store import Batch, Swap, TableStore
 from wardlake.spec import record
 
 MESSAGE_SCHEMA = record(
@@ -27,6 +28,8 @@ MESSAGE_ID = ["topic", "partition_no", "offset_no"]
 
 # ``monotonically_increasing_id`` keeps a row's number within its task in the lower 33 bits.
 _ROW_NUMBER_MASK = (1 << 33) - 1
+_MAX_TASKS = 1 << 22
+PARTITIONS_PER_TOPIC = 64
 
 
 @dataclass(frozen=True)
@@ -59,28 +62,29 @@ class FileLog:
         messages = reader.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True).parquet(self.path)
         return messages if topics is None else messages.where(F.col("topic").isin(*topics))
 
-    def publish(self, topic: str, messages: DataFrame) -> None:
-        """Add ``msg_key`` and ``msg_value`` rows to the topic's own folder, without a shuffle.
+    def publish(self, topic: str, messages: DataFrame, delivery_id: str | None = None) -> None:
+        """Append ``msg_key`` and ``msg_value`` rows to the topic's folder, without a shuffle or a look at the others.
 
-        Each writing task acts as one partition and continues that partition's offsets, so a topic
-        takes one publisher at a time.
+        The key decides the partition. Offsets rise from one call to the next, but are not consecutive. Repeating
+        the latest call under the same ``delivery_id`` adds nothing.
         """
-        folder = Location(self.spark, self.path) / topic
-        numbered = messages.withColumns(
-            {
-                "topic": F.lit(topic),
-                "partition_no": F.spark_partition_id(),
-                "offset_no": F.monotonically_increasing_id().bitwiseAND(_ROW_NUMBER_MASK),
-                "msg_time": _in_utc(F.current_timestamp()),
-            }
-        )
-        if folder.exists():
-            published = FileLog(self.spark, folder.path).read()
-            # One row per task of the widest write so far, however many messages there are.
-            ends = published.groupBy("partition_no").agg((F.max("offset_no") + 1).alias("end"))
-            continued = F.col("offset_no") + F.coalesce("end", F.lit(0))
-            numbered = numbered.join(F.broadcast(ends), "partition_no", "left").withColumn("offset_no", continued)
-        numbered.select(MESSAGE_SCHEMA.fieldNames()).write.parquet(folder.path, mode="append")
+        store = TableStore(self.spark, self.path, group=topic)
+        start = store.latest()
+        last_delivery, last_offset = start.batch or ("", -1)
+        if delivery_id == last_delivery:
+            return
+        row_number = F.monotonically_increasing_id().bitwiseAND(_ROW_NUMBER_MASK)
+        columns = {
+            "topic": F.lit(topic),
+            "partition_no": F.pmod(F.hash("msg_key"), F.lit(PARTITIONS_PER_TOPIC)),
+            "offset_no": last_offset + 1 + row_number * _MAX_TASKS + F.spark_partition_id(),
+            "msg_time": _in_utc(F.current_timestamp()),
+        }
+        draft = store.write(messages.withColumns(columns).select(MESSAGE_SCHEMA.fieldNames()))
+        if (end := store.scan(draft).select(F.max("offset_no")).first()[0]) is None:
+            store.abandon(draft)
+        else:
+            store.commit({topic: Swap(draft, retired=())}, Batch(delivery_id or "", end), start)
 
 
 @dataclass(frozen=True)
@@ -104,7 +108,8 @@ class KafkaLog:
         options = self.read_options(None) | {"subscribePattern": re.escape(topic)}
         return has_rows(self.spark.read.load(format="kafka", **options))
 
-    def publish(self, topic: str, messages: DataFrame) -> None:
+    def publish(self, topic: str, messages: DataFrame, delivery_id: str | None = None) -> None:
+        """Kafka takes messages at least once, so a repeated delivery shows as redeliveries."""
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
         records.write.save(format="kafka", mode="append", topic=topic, **self._connection)
 

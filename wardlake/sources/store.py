@@ -1,37 +1,37 @@
-"""Write-then-publish for plain Parquet tables.
+"""Tables in Spark's own layout, which can be changed together and exactly once per micro-batch.
 
-Spark's file writers cannot replace a table atomically, let alone several. Here every write goes to a
-new folder, and a small numbered *release* file names the folders that make up each table. Readers see
-one release, so a job that stops midway changes nothing, and a DataFrame keeps reading the version it
-was opened on. Published files are never changed or removed.
+A table is a folder that any reader can open, and it holds nothing but its current rows:
 
-    <root>/<table>/<write id>/part-*.parquet
-    <root>/_releases/<number>.json
+    <root>/<table>/[<column>=<value>/]part-*.parquet
+
+Spark writes new rows as a *draft* outside the table. One small pointer file then says which files come and go,
+and they are moved. A job that stops before the pointer is written has changed nothing. If it stops after that,
+whoever opens the tables next finishes the moves.
+
+A replaced file is deleted only if this run wrote it. Files of earlier runs are kept in ``<root>/_retired``.
 """
 
 from __future__ import annotations
 
 import json
+import posixpath
 import threading
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlake.runtime import concurrently, has_rows, small_frame
-from wardlake.sources.location import FolderSize, Location
+from wardlake.sources.location import Location
+from wardlake.sources.ranges import KEY_RANGE
 
-FILE_NAME = "_metadata.file_name"
-RELEASES = "_releases"
-UNPARTITIONED = ""
-PARTITION_FOLDER = "part"
+COMMIT_MARKER, RETIRED = "_SUCCESS", "_retired"
+RUN_ID = uuid.uuid4().hex[:12]
 
-_commit_lock = threading.Lock()
+_locks: dict[str, threading.RLock] = defaultdict(threading.RLock)
 
 
 class WriteConflict(RuntimeError):
@@ -45,54 +45,44 @@ class Batch(NamedTuple):
     number: int
 
 
-@dataclass(frozen=True)
-class TableFiles:
-    """Folders of data files, each mapped to the value of ``partition_by`` that its rows have.
-
-    ``superseded`` names single files in them that have been rewritten elsewhere and no longer count.
-    """
-
+class Layout(NamedTuple):
     schema: StructType
-    folders: Mapping[str, str] = field(default_factory=dict)
     partition_by: str | None = None
-    superseded: Sequence[str] = ()
-
-    def only(self, partitions: Iterable[str]) -> TableFiles:
-        wanted = set(partitions)
-        return replace(self, folders={path: value for path, value in self.folders.items() if value in wanted})
 
-    def as_table(self, schema: StructType) -> TableFiles:
-        """The same files as an unpartitioned table that shows only the columns of ``schema``."""
-        return TableFiles(schema, dict.fromkeys(self.folders, UNPARTITIONED))
-
-    def plus(self, added: TableFiles) -> TableFiles:
-        """Both sets of files. New columns are added at the end and read as null in older files."""
+    def plus(self, added: Layout) -> Layout:
+        """The layout after an append. New columns come last, and read as null in older files."""
         if added.partition_by != self.partition_by:
             raise ValueError(f"The table is partitioned by {self.partition_by}, not by {added.partition_by}")
         fields = {column.name: column for column in self.schema}
         for column in added.schema:
             if fields.setdefault(column.name, column).simpleString() != column.simpleString():
                 raise ValueError(f"Cannot append {column.simpleString()} to {fields[column.name].simpleString()}")
-        return replace(self, schema=StructType(list(fields.values())), folders={**self.folders, **added.folders})
+        return Layout(StructType(list(fields.values())), self.partition_by)
+
+
+class Draft(NamedTuple):
+    """Written rows that are no part of a table yet."""
+
+    folder: str
+    layout: Layout
+
 
-    def minus(self, retired: TableFiles) -> TableFiles:
-        if not retired.folders.keys() <= self.folders.keys():
-            raise WriteConflict("Another job has already replaced some of these files")
-        kept = {path: value for path, value in self.folders.items() if path not in retired.folders}
-        return replace(self, folders=kept)
+class Swap(NamedTuple):
+    """A table gains the files of ``draft`` and loses those in ``retired``, or all others if that is None."""
 
-    def without_files(self, names: Iterable[str]) -> TableFiles:
-        return replace(self, superseded=[*self.superseded, *names])
+    draft: Draft
+    retired: Sequence[str] | None = None
 
 
-@dataclass(frozen=True)
-class Release:
-    """One consistent version of all tables in a store, and the last micro-batch that went into it."""
+class Version(NamedTuple):
+    """The pointer. ``moves`` has the draft folder and the retired files of each table in the latest change."""
 
     number: int = 0
-    tables: Mapping[str, TableFiles] = field(default_factory=dict)
+    layouts: Mapping[str, Layout] = {}
+    moves: Mapping[str, tuple[str, Sequence[str]]] = {}
     batch: Batch | None = None
     file_format: str | None = None
+    run_id: str | None = None
 
     def contains(self, batch: Batch) -> bool:
         """Whether the batch is already stored. A stream with another checkpoint would repeat rows."""
@@ -100,156 +90,188 @@ class Release:
             raise WriteConflict("This table is fed by a stream with a different checkpoint")
         return self.batch is not None and self.batch.number >= batch.number
 
-    def to_json(self) -> str:
-        tables = {name: {**vars(files), "schema": files.schema.jsonValue()} for name, files in self.tables.items()}
-        return json.dumps({**vars(self), "tables": tables})
-
     @classmethod
-    def from_json(cls, text: str) -> Release:
-        saved = json.loads(text)
-        tables = {
-            name: TableFiles(**{**files, "schema": StructType.fromJson(files["schema"])})
-            for name, files in saved["tables"].items()
-        }
-        return cls(saved["number"], tables, saved["batch"] and Batch(*saved["batch"]), saved["file_format"])
+    def parse(cls, text: str) -> Version:
+        saved = cls(**json.loads(text))
+        layouts = {name: Layout(StructType.fromJson(schema), by) for name, (schema, by) in saved.layouts.items()}
+        return saved._replace(layouts=layouts, batch=saved.batch and Batch(*saved.batch))
 
 
 class TableStore:
-    """Tables under one root that change together."""
+    """The tables under ``root`` that share the pointer called ``group``. They take one writing process at a time."""
 
     def __init__(
-        self, spark: SparkSession, root: str, file_format: str = "parquet", options: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        file_format: str = "parquet",
+        options: Mapping[str, str] | None = None,
+        group: str = "tables",
     ):
         self.spark = spark
         self.root = Location(spark, root)
         self.file_format = file_format
         self.options = dict(options or {})
-        self._releases = self.root / RELEASES
-        self._seen: Release | None = None
-
-    def latest(self) -> Release:
-        """The newest release. The folder is listed only if there is one that this object has not seen."""
-        if self._seen is None or (self._releases / _release_name(self._seen.number + 1)).exists():
-            name = self._releases.last_name("[0-9]*.json")
-            self._seen = Release.from_json((self._releases / name).read_text()) if name else Release()
-        return self._seen
-
-    def _latest_in_own_format(self) -> Release:
-        release = self.latest()
-        if release.file_format not in (None, self.file_format):
-            raise ValueError(f"{self.root.path} holds {release.file_format} files, not {self.file_format}")
-        return release
+        self._work = self.root / f"_work/{group}"
+        self._lock = _locks[self._work.uri]
+        self._seen = Version()
+
+    def latest(self) -> Version:
+        """The current version, after finishing its moves if its writer could not."""
+        with self._lock:
+            if (version := self._pointer()) is not self._seen:
+                if version.file_format not in (None, self.file_format):
+                    raise ValueError(f"{self.root.path} holds {version.file_format} files, not {self.file_format}")
+                self._finish(version)
+            return self._seen
+
+    def is_settled(self) -> bool:
+        """Whether the latest change is complete. Unlike ``latest``, this never touches a file."""
+        return not any((self._work / folder).exists() for folder, _ in self._pointer().moves.values())
 
     def has(self, name: str) -> bool:
-        return name in self.latest().tables
-
-    def files(self, name: str, schema: StructType | None = None) -> TableFiles:
-        """The files of a table. With ``schema``, a table that does not exist counts as empty."""
-        if files := self._latest_in_own_format().tables.get(name):
-            return files
-        if schema is None:
-            raise FileNotFoundError(f"No table {name} has been published in {self.root.path}")
-        return TableFiles(schema)
-
-    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        return self.scan(self.files(name, schema))
-
-    def scan(self, files: TableFiles) -> DataFrame:
-        """Read written files, whether or not they have been published."""
-        if not files.folders:
-            return small_frame(self.spark, [], files.schema)
-        rows = self.spark.read.load(self.paths(files), self.file_format, files.schema, **self.options)
-        return rows.where(~F.col(FILE_NAME).isin(*files.superseded)) if files.superseded else rows
-
-    def paths(self, files: TableFiles) -> list[str]:
-        return [folder if ":/" in folder else f"{self.root.path}/{folder}" for folder in files.folders]
-
-    def sizes(self, files: TableFiles) -> list[FolderSize]:
-        return [Location(self.spark, path).size() for path in self.paths(files)]
-
-    def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> TableFiles:
-        """Write rows to a new folder, where no reader sees them until they are committed."""
-        return self._write(_new_folder(name), rows, partition_by)
-
-    def write_unless_empty(self, name: str, rows: DataFrame, partition_by: str | None = None) -> TableFiles:
-        """Like ``write``, but leave no files behind if there are no rows. The rows are computed once."""
-        folder = _new_folder(name)
-        files = self._write(folder, rows, partition_by)
-        if has_rows(self.scan(files)):
-            return files
-        (self.root / folder).remove()
-        return replace(files, folders={})
-
-    def _write(self, folder: str, rows: DataFrame, partition_by: str | None) -> TableFiles:
-        target = self.root / folder
-        if partition_by is None:
-            rows.write.save(target.path, self.file_format, **self.options)
-            return TableFiles(rows.schema, {folder: UNPARTITIONED})
-        if PARTITION_FOLDER in map(str.lower, rows.columns):
-            raise ValueError(f"A partitioned table cannot have a column called {PARTITION_FOLDER}")
-        labelled = rows.withColumn(PARTITION_FOLDER, F.col(partition_by))
-        labelled.write.save(target.path, self.file_format, partitionBy=PARTITION_FOLDER, **self.options)
-        children = target.names(f"{PARTITION_FOLDER}=*")
-        folders = {f"{folder}/{child}": unquote(child.partition("=")[2]) for child in children}
-        return TableFiles(rows.schema, folders, partition_by)
-
-    def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, TableFiles]:
-        return dict(zip(tables, concurrently(self.spark, lambda name: self.write(name, tables[name]), tables)))
-
-    def existing_files(self, path: str, schema: StructType) -> TableFiles:
-        """Files outside the store, to be published as a table without copying them."""
-        return TableFiles(schema, {Location(self.spark, path).uri: UNPARTITIONED})
-
-    def commit(
-        self,
-        replace: Mapping[str, TableFiles] | None = None,
-        append: Mapping[str, TableFiles] | None = None,
-        retire: Mapping[str, TableFiles] | None = None,
-        batch: Batch | None = None,
-        based_on: Release | None = None,
-    ) -> None:
-        """Publish, in one step, tables that are replaced, files they gain and files they lose.
-
-        A change that was computed from the release ``based_on`` is refused if there is a newer one.
-        """
-        with _commit_lock:
-            while True:
-                current = self._latest_in_own_format()
-                if based_on is not None and based_on.number != current.number:
-                    raise WriteConflict(f"The tables in {self.root.path} changed while this job ran")
-                tables = {**current.tables, **(replace or {})}
-                for name, files in (retire or {}).items():
-                    tables[name] = tables[name].minus(files)
-                for name, files in (append or {}).items():
-                    tables[name] = tables[name].plus(files) if name in tables else files
-                release = Release(current.number + 1, tables, batch or current.batch, self.file_format)
-                if self._releases.publish_text(_release_name(release.number), release.to_json()):
-                    self._seen = release
-                    return
-                if self.latest().number == current.number:
-                    raise OSError(f"Could not publish a release in {self.root.path}")
-
-    def replace(self, tables: Mapping[str, DataFrame], batch: Batch | None = None) -> None:
+        return name in self.latest().layouts
+
+    def layout(self, name: str) -> Layout:
+        if layout := self.latest().layouts.get(name):
+            return layout
+        raise FileNotFoundError(f"There is no table at {self.root.path}/{name}")
+
+    def files(self, name: str, partitions: Iterable[str] | None = None) -> list[str]:
+        """The data files of a table, or of some of its partitions, relative to its folder."""
+        if not (layout := self.latest().layouts.get(name)):
+            return []
+        if partitions is None:
+            return _data_files(self.root / name, layout)
+        return [file for value in partitions for file in _data_files(self.root / name, layout, value)]
+
+    def read(self, name: str, schema: StructType | None = None, files: Collection[str] | None = None) -> DataFrame:
+        """A table's rows, or those in some of its files. With ``schema``, an absent table counts as empty."""
+        if schema is not None and not self.has(name):
+            return small_frame(self.spark, [], schema)
+        return self._load(self.root / name, self.layout(name), files)
+
+    def scan(self, draft: Draft) -> DataFrame:
+        """The rows of a draft. They cannot be read this way once it is committed."""
+        return self._load(self._work / draft.folder, draft.layout, None)
+
+    def draft_files(self, draft: Draft) -> list[Location]:
+        folder = self._work / draft.folder
+        return [folder / file for file in _data_files(folder, draft.layout)]
+
+    def write(self, rows: DataFrame, partition_by: str | None = None) -> Draft:
+        draft = Draft(_draft_name(), Layout(rows.schema, partition_by))
+        rows.write.save((self._work / draft.folder).path, self.file_format, partitionBy=partition_by, **self.options)
+        return draft
+
+    def write_all(self, tables: Mapping[str, DataFrame], partition_by: str | None = None) -> dict[str, Draft]:
+        return dict(zip(tables, concurrently(self.spark, lambda rows: self.write(rows, partition_by), tables.values())))
+
+    def is_empty(self, draft: Draft) -> bool:
+        """For no rows, Spark writes one file with the schema, or none if they are partitioned."""
+        n_files = len(_data_files(self._work / draft.folder, draft.layout))
+        return n_files == 0 or (n_files == 1 and not draft.layout.partition_by and not has_rows(self.scan(draft)))
+
+    def abandon(self, draft: Draft) -> None:
+        (self._work / draft.folder).remove()
+
+    def commit(self, swaps: Mapping[str, Swap], batch: Batch | None = None, based_on: Version | None = None) -> None:
+        """Change several tables in one step. A change that is ``based_on`` an outdated version is refused."""
+        with self._lock:
+            current = self.latest()
+            layouts, moves = dict(current.layouts), {}
+            for name, (draft, retired) in swaps.items():
+                is_whole = retired is None or name not in layouts
+                if name not in layouts and retired is not None and _any_files(self.root / name):
+                    raise WriteConflict(f"{self.root.path}/{name} holds files that another program wrote")
+                layouts[name] = draft.layout if is_whole else layouts[name].plus(draft.layout)
+                moves[name] = draft.folder, _any_files(self.root / name) if retired is None else list(retired)
+            version = Version(current.number + 1, layouts, moves, batch or current.batch, self.file_format, RUN_ID)
+            is_current = (based_on or current).number == current.number and all(
+                (self.root / f"{name}/{file}").exists() for name, swap in swaps.items() for file in swap.retired or ()
+            )
+            text = json.dumps(version._asdict(), default=StructType.jsonValue)
+            if not (is_current and self._work.publish_text(_pointer_name(version), text)):
+                raise WriteConflict(f"The tables in {self.root.path} changed while this job ran")
+            self._finish(version)
+            if current.number:
+                self._discard(self._work / _pointer_name(current), current.run_id == RUN_ID)
+
+    def replace(self, tables: Mapping[str, DataFrame], partition_by: str | None = None) -> None:
         """Replace several tables together."""
-        self.commit(replace=self.write_all(tables), batch=batch)
+        self.commit({name: Swap(draft) for name, draft in self.write_all(tables, partition_by).items()})
+
+    def clear(self, names: Iterable[str]) -> None:
+        """Leave the tables without files."""
+        swaps = {name: Swap(Draft(_draft_name(), self.layout(name))) for name in names}
+        for swap in swaps.values():
+            (self._work / swap.draft.folder).make_folder()
+        self.commit(swaps)
 
     def create_absent(self, schemas: Mapping[str, StructType]) -> None:
         """Create each table that the store lacks, empty. Existing tables stay as they are."""
-        start = self.latest()
-        if absent := {name: TableFiles(schema) for name, schema in schemas.items() if name not in start.tables}:
-            self.commit(replace=absent, based_on=start)
-
-    def unused_folders(self) -> list[str]:
-        """Folders that the newest release does not use. Once no job reads or writes them, they can go."""
-        tables = self.latest().tables
-        used = {"/".join(folder.split("/")[:2]) for files in tables.values() for folder in files.folders}
-        written = [f"{name}/{child}" for name in tables for child in (self.root / name).names("*")]
-        return [f"{self.root.path}/{folder}" for folder in written if folder not in used]
-
-
-def _new_folder(table: str) -> str:
-    return f"{table}/{uuid.uuid4().hex}"
-
-
-def _release_name(number: int) -> str:
-    return f"{number:012d}.json"
+        if absent := {name: schema for name, schema in schemas.items() if not self.has(name)}:
+            self.replace({name: small_frame(self.spark, [], schema) for name, schema in absent.items()})
+
+    def _load(self, folder: Location, layout: Layout, files: Collection[str] | None) -> DataFrame:
+        if files is not None and not files:
+            return small_frame(self.spark, [], layout.schema).drop(KEY_RANGE)
+        paths = [folder.path] if files is None else [f"{folder.path}/{file}" for file in files]
+        rows = self.spark.read.load(paths, self.file_format, layout.schema, basePath=folder.path, **self.options)
+        return rows.drop(KEY_RANGE)
+
+    def _pointer(self) -> Version:
+        names = self._work.names("*.json")
+        if not names or names[-1] == _pointer_name(self._seen):
+            return self._seen
+        return Version.parse((self._work / names[-1]).read_text())
+
+    def _finish(self, version: Version) -> None:
+        """Make the moves that are still open. File names are never reused, so repeating this does no harm."""
+        for name, (folder, retired) in version.moves.items():
+            table, draft = self.root / name, self._work / folder
+            if not draft.exists():
+                continue
+            own = {file for file in retired if posixpath.basename(file).startswith(f"part-{RUN_ID}-")}
+            _move(table, self.root / f"{RETIRED}/{name}/{folder}", {file: file for file in retired if file not in own})
+            for file in own:
+                (table / file).remove()
+            added = _data_files(draft, version.layouts[name])
+            _move(draft, table, {file: f"part-{version.run_id}-".join(file.rsplit("part-", 1)) for file in added})
+            if not (table / COMMIT_MARKER).exists():
+                (table / COMMIT_MARKER).write_bytes(b"")
+            self._discard(draft, version.run_id == RUN_ID)
+        self._seen = version
+
+    def _discard(self, spent: Location, is_own: bool) -> None:
+        """Clear an old pointer or an emptied draft folder out of the way."""
+        if is_own:
+            spent.remove()
+        else:
+            _move(self._work, self._work / "spent", dict.fromkeys([name := posixpath.basename(spent.path)], name))
+
+
+def _data_files(folder: Location, layout: Layout, partition: str = "*") -> list[str]:
+    return folder.names(f"{layout.partition_by}={partition}/part-*" if layout.partition_by else "part-*")
+
+
+def _any_files(folder: Location) -> list[str]:
+    """What Spark has written into a table's folder, under whatever layout."""
+    return folder.names("part-*") + folder.names("*=*/part-*")
+
+
+def _move(source: Location, target: Location, renamed: Mapping[str, str]) -> None:
+    """Move those of the files that are still in ``source``."""
+    for folder in {posixpath.dirname(file) for file in renamed.values()}:
+        (target / folder).make_folder()
+    for old, new in renamed.items():
+        if (file := source / old).exists():
+            file.move_to(target / new)
+
+
+def _draft_name() -> str:
+    return f"draft-{uuid.uuid4().hex}"
+
+
+def _pointer_name(version: Version) -> str:
+    return f"{version.number:012d}.json"

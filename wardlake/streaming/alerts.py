@@ -15,19 +15,14 @@ from wardlake.operators.changes import decoded
 from wardlake.operators.envelopes import mentioning
 from wardlake.operators.joins import Dimension, lookup
 from wardlake.operators.layers import after_images
-from wardlake.runtime import persisted
+from wardlake.runtime import concurrently, persisted
 from wardlake.sources.lake import GOLD, Lake
 from wardlake.sources.logs import no_messages
+from wardlake.sources.ranges import near_keys
 from wardlake.sources.store import Batch
 from wardlake.spec import TableSpec
 from wardlake.streaming.runner import Streams
 
-# Up to this many alerts, a batch's ids go into a filter that a database's index or a file's statistics can use.
-MAX_LISTED_IDS = 1_000
-
-# Up to this many, which is 8 MB per column, they are broadcast.
-MAX_BROADCAST_IDS = 1_000_000
-
 
 @dataclass(frozen=True)
 class AbnormalAlerts:
@@ -51,7 +46,7 @@ class AbnormalAlerts:
                 target.append(self._with_details(findings), batch)
 
         rows = self._findings(streams.log.stream([self.results.topic]))
-        return streams.start(rows, "_".join(self.PLACE), streams.lake.checkpoint(*self.PLACE), write)
+        return streams.start(rows, "_".join(self.PLACE), streams.lake.checkpoint(*self.PLACE), write, [target])
 
     def read(self, lake: Lake) -> DataFrame:
         findings = self._findings(no_messages(lake.spark)).schema
@@ -64,16 +59,12 @@ class AbnormalAlerts:
         return abnormal.select("partition_no", "offset_no", *decoded(self.results, self.RESULT_COLUMNS))
 
     def _with_details(self, findings: DataFrame) -> DataFrame:
-        """A usual batch is tiny next to the source tables, which are then filtered instead of shuffled."""
-        n_alerts = findings.count()
-
-        def details(table: TableSpec, columns: tuple[str, ...]) -> Dimension:
-            rows, ids = self.read_source(table).select(table.key, *columns), findings.select(table.key).dropna()
-            if n_alerts <= MAX_LISTED_IDS:
-                rows = rows.where(F.col(table.key).isin({key for (key,) in ids.collect()}))
-            elif n_alerts <= MAX_BROADCAST_IDS:
-                rows = rows.join(F.broadcast(ids), table.key, "left_semi")
-            return Dimension(rows, [table.key])
-
-        joined = lookup(findings, *(details(*source) for source in self.DETAILS), spread_by=["offset_no"])
+        """Only the stretches of the source tables that hold the batch's ids are read."""
+
+        def details(source: tuple[TableSpec, tuple[str, ...]]) -> Dimension:
+            table, columns = source
+            rows = self.read_source(table).where(near_keys(findings, table.key))
+            return Dimension(rows.select(table.key, *columns), [table.key])
+
+        joined = lookup(findings, *concurrently(findings.sparkSession, details, self.DETAILS), spread_by=["offset_no"])
         return joined.select(*findings.columns, *(name for _, columns in self.DETAILS for name in columns))

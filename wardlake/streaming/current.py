@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,15 +15,16 @@ from wardlake.functions.temporal import date_or_today
 from wardlake.operators.changes import ARRIVAL, decoded, is_live, lowest_per_group, newest_first
 from wardlake.operators.envelopes import events
 from wardlake.operators.layers import bronze_columns, rule_columns
-from wardlake.runtime import concurrently, estimated_bytes, union_all
-from wardlake.sources.lake import Lake
+from wardlake.runtime import concurrently, persisted, stage
+from wardlake.sources.lake import Lake, LakeTable
 from wardlake.sources.logs import no_messages
-from wardlake.sources.store import Batch, TableFiles, TableStore
+from wardlake.sources.ranges import KEY_RANGE, by_key_range, ranges_of
+from wardlake.sources.store import Batch
 from wardlake.spec import TableSpec
 from wardlake.streaming.runner import Streams
 
 CURRENT = "current"
-_MERGED, _PENDING, _COUNTS = "merged", "pending", "counts"
+_POSITION = ["lsn", *ARRIVAL]
 
 
 @dataclass(frozen=True)
@@ -35,11 +37,13 @@ class View:
 
     @classmethod
     def of_columns(cls, table: TableSpec, columns: Sequence[str] | None = None) -> View:
-        return cls(table, columns or table.columns, lambda: F.struct(*decoded(table, columns)))
+        """The key and the named columns, by default all."""
+        columns = list(dict.fromkeys([table.key, *columns])) if columns else table.columns
+        return cls(table, columns, lambda: F.struct(*decoded(table, columns)))
 
     @classmethod
     def of_rule(cls, table: TableSpec, run_date: date | None = None) -> View:
-        """The silver columns of the rows whose last change meets the table's rule."""
+        """The silver columns, which must include the key, of the rows whose last change meets the table's rule."""
 
         def build() -> Column:
             row, day = F.struct(*bronze_columns(F.col("image"), table, table.rule.inputs)), date_or_today(run_date)
@@ -48,120 +52,119 @@ class View:
         return cls(table, table.rule.inputs, build)
 
 
-class CurrentTable:
-    """The last change of every row, stored as ``row_id``, its place in the log and the struct ``row``.
+class Merge(NamedTuple):
+    """What a batch does to a current table, before it is stored.
+
+    ``moves`` has the key of each row that gets a newer change, its ``old`` and its new ``row``, and that change's
+    place in the log. ``ranges`` are the partitions concerned.
+    """
+
+    moves: DataFrame
+    ranges: list[str]
+
+    def signed_rows(self) -> DataFrame:
+        """The rows that leave the table with ``sign`` -1, and those that enter it with 1."""
+        signed = self.moves.selectExpr("stack(2, old, -1L, row, 1L) AS (row, sign)")
+        return signed.where("row IS NOT NULL").select("row.*", "sign")
 
-    A row that was deleted or left the view keeps an empty marker, so that an older change arriving late
-    cannot bring it back.
 
-    Rewriting a large table for every small batch would cost far more than the batch. Batches are
-    therefore set aside as *pending* until they amount to ``rewrite_share`` of the table, and readers
-    lay them over the merged rows. What is written then grows with the changes, not with the table.
+class CurrentTable:
+    """The lake table ``current/<name>``: the rows that are in a view now, with the log position of each.
+
+    It is stored by key range, and a batch reads and replaces only the ranges that it has changes for. The keys
+    of rows that were deleted or left the view are kept in ``current/<name>_removed``, so that an older change
+    which arrives late cannot bring them back.
     """
 
-    def __init__(self, store: TableStore, view: View, rewrite_share: float = 0.1, max_pending_batches: int = 64):
-        self.store = store
-        self.view = view
-        self.rewrite_share = rewrite_share
-        self.max_pending_batches = max_pending_batches
+    def __init__(self, lake: Lake, name: str, view: View):
+        self.name, self.view, self.key = name, view, view.table.key
+        self.rows, self.removed = lake.table(CURRENT, name), lake.table(CURRENT, f"{name}_removed")
+        self._nothing = self.entries(no_messages(lake.spark))
 
     @classmethod
     def of(cls, lake: Lake, table: TableSpec) -> CurrentTable:
         """The lake's current copy of a whole table."""
-        return cls(lake.store(CURRENT, table.name), View.of_columns(table))
+        return cls(lake, table.name, View.of_columns(table))
 
-    def start(self, streams: Streams, name: str) -> StreamingQuery:
+    def start(self, streams: Streams) -> StreamingQuery:
         entries = self.entries(streams.log.stream([self.view.table.topic]))
-        return streams.start(entries, f"{CURRENT}_{name}", streams.lake.checkpoint(CURRENT, name), self.merge)
+        return streams.start(entries, f"{CURRENT}_{self.name}", streams.lake.checkpoint(CURRENT, self.name), self.merge)
 
     def entries(self, messages: DataFrame) -> DataFrame:
-        """The events among the messages, in the stored form."""
+        """The events among the messages: their key, their place in the log and the ``row`` that they leave."""
         row = F.when(is_live(), self.view.build()).alias("row")
-        return events(messages, [self.view.table], self.view.reads).select("row_id", "lsn", *ARRIVAL, row)
-
-    def read(self) -> DataFrame:
-        """The rows that are in the view now, each with the ``lsn`` of its last change."""
-        if not self.store.has(_MERGED):
-            latest = self.entries(no_messages(self.store.spark))
-        elif self.store.files(_PENDING).folders:
-            latest = _overlay(self.store.read(_MERGED), self.store.read(_PENDING))
-        else:
-            latest = self.store.read(_MERGED)
-        return latest.where(F.col("row").isNotNull()).select("row.*", "lsn")
+        found = events(messages, [self.view.table], self.view.reads)
+        return found.select(F.col("row_id").alias(self.key), *_POSITION, row)
+
+    def read(self, ranges: Sequence[str] | None = None) -> DataFrame:
+        """The rows, or those of some key ranges, each with the ``lsn`` of its last change."""
+        schema = _live(self._nothing).schema
+        rows = self.rows.read(schema) if ranges is None else self.rows.read_partitions(KEY_RANGE, ranges, schema)
+        return rows.drop(*ARRIVAL)
 
     def merge(self, entries: DataFrame, batch: Batch) -> None:
-        """Take in one batch. A batch that has been taken in before changes nothing."""
-        start = self.store.latest()
-        if start.contains(batch):
-            return
-        fresh = self.store.write_unless_empty(_PENDING, _newest(entries))
-        if fresh.folders:
-            self.store.commit(replace=self._next_tables(fresh), batch=batch, based_on=start)
-
-    def merge_pending(self) -> None:
-        """Merge what has been set aside, however little. Call it while the stream is stopped."""
-        start = self.store.latest()
-        if _PENDING in start.tables and start.tables[_PENDING].folders:
-            self.store.commit(replace=self._merged_with(start.tables[_PENDING]), based_on=start)
-
-    def _merged_with(self, pending: TableFiles) -> dict[str, TableFiles]:
-        rows = _newest(self.store.read(_MERGED), self.store.scan(pending))
-        return {_MERGED: self.store.write(_MERGED, rows), _PENDING: TableFiles(pending.schema)}
-
-    def _next_tables(self, fresh: TableFiles) -> dict[str, TableFiles]:
-        store = self.store
-        if not store.has(_MERGED):
-            return {_MERGED: fresh, _PENDING: TableFiles(fresh.schema)}
-        pending = store.files(_PENDING).plus(fresh)
-        if estimated_bytes(store.scan(pending)) >= self.rewrite_share * estimated_bytes(store.read(_MERGED)):
-            return self._merged_with(pending)
-        return {_PENDING: self._fold(pending) if len(pending.folders) > self.max_pending_batches else pending}
-
-    def _fold(self, pending: TableFiles) -> TableFiles:
-        """Merge the smaller half of the pending batches into one, so that readers open few folders."""
-        by_size = sorted(zip((size.n_bytes for size in self.store.sizes(pending)), pending.folders.items()))
-        small = TableFiles(pending.schema, dict(folder for _, folder in by_size[: len(by_size) // 2 + 1]))
-        return pending.minus(small).plus(self.store.write(_PENDING, _newest(self.store.scan(small))))
+        """Take in one batch. Taking it in again changes nothing."""
+        self.store(self.compare(entries), batch)
+
+    def compare(self, entries: DataFrame) -> Merge:
+        """Find the entries that outrank what is stored for their key."""
+        with persisted(self._newest(entries)) as arrived:
+            ranges = ranges_of(arrived, self.key)
+            live, removed = self._stored(ranges)
+            row = F.struct(*self._nothing.schema["row"].dataType.names).alias("row")
+            stored = live.select(self.key, *_POSITION, row).unionByName(removed, allowMissingColumns=True)
+            # After a crash between the two tables a key is in both, and its entry has to move it once more.
+            known = stored.join(arrived, self.key, "left_semi").groupBy(self.key)
+            ranks = F.min(newest_first()).alias("best"), F.max(newest_first()).alias("worst")
+            before = known.agg(F.min_by("row", newest_first()).alias("old"), *ranks)
+            wins = F.col("best").isNull() | ((newest_first() <= F.col("best")) & (newest_first() < F.col("worst")))
+            return Merge(stage(arrived.join(before, self.key, "left").where(wins).drop("best", "worst"), "moves"), ranges)
+
+    def store(self, merge: Merge, batch: Batch) -> None:
+        """Replace the key ranges in which either table changes."""
+        moves, spark = merge.moves, merge.moves.sparkSession
+
+        def replace(table: LakeTable, stored: DataFrame, entering: DataFrame) -> None:
+            rows = stored.join(moves, self.key, "left_anti").select(entering.columns).union(entering)
+            table.replace_partitions(by_key_range(rows, self.key), KEY_RANGE, merge.ranges, batch)
+
+        parts = zip((self.rows, self.removed), self._stored(merge.ranges), (_live(moves), self._gone(moves)))
+        concurrently(spark, lambda part: replace(*part), parts)
+
+    def _stored(self, ranges: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        live = self.rows.read_partitions(KEY_RANGE, ranges, _live(self._nothing).schema)
+        return live, self.removed.read_partitions(KEY_RANGE, ranges, self._gone(self._nothing).schema)
+
+    def _newest(self, entries: DataFrame) -> DataFrame:
+        return lowest_per_group(entries, [self.key], newest_first(), [*_POSITION, "row"])
+
+    def _gone(self, entries: DataFrame) -> DataFrame:
+        return entries.where("row IS NULL").select(self.key, *_POSITION)
 
 
 class CurrentCounts(CurrentTable):
-    """A current table that also keeps how many rows have each combination of the view's columns.
+    """A current table that also keeps ``current/<name>_counts``: the rows per combination of the view's columns.
 
-    A batch moves only the rows it touches from their old group to their new one, and the counts are
-    published together with the rows.
+    A batch moves only the rows it touches from their old group to their new one. The counts are stored first,
+    with the batch's number, while the rows still say what the old groups were.
     """
 
+    def __init__(self, lake: Lake, name: str, view: View):
+        super().__init__(lake, name, view)
+        self._counts = lake.table(CURRENT, f"{name}_counts")
+
     def counts(self) -> DataFrame:
         """The view's columns and ``n_rows``, for the groups that have rows."""
-        if not self.store.has(_COUNTS):
-            return self.read().withColumnRenamed("lsn", "n_rows")
-        return self.store.read(_COUNTS).select("row.*", "n_rows")
-
-    def _next_tables(self, fresh: TableFiles) -> dict[str, TableFiles]:
-        steps = [super()._next_tables, self._next_counts]
-        rows, counts = concurrently(self.store.spark, lambda step: step(fresh), steps)
-        return {**rows, _COUNTS: counts}
-
-    def _next_counts(self, fresh: TableFiles) -> TableFiles:
-        store, arrived = self.store, self.store.scan(fresh)
-        stored = store.scan(store.files(_MERGED, fresh.schema).plus(store.files(_PENDING, fresh.schema)))
-        touched = stored.join(arrived, "row_id", "left_semi").withColumn("stored_rank", newest_first())
-        moves = (
-            touched.unionByName(arrived, allowMissingColumns=True)
-            .groupBy("row_id")
-            .agg(F.min_by("row", "stored_rank").alias("old"), F.min_by("row", newest_first()).alias("new"))
-            .selectExpr("stack(2, old, -1L, new, 1L) AS (row, n_rows)")
-            .where(F.col("row").isNotNull())
-        )
-        groups = moves.unionByName(store.read(_COUNTS, moves.schema)).groupBy("row")
-        return store.write(_COUNTS, groups.agg(F.sum("n_rows").alias("n_rows")).where("n_rows > 0"))
-
-
-def _newest(*entries: DataFrame) -> DataFrame:
-    return lowest_per_group(union_all(entries), ["row_id"], newest_first(), ["lsn", *ARRIVAL, "row"])
-
-
-def _overlay(merged: DataFrame, pending: DataFrame) -> DataFrame:
-    """``_newest(merged, pending)``, aggregating only the rows that ``pending`` touches."""
-    touched = merged.join(pending, "row_id", "left_semi")
-    return merged.join(pending, "row_id", "left_anti").unionByName(_newest(touched, pending))
+        nothing = self._nothing.select("row.*", F.col("lsn").alias("n_rows")).drop(self.key)
+        return self._counts.read(nothing.schema)
+
+    def store(self, merge: Merge, batch: Batch) -> None:
+        if merge.ranges:
+            terms = self.counts().union(merge.signed_rows().drop(self.key))
+            sums = terms.groupBy(terms.columns[:-1]).agg(F.sum("n_rows").alias("n_rows"))
+            self._counts.replace(sums.where("n_rows > 0"), batch=batch)
+        super().store(merge, batch)
+
+
+def _live(entries: DataFrame) -> DataFrame:
+    return entries.where("row IS NOT NULL").select("row.*", *_POSITION)

@@ -3,72 +3,89 @@
 from __future__ import annotations
 
 import functools
-import re
+import itertools
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from wardlake.functions.values import named
 from wardlake.operators.envelopes import UNTYPED_IMAGE, value_text
 from wardlake.operators.layers import ARRIVAL_DAY, ARRIVAL_MONTH, after_images, bronze_columns, bronze_schema
 from wardlake.runtime import persisted
 from wardlake.sources.lake import BRONZE, LakeTable
-from wardlake.sources.store import PARTITION_FOLDER, Batch
+from wardlake.sources.ranges import KEY_RANGE
+from wardlake.sources.store import Batch
 from wardlake.spec import TableSpec, record
 from wardlake.streaming.layers import checkpoint_for, output_name
 from wardlake.streaming.runner import Streams
 
-# More new fields than this in one batch means that a source uses data as field names; the stream fails.
-MAX_NEW_FIELDS = 10_000
+# A source that sends more new fields than this uses data as names. The further ones are kept in ``SURPLUS``.
+MAX_ADDED_COLUMNS = 1000
+SURPLUS = "surplus_fields"
 
-_FIELD_NAME = "field_name"
-_ESCAPED = "field_hex_"
-_RESERVED = ("op", PARTITION_FOLDER, ARRIVAL_DAY, ARRIVAL_MONTH)
+_FIELD_NAME, _UNKNOWN = "field_name", "_unknown"
+_RESERVED = (ARRIVAL_DAY, ARRIVAL_MONTH, KEY_RANGE, SURPLUS, _UNKNOWN)
 
 
-def column_for(field_name: str) -> str:
-    """The column that stores a field.
+def start_evolving_bronze(streams: Streams, table: TableSpec, partition_by: str | None = None) -> StreamingQuery:
+    """Feed a bronze table that keeps unknown fields. Files written earlier read null in new columns.
 
-    Column names ignore case and may not repeat those that bronze adds itself, so such a name, or one that
-    is not plain lower case, is stored in hexadecimal. The field's own name is kept in the column's metadata.
+    A column has the name of its field. Only if that is empty or, ignoring case, taken does it get a number
+    as well; the column's metadata always has the field's own name.
     """
-    is_plain = re.fullmatch("[a-z][a-z0-9_]*", field_name) and not field_name.startswith(_ESCAPED)
-    return field_name if is_plain and field_name not in _RESERVED else _ESCAPED + field_name.encode().hex()
-
-
-def start_evolving_bronze(streams: Streams, table: TableSpec, partition_by: str | None = None) -> StreamingQuery:
-    """Feed a bronze table that keeps unknown fields. Files written earlier read null in new columns."""
     every_field = F.from_json(value_text(), record(after=UNTYPED_IMAGE))["after"]
     rows = after_images(streams.log.stream([table.topic]), table, table.columns).select(
         "op",
         *bronze_columns(F.col("image"), table, table.columns),
         *([partition_by] if partition_by else []),
-        F.filter(F.map_entries(every_field), lambda entry: ~entry["key"].isin(table.columns)).alias("_unknown"),
+        F.filter(F.map_entries(every_field), lambda entry: ~entry["key"].isin(table.columns)).alias(_UNKNOWN),
     )
     target = streams.lake.table(BRONZE, table.name)
-    checkpoint = checkpoint_for(streams.lake, BRONZE, table, target)
+    checkpoint = checkpoint_for(streams.lake, BRONZE, table.name, target)
     write = functools.partial(_append_widened, target, partition_by)
-    return streams.start(rows, output_name(BRONZE, table), checkpoint, write)
+    return streams.start(rows, output_name(BRONZE, table), checkpoint, write, [target])
 
 
 def _append_widened(target: LakeTable, partition_by: str | None, rows: DataFrame, batch: Batch) -> None:
-    def stored(name: str) -> Column:
-        values = F.filter("_unknown", lambda entry: entry["key"] == name)["value"]
-        return F.try_element_at(values, F.lit(-1)).alias(column_for(name), metadata={_FIELD_NAME: name})
+    def value_of(field: Column | str) -> Column:
+        return F.try_element_at(F.filter(_UNKNOWN, lambda entry: entry["key"] == field)["value"], F.lit(-1))
 
+    columns = _added(target.read(rows.schema).schema)
     with persisted(rows):
-        found = rows.select(F.explode("_unknown.key")).distinct().limit(MAX_NEW_FIELDS + 1).collect()
-        if len(found) > MAX_NEW_FIELDS:
-            raise ValueError(f"A batch for {target.location.path} has more than {MAX_NEW_FIELDS} unknown fields")
-        widened = rows.select("*", *(stored(name) for (name,) in sorted(found))).drop("_unknown")
-        target.append(widened, batch, partition_by)
+        fields = rows.select(F.explode(f"{_UNKNOWN}.key").alias("name")).where(~F.col("name").isin(list(columns)))
+        room = max(0, MAX_ADDED_COLUMNS - len(columns))
+        new = [name for (name,) in fields.distinct().orderBy("name").take(room + 1)]
+        for field in new[:room]:
+            columns[field] = _free_name(field, [*rows.columns, *_RESERVED, *columns.values()])
+        added = [value_of(field).alias(name, metadata={_FIELD_NAME: field}) for field, name in columns.items()]
+        if len(new) > room:
+            others = F.filter(F.array_distinct(f"{_UNKNOWN}.key"), lambda name: ~name.isin(list(columns)))
+            added.append(F.map_from_arrays(others, F.transform(others, value_of)).alias(SURPLUS))
+        target.append(rows.select("*", *added).drop(_UNKNOWN), batch, partition_by)
+
+
+def _added(schema: StructType) -> dict[str, str]:
+    """The column of each field that has become one."""
+    return {column.metadata[_FIELD_NAME]: column.name for column in schema if _FIELD_NAME in column.metadata}
+
+
+def _free_name(field: str, taken: Iterable[str]) -> str:
+    taken = {"", *map(str.lower, taken)}
+    numbered = (f"{field}_{number}" for number in itertools.count(2))
+    return next(name for name in itertools.chain([field], numbered) if name.lower() not in taken)
 
 
 def added_columns(bronze: LakeTable, table: TableSpec) -> DataFrame:
-    """For each field that became a column, in how many of the table's rows it is filled."""
+    """For each field that was added, in how many of the table's rows it is filled."""
     rows = bronze.read(bronze_schema(table))
-    added = {field.metadata[_FIELD_NAME]: field.name for field in rows.schema if _FIELD_NAME in field.metadata}
-    filled = F.map_from_arrays(F.lit(list(added)), F.array(*map(F.count, added.values()))).cast("map<string, bigint>")
-    return rows.select(filled.alias("filled"), F.count("*").alias("n_rows")).select(
-        F.lit(table.name).alias("table_name"), F.explode("filled").alias("column_name", "n_filled"), "n_rows"
-    )
+    added = _added(rows.schema)
+    counts = F.array(*(F.count(named(name)) for name in added.values()))
+    filled = rows.select(F.map_from_arrays(F.lit(list(added)), counts).cast("map<string, bigint>").alias("filled"))
+    fields = filled.select(F.explode("filled").alias("column_name", "n_filled"))
+    if SURPLUS in rows.columns:
+        fields = fields.union(rows.select(F.explode(SURPLUS)).groupBy("key").agg(F.count("value")))
+    n_rows = rows.select(F.count("*")).scalar().alias("n_rows")
+    return fields.select(F.lit(table.name).alias("table_name"), "column_name", "n_filled", n_rows)

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-import contextlib
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlake.operators.layers import apply_rule, bronze_rows, layer_rows, raw_rows
-from wardlake.runtime import persisted
-from wardlake.sources.lake import BRONZE, RAW, SILVER, DeltaTable, Lake, LakeTable
+from wardlake.operators.layers import all_after_images, apply_rule, bronze_columns, layer_rows, raw_rows
+from wardlake.runtime import concurrently, persisted
+from wardlake.sources.lake import BRONZE, LAYERS, RAW, SILVER, Lake, LakeTable
 from wardlake.sources.location import Location
 from wardlake.sources.logs import no_messages
 from wardlake.sources.store import Batch, WriteConflict
-from wardlake.spec import TableSpec
+from wardlake.spec import TableSpec, topics_of
 from wardlake.streaming.progress import counted
 from wardlake.streaming.runner import Streams, await_streams
 
@@ -26,10 +26,11 @@ def output_name(layer: str, table: TableSpec) -> str:
     return table.rule.name if layer == SILVER else f"{layer}_{table.name}"
 
 
-def start_raw(streams: Streams, table: TableSpec) -> StreamingQuery:
+def start_raw(streams: Streams, table: TableSpec, partition_by: str | None = None) -> StreamingQuery:
     """Keep every message of the table's topic, unparsed, so that the other layers can be rebuilt."""
-    rows = counted(streams.log.stream([table.topic]), lambda messages: raw_rows(messages, [table]))
-    return streams.start_appending(rows, RAW, table.name)
+    extra = _as_list(partition_by)
+    rows = counted(streams.log.stream([table.topic]), lambda messages: raw_rows(messages, [table], extra))
+    return streams.start_appending(rows, RAW, table.name, partition_by)
 
 
 def start_layer(
@@ -44,38 +45,46 @@ def start_layer(
     return streams.start(
         counted(source, lambda messages: layer_rows(messages, table, layer, run_date, extra)),
         output_name(layer, table),
-        checkpoint_for(streams.lake, layer, table, target),
+        checkpoint_for(streams.lake, layer, table.name, target),
         lambda batch_rows, batch: target.append(batch_rows, batch, partition_by),
+        [target],
     )
 
 
-def start_both_layers(
-    streams: Streams, table: TableSpec, run_date: date | None = None, partition_by: str | None = None
+def start_layers(
+    streams: Streams, tables: Sequence[TableSpec], run_date: date | None = None, partition_by: str | None = None
 ) -> StreamingQuery:
-    """Feed a table's bronze and silver layers from one stream.
+    """Feed bronze and silver of all the tables from one stream.
 
-    Silver is derived from the bronze files of the same batch, so each message is fetched and parsed
-    once instead of twice. Each layer records the batches it has, so a crash between them is harmless.
+    Each message is fetched and parsed once, and the parsed batch fans out to the outputs. Each of them records
+    the batches that it has, so a crash between them is harmless.
     """
-    extra = _as_list(partition_by)
-    bronze, silver = streams.lake.table(BRONZE, table.name), streams.lake.table(SILVER, table.name)
+    lake, extra = streams.lake, _as_list(partition_by)
+    targets = {(layer, table): lake.table(layer, table.name) for layer in LAYERS for table in tables}
+
+    def parse(messages: DataFrame) -> DataFrame:
+        images = all_after_images(messages, tables, {name for table in tables for name in table.columns})
+        return images.select(F.col("topic").alias("_topic"), "op", "image.*", *extra)
+
+    def output(images: DataFrame, layer: str, table: TableSpec) -> DataFrame:
+        own = images.where(F.col("_topic") == table.topic)
+        bronze = own.select("op", *bronze_columns(own, table, table.columns), *extra)
+        return bronze if layer == BRONZE else apply_rule(bronze, table, run_date, extra)
 
-    def write(rows: DataFrame, batch: Batch) -> None:
-        # Delta does not say which files it wrote, so there the batch is cached instead.
-        with persisted(rows) if isinstance(bronze, DeltaTable) else contextlib.nullcontext():
-            stored = bronze.append(rows, batch, partition_by)
-            silver.append(apply_rule(stored, table, run_date, extra), batch, partition_by)
+    def write(images: DataFrame, batch: Batch) -> None:
+        with persisted(images):
+            concurrently(lake.spark, lambda key: targets[key].append(output(images, *key), batch, partition_by), targets)
 
-    rows = counted(streams.log.stream([table.topic]), lambda messages: bronze_rows(messages, table, extra))
-    checkpoint = checkpoint_for(streams.lake, BOTH_LAYERS, table, bronze, silver)
-    return streams.start(rows, output_name(BOTH_LAYERS, table), checkpoint, write)
+    checkpoint = checkpoint_for(lake, BOTH_LAYERS, "-".join(sorted(table.name for table in tables)), *targets.values())
+    rows = counted(streams.log.stream(topics_of(tables)), parse)
+    return streams.start(rows, BOTH_LAYERS, checkpoint, write, list(targets.values()))
 
 
 def run_layers(
     streams: Streams, tables: Sequence[TableSpec], run_date: date | None = None, partition_by: str | None = None
 ) -> None:
-    """Keep bronze and silver of all the tables up to date. The job fails as soon as any stream does."""
-    await_streams(start_both_layers(streams, table, run_date, partition_by) for table in tables)
+    """Keep bronze and silver of all the tables up to date. The job fails as soon as any output does."""
+    await_streams([start_layers(streams, tables, run_date, partition_by)])
 
 
 def read_layer(lake: Lake, layer: str, table: TableSpec) -> DataFrame:
@@ -87,9 +96,9 @@ def read_layer(lake: Lake, layer: str, table: TableSpec) -> DataFrame:
     return raw_rows(nothing, [table]) if layer == RAW else layer_rows(nothing, table, layer)
 
 
-def checkpoint_for(lake: Lake, layer: str, table: TableSpec, *targets: LakeTable) -> str:
+def checkpoint_for(lake: Lake, layer: str, name: str, *targets: LakeTable) -> str:
     """The stream's checkpoint. A new one reads the log from its start, so its tables must be new too."""
-    checkpoint = lake.checkpoint(layer, table.name)
+    checkpoint = lake.checkpoint(layer, name)
     for target in targets:
         if target.exists() and not Location(lake.spark, checkpoint).exists():
             raise WriteConflict(f"{target.location.path} already has rows, but there is no checkpoint at {checkpoint}")

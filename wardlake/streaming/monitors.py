@@ -13,23 +13,24 @@ from pyspark.sql.types import BinaryType, LongType, StringType, TimestampNTZType
 
 from wardlake.functions.temporal import (
     MILLIS_PER_HOUR,
-    as_instant,
     epoch_micros,
     floor_div,
     from_epoch_micros,
     from_epoch_millis,
     micros_in,
 )
-from wardlake.operators.changes import ROW, ROW_KEY, committed_at
+from wardlake.operators.changes import ARRIVAL, ROW, changes, committed_at
 from wardlake.operators.envelopes import dead_letters, events, key_text
-from wardlake.runtime import concurrently
-from wardlake.sources.lake import Lake
+from wardlake.runtime import persisted
+from wardlake.sources.lake import Lake, LakeTable
 from wardlake.sources.logs import no_messages
-from wardlake.sources.store import Batch, TableStore
+from wardlake.sources.ranges import near_keys, range_number, ranges_of
+from wardlake.sources.store import Batch
 from wardlake.spec import TableSpec, record, topics_of
 from wardlake.streaming.runner import Streams
 
 MONITORING = "monitoring"
+_LSN_RANGE = "lsn_range"
 _TEXT, _COUNT, _TIME = StringType(), LongType(), TimestampNTZType()
 
 
@@ -53,50 +54,35 @@ class DeadLetters:
 class DistinctChanges:
     """Appends the first copy of every change, turning at-least-once topics into an exactly-once feed.
 
-    The identity of each change seen is kept in the stream's state, on disk. By default it is kept for
-    good, so no copy is too late to be recognised. If the broker bounds how long after the first copy
-    another can arrive, give that as ``horizon`` and the state stops growing.
+    A batch is compared with the stored table itself, so no copy is too late to be recognised and there is no
+    other state. The table is stored by ranges of ``lsn``. A batch opens only the ranges of its own events, and
+    there skips the files whose positions or rows it does not come near.
     """
 
     tables: Sequence[TableSpec]
-    horizon: timedelta | None = None
 
     PLACE = ("changes", "distinct")
     SCHEMA = record(table_name=_TEXT, row_id=_COUNT, lsn=_COUNT, op=_TEXT, committed_at=_TIME)
 
+    # A range is 64 GiB of the database's log, and positions are looked up in blocks of 16 MiB.
+    RANGE_BITS, BLOCK_BITS = 36, 24
+
     def start(self, streams: Streams) -> StreamingQuery:
+        table, checkpoint = streams.lake.table(*self.PLACE), streams.lake.checkpoint(*self.PLACE)
         copies = events(streams.log.stream(topics_of(self.tables)), self.tables)
-        firsts = self._first_ever(copies) if self.horizon is None else self._first_within_horizon(copies)
-        return streams.start_appending(firsts.select(*ROW, "lsn", "op", committed_at()), *self.PLACE, mode="update")
+        narrow = copies.select(*ROW, "lsn", "op", "commit_ms", *ARRIVAL)
+        return streams.start(narrow, "_".join(self.PLACE), checkpoint, lambda *new: self._append(table, *new), [table])
 
     def read(self, lake: Lake) -> DataFrame:
-        return lake.table(*self.PLACE).read(self.SCHEMA)
-
-    def _first_ever(self, copies: DataFrame) -> DataFrame:
-        """The changes whose copies so far all came in the current batch.
-
-        ``dropDuplicates`` would send every copy of an endlessly redelivered message to one task, whereas
-        an aggregate folds them before the shuffle. In a stream, ``current_timestamp`` is the time of the
-        batch, and stays the same when the batch is replayed. ``op`` is held as a number, because text in
-        the state would make Spark sort every batch.
-        """
-        seen = (
-            copies.withColumn("batch_time", F.current_timestamp())
-            .groupBy(*ROW_KEY, "lsn")
-            .agg(
-                F.char(F.first(F.ascii("op"))).alias("op"),
-                F.first("commit_ms").alias("commit_ms"),
-                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-            )
-        )
-        return seen.where("is_new")
+        return lake.table(*self.PLACE).read(self.SCHEMA).drop(_LSN_RANGE)
 
-    def _first_within_horizon(self, copies: DataFrame) -> DataFrame:
-        return (
-            copies.select(*ROW, "lsn", "op", "commit_ms", as_instant(F.col("msg_time")).alias("arrived"))
-            .withWatermark("arrived", f"{micros_in(self.horizon)} microseconds")
-            .dropDuplicatesWithinWatermark([*ROW, "lsn"])
-        )
+    def _append(self, table: LakeTable, copies: DataFrame, batch: Batch) -> None:
+        with persisted(changes(copies, "commit_ms").select(*ROW, "lsn", "op", committed_at())) as firsts:
+            if table.exists():
+                stored = table.read_partitions(_LSN_RANGE, ranges_of(firsts, "lsn", self.RANGE_BITS), self.SCHEMA)
+                nearby = stored.where(near_keys(firsts, "lsn", self.BLOCK_BITS) & near_keys(firsts, "row_id"))
+                firsts = firsts.join(nearby, [*ROW, "lsn"], "left_anti")
+            table.append(firsts.withColumn(_LSN_RANGE, range_number("lsn", self.RANGE_BITS)), batch, _LSN_RANGE)
 
 
 @dataclass(frozen=True)
@@ -121,17 +107,16 @@ class HourlyCounts:
             F.lit(1).alias("n_events"),
             F.when(F.col("msg_time") > committed_at() + F.expr("INTERVAL 1 HOUR"), 1).otherwise(0).alias("n_late"),
         )
-        store = streams.lake.store(*self.PLACE)
+        table = streams.lake.table(*self.PLACE)
 
         def add(rows: DataFrame, batch: Batch) -> None:
-            if not store.latest().contains(batch):
-                groups = rows.unionByName(store.read("counts", self.SCHEMA)).groupBy("table_name", "op", "hour_start")
-                store.replace({"counts": groups.sum("n_events", "n_late").toDF(*self.SCHEMA.fieldNames())}, batch)
+            groups = rows.unionByName(table.read(self.SCHEMA)).groupBy("table_name", "op", "hour_start")
+            table.replace(groups.sum("n_events", "n_late").toDF(*self.SCHEMA.fieldNames()), batch=batch)
 
         return streams.start(singles, "_".join(self.PLACE), streams.lake.checkpoint(*self.PLACE), add)
 
     def read(self, lake: Lake) -> DataFrame:
-        return lake.store(*self.PLACE).read("counts", self.SCHEMA)
+        return lake.table(*self.PLACE).read(self.SCHEMA)
 
 
 @dataclass(frozen=True)
@@ -139,34 +124,31 @@ class Bursts:
     """Finds runs of at least ``min_messages`` messages for one key, each within ``gap`` of the one before.
 
     Messages are first counted per key and time slot as long as the gap, so even a key with a third of
-    all traffic reaches the ordering step as a few dozen rows per day. Only bursts that can still grow
-    are carried from batch to batch; unlike with a session window, they can be read while they are open.
-    A message may arrive up to ``lateness`` behind the newest one and still join its burst.
+    all traffic reaches the ordering step as a few dozen rows per day. The runs within each ``period`` are stored,
+    short ones too, and a batch rebuilds only the periods of its own messages. So a message joins its burst however
+    late it is. Reading joins up the runs that meet at the edge of a period, and includes those still open.
     """
 
     tables: Sequence[TableSpec]
     gap: timedelta = timedelta(minutes=30)
     min_messages: int = 3
-    lateness: timedelta = timedelta(hours=1)
+    period: timedelta = timedelta(hours=6)
 
     PLACE = (MONITORING, "bursts")
-    SCHEMA = record(topic=_TEXT, msg_key=BinaryType(), first=_COUNT, last=_COUNT, n_messages=_COUNT)
-
-    def needed(self, messages: DataFrame) -> DataFrame:
-        """All that this stream uses of a log."""
-        return messages.where(F.col("msg_key").isNotNull()).drop("msg_value")
+    SCHEMA = record(topic=_TEXT, msg_key=BinaryType(), first=_COUNT, last=_COUNT, n_messages=_COUNT, period=_COUNT)
 
     def start(self, streams: Streams) -> StreamingQuery:
-        keyed = self.needed(streams.log.stream(topics_of(self.tables)))
+        keyed = streams.log.stream(topics_of(self.tables)).where(F.col("msg_key").isNotNull())
         times = keyed.select("topic", "msg_key", epoch_micros(F.col("msg_time")).alias("time"))
-        store = streams.lake.store(*self.PLACE)
-        checkpoint = streams.lake.checkpoint(*self.PLACE)
-        return streams.start(times, "_".join(self.PLACE), checkpoint, lambda *batch: self._extend(store, *batch))
+        table, checkpoint = streams.lake.table(*self.PLACE), streams.lake.checkpoint(*self.PLACE)
+        return streams.start(times, "_".join(self.PLACE), checkpoint, lambda *batch: self._extend(table, *batch))
 
     def read(self, lake: Lake) -> DataFrame:
-        store = lake.store(*self.PLACE)
-        bursts = store.scan(store.files("closed", self.SCHEMA).plus(store.files("recent", self.SCHEMA)))
-        return bursts.where(F.col("n_messages") >= self.min_messages).select(
+        runs, period, gap = lake.table(*self.PLACE).read(self.SCHEMA), micros_in(self.period), micros_in(self.gap)
+        is_long = F.col("n_messages") >= self.min_messages
+        at_edge = (F.pmod("first", F.lit(period)) <= gap) | (F.pmod("last", F.lit(period)) >= period - gap)
+        bursts = self._join_up(runs.where(at_edge)).unionByName(runs.where(~at_edge & is_long).drop("period"))
+        return bursts.where(is_long).select(
             "topic",
             key_text().alias("key_text"),
             from_epoch_micros(F.col("first")).alias("first_time"),
@@ -174,30 +156,28 @@ class Bursts:
             "n_messages",
         )
 
-    def _extend(self, store: TableStore, times: DataFrame, batch: Batch) -> None:
-        if store.latest().contains(batch):
-            return
-        recent = store.read("recent", self.SCHEMA)
-        is_open = F.col("last") >= recent.select(F.max("last")).scalar() - micros_in(self.gap + self.lateness)
+    def _extend(self, table: LakeTable, times: DataFrame, batch: Batch) -> None:
+        time = F.col("time")
         slots = (
-            times.groupBy("topic", "msg_key", floor_div(F.col("time"), micros_in(self.gap)))
-            .agg(F.min("time").alias("first"), F.max("time").alias("last"), F.count("*").alias("n_messages"))
+            times.withColumn("period", floor_div(time, micros_in(self.period)))
+            .groupBy("topic", "msg_key", "period", floor_div(time, micros_in(self.gap)))
+            .agg(F.min(time).alias("first"), F.max(time).alias("last"), F.count("*").alias("n_messages"))
             .select(self.SCHEMA.fieldNames())
         )
-        closing = recent.where(~is_open & (F.col("n_messages") >= self.min_messages))
-        tables = {"recent": self._join_up(slots.unionByName(recent.where(is_open))), "closed": closing}
-        grown, closed = concurrently(store.spark, lambda name: store.write_unless_empty(name, tables[name]), tables)
-        store.commit(replace={"recent": grown}, append={"closed": closed}, batch=batch)
+        with persisted(slots):
+            periods = [str(period) for (period,) in slots.select("period").distinct().collect()]
+            spans = slots.unionByName(table.read_partitions("period", periods, self.SCHEMA))
+            table.replace_partitions(self._join_up(spans, "period"), "period", periods, batch)
 
-    def _join_up(self, spans: DataFrame) -> DataFrame:
+    def _join_up(self, spans: DataFrame, *within: str) -> DataFrame:
         """Merge each key's spans of time that overlap or lie within the gap of each other."""
-        in_order = Window.partitionBy("topic", "msg_key").orderBy("first")
+        in_order = Window.partitionBy("topic", "msg_key", *within).orderBy("first")
         reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         starts_burst = F.when(F.col("first") - reached <= micros_in(self.gap), 0).otherwise(1)
         return (
             spans.withColumn("starts_burst", starts_burst)
             .withColumn("burst_no", F.sum("starts_burst").over(in_order))
-            .groupBy("topic", "msg_key", "burst_no")
+            .groupBy("topic", "msg_key", *within, "burst_no")
             .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n_messages").alias("n_messages"))
             .drop("burst_no")
         )

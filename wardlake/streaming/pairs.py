@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -13,16 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType
 
 from wardlake.functions.strict_json import may_hold
-from wardlake.functions.temporal import as_instant, floor_div, micros_in
+from wardlake.functions.temporal import epoch_micros, floor_div, micros_in
 from wardlake.hospital import APPOINTMENTS, COMPLETED, ID, LAB_RESULTS, TEXT, TIME
-from wardlake.operators.envelopes import CREATE, value_text
-from wardlake.operators.joins import HOT_SHARE, Salting
-from wardlake.operators.layers import after_images
-from wardlake.runtime import concurrently
-from wardlake.sources.lake import GOLD, Lake
-from wardlake.sources.location import Location
-from wardlake.sources.logs import MessageLog
-from wardlake.spec import TableSpec, record
+from wardlake.operators.envelopes import CREATE, image_schema, value_text, with_envelope
+from wardlake.operators.joins import join_many
+from wardlake.runtime import persisted
+from wardlake.sources.lake import GOLD, Lake, LakeTable
+from wardlake.sources.store import Batch
+from wardlake.spec import TableSpec, record, topics_of
 from wardlake.streaming.runner import Streams
 
 PAIR_SCHEMA = record(
@@ -38,112 +34,84 @@ PAIR_SCHEMA = record(
     visit_time=TIME,
 )
 
-# Busy appointments are found in this share of the history. That decides the balance, never the result.
-HISTORY_SAMPLE = 0.01
-MIN_BUSY_SAMPLES = 10
-PAIR_SALTS = 64
-_SALTING_FILE = "salting.json"
-
-TopicReader = Callable[[Sequence[str]], DataFrame]
+_PERIOD = "period"
+_FIELDS = ("appointment_id", "result_id", "test_name", "department")
 
 
 @dataclass(frozen=True)
 class LabVisitPairs:
     """Pairs each new lab result with every message, at most ``within`` away, that shows its visit completed.
 
-    This is a stream-stream join whose state covers only that span. A message that arrives more than
-    ``lateness`` behind the newest one finds no partner. At its first start, the stream learns which
-    appointments are busy enough to be salted from ``history``, by default from what its own log holds.
+    The few fields of both sides that pairs need are kept in ``gold/lab_visit_messages``, in periods of arrival time
+    that are twice ``within`` long. A batch is joined with itself and with the periods in its reach. So its work does
+    not grow with the history, and unlike with a watermark no message is ever too late to find its partners.
     """
 
     within: timedelta = timedelta(hours=48)
-    lateness: timedelta = timedelta(hours=1)
-    history: MessageLog | None = None
     results: TableSpec = LAB_RESULTS
     appointments: TableSpec = APPOINTMENTS
 
     PLACE = (GOLD, "lab_visit_pairs")
 
-    def needed(self, messages: DataFrame) -> DataFrame:
-        """All that this stream uses of a log."""
-        is_result = F.col("topic") == self.results.topic
-        return messages.where(is_result | may_hold(value_text(), COMPLETED)).drop("msg_key")
-
     def start(self, streams: Streams) -> StreamingQuery:
-        sides = self._labs(streams.log.stream), self._visits(streams.log.stream)
-        return streams.start_appending(self._pair(*sides, *self._saltings(streams)), *self.PLACE)
+        lake = streams.lake
+        tables = lake.table(*self.PLACE), lake.table(GOLD, "lab_visit_messages")
+        sides = self._sides(streams.log.stream(topics_of([self.results, self.appointments])))
+        checkpoint = lake.checkpoint(*self.PLACE)
+        return streams.start(sides, "_".join(self.PLACE), checkpoint, lambda *new: self._extend(*tables, *new), tables)
 
     def read(self, lake: Lake) -> DataFrame:
         return lake.table(*self.PLACE).read(PAIR_SCHEMA)
 
-    def _labs(self, read: TopicReader) -> DataFrame:
-        images = after_images(read([self.results.topic]), self.results, ["appointment_id", "result_id", "test_name"])
-        return self._side(images.where(F.col("op") == CREATE), "lab", "result_id", "test_name")
-
-    def _visits(self, read: TopicReader) -> DataFrame:
-        messages = self.needed(read([self.appointments.topic]))
-        images = after_images(messages, self.appointments, ["appointment_id", "status", "department"])
-        return self._side(images.where(F.col("image.status") == COMPLETED), "visit", "department")
-
-    def _saltings(self, streams: Streams) -> list[Salting]:
-        """How each side is salted. The state depends on it, so it is kept with the checkpoint."""
-        lake, history = streams.lake, self.history or streams.log
-        checkpoint = Location(lake.spark, lake.checkpoint(*self.PLACE))
-        if not (checkpoint / _SALTING_FILE).exists():
-            sides = [(self._labs, "lab_appointment"), (self._visits, "visit_appointment")]
-            busy = concurrently(lake.spark, lambda side: self._busy_hashes(history, *side), sides)
-            checkpoint.publish_text(_SALTING_FILE, json.dumps([Salting(hashes, PAIR_SALTS) for hashes in busy]))
-        return [Salting(*saved) for saved in json.loads((checkpoint / _SALTING_FILE).read_text())]
-
-    def _busy_hashes(self, history: MessageLog, side: Callable[[TopicReader], DataFrame], key: str) -> list[int]:
-        """The hashes of the appointments, at most ``1 / HOT_SHARE``, that dominate a sample of the history."""
-        sampled = side(lambda topics: history.read(topics).sample(fraction=HISTORY_SAMPLE, seed=0))
-        counts = sampled.groupBy(F.xxhash64(key)).count()
-        threshold = F.greatest(HOT_SHARE * counts.select(F.sum("count")).scalar(), F.lit(MIN_BUSY_SAMPLES))
-        return [key_hash for key_hash, _ in counts.where(F.col("count") >= threshold).collect()]
-
-    def _pair(self, labs: DataFrame, visits: DataFrame, lab_salting: Salting, visit_salting: Salting) -> DataFrame:
-        """Join on appointment, salts and period of time.
-
-        Periods are twice as long as ``within``, so a result's partners lie in exactly two. They spread
-        even an appointment that became busy after the salts were chosen.
-        """
-        reach = micros_in(self.within)
-        first_period = floor_div(F.unix_micros("lab_at") - reach, 2 * reach)
-        labs = (
-            labs.withColumn("period", F.explode(F.array(first_period, first_period + 1)))
-            .withColumn("lab_salt", lab_salting.one(["lab_appointment"], ["lab_offset"]))
-            .withColumn("visit_salt", visit_salting.every(["lab_appointment"]))
+    def _sides(self, messages: DataFrame) -> DataFrame:
+        is_lab, image = F.col("topic") == self.results.topic, F.col("envelope.after")
+        schema = image_schema([self.results, self.appointments], [*_FIELDS, "status"])
+        qualifies = F.when(is_lab, F.col("envelope.op") == CREATE).otherwise(image["status"] == COMPLETED)
+        return (
+            with_envelope(messages.where(is_lab | may_hold(value_text(), COMPLETED)), after=schema)
+            .where(qualifies & image["appointment_id"].isNotNull())
+            .withColumns({"is_lab": is_lab, **{name: image[name] for name in _FIELDS}, _PERIOD: self._period()})
+            .select("is_lab", "partition_no", "offset_no", "msg_time", *_FIELDS, _PERIOD)
         )
-        visits = (
-            visits.withColumn("period", floor_div(F.unix_micros("visit_at"), 2 * reach))
-            .withColumn("lab_salt", lab_salting.every(["visit_appointment"]))
-            .withColumn("visit_salt", visit_salting.one(["visit_appointment"], ["visit_offset"]))
+
+    def _extend(self, pairs: LakeTable, history: LakeTable, new: DataFrame, batch: Batch) -> None:
+        """The pairs are stored first, because they are found by the history not having the batch yet."""
+        if history.contains(batch):
+            return
+        with persisted(new):
+            in_reach = [str(period) for (period,) in new.select(self._periods_in_reach()).distinct().collect()]
+            old = history.read_partitions(_PERIOD, in_reach, new.schema)
+            pairs.append(self._pair(new, old), batch)
+            history.append(new, batch, _PERIOD)
+
+    def _pair(self, new: DataFrame, old: DataFrame) -> DataFrame:
+        """Every new message looks for the other side. Only the lab result of a pair that is all new finds it."""
+        seekers = new.select(
+            "appointment_id",
+            (~F.col("is_lab")).alias("is_lab"),
+            self._periods_in_reach().alias(_PERIOD),
+            F.struct("*").alias("seeker"),
         )
+        known = old.unionByName(new.where("NOT is_lab"))
+        partners = known.select("appointment_id", "is_lab", _PERIOD, F.struct(*new.columns).alias("partner"))
+        joined = join_many(seekers, partners, ["appointment_id", "is_lab", _PERIOD], "seeker", "partner")
+        seeker, partner = F.col("seeker"), F.col("partner")
+        sides = {"lab": F.when(F.col("is_lab"), partner).otherwise(seeker)}
+        sides["visit"] = F.when(F.col("is_lab"), seeker).otherwise(partner)
+        apart = F.abs(epoch_micros(seeker["msg_time"]) - epoch_micros(partner["msg_time"]))
+        return (
+            joined.where(apart <= micros_in(self.within))
+            .withColumns(sides)
+            .select(
+                *(f"{side}.{name}" for side in sides for name in ("partition_no", "offset_no")),
+                *("appointment_id", "lab.result_id", "lab.test_name", "visit.department"),
+                *(f"{side}.msg_time" for side in sides),
+            )
+            .toDF(*PAIR_SCHEMA.fieldNames())
+        )
+
+    def _period(self, shift: timedelta = timedelta(0)) -> Column:
+        return floor_div(epoch_micros(F.col("msg_time")) + micros_in(shift), 2 * micros_in(self.within))
 
-        # Spark expires state by this condition. It counts in local days, so it is widened for clock changes.
-        loosely = _interval(self.within + timedelta(hours=2))
-        matches = [
-            F.col("lab_appointment") == F.col("visit_appointment"),
-            *(labs[name] == visits[name] for name in ("period", "lab_salt", "visit_salt")),
-            F.col("lab_at").between(F.col("visit_at") - loosely, F.col("visit_at") + loosely),
-            F.abs(F.col("lab_time") - F.col("visit_time")) <= _interval(self.within),
-        ]
-        pairs = labs.join(visits, matches).withColumnRenamed("lab_appointment", "appointment_id")
-        return pairs.select(PAIR_SCHEMA.fieldNames())
-
-    def _side(self, images: DataFrame, side: str, *fields: str) -> DataFrame:
-        # A watermark starts at 1970, so earlier times, which an unset clock gives, would count as late.
-        arrived = F.greatest(as_instant(F.col("msg_time")), F.timestamp_seconds(F.lit(1)))
-        return images.select(
-            F.col("partition_no").alias(f"{side}_partition"),
-            F.col("offset_no").alias(f"{side}_offset"),
-            F.col("msg_time").alias(f"{side}_time"),
-            arrived.alias(f"{side}_at"),
-            F.col("image.appointment_id").alias(f"{side}_appointment"),
-            *(f"image.{name}" for name in fields),
-        ).withWatermark(f"{side}_at", f"{micros_in(self.lateness)} microseconds")
-
-
-def _interval(duration: timedelta) -> Column:
-    return F.expr(f"INTERVAL '{duration.total_seconds():.6f}' SECOND")
+    def _periods_in_reach(self) -> Column:
+        return F.explode(F.array(self._period(-self.within), self._period(self.within)))

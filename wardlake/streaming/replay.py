@@ -1,138 +1,60 @@
-"""Feeding an archived log to a stream in micro-batches of bounded size instead of one huge one."""
+"""Reading an archived log in micro-batches of bounded size instead of one huge one."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+import time
+from collections.abc import Sequence
 from dataclasses import replace
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wardlake.functions.temporal import epoch_micros
-from wardlake.operators.ordered import even_cuts, with_range_number
-from wardlake.runtime import (
-    FEW_PARTITIONS,
-    estimated_bytes,
-    file_count,
-    task_slots,
-    tasks_to_spread_over,
-    unsorted_partitions,
-    use_all_cores,
-)
+from wardlake.runtime import estimated_bytes, file_count, task_slots, tasks_to_spread_over
+from wardlake.sources.lake import FileTable, Lake
 from wardlake.sources.location import Location
-from wardlake.sources.logs import MESSAGE_ID, MESSAGE_SCHEMA, FileLog
-from wardlake.sources.store import TableFiles, TableStore
+from wardlake.sources.logs import MESSAGE_ID, FileLog
+from wardlake.sources.store import Batch, Swap
+from wardlake.spec import TableSpec, topics_of
+from wardlake.streaming.runner import Streams, await_streams
 
-# A batch gives each task slot about this much of the archive, which bounds its state and the cost of a retry.
+# A batch gives each task slot about this much of the archive, which bounds the cost of a retry.
 BATCH_BYTES_PER_SLOT = 128 << 20
-
-# A task that splits an archive buffers one row group for each period.
-_SMALL_ROW_GROUPS = {"parquet.block.size": str(16 << 20)}
-
-_DELIVERY = "delivery"
-
-Selection = Callable[[DataFrame], DataFrame]
+INBOX = "inbox"
 
 
 def paced(archive: FileLog, min_batches: int = 1) -> FileLog:
-    """The archive, read where it lies, a share of its files at a time."""
+    """The archive, read where it lies, a share of its files at a time and the oldest files first."""
     messages = archive.read()
-    files_per_batch = max(1, file_count(messages) // _batch_count(messages, min_batches))
-    return replace(archive, files_per_batch=files_per_batch, tasks_per_batch=tasks_to_spread_over(messages))
+    batch_bytes = BATCH_BYTES_PER_SLOT * task_slots(archive.spark)
+    batches = max(min_batches, math.ceil(estimated_bytes(messages) / batch_bytes))
+    n_files, tasks = file_count(messages), tasks_to_spread_over(messages)
+    files_per_batch = max(1, n_files // batches)
+    return replace(archive, files_per_batch=files_per_batch, tasks_per_batch=tasks if files_per_batch == 1 else None)
 
 
-def in_batches(archive: FileLog, topics: Sequence[str], inbox: str, min_batches: int) -> FileLog:
-    """A log that yields the topics' messages in ``min_batches`` batches or more, in no particular order.
+def in_batches(archive: FileLog, tables: Sequence[TableSpec], lake: Lake, min_batches: int) -> FileLog:
+    """A log that yields the tables' messages in ``min_batches`` batches or more, within one run of a stream.
 
-    Only an archive with fewer files than that is copied: it is split into ``inbox``. The choice is
-    recorded there, because a stream that resumes must meet the same files again.
+    Spark cannot divide a file between batches. So an archive with fewer files than that, and only such an archive,
+    is first copied into the lake's inbox, in files of consecutive arrival times. Once a lake has that inbox it stays
+    in use, because a stream that resumes must meet the same files again.
     """
-    target = _Inbox(archive, inbox)
-    if target.is_bypassed(by_default=file_count(archive.read()) >= min_batches):
+    name = "-".join(table.name for table in tables)
+    checkpoint, messages = lake.checkpoint(INBOX, name), archive.read()
+    if file_count(messages) >= min_batches and not Location(lake.spark, checkpoint).exists():
         return paced(archive, min_batches)
 
-    def split(new: DataFrame) -> DataFrame:
-        return use_all_cores(new, *MESSAGE_ID).withColumn(_DELIVERY, F.pmod(F.xxhash64(*MESSAGE_ID), min_batches))
-
-    for number in target.copy_new_files(topics, split):
-        target.deliver(number)
-    copy = FileLog(archive.spark, inbox)
-    return replace(copy, files_per_batch=max(1, file_count(copy.read()) // min_batches))
-
-
-def in_arrival_order(
-    archive: FileLog, topics: Sequence[str], inbox: str, min_batches: int, needed: Selection | None = None
-) -> Iterator[FileLog]:
-    """Deliver the topics' messages in periods of equal volume, oldest first."""
-    messages = archive.read(topics)
-    cuts = even_cuts(messages, epoch_micros(F.col("msg_time")), _batch_count(messages, min_batches))
-    return in_periods(archive, topics, inbox, cuts, needed)
-
-
-def in_periods(
-    archive: FileLog, topics: Sequence[str], inbox: str, cut_micros: Sequence[float], needed: Selection | None = None
-) -> Iterator[FileLog]:
-    """Add one period of messages to ``inbox`` at a time, and yield the grown log for a stream to work off.
-
-    Spark takes files in the order of their modification times, which says nothing about the messages
-    in them, so this is how a stream with a watermark gets an archive in order. Only the messages and
-    columns that ``needed`` selects are copied.
-    """
-
-    def split(new: DataFrame) -> DataFrame:
-        messages = use_all_cores(needed(new) if needed else new, *MESSAGE_ID)
-        periods = with_range_number(messages, _DELIVERY, epoch_micros(F.col("msg_time")), cut_micros)
-        return periods if len(cut_micros) < FEW_PARTITIONS else periods.hint("rebalance", _DELIVERY)
-
-    target = _Inbox(archive, inbox)
-    for number in target.copy_new_files(topics, split):
-        target.deliver(number)
-        yield FileLog(archive.spark, inbox)
-
-
-def _batch_count(messages: DataFrame, min_batches: int) -> int:
-    batch_bytes = BATCH_BYTES_PER_SLOT * task_slots(messages.sparkSession)
-    return max(min_batches, math.ceil(estimated_bytes(messages) / batch_bytes))
-
-
-class _Inbox:
-    """A folder that streams follow, and numbered deliveries for it that wait where streams do not look.
-
-    It remembers which archive files it has copied, so a later run continues with what is waiting or new.
-    """
-
-    def __init__(self, archive: FileLog, path: str):
-        self._archive = archive
-        self._folder = Location(archive.spark, path)
-        self._store = TableStore(archive.spark, f"{path}/_waiting", options=_SMALL_ROW_GROUPS)
-
-    def is_bypassed(self, by_default: bool) -> bool:
-        """Whether streams read the archive itself. The first call decides that for good."""
-        if by_default and not self._store.latest().tables:
-            self._store.commit(replace={"in_place": self._store.existing_files(self._archive.path, MESSAGE_SCHEMA)})
-        return self._store.has("in_place")
-
-    def copy_new_files(self, topics: Sequence[str], split: Callable[[DataFrame], DataFrame]) -> range:
-        """Copy messages into the deliveries that ``split`` numbers from 0. Returns the numbers of all so far."""
-        store = self._store
-        copied = store.files("copied", MESSAGE_SCHEMA).folders
-        new = {path: "" for path in map(unquote, self._archive.read().inputFiles()) if path not in copied}
-        if new:
-            files = TableFiles(MESSAGE_SCHEMA, new)
-            messages = split(store.scan(files).where(F.col("topic").isin(*topics)))
-            messages = messages.withColumn(_DELIVERY, F.col(_DELIVERY) + self._count())
-            with unsorted_partitions(store.spark):
-                store.commit(append={"copied": files, "deliveries": store.write("deliveries", messages, _DELIVERY)})
-        self._folder.make_folder()
-        return range(self._count())
+    inbox = FileTable(lake.spark, lake.path(INBOX, name))
+    files_per_batch = math.ceil((tasks_to_spread_over(messages) or 1) / 2)
+    n_files = max(min_batches * files_per_batch, math.ceil(estimated_bytes(messages) / BATCH_BYTES_PER_SLOT))
 
-    def deliver(self, number: int) -> None:
-        """Let streams see a delivery, unless it is empty or they already do."""
-        for path in self._store.files("deliveries").only([str(number)]).folders:
-            if (waiting := self._store.root / path).exists():
-                waiting.move_to(self._folder / f"delivery-{number}")
+    def split(new: DataFrame, batch: Batch) -> None:
+        if not inbox.contains(batch):
+            draft = inbox.store.write(new.repartitionByRange(n_files, "msg_time", *MESSAGE_ID))
+            # Spark takes files in the order of their modification times.
+            for millis, file in enumerate(inbox.store.draft_files(draft), start=time.time_ns() // 1_000_000 - n_files):
+                file.set_modified(millis)
+            inbox.store.commit({name: Swap(draft, retired=())}, batch)
 
-    def _count(self) -> int:
-        return 1 + max(map(int, self._store.files("deliveries", MESSAGE_SCHEMA).folders.values()), default=-1)
+    await_streams([Streams(archive, lake).start(archive.stream(topics_of(tables)), INBOX, checkpoint, split)])
+    return paced(FileLog(lake.spark, inbox.location.path), min_batches)

@@ -7,28 +7,18 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlake.runtime import is_local, session_defaults
-from wardlake.sources.lake import Lake, LakeTable
+from wardlake.operators.maintenance import compact
+from wardlake.sources.lake import FileTable, Lake, LakeTable
 from wardlake.sources.logs import MessageLog
 from wardlake.sources.store import Batch
 
 TRIGGER_SECONDS = 15
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-
-# State lives on the executors' disks and is checkpointed as a change log, so it may exceed their memory.
-# A join keeps one store per partition instead of four. No stream here emits rows when state expires,
-# so expiry waits for the next batch with data.
-_STATE_SETTINGS = {
-    _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
+# An hour of batches at the usual trigger.
+COMPACT_EVERY_BATCHES = 240
 
 BatchWriter = Callable[[DataFrame, Batch], object]
 Chore = Callable[[Sequence[StreamingQuery]], object]
@@ -38,15 +28,17 @@ Chore = Callable[[Sequence[StreamingQuery]], object]
 class Streams:
     """Where streams read, where they write and how often they run.
 
-    With ``trigger_seconds`` None, a stream works off what its log holds and stops.
+    With ``trigger_seconds`` None, a stream works off what its log holds and stops. After every ``compact_every``
+    batches, it merges the small files of the tables that it appends to.
     """
 
     log: MessageLog
     lake: Lake
     trigger_seconds: float | None = None
+    compact_every: int | None = COMPACT_EVERY_BATCHES
 
     def start(
-        self, rows: DataFrame, name: str, checkpoint: str, write: BatchWriter, mode: str = "append"
+        self, rows: DataFrame, name: str, checkpoint: str, write: BatchWriter, appends_to: Sequence[LakeTable] = ()
     ) -> StreamingQuery:
         """Hand each micro-batch of ``rows`` to ``write``, which must tolerate getting one twice.
 
@@ -56,20 +48,24 @@ class Streams:
 
         def write_batch(batch_rows: DataFrame, number: int) -> None:
             write(batch_rows, Batch(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
+            if self.compact_every and (number + 1) % self.compact_every == 0:
+                for table in appends_to:
+                    if isinstance(table, FileTable) and table.exists():
+                        compact(table)
 
-        writer = rows.writeStream.queryName(f"{name}@{self.lake.root}").outputMode(mode).foreachBatch(write_batch)
+        writer = rows.writeStream.queryName(f"{name}@{self.lake.root}").foreachBatch(write_batch)
         if self.trigger_seconds is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.trigger_seconds} seconds")
         return writer.start(checkpointLocation=checkpoint)
 
-    def start_appending(self, rows: DataFrame, layer: str, name: str, mode: str = "append") -> StreamingQuery:
-        """Append ``rows`` to a lake table, exactly once. They may come from stateful operators."""
+    def start_appending(
+        self, rows: DataFrame, layer: str, name: str, partition_by: str | None = None
+    ) -> StreamingQuery:
+        """Append ``rows`` to a lake table, exactly once."""
         table, checkpoint = self.lake.table(layer, name), self.lake.checkpoint(layer, name)
-        # A stream copies the session's settings when it starts.
-        with session_defaults(self.lake.spark, _state_settings(self.lake.spark)):
-            return self.start(rows, f"{layer}_{name}", checkpoint, lambda *batch: _append(table, *batch), mode)
+        return self.start(rows, f"{layer}_{name}", checkpoint, lambda *new: table.append(*new, partition_by), [table])
 
 
 class StreamJob(Protocol):
@@ -82,14 +78,6 @@ class StreamJob(Protocol):
     def read(self, lake: Lake) -> DataFrame: ...
 
 
-def _append(table: LakeTable, rows: DataFrame, batch: Batch) -> None:
-    if table.contains(batch):
-        # The rows are stored, but operators upstream still have to rebuild their state from the batch.
-        rows.write.save(format="noop", mode="append")
-    else:
-        table.append(rows, batch)
-
-
 def every(seconds: float, chore: Chore) -> Chore:
     """A chore that is done at most this often, and once more when the streams have ended."""
     done_at = time.monotonic()
@@ -123,12 +111,3 @@ def await_streams(queries: Iterable[StreamingQuery], *chores: Chore) -> list[Str
     finally:
         for query in started:
             query.stop()
-
-
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """``_STATE_SETTINGS``, unless the caller has chosen a state store."""
-    settings = {} if spark.conf.get(_STATE_PROVIDER, None) else dict(_STATE_SETTINGS)
-    if is_local(spark):
-        # On one machine, Spark's default of 200 state partitions would only add overhead.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return settings
