@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.llm.corpus import doc_id, whole_text
-from wardlake.runtime import stage
+from wardlake.operators.joins import Dimension, lookup
+from wardlake.runtime import measured, stage
 
 _FIRST_IDEOGRAPHIC_PLANE = 0x20000
 _SECTION_CHARACTERS = 1 << 18
@@ -41,8 +42,9 @@ def training_sample(documents: DataFrame, labels: DataFrame, bound: SampleBound)
     """
     labels = labels.select(doc_id(), "label").dropna()
     draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53)
+    counts = Dimension(measured(labels.groupBy("label").count(), "label-counts"), ["label"])
     chosen = (
-        labels.join(labels.groupBy("label").count(), "label")
+        lookup(labels, counts, spread_by=["doc_id"])
         .select("doc_id", "label", (draw * F.col("count")).alias("turn"))
         .where(F.col("turn") < bound.max_rows)
         .distinct()

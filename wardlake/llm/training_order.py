@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
 from operator import itemgetter
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -158,7 +159,8 @@ def _shard_name(shard: int) -> str:
 
 
 def _file_system(folder: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+    uri = f"file:{folder}" if folder.startswith("/") else folder.replace("s3a://", "s3://", 1)
+    return FileSystem.from_uri(quote(uri, safe="/:@"))
 
 
 def write_training_order(

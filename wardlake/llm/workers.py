@@ -9,6 +9,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from importlib import resources
 from importlib.resources.abc import Traversable
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark import SparkContext
@@ -17,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wardlake.runtime import scratch_folder
+from wardlake.sources.location import Location
 
 BLOCK_BYTES = 12 << 20
 OUTPUT_ROWS = 1024
@@ -33,14 +35,10 @@ def _ship(context: SparkContext) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for name, source in _sources(resources.files("wardlake"), "wardlake"):
             archive.writestr(name, source)
-    path = context._jvm.org.apache.hadoop.fs.Path(scratch_folder(SparkSession.active(), "library") + ".zip")
-    files = path.getFileSystem(context._jsc.hadoopConfiguration())
-    stream = files.create(path)
-    try:
-        stream.write(content.getvalue())
-    finally:
-        stream.close()
-    context.addPyFile(files.makeQualified(path).toUri().toString())
+    spark = SparkSession.active()
+    file = Location(spark, scratch_folder(spark, "library") + ".zip")
+    file.write_bytes(content.getvalue())
+    context.addPyFile(quote(file.uri, safe="/:@"))
 
 
 def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
