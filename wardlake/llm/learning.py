@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.llm.corpus import doc_id, whole_text
-from wardlake.operators.joins import Dimension, lookup
-from wardlake.runtime import measured, stage
+from wardlake.runtime import stage
 
 _FIRST_IDEOGRAPHIC_PLANE = 0x20000
 _SECTION_CHARACTERS = 1 << 18
@@ -42,10 +41,11 @@ def training_sample(documents: DataFrame, labels: DataFrame, bound: SampleBound)
     """
     labels = labels.select(doc_id(), "label").dropna()
     draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53)
-    counts = Dimension(measured(labels.groupBy("label").count(), "label-counts"), ["label"])
+    if not (counts := labels.groupBy("label").count().collect()):
+        return []
+    count = F.create_map(*map(F.lit, itertools.chain(*counts)))[F.col("label")]
     chosen = (
-        lookup(labels, counts, spread_by=["doc_id"])
-        .select("doc_id", "label", (draw * F.col("count")).alias("turn"))
+        labels.withColumn("turn", draw * count)
         .where(F.col("turn") < bound.max_rows)
         .distinct()
         .orderBy("turn", "doc_id", "label")
