@@ -55,7 +55,7 @@ def test_the_sample_corpus_is_scanned_without_an_error_or_a_shuffle(documents, m
     phrases = {"gpl": "GNU GENERAL", "mit": "MIT LICENSE", "apache": "APACHE", "cc-by-nc": "BY-NC"}
     phrases["proprietary"] = "RIGHTS RESERVED"
     texts = tuples(documents, "doc_id", "text")
-    expected = [(key, sorted(name for name, phrase in phrases.items() if phrase in text.upper())) for key, text in texts]
+    expected = [(key, sorted(name for name, words in phrases.items() if words in text.upper())) for key, text in texts]
     scan = scan_licences(documents, model)
     assert tuples(scan, "doc_id", "families") == expected
     assert not any(node in physical_plan(scan) for node in ("Exchange", "Python", "Arrow"))
@@ -64,7 +64,8 @@ def test_the_sample_corpus_is_scanned_without_an_error_or_a_shuffle(documents, m
 def test_odd_rows(spark):
     two_licences = f"Released under the MIT License.\n{LONG_TEXT}.\nAll rights reserved."
     documents = odd_corpus(spark).unionByName(corpus(spark, [(9, two_licences)]), allowMissingColumns=True)
-    *others, last = tuples(scan_licences(documents, train_licence_model(documents)), "doc_id", "probability", "families")
+    scan = scan_licences(documents, train_licence_model(documents))
+    *others, last = tuples(scan, "doc_id", "probability", "families")
     assert [row[1:] for row in others] == [(None, [])] * len(ODD_ROWS)
     assert last[2] == ["mit", "proprietary"]
     assert scan_licences(corpus(spark, []), train_licence_model(corpus(spark, []))).count() == 0

@@ -74,7 +74,7 @@ def test_dividing_crowded_buckets_loses_no_link(spark):
 def test_the_job_matches_brute_force(spark):
     texts = tuples(jobs.read_table(spark, sample_data("sf0.001"), "documents"), "doc_id", "text")
     values = [plain_simhash(text) for _, text in texts]
-    expected = [(key, f"{value:016x}", label) for key, (value, label) in enumerate(zip(values, plain_components(values)))]
+    expected = [(key, f"{values[key]:016x}", label) for key, label in enumerate(plain_components(values))]
     assert tuples(jobs.simhash_near_dedup(spark, sample_data("sf0.001"))) == expected
 
 

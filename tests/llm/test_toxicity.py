@@ -61,7 +61,8 @@ def test_each_language_gets_the_threshold_that_separates_its_classes(spark):
 
 def test_the_language_moves_the_threshold_but_not_the_score(spark, network):
     rows = [(key, "turnip soggy", name) for key, name in enumerate(["strict", "other", None])]
-    scored = score_toxicity(corpus(spark, rows, "doc_id int, text string, lang string"), ToxicityModel(network, {"strict": 0}))
+    documents = corpus(spark, rows, "doc_id int, text string, lang string")
+    scored = score_toxicity(documents, ToxicityModel(network, {"strict": 0}))
     assert tuples(scored, "doc_id", "threshold", "rejected") == [(0, 0.0, True), (1, 0.5, False), (2, 0.5, False)]
     assert len(set(tuples(scored, "score"))) == 1
 

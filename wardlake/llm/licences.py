@@ -169,8 +169,8 @@ def scan_licences(
                     (similarity >= min_similarity).alias("confirmed"),
                 )
 
-            families = F.sequence(F.lit(1), F.lit(len(FAMILIES)))
-            likely = F.filter(families, lambda family: chances[family] >= F.greatest(chances[0], F.lit(min_probability)))
+            bar = F.greatest(chances[CLASSES.index(UNKNOWN)], F.lit(min_probability))
+            likely = F.filter(F.sequence(F.lit(1), F.lit(len(FAMILIES))), lambda family: chances[family] >= bar)
             return F.transform(likely, lambda one: bind(model.similarity(ngrams, one), lambda s: finding(one, s)))
 
         return bind(
