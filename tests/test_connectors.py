@@ -69,7 +69,7 @@ def test_delta_replaces_only_the_listed_partitions(spark, tmp_path, saves):
 
 def test_current_tables_are_kept_in_the_format_of_their_lake(spark, tmp_path, saves):
     current = CurrentTable.of(Lake(spark, str(tmp_path), "delta"), PATIENTS)
-    messages = log_frame(spark, PATIENTS, [envelope("c", {"patient_id": 1}, 1)])
+    messages = log_frame(spark, PATIENTS, [envelope("c", {"patient_id": 1}, 1), envelope("d", {"patient_id": 2}, 1)])
     current.merge(current.entries(messages), Batch("stream", 3))
     asked = [(saved["format"], saved["replaceWhere"], saved["txnVersion"]) for saved in saves]
     assert asked == [("delta", "`key_range` IN ('0')", 3)] * 2

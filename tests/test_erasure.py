@@ -59,7 +59,7 @@ def test_a_rerun_finishes_an_erasure_and_a_third_run_changes_nothing(spark, tmp_
         run()
     assert run() == run()
 
-    raw, bronze, silver = (spark.read.parquet(lake.path(layer, "appointments")) for layer in ("raw", "bronze", "silver"))
+    raw, bronze, silver = (spark.read.parquet(lake.path(name, "appointments")) for name in ("raw", "bronze", "silver"))
     assert tuples(raw, "offset_no") == [(offset,) for offset in range(len(ERASED), len(rows))]
     for layer in (bronze, silver):
         assert tuples(layer, "appointment_id", "patient_id") == [(None, None), (3, 8), (3, 8), (7, None)]

@@ -65,5 +65,5 @@ def test_a_clean_delivery_is_shuffled_only_into_its_key_ranges(spark, tmp_path,
     assert store.read("lab_results").count() == 50_000
     assert len(plans) == len(TABLES)
     for plan in plans:
-        above_the_records = plan.partition("/records-")[0]
-        assert above_the_records.count("hashpartitioning(") == above_the_records.count("hashpartitioning(key_range") == 1
+        main_path = plan.partition("/records-")[0]
+        assert main_path.count("hashpartitioning(") == main_path.count("hashpartitioning(key_range") == 1, main_path

@@ -20,7 +20,7 @@ from wardlake.sources import store as store_module
 from wardlake.sources.lake import FileTable, Lake
 from wardlake.sources.location import Location
 from wardlake.sources.logs import MESSAGE_SCHEMA
-from wardlake.sources.ranges import near_keys
+from wardlake.sources.ranges import KEY_RANGE, by_key_range, near_keys
 from wardlake.sources.store import Batch, Swap, TableStore, WriteConflict
 
 
@@ -69,8 +69,9 @@ def test_only_files_of_the_same_run_are_ever_deleted(spark, tmp_path, monkeypatc
     monkeypatch.setattr(store_module, "RUN_ID", "later")
     for first in (10, 20):
         lake.table("gold", "t").replace(spark.range(first, first + 1))
-    (retired,) = lake.retired_folders()
-    assert (plain_read(tmp_path / "gold/t"), plain_read(retired), plain_read(tmp_path)) == ([(20,)], [(0,)], [(0,), (20,)])
+    lake.table("gold", "t").store.write(spark.range(30, 31))
+    assert (plain_read(tmp_path / "gold/t"), plain_read(tmp_path)) == ([(20,)], [(0,), (20,), (30,)])
+    assert [plain_read(folder) for folder in lake.unused_folders()] == [[(0,)], [(30,)], []]
 
 
 def test_any_reader_gets_the_rows_and_skips_other_days(spark, tmp_path):
@@ -155,6 +156,14 @@ def test_compaction_keeps_every_row_including_those_appended_meanwhile(spark, tm
     assert table.contains(Batch("stream", 3))
 
 
+def test_a_table_that_is_stored_by_key_range_can_be_compacted(spark, tmp_path):
+    table = FileTable(spark, f"{tmp_path}/t")
+    for _ in range(2):
+        table.append(by_key_range(spark.range(3), "id"), partition_by=KEY_RANGE)
+    maintenance.compact(table)
+    assert (tuples(table.read()), len(table.read().inputFiles())) == (sorted([(0,), (1,), (2,)] * 2), 1)
+
+
 def test_compaction_aims_at_the_target_size_and_then_rests(spark, tmp_path):
     table = FileTable(spark, str(tmp_path))
     table.append(spark.range(0, 40_000, 1, 16).select(F.xxhash64("id").alias("noise")))
@@ -220,10 +229,10 @@ def test_an_audit_accepts_tables_that_other_spark_jobs_committed(spark, tmp_path
 
 
 def test_a_key_filter_keeps_every_listed_key_and_leaves_out_the_widest_gaps(spark):
-    listed = spark.range(500).selectExpr("id * id * 7 AS id").union(spark.sql(f"VALUES ({-(2**63)}L), (NULL)"))
+    listed = spark.range(900).selectExpr("id * id * 7 AS id").union(spark.sql(f"VALUES ({-(2**63)}L), (NULL)"))
     condition = near_keys(listed, "id")
-    assert listed.where(condition).count() == 501
-    assert spark.range(1_750_000).where(condition).count() < 1_000_000
+    assert listed.where(condition).count() == 901
+    assert spark.range(5_700_000).where(condition).count() < 1_100_000
     assert listed.where(near_keys(listed.where("false"), "id")).isEmpty()
 
 

@@ -331,7 +331,8 @@ def test_an_archive_is_replayed_in_order_by_one_run_of_a_stream(spark, awkward_d
     archive, lake, seen = FileLog(spark, f"{awkward_dir}/change_log.parquet"), Lake(spark, str(tmp_path)), []
     log = replay.in_batches(archive, [PATIENTS], lake, min_batches=6)
     times = log.stream([PATIENTS.topic]).select("msg_time")
-    await_streams([Streams(log, lake).start(times, "order", f"{tmp_path}/at", lambda rows, _: seen.append(tuples(rows)))])
+    query = Streams(log, lake).start(times, "order", f"{tmp_path}/at", lambda rows, _: seen.append(tuples(rows)))
+    await_streams([query])
     assert len(seen) == 6
     assert sum(seen, []) == tuples(archive.read([PATIENTS.topic]), "msg_time")
 

@@ -87,7 +87,7 @@ def stream(site: Site, args: Arguments) -> bool:
     def start_all() -> Iterator[StreamingQuery]:
         for table in site.tables():
             if args.raw:
-                yield start_raw(streams, table)
+                yield start_raw(streams, table, args.partition_by)
             if args.current:
                 yield CurrentTable.of(lake, table).start(streams)
             if args.keep_new_fields:
@@ -152,8 +152,8 @@ def erase(site: Site, args: Arguments) -> bool:
 
 @command(lake_options)
 def unused(site: Site, args: Arguments) -> bool:
-    """List the folders of files that tables under --lake no longer hold, for a retention policy to remove."""
-    for folder in site.lake().retired_folders():
+    """List the folders that the tables under --lake no longer need. Delete them only while no job is writing."""
+    for folder in site.lake().unused_folders():
         print(folder)
     return True
 

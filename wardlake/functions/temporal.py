@@ -57,11 +57,6 @@ def epoch_micros(moment: Column) -> Column:
     return F.call_function("div", moment - wall_clock(_EPOCH), F.expr("INTERVAL '0.000001' SECOND"))
 
 
-def as_instant(moment: Column) -> Column:
-    """A zoneless timestamp read as UTC. Watermarks need this type."""
-    return F.timestamp_micros(epoch_micros(moment))
-
-
 def floor_div(number: Column, divisor: int) -> Column:
     """Integer division towards minus infinity, exact even beyond 53 bits."""
     return F.call_function("div", number, F.lit(divisor)) - (number % divisor < 0).cast("int")

@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.strict_json import with_json_object
 from wardlake.operators.envelopes import image_schema
 from wardlake.operators.joins import Dimension, lookup
-from wardlake.operators.maintenance import file_name
 from wardlake.runtime import concurrently, stage, union_all
 from wardlake.sources.lake import BRONZE, RAW, SILVER, FileTable, Lake
 from wardlake.sources.logs import MESSAGE_ID
-from wardlake.sources.store import Swap
+from wardlake.sources.store import FILE, Swap
 from wardlake.spec import TableSpec, record
 
-_OWNER, _ROW = "owner", "row"
+_OWNER, _ROW, _IDENTITY = "owner", "row", "_identity"
+_PLACE = [FILE, _IDENTITY]
+_ORDER = (SILVER, BRONZE, RAW)
 
 
 def erase(lake: Lake, tables: Sequence[TableSpec], people: TableSpec, listed: DataFrame) -> None:
@@ -27,7 +29,7 @@ def erase(lake: Lake, tables: Sequence[TableSpec], people: TableSpec, listed: Da
     key names an erased row, as tombstones do. Only the files that hold such rows are rewritten. The raw layer,
     which knows the most about who owned a row, is changed last, so a rerun completes a run that stopped.
 
-    Files that an earlier run wrote end up in ``Lake.retired_folders``, which the caller must then delete.
+    Files that an earlier run wrote end up in ``Lake.unused_folders``, which the caller must then delete.
     """
     if lake.table_format == "delta":
         raise ValueError("Delta tables are erased with Delta's own DELETE and VACUUM commands")
@@ -36,56 +38,53 @@ def erase(lake: Lake, tables: Sequence[TableSpec], people: TableSpec, listed: Da
 
 
 def _erase_table(lake: Lake, table: TableSpec, owner_column: str, owners: DataFrame) -> None:
-    layers = {layer: stored for layer in (SILVER, BRONZE, RAW) if (stored := lake.table(layer, table.name)).exists()}
-    if not layers:
+    every_layer = (_Layer(lake.table(name, table.name), name == RAW, table, owner_column) for name in _ORDER)
+    if not (layers := [layer for layer in every_layer if layer.stored.exists()]):
         return
-    identity = {layer: MESSAGE_ID if layer == RAW else list(dict.fromkeys([table.key, owner_column])) for layer in layers}
-
-    def mentions_in(layer: str) -> DataFrame:
-        return stage(_mentions(layers[layer], layer, table, owner_column, identity[layer]), "mentions")
-
-    mentions = dict(zip(layers, concurrently(lake.spark, mentions_in, layers)))
+    mentions = concurrently(lake.spark, lambda layer: stage(layer.mentions(), "mentions"), layers)
     erased = owners
     if table.key != owner_column:
-        links = union_all(rows.select(_OWNER, _ROW) for rows in mentions.values()).dropna().distinct()
+        links = union_all(rows.select(_OWNER, _ROW) for rows in mentions).dropna().distinct()
         owned = lookup(links, Dimension(owners.toDF(_OWNER), [_OWNER], "left_semi"), spread_by=[_ROW])
         erased = owned.select(F.col(_ROW).alias("id")).distinct()
     kinds = owners.withColumn("kind", F.lit(_OWNER)), erased.withColumn("kind", F.lit(_ROW))
     banned = Dimension(stage(union_all(kinds), "erased"), ["kind", "id"], "left_semi")
 
-    def doomed_in(layer: str) -> DataFrame:
-        ids = mentions[layer].unpivot(["file", "identity"], [_OWNER, _ROW], "kind", "id").dropna(subset="id")
-        return stage(lookup(ids, banned, spread_by=["file", "identity"]).select("file", "identity").distinct(), "doomed")
-
-    for layer, doomed in zip(layers, concurrently(lake.spark, doomed_in, layers)):
-        _rewrite_without(layers[layer], doomed, identity[layer])
-
-
-def _mentions(stored: FileTable, layer: str, table: TableSpec, owner_column: str, identity: list[str]) -> DataFrame:
-    """The ids of the owner and the row that each image or key names, with the file and the stored row it is in."""
-
-    def ids(image: Column | DataFrame) -> Column:
-        return F.struct(image[owner_column].cast("bigint").alias(_OWNER), image[table.key].cast("bigint").alias(_ROW))
-
-    rows = _located(stored, stored.read(), identity)
-    named = [ids(rows)] if layer != RAW else []
-    if layer == RAW:
-        image = image_schema([table], [table.key, owner_column])
-        rows = with_json_object(rows, "envelope", F.col("raw_value"), record(before=image, after=image))
-        rows = with_json_object(rows, "key", F.col("raw_key"), image)
-        key_alone = ids(F.col("key")).withField(_OWNER, F.lit(None).cast("bigint"))
-        named = [ids(F.col("envelope.before")), ids(F.col("envelope.after")), key_alone]
-    return rows.select(F.col("_file").alias("file"), F.col("_identity").alias("identity"), F.inline(F.array(*named)))
-
-
-def _located(stored: FileTable, rows: DataFrame, identity: list[str]) -> DataFrame:
-    return rows.withColumns({"_file": file_name(stored, F.input_file_name()), "_identity": F.struct(*identity)})
-
-
-def _rewrite_without(stored: FileTable, doomed: DataFrame, identity: list[str]) -> None:
-    """The join is by file as well, so even the versions of a very busy row are spread over many tasks."""
-    if files := [file for (file,) in doomed.select("file").distinct().collect()]:
-        store, where = stored.store, ["_file", "_identity"]
-        rows = _located(stored, store.read(stored.name, files=files), identity)
-        kept = rows.join(doomed.toDF(*where), where, "left_anti").hint("rebalance", "_file").drop(*where)
-        store.commit({stored.name: Swap(store.write(kept, store.layout(stored.name).partition_by), files)})
+    def doomed(mentioned: DataFrame) -> DataFrame:
+        ids = mentioned.unpivot(_PLACE, [_OWNER, _ROW], "kind", "id").dropna(subset="id")
+        return stage(lookup(ids, banned, spread_by=_PLACE).select(_PLACE).distinct(), "doomed")
+
+    for layer, places in zip(layers, concurrently(lake.spark, doomed, mentions)):
+        layer.rewrite_without(places)
+
+
+class _Layer(NamedTuple):
+    stored: FileTable
+    is_raw: bool
+    table: TableSpec
+    owner_column: str
+
+    def mentions(self) -> DataFrame:
+        """The ids of the owner and the row that each image or message key names, and the place where it is stored."""
+        rows, key = self._rows(), self.table.key
+        named = [(F.col(self.owner_column), F.col(key))]
+        if self.is_raw:
+            image = image_schema([self.table], [key, self.owner_column])
+            rows = with_json_object(rows, "envelope", F.col("raw_value"), record(before=image, after=image))
+            rows = with_json_object(rows, "key", F.col("raw_key"), image)
+            images = F.col("envelope.before"), F.col("envelope.after")
+            named = [*((side[self.owner_column], side[key]) for side in images), (F.lit(None), F.col("key")[key])]
+        ids = [F.struct(owner.cast("bigint").alias(_OWNER), row.cast("bigint").alias(_ROW)) for owner, row in named]
+        return rows.select(*_PLACE, F.inline(F.array(*ids)))
+
+    def rewrite_without(self, places: DataFrame) -> None:
+        """A place includes the file, so even the versions of a very busy row are spread over many tasks."""
+        store, name = self.stored.store, self.stored.name
+        if files := [file for (file,) in places.select(FILE).distinct().collect()]:
+            kept = self._rows(files).join(places, _PLACE, "left_anti").hint("rebalance", FILE).drop(*_PLACE)
+            store.commit({name: Swap(store.write(kept, store.layout(name).partition_by), files)})
+
+    def _rows(self, files: Sequence[str] | None = None) -> DataFrame:
+        """Rows with the same place share their fate."""
+        identity = MESSAGE_ID if self.is_raw else dict.fromkeys([self.table.key, self.owner_column])
+        return self.stored.store.read_for_rewrite(self.stored.name, files).withColumn(_IDENTITY, F.struct(*identity))

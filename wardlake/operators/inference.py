@@ -88,8 +88,9 @@ def describe_columns(rows: DataFrame) -> DataFrame:
     values = [(named(name) + 0 if kind == "double" else named(name)).cast("string") for name, kind in rows.dtypes]
     counts = (
         rows.select(F.posexplode(F.array(*values)))
-        .groupBy((F.col("pos") + 1).alias("ordinal"))
-        .agg(F.count("*").alias("n_rows"), F.count("col").alias("n_filled"), F.count_distinct("col").alias("n_distinct"))
+        .groupBy(F.col("pos") + 1)
+        .agg(F.count("*"), F.count("col"), F.count_distinct("col"))
+        .toDF("ordinal", "n_rows", "n_filled", "n_distinct")
     )
     columns = small_frame(rows.sparkSession, described, "column_name string, ordinal int, stored_type string")
     return columns.join(counts, "ordinal", "left").fillna(0).select(*columns.columns, *counts.columns[1:])

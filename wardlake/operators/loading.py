@@ -23,7 +23,16 @@ from wardlake.operators.envelopes import READ
 from wardlake.operators.inference import declared_overrides, resolve_types, resolved_schema
 from wardlake.operators.joins import Dimension, lookup
 from wardlake.operators.transactions import StoreTransaction
-from wardlake.runtime import concurrently, measured, small_frame, stage, union_all, use_all_cores
+from wardlake.runtime import (
+    concurrently,
+    fits_broadcast,
+    has_rows,
+    measured,
+    small_frame,
+    stage,
+    union_all,
+    use_all_cores,
+)
 from wardlake.sources.deliveries import RAGGED_RECORD, CsvFolder
 from wardlake.sources.ranges import KEY_RANGE, by_key_range, ranges_of
 from wardlake.sources.store import Draft, Swap, TableStore
@@ -102,16 +111,16 @@ def load_tables(store: TableStore, deliveries: Mapping[TableSpec, DataFrame]) ->
 def load_and_publish(transaction: StoreTransaction, deliveries: Mapping[TableSpec, DataFrame]) -> None:
     """Like ``load_tables``, but the same commit holds an event for every added, differing or removed row.
 
-    A table whose topic is still empty is sent as a snapshot instead. Because tables and events cannot part,
+    A table that was never published is sent as a snapshot instead. Because tables and events cannot part,
     a rerun after any failure leaves the log's state equal to the tables.
     """
     store, drafts = transaction.store, screen_deliveries(transaction.store, deliveries)
 
     def changes(table: TableSpec) -> DataFrame:
-        new = use_all_cores(store.scan(drafts[table.name]), table.key)
-        if not transaction.log.has_messages(table.topic):
-            return row_changes(new, table, READ)
-        return diff_versions(with_finite_numbers(store.read(table.name, table.schema)), with_finite_numbers(new), table)
+        old, new = store.read(table.name, table.schema), store.scan(drafts[table.name])
+        if transaction.log.has_messages(table.topic) or (store.has(table.name) and not has_rows(old)):
+            return diff_versions(with_finite_numbers(old), with_finite_numbers(new), table)
+        return row_changes(use_all_cores(new, table.key), table, READ)
 
     swaps = {name: Swap(draft) for name, draft in drafts.items()}
     transaction.commit_swaps(swaps, dict(zip(deliveries, concurrently(store.spark, changes, deliveries))))
@@ -187,13 +196,24 @@ def _screen(
     """The accepted and the rejected rows.
 
     One pass sets aside the rows that are faulty, orphaned or share their key. Only those few are compared.
+    Where that pass has to shuffle, it does so with the key columns alone.
     """
     parents = parent_check(records, table, parent_rows)
-    outcome = F.coalesce("fault", F.when(parents.is_orphan, ORPHAN).otherwise(LOADED)).alias("outcome")
-    judged = lookup(records, Dimension(repeated, [table.key]), *parents.dimensions, spread_by=[_RECORD_NO])
-    judged = judged.select(*_columns(table), _RECORD_NO, "raw_record", outcome, "key_rows")
-    is_loaded, shares_key = F.col("outcome") == LOADED, F.col("key_rows").isNotNull() & F.col("raw_record").isNull()
-    set_aside = stage(judged.where(~is_loaded | shares_key), "set-aside")
+    dimensions = [Dimension(repeated, [table.key]), *parents.dimensions]
+    outcome = F.coalesce("fault", F.when(parents.is_orphan, ORPHAN).otherwise(LOADED))
+    is_loaded = F.col("outcome") == LOADED
+    shares_key = F.col("key_rows").isNotNull() & F.col("outcome").isin(LOADED, ORPHAN)
+
+    def doubtful(rows: DataFrame) -> DataFrame:
+        judged = lookup(rows, *dimensions, spread_by=[_RECORD_NO]).withColumn("outcome", outcome)
+        return judged.where(~is_loaded | shares_key)
+
+    if all(fits_broadcast(dimension.rows) for dimension in dimensions):
+        found = doubtful(records)
+    else:
+        keys = records.select(table.key, *table.parents, "fault", _RECORD_NO)
+        found = records.join(doubtful(keys).select(_RECORD_NO, "outcome", "key_rows"), _RECORD_NO)
+    set_aside = stage(found.select(*_columns(table), _RECORD_NO, "raw_record", "outcome", "key_rows"), "set-aside")
 
     settled = _settle_repeats(set_aside.where(shares_key), table)
     sound = records.join(set_aside.select(_RECORD_NO), _RECORD_NO, "left_anti")

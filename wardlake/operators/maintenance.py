@@ -8,7 +8,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from datetime import date, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wardlake.functions.temporal import wall_clock
@@ -16,7 +16,7 @@ from wardlake.operators.envelopes import followed
 from wardlake.operators.layers import ARRIVAL_DAY, layer_rows
 from wardlake.runtime import concurrently, has_rows, small_frame
 from wardlake.sources.lake import LAYERS, FileTable, Lake, LakeTable
-from wardlake.sources.store import Swap
+from wardlake.sources.store import FILE, Swap
 from wardlake.spec import TableSpec
 
 logger = logging.getLogger(__name__)
@@ -122,12 +122,6 @@ def backfill_days(
     target.replace_partitions(layer_rows(arrived, table, layer, run_date, [ARRIVAL_DAY]), ARRIVAL_DAY, days)
 
 
-def file_name(table: FileTable, path: Column) -> Column:
-    """The full path of one of the table's files, as the store names it."""
-    depth = 2 if table.store.layout(table.name).partition_by else 1
-    return F.substring_index(path, "/", -depth)
-
-
 def compact(table: FileTable, target_bytes: int = TARGET_FILE_BYTES) -> None:
     """Merge each partition's small files into files of up to the target size.
 
@@ -139,11 +133,10 @@ def compact(table: FileTable, target_bytes: int = TARGET_FILE_BYTES) -> None:
         numbered = [(file, number) for number, group in enumerate(groups) for file in group]
         files = [file for file, _ in numbered]
         merged = (
-            store.read(table.name, files=files)
-            .withColumn("_file", file_name(table, F.input_file_name()))
-            .join(F.broadcast(small_frame(store.spark, numbered, "_file string, _group int")), "_file", "left")
+            store.read_for_rewrite(table.name, files)
+            .join(F.broadcast(small_frame(store.spark, numbered, f"{FILE} string, _group int")), FILE, "left")
             .repartitionById(len(groups), "_group")
-            .drop("_file", "_group")
+            .drop(FILE, "_group")
         )
         store.commit({table.name: Swap(store.write(merged, partition_by), files)})
         if len(files) < FILES_PER_PASS:
@@ -152,7 +145,7 @@ def compact(table: FileTable, target_bytes: int = TARGET_FILE_BYTES) -> None:
 
 def _mergeable_files(table: FileTable, target_bytes: int) -> list[list[str]]:
     """Groups of two or more files of one partition that together fit the target, smallest files first."""
-    listing = _data_files(table).select(file_name(table, F.col("path")).alias("file"), "length")
+    listing = _data_files(table).select(table.store.file_name(table.name, F.col("path")).alias("file"), "length")
     small = listing.where(F.col("length") < target_bytes).withColumn("folder", F.regexp_extract("file", "(.*)/", 1))
     in_order = small.orderBy("folder", "length").toLocalIterator()
     groups, n_files = [], 0

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from wardlake.runtime import has_rows, small_frame
 from wardlake.sources.location import Location
 from wardlake.sources.ranges import KEY_RANGE
-from wardlake.sources.store import RETIRED, Batch, Draft, Swap, TableStore
+from wardlake.sources.store import Batch, Draft, Swap, TableStore
 
 RAW, BRONZE, SILVER, GOLD = "raw", "bronze", "silver", "gold"
 
@@ -168,7 +168,9 @@ class Lake:
     def checkpoint(self, layer: str, name: str) -> str:
         return self.path("checkpoints", layer, name)
 
-    def retired_folders(self) -> list[str]:
-        """Where files are kept that earlier runs wrote and that their tables no longer hold. Nothing reads them."""
+    def unused_folders(self) -> list[str]:
+        """``TableStore.unused_folders`` of all tables. Once no job is writing to the lake, they can be deleted."""
         root = Location(self.spark, self.root)
-        return [self.path(name) for depth in range(3) for name in root.names("*/" * depth + f"{RETIRED}/*")]
+        names = [name for depth in range(3) for name in root.names("*/" * depth + "_work/*")]
+        places = [self.path(name).rsplit("/_work/", 1) for name in names]
+        return [folder for at, group in places for folder in TableStore(self.spark, at, group=group).unused_folders()]

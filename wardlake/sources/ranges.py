@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import heapq
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +14,7 @@ KEY_RANGE = "key_range"
 # A range has 2 ** RANGE_BITS consecutive keys. Their numbers wrap around, so scattered keys fill no more folders.
 RANGE_BITS = 18
 MAX_RANGES = 1 << 16
-MAX_INTERVALS = 128
+MAX_INTERVALS = 512
 
 
 def range_number(key: str, bits: int | None = None) -> Column:
@@ -30,20 +33,21 @@ def ranges_of(rows: DataFrame, key: str, bits: int | None = None) -> list[str]:
     return [str(number) for (number,) in rows.select(range_number(key, bits)).distinct().collect()]
 
 
-def near_keys(rows: DataFrame, key: str, block_bits: int = 8) -> Column:
+def near_keys(rows: DataFrame, key: str, block_bits: int = 12) -> Column:
     """A condition that all of the rows' keys meet, and that a database's index or a file's statistics can use.
 
-    It joins at most ``MAX_INTERVALS`` intervals, which leave out the widest gaps between blocks of keys.
+    It joins at most ``MAX_INTERVALS`` intervals, which leave out the widest gaps between the keys. Gaps narrower
+    than a block of ``2 ** block_bits`` keys are not worth skipping.
     """
-    blocks = rows.select(key).dropna().groupBy(range_number(key, block_bits)).agg(F.min(key), F.max(key))
-    if not (spans := sorted((low, high) for _, low, high in blocks.collect())):
+    for bits in (block_bits, 32, 48):
+        blocks = rows.select(key).dropna().groupBy(F.shiftright(F.col(key).cast("bigint"), bits))
+        if len(spans := blocks.agg(F.min(key), F.max(key)).take(MAX_RANGES + 1)) <= MAX_RANGES:
+            break
+    if not spans:
         return F.lit(False)
-    gaps, (lowest, reached) = [], spans[0]
-    for low, high in spans:
-        if low > reached + 1:
-            gaps.append((reached, low))
-        reached = max(reached, high)
-    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_INTERVALS - 1])
-    edges = [lowest, *(edge for gap in widest for edge in gap), reached]
+    _, lows, highs = zip(*sorted(spans))
+    gaps = [(high, low) for high, low in zip(highs, lows[1:]) if low - high > 1 << block_bits]
+    widest = sorted(heapq.nlargest(MAX_INTERVALS - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    edges = [lows[0], *itertools.chain(*widest), highs[-1]]
     intervals = zip(edges[::2], edges[1::2])
     return F.expr(" OR ".join(f"`{key}` >= {low}L AND `{key}` <= {high}L" for low, high in intervals))

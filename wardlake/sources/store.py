@@ -21,7 +21,9 @@ from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlake.runtime import concurrently, has_rows, small_frame
@@ -29,6 +31,7 @@ from wardlake.sources.location import Location
 from wardlake.sources.ranges import KEY_RANGE
 
 COMMIT_MARKER, RETIRED = "_SUCCESS", "_retired"
+FILE = "_file"
 RUN_ID = uuid.uuid4().hex[:12]
 
 _locks: dict[str, threading.RLock] = defaultdict(threading.RLock)
@@ -149,11 +152,20 @@ class TableStore:
         """A table's rows, or those in some of its files. With ``schema``, an absent table counts as empty."""
         if schema is not None and not self.has(name):
             return small_frame(self.spark, [], schema)
-        return self._load(self.root / name, self.layout(name), files)
+        return self._load(self.root / name, self.layout(name), files).drop(KEY_RANGE)
+
+    def read_for_rewrite(self, name: str, files: Collection[str] | None = None) -> DataFrame:
+        """The rows exactly as they are stored, each with its file in the column ``FILE``."""
+        return self._load(self.root / name, self.layout(name), files).withColumn(FILE, self.file_name(name))
+
+    def file_name(self, name: str, path: Column | None = None) -> Column:
+        """A full path, by default that of the file being read, in the form that ``files`` gives."""
+        depth = 2 if self.layout(name).partition_by else 1
+        return F.substring_index(F.input_file_name() if path is None else path, "/", -depth)
 
     def scan(self, draft: Draft) -> DataFrame:
         """The rows of a draft. They cannot be read this way once it is committed."""
-        return self._load(self._work / draft.folder, draft.layout, None)
+        return self._load(self._work / draft.folder, draft.layout, None).drop(KEY_RANGE)
 
     def draft_files(self, draft: Draft) -> list[Location]:
         folder = self._work / draft.folder
@@ -195,7 +207,7 @@ class TableStore:
                 raise WriteConflict(f"The tables in {self.root.path} changed while this job ran")
             self._finish(version)
             if current.number:
-                self._discard(self._work / _pointer_name(current), current.run_id == RUN_ID)
+                self._discard(_pointer_name(current), current.run_id)
 
     def replace(self, tables: Mapping[str, DataFrame], partition_by: str | None = None) -> None:
         """Replace several tables together."""
@@ -213,12 +225,18 @@ class TableStore:
         if absent := {name: schema for name, schema in schemas.items() if not self.has(name)}:
             self.replace({name: small_frame(self.spark, [], schema) for name, schema in absent.items()})
 
+    def unused_folders(self) -> list[str]:
+        """What earlier changes left behind: retired files, and drafts that are abandoned unless a job is running."""
+        in_use = {folder for folder, _ in self._pointer().moves.values()}
+        spent = [self._work / name for name in self._work.names("{draft-*,spent}") if name not in in_use]
+        retired = [self.root / f"{RETIRED}/{name}" for name in self._pointer().layouts]
+        return [folder.path for folder in (*retired, *spent) if folder.exists()]
+
     def _load(self, folder: Location, layout: Layout, files: Collection[str] | None) -> DataFrame:
         if files is not None and not files:
-            return small_frame(self.spark, [], layout.schema).drop(KEY_RANGE)
+            return small_frame(self.spark, [], layout.schema)
         paths = [folder.path] if files is None else [f"{folder.path}/{file}" for file in files]
-        rows = self.spark.read.load(paths, self.file_format, layout.schema, basePath=folder.path, **self.options)
-        return rows.drop(KEY_RANGE)
+        return self.spark.read.load(paths, self.file_format, layout.schema, basePath=folder.path, **self.options)
 
     def _pointer(self) -> Version:
         names = self._work.names("*.json")
@@ -232,23 +250,25 @@ class TableStore:
             table, draft = self.root / name, self._work / folder
             if not draft.exists():
                 continue
-            own = {file for file in retired if posixpath.basename(file).startswith(f"part-{RUN_ID}-")}
-            _move(table, self.root / f"{RETIRED}/{name}/{folder}", {file: file for file in retired if file not in own})
-            for file in own:
-                (table / file).remove()
-            added = _data_files(draft, version.layouts[name])
-            _move(draft, table, {file: f"part-{version.run_id}-".join(file.rsplit("part-", 1)) for file in added})
+            leaving, coming = _by_partition(retired), _by_partition(_data_files(draft, version.layouts[name]))
+            kept = self.root / f"{RETIRED}/{name}/{folder}"
+            # One partition at a time, so that other readers can catch only that one incomplete.
+            for partition in {*leaving, *coming}:
+                _move(table, kept, {file: file for file in leaving[partition] if not _is_own(file)})
+                for file in filter(_is_own, leaving[partition]):
+                    (table / file).remove()
+                _move(draft, table, {file: _marked(file, version.run_id) for file in coming[partition]})
             if not (table / COMMIT_MARKER).exists():
                 (table / COMMIT_MARKER).write_bytes(b"")
-            self._discard(draft, version.run_id == RUN_ID)
+            self._discard(folder, version.run_id)
         self._seen = version
 
-    def _discard(self, spent: Location, is_own: bool) -> None:
+    def _discard(self, name: str, run_id: str) -> None:
         """Clear an old pointer or an emptied draft folder out of the way."""
-        if is_own:
-            spent.remove()
+        if run_id == RUN_ID:
+            (self._work / name).remove()
         else:
-            _move(self._work, self._work / "spent", dict.fromkeys([name := posixpath.basename(spent.path)], name))
+            _move(self._work, self._work / "spent", {name: name})
 
 
 def _data_files(folder: Location, layout: Layout, partition: str = "*") -> list[str]:
@@ -265,8 +285,27 @@ def _move(source: Location, target: Location, renamed: Mapping[str, str]) -> Non
     for folder in {posixpath.dirname(file) for file in renamed.values()}:
         (target / folder).make_folder()
     for old, new in renamed.items():
-        if (file := source / old).exists():
-            file.move_to(target / new)
+        try:
+            (source / old).move_to(target / new)
+        except (OSError, Py4JJavaError):
+            if (source / old).exists():
+                raise
+
+
+def _by_partition(files: Iterable[str]) -> dict[str, list[str]]:
+    grouped = defaultdict(list)
+    for file in files:
+        grouped[posixpath.dirname(file)].append(file)
+    return grouped
+
+
+def _marked(file: str, run_id: str) -> str:
+    """A data file's name in its table, which says what run wrote it."""
+    return f"part-{run_id}-".join(file.rsplit("part-", 1))
+
+
+def _is_own(file: str) -> bool:
+    return posixpath.basename(file).startswith(f"part-{RUN_ID}-")
 
 
 def _draft_name() -> str:

@@ -15,7 +15,7 @@ from wardlake.operators.changes import decoded
 from wardlake.operators.envelopes import mentioning
 from wardlake.operators.joins import Dimension, lookup
 from wardlake.operators.layers import after_images
-from wardlake.runtime import concurrently, persisted
+from wardlake.runtime import concurrently, fits_broadcast, persisted
 from wardlake.sources.lake import GOLD, Lake
 from wardlake.sources.logs import no_messages
 from wardlake.sources.ranges import near_keys
@@ -64,6 +64,8 @@ class AbnormalAlerts:
         def details(source: tuple[TableSpec, tuple[str, ...]]) -> Dimension:
             table, columns = source
             rows = self.read_source(table).where(near_keys(findings, table.key))
+            if fits_broadcast(ids := findings.select(table.key)):
+                rows = rows.join(F.broadcast(ids), table.key, "left_semi")
             return Dimension(rows.select(table.key, *columns), [table.key])
 
         joined = lookup(findings, *concurrently(findings.sparkSession, details, self.DETAILS), spread_by=["offset_no"])

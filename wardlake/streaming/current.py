@@ -18,7 +18,7 @@ from wardlake.operators.layers import bronze_columns, rule_columns
 from wardlake.runtime import concurrently, persisted, stage
 from wardlake.sources.lake import Lake, LakeTable
 from wardlake.sources.logs import no_messages
-from wardlake.sources.ranges import KEY_RANGE, by_key_range, ranges_of
+from wardlake.sources.ranges import KEY_RANGE, by_key_range, range_number, ranges_of
 from wardlake.sources.store import Batch
 from wardlake.spec import TableSpec
 from wardlake.streaming.runner import Streams
@@ -56,11 +56,13 @@ class Merge(NamedTuple):
     """What a batch does to a current table, before it is stored.
 
     ``moves`` has the key of each row that gets a newer change, its ``old`` and its new ``row``, and that change's
-    place in the log. ``ranges`` are the partitions concerned.
+    place in the log. ``ranges`` are the partitions that change among the rows, and ``removed_ranges`` among
+    the removed keys.
     """
 
     moves: DataFrame
     ranges: list[str]
+    removed_ranges: list[str]
 
     def signed_rows(self) -> DataFrame:
         """The rows that leave the table with ``sign`` -1, and those that enter it with 1."""
@@ -98,8 +100,7 @@ class CurrentTable:
 
     def read(self, ranges: Sequence[str] | None = None) -> DataFrame:
         """The rows, or those of some key ranges, each with the ``lsn`` of its last change."""
-        schema = _live(self._nothing).schema
-        rows = self.rows.read(schema) if ranges is None else self.rows.read_partitions(KEY_RANGE, ranges, schema)
+        rows = self.rows.read(_live(self._nothing).schema) if ranges is None else self._stored_rows(ranges)
         return rows.drop(*ARRIVAL)
 
     def merge(self, entries: DataFrame, batch: Batch) -> None:
@@ -110,30 +111,42 @@ class CurrentTable:
         """Find the entries that outrank what is stored for their key."""
         with persisted(self._newest(entries)) as arrived:
             ranges = ranges_of(arrived, self.key)
-            live, removed = self._stored(ranges)
             row = F.struct(*self._nothing.schema["row"].dataType.names).alias("row")
-            stored = live.select(self.key, *_POSITION, row).unionByName(removed, allowMissingColumns=True)
+            stored = self._stored_rows(ranges).select(self.key, *_POSITION, row)
+            stored = stored.unionByName(self._removed_keys(ranges), allowMissingColumns=True)
+            known = stored.join(arrived, self.key, "left_semi")
+            before = known.groupBy(self.key).agg(
+                F.min_by("row", newest_first()).alias("old"),
+                F.min(newest_first()).alias("rank"),
+                F.bool_or(F.col("row").isNotNull()).alias("was_live"),
+                F.bool_or(F.col("row").isNull()).alias("was_removed"),
+            )
             # After a crash between the two tables a key is in both, and its entry has to move it once more.
-            known = stored.join(arrived, self.key, "left_semi").groupBy(self.key)
-            ranks = F.min(newest_first()).alias("best"), F.max(newest_first()).alias("worst")
-            before = known.agg(F.min_by("row", newest_first()).alias("old"), *ranks)
-            wins = F.col("best").isNull() | ((newest_first() <= F.col("best")) & (newest_first() < F.col("worst")))
-            return Merge(stage(arrived.join(before, self.key, "left").where(wins).drop("best", "worst"), "moves"), ranges)
+            is_torn = F.expr("was_live AND was_removed") & (newest_first() == F.col("rank"))
+            wins = F.col("rank").isNull() | (newest_first() < F.col("rank")) | is_torn
+            moves = stage(arrived.join(before, self.key, "left").where(wins), "moves")
+        number = range_number(self.key).cast("string")
+        concerns = "was_live OR row IS NOT NULL", "was_removed OR row IS NULL"
+        return Merge(moves, *moves.select([F.collect_set(F.when(F.expr(test), number)) for test in concerns]).first())
 
     def store(self, merge: Merge, batch: Batch) -> None:
-        """Replace the key ranges in which either table changes."""
-        moves, spark = merge.moves, merge.moves.sparkSession
+        """Replace the key ranges that change."""
 
-        def replace(table: LakeTable, stored: DataFrame, entering: DataFrame) -> None:
-            rows = stored.join(moves, self.key, "left_anti").select(entering.columns).union(entering)
-            table.replace_partitions(by_key_range(rows, self.key), KEY_RANGE, merge.ranges, batch)
+        def replace(table: LakeTable, ranges: list[str], stored: DataFrame, entering: DataFrame) -> None:
+            rows = stored.join(merge.moves, self.key, "left_anti").select(entering.columns).union(entering)
+            table.replace_partitions(by_key_range(rows, self.key), KEY_RANGE, ranges, batch)
 
-        parts = zip((self.rows, self.removed), self._stored(merge.ranges), (_live(moves), self._gone(moves)))
-        concurrently(spark, lambda part: replace(*part), parts)
+        parts = [
+            (self.rows, merge.ranges, self._stored_rows(merge.ranges), _live(merge.moves)),
+            (self.removed, merge.removed_ranges, self._removed_keys(merge.removed_ranges), self._gone(merge.moves)),
+        ]
+        concurrently(merge.moves.sparkSession, lambda part: replace(*part), parts)
 
-    def _stored(self, ranges: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-        live = self.rows.read_partitions(KEY_RANGE, ranges, _live(self._nothing).schema)
-        return live, self.removed.read_partitions(KEY_RANGE, ranges, self._gone(self._nothing).schema)
+    def _stored_rows(self, ranges: Sequence[str]) -> DataFrame:
+        return self.rows.read_partitions(KEY_RANGE, ranges, _live(self._nothing).schema)
+
+    def _removed_keys(self, ranges: Sequence[str]) -> DataFrame:
+        return self.removed.read_partitions(KEY_RANGE, ranges, self._gone(self._nothing).schema)
 
     def _newest(self, entries: DataFrame) -> DataFrame:
         return lowest_per_group(entries, [self.key], newest_first(), [*_POSITION, "row"])

@@ -66,14 +66,15 @@ def start_layers(
         images = all_after_images(messages, tables, {name for table in tables for name in table.columns})
         return images.select(F.col("topic").alias("_topic"), "op", "image.*", *extra)
 
-    def output(images: DataFrame, layer: str, table: TableSpec) -> DataFrame:
+    def append(images: DataFrame, batch: Batch, layer: str, table: TableSpec) -> None:
         own = images.where(F.col("_topic") == table.topic)
         bronze = own.select("op", *bronze_columns(own, table, table.columns), *extra)
-        return bronze if layer == BRONZE else apply_rule(bronze, table, run_date, extra)
+        rows = bronze if layer == BRONZE else apply_rule(bronze, table, run_date, extra)
+        targets[layer, table].append(rows, batch, partition_by)
 
     def write(images: DataFrame, batch: Batch) -> None:
         with persisted(images):
-            concurrently(lake.spark, lambda key: targets[key].append(output(images, *key), batch, partition_by), targets)
+            concurrently(lake.spark, lambda output: append(images, batch, *output), targets)
 
     checkpoint = checkpoint_for(lake, BOTH_LAYERS, "-".join(sorted(table.name for table in tables)), *targets.values())
     rows = counted(streams.log.stream(topics_of(tables)), parse)

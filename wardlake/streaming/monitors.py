@@ -64,8 +64,8 @@ class DistinctChanges:
     PLACE = ("changes", "distinct")
     SCHEMA = record(table_name=_TEXT, row_id=_COUNT, lsn=_COUNT, op=_TEXT, committed_at=_TIME)
 
-    # A range is 64 GiB of the database's log, and positions are looked up in blocks of 16 MiB.
-    RANGE_BITS, BLOCK_BITS = 36, 24
+    # A range is 64 GiB of the database's log, and positions are looked up in blocks of 1 GiB.
+    RANGE_BITS, BLOCK_BITS = 36, 30
 
     def start(self, streams: Streams) -> StreamingQuery:
         table, checkpoint = streams.lake.table(*self.PLACE), streams.lake.checkpoint(*self.PLACE)

@@ -99,7 +99,8 @@ class _Tables:
             merge._replace(moves=merge.moves.where("NOT old <=> row")) for merge in (patients, appointments, results)
         )
         links = self.links.read_partitions(KEY_RANGE, patients.ranges, _LINKS)
-        of_patients = lookup(links, Dimension(patients.moves.select(PATIENT), [PATIENT], "left_semi"), spread_by=[VISIT])
+        changed = Dimension(patients.moves.select(PATIENT), [PATIENT], "left_semi")
+        of_patients = lookup(links, changed, spread_by=[VISIT])
         ids = union_all(rows.select(VISIT) for rows in (of_patients, appointments.moves, results.signed_rows()))
         return stage(ids.dropna().distinct(), "concerned")
 
