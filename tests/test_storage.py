@@ -87,6 +87,14 @@ def test_any_reader_gets_the_rows_and_skips_other_days(spark, tmp_path):
         assert "PartitionFilters: [isnotnull(arrival_day" in physical_plan(reader.where("arrival_day = '2026-03-02'"))
 
 
+def test_one_query_can_use_a_table_from_before_and_after_an_append(spark, tmp_path):
+    table, counts = FileTable(spark, f"{tmp_path}/t"), []
+    for _ in range(2):
+        table.append(spark.range(3))
+        counts.append(table.read().groupBy().count())
+    assert tuples(runtime.union_all(counts)) == [(3,), (6,)]
+
+
 def test_what_a_commit_writes_does_not_grow_with_earlier_ones(spark, tmp_path):
     table, sizes = FileTable(spark, f"{tmp_path}/t"), set()
     for number in range(6):

@@ -236,7 +236,9 @@ class TableStore:
         if files is not None and not files:
             return small_frame(self.spark, [], layout.schema)
         paths = [folder.path] if files is None else [f"{folder.path}/{file}" for file in files]
-        return self.spark.read.load(paths, self.file_format, layout.schema, basePath=folder.path, **self.options)
+        # Spark would take reads of one folder for the same data, and reuse an older version's shuffle for a newer one.
+        options = {"basePath": folder.path, "openedAtVersion": self._seen.number, **self.options}
+        return self.spark.read.load(paths, self.file_format, layout.schema, **options)
 
     def _pointer(self) -> Version:
         names = self._work.names("*.json")
