@@ -18,8 +18,8 @@ from tokenizers import Tokenizer
 from wardlake.llm.corpus import KEY, keyed_texts, whole_text
 from wardlake.llm.workers import blocks, map_blocks, ship_library
 
-# A worker forgets its words at this many, which take about 60 MB.
-MAX_REMEMBERED_WORDS = 1_500_000
+# A worker forgets its words at this many, which take about 40 MB.
+MAX_REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 256
 
 # A plain word is a run of these letters, then of these signs. The probe has each of them in every position.

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from wardlake.runtime import scratch_folder
 from wardlake.sources.location import Location
 
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 6 << 20
 OUTPUT_ROWS = 1024
 
 
@@ -56,6 +56,8 @@ def blocks(batches: Iterable[pa.RecordBatch | pa.Array]) -> Iterator[pa.RecordBa
             yield from blocks([batch[: len(batch) // 2], batch[len(batch) // 2 :]])
         elif len(batch):
             yield batch
+            # Otherwise a worker keeps, for good, all the memory that its largest block needed.
+            pa.default_memory_pool().release_unused()
 
 
 def map_blocks(
