@@ -83,6 +83,7 @@ def test_odd_rows(spark):
     assert [spans for _, spans in tuples(find_personal_data(odd_corpus(spark)))] == [[]] * len(ODD_ROWS)
     masked = mask_personal_data(corpus(spark, [(1, None), (2, ""), (3, LONG_TEXT + " kim@mail.example")]))
     assert tuples(masked) == [(1, None), (2, ""), (3, LONG_TEXT + " <email>")]
+    assert tuples(mask_personal_data(odd_corpus(spark))) == tuples(odd_corpus(spark))
     assert find_personal_data(corpus(spark, [])).count() == 0
 
 

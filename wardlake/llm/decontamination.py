@@ -5,8 +5,8 @@ and pronouns are typed placeholders, or slots. Every window of every document's
 windows of the items' templates. Windows that line up form an occurrence, which counts if it fills the slots
 consistently: where the item repeats a value the document does too, and different names stay different.
 
-Names are recognised by their capitals. So that a copy in another case is found as well, the plain words are
-joined in the same way, as a template without slots.
+Names are single words, recognised by their capitals. So that a copy in another case is found as well, the plain
+words are joined in the same way, as a template without slots.
 """
 
 from __future__ import annotations
@@ -82,6 +82,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = Leak
 
     ``matched_words`` and ``coverage`` say how much of the item was found, and ``reparameterised`` that some slot
     holds another value. Null and empty texts match nothing, and repeated rows on either side count once.
+    Long texts are searched to their end, and null ids are kept. If either table is empty, nothing has leaked.
     """
     occurrence = [*KEY, "item", "is_template", (F.col("start") - F.col("item_start")).alias("shift")]
     aligned = F.transform(

@@ -98,7 +98,8 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
     """One row per document, saying which of the documents with the very same text stays.
 
     The largest id stays, and a null id loses to any other. Null and empty texts are equal. Rows that repeat
-    an id and a text are one document, whose ``n_rows`` counts them.
+    an id and a text are one document, whose ``n_rows`` counts them. A long text only has a longer recipe.
+    Other columns are ignored, and no rows give no rows.
     """
     return group_recipes(chunk_recipes(documents))
 

@@ -171,7 +171,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``lang_pred`` and its probability ``score`` for every row, repeated ones too.
 
     A text that is null or has no letter is ``UNDETERMINED`` with the score 0, as is every text if the model had
-    nothing to learn from. A tie goes to the first language in alphabetical order.
+    nothing to learn from. A tie goes to the first language in alphabetical order. Long texts count whole.
+    Null ids are kept, other columns are ignored, and no rows give no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     return map_tuples(

@@ -154,7 +154,8 @@ def scan_licences(
 
     A finding has a ``paragraph`` number from 0, a ``family``, its ``probability``, the ``similarity`` to a template
     and whether that ``confirmed`` it. ``licence`` is the most probable confirmed family, the earliest among equals.
-    Without one, as for null and empty texts, it is ``UNKNOWN`` and ``probability`` is null.
+    Without one, as for null and empty texts, it is ``UNKNOWN`` and ``probability`` is null. Every paragraph of
+    a long text is classified. Null ids are kept, other columns are ignored, and no rows give no rows.
     """
     names = constant(CLASSES, "array<string>")
 

@@ -39,7 +39,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     """Add ``sequence_id`` and ``offset`` to rows of ``token_pieces``, replacing columns of those names.
 
     Other columns travel along, so drop ``ids`` if only the places are wanted. Every row is placed, repeated
-    ones too. Among pieces of one length a hash of their key decides, whatever the partitioning.
+    ones too. Among pieces of one length a hash of their key decides, whatever the partitioning. No pieces give
+    no sequences.
     """
     pieces = stage(pieces, "pieces")
     histogram = dict(pieces.groupBy("length").count().collect())

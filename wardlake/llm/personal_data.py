@@ -14,10 +14,12 @@ import string
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardlake.llm.corpus import doc_id, whole_text
-from wardlake.llm.workers import map_tuples
+from wardlake.llm.workers import map_tuples, ship_library
 
 MIN_SCORE = 0.5
 CONTEXT_CHARACTERS = 40
@@ -203,7 +205,11 @@ def mask(text: str, spans: list[Span]) -> str:
 
 
 def find_personal_data(documents: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """``doc_id`` and ``spans`` of every row, repeated ones too. Null and empty texts have no spans."""
+    """``doc_id`` and ``spans`` of every row, also if it is repeated or has no id.
+
+    Null and empty texts have no spans, and long ones are searched to their end. Other columns are ignored,
+    and no rows give no rows.
+    """
     return map_tuples(
         documents.select(doc_id(), whole_text()),
         lambda rows: ((key, [span._asdict() for span in find_spans(text, min_score)]) for key, text in rows),
@@ -212,9 +218,10 @@ def find_personal_data(documents: DataFrame, min_score: float = MIN_SCORE) -> Da
 
 
 def mask_personal_data(documents: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """``doc_id`` and the masked ``text`` of every row. A null text stays null."""
-    return map_tuples(
-        documents.select(doc_id(), "text"),
-        lambda rows: ((key, text and mask(text, find_spans(text, min_score))) for key, text in rows),
-        "doc_id bigint, text string",
-    )
+    """The rows with all their columns, and their ``text`` masked. A null text stays null."""
+
+    def masked(texts: pa.Array) -> pa.Array:
+        return pa.array([text and mask(text, find_spans(text, min_score)) for text in texts.to_pylist()], pa.string())
+
+    ship_library(documents.sparkSession)
+    return documents.withColumn("text", F.arrow_udf(masked, "string")("text"))

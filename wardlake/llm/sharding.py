@@ -40,6 +40,7 @@ def assign_shards(documents: DataFrame, n_shards: int, tokens: Column) -> DataFr
     ``tokens`` gives a row's token count, null counting as 0. Its size is the text's UTF-8 bytes plus
     ``ROW_OVERHEAD_BYTES``. Slots count from 0 in each shard, and repeated rows get one each. Ties go to the lowest
     shard. A group with more copies than there are shards, and more bytes than a shard holds, is divided by id.
+    A single text is never divided, however long, and a null one has no bytes. No rows give an empty manifest.
     """
     text = whole_text()
     rows = documents.select(
@@ -58,12 +59,13 @@ def assign_shards(documents: DataFrame, n_shards: int, tokens: Column) -> DataFr
 
 
 def write_shards(documents: DataFrame, manifest: DataFrame, folder: str) -> None:
-    """Store ``doc_id``, ``text`` and ``slot`` as Parquet in a new folder, one file per ``shard=`` in slot order."""
+    """Store ``doc_id``, ``text`` and ``slot`` as Parquet in a new folder. Each ``shard=`` has files in slot order."""
     texts = keyed_texts(documents).dropDuplicates(list(KEY)).alias("texts")
     places = join_side(stage(manifest.select(*KEY, "shard", "slot"), "places").alias("places"))
     placed = texts.join(places, [F.col(f"texts.{name}").eqNullSafe(F.col(f"places.{name}")) for name in KEY])
     rows = placed.select("texts.doc_id", "text", "shard", "slot")
-    rows.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+    rows = rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    rows.write.partitionBy("shard").parquet(folder)
 
 
 def place_by_dot_product(demands: np.ndarray, room: np.ndarray) -> np.ndarray:

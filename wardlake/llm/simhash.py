@@ -66,6 +66,7 @@ def near_duplicates(
     Fingerprints are linked when at most ``max_distance`` bits differ; null and empty texts have the fingerprint 0.
     The document with the smallest id is ``kept``. A null id loses to any other, and the text's hash decides
     between equal ids. Rows that repeat an id and a text are one document, whose ``n_rows`` counts them.
+    Every shingle of a long text votes. Other columns are ignored, and no rows give no rows.
     """
     return group_fingerprints(fingerprints(documents, shingle_words), max_distance)
 

@@ -123,7 +123,8 @@ def token_pieces(documents: DataFrame, vocabulary: Vocabulary, max_length: int,
     """Each row's ids and the end id, cut into pieces of ``max_length``; only a last piece can be shorter.
 
     A piece has its document's key, its number ``piece``, ``start`` (the ids before it), ``length``, and ``ids``
-    as bytes of ``id_type``. A null or empty text is one piece that holds the end id.
+    as bytes of ``id_type``. A null or empty text is one piece that holds the end id. Null ids and repeated rows
+    are treated like any others, and other columns are ignored.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

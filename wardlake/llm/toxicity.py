@@ -88,7 +88,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """For every row, repeated ones too: its ``score``, the ``threshold`` of its language and if it is ``rejected``.
 
     A score at the threshold is rejected. A null text scores like the empty one, and a null or unknown
-    language has ``DEFAULT_THRESHOLD``.
+    language has ``DEFAULT_THRESHOLD``. Long texts are scanned to their end. Null ids are kept, other columns
+    are ignored, and no rows give no rows.
     """
     score, threshold = model.score(documents.sparkSession), model.threshold(documents)
     scored = documents.select(doc_id(), score.alias("score"), threshold.alias("threshold"))

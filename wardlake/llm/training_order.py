@@ -176,8 +176,8 @@ def write_training_order(
 
     The index has ``slot``, ``sequence_id``, ``shard``, ``byte_offset``, ``doc_ids`` and ``n_tokens``, after which a
     record is padded with id 0. Every row is written, repeated ones too; a null or empty text is the end id alone.
-    No documents give a manifest and no shards. The files depend on the rows and the parameters, not on how the
-    rows are partitioned.
+    A long text runs on through several sequences. No documents give a manifest and no shards. The files depend
+    on the ids, the texts and the parameters, not on other columns or on how the rows are partitioned.
 
     The shards are written in ``passes``, so that only that share of the tokens is being shuffled at a time.
     A rerun writes the shards that are still missing, and refuses a folder that holds other data.
