@@ -15,9 +15,10 @@ from wardlake.operators.validation import Check, Deployment
 from wardlake.plans.catalog import all_jobs
 from wardlake.plans.quality import dataset_profile, health_check_verdict
 from wardlake.sources.database import embedded_database
-from wardlake.sources import store
+from wardlake.sources import table_files
 from wardlake.sources.lake import LAYERS, FileTable, Lake
 from wardlake.sources.logs import MESSAGE_SCHEMA, FileLog
+from wardlake.sources.store import TableStore
 from wardlake.streaming.evolution import added_columns
 
 RECORDS = {
@@ -65,7 +66,7 @@ def test_deploying_again_sends_only_what_the_delivery_changed(spark, tmp_path, c
     assert tuples(silver.read(), "first_name") == [("Ada",), ("Ida",)]
 
     write_parquet(tmp_path / "leaving.parquet", TABLES[0].schema, [{"patient_id": 1}])
-    monkeypatch.setattr(store, "RUN_ID", "later")
+    monkeypatch.setattr(table_files, "RUN_ID", "later")
     capsys.readouterr()
     assert run(f"erase --lake {tmp_path}/lake --patients {tmp_path}/leaving.parquet") == 0
     assert silver.read().isEmpty()
@@ -74,7 +75,7 @@ def test_deploying_again_sends_only_what_the_delivery_changed(spark, tmp_path, c
 
 @pytest.mark.parametrize(
     ("owner", "step"),
-    [(store.TableStore, "commit"), (FileLog, "publish"), (store.TableStore, "clear"), (FileTable, "append")],
+    [(TableStore, "commit"), (FileLog, "publish"), (TableStore, "clear"), (FileTable, "append")],
 )
 def test_a_deployment_that_failed_at_any_stage_can_be_run_again(spark, tmp_path, monkeypatch, owner, step):
     command = f"deploy --csv {tmp_path} --log {tmp_path}/log --lake {tmp_path}/lake --tables patients"

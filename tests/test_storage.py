@@ -16,7 +16,7 @@ from wardlake.hospital import APPOINTMENTS, TABLES
 from wardlake.operators import maintenance
 from wardlake.operators.layers import ARRIVAL_DAY, silver_rows
 from wardlake.session import lake_settings
-from wardlake.sources import store as store_module
+from wardlake.sources import table_files
 from wardlake.sources.lake import FileTable, Lake
 from wardlake.sources.location import Location
 from wardlake.sources.logs import MESSAGE_SCHEMA
@@ -56,17 +56,17 @@ def power_cut_after(monkeypatch, n_moves: int):
 @pytest.mark.parametrize("n_moves", [0, 1, 3, 6])
 def test_a_commit_that_stopped_midway_is_finished_by_the_next_run(spark, tmp_path, monkeypatch, n_moves):
     TableStore(spark, str(tmp_path)).replace(dict.fromkeys("ab", spark.range(0, 2, 1, 2)))
-    monkeypatch.setattr(store_module, "RUN_ID", "second")
+    monkeypatch.setattr(table_files, "RUN_ID", "second")
     with power_cut_after(monkeypatch, n_moves):
         TableStore(spark, str(tmp_path)).replace(dict.fromkeys("ab", spark.range(5, 7, 1, 2)))
-    monkeypatch.setattr(store_module, "RUN_ID", "third")
+    monkeypatch.setattr(table_files, "RUN_ID", "third")
     assert tuples(TableStore(spark, str(tmp_path)).read("b")) == plain_read(tmp_path / "a") == [(5,), (6,)]
 
 
 def test_only_files_of_the_same_run_are_ever_deleted(spark, tmp_path, monkeypatch):
     lake = Lake(spark, str(tmp_path))
     lake.table("gold", "t").replace(spark.range(1))
-    monkeypatch.setattr(store_module, "RUN_ID", "later")
+    monkeypatch.setattr(table_files, "RUN_ID", "later")
     for first in (10, 20):
         lake.table("gold", "t").replace(spark.range(first, first + 1))
     lake.table("gold", "t").store.write(spark.range(30, 31))

@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake.runtime import estimated_bytes
+
 # A cell that starts with a quote runs to the next quote that is not doubled. Any other quote is ordinary text.
 _QUOTED = r'(?:[^"]++|"")*+'
 _OPEN_LAST_CELL = rf'(?:(?:"{_QUOTED}"|(?!"))[^,]*+,)*+"{_QUOTED}'
@@ -27,8 +29,8 @@ _STAYS_OPEN = rf'\A{_QUOTED}(?:"[^,]*+,{_OPEN_LAST_CELL})?\z'
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The text of every ``record`` that is not empty, and whether it ``is_header``: the first of its file."""
-    line = F.col("value")
-    lines = spark.read.text(path, lineSep="\n").select(
+    files, line = spark.read.text(path, lineSep="\n"), F.col("value")
+    lines = files.select(
         "value",
         (line.contains('"') & line.rlike(_OPENS)).alias("opens"),
         (~line.contains('"') | line.rlike(_STAYS_OPEN)).alias("stays_open"),
@@ -37,8 +39,9 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         "_metadata.file_size",
     )
     settings = spark._jsparkSession.sessionState().conf()
-    may_be_split = F.col("file_size") > min(settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes())
-    origins = _find_origins(lines.where(may_be_split))
+    smallest_split = min(settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes())
+    may_be_split = F.col("file_size") > smallest_split
+    origins = _find_origins(lines.where(may_be_split)) if estimated_bytes(files) > smallest_split else {}
 
     records = _join_lines(lines, origins).where("origin IS NULL").select("record", "is_header")
     if origins:

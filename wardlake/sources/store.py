@@ -14,25 +14,24 @@ A replaced file is deleted only if this run wrote it. Files of earlier runs are
 from __future__ import annotations
 
 import json
-import posixpath
 import threading
 import uuid
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlake.runtime import concurrently, has_rows, small_frame
+from wardlake.sources import table_files
 from wardlake.sources.location import Location
 from wardlake.sources.ranges import KEY_RANGE
+from wardlake.sources.table_files import data_files, discard, exchange
 
-COMMIT_MARKER, RETIRED = "_SUCCESS", "_retired"
+RETIRED, _SPENT = "_retired", "spent"
 FILE = "_file"
-RUN_ID = uuid.uuid4().hex[:12]
 
 _locks: dict[str, threading.RLock] = defaultdict(threading.RLock)
 
@@ -145,8 +144,8 @@ class TableStore:
         if not (layout := self.latest().layouts.get(name)):
             return []
         if partitions is None:
-            return _data_files(self.root / name, layout)
-        return [file for value in partitions for file in _data_files(self.root / name, layout, value)]
+            return data_files(self.root / name)
+        return [file for value in partitions for file in data_files(self.root / name, f"{layout.partition_by}={value}")]
 
     def read(self, name: str, schema: StructType | None = None, files: Collection[str] | None = None) -> DataFrame:
         """A table's rows, or those in some of its files. With ``schema``, an absent table counts as empty."""
@@ -169,7 +168,7 @@ class TableStore:
 
     def draft_files(self, draft: Draft) -> list[Location]:
         folder = self._work / draft.folder
-        return [folder / file for file in _data_files(folder, draft.layout)]
+        return [folder / file for file in data_files(folder)]
 
     def write(self, rows: DataFrame, partition_by: str | None = None) -> Draft:
         draft = Draft(_draft_name(), Layout(rows.schema, partition_by))
@@ -181,7 +180,7 @@ class TableStore:
 
     def is_empty(self, draft: Draft) -> bool:
         """For no rows, Spark writes one file with the schema, or none if they are partitioned."""
-        n_files = len(_data_files(self._work / draft.folder, draft.layout))
+        n_files = len(data_files(self._work / draft.folder))
         return n_files == 0 or (n_files == 1 and not draft.layout.partition_by and not has_rows(self.scan(draft)))
 
     def abandon(self, draft: Draft) -> None:
@@ -194,11 +193,12 @@ class TableStore:
             layouts, moves = dict(current.layouts), {}
             for name, (draft, retired) in swaps.items():
                 is_whole = retired is None or name not in layouts
-                if name not in layouts and retired is not None and _any_files(self.root / name):
+                if name not in layouts and retired is not None and data_files(self.root / name):
                     raise WriteConflict(f"{self.root.path}/{name} holds files that another program wrote")
                 layouts[name] = draft.layout if is_whole else layouts[name].plus(draft.layout)
-                moves[name] = draft.folder, _any_files(self.root / name) if retired is None else list(retired)
-            version = Version(current.number + 1, layouts, moves, batch or current.batch, self.file_format, RUN_ID)
+                moves[name] = draft.folder, data_files(self.root / name) if retired is None else list(retired)
+            batch = batch or current.batch
+            version = Version(current.number + 1, layouts, moves, batch, self.file_format, table_files.RUN_ID)
             is_current = (based_on or current).number == current.number and all(
                 (self.root / f"{name}/{file}").exists() for name, swap in swaps.items() for file in swap.retired or ()
             )
@@ -207,7 +207,7 @@ class TableStore:
                 raise WriteConflict(f"The tables in {self.root.path} changed while this job ran")
             self._finish(version)
             if current.number:
-                self._discard(_pointer_name(current), current.run_id)
+                discard(self._work, _pointer_name(current), current.run_id, self._work / _SPENT)
 
     def replace(self, tables: Mapping[str, DataFrame], partition_by: str | None = None) -> None:
         """Replace several tables together."""
@@ -228,7 +228,7 @@ class TableStore:
     def unused_folders(self) -> list[str]:
         """What earlier changes left behind: retired files, and drafts that are abandoned unless a job is running."""
         in_use = {folder for folder, _ in self._pointer().moves.values()}
-        spent = [self._work / name for name in self._work.names("{draft-*,spent}") if name not in in_use]
+        spent = [self._work / name for name in (*self._work.names("draft-*"), _SPENT) if name not in in_use]
         retired = [self.root / f"{RETIRED}/{name}" for name in self._pointer().layouts]
         return [folder.path for folder in (*retired, *spent) if folder.exists()]
 
@@ -247,68 +247,13 @@ class TableStore:
         return Version.parse((self._work / names[-1]).read_text())
 
     def _finish(self, version: Version) -> None:
-        """Make the moves that are still open. File names are never reused, so repeating this does no harm."""
+        """Make the moves that are still open, which are those whose draft folder is still there."""
         for name, (folder, retired) in version.moves.items():
-            table, draft = self.root / name, self._work / folder
-            if not draft.exists():
-                continue
-            leaving, coming = _by_partition(retired), _by_partition(_data_files(draft, version.layouts[name]))
-            kept = self.root / f"{RETIRED}/{name}/{folder}"
-            # One partition at a time, so that other readers can catch only that one incomplete.
-            for partition in {*leaving, *coming}:
-                _move(table, kept, {file: file for file in leaving[partition] if not _is_own(file)})
-                for file in filter(_is_own, leaving[partition]):
-                    (table / file).remove()
-                _move(draft, table, {file: _marked(file, version.run_id) for file in coming[partition]})
-            if not (table / COMMIT_MARKER).exists():
-                (table / COMMIT_MARKER).write_bytes(b"")
-            self._discard(folder, version.run_id)
+            if (draft := self._work / folder).exists():
+                exchange(self.root / name, draft, version.run_id, retired, self.root / f"{RETIRED}/{name}/{folder}")
+                discard(self._work, folder, version.run_id, self._work / _SPENT)
         self._seen = version
 
-    def _discard(self, name: str, run_id: str) -> None:
-        """Clear an old pointer or an emptied draft folder out of the way."""
-        if run_id == RUN_ID:
-            (self._work / name).remove()
-        else:
-            _move(self._work, self._work / "spent", {name: name})
-
-
-def _data_files(folder: Location, layout: Layout, partition: str = "*") -> list[str]:
-    return folder.names(f"{layout.partition_by}={partition}/part-*" if layout.partition_by else "part-*")
-
-
-def _any_files(folder: Location) -> list[str]:
-    """What Spark has written into a table's folder, under whatever layout."""
-    return folder.names("part-*") + folder.names("*=*/part-*")
-
-
-def _move(source: Location, target: Location, renamed: Mapping[str, str]) -> None:
-    """Move those of the files that are still in ``source``."""
-    for folder in {posixpath.dirname(file) for file in renamed.values()}:
-        (target / folder).make_folder()
-    for old, new in renamed.items():
-        try:
-            (source / old).move_to(target / new)
-        except (OSError, Py4JJavaError):
-            if (source / old).exists():
-                raise
-
-
-def _by_partition(files: Iterable[str]) -> dict[str, list[str]]:
-    grouped = defaultdict(list)
-    for file in files:
-        grouped[posixpath.dirname(file)].append(file)
-    return grouped
-
-
-def _marked(file: str, run_id: str) -> str:
-    """A data file's name in its table, which says what run wrote it."""
-    return f"part-{run_id}-".join(file.rsplit("part-", 1))
-
-
-def _is_own(file: str) -> bool:
-    return posixpath.basename(file).startswith(f"part-{RUN_ID}-")
-
 
 def _draft_name() -> str:
     return f"draft-{uuid.uuid4().hex}"
