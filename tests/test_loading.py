@@ -170,6 +170,17 @@ def test_a_database_holds_exactly_the_last_load(spark, awkward_dir):
         assert database.read(LAB_RESULTS).rdd.getNumPartitions() == database.connections
 
 
+def test_a_jvm_whose_clock_changes_may_not_use_a_database(spark):
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Europe/Berlin"))
+    try:
+        with pytest.raises(ValueError, match="user.timezone"):
+            Database(spark, "jdbc:derby:memory:unused")
+    finally:
+        zones.setDefault(usual)
+
+
 def test_far_off_keys_do_not_unbalance_a_database_read(spark):
     wards = frame(spark, WARDS.schema, [{"ward_id": key} for key in [-(2**63), *range(78), 2**63 - 1]])
     with embedded_database(spark) as database:

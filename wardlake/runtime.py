@@ -74,9 +74,10 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
 
 @contextlib.contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows that several actions need, for as long as the block runs."""
+    """Cache rows that several actions need, for as long as the block runs, in as few partitions as they fill."""
     try:
-        yield rows.persist()
+        with session_defaults(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+            yield rows.persist()
     finally:
         rows.unpersist()
 
