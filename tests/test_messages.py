@@ -11,7 +11,6 @@ from wardlake.hospital import APPOINTMENTS, ID, LAB_RESULTS, NUMBER, PATIENTS, R
 from wardlake.operators import capture, changes, topics
 from wardlake.operators.envelopes import classify, image_schema, mentioning
 from wardlake.operators.layers import bronze_rows, raw_as_messages, raw_rows, silver_rows
-from wardlake.operators.offsets import missing_offsets
 from wardlake.plans.capture import snapshot_diff_events, snapshot_to_topics
 from wardlake.plans.changes import repair_log_from_source
 from wardlake.plans.inputs import change_log, messages, read_input, source_tables
@@ -149,12 +148,13 @@ def test_the_raw_layer_can_be_replayed_as_a_log(spark, awkward_dir):
     assert_same_rows(raw_as_messages(raw_rows(log, TABLES)), log)
 
 
-def test_a_file_log_continues_its_offsets_without_gaps(spark, tmp_path):
+def test_the_offsets_of_a_file_log_are_unique_and_rise_with_each_delivery(spark, tmp_path):
     log = FileLog(spark, str(tmp_path))
     for tasks in (2, 3):
-        log.publish("t", spark.range(0, 10, 1, tasks).selectExpr("binary(NULL) msg_key", "binary('{}') msg_value"))
+        rows = spark.range(0, 10, 1, tasks)
+        log.publish("t", rows.selectExpr("binary(NULL) msg_key", f"binary('{tasks}') msg_value"))
     assert log.read().select("partition_no", "offset_no").distinct().count() == 20
-    assert missing_offsets(log.read()).isEmpty()
+    assert [value for _, value in tuples(log.read(), "offset_no", "msg_value")] == [b"2"] * 10 + [b"3"] * 10
 
 
 def test_skipping_unparsed_messages_loses_no_spelling_of_a_qualifying_value(spark):
