@@ -87,12 +87,13 @@ def transitions(messages: DataFrame, table: TableSpec, column: str) -> DataFrame
         .scan(left=preceding(F.struct("state", "commit_ms")))
         .rows.where(F.col("left").isNotNull())
     )
-    wait_hours = (F.col("commit_ms").cast("double") - F.col("left.commit_ms")) / MILLIS_PER_HOUR
+    # Whole milliseconds add up exactly, so the mean does not depend on the order of the rows.
+    wait_ms = F.col("commit_ms").cast("double") - F.col("left.commit_ms")
     return moves.groupBy(F.col("left.state")[column].alias(f"from_{column}"), state[column].alias(f"to_{column}")).agg(
         F.count("*").alias("n_transitions"),
         F.count_distinct("row_id").alias(f"n_{table.name}"),
-        F.avg(wait_hours).alias("mean_wait_hours"),
-        F.max(wait_hours).alias("max_wait_hours"),
+        (F.avg(wait_ms) / MILLIS_PER_HOUR).alias("mean_wait_hours"),
+        (F.max(wait_ms) / MILLIS_PER_HOUR).alias("max_wait_hours"),
     )
 
 

@@ -6,10 +6,10 @@ WITH runs AS (
 ),
 moves AS (
     SELECT row_id, status AS from_status, lead(status) OVER v AS to_status,
-        (lead(commit_ms) OVER v - commit_ms) / 3600000 AS wait_hours
+        lead(commit_ms) OVER v - commit_ms AS wait_ms
     FROM runs
     WINDOW v AS (PARTITION BY row_id ORDER BY lsn)
 )
 SELECT from_status, to_status, count(*) AS n_transitions, count(DISTINCT row_id) AS n_appointments,
-    avg(wait_hours) AS mean_wait_hours, max(wait_hours) AS max_wait_hours
-FROM moves WHERE wait_hours IS NOT NULL GROUP BY ALL
+    avg(wait_ms) / 3600000 AS mean_wait_hours, max(wait_ms) / 3600000 AS max_wait_hours
+FROM moves WHERE wait_ms IS NOT NULL GROUP BY ALL
