@@ -53,6 +53,26 @@ def test_leaks_are_found_if_their_slots_are_consistent(spark, benchmark, monkeyp
     assert "Python" not in physical_plan(found)
 
 
+def test_a_value_of_several_words_fills_one_slot(spark):
+    text = "If Mary-Ann O'Neil mows sixty-seven square yards at 1.5 million miles per hour, one tenant waits"
+    expected = "IF <name> MOWS <number> <unit> AT <number> <unit> <number> TENANT WAITS"
+    assert with_templates(corpus(spark, [(1, text)])).first().template == expected.split()
+
+
+def test_slots_may_be_filled_with_more_or_fewer_words(spark):
+    wordy = QUESTION.format(a="Ada King", b="Kim Lee Park", c="Ada", n="twenty-five", m="two dozen", u="miles per day")
+    items = corpus(spark, [(1, ORIGINAL), (2, wordy)], "item_id bigint, text string")
+    texts = [
+        QUESTION.format(a="Mary Ann", b="Mary Lou", c="Mary Ann", n="forty two", m=3, u="km per hour"),
+        "Question " + QUESTION.format(a="Noor", b="Sam", c="Noor", n=3, m=2, u="km"),
+        QUESTION.format(a="Mary Ann", b="Sam", c="Mary Lou", n=3, m=2, u="km"),
+        QUESTION.format(a="Mary Ann", b="Mary", c="Mary Ann", n=3, m=2, u="km"),
+    ]
+    found = find_leaks(corpus(spark, enumerate(texts)), items)
+    expected = [(key, item, 1.0, True) for key in (0, 1) for item in (1, 2)]
+    assert tuples(found, "doc_id", "item_id", "coverage", "reparameterised") == expected
+
+
 def test_odd_rows(spark, benchmark):
     leaking = corpus(spark, [(None, ORIGINAL), (6, f"{LONG_TEXT} {ORIGINAL}"), (7, SHORT), (7, SHORT)])
     documents = odd_corpus(spark).unionByName(leaking, allowMissingColumns=True)

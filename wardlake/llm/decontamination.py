@@ -5,8 +5,9 @@ and pronouns are typed placeholders, or slots. Every window of every document's
 windows of the items' templates. Windows that line up form an occurrence, which counts if it fills the slots
 consistently: where the item repeats a value the document does too, and different names stay different.
 
-Names are single words, recognised by their capitals. So that a copy in another case is found as well, the plain
-words are joined in the same way, as a template without slots.
+A slot is filled by one term, which may have several words: "Mary Ann", "twenty-five", "miles per hour". Names are
+recognised by their capitals. So that a copy in another case is found as well, the plain words are joined in the
+same way, as a template without slots.
 """
 
 from __future__ import annotations
@@ -17,14 +18,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.llm.corpus import KEY, join_side, keyed_texts, whole_text, without_documents
+from wardlake.llm.expressions import bind
 from wardlake.operators.joins import Dimension, lookup
 from wardlake.runtime import stage
 
-# The items' windows are broadcast up to this many, about 150 MB in memory. Beyond it both sides are shuffled.
-MAX_BROADCAST_WINDOWS = 500_000
+# The items' windows are broadcast up to this many, about 200 MB in memory. Beyond it both sides are shuffled.
+MAX_BROADCAST_WINDOWS = 250_000
 
-# A run of letters, a number, or one character of a script that is written without spaces.
-_WORD = r"[\p{L}\p{M}&&[^\u3040-\u9fff]]+|[0-9]+(?:[.,][0-9]+){0,8}|[\u3040-\u9fff]"
+# A word is a run of letters, a number, or one character of a script that is written without spaces.
+_LETTER = r"[\p{L}\p{M}&&[^぀-鿿]]"
+_DIGITS = r"[0-9]+(?:[.,][0-9]+){0,8}"
+_WORD = rf"{_LETTER}+|{_DIGITS}|[぀-鿿]"
 
 # Words that fill a slot, by its type.
 _SLOT_WORDS = {
@@ -42,6 +46,14 @@ _SLOT_WORDS = {
 _OPENERS = """after an and at before but calculate compute during each every find for given how if in is it on
     suppose that the then there these they this to we what when where which while who why with you"""
 
+# A term is a number, unit or name of several words, or else one word.
+_NUMERAL, _MEASURE = (f"(?i:{'|'.join(_SLOT_WORDS[slot].split())})" for slot in ("<number>", "<unit>"))
+_CAPITALISED = rf"(?:\p{{Lu}}['’])?\p{{Lu}}\p{{Ll}}{_LETTER}*+"
+_LONG_NUMBER = rf"(?:(?>{_DIGITS})|{_NUMERAL})(?: {_NUMERAL}){{1,8}}"
+_LONG_UNIT = rf"(?i:square|cubic) {_MEASURE}|(?i:(?=[a-z]++ per ){_MEASURE} per {_MEASURE})"
+_LONG_NAME = rf"(?=\p{{Lu}})(?!(?i:{'|'.join(_OPENERS.split())}) ){_CAPITALISED}(?: {_CAPITALISED}){{0,3}}"
+_TERM = rf"(?=[\p{{L}}0-9])(?:{_LONG_NUMBER}|{_LONG_UNIT}|{_LONG_NAME})(?!{_LETTER})|{_WORD}"
+
 
 @dataclass(frozen=True)
 class LeakRule:
@@ -59,22 +71,28 @@ class LeakRule:
 
 
 def with_templates(texts: DataFrame) -> DataFrame:
-    """Replace the column ``text`` by its ``words`` in upper case and their ``template``."""
-    written = F.regexp_extract_all("text", F.lit(_WORD), 0)
+    """Replace the column ``text`` by its ``words`` and its ``terms`` in upper case, and the terms' ``template``."""
+    written = F.regexp_extract_all(F.replace("text", F.lit("-"), F.lit(" ")), F.lit(_TERM), 0)
     return (
-        texts.withColumn("text", written)
-        .withColumn("words", F.transform("text", lambda word: F.upper(word)))
-        .withColumn("template", F.zip_with("text", "words", _canonical))
+        texts.withColumn("words", F.regexp_extract_all(F.upper("text"), F.lit(_WORD), 0))
+        .withColumn("text", written)
+        .withColumn("terms", F.transform("text", lambda term: F.upper(term)))
+        .withColumn("template", F.zip_with("text", "terms", _canonical))
         .drop("text")
     )
 
 
-def _canonical(written: Column, word: Column) -> Column:
-    typed = F.when(word < ":", "<number>")
+def _canonical(written: Column, term: Column) -> Column:
+    long_term = (
+        F.when(term.rlike(f"^(?:{_LONG_NUMBER})$"), "<number>")
+        .when(term.rlike(f"^(?:{_LONG_UNIT})$"), "<unit>")
+        .otherwise("<name>")
+    )
+    typed = F.when(term < ":", "<number>").when(term.contains(" "), long_term)
     for placeholder, members in _SLOT_WORDS.items():
-        typed = typed.when(word.isin(members.upper().split()), placeholder)
-    is_capitalised = word.startswith(F.substring(written, 1, 1)) & (word != written)
-    return typed.when(is_capitalised & ~word.isin(_OPENERS.upper().split()), "<name>").otherwise(word)
+        typed = typed.when(term.isin(members.upper().split()), placeholder)
+    is_capitalised = term.startswith(F.substring(written, 1, 1)) & (term != written)
+    return typed.when(is_capitalised & ~term.isin(_OPENERS.upper().split()), "<name>").otherwise(term)
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -85,24 +103,19 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = Leak
     Long texts are searched to their end, and null ids are kept. If either table is empty, nothing has leaked.
     """
     occurrence = [*KEY, "item", "is_template", (F.col("start") - F.col("item_start")).alias("shift")]
-    aligned = F.transform(
-        "expected",
-        lambda word, number: word.withField("place", F.col("item_start") + number).withField(
-            "found", F.col("values")[number]
-        ),
-    )
+    aligned = F.zip_with("expected", "values", lambda term, found: term.withField("found", found))
+    value, found = F.col("value"), F.col("found")
+    is_unchanged = F.when(F.col("slot") == "<name>", _is_same_name(value, found)).otherwise(value == found)
     return (
         _matching_windows(documents, stage(_item_windows(benchmark, rule), "item-windows"))
-        .select(*occurrence, F.explode(aligned).alias("word"))
+        .select(*occurrence, F.explode(aligned).alias("term"))
         .groupBy(*KEY, "item", "is_template", "shift")
-        .agg(F.collect_set("word").alias("words"))
-        .where(_is_consistent(F.col("words")))
-        .select(*KEY, "item", F.inline("words"))
+        .agg(F.collect_set("term").alias("terms"))
+        .where(_is_consistent(F.col("terms")))
+        .select(*KEY, "item", F.inline("terms"))
+        .withColumn("place", F.explode("places"))
         .groupBy(*KEY, "item")
-        .agg(
-            F.size(F.collect_set("place")).alias("matched_words"),
-            F.bool_or(F.col("value") != F.col("found")).alias("reparameterised"),
-        )
+        .agg(F.size(F.collect_set("place")).alias("matched_words"), F.bool_or(~is_unchanged).alias("reparameterised"))
         .withColumn("coverage", F.col("matched_words") / F.col("item.n_words"))
         .where((F.col("matched_words") >= rule.min_words) | (F.col("coverage") >= rule.min_share))
         .select(*KEY, "item.item_id", "matched_words", "coverage", "reparameterised")
@@ -135,66 +148,99 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: LeakRule
     return without_documents(documents, find_leaks(documents, benchmark, rule))
 
 
-def _windows(templates: DataFrame, widths: Column) -> DataFrame:
-    """Two rows per window, with and without slots: its ``start``, ``width``, ``window_hash`` and hashed ``values``."""
-    hashed = {f"hashed_{name}": F.transform(name, lambda word: F.xxhash64(word)) for name in ("words", "template")}
-    last_start = F.size("hashed_words") - F.col("width") + 1
-    hashes = [F.xxhash64(F.slice(name, "start", "width")) for name in hashed]
+def _readings(texts: DataFrame) -> DataFrame:
+    """Two rows of ``terms`` and ``template`` per text: its plain words, and its slots, where ``is_template`` is 1."""
+    plain = F.struct(F.col("words").alias("terms"), F.col("words").alias("template"))
+    readings = F.posexplode(F.array(plain, F.struct("terms", "template"))).alias("is_template", "reading")
+    others = texts.drop("text").columns
+    return with_templates(texts).select(*others, readings).select(*others, "is_template", "reading.*")
+
+
+def _windows(readings: DataFrame, widths: Column) -> DataFrame:
+    """One row per window: its ``start``, ``width``, ``window_hash`` and ``values``, the terms in it."""
+    last_start = F.size("hashes") - F.col("width") + 1
     return (
-        templates.withColumns(hashed)
+        readings.withColumn("hashes", F.transform("template", lambda term: F.xxhash64(term)))
         .withColumn("width", F.explode(widths))
         .withColumn("start", F.explode(F.when(last_start >= 1, F.sequence(F.lit(1), last_start))))
-        .select("*", F.posexplode(F.array(*hashes)).alias("is_template", "window_hash"))
-        .withColumn("window_hash", F.xxhash64("is_template", "window_hash"))
-        .withColumn("values", F.slice("hashed_words", "start", "width"))
+        .withColumn("window_hash", F.xxhash64("is_template", F.slice("hashes", "start", "width")))
+        .withColumn("values", F.slice("terms", "start", "width"))
     )
 
 
 def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    """The windows to look for. ``expected`` has each word's hashed ``value``, and its ``slot`` if it fills one."""
-    texts = benchmark.select("item_id", whole_text().alias("text")).distinct()
-    items = with_templates(texts.withColumn("text_hash", F.xxhash64("text"))).withColumn("n_words", F.size("words"))
-    widths = F.array(F.least("n_words", F.lit(rule.window_words)))
+    """The windows to look for.
+
+    ``expected`` has each term's ``value``, its ``slot`` if it fills one, and the ``places`` of its words in the item.
+    """
+
+    def word_numbers(term: Column, first: Column) -> Column:
+        return F.sequence(first, first + F.regexp_count(term, F.lit(_WORD)) - 1)
 
-    def describe(value: Column, canonical: Column) -> Column:
-        slot = F.when((F.col("is_template") == 1) & canonical.startswith("<"), canonical)
-        return F.struct(value.alias("value"), slot.alias("slot"))
+    def describe(term: Column, number: Column) -> Column:
+        canonical, places = F.col("template")[number], word_numbers(term, F.col("first_places")[number])
+        slot = F.when(canonical.startswith("<"), canonical)
+        return F.struct(term.alias("value"), slot.alias("slot"), places.alias("places"))
 
+    texts = benchmark.select("item_id", whole_text().alias("text")).distinct()
+    first_places = F.array_compact(F.transform("within_term", lambda number, place: F.when(number == 0, place)))
+    items = (
+        _readings(texts.withColumn("text_hash", F.xxhash64("text")))
+        .withColumn("within_term", F.flatten(F.transform("terms", lambda term: word_numbers(term, F.lit(0)))))
+        .withColumns({"n_words": F.size("within_term"), "first_places": first_places})
+        .where(F.size("terms") >= rule.min_item_words)
+    )
+    described = stage(items, "items").withColumn("described", F.transform("terms", describe))
+    n_slots = F.regexp_count(F.array_join("expected.slot", ""), F.lit("<"))
     return (
-        _windows(items.where(F.col("n_words") >= rule.min_item_words), widths)
+        _windows(described, F.array(F.least(F.size("terms"), F.lit(rule.window_words))))
         .select(
             "window_hash",
             "is_template",
             F.struct("item_id", "text_hash", "n_words").alias("item"),
             F.col("start").alias("item_start"),
-            F.zip_with("values", F.slice("template", "start", "width"), describe).alias("expected"),
+            F.slice("described", "start", "width").alias("expected"),
         )
-        .where(F.size(F.filter("expected", lambda word: word.slot.isNull())) >= rule.min_fixed_words)
+        .where(F.size("expected") - n_slots >= rule.min_fixed_words)
     )
 
 
 def _matching_windows(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     counts = dict(wanted.groupBy(F.size("expected")).count().collect())
     widths = F.array(*map(F.lit, sorted(counts))).cast("array<int>")
-    windows = _windows(with_templates(keyed_texts(documents)), widths).select(*KEY, "start", "window_hash", "values")
+    windows = _windows(_readings(keyed_texts(documents)), widths).select(*KEY, "start", "window_hash", "values")
     if sum(counts.values()) <= MAX_BROADCAST_WINDOWS:
         return windows.join(F.broadcast(wanted), "window_hash")
     return lookup(windows, Dimension(wanted, ["window_hash"], "inner"), spread_by=[*KEY, "start"])
 
 
-def _is_consistent(words: Column) -> Column:
-    """Whether fixed words are equal, each value of the item has one replacement, and each name found has one origin.
+def _is_consistent(terms: Column) -> Column:
+    """Whether fixed words are equal, each number and unit has one replacement, and names are replaced one to one.
 
     Pronouns are free, since "her" stands for both "his" and "him".
     """
 
-    def distinct(some: Column, *fields: str) -> Column:
-        return F.size(F.array_distinct(F.transform(some, lambda word: F.xxhash64(*(word[name] for name in fields)))))
+    def replacements(*slots: str) -> Column:
+        filled = F.filter(terms, lambda term: term.slot.isin(*slots))
+        return F.array_distinct(F.transform(filled, lambda term: term.dropFields("places")))
+
+    def agree(one: Column, other: Column) -> Column:
+        return _is_same_name(one.value, other.value) == _is_same_name(one.found, other.found)
+
+    def one_to_one(names: Column) -> Column:
+        return F.forall(names, lambda one: F.forall(names, lambda other: agree(one, other)))
+
+    def one_each(amounts: Column) -> Column:
+        return F.size(amounts) == F.size(F.array_distinct(amounts["value"]))
 
-    slots = F.filter(words, lambda word: word.slot != "<pronoun>")
-    names = F.filter(words, lambda word: word.slot == "<name>")
     return (
-        F.forall(words, lambda word: word.slot.isNotNull() | (word.value == word.found))
-        & (distinct(slots, "value", "found") == distinct(slots, "value"))
-        & (distinct(names, "value", "found") == distinct(names, "found"))
+        F.forall(terms, lambda term: term.slot.isNotNull() | (term.value == term.found))
+        & bind(replacements("<number>", "<unit>"), one_each)
+        & bind(replacements("<name>"), one_to_one)
     )
+
+
+def _is_same_name(one: Column, other: Column) -> Column:
+    """Whether the names are equal or one is the other's short form, as "Ada" is of "Ada King"."""
+    one, other = (F.concat(F.lit(" "), name, F.lit(" ")) for name in (one, other))
+    return one.contains(other) | other.contains(one)
