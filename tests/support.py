@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wardlake.plans.inputs import INPUT_SCHEMAS
+from wardlake.session import JOB_SETTINGS
 from wardlake.sources.logs import MESSAGE_SCHEMA
 from wardlake.spec import TableSpec
 
@@ -27,7 +28,7 @@ START_MS = 1_767_225_600_000
 def start_session(folder: Path) -> SparkSession:
     """A session in a zone with daylight saving, so that any dependence on the zone shows."""
     settings = {
-        "spark.ui.enabled": "false",
+        **JOB_SETTINGS,
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(folder / "checkpoints"),

@@ -6,8 +6,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# No web UI, and no recording of the Python line behind every expression, which slows down building plans.
-JOB_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+JOB_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python line behind every expression slows down building plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every stream runs in a copy of the session. With a class loader each, none could reuse another's compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A few streams need more generated classes than the default 100, and would compile them again in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
 # The settings that the Delta Lake documentation prescribes.
 DELTA_SETTINGS = {
