@@ -3,11 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import LONG_TEXT, ODD_ROWS, corpus, odd_corpus, prose
 from tests.support import physical_plan, sample_data, tuples
 from wardlake.llm import decontamination, jobs
-from wardlake.llm.decontamination import contamination, drop_contaminated, find_leaks, with_templates
+from wardlake.llm.decontamination import contamination, drop_contaminated, find_leaks, possibly_wanted, with_templates
 
 QUESTION = "{a} walks {n} {u} to the mill and {b} walks {m} {u} to the farm. How much farther does {c} walk than {b}?"
 ORIGINAL = QUESTION.format(a="Ada", b="Kim", c="Ada", n=12, m=7, u="miles")
@@ -27,9 +28,9 @@ def test_a_template_has_typed_placeholders(spark):
 
 
 @pytest.mark.usefixtures("large_table_plans")
-@pytest.mark.parametrize("max_broadcast_windows", [0, 10_000])
-def test_leaks_are_found_if_their_slots_are_consistent(spark, benchmark, monkeypatch, max_broadcast_windows):
-    monkeypatch.setattr(decontamination, "MAX_BROADCAST_WINDOWS", max_broadcast_windows)
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 10 << 20])
+def test_leaks_are_found_if_their_slots_are_consistent(spark, benchmark, monkeypatch, max_broadcast_bytes):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
     varied = QUESTION.format(a="Noor", b="Lee", c="Noor", n="3.5", m="two", u="km")
     leaks = [
         (ORIGINAL, 1, False),
@@ -73,6 +74,13 @@ def test_slots_may_be_filled_with_more_or_fewer_words(spark):
     assert tuples(found, "doc_id", "item_id", "coverage", "reparameterised") == expected
 
 
+def test_the_bloom_filter_passes_all_wanted_windows_and_few_others(spark):
+    windows = spark.range(100_000).withColumn("window_hash", F.xxhash64("id"))
+    passed = possibly_wanted(windows, windows.where("id < 5000"), blocks=1000)
+    wanted, others = passed.selectExpr("count_if(id < 5000)", "count_if(id >= 5000)").first()
+    assert wanted == 5000 and others < 0.02 * 95_000
+
+
 def test_odd_rows(spark, benchmark):
     leaking = corpus(spark, [(None, ORIGINAL), (6, f"{LONG_TEXT} {ORIGINAL}"), (7, SHORT), (7, SHORT)])
     documents = odd_corpus(spark).unionByName(leaking, allowMissingColumns=True)

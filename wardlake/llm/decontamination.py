@@ -22,8 +22,11 @@ from wardlake.llm.expressions import bind
 from wardlake.operators.joins import Dimension, lookup
 from wardlake.runtime import stage
 
-# The items' windows are broadcast up to this many, about 200 MB in memory. Beyond it both sides are shuffled.
-MAX_BROADCAST_WINDOWS = 250_000
+# The items' windows are broadcast up to this size. Beyond it, only a Bloom filter of their hashes is, and the
+# documents' windows that pass it are shuffled. The filter takes 100 MB at most, however large the benchmark.
+MAX_BROADCAST_BYTES = 150 << 20
+FILTER_BLOCKS = 1 << 21
+_OVERHEAD_BYTES_PER_TERM = 128
 
 # A word is a run of letters, a number, or one character of a script that is written without spaces.
 _LETTER = r"[\p{L}\p{M}&&[^぀-鿿]]"
@@ -206,12 +209,26 @@ def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
 
 
 def _matching_windows(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    counts = dict(wanted.groupBy(F.size("expected")).count().collect())
-    widths = F.array(*map(F.lit, sorted(counts))).cast("array<int>")
+    width, texts = F.size("expected"), F.concat_ws("", "expected.value", F.col("item.item_id").cast("string"))
+    sizes = dict(wanted.groupBy(width).agg(F.sum(F.octet_length(texts) + width * _OVERHEAD_BYTES_PER_TERM)).collect())
+    widths = F.array(*map(F.lit, sorted(sizes))).cast("array<int>")
     windows = _windows(_readings(keyed_texts(documents)), widths).select(*KEY, "start", "window_hash", "values")
-    if sum(counts.values()) <= MAX_BROADCAST_WINDOWS:
+    if sum(sizes.values()) <= MAX_BROADCAST_BYTES:
         return windows.join(F.broadcast(wanted), "window_hash")
-    return lookup(windows, Dimension(wanted, ["window_hash"], "inner"), spread_by=[*KEY, "start"])
+    candidates = stage(possibly_wanted(windows, wanted), "candidate-windows")
+    return lookup(candidates, Dimension(wanted, ["window_hash"], "inner"), spread_by=[*KEY, "start"])
+
+
+def possibly_wanted(windows: DataFrame, wanted: DataFrame, blocks: int = FILTER_BLOCKS) -> DataFrame:
+    """All windows whose ``window_hash`` is wanted, and about 1% of the others at five wanted hashes a block.
+
+    This is a blocked Bloom filter in the form of a table: a hash picks a row, and four of that row's 64 bits.
+    """
+    block = F.pmod("window_hash", F.lit(blocks))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(window_hash, {by}) & 63))" for by in (40, 46, 52, 58)))
+    bloom = wanted.groupBy(block.alias("block")).agg(F.bit_or(bits).alias("bits"))
+    passes = (F.col("block") == block) & (F.col("bits").bitwiseAND(bits) == bits)
+    return windows.join(F.broadcast(bloom), passes, "left_semi")
 
 
 def _is_consistent(terms: Column) -> Column:
