@@ -204,3 +204,14 @@ def test_both_models_are_useful_on_the_sample_tables(spark):
     assert area_under_curve(tuples(reports.no_show_risk_model(spark, data_dir), "missed", "risk")) >= 0.65
     errors = "sum(abs(forecast - actual)) / sum(abs(baseline - actual))"
     assert reports.department_demand_forecast(spark, data_dir).selectExpr(errors).first()[0] <= 0.7
+
+
+def test_records_that_share_every_detail_match_under_any_name(spark, tmp_path):
+    details = {"date_of_birth": date(1980, 5, 17), "email": "home@example.org", "phone": "555-0142"}
+    names = [("Bob", "Wu"), ("Karl", "Steiner"), (None, None)]
+    patients = [
+        {"patient_id": key, "first_name": first, "last_name": last, **details}
+        for key, (first, last) in enumerate(names, start=1)
+    ]
+    pairs = reports.fuzzy_patient_matching(spark, write_inputs(tmp_path, patients=patients))
+    assert tuples(pairs, "patient_id", "match_id") == [(2, 1), (3, 1)]

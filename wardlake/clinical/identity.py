@@ -11,7 +11,7 @@ from wardlake.functions.values import any_of, is_true
 from wardlake.hospital import FILLER_PHONE
 from wardlake.operators.components import connected_components, link_by_shared_key
 from wardlake.operators.joins import Dimension, lookup
-from wardlake.runtime import stage, use_all_cores
+from wardlake.runtime import stage, union_all, use_all_cores
 
 # What agreement in each detail adds to a match score. Together with the name they add up to 1.
 NAME_WEIGHT = 0.45
@@ -55,9 +55,10 @@ def likely_duplicates(patients: DataFrame, min_score: float = LIKELY_MATCH) -> D
 
     Records become candidates if they share two details and two neighbouring letters of the name, or one detail
     and a name with at most one slip: a letter missing, added, changed or swapped with its neighbour, or first
-    and last name exchanged. All evidence thus involves the name, and a stranger with the same details hides no
-    pair. Each record is compared with the earliest one that shares a piece of evidence, so someone registered
-    n times yields about n pairs, not n squared.
+    and last name exchanged. That evidence involves the name, so a stranger who only shares details hides no
+    pair. All three details together make a likely match under any name, and are evidence on their own. Each record
+    is compared with the earliest one that shares a piece of evidence, so someone registered n times yields about
+    n pairs, not n squared.
     """
 
     def letters(column: str) -> Column:
@@ -126,7 +127,8 @@ def _match_keys(records: DataFrame) -> DataFrame:
         .select("id", "block", F.explode(F.array_union(letter_pairs, F.array(name))).alias("letters"))
         .select("id", F.xxhash64("block", "letters").alias("key"))
     )
-    return by_spelling.unionByName(by_letters)
+    by_all_details = records.select("id", key(*DETAIL_WEIGHTS).alias("key")).dropna()
+    return union_all([by_spelling, by_letters, by_all_details])
 
 
 def _similarity(left: Column, right: Column) -> Column:
