@@ -57,7 +57,8 @@ def test_leaks_are_found_if_their_slots_are_consistent(spark, benchmark, monkeyp
 def test_a_value_of_several_words_fills_one_slot(spark):
     text = "If Mary-Ann O'Neil mows sixty-seven square yards at 1.5 million miles per hour, one tenant waits"
     expected = "IF <name> MOWS <number> <unit> AT <number> <unit> <number> TENANT WAITS"
-    assert with_templates(corpus(spark, [(1, text)])).first().template == expected.split()
+    row = with_templates(corpus(spark, [(1, text)])).first()
+    assert (row.template, row.words) == (expected.split(), re.findall(r"[A-Z0-9.]+", text.upper()))
 
 
 def test_slots_may_be_filled_with_more_or_fewer_words(spark):

@@ -12,6 +12,7 @@ same way, as a template without slots.
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -29,9 +30,10 @@ FILTER_BLOCKS = 1 << 21
 _OVERHEAD_BYTES_PER_TERM = 128
 
 # A word is a run of letters, a number, or one character of a script that is written without spaces.
+# Naming a to z on their own only speeds up the scan.
 _LETTER = r"[\p{L}\p{M}&&[^぀-鿿]]"
 _DIGITS = r"[0-9]+(?:[.,][0-9]+){0,8}"
-_WORD = rf"{_LETTER}+|{_DIGITS}|[぀-鿿]"
+_WORD = rf"{_LETTER}[a-z]*{_LETTER}*|{_DIGITS}|[぀-鿿]"
 
 # Words that fill a slot, by its type.
 _SLOT_WORDS = {
@@ -49,12 +51,20 @@ _SLOT_WORDS = {
 _OPENERS = """after an and at before but calculate compute during each every find for given how if in is it on
     suppose that the then there these they this to we what when where which while who why with you"""
 
+
+def _one_of(words: str) -> str:
+    """A pattern for the words in any case. They are grouped by first letter, so that few are tried at each place."""
+    groups = itertools.groupby(sorted(words.split()), lambda word: word[0])
+    branches = [f"{first}(?:{'|'.join(word[1:] for word in group)})" for first, group in groups]
+    return f"(?i:{'|'.join(branches)})"
+
+
 # A term is a number, unit or name of several words, or else one word.
-_NUMERAL, _MEASURE = (f"(?i:{'|'.join(_SLOT_WORDS[slot].split())})" for slot in ("<number>", "<unit>"))
+_NUMERAL, _MEASURE = _one_of(_SLOT_WORDS["<number>"]), _one_of(_SLOT_WORDS["<unit>"])
 _CAPITALISED = rf"(?:\p{{Lu}}['’])?\p{{Lu}}\p{{Ll}}{_LETTER}*+"
 _LONG_NUMBER = rf"(?:(?>{_DIGITS})|{_NUMERAL})(?: {_NUMERAL}){{1,8}}"
 _LONG_UNIT = rf"(?i:square|cubic) {_MEASURE}|(?i:(?=[a-z]++ per ){_MEASURE} per {_MEASURE})"
-_LONG_NAME = rf"(?=\p{{Lu}})(?!(?i:{'|'.join(_OPENERS.split())}) ){_CAPITALISED}(?: {_CAPITALISED}){{0,3}}"
+_LONG_NAME = rf"(?=\p{{Lu}})(?!{_one_of(_OPENERS)} ){_CAPITALISED}(?: {_CAPITALISED}){{0,3}}"
 _TERM = rf"(?=[\p{{L}}0-9])(?:{_LONG_NUMBER}|{_LONG_UNIT}|{_LONG_NAME})(?!{_LETTER})|{_WORD}"
 
 
@@ -76,10 +86,13 @@ class LeakRule:
 def with_templates(texts: DataFrame) -> DataFrame:
     """Replace the column ``text`` by its ``words`` and its ``terms`` in upper case, and the terms' ``template``."""
     written = F.regexp_extract_all(F.replace("text", F.lit("-"), F.lit(" ")), F.lit(_TERM), 0)
+    spaced = F.concat_ws(" ", "terms")
+    for apostrophe in "'’":
+        spaced = F.replace(spaced, F.lit(apostrophe), F.lit(" "))
     return (
-        texts.withColumn("words", F.regexp_extract_all(F.upper("text"), F.lit(_WORD), 0))
-        .withColumn("text", written)
+        texts.withColumn("text", written)
         .withColumn("terms", F.transform("text", lambda term: F.upper(term)))
+        .withColumn("words", F.array_remove(F.split(spaced, " "), ""))
         .withColumn("template", F.zip_with("text", "terms", _canonical))
         .drop("text")
     )
