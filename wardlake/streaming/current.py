@@ -82,6 +82,7 @@ class CurrentTable:
         self.name, self.view, self.key = name, view, view.table.key
         self.rows, self.removed = lake.table(CURRENT, name), lake.table(CURRENT, f"{name}_removed")
         self._nothing = self.entries(no_messages(lake.spark))
+        self._rows_schema, self._removed_schema = _live(self._nothing).schema, self._gone(self._nothing).schema
 
     @classmethod
     def of(cls, lake: Lake, table: TableSpec) -> CurrentTable:
@@ -100,7 +101,7 @@ class CurrentTable:
 
     def read(self, ranges: Sequence[str] | None = None) -> DataFrame:
         """The rows, or those of some key ranges, each with the ``lsn`` of its last change."""
-        rows = self.rows.read(_live(self._nothing).schema) if ranges is None else self._stored_rows(ranges)
+        rows = self.rows.read(self._rows_schema) if ranges is None else self._stored_rows(ranges)
         return rows.drop(*ARRIVAL)
 
     def merge(self, entries: DataFrame, batch: Batch) -> None:
@@ -110,20 +111,20 @@ class CurrentTable:
     def compare(self, entries: DataFrame) -> Merge:
         """Find the entries that outrank what is stored for their key."""
         with persisted(self._newest(entries)) as arrived:
-            ranges = ranges_of(arrived, self.key)
+            ranges, rank = ranges_of(arrived, self.key), newest_first()
             row = F.struct(*self._nothing.schema["row"].dataType.names).alias("row")
             stored = self._stored_rows(ranges).select(self.key, *_POSITION, row)
             stored = stored.unionByName(self._removed_keys(ranges), allowMissingColumns=True)
             known = stored.join(arrived, self.key, "left_semi")
             before = known.groupBy(self.key).agg(
-                F.min_by("row", newest_first()).alias("old"),
-                F.min(newest_first()).alias("rank"),
+                F.min_by("row", rank).alias("old"),
+                F.min(rank).alias("old_rank"),
                 F.bool_or(F.col("row").isNotNull()).alias("was_live"),
                 F.bool_or(F.col("row").isNull()).alias("was_removed"),
             )
             # After a crash between the two tables a key is in both, and its entry has to move it once more.
-            is_torn = F.expr("was_live AND was_removed") & (newest_first() == F.col("rank"))
-            wins = F.col("rank").isNull() | (newest_first() < F.col("rank")) | is_torn
+            is_torn = F.expr("was_live AND was_removed") & (rank == F.col("old_rank"))
+            wins = F.col("old_rank").isNull() | (rank < F.col("old_rank")) | is_torn
             moves = stage(arrived.join(before, self.key, "left").where(wins), "moves")
         number = range_number(self.key).cast("string")
         concerns = "was_live OR row IS NOT NULL", "was_removed OR row IS NULL"
@@ -143,10 +144,10 @@ class CurrentTable:
         concurrently(merge.moves.sparkSession, lambda part: replace(*part), parts)
 
     def _stored_rows(self, ranges: Sequence[str]) -> DataFrame:
-        return self.rows.read_partitions(KEY_RANGE, ranges, _live(self._nothing).schema)
+        return self.rows.read_partitions(KEY_RANGE, ranges, self._rows_schema)
 
     def _removed_keys(self, ranges: Sequence[str]) -> DataFrame:
-        return self.removed.read_partitions(KEY_RANGE, ranges, self._gone(self._nothing).schema)
+        return self.removed.read_partitions(KEY_RANGE, ranges, self._removed_schema)
 
     def _newest(self, entries: DataFrame) -> DataFrame:
         return lowest_per_group(entries, [self.key], newest_first(), [*_POSITION, "row"])
