@@ -36,7 +36,8 @@ _setting_users: Counter[tuple[SparkSession, str]] = Counter()
 
 
 def is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks run in this application's own JVM. ``local-cluster`` has executors of its own."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
