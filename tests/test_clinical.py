@@ -1,16 +1,19 @@
 """Estimates and models, against brute force or held-out data. All people are made up for the tests."""
 
 import bisect
+import itertools
 import math
 import random
 import statistics
 from collections import defaultdict
 from datetime import date, datetime, timedelta
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
 from tests.awkward import CATALOG
 from tests.support import START_MS, assert_same_rows, envelope, log_rows, run_sql, sample_data, tuples, write_inputs
+from wardlake.clinical.identity import DETAIL_WEIGHTS, NAME_WEIGHT
 from wardlake.clinical.star_schema import DIMENSION_KEYS
 from wardlake.hospital import PATIENTS
 from wardlake.plans import reports
@@ -147,6 +150,68 @@ def test_a_stranger_with_the_same_details_hides_no_pair(spark, tmp_path):
     assert tuples(pairs, "patient_id", "match_id") == [(2, 1)]
 
 
+def test_strangers_who_hold_every_shared_letter_pair_hide_no_pair(spark, tmp_path):
+    names = ["Kathy Wu", "Corinne Jones", "Rohan Benson", "Katherine Johansson", "Katharine Johanson"]
+    shared = {"date_of_birth": date(1900, 1, 1), "phone": "555 000 001"}
+    people = [
+        shared | {"patient_id": key, "first_name": first, "last_name": last}
+        for key, (first, last) in enumerate(map(str.split, names))
+    ]
+    pairs = reports.fuzzy_patient_matching(spark, write_inputs(tmp_path, patients=people))
+    assert (4, 3, 0.75) in tuples(pairs, "patient_id", "match_id", "score")
+
+
+def match_score(later, earlier) -> float:
+    def similarity(left, right):
+        row = list(range(len(right) + 1))
+        for number, letter in enumerate(left, start=1):
+            above, row = row, [number]
+            for place, other in enumerate(right):
+                row.append(min(row[-1] + 1, above[place + 1] + 1, above[place] + (letter != other)))
+        return 1 - row[-1] / max(len(left), len(right)) if left or right else 0
+
+    spellings = later["first_name"] + later["last_name"], later["last_name"] + later["first_name"]
+    likeness = max(similarity(name, earlier["first_name"] + earlier["last_name"]) for name in spellings)
+    same = [weight for detail, weight in DETAIL_WEIGHTS.items() if later[detail] and later[detail] == earlier[detail]]
+    return float(Decimal(str(NAME_WEIGHT * likeness + sum(same))).quantize(Decimal("0.0001"), ROUND_HALF_UP))
+
+
+def linked_groups(pairs) -> set[frozenset]:
+    groups = set()
+    for pair in pairs:
+        touched = {group for group in groups if group.intersection(pair)}
+        groups = (groups - touched) | {frozenset(pair).union(*touched)}
+    return groups
+
+
+@pytest.mark.parametrize("min_score", [0.35, 0.5, 0.7])
+def test_fuzzy_matching_agrees_with_scoring_every_pair(spark, tmp_path, min_score):
+    draw = random.Random(5)
+    people = [
+        {
+            "first_name": "".join(draw.choices("abcö", k=draw.randrange(6))),
+            "last_name": "".join(draw.choices("abcö", k=draw.randrange(7))),
+            "date_of_birth": draw.choice([None, *(date(1980, 1, day) for day in range(1, 5))]),
+            "email": draw.choice([None, None, "a@mail.example", "b@mail.example"]),
+            "phone": draw.choice([None, None, "555 000 001", "555 000 002"]),
+        }
+        for _ in range(150)
+    ]
+    patients = [row | {"patient_id": key} for key, row in enumerate(draw.choices(people, k=200))]
+    scores = {(b, a): match_score(patients[b], patients[a]) for a, b in itertools.combinations(range(200), 2)}
+    likely = {pair: score for pair, score in scores.items() if score >= min_score}
+    pairs = reports.fuzzy_patient_matching(spark, write_inputs(tmp_path, patients=patients), min_score)
+    rows = tuples(pairs, "patient_id", "match_id", "score")
+    found = {(later, earlier): score for later, earlier, score in rows}
+
+    def best_scores(scored):
+        return dict(sorted((later, score) for (later, _), score in scored.items()))
+
+    assert len(rows) == len(found) and found.items() <= likely.items()
+    assert best_scores(found) == best_scores(likely)
+    assert linked_groups(found) == linked_groups(likely)
+
+
 def test_many_registrations_of_one_person_give_a_linear_number_of_pairs(spark, tmp_path):
     same = {"first_name": "Unknown", "last_name": "Walk-in", "date_of_birth": date(1900, 1, 1)}
     data_dir = write_inputs(tmp_path, patients=[same | {"patient_id": key} for key in range(500)])

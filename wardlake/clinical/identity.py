@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 from wardlake.functions.values import any_of, is_true
 from wardlake.hospital import FILLER_PHONE
 from wardlake.operators.components import connected_components, link_by_shared_key
-from wardlake.operators.joins import Dimension, lookup
-from wardlake.runtime import stage, union_all, use_all_cores
+from wardlake.operators.joins import Dimension, join_many, lookup
+from wardlake.runtime import measured, stage, task_slots, use_all_cores
 
 # What agreement in each detail adds to a match score. Together with the name they add up to 1.
 NAME_WEIGHT = 0.45
 DETAIL_WEIGHTS = {"date_of_birth": 0.25, "email": 0.2, "phone": 0.1}
 LIKELY_MATCH = 0.5
 
+# Scores are rounded to four places, which can lift a pair to the minimum.
+_ROUNDING_MARGIN = 1e-4
+
 
 def _contact_details(patients: DataFrame) -> DataFrame:
     """Emails in one spelling, and null for blank or filler details."""
@@ -53,82 +56,122 @@ def identity_clusters(patients: DataFrame) -> DataFrame:
 def likely_duplicates(patients: DataFrame, min_score: float = LIKELY_MATCH) -> DataFrame:
     """Scored pairs of a record and an earlier one that probably describes the same person.
 
-    Records become candidates if they share two details and two neighbouring letters of the name, or one detail
-    and a name with at most one slip: a letter missing, added, changed or swapped with its neighbour, or first
-    and last name exchanged. That evidence involves the name, so a stranger who only shares details hides no
-    pair. All three details together make a likely match under any name, and are evidence on their own. Each record
-    is compared with the earliest one that shares a piece of evidence, so someone registered n times yields about
-    n pairs, not n squared.
+    Identical records are folded into one entry, and every pair of entries that can reach ``min_score`` is scored.
+    Only then does each record keep its best earlier match. Groups that this leaves apart, although a pair between
+    them reaches the score, keep the best such pair too. So the result connects the same records as all likely pairs
+    would, and someone registered n times yields about n pairs, not n squared.
     """
-
-    def letters(column: str) -> Column:
-        return F.regexp_replace(F.lower(F.coalesce(column, F.lit(""))), r"[^\p{L}\p{N}]", "").alias(column)
-
-    records = _contact_details(patients).select(
-        F.col("patient_id").alias("id"), letters("first_name"), letters("last_name"), *DETAIL_WEIGHTS
+    first, last = (
+        F.regexp_replace(F.lower(F.coalesce(column, F.lit(""))), r"[^\p{L}\p{N}]", "")
+        for column in ("first_name", "last_name")
     )
-    records = stage(use_all_cores(records, "id"), "identities").withColumns(
-        {"name": F.concat("first_name", "last_name"), "exchanged_name": F.concat("last_name", "first_name")}
+    names = F.concat(first, last).alias("name"), F.concat(last, first).alias("exchanged_name")
+    records = _contact_details(patients).select("patient_id", F.struct(*names, *DETAIL_WEIGHTS).alias("entry"))
+    records = stage(use_all_cores(records, "patient_id"), "identities")
+    ids = F.min("patient_id").alias("id"), F.max("patient_id").alias("last_id")
+    entries = stage(records.groupBy("entry").agg(*ids), "entries")
+
+    repeated = entries.where("id < last_id").select("entry", F.col("id").alias("match_id"))
+    copies = (
+        lookup(records, Dimension(repeated, ["entry"], "inner"), spread_by=["patient_id"])
+        .where("patient_id > match_id")
+        .selectExpr("patient_id", "match_id", "entry AS later", "entry AS earlier")
     )
+    scored = _scored(copies.unionByName(_candidates(entries, min_score)))
+    return _strongest_links(stage(scored.where(F.col("score") >= min_score), "likely-pairs"))
 
-    def side(id_column: str, name: str) -> Dimension:
-        return Dimension(records.select(F.col("id").alias(id_column), F.struct("*").alias(name)), [id_column])
-
-    candidates = link_by_shared_key(_match_keys(records))
-    pairs = lookup(candidates, side("high", "later"), side("low", "earlier"), spread_by=["high", "low"])
 
+def _scored(pairs: DataFrame) -> DataFrame:
     later, earlier = F.col("later"), F.col("earlier")
     likeness = F.greatest(*(_similarity(later[name], earlier["name"]) for name in ("name", "exchanged_name")))
     evidence = pairs.select(
-        F.col("high").alias("patient_id"),
-        F.col("low").alias("match_id"),
+        "patient_id",
+        "match_id",
         likeness.alias("name_similarity"),
         *(is_true(later[detail] == earlier[detail]).alias(f"same_{detail}") for detail in DETAIL_WEIGHTS),
     )
     score = NAME_WEIGHT * F.col("name_similarity") + sum(
         weight * F.col(f"same_{detail}").cast("int") for detail, weight in DETAIL_WEIGHTS.items()
     )
-    return evidence.withColumn("score", F.round(score, 4)).where(F.col("score") >= min_score)
+    return evidence.withColumn("score", F.round(score, 4))
 
 
-def _match_keys(records: DataFrame) -> DataFrame:
-    """Hashed keys that two candidates share.
+def _candidates(entries: DataFrame, min_score: float) -> DataFrame:
+    """Every pair of a ``later`` and an ``earlier`` entry that can reach ``min_score``.
 
-    Names one slip apart become equal once at most one letter is dropped from each, so a name is keyed
-    as it is and without each of its letters. That multiplies the rows, so it is done only where it can
-    lead somewhere: a slip leaves the first or the last name intact, and some other record must share
-    that part along with the detail.
+    A pair is taken once: in the block of exactly the details it shares, under the first letters it shares there.
     """
+    keys = stage(_match_keys(entries, min_score), "match-keys").withColumn("letters", F.explode("prefix"))
+    on = ["shared", "block", "letters"]
+    left = keys.selectExpr(*on, "id", "last_id", "needed", "prefix", "entry AS later")
+    right = keys.selectExpr(*on, "id AS match_id", "prefix AS match_prefix", "entry AS earlier")
+    # Few rows can make many pairs, so they are spread even where the other side is broadcast.
+    pairs = join_many(left.repartition(task_slots(entries.sparkSession), "id"), right, on, "id", "match_id")
 
-    def key(*columns: str) -> Column:
-        """A hash of the columns' names and values; null unless all are filled."""
-        return F.when(~any_of(F.col(name).isNull() for name in columns), F.xxhash64(F.lit(str(columns)), *columns))
-
-    hints = (
-        records.withColumn("detail", F.explode(F.array_compact(F.array(*map(key, DETAIL_WEIGHTS)))))
-        .withColumn("part", F.explode(F.array_distinct(F.array("first_name", "last_name"))))
-        .select("id", "name", "exchanged_name", "detail", F.xxhash64("detail", "part").alias("hint"))
+    later, earlier = F.col("later"), F.col("earlier")
+    lengths = F.length(later["name"]), F.length(earlier["name"])
+    return (
+        pairs.where("id != match_id AND last_id > match_id")
+        .where(F.col("shared") == F.array(*(is_true(later[detail] == earlier[detail]) for detail in DETAIL_WEIGHTS)))
+        .where(F.least(*lengths) >= F.col("needed") * F.greatest(*lengths))
+        .where(F.col("letters") == F.get(F.array_intersect("prefix", "match_prefix"), 0))
+        .selectExpr("IF(id > match_id, id, last_id) AS patient_id", "match_id", "later", "earlier")
     )
-    shared = Dimension(hints.groupBy("hint").count().where("count > 1"), ["hint"], "left_semi")
-    promising = stage(lookup(hints, shared, spread_by=["id"]).drop("hint").where("name != ''").distinct(), "names")
-
-    name = F.col("name")
-    places = F.sequence(F.lit(1), F.length(name) + 1)
-    shortened = F.transform(places, lambda place: F.xxhash64("detail", F.overlay(name, F.lit(""), place, 1)))
-    spellings = F.array_union(shortened, F.array(F.xxhash64("detail", "exchanged_name")))
-    by_spelling = promising.select("id", F.explode(spellings).alias("key"))
-
-    two_details = F.array_compact(F.array(*(key(*pair) for pair in itertools.combinations(DETAIL_WEIGHTS, 2))))
-    blocks = records.select("id", "name", F.explode(two_details).alias("block"))
-    crowded = Dimension(blocks.groupBy("block").count().where("count > 1"), ["block"], "left_semi")
-    letter_pairs = F.regexp_extract_all(F.concat(F.lit("^"), name, F.lit("$")), F.lit("(?=(..))."), 1)
-    by_letters = (
-        lookup(blocks, crowded, spread_by=["id"])
-        .select("id", "block", F.explode(F.array_union(letter_pairs, F.array(name))).alias("letters"))
-        .select("id", F.xxhash64("block", "letters").alias("key"))
+
+
+def _blocks(entries: DataFrame, min_score: float) -> DataFrame:
+    """An entry's row for each choice of details ``shared`` with another, and the name similarity ``needed`` then."""
+
+    def block(shared: tuple[bool, ...]) -> Column:
+        details = list(itertools.compress(DETAIL_WEIGHTS, shared))
+        values = [F.lit(str(details)), *(F.col("entry")[detail] for detail in details)]
+        needed = (min_score - _ROUNDING_MARGIN - sum(map(DETAIL_WEIGHTS.get, details))) / NAME_WEIGHT
+        return F.struct(
+            F.lit(list(shared)).alias("shared"),
+            F.when(~any_of(value.isNull() for value in values), F.xxhash64(*values)).alias("block"),
+            F.lit(needed).alias("needed"),
+        )
+
+    choices = F.array(*map(block, itertools.product([False, True], repeat=len(DETAIL_WEIGHTS))))
+    blocks = entries.select("*", F.inline(choices)).where("block IS NOT NULL AND needed <= 1")
+    crowded = measured(blocks.groupBy("block").count().where("count > 1"), "crowded-blocks")
+    return lookup(blocks, Dimension(crowded, ["block"], "left_semi"), spread_by=["id"])
+
+
+def _match_keys(entries: DataFrame, min_score: float) -> DataFrame:
+    """The blocks' rows with a ``prefix`` of letter pairs, of which names that are alike enough share one.
+
+    A name is read as a ring, so exchanging first and last name changes no pair. An edit spoils at most two pairs,
+    so with a similarity of s a name of n letters loses at most 2n(1 - s), and its prefix is one more than that of
+    its rarest. Up to a similarity of a half it can lose them all, and the whole block has one empty key instead.
+    """
+    blocks, name, needed = stage(_blocks(entries, min_score), "blocks"), F.col("entry.name"), F.col("needed")
+    ring = F.regexp_extract_all(F.concat("name", F.substring("name", 1, 1)), F.lit("(?=(..))."), 1)
+    letters = blocks.select("id", name).distinct().select("id", F.explode(ring).alias("letters"))
+    counts = Dimension(measured(letters.groupBy("letters").count(), "letter-counts"), ["letters"])
+    ranked = (
+        lookup(letters, counts, spread_by=["id"])
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "letters")))["letters"].alias("rarest"))
     )
-    by_all_details = records.select("id", key(*DETAIL_WEIGHTS).alias("key")).dropna()
-    return union_all([by_spelling, by_letters, by_all_details])
+    prefix = F.array_distinct(F.slice("rarest", 1, (2 * F.length(name) * (1 - needed)).cast("int") + 1))
+    keyed = blocks.join(ranked, "id", "left")
+    return keyed.withColumn("prefix", F.when(needed > 0.5, prefix).otherwise(F.lit([""]))).drop("rarest")
+
+
+def _strongest_links(pairs: DataFrame) -> DataFrame:
+    """Each record's best pair with an earlier one, and the best pair between any two groups that those form."""
+
+    def strongest(rows: DataFrame, per: Column) -> DataFrame:
+        rank = F.struct(-F.col("score"), "match_id", "patient_id")
+        return rows.groupBy(per).agg(F.min_by(F.struct(*pairs.columns), rank).alias("pair")).select("pair.*")
+
+    ends = ["patient_id", "match_id"]
+    best = stage(strongest(pairs, F.col("patient_id")), "best-pairs")
+    members = connected_components(best.select(*ends).toDF("high", "low"))
+    placed = lookup(pairs, *(Dimension(members.toDF(end, f"{end}_group"), [end]) for end in ends), spread_by=ends)
+    groups = F.sort_array(F.array(*(F.coalesce(f"{end}_group", end) for end in ends)))
+    return best.unionByName(strongest(placed.where(groups[0] != groups[1]), groups))
 
 
 def _similarity(left: Column, right: Column) -> Column:
