@@ -75,6 +75,27 @@ def test_slots_may_be_filled_with_more_or_fewer_words(spark):
     assert tuples(found, "doc_id", "item_id", "coverage", "reparameterised") == expected
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 10 << 20])
+def test_an_occurrence_extends_over_runs_of_slots(spark, monkeypatch, max_broadcast_bytes):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
+
+    def questions(first):
+        a, b, c = (", ".join(map(str, range(start, start + 8))) for start in (first, first + 10, first + 20))
+        return [f"What is the mean of {a}?", f"{a}: which of these is prime?", f"add {a} plus {b} minus {c}"]
+
+    repeating = "name the most frequent value in 1, 2, 3, 4, 5, 6, 7, 7"
+    items = corpus(spark, enumerate([*questions(10), repeating]), "item_id bigint, text string")
+    innocent = [
+        ", ".join(map(str, range(100, 140))),
+        "What is the mean of 1, 2, 3, 4, 5?",
+        "name the most frequent value in 9, 8, 7, 6, 5, 4, 3, 2",
+    ]
+    texts = [f"{prose(8, 40)} {text} {prose(9, 40)}" for text in [*questions(50), *innocent]]
+    found = find_leaks(corpus(spark, zip([None, 1, 2, 3, 4, 5], texts)), items)
+    expected = [(None, 0, 1.0, True), (1, 1, 1.0, True), (2, 2, 1.0, True)]
+    assert tuples(found, "doc_id", "item_id", "coverage", "reparameterised") == expected
+
+
 def test_the_bloom_filter_passes_all_wanted_windows_and_few_others(spark):
     windows = spark.range(100_000).withColumn("window_hash", F.xxhash64("id"))
     passed = possibly_wanted(windows, windows.where("id < 5000"), blocks=1000)

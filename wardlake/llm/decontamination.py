@@ -15,13 +15,13 @@ from __future__ import annotations
 import itertools
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.llm.corpus import KEY, join_side, keyed_texts, whole_text, without_documents
 from wardlake.llm.expressions import bind
-from wardlake.operators.joins import Dimension, lookup
-from wardlake.runtime import stage
+from wardlake.operators.joins import Dimension, join_many, lookup
+from wardlake.runtime import has_rows, stage
 
 # The items' windows are broadcast up to this size. Beyond it, only a Bloom filter of their hashes is, and the
 # documents' windows that pass it are shuffled. The filter takes 100 MB at most, however large the benchmark.
@@ -29,6 +29,8 @@ MAX_BROADCAST_BYTES = 150 << 20
 FILTER_BLOCKS = 1 << 21
 _OVERHEAD_BYTES_PER_TERM = 128
 
+_OCCURRENCE = (*KEY, "item", "is_template", "shift")
+
 # A word is a run of letters, a number, or one character of a script that is written without spaces.
 # Naming a to z on their own only speeds up the scan.
 _LETTER = r"[\p{L}\p{M}&&[^぀-鿿]]"
@@ -73,7 +75,8 @@ class LeakRule:
     """An item has leaked if matching windows cover ``min_words`` of its words, or ``min_share`` of them.
 
     An item shorter than a window must match whole, and one under ``min_item_words`` is too short to be told
-    from ordinary text. A window of a template needs ``min_fixed_words`` that are no slots.
+    from ordinary text. An occurrence of a template needs ``min_fixed_words`` that are no slots. It starts from a
+    seed, a window with that many or else with the most that its item has, and extends over the other windows.
     """
 
     window_words: int = 8
@@ -118,16 +121,15 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = Leak
     holds another value. Null and empty texts match nothing, and repeated rows on either side count once.
     Long texts are searched to their end, and null ids are kept. If either table is empty, nothing has leaked.
     """
-    occurrence = [*KEY, "item", "is_template", (F.col("start") - F.col("item_start")).alias("shift")]
     aligned = F.zip_with("expected", "values", lambda term, found: term.withField("found", found))
     value, found = F.col("value"), F.col("found")
     is_unchanged = F.when(F.col("slot") == "<name>", _is_same_name(value, found)).otherwise(value == found)
     return (
-        _matching_windows(documents, stage(_item_windows(benchmark, rule), "item-windows"))
-        .select(*occurrence, F.explode(aligned).alias("term"))
-        .groupBy(*KEY, "item", "is_template", "shift")
+        _aligned_windows(documents, stage(_item_windows(benchmark, rule), "item-windows"))
+        .select(*_OCCURRENCE, F.explode(aligned).alias("term"))
+        .groupBy(*_OCCURRENCE)
         .agg(F.collect_set("term").alias("terms"))
-        .where(_is_consistent(F.col("terms")))
+        .where((_fixed_words("terms") >= rule.min_fixed_words) & _is_consistent(F.col("terms")))
         .select(*KEY, "item", F.inline("terms"))
         .withColumn("place", F.explode("places"))
         .groupBy(*KEY, "item")
@@ -185,7 +187,7 @@ def _windows(readings: DataFrame, widths: Column) -> DataFrame:
 
 
 def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    """The windows to look for.
+    """The windows to look for: anywhere if ``is_seed``, and otherwise in line with a seed.
 
     ``expected`` has each term's ``value``, its ``slot`` if it fills one, and the ``places`` of its words in the item.
     """
@@ -207,7 +209,8 @@ def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
         .where(F.size("terms") >= rule.min_item_words)
     )
     described = stage(items, "items").withColumn("described", F.transform("terms", describe))
-    n_slots = F.regexp_count(F.array_join("expected.slot", ""), F.lit("<"))
+    described = described.where(_fixed_words("described") >= rule.min_fixed_words)
+    most_fixed = F.max(_fixed_words("expected")).over(Window.partitionBy("item", "is_template"))
     return (
         _windows(described, F.array(F.least(F.size("terms"), F.lit(rule.window_words))))
         .select(
@@ -217,10 +220,37 @@ def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
             F.col("start").alias("item_start"),
             F.slice("described", "start", "width").alias("expected"),
         )
-        .where(F.size("expected") - n_slots >= rule.min_fixed_words)
+        .withColumn("is_seed", _fixed_words("expected") >= F.least(most_fixed, F.lit(rule.min_fixed_words)))
     )
 
 
+def _fixed_words(terms: str) -> Column:
+    return F.size(F.filter(terms, lambda term: term.slot.isNull()))
+
+
+def _aligned_windows(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The matching windows of every occurrence that has a seed, with their ``expected`` terms and found ``values``.
+
+    A window of mostly slots fits any table of numbers, so it is compared only at the place that a seed points to.
+    """
+    columns, others = [*_OCCURRENCE, "expected", "values"], wanted.where("NOT is_seed")
+    matches = _matching_windows(documents, wanted.where("is_seed"))
+    seeds = matches.withColumn("shift", F.col("start") - F.col("item_start")).select(*columns)
+    if not has_rows(others):
+        return seeds
+
+    seeds, document = stage(seeds, "seeds"), F.struct(*KEY)
+    occurrences = seeds.select(document.alias("document"), "item", "is_template", "shift").distinct()
+    pending = join_many(occurrences, others, ["item", "is_template"], "document", "item_start")
+    pending = stage(pending.withColumn("start", F.col("shift") + F.col("item_start")), "pending-windows")
+    seeded = join_side(pending.select("document").distinct())
+    texts = keyed_texts(documents).withColumn("document", document).join(seeded, "document", "left_semi")
+    widths = F.lit([width for (width,) in others.select(F.size("expected")).distinct().collect()])
+    windows = _windows(_readings(texts), widths).select(*KEY, "document", "start", "window_hash", "values")
+    extensions = possibly_wanted(windows, others).join(pending, ["document", "start", "window_hash"])
+    return seeds.unionByName(extensions.select(*columns))
+
+
 def _matching_windows(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     width, texts = F.size("expected"), F.concat_ws("", "expected.value", F.col("item.item_id").cast("string"))
     sizes = dict(wanted.groupBy(width).agg(F.sum(F.octet_length(texts) + width * _OVERHEAD_BYTES_PER_TERM)).collect())
