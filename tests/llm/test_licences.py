@@ -1,10 +1,12 @@
 """The classifier on wordings that it has not seen. The paragraphs are made up for the tests."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from tests.llm.support import LONG_TEXT, ODD_ROWS, corpus, odd_corpus, prose
 from tests.support import physical_plan, sample_data, tuples
-from wardlake.llm import jobs
+from wardlake.llm import jobs, licences
 from wardlake.llm.licence_templates import FAMILIES
 from wardlake.llm.licences import UNKNOWN, scan_licences, train_licence_model
 
@@ -45,6 +47,14 @@ def test_every_notice_and_tag_is_recognised(spark, model):
     assert dict(zip(expected, (licence for _, licence in found))) == expected
 
 
+@pytest.mark.parametrize(("options", "expected"), [({}, 2500), ({"max_paragraphs": 100}, 100)])
+def test_all_sampled_paragraphs_are_examples_unless_fewer_are_asked_for(spark, monkeypatch, options, expected):
+    monkeypatch.setattr(licences, "_examples", examples := Mock(wraps=licences._examples))
+    texts = ["\n".join(f"Plain remark {line} on page {page}." for line in range(50)) for page in range(50)]
+    train_licence_model(corpus(spark, enumerate(texts)), **options)
+    assert len(set(examples.call_args.args[0])) == expected
+
+
 def test_a_prediction_needs_its_template(spark, model):
     (scan,) = scan_licences(corpus(spark, [(1, "Mozilla, MPL: Source Code Form")]), model).collect()
     assert [(finding.family, finding.confirmed) for finding in scan.findings] == [("mpl", False)]

@@ -32,7 +32,6 @@ MIN_SIMILARITY = 0.8
 # A paragraph ends at a blank line, and at a line break unless a sentence seems to go on across it.
 _PARAGRAPH_BREAK = r"\n(?:(?<![\p{L},]\r?\n)|[ \t\r]*+\n)"
 _EXAMPLES_PER_FAMILY = 160
-_BACKGROUND_PARAGRAPHS = 2000
 _CALIBRATION_SHARE = 0.2
 
 
@@ -85,15 +84,21 @@ def _softmax(logits: Column, temperature: float) -> Column:
     return each(odds, lambda some: F.aggregate(some, F.lit(0.0), lambda a, b: a + b), lambda one, total: one / total)
 
 
-def train_licence_model(documents: DataFrame, bound: SampleBound = SampleBound(400, 2 << 20)) -> LicenceModel:
-    """Fit and calibrate the classifier. ``bound`` limits the documents that show it what ordinary text is like."""
+def train_licence_model(
+    documents: DataFrame, bound: SampleBound = SampleBound(400, 2 << 20), max_paragraphs: int | None = None
+) -> LicenceModel:
+    """Fit and calibrate the classifier. ``bound`` limits the documents that show it what ordinary text is like.
+
+    All their paragraphs are used, unless ``max_paragraphs`` asks for fewer. A fifth of the examples is set aside
+    to calibrate the temperature and the unknown class's bias, so both rest on the sample, not on the whole corpus.
+    """
     spark = documents.sparkSession
     listed = [(CLASSES.index(name), text) for name, family in FAMILIES.items() for text in family.templates]
     pairs = F.array_distinct(bind(_words(F.col("text")), _word_pairs))
     hashed = small_frame(spark, listed, "label int, text string").select("label", pairs).collect()
     model = LicenceModel({}, [], [[own for label, own in hashed if label == number] for number in range(len(CLASSES))])
 
-    examples = list(_examples(_background(documents, model, bound)))
+    examples = list(_examples(_background(documents, model, bound, max_paragraphs)))
     rows = small_frame(spark, examples, "label int, text string, set_aside boolean").coalesce(1)
     rows = rows.withColumn("ngrams", _ngrams(F.col("text")))
     model = _fit(model, rows.where("NOT set_aside"))
@@ -104,7 +109,7 @@ def train_licence_model(documents: DataFrame, bound: SampleBound = SampleBound(4
     return replace(model, biases=(model.biases + shift).tolist(), temperature=temperature)
 
 
-def _background(documents: DataFrame, model: LicenceModel, bound: SampleBound) -> list[str]:
+def _background(documents: DataFrame, model: LicenceModel, bound: SampleBound, max_paragraphs: int | None) -> list[str]:
     """Paragraphs of the corpus that resemble no template."""
     sample = training_sample(documents, documents.select("doc_id", F.lit(0).alias("label")), bound)
     texts = small_frame(documents.sparkSession, sample, "text string, label int")
@@ -114,7 +119,7 @@ def _background(documents: DataFrame, model: LicenceModel, bound: SampleBound) -
         lambda ngrams: F.exists(families, lambda family: model.similarity(ngrams, family) >= MIN_SIMILARITY),
     )
     paragraphs = texts.select(F.explode(F.split("text", _PARAGRAPH_BREAK)).alias("text"))
-    chosen = paragraphs.orderBy(F.xxhash64("text")).limit(_BACKGROUND_PARAGRAPHS)
+    chosen = paragraphs if max_paragraphs is None else paragraphs.orderBy(F.xxhash64("text")).limit(max_paragraphs)
     return sorted(row.text for row in chosen.where(~resembles).collect())
 
 
