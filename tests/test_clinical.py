@@ -13,11 +13,13 @@ import pytest
 
 from tests.awkward import CATALOG
 from tests.support import START_MS, assert_same_rows, envelope, log_rows, run_sql, sample_data, tuples, write_inputs
+from wardlake.clinical import identity
 from wardlake.clinical.identity import DETAIL_WEIGHTS, NAME_WEIGHT
 from wardlake.clinical.star_schema import DIMENSION_KEYS
 from wardlake.hospital import PATIENTS
 from wardlake.plans import reports
 from wardlake.plans.changes import capture_lag_quantiles
+from wardlake.runtime import stage
 from wardlake.sources.lake import Lake
 
 
@@ -220,6 +222,58 @@ def test_many_registrations_of_one_person_give_a_linear_number_of_pairs(spark, t
     ]
 
 
+def test_near_copies_are_matched_without_storing_all_their_pairs(spark, tmp_path, monkeypatch):
+    sizes = []
+
+    def counted_stage(rows, label):
+        staged = stage(rows, label)
+        sizes.append(staged.count())
+        return staged
+
+    monkeypatch.setattr(identity, "stage", counted_stage)
+    same = {"first_name": "Unknown", "date_of_birth": date(1900, 1, 1)}
+    patients = [same | {"patient_id": key, "last_name": f"Walk-in {key}"} for key in range(300)]
+    pairs = reports.fuzzy_patient_matching(spark, write_inputs(tmp_path, patients=patients))
+    assert tuples(pairs, "patient_id") == [(key,) for key in range(1, 300)]
+    assert max(sizes) <= len(patients)
+
+
+@pytest.mark.usefixtures("large_table_plans")
+def test_each_record_and_each_two_groups_keep_exactly_their_best_pair(spark, tmp_path):
+    draw = random.Random(6)
+    people = [
+        {
+            "first_name": "".join(draw.choices("avö𠮷", k=draw.randrange(5))),
+            "last_name": "".join(draw.choices("avö𠮷", k=draw.randrange(7))),
+            "date_of_birth": date(1980, 1, draw.randint(1, 3)),
+            "email": draw.choice([None, None, None, "a@mail.example"]),
+            "phone": draw.choice([None, None, "555 000 001"]),
+        }
+        for _ in range(120)
+    ]
+    keys = sorted(draw.randrange(-(2**63), 2**63) for _ in range(200))
+    patients = {key: draw.choice(people) | {"patient_id": key} for key in keys}
+    copies = defaultdict(list)
+    for key, row in patients.items():
+        names = row["first_name"] + row["last_name"], row["last_name"] + row["first_name"]
+        copies[*names, *map(row.get, DETAIL_WEIGHTS)].append(key)
+    compared = [(key, first) for first, *rest in copies.values() for key in rest] + [
+        (later[0] if later[0] > earlier[0] else later[-1], earlier[0])
+        for later, earlier in itertools.permutations(copies.values(), 2)
+        if later[-1] > earlier[0]
+    ]
+    scored = [(b, a, match_score(patients[b], patients[a])) for b, a in compared]
+    weakest_first = sorted((row for row in scored if row[2] >= 0.5), key=lambda row: (row[2], -row[1], -row[0]))
+    best = {row[0]: row for row in weakest_first}
+    group = dict(zip(keys, keys))
+    group |= {key: min(members) for members in linked_groups(row[:2] for row in best.values()) for key in members}
+    between = {frozenset(map(group.get, row[:2])): row for row in weakest_first if group[row[0]] != group[row[1]]}
+
+    pairs = reports.fuzzy_patient_matching(spark, write_inputs(tmp_path, patients=list(patients.values())))
+    assert between
+    assert tuples(pairs, "patient_id", "match_id", "score") == sorted([*best.values(), *between.values()])
+
+
 def area_under_curve(scores) -> float:
     kept = sorted(risk for missed, risk in scores if missed is False)
     ranks = [bisect.bisect_left(kept, risk) + bisect.bisect_right(kept, risk) for missed, risk in scores if missed]

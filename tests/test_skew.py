@@ -9,7 +9,7 @@ from tests.support import assert_same_rows, frame, physical_plan, session_settin
 from wardlake.hospital import ID
 from wardlake.operators import sampling
 from wardlake.operators.components import connected_components, link_by_shared_key
-from wardlake.operators.joins import Dimension, as_of_join, lookup
+from wardlake.operators.joins import Dimension, as_of_join, join_tiles, lookup, tile_counts
 from wardlake.operators.ordered import OrderedGroups, count_before, following, lowest_after, number_rows, preceding
 from wardlake.spec import record
 
@@ -127,3 +127,19 @@ def test_large_samples_pick_the_same_rows_as_small_ones(spark, monkeypatch, elig
     monkeypatch.setattr(sampling, "MAX_ROWS_RANKED_AT_ONCE", -1)
     assert len(ranked) == min(eligible, size)
     assert tuples(sampling.sample_exact(spark.range(eligible), "id", size, 42)) == ranked
+
+
+def test_the_pairs_of_a_crowded_key_are_made_once_each_and_by_many_tasks(spark):
+    rows = spark.range(900).selectExpr("if(id % 3 = 0, -1, id) AS key", "id")
+    tiled = rows.join(tile_counts(rows.groupBy("key").count()), "key")
+    pairs = join_tiles(tiled, tiled.withColumnRenamed("id", "other"), ["key"], "id", "other")
+    assert_same_rows(pairs, rows.join(rows.withColumnRenamed("id", "other"), "key"))
+    assert largest_task_share(pairs) < 0.4
+
+
+def test_rows_are_copied_no_more_often_as_the_table_grows(spark):
+    def tiles(scale):
+        sizes = [{"key": key, "count": scale * count} for key, count in enumerate([1000, 300, 10, 10])]
+        return tuples(tile_counts(frame(spark, record(key=ID, count=ID), sizes)))
+
+    assert tiles(100) == tiles(1)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from wardlake.functions.values import any_of, is_true
 from wardlake.hospital import FILLER_PHONE
 from wardlake.operators.components import connected_components, link_by_shared_key
-from wardlake.operators.joins import Dimension, join_many, lookup
-from wardlake.runtime import measured, stage, task_slots, use_all_cores
+from wardlake.operators.joins import TILES, Dimension, join_tiles, lookup, tile_counts
+from wardlake.runtime import stage, use_all_cores
 
 # What agreement in each detail adds to a match score. Together with the name they add up to 1.
 NAME_WEIGHT = 0.45
@@ -21,6 +22,8 @@ LIKELY_MATCH = 0.5
 # Scores are rounded to four places, which can lift a pair to the minimum.
 _ROUNDING_MARGIN = 1e-4
 
+_PAIR = ["patient_id", "match_id", "name_similarity", *(f"same_{detail}" for detail in DETAIL_WEIGHTS), "score"]
+
 
 def _contact_details(patients: DataFrame) -> DataFrame:
     """Emails in one spelling, and null for blank or filler details."""
@@ -77,46 +80,8 @@ def likely_duplicates(patients: DataFrame, min_score: float = LIKELY_MATCH) -> D
         .where("patient_id > match_id")
         .selectExpr("patient_id", "match_id", "entry AS later", "entry AS earlier")
     )
-    scored = _scored(copies.unionByName(_candidates(entries, min_score)))
-    return _strongest_links(stage(scored.where(F.col("score") >= min_score), "likely-pairs"))
-
-
-def _scored(pairs: DataFrame) -> DataFrame:
-    later, earlier = F.col("later"), F.col("earlier")
-    likeness = F.greatest(*(_similarity(later[name], earlier["name"]) for name in ("name", "exchanged_name")))
-    evidence = pairs.select(
-        "patient_id",
-        "match_id",
-        likeness.alias("name_similarity"),
-        *(is_true(later[detail] == earlier[detail]).alias(f"same_{detail}") for detail in DETAIL_WEIGHTS),
-    )
-    score = NAME_WEIGHT * F.col("name_similarity") + sum(
-        weight * F.col(f"same_{detail}").cast("int") for detail, weight in DETAIL_WEIGHTS.items()
-    )
-    return evidence.withColumn("score", F.round(score, 4))
-
-
-def _candidates(entries: DataFrame, min_score: float) -> DataFrame:
-    """Every pair of a ``later`` and an ``earlier`` entry that can reach ``min_score``.
-
-    A pair is taken once: in the block of exactly the details it shares, under the first letters it shares there.
-    """
-    keys = stage(_match_keys(entries, min_score), "match-keys").withColumn("letters", F.explode("prefix"))
-    on = ["shared", "block", "letters"]
-    left = keys.selectExpr(*on, "id", "last_id", "needed", "prefix", "entry AS later")
-    right = keys.selectExpr(*on, "id AS match_id", "prefix AS match_prefix", "entry AS earlier")
-    # Few rows can make many pairs, so they are spread even where the other side is broadcast.
-    pairs = join_many(left.repartition(task_slots(entries.sparkSession), "id"), right, on, "id", "match_id")
-
-    later, earlier = F.col("later"), F.col("earlier")
-    lengths = F.length(later["name"]), F.length(earlier["name"])
-    return (
-        pairs.where("id != match_id AND last_id > match_id")
-        .where(F.col("shared") == F.array(*(is_true(later[detail] == earlier[detail]) for detail in DETAIL_WEIGHTS)))
-        .where(F.least(*lengths) >= F.col("needed") * F.greatest(*lengths))
-        .where(F.col("letters") == F.get(F.array_intersect("prefix", "match_prefix"), 0))
-        .selectExpr("IF(id > match_id, id, last_id) AS patient_id", "match_id", "later", "earlier")
-    )
+    copies = stage(_likely(copies, min_score).select(_PAIR), "copies")
+    return _strongest_links(stage(_blocks(entries, min_score), "blocks"), copies, min_score)
 
 
 def _blocks(entries: DataFrame, min_score: float) -> DataFrame:
@@ -134,44 +99,103 @@ def _blocks(entries: DataFrame, min_score: float) -> DataFrame:
 
     choices = F.array(*map(block, itertools.product([False, True], repeat=len(DETAIL_WEIGHTS))))
     blocks = entries.select("*", F.inline(choices)).where("block IS NOT NULL AND needed <= 1")
-    crowded = measured(blocks.groupBy("block").count().where("count > 1"), "crowded-blocks")
-    return lookup(blocks, Dimension(crowded, ["block"], "left_semi"), spread_by=["id"])
+    crowded = stage(blocks.groupBy("block").count().where("count > 1"), "crowded-blocks")
+    name = F.col("entry.name")
+    return lookup(blocks, Dimension(tile_counts(crowded), ["block"], "inner"), spread_by=["id"]).withColumns(
+        {"length": F.length(name), "letters": _letter_tally(name)}
+    )
+
 
+def _letter_tally(name: Column) -> Column:
+    """A name's letters in 63 bits: 21 classes of letters have three bits each, and every letter sets one more.
 
-def _match_keys(entries: DataFrame, min_score: float) -> DataFrame:
-    """The blocks' rows with a ``prefix`` of letter pairs, of which names that are alike enough share one.
+    A bit that another name's tally lacks therefore stands for a letter that has no partner in that name.
+    """
+
+    def add(bits: Column, letter: Column) -> Column:
+        place = F.ascii(letter) % 21 * 3
+        so_far = F.call_function("shiftright", bits, place).bitwiseAND(3)
+        return bits.bitwiseOR(F.call_function("shiftleft", 2 * so_far + 1, place))
+
+    return F.when(name != "", F.aggregate(F.split(name, ""), F.lit(0).cast("bigint"), add)).otherwise(0)
+
+
+def _strongest_links(blocks: DataFrame, copies: DataFrame, min_score: float) -> DataFrame:
+    """Each record's best pair with an earlier one, and the best pair between any two groups that those form.
 
-    A name is read as a ring, so exchanging first and last name changes no pair. An edit spoils at most two pairs,
-    so with a similarity of s a name of n letters loses at most 2n(1 - s), and its prefix is one more than that of
-    its rarest. Up to a similarity of a half it can lose them all, and the whole block has one empty key instead.
+    A block's pairs grow with the square of its size, so they are reduced in the task that makes them and never stored.
+    Once the groups are known, the records that had several likely pairs are compared again, with other groups only.
     """
-    blocks, name, needed = stage(_blocks(entries, min_score), "blocks"), F.col("entry.name"), F.col("needed")
-    ring = F.regexp_extract_all(F.concat("name", F.substring("name", 1, 1)), F.lit("(?=(..))."), 1)
-    letters = blocks.select("id", name).distinct().select("id", F.explode(ring).alias("letters"))
-    counts = Dimension(measured(letters.groupBy("letters").count(), "letter-counts"), ["letters"])
-    ranked = (
-        lookup(letters, counts, spread_by=["id"])
-        .groupBy("id")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "letters")))["letters"].alias("rarest"))
+    ends = "explode(array_distinct(array(id, last_id))) AS patient_id"
+    later = blocks.selectExpr("block", TILES, "shared", "needed", "id", ends, "entry AS later", "length", "letters")
+    earlier = blocks.selectExpr(
+        "block", TILES, "id AS match_id", "entry AS earlier", "length AS match_length", "letters AS match_letters"
+    )
+    pairs = copies.union(_likely(_candidates(later, earlier), min_score).select(_PAIR))
+    best = stage(_best_matches(pairs), "best-pairs")
+    members = connected_components(best.selectExpr("patient_id AS high", "match_id AS low"))
+
+    def placed(rows: DataFrame, *ids: str) -> DataFrame:
+        found = lookup(rows, *(Dimension(members.toDF(end, f"{end}_group"), [end]) for end in ids), spread_by=ids)
+        return found.withColumns({f"{end}_group": F.coalesce(f"{end}_group", end) for end in ids})
+
+    groups = ["patient_id_group", "match_id_group"]
+    apart = F.col(groups[0]) != F.col(groups[1])
+    contested = stage(later.join(best.where("n_pairs > 1"), "patient_id", "left_semi"), "contested")
+    rivals = _candidates(placed(contested, "patient_id"), placed(earlier, "match_id")).where(apart)
+    bridges = _best_matches(_likely(rivals, min_score), *groups).drop("n_pairs")
+    bridges = bridges.unionByName(placed(copies, "patient_id", "match_id").where(apart))
+    strongest = F.min_by(F.struct(*_PAIR), F.struct(-F.col("score"), "match_id", "patient_id")).alias("pair")
+    return best.select(_PAIR).union(bridges.groupBy(F.sort_array(F.array(*groups))).agg(strongest).select("pair.*"))
+
+
+def _candidates(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The pairs of a block whose names have enough letters in common to be as alike as is ``needed``.
+
+    Every letter of the longer name that has no partner takes an edit, whichever way round the names are written.
+    A pair is taken once, in the block of exactly the details it shares. An entry's last record stands in for it
+    only towards the entries that began after its first.
+    """
+
+    def partnered(length: str, own: str, other: str) -> Column:
+        return F.col(length) - F.bit_count(F.col(own).bitwiseAND(F.bitwise_not(other)))
+
+    common = F.least(
+        partnered("length", "letters", "match_letters"), partnered("match_length", "match_letters", "letters")
+    )
+    return (
+        join_tiles(later, earlier, ["block"], "patient_id", "match_id")
+        .where("match_id < patient_id AND (patient_id = id OR match_id > id)")
+        .where(common >= F.col("needed") * F.greatest("length", "match_length"))
+        .where(~any_of(F.col("shared")[place] != _agree(detail) for place, detail in enumerate(DETAIL_WEIGHTS)))
+    )
+
+
+def _likely(pairs: DataFrame, min_score: float) -> DataFrame:
+    """The pairs of a ``later`` and an ``earlier`` entry that reach ``min_score``, with their score and its evidence."""
+    later, earlier = F.col("later"), F.col("earlier")
+    likeness = F.greatest(*(_similarity(later[name], earlier["name"]) for name in ("name", "exchanged_name")))
+    # The filter cannot be pushed below a generator, where it would compute the edit distances a second time.
+    evidence = pairs.withColumn("name_similarity", F.explode(F.array(likeness))).withColumns(
+        {f"same_{detail}": _agree(detail) for detail in DETAIL_WEIGHTS}
+    )
+    score = NAME_WEIGHT * F.col("name_similarity") + sum(
+        weight * F.col(f"same_{detail}").cast("int") for detail, weight in DETAIL_WEIGHTS.items()
     )
-    prefix = F.array_distinct(F.slice("rarest", 1, (2 * F.length(name) * (1 - needed)).cast("int") + 1))
-    keyed = blocks.join(ranked, "id", "left")
-    return keyed.withColumn("prefix", F.when(needed > 0.5, prefix).otherwise(F.lit([""]))).drop("rarest")
+    return evidence.withColumn("score", F.round(score, 4)).where(F.col("score") >= min_score)
 
 
-def _strongest_links(pairs: DataFrame) -> DataFrame:
-    """Each record's best pair with an earlier one, and the best pair between any two groups that those form."""
+def _best_matches(pairs: DataFrame, *per: str) -> DataFrame:
+    """Of a record's ``n_pairs`` pairs, the one with the highest score and then the lowest ``match_id``."""
+    # One number as the rank and one aggregate per column allow hash aggregation; structs would have all pairs sorted.
+    # The smallest step of the score outweighs any difference between 64-bit ids.
+    ranked = pairs.withColumn("rank", F.col("match_id") - F.col("score").cast("decimal(5, 4)") * Decimal(10**24))
+    chosen = (F.min_by(column, "rank").alias(column) for column in _PAIR if column != "patient_id")
+    return ranked.groupBy("patient_id", *per).agg(*chosen, F.count("*").alias("n_pairs"))
 
-    def strongest(rows: DataFrame, per: Column) -> DataFrame:
-        rank = F.struct(-F.col("score"), "match_id", "patient_id")
-        return rows.groupBy(per).agg(F.min_by(F.struct(*pairs.columns), rank).alias("pair")).select("pair.*")
 
-    ends = ["patient_id", "match_id"]
-    best = stage(strongest(pairs, F.col("patient_id")), "best-pairs")
-    members = connected_components(best.select(*ends).toDF("high", "low"))
-    placed = lookup(pairs, *(Dimension(members.toDF(end, f"{end}_group"), [end]) for end in ends), spread_by=ends)
-    groups = F.sort_array(F.array(*(F.coalesce(f"{end}_group", end) for end in ends)))
-    return best.unionByName(strongest(placed.where(groups[0] != groups[1]), groups))
+def _agree(detail: str) -> Column:
+    return is_true(F.col("later")[detail] == F.col("earlier")[detail])
 
 
 def _similarity(left: Column, right: Column) -> Column:

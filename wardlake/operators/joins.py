@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -19,6 +20,10 @@ GRID_SALTS = 64
 # Hot keys are looked for in this share of the rows. That decides the balance, never the result.
 HOT_SAMPLE = 0.01
 
+# The column that says into how many tiles a key's rows are cut. A task holds one tile in memory at a time.
+TILES = "_tiles"
+MAX_TILE_ROWS = 100_000
+
 
 class Dimension(NamedTuple):
     """The side of a join that has at most one row per key."""
@@ -76,6 +81,35 @@ def join_many(left: DataFrame, right: DataFrame, on: Sequence[str], left_id: str
     return left.join(right, [*on, "_left", "_right"]).drop("_left", "_right")
 
 
+def tile_counts(sizes: DataFrame) -> DataFrame:
+    """Turn each key's ``count`` of rows into its ``TILES``, for pairing those rows with each other by ``join_tiles``.
+
+    Two tiles make about a quarter of one task's pairs at most. So the number of tiles follows a key's share of all
+    pairs, not the size of the table, until a tile would exceed ``MAX_TILE_ROWS``.
+    """
+    pairs = sizes.agg(F.sum(F.pow("count", 2))).first()[0] or 0
+    tile_rows = math.sqrt(pairs / (4 * task_slots(sizes.sparkSession)))
+    tiles = F.ceil(F.col("count") / min(max(tile_rows, 1), MAX_TILE_ROWS))
+    return sizes.withColumn(TILES, tiles.cast("int")).drop("count")
+
+
+def join_tiles(left: DataFrame, right: DataFrame, on: Sequence[str], left_id: str, right_id: str) -> DataFrame:
+    """An inner join that balances the pairs it makes, not the rows it reads. Both sides have their key's ``TILES``.
+
+    A row lies in one tile, chosen by its id, and is sent to meet each tile of the other side.
+    """
+    cell, tasks = [*on, "_left", "_right"], task_slots(left.sparkSession)
+
+    def spread(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
+        tiled = rows.withColumn(own, F.pmod(F.hash(row_id), TILES))
+        copied = tiled.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(TILES) - 1)))
+        # Few rows can make many pairs, so the partitions must not be merged by their size.
+        return copied.drop(TILES).repartition(tasks, *cell)
+
+    left, right = spread(left, left_id, "_left", "_right"), spread(right, right_id, "_right", "_left")
+    return left.join(right.hint("merge"), cell).drop("_left", "_right")
+
+
 def _hot_hashes(rows: DataFrame, keys: Sequence[tuple[str, ...]]) -> dict[tuple[str, ...], list[int]]:
     """For each key, at most ``1 / HOT_SHARE`` hashes that include those of its hot values."""
     if not keys:
