@@ -6,6 +6,7 @@ import contextlib
 import json
 import math
 import os
+import threading
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -24,6 +25,9 @@ from wardlake.spec import TableSpec
 START = datetime(2026, 1, 1)
 START_MS = 1_767_225_600_000
 
+# Threads share the session's settings, so one could restore the length limit while another prints its plan.
+_plan_lock = threading.Lock()
+
 
 def start_session(folder: Path) -> SparkSession:
     """A session in a zone with daylight saving, so that any dependence on the zone shows."""
@@ -142,5 +146,5 @@ def _is_close(left, right) -> bool:
 
 
 def physical_plan(rows: DataFrame) -> str:
-    with session_settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
+    with _plan_lock, session_settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
         return rows._jdf.queryExecution().executedPlan().toString()
